@@ -79,7 +79,7 @@ def station_tag(text: Column, codes: Iterable[str | None]) -> Column:
     found = F.regexp_extract_all(F.upper(text), F.lit(overlapping_codes), 1)
     by_priority = F.lit(ranked)
     best = F.array_min(F.transform(found, lambda code: F.array_position(by_priority, code)))
-    return F.coalesce(F.element_at(by_priority, best.cast("int")), F.lit(NO_STATION))
+    return F.coalesce(F.try_element_at(by_priority, best.cast("int")), F.lit(NO_STATION))
 
 
 def is_station(tag: Column) -> Column:

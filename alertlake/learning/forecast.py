@@ -24,7 +24,7 @@ def _with_effect(hours: DataFrame, season: Column, name: str) -> DataFrame:
     offsets = hours.withColumns(
         {
             "offset": F.avg("history").over(of_season) - F.avg("history").over(of_type),
-            "noise": F.try_divide(F.var_pop("history").over(of_type), F.count("history").over(of_season)),
+            "noise": F.try_divide(F.var_samp("history").over(of_season), F.count("history").over(of_season)),
         }
     )
     noise_share = F.try_divide(F.avg("noise").over(of_type), F.avg(F.pow("offset", 2)).over(of_type))

@@ -59,6 +59,12 @@ def compact_archive(store: Store) -> None:
         transaction.replace(ARCHIVE, archive.without_copies(transaction.read(ARCHIVE)))
 
 
+def compact_ledger(store: Store) -> None:
+    """Rewrite the ledger with all updates folded in, so that reading it is a plain scan again."""
+    with store.transaction() as transaction:
+        transaction.replace(LEDGER, transaction.read(LEDGER))
+
+
 def retag_archive(store: Store, station_codes: Sequence[str | None]) -> DataFrame:
     """Apply a new list of station codes, and return the rows that changed."""
     with store.transaction() as transaction:

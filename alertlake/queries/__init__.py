@@ -5,9 +5,14 @@ exported tables never change. Where plain SQL can state a query's result, that s
 sql/<name>.sql, in DuckDB's dialect, as an independent check.
 """
 
+import re
 from importlib import resources
 
 
 def reference_sql(name: str) -> str:
-    """The SQL that states the result of the named query, over views named like the tables."""
-    return resources.files(__name__).joinpath("sql", f"{name}.sql").read_text(encoding="utf-8")
+    """The SQL that states the named result, over views named like the tables.
+
+    A statement may use another one as a subquery by writing ${name}.
+    """
+    text = resources.files(__name__).joinpath("sql", f"{name}.sql").read_text(encoding="utf-8")
+    return re.sub(r"\$\{(\w+)\}", lambda use: f"(\n{reference_sql(use[1])})", text)

@@ -17,7 +17,6 @@ from typing import Any
 # Besides control characters, these are written as \uXXXX, so that JSON is safe inside HTML.
 HTML_UNSAFE = "<>&\u2028\u2029"
 
-_HTML_UNSAFE = re.compile(f"[{HTML_UNSAFE}]")
 _UNDECODED_BYTE = re.compile("[\udc80-\udcff]")
 _ESCAPE = re.compile(
     r"\\(?:u(?i:d[89ab][0-9a-f]{2})\\u(?i:d[c-f][0-9a-f]{2})|(?P<lone_surrogate>u(?i:d[89a-f][0-9a-f]{2}))|.)"
@@ -79,4 +78,7 @@ def canonical_json(value: Any) -> str:
     text = _ENCODER.encode(value)
     if _NEEDS_RESPELLING.search(text):
         text = _STRING_OR_NUMBER.sub(_respell, text)
-    return _HTML_UNSAFE.sub(lambda character: f"\\u{ord(character[0]):04x}", text)
+    for character in HTML_UNSAFE:
+        if character in text:
+            text = text.replace(character, f"\\u{ord(character):04x}")
+    return text

@@ -11,6 +11,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from alertlake.functions.literals import constant_array, look_up
 from alertlake.functions.paths import source_type
 from alertlake.functions.text import null_if_blank, trim
 from alertlake.functions.times import parse_event_time
@@ -76,8 +77,7 @@ def normalize_level(value: Column) -> Column:
     whole_number = F.when(number == F.rint(number), number.try_cast("int").cast("string"))
     word = F.coalesce(F.lower(trim(as_string(value))), whole_number)
     levels = {**dict.fromkeys(CRITICAL_WORDS, "critical"), **dict.fromkeys(WARNING_WORDS, "warning")}
-    lookup = F.map_from_arrays(F.lit(list(levels)), F.lit(list(levels.values())))
-    return F.coalesce(F.try_element_at(lookup, word), F.lit("unknown"))
+    return F.coalesce(look_up(levels, word), F.lit("unknown"))
 
 
 def alert_level(fields: Column, path: Column | str) -> Column:
@@ -101,15 +101,17 @@ def level_or_unknown(stored_level: Column) -> Column:
     return F.coalesce(null_if_blank(stored_level), F.lit("unknown"))
 
 
+def _time_candidate(key: Column, value: Column) -> Column:
+    candidate = F.struct(key.alias("key"), as_number(value).alias("seconds"), as_string(value).alias("text"))
+    return F.when(F.isnotnull(value), candidate)
+
+
 def _read_time(candidate: Column) -> Column:
-    seconds = as_number(candidate["value"])
+    seconds = candidate["seconds"]
+    is_unix_time = seconds >= 1
     unix_time = F.when(seconds < _END_OF_YEAR_9999, F.timestamp_seconds(seconds.try_cast("long")))
-    text_time = parse_event_time(as_string(candidate["value"]))
-    return F.struct(
-        candidate["key"].alias("time_key"),
-        F.when(seconds >= 1, unix_time).otherwise(text_time).alias("event_time"),
-        (seconds >= 1).alias("is_unix_time"),
-    )
+    time = F.when(is_unix_time, unix_time).otherwise(parse_event_time(candidate["text"]))
+    return F.struct(candidate["key"].alias("time_key"), time.alias("event_time"), is_unix_time.alias("is_unix_time"))
 
 
 def find_event_time(fields: Column) -> Column:
@@ -118,8 +120,8 @@ def find_event_time(fields: Column) -> Column:
     Numbers are Unix seconds. One beyond year 9999, usually milliseconds, ends the search
     without giving a time.
     """
-    candidates = F.array(*(F.struct(F.lit(k).alias("key"), fields[k].alias("value")) for k in TIME_KEYS))
-    readings = F.transform(F.filter(candidates, lambda c: c["value"].isNotNull()), _read_time)
+    candidates = F.zip_with(constant_array(TIME_KEYS), F.array(*(fields[key] for key in TIME_KEYS)), _time_candidate)
+    readings = F.transform(F.filter(candidates, F.isnotnull), _read_time)
     return F.get(F.filter(readings, lambda r: r["event_time"].isNotNull() | r["is_unix_time"]), 0)
 
 

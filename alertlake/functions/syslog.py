@@ -7,8 +7,9 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from alertlake.functions.canonical import HTML_UNSAFE
-from alertlake.functions.text import has_text, null_if_blank, trim
+from alertlake.functions.canonical import HTML_UNSAFE, canonical_json
+from alertlake.functions.literals import constant_array, look_up
+from alertlake.functions.text import null_if_blank, trim
 from alertlake.functions.times import rfc3339
 
 # What receivers expect: facility local0 with severity info, the block's id, and the order of the
@@ -30,22 +31,22 @@ KNOWN_LABELS = (
     "deadman",
 )
 
-# The backslash comes first, so that no escape is escaped again.
-_SHORT_ESCAPES = {"\\": r"\\", '"': r"\"", "\n": r"\n", "\r": r"\r", "\t": r"\t"}
-_JSON_ESCAPES = _SHORT_ESCAPES | {
-    character: f"\\u{ord(character):04x}"
-    for character in (*map(chr, range(0x20)), *HTML_UNSAFE)
-    if character not in _SHORT_ESCAPES
+# What stands for a character in a label's value. The backslash comes first, so no escape is escaped again.
+_LABEL_ESCAPES = {"\\": "\\\\", '"': '\\"', "]": "\\]", "\n": " ", "\r": " "}
+
+_NOT_PLAIN_IN_JSON = rf'\x00-\x1f"\\{HTML_UNSAFE}'
+_JSON_ESCAPES = {
+    character: canonical_json(character)[1:-1] for character in (*map(chr, range(0x20)), '"', "\\", *HTML_UNSAFE)
 }
+# JSON with white space between its tokens contains at least one of these.
+_SIGNS_OF_SPACING = ("\t", "\n", "\r", "{ ", "[ ", ", ", ": ", " }", " ]", " ,", " :")
 
 
 def json_string(text: Column) -> Column:
     """Quote a text as a JSON string, spelled like those in canonical event JSON."""
-    escaped = text
-    for character, escape in _JSON_ESCAPES.items():
-        escaped = F.replace(escaped, F.lit(character), F.lit(escape))
-    needs_escapes = text.rlike(rf'[\x00-\x1f"\\{HTML_UNSAFE}]')
-    return F.concat(F.lit('"'), F.when(needs_escapes, escaped).otherwise(text), F.lit('"'))
+    pieces = F.regexp_extract_all(text, F.lit(f"(?s)[^{_NOT_PLAIN_IN_JSON}]++|."), 0)
+    escaped = F.array_join(F.transform(pieces, lambda piece: F.coalesce(look_up(_JSON_ESCAPES, piece), piece)), "")
+    return F.concat(F.lit('"'), F.when(text.rlike(f"[{_NOT_PLAIN_IN_JSON}]"), escaped).otherwise(text), F.lit('"'))
 
 
 def json_object(members: Mapping[str, Column]) -> Column:
@@ -58,12 +59,17 @@ def json_object(members: Mapping[str, Column]) -> Column:
 
 def compact_json(valid_json: Column) -> Column:
     """Drop the white space between the tokens of a JSON text and change nothing else."""
-    return F.regexp_replace(valid_json, r'((?:[^"\s]++|"(?:[^"\\]++|\\.)*+")*+)\s*+', "$1")
+    spaced = F.greatest(*(F.contains(valid_json, F.lit(sign)) for sign in _SIGNS_OF_SPACING))
+    compacted = F.regexp_replace(valid_json, r'((?:[^"\s]++|"(?:[^"\\]++|\\.)*+")*+)\s*+', "$1")
+    return F.when(spaced, compacted).otherwise(F.trim(valid_json))
 
 
 def _label(key: Column, value: Column) -> Column:
-    escaped = F.translate(F.regexp_replace(value, r'[\\"\]]', r"\\$0"), "\r\n", "  ")
-    return F.when(has_text(value), F.concat(key, F.lit('="'), escaped, F.lit('"')))
+    """key="value", or null if the value is blank."""
+    value = null_if_blank(value)
+    for character, escape in _LABEL_ESCAPES.items():
+        value = F.replace(value, F.lit(character), F.lit(escape))
+    return F.concat(key, F.lit('="'), value, F.lit('"'))
 
 
 def _block(labels: list[Column], block_id: str) -> Column:
@@ -73,14 +79,14 @@ def _block(labels: list[Column], block_id: str) -> Column:
 def label_block(labels: Mapping[str, Column | str | None], block_id: str = BLOCK_ID) -> Column:
     """Render labels whose keys are known in advance: known ones first, the rest sorted, none blank."""
     keys = [key for key in KNOWN_LABELS if key in labels] + sorted(labels.keys() - KNOWN_LABELS)
-    return _block([_label(F.lit(key), F.lit(labels[key]).cast("string")) for key in keys], block_id)
+    return _block([_label(F.lit(key), F.lit(labels[key])) for key in keys], block_id)
 
 
 def label_block_from_map(labels: Column, block_id: str = BLOCK_ID) -> Column:
     """Like `label_block`, for a map column whose keys differ from row to row."""
 
     def ranked(entry: Column) -> Column:
-        position = F.array_position(F.lit(list(KNOWN_LABELS)), entry["key"])
+        position = F.array_position(constant_array(KNOWN_LABELS), entry["key"])
         return F.struct(position == 0, position, entry["key"], _label(entry["key"], entry["value"]).alias("label"))
 
     return _block([F.sort_array(F.transform(F.map_entries(labels), ranked))["label"]], block_id)

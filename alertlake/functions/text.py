@@ -8,6 +8,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from alertlake.functions.literals import constant_array
+
 HASH_DIGITS = 24
 NO_STATION = "none"
 
@@ -16,7 +18,7 @@ _SPACE_CHARACTERS = (
     "\t\n\x0b\x0c\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
     "\u2028\u2029\u202f\u205f\u3000"
 )
-_SPACE = r"\p{IsWhite_Space}"
+_IRREGULAR_SPACE = r"(?! \P{IsWhite_Space})\p{IsWhite_Space}+"
 
 # Timestamp shapes that are deleted before hashing, one after another. Stored hashes depend on this
 # order, including the fractions and zones that the earlier shapes leave behind.
@@ -38,25 +40,28 @@ def strip(setting: str | None) -> str:
 
 
 def trim(text: Column) -> Column:
-    """Remove Unicode white space at both ends; Spark's own trim knows only the blank."""
-    return F.regexp_replace(text, rf"\A{_SPACE}++|{_SPACE}(?<!{_SPACE}{_SPACE}){_SPACE}*+\z", "")
+    """Remove Unicode white space at both ends; Spark's plain trim knows only the blank."""
+    return F.trim(text, F.lit(_SPACE_CHARACTERS))
 
 
 def has_text(text: Column) -> Column:
     """True unless the text is null, empty or only white space."""
-    return text.isNotNull() & text.rlike(f"[^{_SPACE}]")
+    return F.isnotnull(null_if_blank(text))
 
 
 def null_if_blank(text: Column) -> Column:
     """The text unchanged, or null if it is blank."""
-    return F.when(has_text(text), text)
+    return F.when(F.ltrim(text, F.lit(_SPACE_CHARACTERS)) != "", text)
 
 
 def normalize(text: Column) -> Column:
     """Delete timestamps and collapse white space, so that repeats of an alert read alike."""
-    for shape in TIMESTAMP_SHAPES:
-        text = F.regexp_replace(text, shape, "")
-    return F.trim(F.regexp_replace(text, f"{_SPACE}+", " "))
+    without_all = without_first = F.regexp_replace(text, TIMESTAMP_SHAPES[0], "")
+    for shape in TIMESTAMP_SHAPES[1:]:
+        without_all = F.regexp_replace(without_all, shape, "")
+    # Every shape has a colon, and most texts have none left after the first.
+    timeless = F.when(without_first.contains(":"), without_all).otherwise(without_first)
+    return F.trim(F.regexp_replace(timeless, _IRREGULAR_SPACE, " "))
 
 
 def content_hash(normalized: Column, digits: int = HASH_DIGITS) -> Column:
@@ -77,7 +82,7 @@ def station_tag(text: Column, codes: Iterable[str | None]) -> Column:
     initials = "".join(sorted({re.escape(code[0]) for code in ranked}))
     overlapping_codes = f"(?=[{initials}])(?=({'|'.join(map(re.escape, ranked))}))"
     found = F.regexp_extract_all(F.upper(text), F.lit(overlapping_codes), 1)
-    by_priority = F.lit(ranked)
+    by_priority = constant_array(ranked)
     best = F.array_min(F.transform(found, lambda code: F.array_position(by_priority, code)))
     return F.coalesce(F.try_element_at(by_priority, best.cast("int")), F.lit(NO_STATION))
 

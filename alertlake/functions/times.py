@@ -14,7 +14,6 @@ LOCAL_ZONE = "Asia/Shanghai"
 
 MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
-DAY = timedelta(days=1)
 
 _CLOCK = r"\d{2}:\d{2}:\d{2}(?:\.\d+)?"
 _RFC_3339 = rf"\A(\d{{4}}-\d{{2}}-\d{{2}}T{_CLOCK})(?:Z|[+-](?:[01]\d|2[0-3]):[0-5]\d)\z"
@@ -80,7 +79,8 @@ def _parse(text: Column, local_shape: str) -> Column:
     offset = F.when(text.endswith("Z"), "00:00").otherwise(F.right(text, F.lit(6)))
     offset_minutes = offset.try_cast("interval hour to minute").cast("long")
     zoned = F.timestamp_micros(F.unix_micros(as_utc) - offset_minutes * micros(MINUTE))
-    local = F.concat(F.translate(text, "/", "-"), F.lit(f" {LOCAL_ZONE}")).try_cast("timestamp")
+    dashed = F.replace(text, F.lit("/"), F.lit("-"))
+    local = F.concat(dashed, F.lit(f" {LOCAL_ZONE}")).try_cast("timestamp")
     return F.when(text.rlike(local_shape), local).when(text.rlike(_RFC_3339), zoned)
 
 

@@ -48,9 +48,13 @@ def hourly_forecast(events: DataFrame, start: datetime, hours: int = 168) -> Dat
     series = _with_effect(series, F.pmod("hour", F.lit(24)), "daily")
     series = _with_effect(series, F.pmod(F.floor(F.col("hour") / 24), F.lit(7)), "weekly")
     expected = F.avg("history").over(Window.partitionBy("alert_type")) + F.col("daily") + F.col("weekly")
-    return series.withColumn("forecast_events", F.greatest(expected, F.lit(0.0))).where("history is null").select(
-        "alert_type",
-        F.timestamp_micros(F.col("hour") * micros(HOUR)).alias("hour_start"),
-        "forecast_events",
-        F.zeroifnull("count").alias("actual_events"),
+    return (
+        series.withColumn("forecast_events", F.greatest(expected, F.lit(0.0)))
+        .where("history is null")
+        .select(
+            "alert_type",
+            F.timestamp_micros(F.col("hour") * micros(HOUR)).alias("hour_start"),
+            "forecast_events",
+            F.zeroifnull("count").alias("actual_events"),
+        )
     )

@@ -4,8 +4,10 @@ Two texts are partners if they share a large enough subset of their words. So ea
 subsets it can reach by dropping a few words, and is matched with just the shortest text offering
 the same one. That settles a family of near copies, however large, without pairing its members.
 
-A short text offers all its subsets, which makes this exact. A long one only drops its rarest words,
-and the texts that this leaves open go through an exact prefix-filter join (Xiao et al., WWW 2008).
+A short text offers all its subsets, so among short texts no partner is missed. A long one only drops
+its rarest words. If that leaves it open, it is compared with the texts that share both one of its
+rarest words, as every partner does (prefix filtering, Xiao et al., WWW 2008), and a MinHash band.
+The word keeps apart texts made from one template, and the band those that share a word by chance.
 """
 
 from __future__ import annotations
@@ -20,25 +22,32 @@ from alertlake.session import materialize
 
 MAX_SUBSETS = 128
 
+# Two texts with a similarity of 0.8 agree in one of these bands 99.98% of the time.
+_BANDS = 12
+_HASHES_PER_BAND = 3
+
 
 def _is_similar(shared: Column, size: Column, other_size: Column, threshold: Fraction) -> Column:
-    return shared.cast("long") * threshold.denominator >= (size + other_size - shared).cast("long") * threshold.numerator
+    in_either = size + other_size - shared
+    return shared.cast("long") * threshold.denominator >= in_either.cast("long") * threshold.numerator
 
 
-def _profiles(texts: DataFrame, threshold: Fraction, max_subsets: int) -> DataFrame:
+def _profiles(texts: DataFrame, threshold: Fraction) -> DataFrame:
     """Per text: its `size`, the hashes of the words that other texts have too (`common`, rarest first),
     how many of those a partner may lack (`spare`), and whether it `is_short`."""
     uses = texts.select("content_hash", F.size("words").alias("size"), F.explode("words").alias("word"))
     uses = uses.withColumn("word", F.xxhash64("word"))
     frequencies = uses.groupBy("word").count().where("count > 1")
-    ranked = join_summary(uses, frequencies, ["word"]).groupBy("content_hash", "size").agg(
-        F.sort_array(F.collect_list(F.struct("count", "word")))["word"].alias("common")
+    ranked = (
+        join_summary(uses, frequencies, ["word"])
+        .groupBy("content_hash", "size")
+        .agg(F.sort_array(F.collect_list(F.struct("count", "word")))["word"].alias("common"))
     )
     must_share = F.ceil(F.col("size").cast("long") * threshold.numerator / threshold.denominator)
     common, spare = F.size("common").cast("long"), F.col("spare")
     subsets = F.when(spare == 0, 1).when(spare == 1, 1 + common).when(spare == 2, 1 + common * (common + 1) / 2)
     viable = ranked.withColumn("spare", (common - must_share).cast("int")).where(spare >= 0)
-    return viable.withColumn("is_short", F.coalesce(subsets <= max_subsets, F.lit(False)))
+    return viable.withColumn("is_short", F.coalesce(subsets <= MAX_SUBSETS, F.lit(False)))
 
 
 def _fingerprint(word_hashes: Column) -> Column:
@@ -55,7 +64,9 @@ def _pairs_by_subset(profiles: DataFrame, threshold: Fraction) -> DataFrame:
     droppable = (
         F.when(F.col("is_short") & (spare == 1), F.concat(nothing, singles))
         .when(F.col("is_short") & (spare == 2), F.concat(nothing, singles, doubles))
-        .otherwise(F.transform(F.sequence(F.lit(0), F.least(spare, F.lit(MAX_SUBSETS))), lambda n: F.slice(common, 1, n)))
+        .otherwise(
+            F.transform(F.sequence(F.lit(0), F.least(spare, F.lit(MAX_SUBSETS))), lambda n: F.slice(common, 1, n))
+        )
     )
     offers = (
         profiles.withColumns({"whole": _fingerprint(common), "common_words": F.size(common)})
@@ -67,7 +78,9 @@ def _pairs_by_subset(profiles: DataFrame, threshold: Fraction) -> DataFrame:
             (F.col("common_words") - F.size("dropped")).alias("shared"),
         )
     )
-    shortest = offers.groupBy("subset").agg(F.min(F.struct("size", "content_hash")).alias("partner"), F.count("*").alias("offers"))
+    shortest = offers.groupBy("subset").agg(
+        F.min(F.struct("size", "content_hash")).alias("partner"), F.count("*").alias("offers")
+    )
     return (
         join_summary(offers, shortest.where("offers > 1"), ["subset"])
         .where("content_hash != partner.content_hash")
@@ -76,19 +89,32 @@ def _pairs_by_subset(profiles: DataFrame, threshold: Fraction) -> DataFrame:
     )
 
 
-def _pairs_by_prefix(open_profiles: DataFrame, profiles: DataFrame, threshold: Fraction) -> DataFrame:
-    """Partners share one of their `spare` + 1 rarest words, and can share only the words from that one on."""
+def _band_signature(band: Column) -> Column:
+    def min_hash(seed: int) -> Column:
+        return F.array_min(F.transform("common", lambda word: F.xxhash64(band, F.lit(seed), word)))
+
+    return F.xxhash64(*map(min_hash, range(_HASHES_PER_BAND)))
+
+
+def _buckets(profiles: DataFrame) -> DataFrame:
+    """One row per text, band and one of its `spare` + 1 rarest words; `rest` counts its words from that one on."""
+    banded = profiles.withColumn("band", F.explode(F.transform(F.sequence(F.lit(1), F.lit(_BANDS)), _band_signature)))
+    words = F.posexplode(F.slice("common", 1, F.col("spare") + 1)).alias("position", "word")
+    return banded.select("content_hash", "size", "is_short", "band", F.size("common").alias("rest"), words).withColumns(
+        {"bucket": F.xxhash64("band", "word"), "rest": F.col("rest") - F.col("position")}
+    )
 
-    def rarest_words(rows: DataFrame) -> DataFrame:
-        words = F.posexplode(F.slice("common", 1, F.col("spare") + 1)).alias("position", "word")
-        return rows.select("*", words).withColumn("rest", F.size("common") - F.col("position"))
 
-    # Two short texts that are partners are already settled, so a short one looks only at long ones.
+def _pairs_by_bucket(profiles: DataFrame, settled: DataFrame, threshold: Fraction) -> DataFrame:
+    """Candidates for the texts not yet settled. Two short partners are, so every pair here has a long text."""
+    shortest_long = profiles.where("not is_short").agg(F.min("size")).scalar()
+    in_reach = profiles.where(F.col("size") >= F.floor(shortest_long * float(threshold)))
     kinds = F.when(F.col("is_short"), F.lit([False])).otherwise(F.lit([False, True]))
-    probes = rarest_words(open_profiles).select("content_hash", "size", "rest", "word", F.explode(kinds).alias("is_short"))
-    index = rarest_words(profiles).select("word", "is_short", F.struct("content_hash", "size", "rest").alias("partner"))
+    probes = _buckets(in_reach.join(settled, "content_hash", "left_anti")).withColumn("is_short", F.explode(kinds))
+    index = _buckets(in_reach).select("bucket", "is_short", F.struct("content_hash", "size", "rest").alias("partner"))
     return (
-        probes.join(index, ["word", "is_short"])
+        # Spark's size estimate doesn't know how many rows the explodes make, and might choose a broadcast.
+        probes.join(index.hint("merge"), ["bucket", "is_short"])
         .where("content_hash != partner.content_hash")
         .where(_is_similar(F.least("rest", "partner.rest"), F.col("size"), F.col("partner.size"), threshold))
         .select("content_hash", F.col("partner.content_hash").alias("partner_hash"))
@@ -96,17 +122,17 @@ def _pairs_by_prefix(open_profiles: DataFrame, profiles: DataFrame, threshold: F
     )
 
 
-def find_partners(texts: DataFrame, min_similarity: float = 0.8, max_subsets: int = MAX_SUBSETS) -> DataFrame:
+def find_partners(texts: DataFrame, min_similarity: float = 0.8) -> DataFrame:
     """One (content_hash, partner_hash, similarity) for each hash whose `normalized` text has a partner."""
     threshold = Fraction(min_similarity).limit_denominator(10_000)
     distinct = materialize(texts.select("content_hash", "normalized").distinct()).where(F.col("normalized") != "")
     words = distinct.select("content_hash", F.array_distinct(F.split("normalized", " ")).alias("words"))
-    profiles = materialize(_profiles(words, threshold, max_subsets))
+    profiles = materialize(_profiles(words, threshold))
 
     both_ways = F.stack(F.lit(2), "content_hash", "partner_hash", "partner_hash", "content_hash")
     matches = _pairs_by_subset(profiles, threshold).select(both_ways.alias("content_hash", "partner_hash"))
     settled = materialize(matches.groupBy("content_hash").agg(F.min("partner_hash").alias("partner_hash")))
-    candidates = settled.union(_pairs_by_prefix(profiles.join(settled, "content_hash", "left_anti"), profiles, threshold))
+    candidates = settled.union(_pairs_by_bucket(profiles, settled, threshold))
 
     size, other_size, shared = F.size("words"), F.size("partner_words"), F.col("shared")
     verified = (

@@ -1,7 +1,8 @@
 """Learn message templates such as 'cabinet <*> lost power at <*>' from alert texts.
 
-Words with digits are slots from the start. Any other position becomes a slot if texts that agree
-in all their other words fill it in several ways, which finds stations and hosts without a list.
+Words with digits are slots from the start. So is any place that otherwise equal texts fill with
+various words, and any word that often stands in such places. That finds stations without a list.
+All of this works on distinct texts, so an alert's repeats add nothing to the cost of learning.
 """
 
 from __future__ import annotations
@@ -16,55 +17,79 @@ from alertlake.session import materialize
 
 SLOT = "<*>"
 
-# Words without a letter of their own that are no plain number: what is left of a timestamp.
-_TIME_RESIDUE = r"(?<!\S)(?!-?\d+(?:\.\d+)?(?!\S))[\d\[\]:./+TZ-]++(?!\S) ?"
-_WORD_WITH_DIGIT = r"(?<!\S)[^\s\d]*+\d\S*+"
+# A word is a slot everywhere if more than this share of its uses are in places that vary.
+_FILLER_SHARE = 0.25
+
+# What normalizing leaves of timestamps: fractions, seconds, zones, empty brackets and day-first dates.
+_TIME_RESIDUE = r"\d\d/\d\d/\d{4} \d\d:\d\d|(?<![\p{L}\d])(?:[.:]\d+|[+-]\d\d:\d\d|Z\b)+|\[\]"
+_WORD_WITH_DIGIT = r"(?<![\w./-])(?:[a-zA-Z_][a-zA-Z_./-]*+:?)?\d(?:[\w.:/-]*\w)?"
+_WORD_OR_SEPARATOR = r"<\*>|\p{L}+|[^\p{L}<]+|<"
+# A slot that repeats, alone or with the word before it, as the frames of a stack trace do.
+_REPEATED_SLOT = r"(?<!\S)((?:\S++ )??<\*>)(?: \1)++"
 
 
 def _shape(normalized: Column) -> Column:
-    return F.trim(F.regexp_replace(F.regexp_replace(normalized, _TIME_RESIDUE, ""), _WORD_WITH_DIGIT, SLOT))
+    """The words of a text and what stands between them, with a slot for each word that has a digit."""
+    masked = F.regexp_replace(F.regexp_replace(normalized, _TIME_RESIDUE, ""), _WORD_WITH_DIGIT, SLOT)
+    shortened = F.regexp_replace(F.trim(F.regexp_replace(masked, "  +", " ")), _REPEATED_SLOT, "$1")
+    return F.regexp_extract_all(shortened, F.lit(_WORD_OR_SEPARATOR), 0)
 
 
-def _open_slots(shapes: DataFrame, min_fillers: int) -> DataFrame:
-    """Turn the positions of each row's `words` that vary between otherwise equal rows into slots."""
+def _word_uses(shapes: DataFrame) -> DataFrame:
+    """One row per word of each shape, with a fingerprint of all its other words as the `context`."""
     placed = F.transform("words", lambda word, position: F.xxhash64(position, word))
     whole = F.aggregate(placed, F.lit(0).cast("long"), lambda total, part: total.bitwiseXOR(part))
     fixed_letters = F.length(F.array_join(F.array_remove("words", SLOT), ""))
-    words = shapes.select("shape_id", whole.alias("whole"), fixed_letters.alias("fixed_letters"), "words").select(
+    uses = shapes.withColumns({"whole": whole, "fixed_letters": fixed_letters}).select(
         "shape_id", "whole", "fixed_letters", F.posexplode("words").alias("position", "word")
     )
-    # A word that is most of its text is the message itself, not a slot in it.
-    contexts = words.where(2 * F.length("word") < F.col("fixed_letters")).select(
-        "shape_id", "position", "word", F.col("whole").bitwiseXOR(F.xxhash64("position", "word")).alias("context")
-    )
-    varying = contexts.groupBy("context").agg(F.count_distinct("word").alias("fillers"), F.bool_or(F.col("word") == SLOT).alias("is_slot"))
-    varying = varying.where((F.col("fillers") >= min_fillers) | (F.col("is_slot") & (F.col("fillers") > 1)))
-    slots = join_summary(contexts, varying, ["context"]).groupBy("shape_id").agg(F.collect_list("position").alias("slots"))
-    opened = F.transform("words", lambda word, position: F.when(F.array_contains("slots", position), SLOT).otherwise(word))
-    return shapes.join(slots, "shape_id", "left").select("shape_id", opened.alias("words"))
+    context = F.col("whole").bitwiseXOR(F.xxhash64("position", "word"))
+    # A word that is most of its text is the message itself, so that use says nothing about it.
+    is_evidence = 2 * F.length("word") < F.col("fixed_letters")
+    proper_words = uses.where(F.col("word").rlike(r"\p{L}"))
+    return proper_words.select("shape_id", "word", context.alias("context"), is_evidence.alias("is_evidence"))
+
+
+def _slots(shapes: DataFrame, min_fillers: int) -> DataFrame:
+    """For each shape that has any, the words that turn out to be `slots`."""
+    uses = _word_uses(shapes)
+    fillers = uses.where("is_evidence").groupBy("context").count().where(F.col("count") >= min_fillers)
+    varies = F.col("is_evidence") & F.col("count").isNotNull()
+    judged = materialize(join_summary(uses, fillers, ["context"], "left").withColumn("varies", varies))
+    is_filler = F.count_if("varies") > _FILLER_SHARE * F.count_if("is_evidence")
+    vocabulary = judged.groupBy("word").agg(is_filler.alias("is_filler"))
+    slots = join_summary(judged, vocabulary.where("is_filler"), ["word"], "left").where("varies or is_filler")
+    return slots.groupBy("shape_id").agg(F.collect_set("word").alias("slots"))
 
 
-def assign_templates(texts: DataFrame, min_fillers: int = 3, passes: int = 2) -> DataFrame:
-    """Add the `template` of each row's `normalized` text. A later pass finds slots that others had hidden."""
-    shaped = texts.withColumn("shape", _shape(F.col("normalized")))
-    shaped = materialize(shaped.withColumn("shape_id", content_hash(F.col("shape"))))
-    shapes = shaped.select("shape_id", "shape").distinct().select("shape_id", F.split("shape", " ").alias("words"))
-    for _ in range(passes):
-        shapes = materialize(_open_slots(shapes, min_fillers))
-    templates = shapes.select("shape_id", F.array_join("words", " ").alias("template"))
-    return shaped.join(templates, "shape_id").drop("shape", "shape_id")
+def assign_templates(texts: DataFrame, min_fillers: int = 3) -> DataFrame:
+    """Add the `template` of each row's `normalized` text. A place varies if `min_fillers` words fill it."""
+    shaped = texts.withColumn("words", _shape(F.col("normalized")))
+    shaped = materialize(shaped.withColumn("shape_id", content_hash(F.array_join("words", ""))))
+    shapes = materialize(shaped.select("shape_id", "words").distinct())
+    slots = _slots(shapes, min_fillers)
+    opened = F.transform("words", lambda word: F.when(F.array_contains("slots", word), SLOT).otherwise(word))
+    template = F.regexp_replace(F.array_join(opened, ""), _REPEATED_SLOT, "$1")
+    templates = shapes.join(slots, "shape_id", "left").select("shape_id", template.alias("template"))
+    return join_summary(shaped, templates, ["shape_id"]).drop("words", "shape_id")
 
 
 def mine_templates(events: DataFrame) -> DataFrame:
     """One row per template of the archive: its slots, how many events and hashes it covers, and an example."""
-    texts = with_key_text(alerts(events)).groupBy("content_hash", normalize(F.col("key_text")).alias("normalized")).agg(
-        F.count("*").alias("events"), F.min("archived_at").alias("first"), F.max("archived_at").alias("last")
+    texts = (
+        with_key_text(alerts(events))
+        .groupBy("content_hash", normalize(F.col("key_text")).alias("normalized"))
+        .agg(F.count("*").alias("events"), F.min("archived_at").alias("first"), F.max("archived_at").alias("last"))
     )
-    return assign_templates(texts).groupBy("template").agg(
-        F.regexp_count("template", F.lit(r"<\*>")).alias("slot_count"),
-        F.sum("events").alias("event_count"),
-        F.count_distinct("content_hash").alias("hash_count"),
-        F.min("normalized").alias("example_text"),
-        F.min("first").alias("first_archived_at"),
-        F.max("last").alias("last_archived_at"),
+    return (
+        assign_templates(texts)
+        .groupBy("template")
+        .agg(
+            F.regexp_count("template", F.lit(r"<\*>")).alias("slot_count"),
+            F.sum("events").alias("event_count"),
+            F.count_distinct("content_hash").alias("hash_count"),
+            F.max_by("normalized", F.struct("events", "normalized")).alias("example_text"),
+            F.min("first").alias("first_archived_at"),
+            F.max("last").alias("last_archived_at"),
+        )
     )

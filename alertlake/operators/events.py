@@ -63,4 +63,8 @@ def search(events: DataFrame, term: str) -> DataFrame:
         lambda leaf: (leaf["value_type"] == "string") & leaf["flat_value"].rlike(f"(?i){re.escape(term)}"),
     )
     flattened = events.withColumn("flat", flat_leaves("event_json"))
-    return flattened.withColumn("matched_keys", F.sort_array(hits["flat_key"])).drop("flat").where("size(matched_keys) > 0")
+    return (
+        flattened.withColumn("matched_keys", F.sort_array(hits["flat_key"]))
+        .drop("flat")
+        .where("size(matched_keys) > 0")
+    )

@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from alertlake.operators.skew import join_summary
-from alertlake.session import materialize
+from alertlake.session import materialize, shuffle_partitions
 
-# Contraction stops at this many edges, a few megabytes, where a further round costs more than it saves.
+# Contraction stops at this many edges, a few megabytes, where a further step costs more than it saves.
 SMALL_GRAPH_EDGES = 200_000
 
+_MIN_NODES_PER_TASK = 20_000
+
 
 def _simplified(edges: DataFrame) -> DataFrame:
     ordered = edges.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
@@ -26,14 +28,15 @@ def _relabelled(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     return joined.withColumn(column, F.coalesce("replacement", column)).drop("replacement")
 
 
-def _label_small_graph(edges: pd.DataFrame) -> pd.DataFrame:
-    nodes, ends = np.unique(edges[["a", "b"]].to_numpy().ravel(), return_inverse=True)
-    a, b, root = ends[0::2], ends[1::2], np.arange(len(nodes))
+def _label_small_graph(edges: pa.Table) -> pa.Table:
+    """Hook each tree onto its lowest neighbouring tree until no edge joins two of them."""
+    nodes, ends = np.unique([edges["a"].to_numpy(), edges["b"].to_numpy()], return_inverse=True)
+    (a, b), root = ends.reshape(2, -1), np.arange(len(nodes))
     while (root[a] != root[b]).any():
         np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
         while (root != root[root]).any():
             root = root[root]
-    return pd.DataFrame({"node": nodes, "component": nodes[root]})
+    return pa.table({"node": nodes, "component": nodes[root]})
 
 
 def connected_components(edges: DataFrame, small_graph_edges: int = SMALL_GRAPH_EDGES) -> DataFrame:
@@ -51,7 +54,7 @@ def connected_components(edges: DataFrame, small_graph_edges: int = SMALL_GRAPH_
         merge = materialize(ends.groupBy("node").agg(F.min_by(lower_end, F.least(rank_a, rank_b)).alias("component")))
         merges.append(merge)
         edges = _simplified(_relabelled(_relabelled(edges, "a", merge), "b", merge))
-    labels = edges.groupBy(F.lit(True)).applyInPandas(_label_small_graph, "node bigint, component bigint")
+    labels = edges.groupBy(F.lit(True)).applyInArrow(_label_small_graph, "node bigint, component bigint")
     for merge in reversed(merges):
         labels = _relabelled(merge, "component", labels)
     return materialize(labels.select("node", "component"))
@@ -60,22 +63,25 @@ def connected_components(edges: DataFrame, small_graph_edges: int = SMALL_GRAPH_
 def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """The weighted PageRank `score` of each `node`, given one (source, target, weight) row per edge.
 
-    A node without outgoing edges spreads its score over all nodes, so the scores sum to 1. Every
-    node gets the same base score in an iteration, so only the inflow along edges is kept in a table.
+    A node without outgoing edges spreads its score over all nodes, so the scores sum to 1. That
+    share and the undamped one are the same for every node, so only the flows along edges are kept in
+    a table. The edges stay partitioned by source, which leaves one shuffle per iteration.
     """
     nodes = materialize(nodes)
     node_count = max(nodes.count(), 1)
     out_weights = edges.groupBy("source").agg(F.sum("weight").alias("out_weight"))
-    shares = materialize(
-        join_summary(edges, out_weights, ["source"]).select(
-            F.col("source").alias("node"), "target", (damping * F.col("weight") / F.col("out_weight")).alias("share")
-        )
-    )
-    inflows, base = nodes.limit(0).withColumn("inflow", F.lit(0.0)), 1 / node_count
-    for _ in range(0 if shares.isEmpty() else iterations):
-        flow = (F.zeroifnull("inflow") + base) * F.col("share")
-        received = shares.join(inflows, "node", "left").groupBy(F.col("target").alias("node"))
-        total = Observation()
-        inflows = materialize(received.agg(F.sum(flow).alias("inflow")).observe(total, F.sum("inflow").alias("sum")))
-        base = (1 - total.get["sum"]) / node_count
+    share = damping * F.col("weight") / F.col("out_weight")
+    shares = materialize(join_summary(edges, out_weights, ["source"]).select("source", "target", share.alias("share")))
+    partitions = min(shuffle_partitions(nodes.sparkSession), 1 + node_count // _MIN_NODES_PER_TASK)
+    shares = shares.withColumnRenamed("source", "node").repartition(partitions, "node").persist()
+    try:
+        inflows, base = nodes.limit(0).withColumn("inflow", F.lit(0.0)), 1 / node_count
+        for _ in range(iterations if shares.count() else 0):
+            flow, total = (F.zeroifnull("inflow") + base) * F.col("share"), Observation()
+            flows = shares.join(inflows.hint("shuffle_hash"), "node", "left").select("target", flow.alias("flow"))
+            flows = materialize(flows.observe(total, F.sum("flow").alias("sum")))
+            inflows = flows.groupBy("target").sum("flow").toDF("node", "inflow")
+            base = (1 - total.get["sum"]) / node_count
+    finally:
+        shares.unpersist()
     return nodes.join(inflows, "node", "left").select("node", (F.zeroifnull("inflow") + base).alias("score"))

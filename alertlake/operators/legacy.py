@@ -36,7 +36,8 @@ def first_samples(legacy_alerts: DataFrame, default: str = "{}") -> DataFrame:
     """One raw alert per store: the first of its most preferred table that has any, else `default`."""
     preference = F.array_position(F.lit([name + TABLE_SUFFIX for name in ALERT_TYPES]), F.col("origin_table"))
     candidate = F.when(
-        (preference > 0) & (F.col("raw_content") != ""), F.struct(preference, "legacy_id", "origin_table", "raw_content")
+        (preference > 0) & (F.col("raw_content") != ""),
+        F.struct(preference, "legacy_id", "origin_table", "raw_content"),
     )
     firsts = legacy_alerts.groupBy("store_name").agg(F.min(candidate).alias("first"))
     content = F.coalesce("first.raw_content", F.lit(default))

@@ -17,7 +17,13 @@ from alertlake.settings import Settings
 
 # The configured labels that every line carries, and what a heartbeat has in place of an event's labels.
 FORWARDED_LABELS = ("env", "site", "cluster")
-HEARTBEAT_LABELS = {"filename": "-", "alert_type": "deadman", "alert_level": "unknown", "hash": "deadman", "cccc": "none"}
+HEARTBEAT_LABELS = {
+    "filename": "-",
+    "alert_type": "deadman",
+    "alert_level": "unknown",
+    "hash": "deadman",
+    "cccc": "none",
+}
 
 HEARTBEAT_COUNTERS = (
     "events_new",
@@ -56,9 +62,10 @@ def with_free_labels(events: DataFrame, fixed_labels: Mapping[str, str | None])
     pairs = [F.lit(part) for pair in fixed_labels.items() for part in pair]
     own = F.col("own_labels")
     inherited = F.map_filter(F.create_map(*pairs).cast("map<string, string>"), lambda key, _: own[key].isNull())
+    overlaid = syslog.label_block_from_map(F.map_concat(inherited, own))
     return (
         events.withColumn("own_labels", string_members(parse_fields("event_json", ["labels"])["labels"]))
-        .withColumn("label_block", syslog.label_block_from_map(F.map_concat(inherited, own)))
+        .withColumn("label_block", F.when(F.size(own) > 0, overlaid).otherwise(syslog.label_block(fixed_labels)))
         .drop("own_labels")
     )
 
@@ -82,12 +89,16 @@ def with_payload(events: DataFrame) -> DataFrame:
     return flattened.withColumn("payload", F.when(is_valid, message).otherwise("")).drop("flattened")
 
 
-def with_lines(events: DataFrame, settings: Settings, sent_at: datetime, replay: bool = False) -> DataFrame:
-    """Add label_block, payload, the syslog_line made of them, and the size of the event as event_bytes."""
-    parts = with_payload(events).withColumn("label_block", event_labels(settings, replay))
+def with_line_parts(events: DataFrame, settings: Settings, replay: bool = False) -> DataFrame:
+    """Add label_block, payload, and the size of the event as event_bytes."""
+    parts = {"label_block": event_labels(settings, replay), "event_bytes": F.octet_length("event_json")}
+    return with_payload(events).withColumns(parts)
+
+
+def with_line(parts: DataFrame, settings: Settings, sent_at: datetime) -> DataFrame:
+    """Add the syslog_line to rows from `with_line_parts`."""
     header = F.lit(sent_at), F.lit(settings.host), F.lit(settings.application)
-    line = syslog.syslog_line(*header, F.col("label_block"), F.col("payload"))
-    return parts.withColumns({"syslog_line": line, "event_bytes": F.octet_length("event_json")})
+    return parts.withColumn("syslog_line", syslog.syslog_line(*header, F.col("label_block"), F.col("payload")))
 
 
 def with_heartbeat_lines(heartbeats: DataFrame, settings: Settings) -> DataFrame:

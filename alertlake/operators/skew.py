@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from alertlake.functions.literals import constant_array
 from alertlake.session import materialize
 
 # monotonically_increasing_id counts a partition's rows in its lower bits.
@@ -25,23 +27,21 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how:
 
 
 def in_blocks(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Cut sorted rows into ranges of similar size: adds `block` and, from 0 in each, `block_row`."""
+    """Cut sorted rows into ranges of similar size: adds `block` and, from 0 in each, `block_row`.
+
+    The ranges come from a sample, so materialize the result before anything reads it twice.
+    """
     ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     row_in_partition = F.monotonically_increasing_id().bitwiseAND((1 << _ROW_BITS) - 1)
-    # The ranges come from a sample, so they are fixed before anything reads them twice.
-    return materialize(ranges.withColumns({"block": F.spark_partition_id(), "block_row": row_in_partition}))
+    return ranges.withColumns({"block": F.spark_partition_id(), "block_row": row_in_partition})
 
 
-def with_row_number(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
-    """Number all rows from 1 without gaps. The `block` column of `in_blocks` is kept."""
-    blocks = in_blocks(rows, order)
+def with_row_number(blocks: DataFrame, name: str) -> DataFrame:
+    """Number materialized rows from `in_blocks` from 1 without gaps."""
     # One row for each partition, however many rows there are.
     sizes = dict(blocks.groupBy("block").count().collect())
-    starts, total = [], 1
-    for block in range(max(sizes, default=0) + 1):
-        starts.append(total)
-        total += sizes.get(block, 0)
-    start = F.get(F.lit(starts).cast("array<bigint>"), F.col("block"))
+    starts = accumulate((sizes.get(block, 0) for block in range(max(sizes, default=0))), initial=1)
+    start = F.get(constant_array(starts, "bigint"), F.col("block"))
     return blocks.withColumn(name, start + F.col("block_row")).drop("block_row")
 
 
@@ -55,7 +55,7 @@ def _fold_earlier_rows(
     combine: Callable[[Column, Column], Column],
 ) -> DataFrame:
     """Fold column `name` within each block, then bring in what the key's earlier blocks carry over."""
-    blocks = in_blocks(rows, [*keys, *order])
+    blocks = materialize(in_blocks(rows, [*keys, *order]))
     earlier = (Window.unboundedPreceding, -1)
     over_blocks = Window.partitionBy(*keys).orderBy("block").rowsBetween(*earlier)
     over_rows = Window.partitionBy(*keys, "block").orderBy("block_row").rowsBetween(*earlier)

@@ -29,7 +29,9 @@ def throttle(alerts: DataFrame, quiet: timedelta, short_stretch_events: int = SH
     alerts = alerts.select(*_COLUMNS)
     spans = with_episode_start(slot_spans(alerts, _KEY, "archived_at", quiet), _KEY, quiet)
     stretch_events = F.sum("event_count").over(Window.partitionBy(_KEY, "episode_start"))
-    slots = materialize(spans.select(_KEY, "slot", "episode_start", (stretch_events > short_stretch_events).alias("long")))
+    slots = materialize(
+        spans.select(_KEY, "slot", "episode_start", (stretch_events > short_stretch_events).alias("long"))
+    )
     placed = join_summary(alerts.withColumn("slot", slot_start("archived_at", quiet)), slots, [_KEY, "slot"])
     notices = _fold_stretches(placed.where("not long"), quiet)
     if slots.where("long").isEmpty():

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from alertlake.functions.times import lag_ms
 from alertlake.operators import delivery
 from alertlake.operators.events import with_event_time
-from alertlake.operators.rendering import HEARTBEAT_COUNTERS, with_heartbeat_lines, with_lines
+from alertlake.operators.rendering import HEARTBEAT_COUNTERS, with_heartbeat_lines, with_line, with_line_parts
 from alertlake.settings import Settings
 from alertlake.sinks.senders import Message, Sender, try_send
 from alertlake.sources.catalog import ATTEMPTS, HEARTBEATS, RELEASES
@@ -49,7 +49,7 @@ class Run:
 
     def send(self, events: DataFrame) -> DataFrame:
         """The events in the delivery state that one try leaves. Evaluating the result sends them."""
-        lines = with_lines(events, self.settings, self.at)
+        lines = with_line(with_line_parts(events, self.settings), self.settings, self.at)
         return delivery.with_outcome(delivery.send(lines, self.sender), self.at)
 
     def log_attempts(self, transaction: Transaction, tried_events: DataFrame, kind: str) -> None:
@@ -123,7 +123,9 @@ def _beat(run: Run, duration: timedelta, error: Exception | None) -> None:
         "duration_ms": duration // timedelta(milliseconds=1),
         **{name: run.counters[name] for name in HEARTBEAT_COUNTERS},
     }
-    run.heartbeat = HEARTBEATS.conform(run.spark.range(1, numPartitions=1).withColumns({k: F.lit(v) for k, v in values.items()}))
+    run.heartbeat = HEARTBEATS.conform(
+        run.spark.range(1, numPartitions=1).withColumns({k: F.lit(v) for k, v in values.items()})
+    )
     line = with_heartbeat_lines(run.heartbeat, run.settings).select("syslog_line").first()[0]
     [refusal] = try_send(run.sender, [Message(line)])
     if refusal:

@@ -48,7 +48,9 @@ def archive_rows(files: DataFrame, settings: Settings) -> DataFrame:
 
 def write_new_files(run: Run, transaction: Transaction, inbox: Inbox) -> Written:
     """Keep the routed files that the store doesn't know, and the unreadable ones due for quarantine."""
-    routed = route(intake.file_versions(inbox.sightings(run.settings.inputs), keep_unreadable=True), run.settings.inputs)
+    routed = route(
+        intake.file_versions(inbox.sightings(run.settings.inputs), keep_unreadable=True), run.settings.inputs
+    )
     wanted = routed.where((F.col("file_sha256") != "") | F.col("error_dir").isNotNull())
     known = transaction.read(LEDGER).select(*FILE_KEY).union(transaction.read(QUARANTINE).select(*FILE_KEY))
     month = F.lit(month_of(run.at))

@@ -38,7 +38,8 @@ def backfill_legacy(run: Run, legacy_alerts: DataFrame) -> DataFrame:
     """
     with run.store.transaction() as transaction:
         files = intake.not_among(legacy.as_files(legacy_alerts, run.at), transaction.read(ARCHIVE))
-        return transaction.append(ARCHIVE, archive_rows(files, run.settings).withColumn("sent_syslog", F.lit(True))).rows
+        events = archive_rows(files, run.settings).withColumn("sent_syslog", F.lit(True))
+        return transaction.append(ARCHIVE, events).rows
 
 
 def merge_send_outcomes(store: Store, attempts: DataFrame) -> None:

@@ -11,14 +11,16 @@ from alertlake.functions.times import lag_ms, parse_typed_time
 from alertlake.operators import delivery
 from alertlake.operators.archive import archived_since
 from alertlake.operators.events import with_event_time
-from alertlake.operators.rendering import with_lines
-from alertlake.operators.skew import with_row_number
+from alertlake.operators.rendering import with_line, with_line_parts
+from alertlake.operators.skew import in_blocks, with_row_number
 from alertlake.plans.context import Run, monitored_run
-from alertlake.session import scratch_path
+from alertlake.session import materialize, scratch_path
 from alertlake.settings import Settings
 from alertlake.sinks.senders import Sender
 from alertlake.sources.catalog import ARCHIVE
 
+_LINE_PARTS = ["event_id", "block", "block_row", "label_block", "payload", "event_bytes", "event_time"]
+
 
 def parse_start(spark: SparkSession, text: str) -> datetime:
     """The instant that an operator typed. Raises ValueError if the text is none."""
@@ -39,7 +41,7 @@ def _send_and_count(run: Run, lines: DataFrame) -> None:
 
 
 def _send_block_after_block(run: Run, lines: DataFrame) -> None:
-    """Render on all executors, then let one block of lines at a time use the receiver."""
+    """Let one block of lines at a time use the receiver. Each is stored apart, so a turn reads only its own."""
     path = scratch_path(run.spark, "replay")
     rendered = lines.select("replay_no", "syslog_line", "event_bytes", "event_time", "block")
     rendered.write.partitionBy("block").parquet(path)
@@ -67,9 +69,9 @@ def replay_since(
     """
     since = parse_start(spark, start)
     with monitored_run(spark, settings, sender, at) as run:
-        events = archived_since(run.store.read(ARCHIVE), since, run.at).drop("raw_content", "normalized")
-        numbered = with_row_number(events, ["store_name", "event_id"], "replay_no")
-        lines = with_lines(with_event_time(numbered), settings, run.at, replay=True)
+        blocks = in_blocks(archived_since(run.store.read(ARCHIVE), since, run.at), ["store_name", "event_id"])
+        parts = with_line_parts(with_event_time(blocks), settings, replay=True).select(*_LINE_PARTS)
+        lines = with_line(with_row_number(materialize(parts), "replay_no"), settings, run.at)
         if strict_order and not getattr(sender, "orders_by_position", False):
             _send_block_after_block(run, lines)
         else:

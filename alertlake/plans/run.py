@@ -20,10 +20,12 @@ from alertlake.sources.inbox import FolderInbox, Inbox
 def resend_pending(run: Run) -> DataFrame:
     """Try every unsent event once more, whatever its month. Returns those events in their new state."""
     with run.store.transaction() as transaction:
-        tried = transaction.upsert(ARCHIVE, run.send(transaction.read(ARCHIVE).where(~F.col("sent_syslog"))))
-        if tried.row_count:
-            run.log_attempts(transaction, tried.rows, "resend")
-    return tried.rows
+        pending = transaction.read(ARCHIVE).where(~F.col("sent_syslog"))
+        if pending.isEmpty():
+            return pending
+        tried = transaction.upsert(ARCHIVE, run.send(pending)).rows
+        run.log_attempts(transaction, tried, "resend")
+    return tried
 
 
 def forward(run: Run, events: DataFrame) -> None:
@@ -40,6 +42,8 @@ def finalize_files(run: Run, inbox: Inbox) -> None:
             transaction.upsert(LEDGER, ledger.mark_sent(finished.where(~F.col("all_sent"))))
             return
         closed = materialize(ledger.close(inbox.with_presence(ledger.mark_sent(finished)), run.at))
+        if closed.isEmpty():
+            return
         transaction.upsert(LEDGER, closed)
         releases = run.release(transaction, closed.where("released").withColumn("source_action", F.lit("delete")))
     run.released.append(releases)

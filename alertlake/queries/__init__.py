@@ -9,10 +9,10 @@ import re
 from importlib import resources
 
 
-def reference_sql(name: str) -> str:
+def plain_sql(name: str) -> str:
     """The SQL that states the named result, over views named like the tables.
 
     A statement may use another one as a subquery by writing ${name}.
     """
     text = resources.files(__name__).joinpath("sql", f"{name}.sql").read_text(encoding="utf-8")
-    return re.sub(r"\$\{(\w+)\}", lambda use: f"(\n{reference_sql(use[1])})", text)
+    return re.sub(r"\$\{(\w+)\}", lambda use: f"(\n{plain_sql(use[1])})", text)

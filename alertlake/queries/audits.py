@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from alertlake.operators import delivery, ledger
 from alertlake.queries.defaults import HEARTBEAT_CHECK_TIME
-from alertlake.reports import deliveries, files, runs
+from alertlake.reports import deliveries, files, inbox, runs
 from alertlake.sources.tables import read_table, read_tables
 
 
@@ -21,7 +21,9 @@ def file_completion(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each unfinished file: how many of its events are delivered, and which one holds it up."""
     entries, events = read_tables(spark, tables_dir, "processed_files", "archived_events")
     progress = ledger.with_completion(ledger.unfinished(entries), events)
-    return progress.select("file_id", "total_events", "sent_events", "is_complete", "blocking_event_id", "blocking_error")
+    return progress.select(
+        "file_id", "total_events", "sent_events", "is_complete", "blocking_event_id", "blocking_error"
+    )
 
 
 def disposable_files(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -67,3 +69,18 @@ def receiver_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def heartbeat_gaps(spark: SparkSession, tables_dir: str, checked_at: datetime = HEARTBEAT_CHECK_TIME) -> DataFrame:
     """When a collector's heartbeat stayed away for more than ten minutes."""
     return runs.silences(read_table(spark, tables_dir, "run_log"), checked_at)
+
+
+def half_written_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """File versions that a poll caught in mid-write, which point to producers that should write and rename."""
+    return inbox.half_written(read_table(spark, tables_dir, "alert_files"))
+
+
+def files_closed_too_early(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files marked as sent, or deleted, while the archive still holds unsent events of theirs."""
+    return files.closed_too_early(*read_tables(spark, tables_dir, "processed_files", "archived_events"))
+
+
+def send_failure_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Why sends fail, and which of the reasons resending does not cure."""
+    return deliveries.failure_reasons(read_table(spark, tables_dir, "send_attempts"))

@@ -28,7 +28,9 @@ def flatten_with_limits(spark: SparkSession, tables_dir: str, max_depth: int = 2
 
 def pack_flat_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each event as a one-level JSON object, as log queries downstream expect."""
-    packed = _archive(spark, tables_dir).select("event_id", F.coalesce(flat_json("event_json"), F.lit("{}")).alias("flat_json"))
+    packed = _archive(spark, tables_dir).select(
+        "event_id", F.coalesce(flat_json("event_json"), F.lit("{}")).alias("flat_json")
+    )
     return packed.withColumn("key_count", F.size(F.json_object_keys("flat_json")))
 
 

@@ -31,7 +31,9 @@ def ingest_restart(spark: SparkSession, tables_dir: str, crash_time: datetime =
     settings = Settings(archive=store.root, inputs=_ANY_PATH)
 
     stopped, never_committed = Run(spark, settings, at=crash_time), store.transaction()
-    early_files = ingest.write_new_files(stopped, never_committed, TableInbox(sightings.where(F.col("seen_at") < crash_time)))
+    early_files = ingest.write_new_files(
+        stopped, never_committed, TableInbox(sightings.where(F.col("seen_at") < crash_time))
+    )
     ingest.write_events(stopped, never_committed, early_files.rows)
 
     for _ in range(2):
@@ -43,8 +45,18 @@ def ingest_restart(spark: SparkSession, tables_dir: str, crash_time: datetime =
 def _delivery_progress(store: Store, run_no: int) -> DataFrame:
     events = store.read(ARCHIVE)
     tries = store.read(ATTEMPTS).join(events, "event_id").groupBy(*FILE_KEY).count()
-    return with_event_counts(store.read(LEDGER), events).join(tries, FILE_KEY, "left").select(
-        F.lit(run_no).alias("run_no"), *FILE_KEY, "event_count", F.zeroifnull("count").alias("tries"), "sent_events", "all_sent", "deleted"
+    return (
+        with_event_counts(store.read(LEDGER), events)
+        .join(tries, FILE_KEY, "left")
+        .select(
+            F.lit(run_no).alias("run_no"),
+            *FILE_KEY,
+            "event_count",
+            F.zeroifnull("count").alias("tries"),
+            "sent_events",
+            "all_sent",
+            "deleted",
+        )
     )
 
 

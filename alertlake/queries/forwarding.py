@@ -49,10 +49,13 @@ def _exported(lines: DataFrame, output_dir: str | None) -> DataFrame:
     return lines
 
 
-def syslog_lines(spark: SparkSession, tables_dir: str, output_dir: str | None = None, at: datetime = RUN_TIME) -> DataFrame:
+def syslog_lines(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None, at: datetime = RUN_TIME
+) -> DataFrame:
     """Export the archive to a new folder as complete RFC 5424 lines, and return them."""
-    lines = rendering.with_lines(read_spread(spark, tables_dir, "archived_events"), forwarding_settings(spark, tables_dir), at)
-    return _exported(lines.select("event_id", "syslog_line"), output_dir)
+    settings = forwarding_settings(spark, tables_dir)
+    parts = rendering.with_line_parts(read_spread(spark, tables_dir, "archived_events"), settings)
+    return _exported(rendering.with_line(parts, settings, at).select("event_id", "syslog_line"), output_dir)
 
 
 def _heartbeats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -76,12 +79,16 @@ def deliver_new_events(spark: SparkSession, tables_dir: str, at: datetime = RUN_
     store = new_store(spark, tables_dir, "processed_files")
     run = Run(spark, defaults.collector_settings(store, tables_dir), defaults.limited_outbox(store), at)
     added = take_in(run, TableInbox(latest_sightings(read_table(spark, tables_dir, "alert_files"))))
-    return files.with_event_counts(added.ledger, added.events).join(added.releases, FILE_KEY, "left").select(
-        *FILE_KEY,
-        F.col("sent_events").alias("sent_ok"),
-        F.col("unsent_events").alias("sent_err"),
-        "all_sent",
-        F.coalesce("source_action", F.lit("keep")).alias("source_action"),
+    return (
+        files.with_event_counts(added.ledger, added.events)
+        .join(added.releases, FILE_KEY, "left")
+        .select(
+            *FILE_KEY,
+            F.col("sent_events").alias("sent_ok"),
+            F.col("unsent_events").alias("sent_err"),
+            "all_sent",
+            F.coalesce("source_action", F.lit("keep")).alias("source_action"),
+        )
     )
 
 
@@ -90,7 +97,9 @@ def resend_pending(spark: SparkSession, tables_dir: str, at: datetime = RUN_TIME
     store = new_store(spark, tables_dir, "archived_events")
     settings = forwarding_settings(spark, tables_dir, archive=store.root)
     tried = steps.resend_pending(Run(spark, settings, defaults.limited_outbox(store), at))
-    return tried.select("event_id", "sent_syslog", "send_error", "sent_at", rendering.event_labels(settings).alias("label_block"))
+    return tried.select(
+        "event_id", "sent_syslog", "send_error", "sent_at", rendering.event_labels(settings).alias("label_block")
+    )
 
 
 def forward_to_live_receiver(spark: SparkSession, tables_dir: str, address: str | None = None) -> DataFrame:
@@ -115,11 +124,15 @@ def replay_since(spark: SparkSession, tables_dir: str, start: str = REPLAY_START
     return lines.select("event_id", "replay_no", "label_block", "payload")
 
 
-def replay_store_plan(spark: SparkSession, tables_dir: str, start: str = REPLAY_START, at: datetime = RUN_TIME) -> DataFrame:
+def replay_store_plan(
+    spark: SparkSession, tables_dir: str, start: str = REPLAY_START, at: datetime = RUN_TIME
+) -> DataFrame:
     """Which stores a replay from `start` would read, and how many wanted events lie in the others."""
     return archive.store_plan(read_table(spark, tables_dir, "archived_events"), replay.parse_start(spark, start), at)
 
 
 def replay_request_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The start times that operators typed for replays, and how many events each request spans."""
-    return runs.replay_requests(read_table(spark, tables_dir, "run_log"), read_table(spark, tables_dir, "archived_events"))
+    return runs.replay_requests(
+        read_table(spark, tables_dir, "run_log"), read_table(spark, tables_dir, "archived_events")
+    )

@@ -17,7 +17,9 @@ from alertlake.session import scratch_path
 from alertlake.sources.tables import read_spread, read_table
 
 
-def _learn(spark: SparkSession, tables_dir: str, label: str, classes: Sequence[str], model_dir: str | None) -> DataFrame:
+def _learn(
+    spark: SparkSession, tables_dir: str, label: str, classes: Sequence[str], model_dir: str | None
+) -> DataFrame:
     """Train on the labelled events before TRAINING_END, save the model, and score all other events."""
     events = alerts(read_spread(spark, tables_dir, "archived_events"))
     is_example = F.coalesce(F.col(label).isin(*classes), F.lit(False)) & (F.col("archived_at") < TRAINING_END)
@@ -30,7 +32,9 @@ def learn_alert_level(spark: SparkSession, tables_dir: str, model_dir: str | Non
     """Predict from the text whether an alert is a warning or critical, for producers that give no level."""
     score = F.col("scores")["critical"]
     return _learn(spark, tables_dir, "alert_level", ("warning", "critical"), model_dir).select(
-        "event_id", F.when(score >= 0.5, "critical").otherwise("warning").alias("predicted_level"), score.alias("critical_score")
+        "event_id",
+        F.when(score >= 0.5, "critical").otherwise("warning").alias("predicted_level"),
+        score.alias("critical_score"),
     )
 
 

@@ -2,7 +2,8 @@
 WITH marked AS (
     SELECT
         *,
-        epoch_us(archived_at) - lag(epoch_us(archived_at)) OVER (PARTITION BY content_hash ORDER BY archived_at) AS gap_us
+        epoch_us(archived_at)
+            - lag(epoch_us(archived_at)) OVER (PARTITION BY content_hash ORDER BY archived_at) AS gap_us
     FROM archived_events
     WHERE content_hash <> ''
 ), numbered AS (

@@ -6,7 +6,8 @@ WITH latencies AS (
         count(*) AS event_count,
         count(delivered_at) AS delivered_events,
         list_sort(
-            list(greatest((epoch_us(delivered_at) - epoch_us(archived_at)) // 1000, 0)) FILTER (delivered_at IS NOT NULL)
+            list(greatest((epoch_us(delivered_at) - epoch_us(archived_at)) // 1000, 0))
+                FILTER (delivered_at IS NOT NULL)
         ) AS ms
     FROM ${delivery_times}
     GROUP BY ALL

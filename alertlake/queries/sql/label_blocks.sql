@@ -3,7 +3,9 @@ WITH labels AS (
     SELECT
         event_id,
         unnest(range(10)) AS place,
-        unnest(['job', 'service', 'env', 'site', 'cluster', 'filename', 'alert_type', 'alert_level', 'hash', 'cccc']) AS name,
+        unnest([
+            'job', 'service', 'env', 'site', 'cluster', 'filename', 'alert_type', 'alert_level', 'hash', 'cccc'
+        ]) AS name,
         unnest([
             'ops',
             'alerts',
@@ -21,7 +23,8 @@ WITH labels AS (
 SELECT
     event_id,
     '[cndp' || string_agg(
-        ' ' || name || '="' || regexp_replace(regexp_replace(text, '([\\"\]])', '\\\1', 'g'), '[\r\n]', ' ', 'g') || '"',
+        ' ' || name || '="'
+            || regexp_replace(regexp_replace(text, '([\\"\]])', '\\\1', 'g'), '[\r\n]', ' ', 'g') || '"',
         '' ORDER BY place
     ) || ']' AS label_block
 FROM labels

@@ -2,7 +2,9 @@
 WITH stores AS (
     SELECT
         store_name,
-        CASE WHEN regexp_full_match(store_name, 'alerts_\d{4}(0[1-9]|1[0-2])\.db') THEN store_name[8:13] END AS store_month,
+        CASE WHEN regexp_full_match(store_name, 'alerts_\d{4}(0[1-9]|1[0-2])\.db')
+            THEN store_name[8:13]
+        END AS store_month,
         count(*) AS event_count,
         count(*) FILTER (archived_at >= TIMESTAMPTZ '2025-01-20 00:00:00+00') AS events_since_start
     FROM archived_events

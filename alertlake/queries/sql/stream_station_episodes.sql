@@ -4,7 +4,8 @@ WITH marked AS (
     FROM archived_events
     WHERE cccc NOT IN ('', 'none')
 ), numbered AS (
-    SELECT *, count(*) FILTER (gap_us > 900000000) OVER (PARTITION BY cccc ORDER BY archived_at) AS episode_no FROM marked
+    SELECT *, count(*) FILTER (gap_us > 900000000) OVER (PARTITION BY cccc ORDER BY archived_at) AS episode_no
+    FROM marked
 )
 SELECT
     cccc,

@@ -1,6 +1,6 @@
 -- Walk through each hash's events, remembering the last one that notified.
 WITH RECURSIVE ordered AS (
-    SELECT event_id, content_hash, archived_at, row_number() OVER (PARTITION BY content_hash ORDER BY archived_at, event_id) AS place
+    SELECT *, row_number() OVER (PARTITION BY content_hash ORDER BY archived_at, event_id) AS place
     FROM archived_events
     WHERE content_hash <> ''
 ), walk AS (
@@ -9,8 +9,8 @@ WITH RECURSIVE ordered AS (
     SELECT
         o.content_hash,
         o.place,
-        CASE WHEN epoch_us(o.archived_at) - epoch_us(w.archived_at) >= 900000000 THEN o.event_id ELSE w.event_id END,
-        CASE WHEN epoch_us(o.archived_at) - epoch_us(w.archived_at) >= 900000000 THEN o.archived_at ELSE w.archived_at END
+        CASE WHEN o.archived_at >= w.archived_at + INTERVAL 15 MINUTE THEN o.event_id ELSE w.event_id END,
+        CASE WHEN o.archived_at >= w.archived_at + INTERVAL 15 MINUTE THEN o.archived_at ELSE w.archived_at END
     FROM walk w JOIN ordered o ON o.content_hash = w.content_hash AND o.place = w.place + 1
 )
 SELECT event_id, content_hash, archived_at, count(*) - 1 AS suppressed_events FROM walk GROUP BY ALL

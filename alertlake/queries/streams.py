@@ -23,7 +23,13 @@ def stream_poll_ingest(spark: SparkSession, tables_dir: str, at: datetime = RUN_
     sightings, settings = stream_table(spark, tables_dir, "alert_files"), defaults.collector_settings(store, tables_dir)
     ingest_stream(sightings, settings, defaults.outbox(store), poll_seconds=None, at=at).awaitTermination()
     return store.read(ARCHIVE).select(
-        *EVENT_KEY, "alert_type", "alert_level", "cccc", "content_hash", is_dead_letter().alias("dead_letter"), "sent_syslog"
+        *EVENT_KEY,
+        "alert_type",
+        "alert_level",
+        "cccc",
+        "content_hash",
+        is_dead_letter().alias("dead_letter"),
+        "sent_syslog",
     )
 
 
@@ -63,7 +69,9 @@ def stream_station_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.read(monitoring.STATION_EPISODES)
 
 
-def stream_heartbeat_watch(spark: SparkSession, tables_dir: str, checked_at: datetime = HEARTBEAT_CHECK_TIME) -> DataFrame:
+def stream_heartbeat_watch(
+    spark: SparkSession, tables_dir: str, checked_at: datetime = HEARTBEAT_CHECK_TIME
+) -> DataFrame:
     """Each collector's last heartbeat and health, and whether it has fallen silent."""
     store = new_store(spark)
     monitoring.track_collectors(stream_table(spark, tables_dir, "run_log"), store).awaitTermination()

@@ -101,7 +101,10 @@ def quarantine_bad_files(spark: SparkSession, tables_dir: str, at: datetime = RU
     """Set undecodable and unreadable files aside under their input's error folder, and list the quarantine."""
     store, inputs = new_store(spark), read_inputs(spark, tables_dir)
     settings = Settings(archive=store.root, inputs=inputs, error_root=f"{store.root}/error_folders")
-    take_in(Run(spark, settings, at=at), TableInbox(quarantine.bad_sightings(read_spread(spark, tables_dir, "alert_files"), inputs)))
+    take_in(
+        Run(spark, settings, at=at),
+        TableInbox(quarantine.bad_sightings(read_spread(spark, tables_dir, "alert_files"), inputs)),
+    )
     return store.read(QUARANTINE).select(
         "source_path",
         F.coalesce(F.sha2("raw_bytes", 256), F.lit("")).alias("file_sha256"),

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from alertlake.functions.times import MINUTE, millis_between, slot_start, utc_day, utc_month
-from alertlake.operators.delivery import success_time, with_delivery_time
+from alertlake.operators.delivery import delivery_tries, first_deliveries, success_time, with_delivery_time
 from alertlake.operators.intake import EVENT_KEY
 from alertlake.operators.skew import join_summary, with_last_before, with_total_before
 from alertlake.session import materialize
@@ -45,10 +45,16 @@ def latency_percentiles(events: DataFrame, attempts: DataFrame, percents: Sequen
     wait = millis_between("archived_at", "delivered_at")
     histogram = materialize(
         with_delivery_time(events, attempts)
-        .groupBy(utc_month("archived_at").alias("archive_month"), "alert_type", F.when(wait < 0, 0).otherwise(wait).alias("ms"))
+        .groupBy(
+            utc_month("archived_at").alias("archive_month"),
+            "alert_type",
+            F.when(wait < 0, 0).otherwise(wait).alias("ms"),
+        )
         .agg(F.count("*").alias("events"), F.count("delivered_at").alias("delivered"))
     )
-    totals = histogram.groupBy(*group).agg(F.sum("events").alias("event_count"), F.sum("delivered").alias("delivered_events"))
+    totals = histogram.groupBy(*group).agg(
+        F.sum("events").alias("event_count"), F.sum("delivered").alias("delivered_events")
+    )
     ranked = with_total_before(histogram, group, ["ms"], F.col("delivered"), "faster")
     percentiles = [
         F.max(F.when(100 * F.col("faster") < percent * F.col("delivered_events"), F.col("ms"))).alias(f"p{percent}_ms")
@@ -59,18 +65,27 @@ def latency_percentiles(events: DataFrame, attempts: DataFrame, percents: Sequen
 
 def repeated_deliveries(attempts: DataFrame, events: DataFrame) -> DataFrame:
     """The events that reached the receiver more than once, counting all their archive copies together."""
-    per_copy = attempts.where("succeeded").distinct().groupBy("event_id").agg(
-        F.count("*").alias("deliveries"),
-        F.count_if(F.col("attempt_kind") == "replay").alias("replays"),
-        F.min("attempted_at").alias("first"),
-        F.max("attempted_at").alias("last"),
+    per_copy = (
+        attempts.where("succeeded")
+        .distinct()
+        .groupBy("event_id")
+        .agg(
+            F.count("*").alias("deliveries"),
+            F.count_if(F.col("attempt_kind") == "replay").alias("replays"),
+            F.min("attempted_at").alias("first"),
+            F.max("attempted_at").alias("last"),
+        )
     )
-    per_event = per_copy.join(events, "event_id").groupBy(*EVENT_KEY).agg(
-        F.sum("deliveries").alias("deliveries"),
-        F.sum("replays").alias("replay_deliveries"),
-        F.count("*").alias("archive_copies"),
-        F.min("first").alias("first_delivered_at"),
-        F.max("last").alias("last_delivered_at"),
+    per_event = (
+        per_copy.join(events, "event_id")
+        .groupBy(*EVENT_KEY)
+        .agg(
+            F.sum("deliveries").alias("deliveries"),
+            F.sum("replays").alias("replay_deliveries"),
+            F.count("*").alias("archive_copies"),
+            F.min("first").alias("first_delivered_at"),
+            F.max("last").alias("last_delivered_at"),
+        )
     )
     return per_event.where("deliveries > 1")
 
@@ -81,7 +96,9 @@ def receiver_outages(attempts: DataFrame) -> DataFrame:
     minutes = timed.groupBy("minute").agg(F.min(success_time()).alias("first_success"))
     # The bad minutes of one outage are those that share their next success.
     recoveries = with_last_before(minutes, [], [F.desc("minute")], F.col("first_success"), "recovered_at")
-    failures = join_summary(timed.where("not succeeded").distinct(), recoveries.where("first_success is null"), ["minute"])
+    failures = join_summary(
+        timed.where("not succeeded").distinct(), recoveries.where("first_success is null"), ["minute"]
+    )
     outages = failures.groupBy("recovered_at").agg(
         F.min("attempted_at").alias("first_failed_at"),
         F.max("attempted_at").alias("last_failed_at"),
@@ -89,3 +106,25 @@ def receiver_outages(attempts: DataFrame) -> DataFrame:
         F.count_distinct("event_id").alias("events_affected"),
     )
     return outages.select("first_failed_at", "last_failed_at", "recovered_at", "failed_tries", "events_affected")
+
+
+def failure_reasons(attempts: DataFrame) -> DataFrame:
+    """Per send error: how many tries and events it hit, and how many of those events never got through."""
+    failures = (
+        delivery_tries(attempts)
+        .where("not succeeded")
+        .distinct()
+        .groupBy("event_id", F.coalesce("send_error", F.lit("")).alias("send_error"))
+        .agg(F.count("*").alias("tries"), F.max("attempted_at").alias("last"))
+    )
+    return (
+        join_summary(failures, first_deliveries(attempts), ["event_id"], "left")
+        .groupBy("send_error")
+        .agg(
+            F.sum("tries").alias("failed_tries"),
+            F.count("*").alias("events_hit"),
+            F.count_if(F.col("delivered_at").isNull()).alias("events_undelivered"),
+            F.max("tries").alias("most_tries"),
+            F.max("last").alias("last_failed_at"),
+        )
+    )

@@ -19,8 +19,10 @@ _SKETCH_BITS = 14
 
 def daily_sketches(events: DataFrame) -> DataFrame:
     """Rows for DAILY_SKETCHES: each day's number of alerts and a HyperLogLog sketch of their hashes."""
-    return alerts(events).groupBy(utc_day("archived_at").alias("archive_day")).agg(
-        F.count("*").alias("event_count"), F.hll_sketch_agg("content_hash", _SKETCH_BITS).alias("sketch")
+    return (
+        alerts(events)
+        .groupBy(utc_day("archived_at").alias("archive_day"))
+        .agg(F.count("*").alias("event_count"), F.hll_sketch_agg("content_hash", _SKETCH_BITS).alias("sketch"))
     )
 
 
@@ -39,10 +41,14 @@ def lag_quantiles(events: DataFrame) -> DataFrame:
     percents = (50, 90, 99)
     lag = lag_ms(F.col("event_time"), F.col("archived_at"))
     quantiles = F.percentile_approx(lag, [percent / 100 for percent in percents], 10_000)
-    per_type = with_event_time(events).groupBy("alert_type").agg(
-        F.count(lag).alias("lag_count"),
-        *(quantiles[i].alias(f"p{percent}_ms") for i, percent in enumerate(percents)),
-        F.max(lag).alias("max_lag_ms"),
+    per_type = (
+        with_event_time(events)
+        .groupBy("alert_type")
+        .agg(
+            F.count(lag).alias("lag_count"),
+            *(quantiles[i].alias(f"p{percent}_ms") for i, percent in enumerate(percents)),
+            F.max(lag).alias("max_lag_ms"),
+        )
     )
     return per_type.where("lag_count > 0")
 
@@ -52,8 +58,12 @@ def frequent_alerts(events: DataFrame, share: float = 0.01) -> DataFrame:
     # The sketch is off by at most 3.5 / tracked of a month, well inside the quarter share of margin.
     reported, tracked = math.ceil(2 / share), math.ceil(40 / share)
     leaders = F.call_function("approx_top_k", F.col("content_hash"), F.lit(reported), F.lit(tracked))
-    months = alerts(events).groupBy(utc_month("archived_at").alias("archive_month")).agg(
-        leaders.alias("leaders"), F.count("*").alias("month_events")
+    months = (
+        alerts(events)
+        .groupBy(utc_month("archived_at").alias("archive_month"))
+        .agg(leaders.alias("leaders"), F.count("*").alias("month_events"))
+    )
+    estimates = months.select(
+        "archive_month", F.inline("leaders").alias("content_hash", "approx_events"), "month_events"
     )
-    estimates = months.select("archive_month", F.inline("leaders").alias("content_hash", "approx_events"), "month_events")
     return estimates.where(F.col("approx_events") >= 0.75 * share * F.col("month_events"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from alertlake.functions.times import millis_between
 from alertlake.operators.events import is_dead_letter
 from alertlake.operators.intake import FILE_KEY
+from alertlake.operators.ledger import MOVED
 from alertlake.operators.skew import join_summary, with_last_before
 
 
@@ -40,12 +41,16 @@ def dead_letter_recoveries(events: DataFrame) -> DataFrame:
     # Going back in time, a dead letter comes before the good rows of its own instant, which don't count.
     backwards = [F.desc("archived_at"), F.desc("is_dead"), F.desc("event_id")]
     good_version = F.when(~F.col("is_dead"), F.struct("file_sha256", "archived_at"))
-    return with_last_before(history, ["source_path"], backwards, good_version, "next").where("is_dead").select(
-        "event_id",
-        "source_path",
-        F.col("next.file_sha256").alias("recovered_sha256"),
-        F.col("next.archived_at").alias("recovered_at"),
-        millis_between("archived_at", "next.archived_at").alias("wait_ms"),
+    return (
+        with_last_before(history, ["source_path"], backwards, good_version, "next")
+        .where("is_dead")
+        .select(
+            "event_id",
+            "source_path",
+            F.col("next.file_sha256").alias("recovered_sha256"),
+            F.col("next.archived_at").alias("recovered_at"),
+            millis_between("archived_at", "next.archived_at").alias("wait_ms"),
+        )
     )
 
 
@@ -87,3 +92,19 @@ def with_event_counts(ledger: DataFrame, events: DataFrame) -> DataFrame:
         F.count_if(~F.col("sent_syslog")).alias("unsent_events"),
     )
     return join_summary(ledger, per_file, FILE_KEY, "left").fillna(0, per_file.drop(*FILE_KEY).columns)
+
+
+def closed_too_early(ledger: DataFrame, events: DataFrame) -> DataFrame:
+    """The ledger rows that count as fully sent, or were deleted, although the archive holds unsent events.
+
+    Files moved to an error folder are left out, since they go whether or not they were sent.
+    """
+    removed = F.col("deleted") & ~F.coalesce("last_error", F.lit("")).startswith(MOVED)
+    unsent = (
+        events.where(~F.col("sent_syslog"))
+        .groupBy(*FILE_KEY)
+        .agg(F.count("*").alias("unsent_events"), F.min("archived_at").alias("unsent_since"))
+    )
+    return join_summary(ledger.where(F.col("all_sent") | removed), unsent, FILE_KEY).select(
+        "file_id", *FILE_KEY, removed.alias("source_deleted"), "unsent_events", "unsent_since"
+    )

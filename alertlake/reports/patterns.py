@@ -54,7 +54,9 @@ def cooccurrence(events: DataFrame) -> DataFrame:
     """
     coded = events.where(is_station(F.col("cccc"))).withColumn("fields", parse_fields("event_json", ["code"]))
     basket = F.struct("cccc", slot_start("archived_at", HOUR))
-    members = materialize(coded.select(basket.alias("basket"), as_string(F.col("fields.code")).alias("code")).distinct())
+    members = materialize(
+        coded.select(basket.alias("basket"), as_string(F.col("fields.code")).alias("code")).distinct()
+    )
     members = members.where("code is not null")
     pairs = (
         members.toDF("basket", "code_a")
@@ -81,15 +83,21 @@ def incidents(events: DataFrame, gap: timedelta = 10 * MINUTE) -> DataFrame:
     """
     spans = slot_spans(alerts(events), "content_hash", "archived_at", gap, first_id=F.min("event_id"))
     episode_id = F.min("first_id").over(Window.partitionBy("content_hash", "episode_start"))
-    slots = with_episode_start(spans, "content_hash", gap).select("content_hash", "slot", episode_id.alias("episode_id"))
-    placed = join_summary(events.withColumn("slot", slot_start("archived_at", gap)), slots, ["content_hash", "slot"], "left")
+    slots = with_episode_start(spans, "content_hash", gap).select(
+        "content_hash", "slot", episode_id.alias("episode_id")
+    )
+    placed = join_summary(
+        events.withColumn("slot", slot_start("archived_at", gap)), slots, ["content_hash", "slot"], "left"
+    )
     rows = materialize(placed.select("event_id", *FILE_KEY, F.coalesce("episode_id", "event_id").alias("node")))
 
     anchors = rows.groupBy(*FILE_KEY).agg(F.min("node").alias("a"), F.max("node").alias("last")).where("a < last")
     labels = graph.connected_components(join_summary(rows, anchors, FILE_KEY).select("a", F.col("node").alias("b")))
 
     labelled = rows.join(labels, "node", "left").select("event_id", F.coalesce("component", "node").alias("component"))
-    sizes = labelled.groupBy("component").agg(F.min("event_id").alias("incident_id"), F.count("*").alias("incident_size"))
+    sizes = labelled.groupBy("component").agg(
+        F.min("event_id").alias("incident_id"), F.count("*").alias("incident_size")
+    )
     return join_summary(labelled, sizes, ["component"]).drop("component")
 
 

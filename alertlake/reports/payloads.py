@@ -9,7 +9,9 @@ from alertlake.functions.flatten import flat_leaves
 
 
 def _field(leaf: Column) -> Column:
-    return F.struct(F.regexp_replace(leaf["flat_key"], r"\[\d+\]", "[]").alias("field_path"), leaf["value_type"].alias("value_type"))
+    return F.struct(
+        F.regexp_replace(leaf["flat_key"], r"\[\d+\]", "[]").alias("field_path"), leaf["value_type"].alias("value_type")
+    )
 
 
 def field_profile(events: DataFrame) -> DataFrame:
@@ -19,7 +21,9 @@ def field_profile(events: DataFrame) -> DataFrame:
     """
     flattened = events.withColumn("flat", flat_leaves("event_json"))
     # Marking a field's first leaf in each event spares a distinct count that would shuffle every leaf.
-    marked = F.transform("fields", lambda field, i: field.withField("is_first", ~field.eqNullSafe(F.get("fields", i - 1))))
+    marked = F.transform(
+        "fields", lambda field, i: field.withField("is_first", ~field.eqNullSafe(F.get("fields", i - 1)))
+    )
     profile = (
         flattened.withColumn("fields", F.sort_array(F.transform("flat.leaves", _field)))
         .select("alert_type", "archived_at", F.inline(marked))

@@ -37,26 +37,40 @@ def heartbeats(runs: DataFrame, attempts: DataFrame, actions: DataFrame, events:
         "events_replay_err": (kind == "replay") & ~succeeded,
     }
     # One row per run and event goes into the join, however often the event was tried.
-    per_event = attempts.distinct().groupBy("run_id", "event_id").agg(
-        F.max("attempted_at").alias("attempted_at"), *(F.count_if(test).alias(name) for name, test in counted.items())
+    per_event = (
+        attempts.distinct()
+        .groupBy("run_id", "event_id")
+        .agg(
+            F.max("attempted_at").alias("attempted_at"),
+            *(F.count_if(test).alias(name) for name, test in counted.items()),
+        )
     )
     facts = with_event_time(events).select("event_id", "event_time", F.struct(*FILE_KEY).alias("file"))
-    sends = per_event.join(facts, "event_id", "left").groupBy("run_id").agg(
-        *(F.sum(name).alias(name) for name in counted),
-        F.count_distinct(F.when(F.col("events_new") > 0, F.col("file"))).alias("files_ingested"),
-        F.max(lag_ms(F.col("event_time"), F.col("attempted_at"))).alias("max_lag_ms"),
+    sends = (
+        per_event.join(facts, "event_id", "left")
+        .groupBy("run_id")
+        .agg(
+            *(F.sum(name).alias(name) for name in counted),
+            F.count_distinct(F.when(F.col("events_new") > 0, F.col("file"))).alias("files_ingested"),
+            F.max(lag_ms(F.col("event_time"), F.col("attempted_at"))).alias("max_lag_ms"),
+        )
     )
     removals = actions.where("succeeded").distinct().groupBy("run_id").agg(F.count("*").alias("files_deleted"))
-    return beats(runs).join(sends, "run_id", "left").join(removals, "run_id", "left").select(
-        "run_id",
-        "host_name",
-        F.col("deadman_token").alias("deadman"),
-        run_status().alias("status"),
-        F.coalesce("run_error", F.lit("")).alias("error_text"),
-        "started_at",
-        "ended_at",
-        millis_between("started_at", "ended_at").alias("duration_ms"),
-        *(F.zeroifnull(name).alias(name) for name in HEARTBEAT_COUNTERS),
+    return (
+        beats(runs)
+        .join(sends, "run_id", "left")
+        .join(removals, "run_id", "left")
+        .select(
+            "run_id",
+            "host_name",
+            F.col("deadman_token").alias("deadman"),
+            run_status().alias("status"),
+            F.coalesce("run_error", F.lit("")).alias("error_text"),
+            "started_at",
+            "ended_at",
+            millis_between("started_at", "ended_at").alias("duration_ms"),
+            *(F.zeroifnull(name).alias(name) for name in HEARTBEAT_COUNTERS),
+        )
     )
 
 
@@ -67,7 +81,9 @@ def silences(runs: DataFrame, checked_at: datetime, patience: timedelta = 10 * M
     next_beat = F.lead("started_at").over(Window.partitionBy("deadman_token").orderBy("slot"))
     pauses = spans.select("deadman_token", F.col("ended_at").alias("silent_from"), next_beat.alias("next_beat_at"))
     until = F.coalesce("next_beat_at", F.lit(checked_at))
-    return pauses.where(until > shifted("silent_from", patience)).withColumn("silent_ms", millis_between("silent_from", until))
+    return pauses.where(until > shifted("silent_from", patience)).withColumn(
+        "silent_ms", millis_between("silent_from", until)
+    )
 
 
 def replay_requests(runs: DataFrame, events: DataFrame) -> DataFrame:
@@ -76,7 +92,9 @@ def replay_requests(runs: DataFrame, events: DataFrame) -> DataFrame:
     A count is the difference of two running totals, so no event is paired with the requests that
     span it. Events count by the minute, except in the few minutes in which a request begins or ends.
     """
-    requests = runs.where(has_text(F.col("replay_from"))).withColumn("from_time", parse_typed_time(F.col("replay_from")))
+    requests = runs.where(has_text(F.col("replay_from"))).withColumn(
+        "from_time", parse_typed_time(F.col("replay_from"))
+    )
     ends = F.array(
         F.struct(F.col("from_time").alias("time"), F.lit(-1).alias("side")),
         F.struct(F.col("started_at").alias("time"), F.lit(1).alias("side")),

@@ -17,32 +17,44 @@ from alertlake.operators.intake import FILE_KEY
 
 def recurrence(events: DataFrame) -> DataFrame:
     """Per content hash: how often and in how many files it occurs, and when it was first and last seen."""
-    return alerts(events).groupBy("content_hash").agg(
-        F.count("*").alias("event_count"),
-        F.count_distinct(*FILE_KEY).alias("file_count"),
-        F.count_if(F.col("alert_level") == "critical").alias("critical_events"),
-        F.min("archived_at").alias("first_archived_at"),
-        F.max("archived_at").alias("last_archived_at"),
-        F.min_by("event_id", F.struct("archived_at", "event_id")).alias("first_event_id"),
+    return (
+        alerts(events)
+        .groupBy("content_hash")
+        .agg(
+            F.count("*").alias("event_count"),
+            F.count_distinct(*FILE_KEY).alias("file_count"),
+            F.count_if(F.col("alert_level") == "critical").alias("critical_events"),
+            F.min("archived_at").alias("first_archived_at"),
+            F.max("archived_at").alias("last_archived_at"),
+            F.min_by("event_id", F.struct("archived_at", "event_id")).alias("first_event_id"),
+        )
     )
 
 
 def tag_stability(events: DataFrame) -> DataFrame:
     """Per content hash: its different station tags, of which there should be one."""
     tags = F.sort_array(F.collect_list("cccc"))
-    return alerts(events).groupBy("content_hash", "cccc").count().groupBy("content_hash").agg(
-        tags.alias("tag_list"),
-        F.size(tags).alias("tag_count"),
-        (F.size(tags) <= 1).alias("is_stable"),
-        F.sum(F.when(F.col("cccc").isNull(), F.col("count")).otherwise(0)).alias("null_tags"),
-        F.sum("count").alias("event_count"),
+    return (
+        alerts(events)
+        .groupBy("content_hash", "cccc")
+        .count()
+        .groupBy("content_hash")
+        .agg(
+            tags.alias("tag_list"),
+            F.size(tags).alias("tag_count"),
+            (F.size(tags) <= 1).alias("is_stable"),
+            F.sum(F.when(F.col("cccc").isNull(), F.col("count")).otherwise(0)).alias("null_tags"),
+            F.sum("count").alias("event_count"),
+        )
     )
 
 
 def daily_distinct(events: DataFrame) -> DataFrame:
     """Per day: its events, their different hashes, those never seen before, and all seen so far."""
     presence = alerts(events).groupBy("content_hash", utc_day("archived_at").alias("archive_day")).count()
-    days = presence.groupBy("archive_day").agg(F.sum("count").alias("event_count"), F.count("*").alias("distinct_hashes"))
+    days = presence.groupBy("archive_day").agg(
+        F.sum("count").alias("event_count"), F.count("*").alias("distinct_hashes")
+    )
     first_days = presence.groupBy("content_hash").agg(F.min("archive_day").alias("archive_day"))
     debuts = first_days.groupBy("archive_day").agg(F.count("*").alias("new_hashes"))
     one_row_per_day = days.join(debuts, "archive_day", "left").fillna({"new_hashes": 0})
@@ -67,13 +79,20 @@ def monthly_rollup(events: DataFrame) -> DataFrame:
 
 def noisiest_per_station(events: DataFrame, top: int = 5) -> DataFrame:
     """The `top` most frequent hashes of each station, with their share of its events."""
-    counts = alerts(events).where(is_station(F.col("cccc"))).groupBy("cccc", "content_hash").agg(F.count("*").alias("event_count"))
+    counts = (
+        alerts(events)
+        .where(is_station(F.col("cccc")))
+        .groupBy("cccc", "content_hash")
+        .agg(F.count("*").alias("event_count"))
+    )
     # With a filter on the rank, each task keeps only its own top rows before the shuffle.
     by_noise = Window.partitionBy("cccc").orderBy(F.desc("event_count"), "content_hash")
     leaders = counts.withColumn("noise_rank", F.row_number().over(by_noise)).where(F.col("noise_rank") <= top)
     totals = counts.groupBy("cccc").agg(F.sum("event_count").alias("station_events"))
     share = F.col("event_count") / F.col("station_events")
-    return leaders.join(totals, "cccc").select("cccc", "noise_rank", "content_hash", "event_count", share.alias("station_share"))
+    return leaders.join(totals, "cccc").select(
+        "cccc", "noise_rank", "content_hash", "event_count", share.alias("station_share")
+    )
 
 
 def storm_scores(events: DataFrame, baseline_end: datetime) -> DataFrame:
@@ -98,12 +117,16 @@ def storm_scores(events: DataFrame, baseline_end: datetime) -> DataFrame:
 def daily_lag(events: DataFrame) -> DataFrame:
     """Per day and alert type: how long alerts waited between happening and being archived."""
     happened_at, archived_at = F.col("event_time"), F.col("archived_at")
-    return with_event_time(events).groupBy(utc_day(archived_at).alias("archive_day"), "alert_type").agg(
-        F.count("*").alias("event_count"),
-        F.count_if(happened_at.isNull()).alias("untimed_events"),
-        F.count_if(happened_at > archived_at).alias("future_events"),
-        F.zeroifnull(F.max(lag_ms(happened_at, archived_at))).alias("max_lag_ms"),
-        F.avg(lag_ms(happened_at, archived_at)).alias("mean_lag_ms"),
+    return (
+        with_event_time(events)
+        .groupBy(utc_day(archived_at).alias("archive_day"), "alert_type")
+        .agg(
+            F.count("*").alias("event_count"),
+            F.count_if(happened_at.isNull()).alias("untimed_events"),
+            F.count_if(happened_at > archived_at).alias("future_events"),
+            F.zeroifnull(F.max(lag_ms(happened_at, archived_at))).alias("max_lag_ms"),
+            F.avg(lag_ms(happened_at, archived_at)).alias("mean_lag_ms"),
+        )
     )
 
 

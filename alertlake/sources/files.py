@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import os
 import posixpath
 import re
@@ -10,6 +11,8 @@ from collections.abc import Iterator
 
 from pyarrow import fs
 
+log = logging.getLogger(__name__)
+
 
 def open_root(root: str) -> tuple[fs.FileSystem, str]:
     """The file system of a folder or URI, and the folder's path in it without a final slash."""
@@ -25,17 +28,27 @@ def below(root_path: str, path: str) -> str:
     return f"{root_path}/{path.lstrip('/')}" if root_path else path
 
 
+def _is_listed(entry: os.DirEntry) -> bool:
+    """Leave out links to folders, which may loop, pipes, which block, and names that a string cannot hold."""
+    if not entry.name.isascii() and os.fsencode(entry.name).decode(errors="replace") != entry.name:
+        log.warning("passing over %r, whose name is not UTF-8", entry.path)
+        return False
+    return entry.is_file() or entry.is_dir(follow_symlinks=False) or not os.path.exists(entry.path)
+
+
 def list_folder(system: fs.FileSystem, folder: str) -> Iterator[tuple[str, bool]]:
-    """The (name, is folder) of each entry; nothing if the folder is gone. Links to folders are skipped."""
+    """The (name, is folder) of each entry; nothing if the folder is gone or closed to us."""
     try:
         if isinstance(system, fs.LocalFileSystem):
             with os.scandir(folder or ".") as entries:
-                yield from ((e.name, e.is_dir()) for e in entries if not (e.is_symlink() and e.is_dir()))
+                yield from ((entry.name, entry.is_dir()) for entry in entries if _is_listed(entry))
         else:
             for info in system.get_file_info(fs.FileSelector(folder.rstrip("/"))):
                 yield info.base_name, info.type == fs.FileType.Directory
     except (FileNotFoundError, NotADirectoryError):
         return
+    except PermissionError as error:
+        log.warning("passing over a folder: %s", error)
 
 
 def exists(system: fs.FileSystem, path: str) -> bool:

@@ -9,13 +9,14 @@ from __future__ import annotations
 from collections import deque
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
 from typing import Protocol
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
+from alertlake.functions.literals import constant_array
 from alertlake.functions.paths import glob_folder, glob_regex
 from alertlake.operators.skew import join_summary
 from alertlake.session import materialize
@@ -24,6 +25,7 @@ from alertlake.sources.files import below, exists, list_folder, open_root, read_
 
 EVERY_FILE = (InputSpec(1, "/**", is_typed=False),)
 
+_PATHS_PER_TASK = 10_000
 _BATCH_ROWS = 10_000
 _BATCH_BYTES = 32 << 20
 _LISTING = pa.schema({"source_path": pa.string(), "unlisted": pa.bool_()})
@@ -74,29 +76,12 @@ class FolderInbox:
     root: str = ""
     entries_per_task: int = 50_000
 
-    def paths(self, inputs: Sequence[InputSpec] = EVERY_FILE) -> DataFrame:
-        """The source_path of each file that an input matches, once however many match it."""
-        patterns = {spec.glob_pattern for spec in inputs if glob_regex(spec.glob_pattern)}
-        folders = {glob_folder(pattern) for pattern in patterns}
-        outermost = sorted(f for f in folders if not any(_lies_below(f, other) for other in folders))
-        frontier = self.spark.range(1).select(F.explode(F.lit(outermost).cast("array<string>")).alias("source_path"))
-        listings = []
-        while frontier is not None:
-            progress = Observation()
-            listing = self._deal_out(frontier).mapInArrow(
-                _folder_walk(self.root, self.entries_per_task), "source_path string, unlisted boolean"
-            )
-            listing = materialize(listing.observe(progress, F.count_if("unlisted").alias("left")))
-            listings.append(listing.where("not unlisted"))
-            frontier = listing.where("unlisted") if outermost and progress.get["left"] else None
-        matches = [F.col("source_path").rlike(glob_regex(pattern)) for pattern in sorted(patterns)]
-        wanted = reduce(lambda either, other: either | other, matches, F.lit(False))
-        return reduce(DataFrame.unionByName, listings).where(wanted).select("source_path")
-
     def sightings(self, inputs: Sequence[InputSpec] = EVERY_FILE) -> DataFrame:
-        contents = self._deal_out(self.paths(inputs)).mapInArrow(
-            _file_reader(self.root), "source_path string, modified_at timestamp, raw_bytes binary"
-        )
+        patterns = sorted({spec.glob_pattern for spec in inputs if glob_regex(spec.glob_pattern)})
+        folders = {glob_folder(pattern) for pattern in patterns}
+        listing, entry_count = self._list([f for f in folders if not any(_lies_below(f, other) for other in folders)])
+        wanted = listing.where(F.col("source_path").rlike("|".join(map(glob_regex, patterns))))
+        contents = self._deal_out(wanted, entry_count).mapInArrow(_file_reader(self.root), from_arrow_schema(_CONTENTS))
         return contents.withColumns({"seen_at": F.current_timestamp(), "is_dir": F.lit(False)})
 
     def with_presence(self, files: DataFrame) -> DataFrame:
@@ -109,10 +94,26 @@ class FolderInbox:
 
         return files.withColumn("present", path_exists.asNondeterministic()("source_path"))
 
-    def _deal_out(self, paths: DataFrame) -> DataFrame:
+    def _list(self, folders: Sequence[str]) -> tuple[DataFrame, int]:
+        """The paths of all files below the folders, and their number. A large tree fans out from pass to pass."""
+        unlisted = self.spark.range(1, numPartitions=1).select(F.explode(constant_array(folders)).alias("source_path"))
+        files, file_count, folder_count = unlisted.limit(0), 0, len(folders)
+        walk = _folder_walk(self.root, self.entries_per_task)
+        while folder_count:
+            found = Observation()
+            entries = self._deal_out(unlisted, folder_count).mapInArrow(walk, from_arrow_schema(_LISTING))
+            entries = materialize(
+                entries.observe(found, F.count("*").alias("all"), F.count_if("unlisted").alias("left"))
+            )
+            files = files.union(entries.where("not unlisted").select("source_path"))
+            unlisted, folder_count = entries.where("unlisted"), found.get["left"]
+            file_count += found.get["all"] - folder_count
+        return files, file_count
+
+    def _deal_out(self, paths: DataFrame, path_count: int) -> DataFrame:
         """Paths are tiny next to the work they stand for, so the task count must not follow their size."""
-        tasks = max(self.spark.sparkContext.defaultParallelism, 1)
-        return paths.select("source_path").repartition(tasks, "source_path")
+        tasks = max(self.spark.sparkContext.defaultParallelism, path_count // _PATHS_PER_TASK)
+        return paths.select("source_path").repartition(min(tasks, path_count) or 1)
 
 
 def stream_folder(spark: SparkSession, folder: str) -> DataFrame:

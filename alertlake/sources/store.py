@@ -58,20 +58,16 @@ class Table:
         """No rows, in a way that the optimizer can see."""
         return spark.range(1).select(F.inline(F.array().cast(ArrayType(self.schema)))).limit(0)
 
-    def conform(self, rows: DataFrame, *extra_columns: Column) -> DataFrame:
+    def conform(self, rows: DataFrame, *extra_columns: str) -> DataFrame:
         """The table's columns out of `rows`; those that `rows` lacks get their default, else null."""
-        given = {field.name: field.dataType for field in rows.schema}
-
-        def source(name: str) -> Column:
-            return F.col(name) if name in given else self.defaults.get(name, lambda: F.lit(None))()
-
-        columns = [
-            field.name
-            if given.get(field.name) == field.dataType
-            else source(field.name).cast(field.dataType).alias(field.name)
+        given = {*rows.columns, *self.defaults}
+        if defaults := {name: default() for name, default in self.defaults.items() if name not in rows.columns}:
+            rows = rows.withColumns(defaults)
+        casts = [
+            f"CAST({field.name if field.name in given else 'NULL'} AS {field.dataType.simpleString()}) AS {field.name}"
             for field in self.schema
         ]
-        return rows.select(*columns, *extra_columns)
+        return rows.selectExpr(*casts, *extra_columns)
 
 
 class Written(NamedTuple):
@@ -197,7 +193,7 @@ class Transaction:
         totals = Observation()
         last_id = F.max(table.id_column or F.lit(0))
         (
-            table.conform(rows, (F.lit(False) if removed is None else removed).alias(_REMOVED))
+            table.conform(rows.withColumn(_REMOVED, F.lit(False) if removed is None else removed), _REMOVED)
             .observe(totals, F.count("*").alias("row_count"), last_id.alias("last_id"))
             .write.partitionBy(*table.split_by)
             .parquet(f"{self._root}/{table.name}/segment={segment}")

@@ -52,11 +52,16 @@ def track_delivery_state(attempts: DataFrame, store: Store, poll_seconds: float
         stored = transaction.read(DELIVERY_STATE).join(batch.select("event_id").distinct(), "event_id", "left_semi")
         sent = F.min("sent_at").isNotNull()
         last_error = F.max(F.struct("last_attempted_at", "send_error"))["send_error"]
-        merged = stored.select(*batch.columns).union(batch).groupBy("event_id").agg(
-            sent.alias("sent_syslog"),
-            F.min("sent_at").alias("sent_at"),
-            F.max("last_attempted_at").alias("last_attempted_at"),
-            F.when(sent, "").otherwise(last_error).alias("send_error"),
+        merged = (
+            stored.select(*batch.columns)
+            .union(batch)
+            .groupBy("event_id")
+            .agg(
+                sent.alias("sent_syslog"),
+                F.min("sent_at").alias("sent_at"),
+                F.max("last_attempted_at").alias("last_attempted_at"),
+                F.when(sent, "").otherwise(last_error).alias("send_error"),
+            )
         )
         transaction.upsert(DELIVERY_STATE, merged)
 
@@ -109,7 +114,9 @@ def track_overdue_events(
 
     An event is listed from its arrival until a timely success shows up, whichever stream is ahead.
     """
-    arrivals = events.select(*_WATCHED_EVENTS.schema.names).unionByName(delivery_tries(attempts), allowMissingColumns=True)
+    arrivals = events.select(*_WATCHED_EVENTS.schema.names).unionByName(
+        delivery_tries(attempts), allowMissingColumns=True
+    )
 
     def judge(transaction: Transaction, batch: DataFrame) -> None:
         new_events = transaction.append(_WATCHED_EVENTS, batch.where("archived_at is not null")).rows

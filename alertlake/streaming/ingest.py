@@ -56,7 +56,9 @@ def ingest_stream(
     return start_stream(Store(spark, settings.archive), name, sightings, cycle, poll_seconds)
 
 
-def poll_folders(inbox: FolderInbox, settings: Settings, sender: Sender, poll_seconds: float = POLL_SECONDS) -> StreamingQuery:
+def poll_folders(
+    inbox: FolderInbox, settings: Settings, sender: Sender, poll_seconds: float = POLL_SECONDS
+) -> StreamingQuery:
     """Look through the input folders again and again, which also finds files that were rewritten."""
     settings.require(*_REQUIRED)
 

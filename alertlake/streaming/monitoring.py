@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from alertlake.functions.fields import level_or_unknown
 from alertlake.functions.text import is_station
-from alertlake.functions.times import MINUTE, shifted
+from alertlake.functions.times import MINUTE, shifted, slot_start
 from alertlake.operators import intake
 from alertlake.operators.episodes import merge_spans, slot_spans
 from alertlake.operators.events import with_event_time
@@ -48,27 +48,32 @@ _SEEN_VERSIONS = Table(
 
 
 def track_alert_counts(
-    events: DataFrame, store: Store, window: str = "10 minutes", poll_seconds: float | None = None
+    events: DataFrame, store: Store, window: timedelta = 10 * MINUTE, poll_seconds: float | None = None
 ) -> StreamingQuery:
     """Keep ALERT_COUNTS by type, level and window of event time; events without one go by archived_at."""
+    # Spark's window function would add a null filter that, pushed down, parses each event once per time key.
     counts = with_event_time(events).groupBy(
-        F.window(F.coalesce("event_time", "archived_at"), window),
+        slot_start(F.coalesce("event_time", "archived_at"), window).alias("window_start"),
         "alert_type",
         level_or_unknown(F.col("alert_level")).alias("alert_level"),
     )
-    rows = counts.agg(F.count("*").alias("event_count")).withColumn("window_start", F.col("window.start"))
+    rows = counts.agg(F.count("*").alias("event_count"))
     return keep_current(store, ALERT_COUNTS.name, rows, lambda tx, batch: tx.upsert(ALERT_COUNTS, batch), poll_seconds)
 
 
 def track_collectors(runs: DataFrame, store: Store, poll_seconds: float | None = None) -> StreamingQuery:
     """Keep COLLECTORS: the number of heartbeats of each token, and when and how the last one came."""
     went_well = F.col("run_error").isNull()
-    rows = beats(runs).groupBy("deadman_token").agg(
-        F.count("*").alias("beats"),
-        F.count_if(~went_well).alias("failed_beats"),
-        F.max("ended_at").alias("last_beat_at"),
-        F.max_by(run_status(), F.struct("ended_at", "run_id")).alias("last_status"),
-        F.max(F.when(went_well, F.col("ended_at"))).alias("last_ok_at"),
+    rows = (
+        beats(runs)
+        .groupBy("deadman_token")
+        .agg(
+            F.count("*").alias("beats"),
+            F.count_if(~went_well).alias("failed_beats"),
+            F.max("ended_at").alias("last_beat_at"),
+            F.max_by(run_status(), F.struct("ended_at", "run_id")).alias("last_status"),
+            F.max(F.when(went_well, F.col("ended_at"))).alias("last_ok_at"),
+        )
     )
     return keep_current(store, COLLECTORS.name, rows, lambda tx, batch: tx.upsert(COLLECTORS, batch), poll_seconds)
 
@@ -106,7 +111,9 @@ def track_new_alerts(
         seen = transaction.read(_SEEN_VERSIONS).withColumnRenamed("first_seen_at", "known_since")
         # A late sighting of a known version adds no events, but may move first_seen_at back.
         news = materialize(
-            intake.file_versions(batch).join(seen, FILE_KEY, "left").where("known_since is null or first_seen_at < known_since")
+            intake.file_versions(batch)
+            .join(seen, FILE_KEY, "left")
+            .where("known_since is null or first_seen_at < known_since")
         )
         transaction.upsert(_SEEN_VERSIONS, news)
         found = (
@@ -116,7 +123,10 @@ def track_new_alerts(
             .join(known_hashes, "content_hash", "left_anti")
         )
         merged = found.join(transaction.read(NEW_ALERTS).drop("normalized"), "content_hash", "left").withColumns(
-            {"event_count": F.zeroifnull("event_count") + F.col("added"), "first_seen_at": F.least("first_seen_at", "seen_at")}
+            {
+                "event_count": F.zeroifnull("event_count") + F.col("added"),
+                "first_seen_at": F.least("first_seen_at", "seen_at"),
+            }
         )
         transaction.upsert(NEW_ALERTS, merged)
 

@@ -68,7 +68,20 @@ EVENT_TIMES = [
     None,
     [1738368000],
 ]
-BROKEN_EVENTS = ['{"detail":"cut","time":5', '{"detail":"trailing","time":5} x', '{"code":"A"}{"code":"B"}', "", "plain"]
+BROKEN_EVENTS = [
+    '{"detail":"cut","time":5',
+    '{"detail":"trailing","time":5} x',
+    '{"code":"A"}{"code":"B"}',
+    "",
+    "plain",
+]
+LEGACY_CONTENTS = [
+    ("alerts_202413.db", "other.warn", '[{"time": 5}, {"time": 5}]'),
+    ("alerts_202407.db", "iec_alert_events", " "),
+    ("alerts_202407.db", "dev_alert_events", ""),
+    ("alerts_202407.db", "general_alert_events", "[]"),
+    ("empty.db", "dev_alert_events", None),
+]
 
 
 def _nested(depth, innermost):
@@ -190,7 +203,9 @@ def tables():
             "host_name": rng.choice([None, " ", " a b\t", "host"]),
             "deadman_token": rng.choice([None, "\u3000", 'odd"]<', "hot", "hot", "hot"]),
             "started_at": utc(minutes=5 * rng.randrange(20), microseconds=rng.choice([0, 0, 120_000])),
-            "ended_at": rng.choice([None, utc(microseconds=-1500)] + [utc("2025-03-09T22:00", minutes=5 * rng.randrange(26))] * 6),
+            "ended_at": rng.choice(
+                [None, utc(microseconds=-1500)] + [utc("2025-03-09T22:00", minutes=5 * rng.randrange(26))] * 6
+            ),
             "replay_from": rng.choice([None, " ", "2025-02-01", "2025/02/01 08:00:00", *typed]),
             "run_error": rng.choice([None, None, "", 'failed: "a" <b>\n\x1b']),
         }
@@ -205,21 +220,19 @@ def tables():
         "file_actions": actions + actions[:50],
         "run_log": runs,
         "input_specs": [
-            {"spec_no": 100 + i, "is_typed": i != 3, "glob_pattern": pattern, "alert_type": "\u3000", "error_dir": "/bad"}
+            {
+                "spec_no": 100 + i,
+                "is_typed": i != 3,
+                "glob_pattern": pattern,
+                "alert_type": "\u3000",
+                "error_dir": "/bad",
+            }
             for i, pattern in enumerate(patterns)
         ],
         "tag_codes": [{"code_no": -1, "code_text": "\u3000bare s"}, {"code_no": 900, "code_text": "[^.-"}],
         "fixed_labels": [{"label_key": "deadman", "label_value": "a\nb"}],
         "legacy_alerts": [
             {"legacy_id": 100_000 + i, "store_name": store, "origin_table": table, "raw_content": content}
-            for i, (store, table, content) in enumerate(
-                [
-                    ("alerts_202413.db", "other.warn", '[{"time": 5}, {"time": 5}]'),
-                    ("alerts_202407.db", "iec_alert_events", " "),
-                    ("alerts_202407.db", "dev_alert_events", ""),
-                    ("alerts_202407.db", "general_alert_events", "[]"),
-                    ("empty.db", "dev_alert_events", None),
-                ]
-            )
+            for i, (store, table, content) in enumerate(LEGACY_CONTENTS)
         ],
     }

@@ -381,7 +381,9 @@ class Model:
     def incident_groups(self):
         by_file = sorted(self.archive, key=lambda row: (row.source_path, row.file_sha256))
         by_hash = sorted(self.archive, key=lambda row: (row.content_hash, row.archived_at))
-        links = [(a, b) for a, b in pairwise(by_file) if (a.source_path, a.file_sha256) == (b.source_path, b.file_sha256)]
+        links = [
+            (a, b) for a, b in pairwise(by_file) if (a.source_path, a.file_sha256) == (b.source_path, b.file_sha256)
+        ]
         for a, b in pairwise(by_hash):
             if "" != a.content_hash == b.content_hash and b.archived_at - a.archived_at <= timedelta(minutes=10):
                 links.append((a, b))

@@ -9,7 +9,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from alertlake.queries import reference_sql
+from alertlake.queries import plain_sql
 from alertlake.sources.tables import SCHEMAS
 
 _ARROW_TYPES = {
@@ -106,7 +106,7 @@ def run_sql(name, tables_dir):
         path = Path(tables_dir, f"{table}.parquet")
         if path.exists():
             connection.execute(f"CREATE VIEW {table} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
-    result = connection.sql(reference_sql(name))
+    result = connection.sql(plain_sql(name))
     return result.columns, result.fetchall()
 
 

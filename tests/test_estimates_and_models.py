@@ -85,7 +85,9 @@ def test_classifier_is_accurate_on_held_out_events_and_can_be_loaded_again(
     assert set(predicted.values()) <= set(classes)
     assert sum(hits) / len(hits) >= accuracy
 
-    again = classifier.predict(PipelineModel.load(str(tmp_path / "model")), read_table(spark, larger_dir, "archived_events"))
+    again = classifier.predict(
+        PipelineModel.load(str(tmp_path / "model")), read_table(spark, larger_dir, "archived_events")
+    )
     assert predicted.items() <= dict(rows_of(again.select("event_id", "predicted"))).items()
 
 
@@ -93,7 +95,8 @@ def test_classifier_copes_with_a_missing_class_and_empty_or_unseen_text(spark):
     examples = frame(spark, "archived_events", [event(1, alert_level="critical", event_json='{"detail":"disk full"}')])
     trained = classifier.train(examples, "alert_level", ("warning", "critical"))
     unseen = [event(i, event_json=text) for i, text in enumerate(['{"detail":""}', '{"detail":"雷达"}', "not json"])]
-    for predicted, scores in rows_of(classifier.predict(trained, frame(spark, "archived_events", unseen)).select("predicted", "scores")):
+    predictions = classifier.predict(trained, frame(spark, "archived_events", unseen))
+    for predicted, scores in rows_of(predictions.select("predicted", "scores")):
         assert predicted == "critical"
         assert sum(dict(scores).values()) == pytest.approx(1)
 
@@ -104,7 +107,8 @@ def test_forecast_is_no_worse_than_the_mean(spark, larger_dir, larger_archive):
     totals = Counter(row.alert_type for row in larger_archive if row.archived_at < FORECAST_START)
     rows = rows_of(models.forecast_alert_volume(spark, larger_dir))
 
-    assert sorted(row[:2] for row in rows) == [(t, FORECAST_START + timedelta(hours=h)) for t in sorted(totals) for h in range(168)]
+    week = [FORECAST_START + timedelta(hours=hour) for hour in range(168)]
+    assert sorted(row[:2] for row in rows) == [(kind, hour) for kind in sorted(totals) for hour in week]
     assert all(expected >= 0 and actual == counts[kind, hour] for kind, hour, expected, actual in rows)
     error = sum((expected - actual) ** 2 for *_, expected, actual in rows)
     assert error <= 1.1 * sum((totals[kind] / training_hours - actual) ** 2 for kind, *_, actual in rows)
@@ -112,14 +116,19 @@ def test_forecast_is_no_worse_than_the_mean(spark, larger_dir, larger_archive):
 
 def test_forecast_finds_a_daily_rhythm_and_never_looks_ahead(spark):
     mornings = [event(0, archived_at=utc(days=day, hours=9)) for day in range(28) for _ in range(10)]
-    surprise = [event(0, archived_at=utc(days=28, hours=3))] * 500 + [event(0, archived_at=utc(days=28), alert_type="new")]
-    rows = rows_of(forecast.hourly_forecast(frame(spark, "archived_events", mornings + surprise), utc(days=28), hours=24))
+    surprise = [event(0, archived_at=utc(days=28, hours=3))] * 500
+    surprise += [event(0, archived_at=utc(days=28), alert_type="new")]
+    rows = rows_of(
+        forecast.hourly_forecast(frame(spark, "archived_events", mornings + surprise), utc(days=28), hours=24)
+    )
     assert {hour.hour: round(expected) for _, hour, expected, _ in rows if round(expected)} == {9: 10}
     assert len(rows) == 24
 
 
 def assert_exactly_the_texts_with_partners(rows, texts):
-    with_partner = [a for a in texts if any(a != b and brute_force.similarity(texts[a], texts[b]) >= 0.8 for b in texts)]
+    with_partner = [
+        a for a in texts if any(a != b and brute_force.similarity(texts[a], texts[b]) >= 0.8 for b in texts)
+    ]
     assert sorted(row[0] for row in rows) == sorted(with_partner)
     assert all(a != b and 0.8 <= found == brute_force.similarity(texts[a], texts[b]) for a, b, found in rows)
 
@@ -135,8 +144,12 @@ def test_near_duplicates_of_short_and_long_texts_at_the_threshold(spark):
         words = rng.sample(range(300), rng.choice([4, 5, 9, 10, 14, 15, 18, 40, 120]))
         for member in range(2):
             kept = rng.sample(words, len(words) - rng.randrange(len(words) // 8 + 2))
-            texts[f"{family}-{member}"] = " ".join(f"w{word}" for word in kept + rng.sample(range(600), rng.randrange(2)))
-    rows = spark.createDataFrame([*texts.items(), ("empty", ""), ("empty too", "")] * 2, "content_hash string, normalized string")
+            texts[f"{family}-{member}"] = " ".join(
+                f"w{word}" for word in kept + rng.sample(range(600), rng.randrange(2))
+            )
+    rows = spark.createDataFrame(
+        [*texts.items(), ("empty", ""), ("empty too", "")] * 2, "content_hash string, normalized string"
+    )
     assert_exactly_the_texts_with_partners(rows_of(near_duplicates.find_partners(rows)), texts)
 
 
@@ -151,10 +164,15 @@ def test_templates_recover_the_messages_that_texts_were_made_from(spark):
     }
     drawn = rng.choices(list(messages), k=400)
     details = [
-        message.format(n=rng.randrange(999), station=rng.choice(["XAAA", "QBBB", "XCCC"]), host=rng.choice(["ann", "bo", "cy"]))
+        message.format(
+            n=rng.randrange(999), station=rng.choice(["XAAA", "QBBB", "XCCC"]), host=rng.choice(["ann", "bo", "cy"])
+        )
         for message in drawn
     ]
-    rows = [event(i, content_hash=f"h{detail}", event_json=json.dumps({"detail": detail})) for i, detail in enumerate(details)]
+    rows = [
+        event(i, content_hash=f"h{detail}", event_json=json.dumps({"detail": detail}))
+        for i, detail in enumerate(details)
+    ]
     mined = templates.mine_templates(frame(spark, "archived_events", rows)).select("template", "event_count")
     assert dict(rows_of(mined)) == Counter(messages[message] for message in drawn)
 

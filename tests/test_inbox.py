@@ -1,5 +1,7 @@
 """Reading real folders."""
 
+import os
+
 import pytest
 
 from alertlake.settings import InputSpec
@@ -23,6 +25,8 @@ def root(tmp_path):
     write_files(tmp_path, FILES)
     (tmp_path / "in/broken.warn").symlink_to("nowhere")
     (tmp_path / "in/loop").symlink_to(tmp_path)
+    os.mkfifo(tmp_path / "in/pipe")
+    (tmp_path / os.fsdecode(b"in/no utf-8 \xff")).touch()
     return str(tmp_path)
 
 
@@ -34,7 +38,8 @@ def test_every_file_is_read_whole_whatever_its_name(spark, root, entries_per_tas
 
 def test_patterns_select_each_file_once_and_never_a_folder(spark, root):
     patterns = ["/in/[a-f]*.warn", "/in/a.*", "/in/**/*.alarm", "/inner/c.warn", "/missing/*", " ", None]
-    paths = FolderInbox(spark, f"file:{root}").paths([InputSpec(*entry) for entry in enumerate(patterns)])
+    inputs = [InputSpec(*entry) for entry in enumerate(patterns)]
+    paths = FolderInbox(spark, f"file:{root}").sightings(inputs).select("source_path")
     expected = ["/in/.git/_deep/er/b.alarm", "/in/a.warn", "/in/broken.warn", "/in/empty.warn", "/inner/c.warn"]
     assert sorted(path for (path,) in rows_of(paths)) == expected
 

@@ -12,7 +12,8 @@ from tests.support import evaluate, frame, rows_of, sighting
 @pytest.mark.parametrize(
     ("pattern", "matching", "others"),
     [
-        ("/a/*.warn", ["/a/x.warn", "/a/.warn", "/a/x\n.warn"], ["/a/b/x.warn", "/a/x.WARN", "/a/x.warn\n", "/a/xwarn"]),
+        ("/a/*.warn", ["/a/x.warn", "/a/.warn"], ["/a/b/x.warn", "/a/x.WARN", "/a/xwarn"]),
+        ("/a/*.warn", ["/a/x\n.warn"], ["/a/x.warn\n"]),
         ("/a/?", ["/a/x", "/a/\U0001f501"], ["/a/", "/a//", "/a/xy"]),
         ("/a[b-d&]e", ["/ace", "/a&e"], ["/aee", "/a-e"]),
         ("/a[^b]c", ["/axc"], ["/abc", "/a/c"]),

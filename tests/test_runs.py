@@ -62,7 +62,8 @@ def test_repeats_share_a_hash_are_all_sent_and_are_not_taken_twice(spark, tmp_pa
     assert (second.files_ingested, second.events_sent_ok, second.files_deleted) == (0, 0, 0)
     a, b, c = store.read(ARCHIVE).orderBy("source_path").collect()
     assert a.content_hash == b.content_hash != c.content_hash
-    assert [(row.cccc, row.alert_level) for row in (a, b, c)] == [("ZBBB", "critical"), ("ZBBB", "warning"), ("ZGGG", "critical")]
+    assert (a.cccc, b.cccc, c.cccc) == ("ZBBB", "ZBBB", "ZGGG")
+    assert (a.alert_level, b.alert_level, c.alert_level) == ("critical", "warning", "critical")
     assert (b.normalized, b.flat_json, b.archive_month) == ("beat missing ZBBB", b.event_json, "202503")
     assert {raw.decode() for (raw,) in rows_of(store.read(RAW_FILES).select("raw_bytes"))} == set(files.values()) - {""}
 
@@ -104,7 +105,9 @@ def test_releasing_can_be_switched_off(spark, tmp_path, store, settings, outbox)
 
 def test_bad_files_are_quarantined_once_and_overwrite_nothing(spark, tmp_path, store, settings):
     settings = replace(settings, error_root=str(tmp_path))
-    write_files(tmp_path, {"in/a/bad.warn": b"not json \xff", "in/taken.warn": "{", "rejects/taken.warn": "older", "in/ok": "1"})
+    write_files(
+        tmp_path, {"in/a/bad.warn": b"not json \xff", "in/taken.warn": "{", "rejects/taken.warn": "older", "in/ok": "1"}
+    )
     (tmp_path / "in/unreadable").symlink_to("nowhere")
     take_in(Run(spark, settings, Unavailable()), FolderInbox(spark))
     write_files(tmp_path, {"in/b/bad.warn": "also bad"})
@@ -119,7 +122,8 @@ def test_bad_files_are_quarantined_once_and_overwrite_nothing(spark, tmp_path, s
     assert second == (True, f"moved to error_dir: /rejects/{numbered.name}")
     assert good == (False, "")
     assert not taken[0] and taken[1].startswith("move to error_dir failed: ")
-    assert store.read(ARCHIVE).where("raw_content = 'also bad' and decode_error like 'decode/build error: %'").count() == 1
+    [dead_letter] = store.read(ARCHIVE).where("raw_content = 'also bad'").collect()
+    assert dead_letter.decode_error.startswith("decode/build error: ")
 
 
 def test_a_second_resend_tries_only_what_was_refused(spark, store, settings, outbox):
@@ -165,9 +169,16 @@ def test_a_run_past_its_deadline_is_cancelled_and_stores_nothing(spark, tmp_path
 
 
 @pytest.mark.parametrize("one_block_at_a_time", [False, True])
-def test_replay_sends_in_order_and_changes_no_state(spark, store, settings, outbox, many_partitions, one_block_at_a_time):
+def test_replay_sends_in_order_and_changes_no_state(
+    spark, store, settings, outbox, many_partitions, one_block_at_a_time
+):
     rows = [
-        event(number, store_name=f"alerts_20250{2 + number % 2}.db", event_json=f'{{"n":{number}}}', sent_syslog=number < 50)
+        event(
+            number,
+            store_name=f"alerts_20250{2 + number % 2}.db",
+            event_json=f'{{"n":{number}}}',
+            sent_syslog=number < 50,
+        )
         for number in range(100)
     ]
     rows += [event(100, archived_at=utc(seconds=-1)), event(101, store_name="copy.db")]

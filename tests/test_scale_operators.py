@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from alertlake.functions.times import MINUTE
 from alertlake.operators import graph, skew
 from alertlake.operators.throttle import throttle
+from alertlake.session import materialize
 from tests import brute_force
 from tests.support import assert_same_rows, event, frame, rows_of, session_options, utc
 
@@ -36,7 +37,7 @@ def test_ordered_scans_carry_a_hot_key_from_block_to_block(spark, many_partition
         totals[key], lasts[key] = totals.get(key, 0) + number, rare or lasts.get(key)
     result = skew.with_total_before(rows, ["key"], ["id"], F.col("id"), "total")
     result = skew.with_last_before(result, ["key"], ["id"], F.col("rare"), "last")
-    result = skew.with_row_number(result, [F.desc("id")], "number")
+    result = skew.with_row_number(materialize(skew.in_blocks(result, [F.desc("id")])), "number")
     assert_same_rows(rows_of(result.select("id", "total", "last", "number")), expected)
 
 

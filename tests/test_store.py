@@ -78,14 +78,17 @@ def test_the_second_of_two_writers_fails(spark, store):
 
 
 def test_a_replay_opens_only_the_months_in_range(spark, store, tmp_path):
-    months = [event(month, archived_at=utc(f"2025-0{month}-15"), store_name=f"alerts_20250{month}.db") for month in (1, 2)]
+    months = [
+        event(month, archived_at=utc(f"2025-0{month}-15"), store_name=f"alerts_20250{month}.db") for month in (1, 2)
+    ]
     maintenance.load_events(store, frame(spark, "archived_events", months))
     january = list(tmp_path.glob("store/archive/*/archive_month=202501/*.parquet"))
     for path in january:
         # Corrupted on purpose, so that opening the month fails.
         path.write_bytes(b"not parquet")
     assert january
-    assert rows_of(archived_since(store.read(ARCHIVE), utc("2025-02-01"), utc("2025-03-01")).select("event_id")) == [(2,)]
+    replayed = archived_since(store.read(ARCHIVE), utc("2025-02-01"), utc("2025-03-01"))
+    assert rows_of(replayed.select("event_id")) == [(2,)]
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):

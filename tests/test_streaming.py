@@ -122,13 +122,17 @@ def test_table_equals_the_batch_result_after_a_stop_and_a_repeated_batch(
     assert_same_rows(rows_of(read(store)), expected)
 
 
-def test_a_failed_cycle_is_reported_and_its_files_are_taken_later(spark, tables_dir, model, store, tmp_path, monkeypatch):
+def test_a_failed_cycle_is_reported_and_its_files_are_taken_later(
+    spark, tables_dir, model, store, tmp_path, monkeypatch
+):
     source, outbox = Arrivals(spark, tables_dir, tmp_path, ["alert_files"]), FolderSender(str(tmp_path / "out"))
     for part in range(PARTS):
         source.add_part(part)
     settings = defaults.collector_settings(store, tables_dir)
     fail_once(monkeypatch, after_commit=False)
-    ingest.keep_running(lambda: ingest.ingest_stream(source.stream("alert_files"), settings, outbox, None), pause_seconds=0)
+    ingest.keep_running(
+        lambda: ingest.ingest_stream(source.stream("alert_files"), settings, outbox, None), pause_seconds=0
+    )
 
     expected = [event.key for (path, _), events in model.versions.items() if model.route(path) for event in events]
     assert_same_rows(rows_of(store.read(ARCHIVE).select(*EVENT_KEY)), expected)

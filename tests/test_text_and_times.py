@@ -28,7 +28,8 @@ def test_normalize_deletes_timestamps_but_not_what_they_leave_behind(spark):
 
 def test_columns_and_settings_agree_on_white_space(spark):
     padded = [f"{c}{c}a{c}b{c}{c}" for c in map(chr, range(1, 0x3100))] + [SPACES, ""]
-    assert evaluate(spark, text.trim, padded) == [text.strip(value) for value in padded] == [v.strip(SPACES) for v in padded]
+    expected = [value.strip(SPACES) for value in padded]
+    assert evaluate(spark, text.trim, padded) == [text.strip(value) for value in padded] == expected
     assert evaluate(spark, text.has_text, [None, "", SPACES, " a"]) == [False, False, False, True]
 
 
@@ -60,7 +61,9 @@ def test_event_times_and_typed_times_accept_different_local_forms(spark):
         "1234": (None, None),
         None: (None, None),
     }
-    parsed = zip(evaluate(spark, times.parse_event_time, list(cases)), evaluate(spark, times.parse_typed_time, list(cases)))
+    parsed = zip(
+        evaluate(spark, times.parse_event_time, list(cases)), evaluate(spark, times.parse_typed_time, list(cases))
+    )
     assert list(parsed) == list(cases.values())
 
 

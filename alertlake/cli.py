@@ -22,7 +22,7 @@ from alertlake.streaming.ingest import POLL_SECONDS, keep_running, poll_folders
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="alertlake", description="Archive and forward JSON alert files.")
-    parser.add_argument("settings", type=Path, help="JSON file with the fields of alertlake.Settings")
+    parser.add_argument("settings", type=Path, help="JSON or YAML file with the fields of alertlake.Settings")
     parser.add_argument("--inbox-root", default="", help="folder or URI below which the inputs' paths lie")
     target = parser.add_mutually_exclusive_group()
     target.add_argument("--receiver", dest="sender", type=TcpSender.to_address, metavar="HOST:PORT", help="send by TCP")
@@ -38,6 +38,17 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _read_settings(path: Path) -> Settings:
+    if path.suffix in (".yaml", ".yml"):
+        try:
+            from yaml import safe_load as parse
+        except ImportError:
+            raise SystemExit("reading YAML needs PyYAML; JSON settings work without it") from None
+    else:
+        parse = json.loads
+    return Settings.from_mapping({"host": socket.gethostname(), **parse(path.read_bytes())})
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job. A run prints its heartbeat as JSON."""
     parser = _parser()
@@ -45,7 +56,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if options.job in ("run", "poll", "replay") and options.sender is None:
         parser.error(f"{options.job} needs --receiver or --outbox")
     logging.basicConfig()
-    settings = Settings.from_mapping({"host": socket.gethostname(), **json.loads(options.settings.read_bytes())})
+    settings = _read_settings(options.settings)
     settings.require("archive")
     spark = build_session()
     store, inbox = Store(spark, settings.archive), FolderInbox(spark, options.inbox_root)

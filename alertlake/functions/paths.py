@@ -38,14 +38,14 @@ def inferred_alert_type(path: Column | str) -> Column:
     return F.coalesce(*by_folder, F.when(source_type(path) == "alarm", "dev"), F.lit("unknown"))
 
 
-def monthly_store_name(month: Column) -> Column:
+def monthly_store_name(month: Column, prefix: str = STORE_PREFIX) -> Column:
     """The name under which a month's events are filed, such as alerts_202501.db."""
-    return F.concat(F.lit(STORE_PREFIX), month, F.lit(".db"))
+    return F.concat(F.lit(prefix), month, F.lit(".db"))
 
 
-def store_month(store_name: Column | str) -> Column:
+def store_month(store_name: Column | str, prefix: str = STORE_PREFIX) -> Column:
     """YYYYMM of a regular monthly store name; null for backups, copies and other names."""
-    month = F.regexp_extract(store_name, rf"\A{STORE_PREFIX}(\d{{4}}(?:0[1-9]|1[0-2]))\.db\z", 1)
+    month = F.regexp_extract(store_name, rf"\A{re.escape(prefix)}(\d{{4}}(?:0[1-9]|1[0-2]))\.db\z", 1)
     return F.nullif(month, F.lit(""))
 
 

@@ -41,7 +41,7 @@ def strip(setting: str | None) -> str:
 
 def trim(text: Column) -> Column:
     """Remove Unicode white space at both ends; Spark's plain trim knows only the blank."""
-    return F.trim(text, F.lit(_SPACE_CHARACTERS))
+    return F.btrim(text, F.lit(_SPACE_CHARACTERS))
 
 
 def has_text(text: Column) -> Column:
@@ -51,7 +51,7 @@ def has_text(text: Column) -> Column:
 
 def null_if_blank(text: Column) -> Column:
     """The text unchanged, or null if it is blank."""
-    return F.when(F.ltrim(text, F.lit(_SPACE_CHARACTERS)) != "", text)
+    return F.when(trim(text) != "", text)
 
 
 def normalize(text: Column) -> Column:

@@ -8,7 +8,7 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from alertlake.functions.paths import monthly_store_name, store_month
+from alertlake.functions.paths import STORE_PREFIX, monthly_store_name, store_month
 from alertlake.functions.text import HASH_DIGITS, content_hash, normalize, station_tag
 from alertlake.operators.events import alerts, with_key_text
 from alertlake.operators.intake import EVENT_KEY
@@ -20,30 +20,30 @@ def month_of(time: datetime) -> str:
     return f"{utc.year:04d}{utc.month:02d}"
 
 
-def _in_replayed_store(start: datetime, until: datetime) -> Column:
+def _in_replayed_store(start: datetime, until: datetime, prefix: str) -> Column:
     """True for the regular stores of the months in range. The range of names is pushed down to the scan."""
-    first, last = (monthly_store_name(F.lit(month_of(time))) for time in (start, until))
-    return F.col("store_name").between(first, last) & store_month("store_name").isNotNull()
+    first, last = (monthly_store_name(F.lit(month_of(time)), prefix) for time in (start, until))
+    return F.col("store_name").between(first, last) & store_month("store_name", prefix).isNotNull()
 
 
-def archived_since(events: DataFrame, start: datetime, until: datetime) -> DataFrame:
+def archived_since(events: DataFrame, start: datetime, until: datetime, prefix: str = STORE_PREFIX) -> DataFrame:
     """The events archived from `start` on, in the monthly stores up to the month of `until`."""
     if "archive_month" in events.columns:
         events = events.where(F.col("archive_month") >= month_of(start))
-    return events.where(_in_replayed_store(start, until) & (F.col("archived_at") >= start))
+    return events.where(_in_replayed_store(start, until, prefix) & (F.col("archived_at") >= start))
 
 
-def store_plan(events: DataFrame, start: datetime, until: datetime) -> DataFrame:
+def store_plan(events: DataFrame, start: datetime, until: datetime, prefix: str = STORE_PREFIX) -> DataFrame:
     """Per store: whether and in which order `archived_since` reads it, and how many events it holds."""
     stores = events.groupBy("store_name").agg(
         F.count("*").alias("event_count"), F.count_if(F.col("archived_at") >= start).alias("events_since_start")
     )
-    selected = _in_replayed_store(start, until)
+    selected = _in_replayed_store(start, until, prefix)
     # Only the selected stores, one for each month in range, share a partition.
     by_month = Window.partitionBy(F.when(~selected, F.col("store_name"))).orderBy("store_name")
     return stores.select(
         "store_name",
-        store_month("store_name").alias("store_month"),
+        store_month("store_name", prefix).alias("store_month"),
         selected.alias("selected"),
         F.when(selected, F.row_number().over(by_month)).alias("read_order"),
         "event_count",

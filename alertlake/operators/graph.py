@@ -13,7 +13,8 @@ from alertlake.session import materialize, shuffle_partitions
 # Contraction stops at this many edges, a few megabytes, where a further step costs more than it saves.
 SMALL_GRAPH_EDGES = 200_000
 
-_MIN_NODES_PER_TASK = 20_000
+# A node's outgoing edges are cut into parts of this many, so that no task gets all those of a hub.
+EDGES_PER_PART = 20_000
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
@@ -60,28 +61,50 @@ def connected_components(edges: DataFrame, small_graph_edges: int = SMALL_GRAPH_
     return materialize(labels.select("node", "component"))
 
 
-def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
+def _edge_shares(edges: DataFrame, edges_per_part: int) -> DataFrame:
+    """Each edge with its `share` of its source's weight, its `part` there, and how many parts its target has."""
+    sources = edges.groupBy("source").agg(
+        F.sum("weight").alias("out_weight"), F.ceil(F.count("*") / edges_per_part).alias("parts")
+    )
+    targets = sources.select(F.col("source").alias("target"), F.col("parts").alias("target_parts"))
+    return join_summary(join_summary(edges, sources, ["source"]), targets, ["target"], "left").select(
+        F.col("source").alias("node"),
+        F.pmod(F.xxhash64("target"), "parts").alias("part"),
+        "target",
+        F.coalesce("target_parts", F.lit(1)).alias("target_parts"),
+        (F.col("weight") / F.col("out_weight")).alias("share"),
+    )
+
+
+def page_rank(
+    nodes: DataFrame,
+    edges: DataFrame,
+    iterations: int = 20,
+    damping: float = 0.85,
+    edges_per_part: int = EDGES_PER_PART,
+) -> DataFrame:
     """The weighted PageRank `score` of each `node`, given one (source, target, weight) row per edge.
 
     A node without outgoing edges spreads its score over all nodes, so the scores sum to 1. That
-    share and the undamped one are the same for every node, so only the flows along edges are kept in
-    a table. The edges stay partitioned by source, which leaves one shuffle per iteration.
+    share and the undamped one are the same `base` for every node, so only the inflow along edges is
+    kept in a table. The edges are partitioned once and stay where they are.
     """
-    nodes = materialize(nodes)
-    node_count = max(nodes.count(), 1)
-    out_weights = edges.groupBy("source").agg(F.sum("weight").alias("out_weight"))
-    share = damping * F.col("weight") / F.col("out_weight")
-    shares = materialize(join_summary(edges, out_weights, ["source"]).select("source", "target", share.alias("share")))
-    partitions = min(shuffle_partitions(nodes.sparkSession), 1 + node_count // _MIN_NODES_PER_TASK)
-    shares = shares.withColumnRenamed("source", "node").repartition(partitions, "node").persist()
+    nodes, edges = materialize(nodes), materialize(edges)
+    node_count, edge_count = max(nodes.count(), 1), edges.count()
+    if not edge_count or not iterations:
+        return nodes.withColumn("score", F.lit(1 / node_count))
+    partitions = min(shuffle_partitions(nodes.sparkSession), 1 + edge_count // edges_per_part)
+    shares = materialize(_edge_shares(edges, edges_per_part)).repartition(partitions, "node", "part").persist()
+    inflow, each_part = F.zeroifnull("inflow"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
+    scored, base = shares.withColumn("inflow", F.lit(0.0)), 1 / node_count
     try:
-        inflows, base = nodes.limit(0).withColumn("inflow", F.lit(0.0)), 1 / node_count
-        for _ in range(iterations if shares.count() else 0):
-            flow, total = (F.zeroifnull("inflow") + base) * F.col("share"), Observation()
-            flows = shares.join(inflows.hint("shuffle_hash"), "node", "left").select("target", flow.alias("flow"))
-            flows = materialize(flows.observe(total, F.sum("flow").alias("sum")))
-            inflows = flows.groupBy("target").sum("flow").toDF("node", "inflow")
+        for _ in range(iterations):
+            received = F.sum((inflow + base) * damping * F.col("share"))
+            inflows, total = scored.groupBy("target", "target_parts").agg(received), Observation()
+            inflows = materialize(inflows.toDF("node", "parts", "inflow").observe(total, F.sum("inflow").alias("sum")))
             base = (1 - total.get["sum"]) / node_count
+            copies = inflows.select("node", "inflow", each_part).hint("shuffle_hash")
+            scored = shares.join(copies, ["node", "part"], "left")
     finally:
         shares.unpersist()
-    return nodes.join(inflows, "node", "left").select("node", (F.zeroifnull("inflow") + base).alias("score"))
+    return nodes.join(inflows, "node", "left").select("node", (inflow + base).alias("score"))

@@ -14,6 +14,9 @@ from alertlake.session import materialize
 # monotonically_increasing_id counts a partition's rows in its lower bits.
 _ROW_BITS = 33
 
+# At eight bytes each, this many key hashes are safe to broadcast.
+MAX_BROADCAST_KEYS = 1_000_000
+
 
 def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows with an aggregate by the same non-null keys, so that a hot key can be split.
@@ -26,6 +29,14 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how:
     return rows.withColumn("join_key", key).join(keyed_summary, "join_key", how).drop("join_key")
 
 
+def narrowed(rows: DataFrame, wanted: DataFrame, wanted_count: int, keys: Sequence[str]) -> DataFrame:
+    """Ahead of a join with `wanted`, drop rows that cannot match, if the wanted ones are few enough to broadcast."""
+    if wanted_count > MAX_BROADCAST_KEYS:
+        return rows
+    hashes = F.broadcast(wanted.select(F.xxhash64(*keys).alias("wanted_hash")))
+    return rows.join(hashes, F.xxhash64(*keys) == F.col("wanted_hash"), "left_semi")
+
+
 def in_blocks(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Cut sorted rows into ranges of similar size: adds `block` and, from 0 in each, `block_row`.
 

@@ -54,7 +54,8 @@ def write_new_files(run: Run, transaction: Transaction, inbox: Inbox) -> Written
     wanted = routed.where((F.col("file_sha256") != "") | F.col("error_dir").isNotNull())
     known = transaction.read(LEDGER).select(*FILE_KEY).union(transaction.read(QUARANTINE).select(*FILE_KEY))
     month = F.lit(month_of(run.at))
-    filing = {"archived_at": F.lit(run.at), "archive_month": month, "store_name": monthly_store_name(month)}
+    store_name = monthly_store_name(month, run.settings.store_prefix)
+    filing = {"archived_at": F.lit(run.at), "archive_month": month, "store_name": store_name}
     return transaction.append(RAW_FILES, intake.not_among(wanted, known).withColumns(filing))
 
 

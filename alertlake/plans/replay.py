@@ -69,7 +69,8 @@ def replay_since(
     """
     since = parse_start(spark, start)
     with monitored_run(spark, settings, sender, at) as run:
-        blocks = in_blocks(archived_since(run.store.read(ARCHIVE), since, run.at), ["store_name", "event_id"])
+        events = archived_since(run.store.read(ARCHIVE), since, run.at, settings.store_prefix)
+        blocks = in_blocks(events, ["store_name", "event_id"])
         parts = with_line_parts(with_event_time(blocks), settings, replay=True).select(*_LINE_PARTS)
         lines = with_line(with_row_number(materialize(parts), "replay_no"), settings, run.at)
         if strict_order and not getattr(sender, "orders_by_position", False):

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from alertlake.operators import ledger
+from alertlake.operators.intake import FILE_KEY
+from alertlake.operators.skew import narrowed
 from alertlake.plans.context import Run, monitored_run
 from alertlake.plans.ingest import take_in
 from alertlake.session import materialize
@@ -37,7 +39,10 @@ def forward(run: Run, events: DataFrame) -> None:
 def finalize_files(run: Run, inbox: Inbox) -> None:
     """Mark the files whose events are all sent, and release their sources or note that they are gone."""
     with run.store.transaction() as transaction:
-        finished = ledger.complete(ledger.unfinished(transaction.read(LEDGER)), transaction.read(ARCHIVE))
+        unfinished = ledger.unfinished(transaction.read(LEDGER))
+        if not (file_count := unfinished.count()):
+            return
+        finished = ledger.complete(unfinished, narrowed(transaction.read(ARCHIVE), unfinished, file_count, FILE_KEY))
         if not run.settings.release_after_send:
             transaction.upsert(LEDGER, ledger.mark_sent(finished.where(~F.col("all_sent"))))
             return

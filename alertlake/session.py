@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Mapping
 from functools import cache
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +17,8 @@ _DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # A run compiles more plans than the default cache holds, so each poll would compile them all again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column operation costs more than planning the job.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -57,6 +60,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and cut their lineage, in a way that survives the loss of executors."""
     spark = rows.sparkSession
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(shared_folder(spark))
+    folder = shared_folder(spark)
+    if urlsplit(folder).path not in (spark.sparkContext.getCheckpointDir() or ""):
+        spark.sparkContext.setCheckpointDir(folder)
     return rows.checkpoint()

@@ -6,6 +6,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Any
 
+from alertlake.functions.paths import STORE_PREFIX
 from alertlake.functions.text import HASH_DIGITS, strip
 
 
@@ -30,6 +31,7 @@ class Settings:
 
     Attributes:
         archive: Folder or URI of the store that holds archive, ledger and logs.
+        store_prefix: What the store_name of each month's events begins with.
         inputs: Which files to take in.
         job, service: Labels of every forwarded line.
         fixed_labels: Constant labels; env, site and cluster go into every forwarded line.
@@ -43,6 +45,7 @@ class Settings:
     """
 
     archive: str = ""
+    store_prefix: str = STORE_PREFIX
     inputs: Sequence[InputSpec] = ()
     job: str = ""
     service: str = "alerts"
@@ -58,7 +61,7 @@ class Settings:
 
     @classmethod
     def from_mapping(cls, options: Mapping[str, Any]) -> Settings:
-        """Build settings from parsed JSON. An input is a bare pattern or an object."""
+        """Build settings from parsed JSON or YAML. An input is a bare pattern or an object."""
         inputs = [
             InputSpec(number, entry, is_typed=False) if isinstance(entry, str) else InputSpec(number, **entry)
             for number, entry in enumerate(options.get("inputs", ()), start=1)

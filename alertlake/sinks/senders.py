@@ -10,6 +10,7 @@ import socket
 import time
 import uuid
 from collections.abc import Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 from typing import NamedTuple, Protocol
 
@@ -49,8 +50,9 @@ def try_send(sender: Sender, messages: Sequence[Message]) -> list[str | None]:
 class TcpSender:
     """Sends LF-terminated lines over TCP, with one connection per batch and a time limit per line.
 
-    A line that fails costs the connection, and the next line gets a new one. If no connection can
-    be made, the rest of the batch fails at once instead of waiting out the limit line by line.
+    Syslog has no acknowledgements. If a connection breaks, any of its lines may be lost, so they are
+    sent again with a connection each, which also singles out a line that the receiver chokes on. If
+    no connection can be made, the batch fails at once instead of waiting out the limit line by line.
     """
 
     host: str
@@ -66,20 +68,37 @@ class TcpSender:
         return cls(host.strip("[]"), int(port))
 
     def send(self, messages: Sequence[Message]) -> list[str | None]:
-        errors: list[str | None] = []
-        while len(errors) < len(messages):
+        outcomes: list[str | None] = []
+        doubtful_until = 0
+        while (start := len(outcomes)) < len(messages):
             try:
                 connection = socket.create_connection((self.host, self.port), self.timeout_seconds)
             except OSError as error:
-                return errors + [f"connect to {self.host}:{self.port}: {error}"] * (len(messages) - len(errors))
+                return outcomes + [f"connect to {self.host}:{self.port}: {error}"] * (len(messages) - start)
+            end = start + 1 if start < doubtful_until else len(messages)
             with connection:
-                try:
-                    for message in messages[len(errors) :]:
-                        connection.sendall(f"{message.line}\n".encode())
-                        errors.append(None)
-                except OSError as error:
-                    errors.append(f"write: {error}")
-        return errors
+                tried, failure = _write_lines(connection, messages[start:end])
+            if failure and tried > 1:
+                doubtful_until = start + tried
+            else:
+                outcomes += [failure] * tried
+        return outcomes
+
+
+def _write_lines(connection: socket.socket, messages: Sequence[Message]) -> tuple[int, str | None]:
+    """Write until something fails. Returns how many lines were begun, and the failure."""
+    tried = 0
+    try:
+        for message in messages:
+            tried += 1
+            connection.sendall(f"{message.line}\n".encode())
+        connection.shutdown(socket.SHUT_WR)
+        # A receiver that has dropped lines answers the end of the stream with a reset.
+        with suppress(TimeoutError):
+            connection.recv(1)
+    except OSError as error:
+        return tried, f"write: {error}"
+    return tried, None
 
 
 @dataclass(frozen=True)

@@ -191,6 +191,19 @@ def components(nodes, links):
     return groups
 
 
+def page_rank(targets):
+    """The scores after 20 iterations, given each node's targets, repeated as often as their edge weighs."""
+    scores = dict.fromkeys(targets, 1 / len(targets))
+    for _ in range(20):
+        stranded = sum(scores[node] for node in targets if not targets[node])
+        following = dict.fromkeys(targets, (0.15 + 0.85 * stranded) / len(targets))
+        for node, causes in targets.items():
+            for cause in causes:
+                following[cause] += 0.85 * scores[node] / len(causes)
+        scores = following
+    return scores
+
+
 def similarity(text, other):
     words, other_words = set(text.split(" ")), set(other.split(" "))
     return len(words & other_words) / len(words | other_words)
@@ -397,12 +410,4 @@ class Model:
             close = b.archived_at - a.archived_at <= timedelta(minutes=10)
             if a.cccc == b.cccc and a.content_hash != b.content_hash and close:
                 targets[b.content_hash].append(a.content_hash)
-        scores = dict.fromkeys(targets, 1 / len(targets))
-        for _ in range(20):
-            stranded = sum(scores[node] for node in targets if not targets[node])
-            following = dict.fromkeys(targets, (0.15 + 0.85 * stranded) / len(targets))
-            for node, causes in targets.items():
-                for cause in causes:
-                    following[cause] += 0.85 * scores[node] / len(causes)
-            scores = following
-        return scores.items()
+        return page_rank(targets).items()

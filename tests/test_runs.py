@@ -206,7 +206,7 @@ def test_replay_rejects_an_unreadable_start_but_not_an_empty_range(spark, settin
 
 
 def test_command_line_runs_maintains_and_replays(spark, tmp_path, store, capsys):
-    options = {"archive": store.root, "job": "ops", "heartbeat_token": "beat"}
+    options = {"archive": store.root, "store_prefix": "site.a_", "job": "ops", "heartbeat_token": "beat"}
     options["inputs"] = [{"glob_pattern": "/in/*", "alert_type": "iec"}, "/in/*.alarm"]
     write_files(tmp_path, {"in/a.warn": alert("at zbbb"), "in/b.alarm": alert("elsewhere")})
 

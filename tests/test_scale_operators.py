@@ -74,6 +74,20 @@ def test_components_of_long_chains_hubs_and_loops(spark, small_graph_edges):
     assert all({labels[member] for member in groups[node]} == {labels[node]} <= groups[node] for node in linked)
 
 
+def test_page_rank_is_the_same_when_a_hub_is_cut_into_parts(spark):
+    edges = [(0, leaf, 1 + leaf % 3) for leaf in range(1, 30)] + [(leaf, 0, 1) for leaf in range(1, 20)] + [(5, 6, 2)]
+    targets = {node: [b for a, b, weight in edges if a == node for _ in range(weight)] for node in range(32)}
+    rows = spark.createDataFrame(edges, "source bigint, target bigint, weight bigint")
+    scores = graph.page_rank(spark.range(32).toDF("node"), rows, edges_per_part=7)
+    assert_same_rows(rows_of(scores), brute_force.page_rank(targets).items())
+
+
+def test_rows_are_narrowed_only_while_the_wanted_keys_are_few(spark):
+    rows, wanted = spark.range(10), spark.range(3)
+    assert sorted(rows_of(skew.narrowed(rows, wanted, 3, ["id"]))) == [(0,), (1,), (2,)]
+    assert skew.narrowed(rows, wanted, skew.MAX_BROADCAST_KEYS + 1, ["id"]) is rows
+
+
 def test_page_rank_without_edges_is_even(spark):
     edges = spark.createDataFrame([], "source bigint, target bigint, weight bigint")
     assert_same_rows(rows_of(graph.page_rank(spark.range(4).toDF("node"), edges)), [(n, 0.25) for n in range(4)])

@@ -35,15 +35,16 @@ def test_header_fields_hold_no_spaces(spark):
 
 
 class FakeNetwork:
-    """Stands in for socket.create_connection. It allows some connections and times out on lines saying 'slow'."""
+    """Stands in for socket.create_connection. The line 'slow' times out, and 'choke' loses its whole connection."""
 
-    def __init__(self, connections_allowed):
+    def __init__(self, connections_allowed=100):
         self.connections_allowed, self.dialled, self.received = connections_allowed, [], []
 
     def __call__(self, address, timeout):
         self.dialled.append((address, timeout))
         if len(self.dialled) > self.connections_allowed:
             raise ConnectionRefusedError("refused")
+        self.buffered = []
         return self
 
     def __enter__(self):
@@ -55,15 +56,31 @@ class FakeNetwork:
     def sendall(self, data):
         if data == b"slow\n":
             raise TimeoutError("timed out")
-        self.received.append(data)
+        self.buffered.append(data)
 
+    def shutdown(self, how):
+        pass
 
-def test_tcp_sender_reconnects_after_a_failed_line(monkeypatch):
-    monkeypatch.setattr(socket, "create_connection", network := FakeNetwork(connections_allowed=2))
-    outcomes = TcpSender.to_address("sink.invalid:1514").send([Message(text) for text in ("é", "b", "slow", "c")])
-    assert outcomes == [None, None, "write: timed out", None]
-    assert network.received == ["é\n".encode(), b"b\n", b"c\n"]
-    assert network.dialled == [(("sink.invalid", 1514), 3.0)] * 2
+    def recv(self, size):
+        if b"choke\n" in self.buffered:
+            raise ConnectionResetError("reset")
+        self.received += self.buffered
+        return b""
+
+
+def test_tcp_sender_uses_one_connection_for_a_batch(monkeypatch):
+    monkeypatch.setattr(socket, "create_connection", network := FakeNetwork())
+    assert TcpSender.to_address("sink.invalid:1514").send([Message("é"), Message("b")]) == [None, None]
+    assert network.received == ["é\n".encode(), b"b\n"]
+    assert network.dialled == [(("sink.invalid", 1514), 3.0)]
+
+
+@pytest.mark.parametrize(("line", "reason"), [("slow", "write: timed out"), ("choke", "write: reset")])
+def test_a_line_that_breaks_the_connection_loses_no_other(monkeypatch, line, reason):
+    monkeypatch.setattr(socket, "create_connection", network := FakeNetwork())
+    outcomes = TcpSender("sink.invalid", 1514).send([Message(text) for text in ("a", "b", line, "c")])
+    assert outcomes == [None, None, reason, None]
+    assert network.received == [b"a\n", b"b\n", b"c\n"]
 
 
 def test_tcp_sender_gives_up_on_the_batch_when_it_cannot_connect(monkeypatch):

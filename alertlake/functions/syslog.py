@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from alertlake.functions.canonical import HTML_UNSAFE, canonical_json
 from alertlake.functions.literals import constant_array, look_up
-from alertlake.functions.text import null_if_blank, trim
+from alertlake.functions.text import null_if_blank, strip, trim
 from alertlake.functions.times import rfc3339
 
 # What receivers expect: facility local0 with severity info, the block's id, and the order of the
@@ -64,12 +64,18 @@ def compact_json(valid_json: Column) -> Column:
     return F.when(spaced, compacted).otherwise(F.trim(valid_json))
 
 
-def _label(key: Column, value: Column) -> Column:
-    """key="value", or null if the value is blank."""
+def _label_value(value: Column | str | None) -> Column:
+    """The value with its escapes; null if it is blank."""
+    if not isinstance(value, Column):
+        return F.lit(value.translate(str.maketrans(_LABEL_ESCAPES)) if strip(value) else None)
     value = null_if_blank(value)
     for character, escape in _LABEL_ESCAPES.items():
         value = F.replace(value, F.lit(character), F.lit(escape))
-    return F.concat(key, F.lit('="'), value, F.lit('"'))
+    return value
+
+
+def _label(key: Column, value: Column | str | None) -> Column:
+    return F.concat(key, F.lit('="'), _label_value(value), F.lit('"'))
 
 
 def _block(labels: list[Column], block_id: str) -> Column:
@@ -79,7 +85,7 @@ def _block(labels: list[Column], block_id: str) -> Column:
 def label_block(labels: Mapping[str, Column | str | None], block_id: str = BLOCK_ID) -> Column:
     """Render labels whose keys are known in advance: known ones first, the rest sorted, none blank."""
     keys = [key for key in KNOWN_LABELS if key in labels] + sorted(labels.keys() - KNOWN_LABELS)
-    return _block([_label(F.lit(key), F.lit(labels[key])) for key in keys], block_id)
+    return _block([_label(F.lit(key), labels[key]) for key in keys], block_id)
 
 
 def label_block_from_map(labels: Column, block_id: str = BLOCK_ID) -> Column:

@@ -2,6 +2,7 @@
 
 import inspect
 import re
+from concurrent.futures import ThreadPoolExecutor
 from importlib import resources
 
 import pytest
@@ -21,20 +22,34 @@ WITH_SQL = [name for name in QUERIES if resources.files("alertlake.queries").joi
 WITH_BRUTE_FORCE = [name for name in QUERIES if hasattr(brute_force.Model, name)]
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, tables_dir):
+    """Future (columns, rows) of the queries that the selected tests compare; they run side by side to save time."""
+
+    def run(name):
+        result = QUERIES[name](spark, tables_dir)
+        return result.columns, rows_of(result)
+
+    names = {test.callspec.params["name"] for test in request.session.items if "results" in test.fixturenames}
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return {name: pool.submit(run, name) for name in sorted(names)}
+
+
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_query_equals_its_sql(spark, tables_dir, name):
-    columns, expected = run_sql(name, tables_dir)
-    result = QUERIES[name](spark, tables_dir)
-    assert result.columns == columns
+def test_query_equals_its_sql(results, tables_dir, name):
+    columns, rows = results[name].result()
+    expected_columns, expected = run_sql(name, tables_dir)
+    assert columns == expected_columns
     assert expected
-    assert_same_rows(rows_of(result), expected)
+    assert_same_rows(rows, expected)
 
 
 @pytest.mark.parametrize("name", WITH_BRUTE_FORCE)
-def test_query_equals_its_brute_force_version(spark, tables_dir, model, name):
+def test_query_equals_its_brute_force_version(results, model, name):
+    _, rows = results[name].result()
     expected = list(getattr(model, name)())
     assert expected
-    assert_same_rows(rows_of(QUERIES[name](spark, tables_dir)), expected)
+    assert_same_rows(rows, expected)
 
 
 @pytest.mark.parametrize(

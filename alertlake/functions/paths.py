@@ -71,9 +71,9 @@ def glob_folder(pattern: str) -> str:
     """The deepest folder that holds everything the pattern can match, with a final slash."""
     if "**" in pattern:
         folder = pattern.partition("**")[0]
-    else:
-        folder = posixpath.dirname(re.split(r"[*?\[\\]", pattern, maxsplit=1)[0])
-    return posixpath.normpath(folder).rstrip("/") + "/" if folder else ""
+        return posixpath.normpath(folder).rstrip("/") + "/" if folder else ""
+    literal_start = re.split(r"[*?\[\\]", pattern, maxsplit=1)[0]
+    return literal_start[: literal_start.rfind("/") + 1]
 
 
 def glob_regex(pattern: str | None) -> str | None:

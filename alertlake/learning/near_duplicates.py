@@ -5,9 +5,10 @@ subsets it can reach by dropping a few words, and is matched with just the short
 the same one. That settles a family of near copies, however large, without pairing its members.
 
 A short text offers all its subsets, so among short texts no partner is missed. A long one only drops
-its rarest words. If that leaves it open, it is compared with the texts that share both one of its
-rarest words, as every partner does (prefix filtering, Xiao et al., WWW 2008), and a MinHash band.
-The word keeps apart texts made from one template, and the band those that share a word by chance.
+its rarest words, and is also tried against one text of each of its MinHash bands. If that leaves it
+open, it is compared with the texts that share both a band and one of its rarest words, as every
+partner does (prefix filtering, Xiao et al., WWW 2008). The word keeps apart texts made from one
+template, and the band those that share a word by chance.
 """
 
 from __future__ import annotations
@@ -26,6 +27,9 @@ MAX_SUBSETS = 128
 _BANDS = 12
 _HASHES_PER_BAND = 3
 
+# Spark's size estimates don't know how many rows an explode makes, so those joins name their strategy.
+_NO_BROADCAST = "merge"
+
 
 def _is_similar(shared: Column, size: Column, other_size: Column, threshold: Fraction) -> Column:
     in_either = size + other_size - shared
@@ -33,8 +37,11 @@ def _is_similar(shared: Column, size: Column, other_size: Column, threshold: Fra
 
 
 def _profiles(texts: DataFrame, threshold: Fraction) -> DataFrame:
-    """Per text: its `size`, the hashes of the words that other texts have too (`common`, rarest first),
-    how many of those a partner may lack (`spare`), and whether it `is_short`."""
+    """Describe each text that could have a partner.
+
+    `size` is its number of words and `common` the hashes of those that other texts have too, rarest
+    first. A partner may lack `spare` of these. It `is_short` if all ways to drop them can be listed.
+    """
     uses = texts.select("content_hash", F.size("words").alias("size"), F.explode("words").alias("word"))
     uses = uses.withColumn("word", F.xxhash64("word"))
     frequencies = uses.groupBy("word").count().where("count > 1")
@@ -54,7 +61,8 @@ def _fingerprint(word_hashes: Column) -> Column:
     return F.aggregate(word_hashes, F.lit(0).cast("long"), lambda total, word: total.bitwiseXOR(word))
 
 
-def _pairs_by_subset(profiles: DataFrame, threshold: Fraction) -> DataFrame:
+def _offers(profiles: DataFrame) -> DataFrame:
+    """One row per text and `subset`, as a fingerprint, with the subset's size as `shared`."""
     common, spare = F.col("common"), F.col("spare")
     singles = F.transform(common, lambda word: F.array(word))
     doubles = F.flatten(
@@ -68,7 +76,7 @@ def _pairs_by_subset(profiles: DataFrame, threshold: Fraction) -> DataFrame:
             F.transform(F.sequence(F.lit(0), F.least(spare, F.lit(MAX_SUBSETS))), lambda n: F.slice(common, 1, n))
         )
     )
-    offers = (
+    return (
         profiles.withColumns({"whole": _fingerprint(common), "common_words": F.size(common)})
         .withColumn("dropped", F.explode(droppable))
         .select(
@@ -78,14 +86,22 @@ def _pairs_by_subset(profiles: DataFrame, threshold: Fraction) -> DataFrame:
             (F.col("common_words") - F.size("dropped")).alias("shared"),
         )
     )
+
+
+def _pairs_by_subset(profiles: DataFrame, threshold: Fraction) -> DataFrame:
+    """One partner for each text that shares a large enough subset with another."""
+    offers = _offers(profiles)
     shortest = offers.groupBy("subset").agg(
         F.min(F.struct("size", "content_hash")).alias("partner"), F.count("*").alias("offers")
     )
+    both_ways = F.stack(F.lit(2), "content_hash", "partner.content_hash", "partner.content_hash", "content_hash")
     return (
-        join_summary(offers, shortest.where("offers > 1"), ["subset"])
+        join_summary(offers, shortest.where("offers > 1").hint(_NO_BROADCAST), ["subset"])
         .where("content_hash != partner.content_hash")
         .where(_is_similar(F.col("shared"), F.col("size"), F.col("partner.size"), threshold))
-        .select("content_hash", F.col("partner.content_hash").alias("partner_hash"))
+        .select(both_ways.alias("content_hash", "partner_hash"))
+        .groupBy("content_hash")
+        .agg(F.min("partner_hash").alias("partner_hash"))
     )
 
 
@@ -96,12 +112,25 @@ def _band_signature(band: Column) -> Column:
     return F.xxhash64(*map(min_hash, range(_HASHES_PER_BAND)))
 
 
+def _with_bands(profiles: DataFrame) -> DataFrame:
+    return profiles.withColumn("band", F.explode(F.transform(F.sequence(F.lit(1), F.lit(_BANDS)), _band_signature)))
+
+
+def _pairs_by_band(profiles: DataFrame) -> DataFrame:
+    """Candidates for the long texts: the first text of each of their bands."""
+    banded = _with_bands(profiles.where("not is_short")).select("content_hash", "band")
+    firsts = banded.groupBy("band").agg(F.min("content_hash").alias("partner_hash"))
+    pairs = join_summary(banded, firsts.hint(_NO_BROADCAST), ["band"]).where("content_hash != partner_hash")
+    return pairs.select("content_hash", "partner_hash").distinct()
+
+
 def _buckets(profiles: DataFrame) -> DataFrame:
     """One row per text, band and one of its `spare` + 1 rarest words; `rest` counts its words from that one on."""
-    banded = profiles.withColumn("band", F.explode(F.transform(F.sequence(F.lit(1), F.lit(_BANDS)), _band_signature)))
-    words = F.posexplode(F.slice("common", 1, F.col("spare") + 1)).alias("position", "word")
-    return banded.select("content_hash", "size", "is_short", "band", F.size("common").alias("rest"), words).withColumns(
-        {"bucket": F.xxhash64("band", "word"), "rest": F.col("rest") - F.col("position")}
+    rarest = F.posexplode(F.slice("common", 1, F.col("spare") + 1)).alias("position", "word")
+    return (
+        _with_bands(profiles.withColumn("rest", F.size("common")))
+        .select("content_hash", "size", "is_short", "band", "rest", rarest)
+        .withColumns({"bucket": F.xxhash64("band", "word"), "rest": F.col("rest") - F.col("position")})
     )
 
 
@@ -113,8 +142,7 @@ def _pairs_by_bucket(profiles: DataFrame, settled: DataFrame, threshold: Fractio
     probes = _buckets(in_reach.join(settled, "content_hash", "left_anti")).withColumn("is_short", F.explode(kinds))
     index = _buckets(in_reach).select("bucket", "is_short", F.struct("content_hash", "size", "rest").alias("partner"))
     return (
-        # Spark's size estimate doesn't know how many rows the explodes make, and might choose a broadcast.
-        probes.join(index.hint("merge"), ["bucket", "is_short"])
+        probes.join(index.hint(_NO_BROADCAST), ["bucket", "is_short"])
         .where("content_hash != partner.content_hash")
         .where(_is_similar(F.least("rest", "partner.rest"), F.col("size"), F.col("partner.size"), threshold))
         .select("content_hash", F.col("partner.content_hash").alias("partner_hash"))
@@ -122,25 +150,27 @@ def _pairs_by_bucket(profiles: DataFrame, settled: DataFrame, threshold: Fractio
     )
 
 
-def find_partners(texts: DataFrame, min_similarity: float = 0.8) -> DataFrame:
-    """One (content_hash, partner_hash, similarity) for each hash whose `normalized` text has a partner."""
-    threshold = Fraction(min_similarity).limit_denominator(10_000)
-    distinct = materialize(texts.select("content_hash", "normalized").distinct()).where(F.col("normalized") != "")
-    words = distinct.select("content_hash", F.array_distinct(F.split("normalized", " ")).alias("words"))
-    profiles = materialize(_profiles(words, threshold))
-
-    both_ways = F.stack(F.lit(2), "content_hash", "partner_hash", "partner_hash", "content_hash")
-    matches = _pairs_by_subset(profiles, threshold).select(both_ways.alias("content_hash", "partner_hash"))
-    settled = materialize(matches.groupBy("content_hash").agg(F.min("partner_hash").alias("partner_hash")))
-    candidates = settled.union(_pairs_by_bucket(profiles, settled, threshold))
-
+def _best_true_partners(candidates: DataFrame, words: DataFrame, threshold: Fraction) -> DataFrame:
+    """Measure the candidate pairs on their actual words, and keep each text's most similar partner."""
     size, other_size, shared = F.size("words"), F.size("partner_words"), F.col("shared")
-    verified = (
+    return (
         candidates.join(words, "content_hash")
         .join(words.toDF("partner_hash", "partner_words"), "partner_hash")
         .withColumn("shared", F.size(F.array_intersect("words", "partner_words")))
         .where(_is_similar(shared, size, other_size, threshold))
         .withColumn("similarity", shared / (size + other_size - shared))
+        .groupBy("content_hash")
+        .agg(F.max(F.struct("similarity", "partner_hash")).alias("best"))
+        .select("content_hash", "best.partner_hash", "best.similarity")
     )
-    best = verified.groupBy("content_hash").agg(F.max(F.struct("similarity", "partner_hash")).alias("best"))
-    return best.select("content_hash", "best.partner_hash", "best.similarity")
+
+
+def find_partners(texts: DataFrame, min_similarity: float = 0.8) -> DataFrame:
+    """One (content_hash, partner_hash, similarity) for each hash whose `normalized` text has a partner."""
+    threshold = Fraction(min_similarity).limit_denominator(10_000)
+    distinct = materialize(texts.select("content_hash", "normalized").distinct()).where(F.col("normalized") != "")
+    words = distinct.select("content_hash", F.array_distinct(F.split("normalized", " ")).alias("words"))
+    profiles = materialize(_profiles(words, threshold))
+    few_per_text = _pairs_by_subset(profiles, threshold).union(_pairs_by_band(profiles))
+    settled = materialize(_best_true_partners(few_per_text, words, threshold))
+    return settled.union(_best_true_partners(_pairs_by_bucket(profiles, settled, threshold), words, threshold))

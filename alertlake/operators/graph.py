@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from alertlake.operators.skew import join_summary
-from alertlake.session import materialize, shuffle_partitions
+from alertlake.session import materialize, materialize_and_count, shuffle_partitions
 
 # Contraction stops at this many edges, a few megabytes, where a further step costs more than it saves.
 SMALL_GRAPH_EDGES = 200_000
@@ -17,9 +17,10 @@ SMALL_GRAPH_EDGES = 200_000
 EDGES_PER_PART = 20_000
 
 
-def _simplified(edges: DataFrame) -> DataFrame:
+def _simplified(edges: DataFrame) -> tuple[DataFrame, int]:
+    """The edges without loops and repeats, and their number."""
     ordered = edges.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return materialize(ordered.distinct())
+    return materialize_and_count(ordered.distinct())
 
 
 def _relabelled(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
@@ -47,14 +48,15 @@ def connected_components(edges: DataFrame, small_graph_edges: int = SMALL_GRAPH_
     member of its neighbourhood with the lowest hash. The graph shrinks by a constant factor in each
     step however long its chains are, and a hub's edges are aggregated, never gathered.
     """
-    edges, merges = _simplified(edges), []
-    while edges.count() > small_graph_edges:
+    edges, edge_count = _simplified(edges)
+    merges = []
+    while edge_count > small_graph_edges:
         ends = edges.select(F.explode(F.array("a", "b")).alias("node"), "a", "b")
         rank_a, rank_b = (F.xxhash64(end, F.lit(len(merges))) for end in "ab")
         lower_end = F.when(rank_a <= rank_b, F.col("a")).otherwise(F.col("b"))
         merge = materialize(ends.groupBy("node").agg(F.min_by(lower_end, F.least(rank_a, rank_b)).alias("component")))
         merges.append(merge)
-        edges = _simplified(_relabelled(_relabelled(edges, "a", merge), "b", merge))
+        edges, edge_count = _simplified(_relabelled(_relabelled(edges, "a", merge), "b", merge))
     labels = edges.groupBy(F.lit(True)).applyInArrow(_label_small_graph, "node bigint, component bigint")
     for merge in reversed(merges):
         labels = _relabelled(merge, "component", labels)
@@ -89,10 +91,10 @@ def page_rank(
     share and the undamped one are the same `base` for every node, so only the inflow along edges is
     kept in a table. The edges are partitioned once and stay where they are.
     """
-    nodes, edges = materialize(nodes), materialize(edges)
-    node_count, edge_count = max(nodes.count(), 1), edges.count()
+    nodes, node_count = materialize_and_count(nodes)
+    edges, edge_count = materialize_and_count(edges)
     if not edge_count or not iterations:
-        return nodes.withColumn("score", F.lit(1 / node_count))
+        return nodes.withColumn("score", F.lit(1 / max(node_count, 1)))
     partitions = min(shuffle_partitions(nodes.sparkSession), 1 + edge_count // edges_per_part)
     shares = materialize(_edge_shares(edges, edges_per_part)).repartition(partitions, "node", "part").persist()
     inflow, each_part = F.zeroifnull("inflow"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")

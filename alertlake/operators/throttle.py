@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from alertlake.functions.times import shifted, slot_start
 from alertlake.operators.episodes import slot_spans, with_episode_start
 from alertlake.operators.skew import join_summary, with_last_before
-from alertlake.session import materialize
+from alertlake.session import materialize, materialize_and_count
 
 SHORT_STRETCH_EVENTS = 50_000
 
@@ -68,21 +68,25 @@ def _successors(events: DataFrame, quiet: timedelta) -> DataFrame:
     return materialize(linked.where("not is_target and next_id is not null").select("event_id", "next_id"))
 
 
+def _reachable(starts: DataFrame, links: DataFrame) -> DataFrame:
+    """All event_ids on the chains from `starts`. Each pass doubles the links' length and the chains' known part."""
+    known, known_count = materialize_and_count(starts)
+    while True:
+        reached = links.join(known, "event_id").select("next_id")
+        known, count = materialize_and_count(known.union(reached).distinct())
+        if count == known_count:
+            return known
+        # Chains run into one another, so ever fewer events are the end of a link, and only those can notify.
+        in_question = links.join(known.union(links.select("next_id")).distinct(), "event_id", "left_semi")
+        doubled = in_question.join(links.toDF("next_id", "after_next"), "next_id")
+        links, known_count = materialize(doubled.select("event_id", F.col("after_next").alias("next_id"))), count
+
+
 def _follow_chains(events: DataFrame, quiet: timedelta) -> DataFrame:
     events = materialize(events.select(*_COLUMNS, "episode_start"))
     firsts = events.where("archived_at = episode_start").groupBy(_KEY, "episode_start")
-    notifying = materialize(firsts.agg(F.min("event_id").alias("event_id")).select("event_id"))
-    links, known = _successors(events, quiet), notifying.count()
-    # Each pass doubles both the length of the links and the part of each chain that is known.
-    while True:
-        reached = links.join(notifying, "event_id").select(F.col("next_id").alias("event_id"))
-        notifying = materialize(notifying.union(reached).distinct())
-        known_before, known = known, notifying.count()
-        if known == known_before:
-            break
-        onward = links.toDF("next_id", "after_next")
-        links = materialize(links.join(onward, "next_id").select("event_id", F.col("after_next").alias("next_id")))
-
+    starts = firsts.agg(F.min("event_id").alias("event_id")).select("event_id")
+    notifying = _reachable(starts, _successors(events, quiet))
     marked = events.join(notifying.withColumn("notifies", F.lit(True)), "event_id", "left")
     itself = F.when(F.col("notifies"), F.struct("event_id", "archived_at"))
     covered = with_last_before(marked, [_KEY], ["archived_at", "event_id"], itself, "notice")

@@ -8,7 +8,8 @@ from collections.abc import Mapping
 from functools import cache
 from urllib.parse import urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -64,3 +65,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     if urlsplit(folder).path not in (spark.sparkContext.getCheckpointDir() or ""):
         spark.sparkContext.setCheckpointDir(folder)
     return rows.checkpoint()
+
+
+def materialize_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Like `materialize`, counting the rows in the same pass."""
+    total = Observation()
+    return materialize(rows.observe(total, F.count("*").alias("rows"))), total.get["rows"]

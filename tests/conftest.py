@@ -20,7 +20,8 @@ def spark(tmp_path_factory):
         # A zone with a half-hour offset and daylight saving, on which no result may depend.
         "spark.sql.session.timeZone": "America/St_Johns",
     }
-    session = build_session("local[*]", options)
+    # A failed task is tried a second time, as on a cluster.
+    session = build_session("local[*,2]", options)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -153,6 +153,15 @@ def test_near_duplicates_of_short_and_long_texts_at_the_threshold(spark):
     assert_exactly_the_texts_with_partners(rows_of(near_duplicates.find_partners(rows)), texts)
 
 
+def test_a_large_family_of_long_near_copies_is_settled_without_pairing_its_members(spark):
+    rng, size = random.Random(5), 5000
+    family = [(f"h{i}", " ".join(f"w{word}" for word in rng.sample(range(60), 55))) for i in range(size)]
+    rows = rows_of(near_duplicates.find_partners(spark.createDataFrame(family, ["content_hash", "normalized"])))
+    texts = dict(family)
+    assert sorted(row[0] for row in rows) == sorted(texts)
+    assert all(a != b and 0.8 <= found == brute_force.similarity(texts[a], texts[b]) for a, b, found in rows)
+
+
 def test_templates_recover_the_messages_that_texts_were_made_from(spark):
     rng = random.Random(4)
     messages = {

@@ -19,6 +19,7 @@ from tests.support import evaluate, frame, rows_of, sighting
         ("/a[^b]c", ["/axc"], ["/abc", "/a/c"]),
         ("/a[z-a]c", [], ["/abc", "/a/c"]),
         ("/a/\\*{x,y} (1)+", ["/a/*{x,y} (1)+"], ["/a/b{x,y} (1)+", "/a/*x 1"]),
+        ("./a//*", ["./a//x"], ["a/x"]),
         ("/a/**", ["/a/x", "/a/b/c/x"], ["/a", "/ab/x"]),
         ("/a**.warn", ["/a/b/.warn"], ["/a/x.warn", "/ab/.warn"]),
         ("/a/**/*.warn", ["/a/x.warn", "/a/b/c/x.warn"], ["/a/b.warn/x"]),

@@ -1,10 +1,12 @@
 """Whole runs and replays over real folders. The alerts and the broken files are made up for the tests."""
 
 import json
+import os
 import time
 from dataclasses import replace
 
 import pytest
+from pyspark import TaskContext
 
 from alertlake import InputSpec, Settings, cli
 from alertlake.plans import maintenance
@@ -93,6 +95,23 @@ def test_a_source_is_released_only_after_its_events_got_through(spark, tmp_path,
     assert tries == [("first", "refused"), ("resend", "refused"), ("resend", None)]
 
 
+def test_a_task_that_dies_after_sending_is_retried_and_archives_its_events_once(
+    spark, tmp_path, store, settings, outbox
+):
+    class DiesOnFirstAttempt:
+        def send(self, messages):
+            outcomes = outbox.send(messages)
+            if TaskContext.get() and TaskContext.get().attemptNumber() == 0:
+                os._exit(1)
+            return outcomes
+
+    write_files(tmp_path, {"in/a.warn": "[1, 2, 3]"})
+    heartbeat = run_once(spark, settings, DiesOnFirstAttempt()).first()
+    assert (heartbeat.events_new, heartbeat.events_sent_ok, heartbeat.files_deleted) == (3, 3, 1)
+    assert sorted(rows_of(store.read(ARCHIVE).select("event_json"))) == [("1",), ("2",), ("3",)]
+    assert len(received_lines(outbox.folder)) == 2 * 3 + 1
+
+
 def test_releasing_can_be_switched_off(spark, tmp_path, store, settings, outbox):
     settings = replace(settings, release_after_send=False, station_codes=[])
     write_files(tmp_path, {"in/a.warn": alert("ZBBB"), "in/b.warn": alert("ZBBB, at greater length")})

@@ -1,4 +1,4 @@
-"""Connected components and PageRank over DataFrames of edges."""
+"""Connected components, chain following and PageRank over DataFrames of edges."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from alertlake.operators.skew import join_summary
 from alertlake.session import materialize, materialize_and_count, shuffle_partitions
 
-# Contraction stops at this many edges, a few megabytes, where a further step costs more than it saves.
+# Once a graph has shrunk to this many edges, a few megabytes, one task finishes faster than further shuffles.
 SMALL_GRAPH_EDGES = 200_000
 
 # A node's outgoing edges are cut into parts of this many, so that no task gets all those of a hub.
@@ -63,6 +63,37 @@ def connected_components(edges: DataFrame, small_graph_edges: int = SMALL_GRAPH_
     return materialize(labels.select("node", "component"))
 
 
+def _follow_few_links(links: pa.Table) -> pa.Table:
+    """The nodes reached from the links that come from nowhere."""
+    pairs = list(zip(links["node"].to_pylist(), links["next"].to_pylist()))
+    successor, reached = dict(pairs), set()
+    for node in (start for source, start in pairs if source is None):
+        while node is not None and node not in reached:
+            reached.add(node)
+            node = successor.get(node)
+    return pa.table({"node": pa.array(sorted(reached), pa.int64())})
+
+
+def reachable(starts: DataFrame, links: DataFrame, small_graph_edges: int = SMALL_GRAPH_EDGES) -> DataFrame:
+    """Every `node` on the chains from `starts`, given at most one BIGINT link (node, next) per node.
+
+    Pointer doubling: each pass doubles both the length of the links and the known part of each chain.
+    """
+    known, known_count = materialize_and_count(starts.select("node").distinct())
+    links, link_count = materialize_and_count(links.select("node", "next"))
+    while known_count + link_count > small_graph_edges:
+        known, count = materialize_and_count(known.union(links.join(known, "node").select("next")).distinct())
+        if count == known_count:
+            return known
+        known_count = count
+        # Chains run into one another, so ever fewer nodes are the end of a link, and only those can be reached.
+        in_question = links.join(known.union(links.select("next")).distinct(), "node", "left_semi")
+        doubled = in_question.join(links.toDF("next", "after_next"), "next").select("node", "after_next")
+        links, link_count = materialize_and_count(doubled.toDF("node", "next"))
+    with_starts = links.union(known.select(F.lit(None), "node"))
+    return materialize(with_starts.groupBy(F.lit(True)).applyInArrow(_follow_few_links, "node bigint"))
+
+
 def _edge_shares(edges: DataFrame, edges_per_part: int) -> DataFrame:
     """Each edge with its `share` of its source's weight, its `part` there, and how many parts its target has."""
     sources = edges.groupBy("source").agg(

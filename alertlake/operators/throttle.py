@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from alertlake.functions.times import shifted, slot_start
 from alertlake.operators.episodes import slot_spans, with_episode_start
+from alertlake.operators.graph import reachable
 from alertlake.operators.skew import join_summary, with_last_before
-from alertlake.session import materialize, materialize_and_count
+from alertlake.session import materialize
 
 SHORT_STRETCH_EVENTS = 50_000
 
@@ -40,6 +41,8 @@ def throttle(alerts: DataFrame, quiet: timedelta, short_stretch_events: int = SH
 
 
 def _fold_stretches(events: DataFrame, quiet: timedelta) -> DataFrame:
+    """Walk through each stretch as an array. Only stretches of a checked size come here."""
+
     def notify_if_due(positions: Column, position: Column) -> Column:
         last = F.col("events")[F.element_at(positions, -1)]
         due = F.col("events")[position]["archived_at"] >= shifted(last["archived_at"], quiet)
@@ -65,28 +68,14 @@ def _successors(events: DataFrame, quiet: timedelta) -> DataFrame:
     backwards = [F.desc("archived_at"), F.desc("is_target")]
     target_id = F.when(F.col("is_target"), F.col("event_id"))
     linked = with_last_before(targets.unionByName(probes), [_KEY], backwards, target_id, "next_id")
-    return materialize(linked.where("not is_target and next_id is not null").select("event_id", "next_id"))
-
-
-def _reachable(starts: DataFrame, links: DataFrame) -> DataFrame:
-    """All event_ids on the chains from `starts`. Each pass doubles the links' length and the chains' known part."""
-    known, known_count = materialize_and_count(starts)
-    while True:
-        reached = links.join(known, "event_id").select("next_id")
-        known, count = materialize_and_count(known.union(reached).distinct())
-        if count == known_count:
-            return known
-        # Chains run into one another, so ever fewer events are the end of a link, and only those can notify.
-        in_question = links.join(known.union(links.select("next_id")).distinct(), "event_id", "left_semi")
-        doubled = in_question.join(links.toDF("next_id", "after_next"), "next_id")
-        links, known_count = materialize(doubled.select("event_id", F.col("after_next").alias("next_id"))), count
+    return linked.where("not is_target and next_id is not null").select("event_id", "next_id").toDF("node", "next")
 
 
 def _follow_chains(events: DataFrame, quiet: timedelta) -> DataFrame:
+    """Find what notifies by following links from each stretch's first event, then count the events between."""
     events = materialize(events.select(*_COLUMNS, "episode_start"))
     firsts = events.where("archived_at = episode_start").groupBy(_KEY, "episode_start")
-    starts = firsts.agg(F.min("event_id").alias("event_id")).select("event_id")
-    notifying = _reachable(starts, _successors(events, quiet))
+    notifying = reachable(firsts.agg(F.min("event_id").alias("node")), _successors(events, quiet)).toDF("event_id")
     marked = events.join(notifying.withColumn("notifies", F.lit(True)), "event_id", "left")
     itself = F.when(F.col("notifies"), F.struct("event_id", "archived_at"))
     covered = with_last_before(marked, [_KEY], ["archived_at", "event_id"], itself, "notice")

@@ -1,4 +1,7 @@
-"""Run each streaming job over the rows that its tables hold now, and return the table it keeps."""
+"""Run each streaming job over the rows that its tables hold now, and return the table it keeps.
+
+Called again with the same `store_dir`, a job resumes where it stopped and reads only what is new.
+"""
 
 from __future__ import annotations
 
@@ -9,17 +12,26 @@ from pyspark.sql import functions as F
 
 from alertlake.operators.events import is_dead_letter
 from alertlake.operators.intake import EVENT_KEY
+from alertlake.plans.maintenance import attach_exports
 from alertlake.queries import defaults
 from alertlake.queries.defaults import HEARTBEAT_CHECK_TIME, RUN_TIME, SEND_LOG_START, new_store
 from alertlake.sources.catalog import ARCHIVE
+from alertlake.sources.store import Store
 from alertlake.sources.tables import read_table, stream_table
 from alertlake.streaming import deliveries, monitoring
 from alertlake.streaming.ingest import ingest_stream
 
 
-def stream_poll_ingest(spark: SparkSession, tables_dir: str, at: datetime = RUN_TIME) -> DataFrame:
+def _store(spark: SparkSession, store_dir: str | None) -> Store:
+    return Store(spark, store_dir) if store_dir else new_store(spark)
+
+
+def stream_poll_ingest(
+    spark: SparkSession, tables_dir: str, store_dir: str | None = None, at: datetime = RUN_TIME
+) -> DataFrame:
     """Take in and forward every new file version in a stream of sightings, and list the archived events."""
-    store = new_store(spark, tables_dir, "processed_files")
+    store = _store(spark, store_dir)
+    attach_exports(store, tables_dir, ["processed_files"])
     sightings, settings = stream_table(spark, tables_dir, "alert_files"), defaults.collector_settings(store, tables_dir)
     ingest_stream(sightings, settings, defaults.outbox(store), poll_seconds=None, at=at).awaitTermination()
     return store.read(ARCHIVE).select(
@@ -33,53 +45,55 @@ def stream_poll_ingest(spark: SparkSession, tables_dir: str, at: datetime = RUN_
     )
 
 
-def stream_delivery_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_delivery_state(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """Each event's delivery state, kept current as send outcomes arrive."""
-    store = new_store(spark)
+    store = _store(spark, store_dir)
     deliveries.track_delivery_state(stream_table(spark, tables_dir, "send_attempts"), store).awaitTermination()
     return store.read(deliveries.DELIVERY_STATE)
 
 
-def stream_file_completion(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_file_completion(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """The source files that are removable because the last of their events has been delivered."""
-    store, events = new_store(spark), read_table(spark, tables_dir, "archived_events")
+    store, events = _store(spark, store_dir), read_table(spark, tables_dir, "archived_events")
     deliveries.track_file_completion(stream_table(spark, tables_dir, "send_attempts"), events, store).awaitTermination()
     return store.read(deliveries.COMPLETED_FILES)
 
 
-def stream_overdue_deliveries(spark: SparkSession, tables_dir: str, since: datetime = SEND_LOG_START) -> DataFrame:
+def stream_overdue_deliveries(
+    spark: SparkSession, tables_dir: str, store_dir: str | None = None, since: datetime = SEND_LOG_START
+) -> DataFrame:
     """The events archived from `since` on that were not delivered within ten minutes."""
-    store = new_store(spark)
+    store = _store(spark, store_dir)
     events = stream_table(spark, tables_dir, "archived_events").where(F.col("archived_at") >= since)
     deliveries.track_overdue_events(events, stream_table(spark, tables_dir, "send_attempts"), store).awaitTermination()
     return store.read(deliveries.OVERDUE_EVENTS)
 
 
-def stream_alert_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_alert_counts(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """Alert counts per ten minutes of event time, by type and level."""
-    store = new_store(spark)
+    store = _store(spark, store_dir)
     monitoring.track_alert_counts(stream_table(spark, tables_dir, "archived_events"), store).awaitTermination()
     return store.read(monitoring.ALERT_COUNTS)
 
 
-def stream_station_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_station_episodes(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """Each station's periods of trouble, extended and joined as alerts arrive."""
-    store = new_store(spark)
+    store = _store(spark, store_dir)
     monitoring.track_station_episodes(stream_table(spark, tables_dir, "archived_events"), store).awaitTermination()
     return store.read(monitoring.STATION_EPISODES)
 
 
 def stream_heartbeat_watch(
-    spark: SparkSession, tables_dir: str, checked_at: datetime = HEARTBEAT_CHECK_TIME
+    spark: SparkSession, tables_dir: str, store_dir: str | None = None, checked_at: datetime = HEARTBEAT_CHECK_TIME
 ) -> DataFrame:
     """Each collector's last heartbeat and health, and whether it has fallen silent."""
-    store = new_store(spark)
+    store = _store(spark, store_dir)
     monitoring.track_collectors(stream_table(spark, tables_dir, "run_log"), store).awaitTermination()
     return monitoring.collector_health(store, checked_at)
 
 
-def stream_new_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_new_alerts(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """The alerts in incoming files that the archive has never seen."""
-    store, archive = new_store(spark), read_table(spark, tables_dir, "archived_events")
+    store, archive = _store(spark, store_dir), read_table(spark, tables_dir, "archived_events")
     monitoring.track_new_alerts(stream_table(spark, tables_dir, "alert_files"), archive, store).awaitTermination()
     return store.read(monitoring.NEW_ALERTS)

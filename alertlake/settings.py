@@ -66,7 +66,8 @@ class Settings:
             InputSpec(number, entry, is_typed=False) if isinstance(entry, str) else InputSpec(number, **entry)
             for number, entry in enumerate(options.get("inputs", ()), start=1)
         ]
-        return cls(**{**options, "inputs": inputs})
+        labels = {key: str(value) for key, value in options.get("fixed_labels", {}).items() if value is not None}
+        return cls(**{**options, "inputs": inputs, "fixed_labels": labels})
 
     def require(self, *names: str) -> None:
         """Raise ValueError if any of the named settings is empty or blank."""

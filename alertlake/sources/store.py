@@ -12,11 +12,10 @@ A store has one writer at a time. A second one fails when it commits.
 
 from __future__ import annotations
 
-import dataclasses
 import json
 import uuid
 from collections.abc import Callable, Collection, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property
 from typing import NamedTuple
 
@@ -48,7 +47,7 @@ class Table:
     key: tuple[str, ...] = ()
     split_by: tuple[str, ...] = ()
     id_column: str | None = None
-    defaults: Mapping[str, Callable[[], Column]] = dataclasses.field(default_factory=dict)
+    defaults: Mapping[str, Callable[[], Column]] = field(default_factory=dict)
 
     @cached_property
     def schema(self) -> StructType:
@@ -64,8 +63,8 @@ class Table:
         if defaults := {name: default() for name, default in self.defaults.items() if name not in rows.columns}:
             rows = rows.withColumns(defaults)
         casts = [
-            f"CAST({field.name if field.name in given else 'NULL'} AS {field.dataType.simpleString()}) AS {field.name}"
-            for field in self.schema
+            f"CAST({name if name in given else 'NULL'} AS {self.schema[name].dataType.simpleString()}) AS {name}"
+            for name in self.schema.names
         ]
         return rows.selectExpr(*casts, *extra_columns)
 
@@ -139,8 +138,12 @@ class Transaction:
 
     def attach(self, table: Table, path: str, ddl: str) -> None:
         """Count existing Parquet data among the table's rows. It is read where it lies and never changed."""
-        self._entry(table)["attached"][path] = ddl
-        self._changed = True
+        entry = self._entry(table)
+        # Once a rewrite has absorbed the data, attaching it again would double it.
+        if path not in entry["ever_attached"]:
+            entry["ever_attached"].append(path)
+            entry["attached"][path] = ddl
+            self._changed = True
 
     def append(self, table: Table, rows: DataFrame) -> Written:
         """Add rows. New ids rise from write to write, with gaps, so tasks need no coordination."""
@@ -168,7 +171,8 @@ class Transaction:
         return self._write(table, "appended", rows)
 
     def _entry(self, table: Table) -> dict:
-        empty = {"attached": {}, "appended": {}, "changed": {}, "next_id": FIRST_OWN_ID}
+        """The table's part of the manifest. Segments are listed with their number of rows."""
+        empty = {"attached": {}, "ever_attached": [], "appended": {}, "changed": {}, "next_id": FIRST_OWN_ID}
         return self._tables.setdefault(table.name, empty)
 
     def _scan(self, table: Table, segments: Collection[str]) -> DataFrame:
@@ -180,6 +184,7 @@ class Transaction:
         return reader.parquet(*(f"{folder}/segment={name}" for name in segments))
 
     def _latest_changes(self, table: Table) -> DataFrame:
+        """The last change of each key. A key has at most one row in each of the few segments."""
         segments = self._entry(table)["changed"]
         changes = self._scan(table, segments)
         if len(segments) == 1:

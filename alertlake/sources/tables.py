@@ -58,11 +58,9 @@ def read_spread(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return rows.repartition(cores) if files < cores and size < cores * _SCAN_TASK_BYTES else rows
 
 
-def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int = 10_000) -> DataFrame:
     """Read a table as a stream that also yields the files which are added to it later."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
     # The file source wants a folder or a pattern; as a pattern the name fits a single file too.
     return reader.parquet(f"{folder}/{{{name}.parquet}}")
 

@@ -93,7 +93,7 @@ def track_file_completion(
     return keep_current(store, COMPLETED_FILES.name, attempts, announce, poll_seconds)
 
 
-def _judge_deliveries(events: DataFrame, tries: DataFrame, allowance: timedelta) -> DataFrame:
+def _timeliness(events: DataFrame, tries: DataFrame, allowance: timedelta) -> DataFrame:
     """Per event: due_at, and the failed_tries and whether it was `on_time` by then."""
     due = events.withColumn("due_at", shifted("archived_at", allowance))
     in_time = join_summary(tries.distinct(), due, ["event_id"]).where("attempted_at between archived_at and due_at")
@@ -118,17 +118,17 @@ def track_overdue_events(
         delivery_tries(attempts), allowMissingColumns=True
     )
 
-    def judge(transaction: Transaction, batch: DataFrame) -> None:
+    def reassess(transaction: Transaction, batch: DataFrame) -> None:
         new_events = transaction.append(_WATCHED_EVENTS, batch.where("archived_at is not null")).rows
         new_tries = transaction.append(_WATCHED_TRIES, batch.where("attempted_at is not null")).rows
         touched = new_events.select("event_id").union(new_tries.select("event_id")).distinct()
-        verdicts = _judge_deliveries(
+        assessed = _timeliness(
             transaction.read(_WATCHED_EVENTS).join(touched, "event_id"),
             join_summary(transaction.read(_WATCHED_TRIES), touched, ["event_id"]),
             allowance,
         )
         listed = transaction.read(OVERDUE_EVENTS).select("event_id", F.lit(True).alias("listed"))
-        changes = verdicts.join(listed, "event_id", "left").where("listed or not on_time")
+        changes = assessed.join(listed, "event_id", "left").where("listed or not on_time")
         transaction.upsert(OVERDUE_EVENTS, changes, remove_if=F.col("on_time"))
 
-    return keep_current(store, OVERDUE_EVENTS.name, arrivals, judge, poll_seconds)
+    return keep_current(store, OVERDUE_EVENTS.name, arrivals, reassess, poll_seconds)

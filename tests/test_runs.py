@@ -238,7 +238,8 @@ def test_command_line_runs_maintains_and_replays(spark, tmp_path, store, capsys)
     call("retag", station_codes=["ZBBB"])
     call("rehash", hash_digits=8)
     call("compact")
-    call("replay", "2020-01-01 00:00:00")
+    call("replay", "2020-01-01 00:00:00", fixed_labels={"site": 7, "env": None})
     stored = store.read(ARCHIVE).selectExpr("alert_type", "cccc", "length(content_hash)")
     assert sorted(rows_of(stored)) == [("dev", "none", 8), ("iec", "ZBBB", 8)]
-    assert sum('cccc="ZBBB" replay="true"' in line for line in received_lines(tmp_path / "out")) == 1
+    [replayed] = [line for line in received_lines(tmp_path / "out") if 'cccc="ZBBB" replay="true"' in line]
+    assert 'service="alerts" site="7" filename="a.warn"' in replayed

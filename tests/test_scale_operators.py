@@ -59,6 +59,20 @@ def test_throttle_follows_an_alert_that_never_stops(spark, many_partitions, shor
     assert_same_rows(rows_of(throttle(events, 15 * MINUTE, short_stretch_events)), expected)
 
 
+@pytest.mark.parametrize("small_graph_edges", [0, 150, 10_000])
+def test_long_chains_are_followed_to_their_end(spark, small_graph_edges):
+    rng = random.Random(6)
+    successor = {node: node + rng.randrange(1, 9) for node in range(300)}
+    expected = {1000}
+    for node in (0, 200):
+        while node is not None:
+            expected.add(node)
+            node = successor.get(node)
+    starts = spark.createDataFrame([(0,), (200,), (1000,)], "node bigint")
+    links = spark.createDataFrame(list(successor.items()), "node bigint, next bigint")
+    assert sorted(node for (node,) in rows_of(graph.reachable(starts, links, small_graph_edges))) == sorted(expected)
+
+
 @pytest.mark.parametrize("small_graph_edges", [0, 40, 10_000])
 def test_components_of_long_chains_hubs_and_loops(spark, small_graph_edges):
     rng = random.Random(2)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from alertlake import InputSpec, Settings
 from alertlake.operators.intake import EVENT_KEY
-from alertlake.queries import defaults
+from alertlake.queries import defaults, streams
 from alertlake.sinks.senders import FolderSender
 from alertlake.sources.catalog import ARCHIVE, HEARTBEATS
 from alertlake.sources.inbox import FolderInbox, stream_folder
@@ -122,6 +122,15 @@ def test_table_equals_the_batch_result_after_a_stop_and_a_repeated_batch(
     assert_same_rows(rows_of(read(store)), expected)
 
 
+def test_a_ready_made_stream_resumes_in_its_store(spark, tables_dir, store, tmp_path):
+    source = Arrivals(spark, tables_dir, tmp_path, ["run_log"])
+    for part in range(PARTS):
+        source.add_part(part)
+        result = streams.stream_heartbeat_watch(spark, str(tmp_path), store.root)
+    assert_same_rows(rows_of(result), run_sql("stream_heartbeat_watch", tables_dir)[1])
+    assert len(list(Path(store.root).glob("_commits/*.json"))) == PARTS
+
+
 def test_a_failed_cycle_is_reported_and_its_files_are_taken_later(
     spark, tables_dir, model, store, tmp_path, monkeypatch
 ):

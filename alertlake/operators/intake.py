@@ -68,12 +68,16 @@ def validate(files: DataFrame) -> DataFrame:
 def decode(files: DataFrame, with_flat: bool = False) -> DataFrame:
     """One row per event, with its file's columns, event_index, event_json, flat_json and decode_error.
 
-    Only dead letters, which have a decode_error, keep raw_bytes. Copying a file to each of its
-    events would grow with the square of its size.
+    Dead letters have a decode_error. Only one that stands for a whole file keeps raw_bytes, since
+    copying a file to each of its events would grow with the square of its size.
     """
-    events = files.select("*", F.posexplode(split_events("raw_bytes", with_flat)).alias("event_index", "event"))
-    dead_bytes = F.when(F.col("event.decode_error").isNotNull(), F.col("raw_bytes"))
-    return events.withColumn("raw_bytes", dead_bytes).select(*files.columns, "event_index", "event.*")
+    undecodable = (F.size("events") == 1) & F.get("events", 0)["decode_error"].isNotNull()
+    return (
+        files.withColumn("events", split_events("raw_bytes", with_flat))
+        .withColumn("raw_bytes", F.when(undecodable, F.col("raw_bytes")))
+        .select(*files.columns, F.posexplode("events").alias("event_index", "event"))
+        .select(*files.columns, "event_index", "event.*")
+    )
 
 
 def valid_events(files: DataFrame) -> DataFrame:

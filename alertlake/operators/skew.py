@@ -29,9 +29,9 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how:
     return rows.withColumn("join_key", key).join(keyed_summary, "join_key", how).drop("join_key")
 
 
-def narrowed(rows: DataFrame, wanted: DataFrame, wanted_count: int, keys: Sequence[str]) -> DataFrame:
-    """Ahead of a join with `wanted`, drop rows that cannot match, if the wanted ones are few enough to broadcast."""
-    if wanted_count > MAX_BROADCAST_KEYS:
+def narrowed(rows: DataFrame, wanted: DataFrame, wanted_count: int | None, keys: Sequence[str]) -> DataFrame:
+    """Ahead of a join with `wanted`, drop rows that cannot match, if the wanted ones are known to be few."""
+    if wanted_count is None or wanted_count > MAX_BROADCAST_KEYS:
         return rows
     hashes = F.broadcast(wanted.select(F.xxhash64(*keys).alias("wanted_hash")))
     return rows.join(hashes, F.xxhash64(*keys) == F.col("wanted_hash"), "left_semi")

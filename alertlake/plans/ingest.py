@@ -17,6 +17,7 @@ from alertlake.operators import intake, ledger, quarantine
 from alertlake.operators.archive import month_of
 from alertlake.operators.intake import FILE_KEY
 from alertlake.operators.routing import route
+from alertlake.operators.skew import narrowed
 from alertlake.plans.context import Run
 from alertlake.settings import Settings
 from alertlake.sources.catalog import ARCHIVE, LEDGER, QUARANTINE, RAW_FILES, RELEASES
@@ -48,11 +49,12 @@ def archive_rows(files: DataFrame, settings: Settings) -> DataFrame:
 
 def write_new_files(run: Run, transaction: Transaction, inbox: Inbox) -> Written:
     """Keep the routed files that the store doesn't know, and the unreadable ones due for quarantine."""
-    routed = route(
-        intake.file_versions(inbox.sightings(run.settings.inputs), keep_unreadable=True), run.settings.inputs
-    )
+    scan = inbox.scan(run.settings.inputs)
+    routed = route(intake.file_versions(scan.sightings, keep_unreadable=True), run.settings.inputs)
     wanted = routed.where((F.col("file_sha256") != "") | F.col("error_dir").isNotNull())
     known = transaction.read(LEDGER).select(*FILE_KEY).union(transaction.read(QUARANTINE).select(*FILE_KEY))
+    # A usual poll finds few files next to all those ever seen, and then only scans the ledger.
+    known = narrowed(known, scan.paths, scan.path_count, ["source_path"])
     month = F.lit(month_of(run.at))
     store_name = monthly_store_name(month, run.settings.store_prefix)
     filing = {"archived_at": F.lit(run.at), "archive_month": month, "store_name": store_name}
@@ -70,21 +72,24 @@ def write_events(run: Run, transaction: Transaction, files: DataFrame) -> Writte
     return written
 
 
-def _write_quarantine(run: Run, transaction: Transaction, files: DataFrame, outcomes: DataFrame) -> DataFrame:
-    reason = F.when(F.col("file_sha256") == "", "unreadable").when(F.col("undecodable"), "invalid_json")
-    guarded = files.where("error_dir is not null").join(outcomes.where("undecodable"), FILE_KEY, "left")
-    bad = guarded.withColumns({"reason": reason, "quarantined_at": F.lit(run.at)}).where("reason is not null")
+def _write_quarantine(run: Run, transaction: Transaction, files: DataFrame, events: DataFrame) -> DataFrame:
+    """Set aside the unreadable files and those that became a dead letter, where their input has an error folder."""
+    columns = [*FILE_KEY, "raw_bytes", "error_dir"]
+    unreadable = files.where("raw_bytes is null").select(*columns, F.lit("unreadable").alias("reason"))
+    invalid = events.where("raw_bytes is not null").select(*columns, F.lit("invalid_json").alias("reason"))
+    bad = unreadable.union(invalid).where("error_dir is not null").withColumn("quarantined_at", F.lit(run.at))
     named = quarantine.with_stored_name(bad, transaction.read(QUARANTINE))
     return transaction.append(QUARANTINE, quarantine.copy_to_error_folders(named, run.settings.error_root)).rows
 
 
-def _ledger_rows(run: Run, files: DataFrame, outcomes: DataFrame, quarantined: DataFrame) -> DataFrame:
+def _ledger_rows(run: Run, files: DataFrame, events: DataFrame, quarantined: DataFrame) -> DataFrame:
+    """A row for each readable file. It is closed at once if the file was quarantined or fully sent."""
+    outcomes = events.groupBy(*FILE_KEY).agg(F.bool_and("sent_syslog").alias("all_sent"))
     moves = quarantined.select(*FILE_KEY, "stored_as", "move_error")
     entries = files.where(F.col("file_sha256") != "").withColumn("size_bytes", F.octet_length("raw_bytes"))
     all_sent = F.coalesce("all_sent", F.lit(True))
-    closed = F.when(F.col("stored_as").isNotNull(), F.col("move_error").isNull()).otherwise(
-        all_sent & F.lit(run.settings.release_after_send)
-    )
+    releasable = all_sent & F.lit(run.settings.release_after_send)
+    closed = F.when(F.col("stored_as").isNull(), releasable).otherwise(F.col("move_error").isNull())
     notes = F.concat(F.lit(ledger.MOVE_FAILED), "move_error"), F.concat(F.lit(ledger.MOVED), "stored_as")
     return (
         entries.join(outcomes, FILE_KEY, "left")
@@ -110,12 +115,8 @@ def take_in(run: Run, inbox: Inbox) -> Intake:
         if not file_count:
             return Intake(*(table.empty(run.spark) for table in (ARCHIVE, LEDGER, QUARANTINE, RELEASES)))
         events = write_events(run, transaction, files)
-        outcomes = events.rows.groupBy(*FILE_KEY).agg(
-            F.bool_and("sent_syslog").alias("all_sent"),
-            F.bool_and(F.col("decode_error").isNotNull()).alias("undecodable"),
-        )
-        quarantined = _write_quarantine(run, transaction, files, outcomes)
-        entries = transaction.append(LEDGER, _ledger_rows(run, files, outcomes, quarantined))
+        quarantined = _write_quarantine(run, transaction, files, events.rows)
+        entries = transaction.append(LEDGER, _ledger_rows(run, files, events.rows, quarantined))
         action = F.when(F.col("last_error").startswith(ledger.MOVED), "quarantine").otherwise("delete")
         releases = run.release(transaction, entries.rows.where("deleted").withColumn("source_action", action))
     run.count(files_ingested=entries.row_count, events_new=events.row_count)

@@ -75,22 +75,23 @@ def cooccurrence(events: DataFrame) -> DataFrame:
     )
 
 
+def _with_episode_id(events: DataFrame, gap: timedelta) -> DataFrame:
+    """Add the lowest event_id of each alert's episode; a dead letter is an episode of its own."""
+    spans = slot_spans(alerts(events), "content_hash", "archived_at", gap, first_id=F.min("event_id"))
+    episode_id = F.min("first_id").over(Window.partitionBy("content_hash", "episode_start")).alias("episode_id")
+    slots = with_episode_start(spans, "content_hash", gap).select("content_hash", "slot", episode_id)
+    slotted = events.withColumn("slot", slot_start("archived_at", gap))
+    placed = join_summary(slotted, slots, ["content_hash", "slot"], "left")
+    return placed.withColumn("episode_id", F.coalesce("episode_id", "event_id"))
+
+
 def incidents(events: DataFrame, gap: timedelta = 10 * MINUTE) -> DataFrame:
     """Give each event the incident_id and incident_size of all it is linked to by files and close repeats.
 
     An episode of repeats is one node from the start, and a file links its episodes to just one of
     them. So the graph has at most one edge per event, and none for a file with a single alert.
     """
-    spans = slot_spans(alerts(events), "content_hash", "archived_at", gap, first_id=F.min("event_id"))
-    episode_id = F.min("first_id").over(Window.partitionBy("content_hash", "episode_start"))
-    slots = with_episode_start(spans, "content_hash", gap).select(
-        "content_hash", "slot", episode_id.alias("episode_id")
-    )
-    placed = join_summary(
-        events.withColumn("slot", slot_start("archived_at", gap)), slots, ["content_hash", "slot"], "left"
-    )
-    rows = materialize(placed.select("event_id", *FILE_KEY, F.coalesce("episode_id", "event_id").alias("node")))
-
+    rows = materialize(_with_episode_id(events, gap).select("event_id", *FILE_KEY, F.col("episode_id").alias("node")))
     anchors = rows.groupBy(*FILE_KEY).agg(F.min("node").alias("a"), F.max("node").alias("last")).where("a < last")
     labels = graph.connected_components(join_summary(rows, anchors, FILE_KEY).select("a", F.col("node").alias("b")))
 

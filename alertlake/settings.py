@@ -41,7 +41,8 @@ class Settings:
         host, application: Header fields of the syslog lines.
         release_after_send: Whether fully sent source files are released for removal.
         error_root: If set, bad files are also copied to their error folder below this root.
-        deadline_seconds: If set, a run that takes longer is cancelled and reported as failed.
+        deadline_seconds: If set, a run that takes longer is cancelled and reported as failed. Its
+            unfinished step stores nothing, so leave this unset to work off a large backlog.
     """
 
     archive: str = ""

@@ -4,13 +4,13 @@ from alertlake.functions.times import utc_month
 from alertlake.sources.store import Table
 from alertlake.sources.tables import SCHEMAS
 
-# One row per event. The columns after the exported ones are null in imported rows; `copies` is set
-# by compaction.
+# One row per event. The columns after the exported ones are null in imported rows. Only the dead
+# letter of a whole file has raw_content and raw_bytes, and `copies` is set by compaction.
 ARCHIVE = Table(
     "archive",
     SCHEMAS["archived_events"]
-    + """, source_type string, flat_json string, normalized string, decode_error string, copies bigint,
-    archive_month string""",
+    + """, source_type string, flat_json string, normalized string, decode_error string, raw_bytes binary,
+    error_dir string, copies bigint, archive_month string""",
     key=("event_id",),
     split_by=("archive_month",),
     id_column="event_id",

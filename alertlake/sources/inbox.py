@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections import deque
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from typing import Protocol
+from typing import NamedTuple, Protocol
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -32,11 +32,19 @@ _LISTING = pa.schema({"source_path": pa.string(), "unlisted": pa.bool_()})
 _CONTENTS = pa.schema({"source_path": pa.string(), "modified_at": pa.timestamp("us", "UTC"), "raw_bytes": pa.binary()})
 
 
+class Scan(NamedTuple):
+    """The sightings of one look at an inbox; their `paths`, which are cheap to read; and at most how many, if known."""
+
+    sightings: DataFrame
+    paths: DataFrame
+    path_count: int | None
+
+
 class Inbox(Protocol):
     """What a run needs to know about its source files."""
 
-    def sightings(self, inputs: Sequence[InputSpec]) -> DataFrame:
-        """The sightings of at least those files that the inputs match."""
+    def scan(self, inputs: Sequence[InputSpec]) -> Scan:
+        """Look at no less than the files that the inputs match."""
 
     def with_presence(self, files: DataFrame) -> DataFrame:
         """Add `present`: whether something still stands at the row's source_path."""
@@ -52,9 +60,10 @@ class TableInbox:
 
     rows: DataFrame
     listing: DataFrame | None = None
+    row_count: int | None = None
 
-    def sightings(self, inputs: Sequence[InputSpec]) -> DataFrame:
-        return self.rows
+    def scan(self, inputs: Sequence[InputSpec]) -> Scan:
+        return Scan(self.rows, self.rows.select("source_path"), self.row_count)
 
     def with_presence(self, files: DataFrame) -> DataFrame:
         if self.listing is None:
@@ -76,13 +85,14 @@ class FolderInbox:
     root: str = ""
     entries_per_task: int = 50_000
 
-    def sightings(self, inputs: Sequence[InputSpec] = EVERY_FILE) -> DataFrame:
+    def scan(self, inputs: Sequence[InputSpec] = EVERY_FILE) -> Scan:
         patterns = sorted({spec.glob_pattern for spec in inputs if glob_regex(spec.glob_pattern)})
         folders = {glob_folder(pattern) for pattern in patterns}
-        listing, entry_count = self._list([f for f in folders if not any(_lies_below(f, other) for other in folders)])
+        listing, file_count = self._list([f for f in folders if not any(_lies_below(f, other) for other in folders)])
         wanted = listing.where(F.col("source_path").rlike("|".join(map(glob_regex, patterns))))
-        contents = self._deal_out(wanted, entry_count).mapInArrow(_file_reader(self.root), from_arrow_schema(_CONTENTS))
-        return contents.withColumns({"seen_at": F.current_timestamp(), "is_dir": F.lit(False)})
+        contents = self._deal_out(wanted, file_count).mapInArrow(_file_reader(self.root), from_arrow_schema(_CONTENTS))
+        sightings = contents.withColumns({"seen_at": F.current_timestamp(), "is_dir": F.lit(False)})
+        return Scan(sightings, wanted, file_count)
 
     def with_presence(self, files: DataFrame) -> DataFrame:
         root = self.root

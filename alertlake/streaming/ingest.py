@@ -50,7 +50,7 @@ def ingest_stream(
         sightings = sightings.unionByName(_ticks(spark), allowMissingColumns=True)
 
     def cycle(batch: DataFrame, _batch_id: int) -> None:
-        run_once(spark, settings, sender, TableInbox(batch), at)
+        run_once(spark, settings, sender, TableInbox(batch, row_count=batch.count()), at)
 
     name = "ingest-polled" if poll_seconds else "ingest"
     return start_stream(Store(spark, settings.archive), name, sightings, cycle, poll_seconds)

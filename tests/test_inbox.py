@@ -32,20 +32,20 @@ def root(tmp_path):
 
 @pytest.mark.parametrize("entries_per_task", [1, 1000])
 def test_every_file_is_read_whole_whatever_its_name(spark, root, entries_per_task):
-    sightings = FolderInbox(spark, root, entries_per_task).sightings().select("source_path", "raw_bytes")
+    sightings = FolderInbox(spark, root, entries_per_task).scan().sightings.select("source_path", "raw_bytes")
     assert sorted(rows_of(sightings)) == sorted({**FILES, "/in/broken.warn": None}.items())
 
 
 def test_patterns_select_each_file_once_and_never_a_folder(spark, root):
     patterns = ["/in/[a-f]*.warn", "/in/a.*", "/in/**/*.alarm", "/inner/c.warn", "/missing/*", " ", None]
     inputs = [InputSpec(*entry) for entry in enumerate(patterns)]
-    paths = FolderInbox(spark, f"file:{root}").sightings(inputs).select("source_path")
+    paths = FolderInbox(spark, f"file:{root}").scan(inputs).sightings.select("source_path")
     expected = ["/in/.git/_deep/er/b.alarm", "/in/a.warn", "/in/broken.warn", "/in/empty.warn", "/inner/c.warn"]
     assert sorted(path for (path,) in rows_of(paths)) == expected
 
 
 def test_without_a_usable_pattern_the_inbox_is_empty(spark, root):
-    assert FolderInbox(spark, root).sightings([InputSpec(1, " ")]).isEmpty()
+    assert FolderInbox(spark, root).scan([InputSpec(1, " ")]).sightings.isEmpty()
 
 
 def test_presence_counts_anything_at_the_path(spark, root):

@@ -163,7 +163,7 @@ def test_a_run_refuses_to_start_without_its_settings(spark, settings, outbox, mi
 
 def test_a_failed_run_still_sends_its_heartbeat(spark, store, settings, outbox):
     class BrokenInbox:
-        def sightings(self, inputs):
+        def scan(self, inputs):
             raise OSError("share is not mounted")
 
     with pytest.raises(OSError):

@@ -21,7 +21,7 @@ SLOT = "<*>"
 _FILLER_SHARE = 0.25
 
 # What normalizing leaves of timestamps: fractions, seconds, zones, empty brackets and day-first dates.
-_TIME_RESIDUE = r"\d\d/\d\d/\d{4} \d\d:\d\d|(?<![\p{L}\d])(?:[.:]\d+|[+-]\d\d:\d\d|Z\b)+|\[\]"
+_TIME_RESIDUE = r"\d\d/\d\d/\d{4} \d\d:\d\d|(?<![\p{L}\d])(?:[.:]\d+|[+-]\d\d:\d\d|Z\b)++|\[\]"
 _WORD_WITH_DIGIT = r"(?<![\w./-])(?:[a-zA-Z_][a-zA-Z_./-]*+:?)?\d(?:[\w.:/-]*\w)?"
 _WORD_OR_SEPARATOR = r"<\*>|\p{L}+|[^\p{L}<]+|<"
 # A slot that repeats, alone or with the word before it, as the frames of a stack trace do.

@@ -11,6 +11,8 @@ from urllib.parse import urlsplit
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from alertlake.sources import hadoop
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _DEFAULTS = {
@@ -52,7 +54,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new, not yet existing path in the shared folder."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    return hadoop.qualified(spark, f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}")
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

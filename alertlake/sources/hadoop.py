@@ -13,6 +13,12 @@ def _locate(spark: SparkSession, path: str):
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme, so that tasks which open it themselves reach the place that Spark does."""
+    system, located = _locate(spark, path)
+    return system.makeQualified(located).toString()
+
+
 def files_and_bytes(spark: SparkSession, path: str) -> tuple[int, int]:
     """The number and total size of the files at or below a path."""
     system, located = _locate(spark, path)

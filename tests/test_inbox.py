@@ -3,8 +3,10 @@
 import os
 
 import pytest
+from pyarrow import fs
 
 from alertlake.settings import InputSpec
+from alertlake.sources import files
 from alertlake.sources.inbox import FolderInbox
 from tests.support import frame, rows_of, sighting, write_files
 
@@ -52,3 +54,14 @@ def test_presence_counts_anything_at_the_path(spark, root):
     expected = {"/in/a.warn": True, "/in/folder.warn": True, "/in/broken.warn": True, "/in/gone.warn": False}
     paths = frame(spark, "alert_files", [sighting(path, None) for path in expected]).select("source_path")
     assert dict(rows_of(FolderInbox(spark, root).with_presence(paths))) == expected
+
+
+def test_files_on_a_file_system_that_is_not_mounted(tmp_path):
+    system = fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem())
+    for _ in range(2):
+        files.write_new(system, "bucket/in/.a.gz", b"bytes")
+    with pytest.raises(FileExistsError):
+        files.write_new(system, "bucket/in/.a.gz", b"other bytes")
+    assert files.read_bytes(system, "bucket/in/.a.gz") == b"bytes"
+    listings = [list(files.list_folder(system, folder)) for folder in ("bucket/", "bucket/in/", "bucket/gone/")]
+    assert listings == [[("in", True)], [(".a.gz", False)], []]

@@ -95,7 +95,7 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert session.materialize(spark.range(3)).count() == 3
     assert shared in spark.sparkContext.getCheckpointDir()
-    assert session.scratch_path(spark, "x").startswith(shared)
+    assert session.scratch_path(spark, "x").startswith(f"file:{shared}/x-")
 
 
 def test_a_cluster_must_name_its_shared_folder():

@@ -43,6 +43,7 @@ def parse_fields(event_json: Column | str, keys: Iterable[str]) -> Column:
     """A struct with one VARIANT per key; the rest of the event is skipped, not built.
 
     A field is SQL null if the key is absent or the text is no JSON object. A JSON null is not.
+    Spark's parser also gives up on an event nested over 1,000 deep or with a key over 50,000 characters.
     """
     members = ", ".join(f"`{key}`: variant" for key in keys)
     # Spark's parser stops after the first value. Inside an envelope, trailing text is an error.

@@ -1,4 +1,4 @@
-"""Name one near-duplicate partner for every alert text that has any, by Jaccard similarity of words.
+"""Name one near-duplicate partner for each alert text that has any, by Jaccard similarity of words.
 
 Two texts are partners if they share a large enough subset of their words. So each text offers the
 subsets it can reach by dropping a few words, and is matched with just the shortest text offering

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from alertlake.operators.skew import join_summary
-from alertlake.session import materialize, materialize_and_count, shuffle_partitions
+from alertlake.session import materialize, materialize_and_count, shuffle_partitions, stored, stored_and_counted
 
 # Once a graph has shrunk to this many edges, a few megabytes, one task finishes faster than further shuffles.
 SMALL_GRAPH_EDGES = 200_000
@@ -20,7 +22,7 @@ EDGES_PER_PART = 20_000
 def _simplified(edges: DataFrame) -> tuple[DataFrame, int]:
     """The edges without loops and repeats, and their number."""
     ordered = edges.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return materialize_and_count(ordered.distinct())
+    return stored_and_counted(ordered.distinct(), "edges")
 
 
 def _relabelled(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
@@ -30,37 +32,41 @@ def _relabelled(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     return joined.withColumn(column, F.coalesce("replacement", column)).drop("replacement")
 
 
-def _label_small_graph(edges: pa.Table) -> pa.Table:
-    """Hook each tree onto its lowest neighbouring tree until no edge joins two of them."""
-    nodes, ends = np.unique([edges["a"].to_numpy(), edges["b"].to_numpy()], return_inverse=True)
-    (a, b), root = ends.reshape(2, -1), np.arange(len(nodes))
-    while (root[a] != root[b]).any():
-        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-        while (root != root[root]).any():
-            root = root[root]
-    return pa.table({"node": nodes, "component": nodes[root]})
+def _lowest_in_reach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each node of a batch of edges, the node of lowest rank that those edges connect it with."""
+    for edges in batches:
+        names, ranks = (np.concatenate([edges[f"{kind}{end}"] for end in "ab"]) for kind in ("", "rank_"))
+        ranks, first, ends = np.unique(ranks, return_index=True, return_inverse=True)
+        (a, b), root, nodes = ends.reshape(2, -1), np.arange(len(ranks)), names[first]
+        while (root[a] != root[b]).any():
+            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+            while (root != root[root]).any():
+                root = root[root]
+        yield pa.record_batch({"node": nodes, "component": nodes[root], "rank": ranks[root]})
 
 
-def connected_components(edges: DataFrame, small_graph_edges: int = SMALL_GRAPH_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label each `node` that has a neighbour with one node of its `component`, given BIGINT edges (a, b).
 
-    Randomized contraction (Boegeholz, Brand and Todor, ICDE 2020): every node merges into the
-    member of its neighbourhood with the lowest hash. The graph shrinks by a constant factor in each
-    step however long its chains are, and a hub's edges are aggregated, never gathered.
+    Randomized contraction (Boegeholz, Brand and Todor, ICDE 2020), repeated until no edge is left:
+    every node merges into the node of lowest random rank among those it is seen to be connected
+    with. These are its neighbours and whatever the edges in the same batch add to them. The graph
+    shrinks by a constant factor in each step however long its chains are, and a hub's edges are
+    aggregated, never gathered.
     """
     edges, edge_count = _simplified(edges)
     merges = []
-    while edge_count > small_graph_edges:
-        ends = edges.select(F.explode(F.array("a", "b")).alias("node"), "a", "b")
-        rank_a, rank_b = (F.xxhash64(end, F.lit(len(merges))) for end in "ab")
-        lower_end = F.when(rank_a <= rank_b, F.col("a")).otherwise(F.col("b"))
-        merge = materialize(ends.groupBy("node").agg(F.min_by(lower_end, F.least(rank_a, rank_b)).alias("component")))
+    while edge_count:
+        # xxhash64 permutes the BIGINT values, so no two nodes share a rank.
+        ranked = edges.withColumns({f"rank_{end}": F.xxhash64(F.lit(len(merges)), end) for end in "ab"})
+        offers = ranked.mapInArrow(_lowest_in_reach, "node bigint, component bigint, rank bigint")
+        merge = stored(offers.groupBy("node").agg(F.min_by("component", "rank").alias("component")), "merges")
         merges.append(merge)
         edges, edge_count = _simplified(_relabelled(_relabelled(edges, "a", merge), "b", merge))
-    labels = edges.groupBy(F.lit(True)).applyInArrow(_label_small_graph, "node bigint, component bigint")
+    labels = merges.pop() if merges else edges.toDF("node", "component")
     for merge in reversed(merges):
         labels = _relabelled(merge, "component", labels)
-    return materialize(labels.select("node", "component"))
+    return stored(labels.select("node", "component"), "components") if merges else labels
 
 
 def _follow_few_links(links: pa.Table) -> pa.Table:

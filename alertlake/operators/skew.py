@@ -29,6 +29,11 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how:
     return rows.withColumn("join_key", key).join(keyed_summary, "join_key", how).drop("join_key")
 
 
+def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
+    """Mark narrow rows for a broadcast join if their count allows it; more than that are joined by a shuffle."""
+    return F.broadcast(rows) if count <= MAX_BROADCAST_KEYS else rows
+
+
 def narrowed(rows: DataFrame, wanted: DataFrame, wanted_count: int | None, keys: Sequence[str]) -> DataFrame:
     """Ahead of a join with `wanted`, drop rows that cannot match, if the wanted ones are known to be few."""
     if wanted_count is None or wanted_count > MAX_BROADCAST_KEYS:

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from functools import cache
 from urllib.parse import urlsplit
 
@@ -15,6 +16,8 @@ from alertlake.sources import hadoop
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -75,3 +78,29 @@ def materialize_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
     """Like `materialize`, counting the rows in the same pass."""
     total = Observation()
     return materialize(rows.observe(total, F.count("*").alias("rows"))), total.get["rows"]
+
+
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of each action as it ends, instead of at some later garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+
+
+def stored(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like `materialize`, as a compressed table in the shared folder whose readers can skip columns and rows."""
+    spark = rows.sparkSession
+    path = scratch_path(spark, purpose)
+    with short_lived_shuffles(spark):
+        rows.write.parquet(path, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def stored_and_counted(rows: DataFrame, purpose: str) -> tuple[DataFrame, int]:
+    """Like `stored`, counting the rows in the same pass."""
+    total = Observation()
+    return stored(rows.observe(total, F.count("*").alias("rows")), purpose), total.get["rows"]

@@ -47,17 +47,22 @@ def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame
     return [read_table(spark, folder, name) for name in names]
 
 
-def read_spread(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read a table for work that is costly per row, such as parsing its JSON.
+def spread(rows: DataFrame, path: str) -> DataFrame:
+    """Prepare the rows read from `path` for work that is costly per row, such as parsing their JSON.
 
     A table too small to give each core a row group is dealt out to all cores. A larger one is
     read as it lies, without a shuffle.
     """
-    rows, cores = read_table(spark, folder, name), spark.sparkContext.defaultParallelism
-    files, size = hadoop.files_and_bytes(spark, f"{folder}/{name}.parquet")
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    files, size = hadoop.files_and_bytes(rows.sparkSession, path)
     return rows.repartition(cores) if files < cores and size < cores * _SCAN_TASK_BYTES else rows
 
 
+def read_spread(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read a table and `spread` it."""
+    return spread(read_table(spark, folder, name), f"{folder}/{name}.parquet")
+
+
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int = 10_000) -> DataFrame:
     """Read a table as a stream that also yields the files which are added to it later."""
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)

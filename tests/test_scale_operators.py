@@ -73,8 +73,8 @@ def test_long_chains_are_followed_to_their_end(spark, small_graph_edges):
     assert sorted(node for (node,) in rows_of(graph.reachable(starts, links, small_graph_edges))) == sorted(expected)
 
 
-@pytest.mark.parametrize("small_graph_edges", [0, 40, 10_000])
-def test_components_of_long_chains_hubs_and_loops(spark, small_graph_edges):
+@pytest.mark.parametrize("edges_per_batch", [1, 40, 10_000])
+def test_components_of_long_chains_hubs_and_loops(spark, edges_per_batch):
     rng = random.Random(2)
     chain = rng.sample(range(120), 120)
     edges = [*zip(chain, chain[1:]), *((-5, leaf) for leaf in range(200, 300)), (400, 400), (401, 402), (402, 401)]
@@ -82,7 +82,8 @@ def test_components_of_long_chains_hubs_and_loops(spark, small_graph_edges):
     linked = {node for edge in edges for node in edge if edge[0] != edge[1]}
     groups = brute_force.components({node for edge in edges for node in edge}, edges)
 
-    result = graph.connected_components(spark.createDataFrame(edges, "a bigint, b bigint"), small_graph_edges)
+    with session_options(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(edges_per_batch)}):
+        result = graph.connected_components(spark.createDataFrame(edges, "a bigint, b bigint"))
     labels = dict(rows_of(result))
     assert labels.keys() == linked and result.count() == len(linked)
     assert all({labels[member] for member in groups[node]} == {labels[node]} <= groups[node] for node in linked)

@@ -5,13 +5,16 @@ from __future__ import annotations
 import argparse
 import json
 import logging
+import pkgutil
 import socket
 from collections.abc import Sequence
+from datetime import datetime, timezone
 from pathlib import Path
 
 from alertlake.plans import maintenance
+from alertlake.plans.context import Run
 from alertlake.plans.replay import replay_since
-from alertlake.plans.run import run_once
+from alertlake.plans.run import catch_up, run_once
 from alertlake.session import build_session
 from alertlake.settings import Settings
 from alertlake.sinks.senders import FolderSender, TcpSender
@@ -24,17 +27,21 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="alertlake", description="Archive and forward JSON alert files.")
     parser.add_argument("settings", type=Path, help="JSON or YAML file with the fields of alertlake.Settings")
     parser.add_argument("--inbox-root", default="", help="folder or URI below which the inputs' paths lie")
+    parser.add_argument("--disposer", type=pkgutil.resolve_name, metavar="MODULE:NAME", help="drains the inbox")
     target = parser.add_mutually_exclusive_group()
     target.add_argument("--receiver", dest="sender", type=TcpSender.to_address, metavar="HOST:PORT", help="send by TCP")
     target.add_argument("--outbox", dest="sender", type=FolderSender, metavar="FOLDER", help="write lines to a folder")
 
     jobs = parser.add_subparsers(dest="job", required=True)
     jobs.add_parser("run", help="take in, send, resend and close once")
+    jobs.add_parser("catch-up", help="run under the deadline until the backlog is gone")
     jobs.add_parser("poll", help="run again and again").add_argument("--seconds", type=float, default=POLL_SECONDS)
     jobs.add_parser("replay", help="send archived events again").add_argument("start", help="as 2025-01-20 08:00:00")
     jobs.add_parser("compact", help="rewrite archive and ledger with all updates folded in")
     jobs.add_parser("retag", help="apply the station codes to the archive")
     jobs.add_parser("rehash", help="bring all content hashes to the configured length")
+    jobs.add_parser("salvage", help="queue the intact alerts inside dead letters")
+    jobs.add_parser("expire", help="drop old months").add_argument("months", type=int, help="how many to retain")
     return parser
 
 
@@ -53,17 +60,19 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job. A run prints its heartbeat as JSON."""
     parser = _parser()
     options = parser.parse_args(arguments)
-    if options.job in ("run", "poll", "replay") and options.sender is None:
+    if options.job in ("run", "catch-up", "poll", "replay") and options.sender is None:
         parser.error(f"{options.job} needs --receiver or --outbox")
     logging.basicConfig()
     settings = _read_settings(options.settings)
     settings.require("archive")
     spark = build_session()
-    store, inbox = Store(spark, settings.archive), FolderInbox(spark, options.inbox_root)
+    store, inbox = Store(spark, settings.archive), FolderInbox(spark, options.inbox_root, disposer=options.disposer)
 
     match options.job:
         case "run":
             print(run_once(spark, settings, options.sender, inbox).selectExpr("to_json(struct(*))").first()[0])
+        case "catch-up":
+            catch_up(spark, settings, options.sender, inbox)
         case "poll":
             keep_running(lambda: poll_folders(inbox, settings, options.sender, options.seconds), options.seconds)
         case "replay":
@@ -75,3 +84,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
             maintenance.retag_archive(store, settings.station_codes)
         case "rehash":
             maintenance.rehash_archive(store, settings.hash_digits)
+        case "salvage":
+            maintenance.salvage_dead_letters(Run(spark, settings))
+        case "expire":
+            settings.require("inputs")
+            sightings = inbox.scan(settings.inputs).sightings
+            maintenance.expire_months(store, sightings, datetime.now(timezone.utc), options.months)

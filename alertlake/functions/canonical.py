@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 import math
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from decimal import Decimal
 from typing import Any
 
@@ -24,6 +24,9 @@ _ESCAPE = re.compile(
 _NEEDS_RESPELLING = re.compile(r"-0(?:(?<=\de-0)|\.0(?!\d))|\\[bf]")
 _STRING_OR_NUMBER = re.compile(r'"(?:[^"\\]++|\\.)*+"|(?P<number>-?\d[\d.e+-]*)')
 _LONG_ESCAPES = {r"\b": r"\u0008", r"\f": r"\u000c"}
+_SPACE = re.compile(r"[ \t\r\n]*")
+_NEXT_CONTAINER = re.compile(r"[\ufeff, \t\r\n]*(?=[\[{])")
+_CLOSERS = {list: "]", dict: "}"}
 _ENCODER = json.JSONEncoder(ensure_ascii=False, sort_keys=True, separators=(",", ":"), check_circular=False)
 
 
@@ -45,19 +48,96 @@ def _read_number(literal: str) -> int | float:
     return int(number) if abs(number) < 2**53 else int(Decimal(repr(number)))
 
 
+class _Decoder(json.JSONDecoder):
+    """Reads numbers as doubles, and values of any depth."""
+
+    def __init__(self) -> None:
+        super().__init__(parse_int=_read_number, parse_float=_read_number, parse_constant=_read_number)
+
+    def raw_decode(self, s: str, idx: int = 0) -> tuple[Any, int]:
+        try:
+            return super().raw_decode(s, idx)
+        except RecursionError:
+            return self._decode_deep(s, idx)
+
+    def _member_key(self, container: list | dict, text: str, index: int) -> tuple[str | None, int]:
+        """The key of the container's next member, if it needs one, and where the member's value begins."""
+        if isinstance(container, list):
+            return None, index
+        _skip('"', text, index)
+        key, index = self.raw_decode(text, index)
+        return key, _skip(":", text, index)
+
+    def _decode_deep(self, text: str, index: int) -> tuple[Any, int]:
+        """Keep the open containers in a list instead of on the interpreter's stack."""
+        unclosed = []
+        while True:
+            if text.startswith(("[", "{"), index):
+                value, index = [] if text[index] == "[" else {}, _skip(text[index], text, index)
+                if not text.startswith(_CLOSERS[type(value)], index):
+                    key, index = self._member_key(value, text, index)
+                    unclosed.append((value, key))
+                    continue
+                index += 1
+            else:
+                value, index = self.raw_decode(text, index)
+            while unclosed:
+                container, key = unclosed.pop()
+                if key is None:
+                    container.append(value)
+                else:
+                    container[key] = value
+                if text.startswith(",", _SPACE.match(text, index).end()):
+                    key, index = self._member_key(container, text, _skip(",", text, index))
+                    unclosed.append((container, key))
+                    break
+                value, index = container, _skip(_CLOSERS[type(container)], text, index)
+            else:
+                return value, index
+
+
+def _skip(mark: str, text: str, index: int) -> int:
+    """The position after the expected mark and the white space around it."""
+    index = _SPACE.match(text, index).end()
+    if not text.startswith(mark, index):
+        raise json.JSONDecodeError(f"Expecting {mark!r}", text, index)
+    return _SPACE.match(text, index + 1).end()
+
+
+def _without_lone_surrogates(text: str) -> str:
+    if "\\ud" in text or "\\uD" in text:
+        return _ESCAPE.sub(lambda escape: "\ufffd" if escape["lone_surrogate"] else escape[0], text)
+    return text
+
+
 def json_reader() -> Callable[[str], Any]:
     """A function that reads exactly one RFC 8259 value and raises ValueError for anything else."""
-    decoder = json.JSONDecoder(parse_int=_read_number, parse_float=_read_number, parse_constant=_read_number)
+    decoder = _Decoder()
+    return lambda text: decoder.decode(_without_lone_surrogates(text))
+
 
-    def read(text: str) -> Any:
-        if "\\ud" in text or "\\uD" in text:
-            text = _ESCAPE.sub(lambda escape: "\ufffd" if escape["lone_surrogate"] else escape[0], text)
+def object_reader() -> Callable[[str], dict]:
+    """A function that gives the members of a JSON object, and none for any other text."""
+    read = json_reader()
+
+    def members(text: str) -> dict:
         try:
-            return decoder.decode(text)
-        except RecursionError:
-            raise ValueError("value is nested too deeply") from None
+            return value if isinstance(value := read(text), dict) else {}
+        except ValueError:
+            return {}
+
+    return members
+
 
-    return read
+def leading_containers(text: str) -> Iterator[list | dict]:
+    """The complete objects and arrays that a text begins with. Commas and byte-order marks may stand before each."""
+    decoder, text, index = _Decoder(), _without_lone_surrogates(text), 0
+    while gap := _NEXT_CONTAINER.match(text, index):
+        try:
+            value, index = decoder.raw_decode(text, gap.end())
+        except ValueError:
+            return
+        yield value
 
 
 def spell_number(written: str) -> str:
@@ -73,9 +153,29 @@ def _respell(token: re.Match) -> str:
     return _ESCAPE.sub(lambda escape: _LONG_ESCAPES.get(escape[0], escape[0]), token[0])
 
 
+def _encode_deep(value: Any) -> str:
+    """What the encoder writes, without recursion. The list holds finished text and unopened containers."""
+    parts, waiting = [], [value]
+    while waiting:
+        item = waiting.pop()
+        if isinstance(item, str):
+            parts.append(item)
+            continue
+        is_list = isinstance(item, list)
+        parts.append("[" if is_list else "{")
+        waiting.append(_CLOSERS[type(item)])
+        for place, key in reversed(list(enumerate(range(len(item)) if is_list else sorted(item)))):
+            waiting.append(item[key] if type(item[key]) in _CLOSERS else _ENCODER.encode(item[key]))
+            waiting.append(("," if place else "") + ("" if is_list else f"{_ENCODER.encode(key)}:"))
+    return "".join(parts)
+
+
 def canonical_json(value: Any) -> str:
     """Write a value from `json_reader` compactly, with keys sorted by their UTF-8 bytes."""
-    text = _ENCODER.encode(value)
+    try:
+        text = _ENCODER.encode(value)
+    except RecursionError:
+        text = _encode_deep(value)
     if _NEEDS_RESPELLING.search(text):
         text = _STRING_OR_NUMBER.sub(_respell, text)
     for character in HTML_UNSAFE:

@@ -12,13 +12,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from alertlake.functions.canonical import canonical_json, json_reader, utf8_text
+from alertlake.functions.canonical import canonical_json, json_reader, leading_containers, utf8_text
+from alertlake.functions.fields import LABELLING_KEYS, excerpt
 from alertlake.functions.flatten import pack_leaves
 
 DECODE_ERROR_PREFIX = "decode/build error: "
 
 _VERDICT = pa.struct({"json_shape": pa.string(), "event_count": pa.int64(), "decode_error": pa.string()})
-_EVENT = pa.struct({"event_json": pa.string(), "flat_json": pa.string(), "decode_error": pa.string()})
+_EVENT = pa.struct(dict.fromkeys(["event_json", "excerpt", "flat_json", "decode_error"], pa.string()))
 
 
 def check_json(raw_bytes: Column | str) -> Column:
@@ -42,22 +43,27 @@ def check_json(raw_bytes: Column | str) -> Column:
     return check_files.asNondeterministic()(raw_bytes)
 
 
-def _dead_letter(error: Exception) -> tuple[str, str, str]:
-    return "{}", "{}", f"{DECODE_ERROR_PREFIX}{error}"
+def _dead_letter(error: Exception) -> tuple:
+    return "{}", "{}", "{}", f"{DECODE_ERROR_PREFIX}{error}"
 
 
-def _event(value: Any, with_flat: bool) -> tuple[str, str | None, str | None]:
+def _event(value: Any, with_flat: bool) -> tuple:
     try:
-        return canonical_json(value), pack_leaves(value) if with_flat else None, None
-    except (RecursionError, ValueError) as error:
+        return canonical_json(value), excerpt(value, LABELLING_KEYS), pack_leaves(value) if with_flat else None, None
+    except ValueError as error:
         return _dead_letter(error)
 
 
+def _events(value: Any, with_flat: bool) -> list[tuple]:
+    return [_event(item, with_flat) for item in (value if isinstance(value, list) else [value])]
+
+
 def split_events(raw_bytes: Column | str, with_flat: bool = False) -> Column:
-    """An array of (event_json, flat_json, decode_error): a top-level array's elements, else the value.
+    """An array of (event_json, excerpt, flat_json, decode_error): a top-level array's elements, else the value.
 
-    An invalid file gives a single dead letter, which has `{}` as its JSON and a decode_error. An
-    element that cannot be written gives one in its own place, and the file's other events stay.
+    The excerpt holds the fields that label the event. An invalid file gives a single dead letter,
+    which has `{}` as its JSON and a decode_error. An element that cannot be written gives one in
+    its own place, and the file's other events stay.
     """
 
     @F.arrow_udf(from_arrow_type(pa.list_(_EVENT)))
@@ -66,11 +72,23 @@ def split_events(raw_bytes: Column | str, with_flat: bool = False) -> Column:
 
         def events(raw: bytes) -> list[tuple]:
             try:
-                value = read(utf8_text(raw))
+                return _events(read(utf8_text(raw)), with_flat)
             except ValueError as error:
                 return [_dead_letter(error)]
-            return [_event(item, with_flat) for item in (value if isinstance(value, list) else [value])]
 
         return pa.array([events(raw or b"") for raw in contents.to_pylist()], pa.list_(_EVENT))
 
     return decode_files.asNondeterministic()(raw_bytes)
+
+
+def intact_events(damaged_text: Column | str) -> Column:
+    """Like `split_events`, for the complete objects and arrays with which a text begins. Nothing is repaired."""
+
+    @F.arrow_udf(from_arrow_type(pa.list_(_EVENT)))
+    def salvage_texts(texts: pa.Array) -> pa.Array:
+        def events(text: str) -> list[tuple]:
+            return [event for value in leading_containers(text) for event in _events(value, with_flat=True)]
+
+        return pa.array([events(text or "") for text in texts.to_pylist()], pa.list_(_EVENT))
+
+    return salvage_texts.asNondeterministic()(damaged_text)

@@ -1,16 +1,20 @@
 """Named top-level fields of schemaless events: level, key text, time and labels.
 
-Parse once with `parse_fields`, keep the result in a column of its own, and hand that column to
-the other functions.
+Parse once with `with_fields`, and hand its column to the other functions.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import json
+import uuid
+from collections.abc import Sequence
+from typing import Any
 
-from pyspark.sql import Column
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from alertlake.functions.canonical import object_reader
 from alertlake.functions.literals import constant_array, look_up
 from alertlake.functions.paths import source_type
 from alertlake.functions.text import null_if_blank, trim
@@ -19,6 +23,7 @@ from alertlake.functions.times import parse_event_time
 # The keys that producers use for each purpose, in order of precedence.
 TEXT_KEYS = ("detail", "description")
 LEVEL_KEYS = ("status", "level", "severity")
+LABELLING_KEYS = TEXT_KEYS + LEVEL_KEYS
 TIME_KEYS = (
     "time",
     "timestamp",
@@ -36,20 +41,54 @@ CRITICAL_WORDS = ("error", "critical", "2", "3", "4", "5")
 WARNING_WORDS = ("warn", "warning", "1")
 
 _END_OF_YEAR_9999 = 253_402_300_800
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": str(2**31 - 1)}
 
+# Spark's parser stops after the first value. Reaching this key, which no text holds, proves that nothing followed.
+_END_MARK = f"end_{uuid.uuid4().hex}"
 
-def parse_fields(event_json: Column | str, keys: Iterable[str]) -> Column:
-    """A struct with one VARIANT per key; the rest of the event is skipped, not built.
 
-    A field is SQL null if the key is absent or the text is no JSON object. A JSON null is not.
-    Spark's parser also gives up on an event nested over 1,000 deep or with a key over 50,000 characters.
+def _struct_of(keys: Sequence[str]) -> str:
+    members = ", ".join(f"`{key}`: variant" for key in (*keys, _END_MARK))
+    return f"struct<{members}>"
+
+
+def excerpt(event: Any, keys: Sequence[str]) -> str:
+    """A parsed event's members with these keys, as JSON without nesting: containers among them are emptied."""
+    members = {key: event[key] for key in keys if key in event} if isinstance(event, dict) else {}
+    return json.dumps({key: {} if isinstance(value, dict | list) else value for key, value in members.items()})
+
+
+def parse_excerpt(excerpt_json: Column | str, keys: Sequence[str]) -> Column:
+    """A struct with one VARIANT per key. A field is SQL null if the key is absent; a JSON null is not."""
+    return F.from_json(excerpt_json, _struct_of(keys), _STRICT_JSON)
+
+
+def parse_fields(event_json: Column | str, keys: Sequence[str]) -> Column:
+    """Like `parse_excerpt` for any text; the rest of the event is skipped, not built.
+
+    Null if Spark's parser does not take the text for one JSON object. Besides invalid texts, it rejects
+    those nested over 1,000 deep or with a very long key or number.
     """
-    members = ", ".join(f"`{key}`: variant" for key in keys)
-    # Spark's parser stops after the first value. Inside an envelope, trailing text is an error.
-    envelope = F.concat(F.lit('[{"event":'), event_json, F.lit("}]"))
-    parsed = F.from_json(envelope, f"array<struct<event: struct<{members}>>>", _STRICT_JSON)
-    return F.get(parsed, 0)["event"]
+    envelope = F.concat(F.lit("["), event_json, F.lit(f',{{"{_END_MARK}":0}}]'))
+    parsed = F.from_json(envelope, f"array<{_struct_of(keys)}>", _STRICT_JSON)
+    whole = F.filter(F.array(parsed), lambda items: (F.size(items) == 2) & F.get(items, 1)[_END_MARK].isNotNull())
+    return F.get(F.get(whole, 0), 0)
+
+
+def with_fields(events: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add `fields`, a struct with one VARIANT per key, from an event_json of any size and depth.
+
+    Only the texts that Spark's parser rejects are read in Python. Those that are no JSON object have no fields.
+    """
+
+    @F.arrow_udf("string")
+    def excerpts(texts: pa.Array) -> pa.Array:
+        members = object_reader()
+        return pa.array([text and excerpt(members(text), keys) for text in texts.to_pylist()], pa.string())
+
+    second_reading = parse_excerpt(excerpts(F.when(F.col("fields").isNull(), F.col("event_json"))), keys)
+    parsed = events.withColumn("fields", parse_fields("event_json", keys))
+    return parsed.withColumn("fields", F.coalesce("fields", second_reading))
 
 
 def as_string(value: Column) -> Column:
@@ -126,8 +165,18 @@ def find_event_time(fields: Column) -> Column:
     return F.get(F.filter(readings, lambda r: r["event_time"].isNotNull() | r["is_unix_time"]), 0)
 
 
-def string_members(value: Column) -> Column:
-    """The string-valued members of a JSON object as a map; empty for any other VARIANT."""
-    members = F.transform_values(value.try_cast("map<string, variant>"), lambda _, v: as_string(v))
-    strings = F.map_filter(members, lambda _, text: text.isNotNull())
-    return F.coalesce(strings, F.create_map().cast("map<string, string>"))
+def own_labels(event_json: Column) -> Column:
+    """The string-valued members of the event's top-level object `labels`, as a map; empty without one."""
+
+    @F.arrow_udf("map<string, string>")
+    def read_labels(texts: pa.Array) -> pa.Array:
+        members = object_reader()
+
+        def strings(labels: Any) -> list[tuple[str, str]]:
+            return [pair for pair in labels.items() if isinstance(pair[1], str)] if isinstance(labels, dict) else []
+
+        found = [strings(text and members(text).get("labels")) for text in texts.to_pylist()]
+        return pa.array(found, pa.map_(pa.string(), pa.string()))
+
+    # Python sees only the events that spell the key, or that escape a letter and so might.
+    return read_labels(F.when(event_json.rlike(r'"labels"|\\u00[67]'), event_json))

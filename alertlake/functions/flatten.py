@@ -12,6 +12,7 @@ from typing import Any
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from alertlake.functions.canonical import canonical_json, json_reader, spell_number
 
@@ -20,6 +21,7 @@ MAX_KEYS = 5000
 
 _LEAF_FIELDS = ("flat_key", "value_type", "flat_value")
 _LEAVES = "leaves array<struct<flat_key: string, value_type: string, flat_value: string>>, keys_dropped int"
+_PACKED = pa.struct({"flat_json": pa.string(), "key_count": pa.int32()})
 _TYPE_NAMES = {str: "string", int: "number", float: "number", bool: "boolean", type(None): "null"}
 
 
@@ -66,24 +68,30 @@ def pack_leaves(event: Any) -> str:
     return canonical_json(_flatten(event, MAX_DEPTH, MAX_KEYS)[0])
 
 
-def flat_json(event_json: Column | str) -> Column:
-    """The event's leaves as one canonical JSON object; null if the text is no valid JSON."""
+def packed_leaves(event_json: Column | str) -> Column:
+    """A struct of the event's leaves as canonical `flat_json` and their `key_count`; null and 0 for invalid JSON."""
 
-    @F.arrow_udf("string")
+    @F.arrow_udf(from_arrow_type(_PACKED))
     def pack_events(texts: pa.Array) -> pa.Array:
         read = json_reader()
 
-        def pack(text: str | None) -> str | None:
+        def pack(text: str) -> tuple[str | None, int]:
             try:
-                return None if text is None else pack_leaves(read(text))
+                leaves, _ = _flatten(read(text), MAX_DEPTH, MAX_KEYS)
             except ValueError:
-                return None
+                return None, 0
+            return canonical_json(leaves), len(leaves)
 
-        return pa.array([pack(text) for text in texts.to_pylist()], pa.string())
+        return pa.array([pack(text) if text else (None, 0) for text in texts.to_pylist()], _PACKED)
 
     return pack_events.asNondeterministic()(event_json)
 
 
+def flat_json(event_json: Column | str) -> Column:
+    """The event's leaves as one canonical JSON object; null if the text is no valid JSON."""
+    return packed_leaves(event_json)["flat_json"]
+
+
 def _leaf_text(value: Any) -> str | None:
     return value if value is None or type(value) is str else spell_number(repr(value).lower())
 

@@ -90,3 +90,9 @@ def glob_regex(pattern: str | None) -> str | None:
         start = re.escape(folder) + ("" if "/" in pattern else "(?:.*/)?")
     rest = _plain_glob_regex(pattern)
     return None if rest is None else rf"(?s)\A{start}{rest}\z"
+
+
+def folders_regex(plain_pattern: str) -> str:
+    """A regular expression, without anchors, for the folders on the way to the matches of a pattern without `**`."""
+    ends = (index + 1 for index, character in enumerate(plain_pattern) if character == "/")
+    return "|".join(filter(None, (_plain_glob_regex(plain_pattern[:end]) for end in ends)))

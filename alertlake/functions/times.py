@@ -72,16 +72,19 @@ def rfc3339(time: Column | str) -> Column:
     return F.concat(F.translate(_utc_wall_clock(time).cast("string"), " ", "T"), F.lit("Z"))
 
 
-def _parse(text: Column, local_shape: str) -> Column:
-    """Spark's cast accepts far more than is wanted, so the shape is checked first."""
+def parse_zoned_time(text: Column) -> Column:
+    """An RFC 3339 time; else null. Spark's cast accepts far more than is wanted, so the shape is checked first."""
     # The offset is applied by hand because RFC 3339 allows larger ones than Spark does.
     as_utc = F.concat(F.regexp_extract(text, _RFC_3339, 1), F.lit("Z")).try_cast("timestamp")
     offset = F.when(text.endswith("Z"), "00:00").otherwise(F.right(text, F.lit(6)))
     offset_minutes = offset.try_cast("interval hour to minute").cast("long")
-    zoned = F.timestamp_micros(F.unix_micros(as_utc) - offset_minutes * micros(MINUTE))
+    return F.when(text.rlike(_RFC_3339), F.timestamp_micros(F.unix_micros(as_utc) - offset_minutes * micros(MINUTE)))
+
+
+def _parse(text: Column, local_shape: str) -> Column:
     dashed = F.replace(text, F.lit("/"), F.lit("-"))
     local = F.concat(dashed, F.lit(f" {LOCAL_ZONE}")).try_cast("timestamp")
-    return F.when(text.rlike(local_shape), local).when(text.rlike(_RFC_3339), zoned)
+    return F.when(text.rlike(local_shape), local).otherwise(parse_zoned_time(text))
 
 
 def parse_event_time(text: Column) -> Column:

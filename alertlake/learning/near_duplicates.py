@@ -1,19 +1,17 @@
 """Name one near-duplicate partner for each alert text that has any, by Jaccard similarity of words.
 
-Two texts are partners if they share a large enough subset of their words. So each text offers the
-subsets it can reach by dropping a few words, and is matched with just the shortest text offering
-the same one. That settles a family of near copies, however large, without pairing its members.
-
-A short text offers all its subsets, so among short texts no partner is missed. A long one only drops
-its rarest words, and is also tried against one text of each of its MinHash bands. If that leaves it
-open, it is compared with the texts that share both a band and one of its rarest words, as every
-partner does (prefix filtering, Xiao et al., WWW 2008). The word keeps apart texts made from one
-template, and the band those that share a word by chance.
+Partners share one of their rarest words (prefix filtering, Xiao et al., WWW 2008), so those words are the
+first buckets. Every text is tried against the shortest one in each of its buckets, which settles a
+family of near copies, however large, without pairing its members. Where few texts of a bucket are then
+still open, they are compared with all its texts. A bucket with more is split by MinHash bands, and its
+parts go into the next round, so the comparisons per text and bucket stay bounded.
 """
 
 from __future__ import annotations
 
 from fractions import Fraction
+from functools import reduce
+from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,11 +19,16 @@ from pyspark.sql import functions as F
 from alertlake.operators.skew import join_summary
 from alertlake.session import materialize
 
-MAX_SUBSETS = 128
+MAX_OPEN_TEXTS = 32
 
-# Two texts with a similarity of 0.8 agree in one of these bands 99.98% of the time.
-_BANDS = 12
-_HASHES_PER_BAND = 3
+# Two texts with a similarity of 0.8 stay together in one of these bands 99.7% of the time.
+_BANDS = 32
+_HASHES_PER_BAND = 8
+
+# Texts that this many splits have not parted are very alike, and are compared however many they are.
+_MAX_SPLITS = 3
+
+_BITMAP_WORDS = 4
 
 # Spark's size estimates don't know how many rows an explode makes, so those joins name their strategy.
 _NO_BROADCAST = "merge"
@@ -36,118 +39,71 @@ def _is_similar(shared: Column, size: Column, other_size: Column, threshold: Fra
     return shared.cast("long") * threshold.denominator >= in_either.cast("long") * threshold.numerator
 
 
-def _profiles(texts: DataFrame, threshold: Fraction) -> DataFrame:
-    """Describe each text that could have a partner.
+def _could_match(one: str, other: str, threshold: Fraction) -> Column:
+    """False if two texts' bitmaps prove them too different: each differing bit is a word that only one has."""
+    a, b = F.col(one), F.col(other)
+    differing = reduce(add, (F.bit_count(a["bitmap"][i].bitwiseXOR(b["bitmap"][i])) for i in range(_BITMAP_WORDS)))
+    shared = F.floor((a["common_words"] + b["common_words"] - differing) / 2)
+    return (a["content_hash"] != b["content_hash"]) & _is_similar(shared, a["size"], b["size"], threshold)
 
-    `size` is its number of words and `common` the hashes of those that other texts have too, rarest
-    first. A partner may lack `spare` of these. It `is_short` if all ways to drop them can be listed.
-    """
+
+def _profiles(texts: DataFrame) -> DataFrame:
+    """Each `text` in brief, and the hashes of its words that are `common` with other texts, rarest first."""
     uses = texts.select("content_hash", F.size("words").alias("size"), F.explode("words").alias("word"))
     uses = uses.withColumn("word", F.xxhash64("word"))
     frequencies = uses.groupBy("word").count().where("count > 1")
+    bit, cell = F.expr("shiftleft(1L, int(word & 63))"), F.pmod(F.shiftright("word", 6), F.lit(_BITMAP_WORDS))
     ranked = (
         join_summary(uses, frequencies, ["word"])
         .groupBy("content_hash", "size")
-        .agg(F.sort_array(F.collect_list(F.struct("count", "word")))["word"].alias("common"))
-    )
-    must_share = F.ceil(F.col("size").cast("long") * threshold.numerator / threshold.denominator)
-    common, spare = F.size("common").cast("long"), F.col("spare")
-    subsets = F.when(spare == 0, 1).when(spare == 1, 1 + common).when(spare == 2, 1 + common * (common + 1) / 2)
-    viable = ranked.withColumn("spare", (common - must_share).cast("int")).where(spare >= 0)
-    return viable.withColumn("is_short", F.coalesce(subsets <= MAX_SUBSETS, F.lit(False)))
-
-
-def _fingerprint(word_hashes: Column) -> Column:
-    return F.aggregate(word_hashes, F.lit(0).cast("long"), lambda total, word: total.bitwiseXOR(word))
-
-
-def _offers(profiles: DataFrame) -> DataFrame:
-    """One row per text and `subset`, as a fingerprint, with the subset's size as `shared`."""
-    common, spare = F.col("common"), F.col("spare")
-    singles = F.transform(common, lambda word: F.array(word))
-    doubles = F.flatten(
-        F.transform(common, lambda word, i: F.transform(F.slice(common, 1, i), lambda other: F.array(word, other)))
-    )
-    nothing = F.array(F.slice(common, 1, 0))
-    droppable = (
-        F.when(F.col("is_short") & (spare == 1), F.concat(nothing, singles))
-        .when(F.col("is_short") & (spare == 2), F.concat(nothing, singles, doubles))
-        .otherwise(
-            F.transform(F.sequence(F.lit(0), F.least(spare, F.lit(MAX_SUBSETS))), lambda n: F.slice(common, 1, n))
-        )
-    )
-    return (
-        profiles.withColumns({"whole": _fingerprint(common), "common_words": F.size(common)})
-        .withColumn("dropped", F.explode(droppable))
-        .select(
-            "content_hash",
-            "size",
-            F.col("whole").bitwiseXOR(_fingerprint(F.col("dropped"))).alias("subset"),
-            (F.col("common_words") - F.size("dropped")).alias("shared"),
+        .agg(
+            F.sort_array(F.collect_list(F.struct("count", "word")))["word"].alias("common"),
+            F.count("*").alias("common_words"),
+            F.array(*(F.bit_xor(F.when(cell == i, bit).otherwise(0)) for i in range(_BITMAP_WORDS))).alias("bitmap"),
         )
     )
+    return ranked.select(F.struct("size", "content_hash", "common_words", "bitmap").alias("text"), "common")
 
 
-def _pairs_by_subset(profiles: DataFrame, threshold: Fraction) -> DataFrame:
-    """One partner for each text that shares a large enough subset with another."""
-    offers = _offers(profiles)
-    shortest = offers.groupBy("subset").agg(
-        F.min(F.struct("size", "content_hash")).alias("partner"), F.count("*").alias("offers")
-    )
-    both_ways = F.stack(F.lit(2), "content_hash", "partner.content_hash", "partner.content_hash", "content_hash")
-    return (
-        join_summary(offers, shortest.where("offers > 1").hint(_NO_BROADCAST), ["subset"])
-        .where("content_hash != partner.content_hash")
-        .where(_is_similar(F.col("shared"), F.col("size"), F.col("partner.size"), threshold))
-        .select(both_ways.alias("content_hash", "partner_hash"))
-        .groupBy("content_hash")
-        .agg(F.min("partner_hash").alias("partner_hash"))
-    )
-
-
-def _band_signature(band: Column) -> Column:
-    def min_hash(seed: int) -> Column:
-        return F.array_min(F.transform("common", lambda word: F.xxhash64(band, F.lit(seed), word)))
-
-    return F.xxhash64(*map(min_hash, range(_HASHES_PER_BAND)))
-
+def _first_buckets(profiles: DataFrame, threshold: Fraction) -> DataFrame:
+    """One row for each word that could be the first a text shares with a partner; `rest` counts from there on."""
+    words = profiles.select("text", F.posexplode("common").alias("position", "bucket"))
+    members = words.select("bucket", "text", (F.col("text.common_words") - F.col("position")).alias("rest"))
+    return members.where(_is_similar(F.col("rest"), F.col("text.size"), F.col("rest"), threshold))
 
-def _with_bands(profiles: DataFrame) -> DataFrame:
-    return profiles.withColumn("band", F.explode(F.transform(F.sequence(F.lit(1), F.lit(_BANDS)), _band_signature)))
 
+def _split(members: DataFrame, profiles: DataFrame, split_no: int) -> DataFrame:
+    """Put each member into one part of its bucket for each of its bands."""
 
-def _pairs_by_band(profiles: DataFrame) -> DataFrame:
-    """Candidates for the long texts: the first text of each of their bands."""
-    banded = _with_bands(profiles.where("not is_short")).select("content_hash", "band")
-    firsts = banded.groupBy("band").agg(F.min("content_hash").alias("partner_hash"))
-    pairs = join_summary(banded, firsts.hint(_NO_BROADCAST), ["band"]).where("content_hash != partner_hash")
-    return pairs.select("content_hash", "partner_hash").distinct()
+    def band_signature(band: Column) -> Column:
+        def min_hash(seed: int) -> Column:
+            return F.array_min(F.transform("common", lambda word: F.xxhash64(band + seed, word)))
 
+        return F.xxhash64(*map(min_hash, range(_HASHES_PER_BAND)))
 
-def _buckets(profiles: DataFrame) -> DataFrame:
-    """One row per text, band and one of its `spare` + 1 rarest words; `rest` counts its words from that one on."""
-    rarest = F.posexplode(F.slice("common", 1, F.col("spare") + 1)).alias("position", "word")
+    first, last = (F.lit((split_no * _BANDS + band) * _HASHES_PER_BAND) for band in (0, _BANDS - 1))
+    bands = F.transform(F.sequence(first, last, F.lit(_HASHES_PER_BAND)), band_signature)
+    content_hash = F.col("text.content_hash").alias("content_hash")
+    places = members.groupBy(content_hash).agg(F.collect_list(F.struct("bucket", "rest")).alias("places"))
     return (
-        _with_bands(profiles.withColumn("rest", F.size("common")))
-        .select("content_hash", "size", "is_short", "band", "rest", rarest)
-        .withColumns({"bucket": F.xxhash64("band", "word"), "rest": F.col("rest") - F.col("position")})
+        profiles.withColumn("content_hash", content_hash)
+        .join(places, "content_hash")
+        .select("text", "places", F.explode(bands).alias("band"))
+        .select("text", "band", F.inline("places"))
+        .select(F.xxhash64("bucket", "band").alias("bucket"), "text", "rest")
     )
 
 
-def _pairs_by_bucket(profiles: DataFrame, settled: DataFrame, threshold: Fraction) -> DataFrame:
-    """Candidates for the texts not yet settled. Two short partners are, so every pair here has a long text."""
-    shortest_long = profiles.where("not is_short").agg(F.min("size")).scalar()
-    in_reach = profiles.where(F.col("size") >= F.floor(shortest_long * float(threshold)))
-    kinds = F.when(F.col("is_short"), F.lit([False])).otherwise(F.lit([False, True]))
-    probes = _buckets(in_reach.join(settled, "content_hash", "left_anti")).withColumn("is_short", F.explode(kinds))
-    index = _buckets(in_reach).select("bucket", "is_short", F.struct("content_hash", "size", "rest").alias("partner"))
-    return (
-        probes.join(index.hint(_NO_BROADCAST), ["bucket", "is_short"])
-        .where("content_hash != partner.content_hash")
-        .where(_is_similar(F.least("rest", "partner.rest"), F.col("size"), F.col("partner.size"), threshold))
-        .select("content_hash", F.col("partner.content_hash").alias("partner_hash"))
-        .distinct()
-    )
+def _with_shortest(members: DataFrame, threshold: Fraction) -> DataFrame:
+    """Add each bucket's `shortest` text, and drop the members that have too few words left even for that one."""
+    buckets = members.groupBy("bucket").agg(F.min("text").alias("shortest"), F.count("*").alias("texts"))
+    paired = join_summary(members, buckets.where("texts > 1").drop("texts").hint(_NO_BROADCAST), ["bucket"])
+    return paired.where(_is_similar(F.col("rest"), F.col("text.size"), F.col("shortest.size"), threshold))
+
+
+def _candidates(meetings: DataFrame, other: str, threshold: Fraction) -> DataFrame:
+    possible = meetings.where(_could_match("text", other, threshold))
+    return possible.select("text.content_hash", F.col(other)["content_hash"].alias("partner_hash")).distinct()
 
 
 def _best_true_partners(candidates: DataFrame, words: DataFrame, threshold: Fraction) -> DataFrame:
@@ -165,12 +121,33 @@ def _best_true_partners(candidates: DataFrame, words: DataFrame, threshold: Frac
     )
 
 
+def _open(members: DataFrame, settled: list[DataFrame]) -> DataFrame:
+    if not settled:
+        return members
+    hashes = reduce(DataFrame.union, settled).select(F.col("content_hash").alias("settled_hash"))
+    return members.join(hashes, F.col("text.content_hash") == F.col("settled_hash"), "left_anti")
+
+
 def find_partners(texts: DataFrame, min_similarity: float = 0.8) -> DataFrame:
     """One (content_hash, partner_hash, similarity) for each hash whose `normalized` text has a partner."""
     threshold = Fraction(min_similarity).limit_denominator(10_000)
     distinct = materialize(texts.select("content_hash", "normalized").distinct()).where(F.col("normalized") != "")
     words = distinct.select("content_hash", F.array_distinct(F.split("normalized", " ")).alias("words"))
-    profiles = materialize(_profiles(words, threshold))
-    few_per_text = _pairs_by_subset(profiles, threshold).union(_pairs_by_band(profiles))
-    settled = materialize(_best_true_partners(few_per_text, words, threshold))
-    return settled.union(_best_true_partners(_pairs_by_bucket(profiles, settled, threshold), words, threshold))
+    profiles, settled = materialize(_profiles(words)), []
+
+    def settle(meetings: DataFrame, other: str) -> None:
+        settled.append(materialize(_best_true_partners(_candidates(meetings, other, threshold), words, threshold)))
+
+    members = _first_buckets(profiles, threshold)
+    for split_no in range(_MAX_SPLITS + 1):
+        members = materialize(_with_shortest(members, threshold))
+        settle(_open(members, settled), "shortest")
+        seekers = _open(members, settled)
+        is_crowded = (F.count("*") > MAX_OPEN_TEXTS) & F.lit(split_no < _MAX_SPLITS)
+        buckets = materialize(seekers.groupBy("bucket").agg(is_crowded.alias("is_crowded")))
+        others = members.select("bucket", F.col("text").alias("other")).hint(_NO_BROADCAST)
+        settle(join_summary(seekers, buckets.where("not is_crowded"), ["bucket"]).join(others, "bucket"), "other")
+        if buckets.where("is_crowded").isEmpty():
+            break
+        members = _split(join_summary(members, buckets.where("is_crowded"), ["bucket"]), profiles, split_no)
+    return reduce(DataFrame.union, settled)

@@ -2,38 +2,60 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timezone
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from alertlake.sinks.senders import Message, Sender, try_send
 
+# When lines carry the time of sending, so many share one reading of the clock.
+_LINES_PER_STAMP = 1000
 
-def send(lines: DataFrame, sender: Sender, position: Column | None = None) -> DataFrame:
-    """Hand each row's syslog_line to the sender, adding `refusal`: the reason, or null if accepted.
+_OUTCOME = pa.struct({"refusal": pa.string(), "tried_at": pa.timestamp("us", "UTC")})
 
+
+def _send_now(sender: Sender, messages: list[Message]) -> list[tuple[str | None, datetime]]:
+    now = datetime.now(timezone.utc)
+    stamp = f"{now:%Y-%m-%dT%H:%M:%S.%f}".rstrip("0").rstrip(".")
+
+    def stamped(message: Message) -> Message:
+        priority, _, rest = message.line.split(" ", 2)
+        return message._replace(line=f"{priority} {stamp}Z {rest}")
+
+    return [(refusal, now) for refusal in try_send(sender, list(map(stamped, messages)))]
+
+
+def send(lines: DataFrame, sender: Sender, at: datetime | None, position: Column | None = None) -> DataFrame:
+    """Hand each row's syslog_line to the sender, adding tried_at and `refusal`: the reason, or null if accepted.
+
+    Unless the time is fixed by `at`, the sender gets each line with the time of sending in its header.
     Every evaluation of the result sends. Write it once, and read the outcomes from what was written.
     """
 
-    @F.arrow_udf("string")
+    @F.arrow_udf(from_arrow_type(_OUTCOME))
     def send_lines(texts: pa.Array, event_sizes: pa.Array, positions: pa.Array) -> pa.Array:
         messages = list(map(Message, texts.to_pylist(), event_sizes.to_pylist(), positions.to_pylist()))
-        return pa.array(try_send(sender, messages), pa.string())
+        if at:
+            return pa.array([(refusal, None) for refusal in try_send(sender, messages)], _OUTCOME)
+        groups = (messages[start : start + _LINES_PER_STAMP] for start in range(0, len(messages), _LINES_PER_STAMP))
+        return pa.array([outcome for group in groups for outcome in _send_now(sender, group)], _OUTCOME)
 
-    refusal = send_lines.asNondeterministic()("syslog_line", "event_bytes", F.lit(position).cast("string"))
-    return lines.withColumn("refusal", refusal)
+    outcome = send_lines.asNondeterministic()("syslog_line", "event_bytes", F.lit(position).cast("string"))
+    columns = {"refusal": F.col("outcome.refusal"), "tried_at": F.lit(at) if at else F.col("outcome.tried_at")}
+    return lines.withColumn("outcome", outcome).withColumns(columns).drop("outcome")
 
 
-def with_outcome(sent: DataFrame, sent_at: datetime) -> DataFrame:
+def with_outcome(sent: DataFrame) -> DataFrame:
     """Set sent_syslog, send_error and sent_at from the result of `send`. A refusal keeps the old sent_at."""
     accepted = F.col("refusal").isNull()
     return sent.withColumns(
         {
             "sent_syslog": accepted,
             "send_error": F.coalesce("refusal", F.lit("")),
-            "sent_at": F.when(accepted, F.lit(sent_at)).otherwise(F.col("sent_at")),
+            "sent_at": F.when(accepted, F.col("tried_at")).otherwise(F.col("sent_at")),
         }
     )
 

@@ -23,14 +23,14 @@ def alerts(events: DataFrame) -> DataFrame:
 
 def with_key_text(events: DataFrame) -> DataFrame:
     """Add key_text, the text that identifies the alert."""
-    parsed = events.withColumn("fields", fields.parse_fields("event_json", fields.TEXT_KEYS))
+    parsed = fields.with_fields(events, fields.TEXT_KEYS)
     return parsed.withColumn("key_text", fields.key_text(F.col("fields"), "event_json")).drop("fields")
 
 
 def with_event_time(events: DataFrame) -> DataFrame:
     """Add event_time, when the alert happened by its own account, and the time_key that says so."""
     return (
-        events.withColumn("fields", fields.parse_fields("event_json", fields.TIME_KEYS))
+        fields.with_fields(events, fields.TIME_KEYS)
         .withColumn("found", fields.find_event_time(F.col("fields")))
         .select(*events.columns, "found.time_key", "found.event_time")
     )

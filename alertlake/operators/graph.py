@@ -12,9 +12,6 @@ from pyspark.sql import functions as F
 from alertlake.operators.skew import join_summary
 from alertlake.session import materialize, materialize_and_count, shuffle_partitions, stored, stored_and_counted
 
-# Once a graph has shrunk to this many edges, a few megabytes, one task finishes faster than further shuffles.
-SMALL_GRAPH_EDGES = 200_000
-
 # A node's outgoing edges are cut into parts of this many, so that no task gets all those of a hub.
 EDGES_PER_PART = 20_000
 
@@ -69,35 +66,24 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return stored(labels.select("node", "component"), "components") if merges else labels
 
 
-def _follow_few_links(links: pa.Table) -> pa.Table:
-    """The nodes reached from the links that come from nowhere."""
-    pairs = list(zip(links["node"].to_pylist(), links["next"].to_pylist()))
-    successor, reached = dict(pairs), set()
-    for node in (start for source, start in pairs if source is None):
-        while node is not None and node not in reached:
-            reached.add(node)
-            node = successor.get(node)
-    return pa.table({"node": pa.array(sorted(reached), pa.int64())})
-
-
-def reachable(starts: DataFrame, links: DataFrame, small_graph_edges: int = SMALL_GRAPH_EDGES) -> DataFrame:
+def reachable(starts: DataFrame, links: DataFrame) -> DataFrame:
     """Every `node` on the chains from `starts`, given at most one BIGINT link (node, next) per node.
 
     Pointer doubling: each pass doubles both the length of the links and the known part of each chain.
+    Both are kept in one table, in which a known node is a row without a next.
     """
-    known, known_count = materialize_and_count(starts.select("node").distinct())
-    links, link_count = materialize_and_count(links.select("node", "next"))
-    while known_count + link_count > small_graph_edges:
-        known, count = materialize_and_count(known.union(links.join(known, "node").select("next")).distinct())
-        if count == known_count:
+    no_next = F.lit(None).cast("bigint").alias("next")
+    state, known_count = starts.select("node", no_next).distinct().unionByName(links), -1
+    while True:
+        sizes = Observation()
+        state = materialize(state.observe(sizes, F.count("*").alias("rows"), F.count("next").alias("links")))
+        known, links = state.where("next is null").select("node"), state.where("next is not null")
+        known_before, known_count = known_count, sizes.get["rows"] - sizes.get["links"]
+        if not sizes.get["links"] or known_count == known_before:
             return known
-        known_count = count
-        # Chains run into one another, so ever fewer nodes are the end of a link, and only those can be reached.
-        in_question = links.join(known.union(links.select("next")).distinct(), "node", "left_semi")
-        doubled = in_question.join(links.toDF("next", "after_next"), "next").select("node", "after_next")
-        links, link_count = materialize_and_count(doubled.toDF("node", "next"))
-    with_starts = links.union(known.select(F.lit(None), "node"))
-    return materialize(with_starts.groupBy(F.lit(True)).applyInArrow(_follow_few_links, "node bigint"))
+        known = known.union(links.join(known, "node").select("next")).distinct()
+        doubled = links.join(links.toDF("next", "after_next"), "next").select("node", "after_next")
+        state = known.select("node", no_next).union(doubled).hint("rebalance")
 
 
 def _edge_shares(edges: DataFrame, edges_per_part: int) -> DataFrame:

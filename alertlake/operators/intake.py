@@ -31,19 +31,20 @@ def with_digest(sightings: DataFrame, keep_unreadable: bool = False) -> DataFram
     return files.withColumn("file_sha256", F.coalesce(F.sha2("raw_bytes", 256), F.lit("")))
 
 
-def file_versions(sightings: DataFrame, keep_unreadable: bool = False) -> DataFrame:
-    """One row per distinct path and content, with first_seen_at, modified_at and raw_bytes."""
-    return (
-        with_digest(sightings, keep_unreadable)
-        .groupBy(*FILE_KEY)
-        .agg(
-            F.min("seen_at").alias("first_seen_at"),
-            F.min("modified_at").alias("modified_at"),
-            F.any_value("raw_bytes").alias("raw_bytes"),
-        )
+def once_each(files: DataFrame) -> DataFrame:
+    """Reduce rows from `with_digest` to one per path and content, with first_seen_at, modified_at and raw_bytes."""
+    return files.groupBy(*FILE_KEY).agg(
+        F.min("seen_at").alias("first_seen_at"),
+        F.min("modified_at").alias("modified_at"),
+        F.any_value("raw_bytes").alias("raw_bytes"),
     )
 
 
+def file_versions(sightings: DataFrame, keep_unreadable: bool = False) -> DataFrame:
+    """One row per distinct path and content that was sighted."""
+    return once_each(with_digest(sightings, keep_unreadable))
+
+
 def not_among(versions: DataFrame, known_files: DataFrame) -> DataFrame:
     """The versions still to take in. Known bytes at another path are new, like other bytes at a known one."""
     return versions.join(known_files.select(*FILE_KEY).distinct(), FILE_KEY, "left_anti")
@@ -66,7 +67,7 @@ def validate(files: DataFrame) -> DataFrame:
 
 
 def decode(files: DataFrame, with_flat: bool = False) -> DataFrame:
-    """One row per event, with its file's columns, event_index, event_json, flat_json and decode_error.
+    """One row per event, with its file's columns, event_index, event_json, excerpt, flat_json and decode_error.
 
     Dead letters have a decode_error. Only one that stands for a whole file keeps raw_bytes, since
     copying a file to each of its events would grow with the square of its size.
@@ -80,13 +81,19 @@ def decode(files: DataFrame, with_flat: bool = False) -> DataFrame:
     )
 
 
+def dead_letters(validated_files: DataFrame) -> DataFrame:
+    """The rows that `decode` gives for the invalid files among those from `validate`, without parsing them again."""
+    nothing = dict.fromkeys(["event_json", "excerpt", "flat_json"], F.lit("{}"))
+    return validated_files.where("decode_error is not null").withColumns({"event_index": F.lit(0), **nothing})
+
+
 def valid_events(files: DataFrame) -> DataFrame:
     """Like `decode`, without the dead letters."""
     return decode(files).where("decode_error is null")
 
 
 def enrich(events: DataFrame, station_codes: Sequence[str | None] = (), hash_digits: int = HASH_DIGITS) -> DataFrame:
-    """Add what labels and groups an event, given its source_path, event_json and decode_error.
+    """Add what labels and groups an event to rows from `decode`.
 
     That is source_type, key_text with text_source, normalized, content_hash, cccc, and
     alert_level with level_source. A dead letter's level is 'unknown', and its normalized text,
@@ -94,7 +101,7 @@ def enrich(events: DataFrame, station_codes: Sequence[str | None] = (), hash_dig
     """
     parsed, alive = F.col("fields"), F.col("decode_error").isNull()
     return (
-        events.withColumn("fields", fields.parse_fields("event_json", fields.TEXT_KEYS + fields.LEVEL_KEYS))
+        events.withColumn("fields", fields.parse_excerpt("excerpt", fields.LABELLING_KEYS))
         .withColumns(
             {
                 "source_type": source_type("source_path"),
@@ -111,5 +118,5 @@ def enrich(events: DataFrame, station_codes: Sequence[str | None] = (), hash_dig
                 "cccc": F.when(alive, station_tag(F.col("key_text"), station_codes)).otherwise(""),
             }
         )
-        .drop("fields")
+        .drop("fields", "excerpt")
     )

@@ -1,12 +1,13 @@
-"""The life of a source file: complete once all its events are sent, closed once it may go."""
+"""The life of a source file: complete once all its events are sent, closed once it has left the inbox."""
 
 from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from alertlake.operators.disposal import DONE, MISSING
 from alertlake.operators.intake import FILE_KEY, latest_sightings
 from alertlake.operators.skew import join_summary
 
@@ -40,28 +41,44 @@ def complete(files: DataFrame, events: DataFrame) -> DataFrame:
     return with_completion(files, events).where("is_complete").select(*files.columns)
 
 
-def mark_sent(entries: DataFrame) -> DataFrame:
-    """Mark ledger rows as fully sent. Those that weren't lose their last error."""
-    last_error = F.when(F.col("all_sent"), F.col("last_error")).otherwise("")
-    return entries.withColumns({"all_sent": F.lit(True), "last_error": last_error})
+def mark_sent(entries: DataFrame, is_complete: Column) -> DataFrame:
+    """Mark the complete ledger rows as fully sent. Those that weren't lose their last error."""
+    last_error = F.when(is_complete & ~F.col("all_sent"), "").otherwise(F.col("last_error"))
+    return entries.withColumns({"all_sent": F.col("all_sent") | is_complete, "last_error": last_error})
 
 
-def close(entries: DataFrame, closed_at: datetime) -> DataFrame:
-    """Close the open ones among these ledger rows, adding `released` for those whose source is `present`."""
-    was_closed, present = F.col("deleted"), F.col("present")
+def source_action() -> Column:
+    """What releasing a file means: 'quarantine' if it has a stored_as in an error folder, else 'delete'."""
+    return F.when(F.col("stored_as").isNull(), "delete").otherwise("quarantine")
+
+
+def action_error() -> Column:
+    """Why a released file could not be deleted or moved, given the `refusal`; null without one."""
+    return F.concat(F.when(F.col("stored_as").isNull(), DELETE_FAILED).otherwise(MOVE_FAILED), "refusal")
+
+
+def after_disposal(entries: DataFrame, at: datetime) -> DataFrame:
+    """Apply each open ledger row's `outcome`, if it has one. Only a file that is gone closes its row."""
+    outcome = F.when(~F.col("deleted"), F.col("outcome"))
+    gone, moved = outcome.isin(DONE, MISSING), F.concat(F.lit(MOVED), "stored_as")
+    note = F.when(outcome == DONE, F.coalesce(moved, F.lit(""))).when(outcome == MISSING, FILE_MISSING)
     return entries.withColumns(
         {
-            "released": ~was_closed & present,
-            "deleted": F.lit(True),
-            "deleted_at": F.when(was_closed, F.col("deleted_at")).otherwise(F.lit(closed_at)),
-            "last_error": F.when(was_closed, F.col("last_error")).when(present, "").otherwise(FILE_MISSING),
+            "deleted": F.coalesce(gone, "deleted"),
+            "deleted_at": F.when(gone, F.lit(at)).otherwise(F.col("deleted_at")),
+            "last_error": F.coalesce(note.when(outcome.isNotNull(), action_error()), "last_error"),
         }
-    ).drop("present")
+    )
+
+
+def awaiting_removal(ledger: DataFrame, events: DataFrame) -> DataFrame:
+    """The distinct files that are fully sent and have an open ledger row."""
+    return complete(ledger.where(~F.col("deleted")).select(*FILE_KEY).distinct(), events)
 
 
 def disposable(ledger: DataFrame, events: DataFrame, sightings: DataFrame) -> DataFrame:
     """Fully sent files that await removal, with their disposal: delete, changed or missing."""
-    waiting = complete(ledger.where(~F.col("deleted")).select(*FILE_KEY).distinct(), events)
+    waiting = awaiting_removal(ledger, events)
     digest = F.when(~F.col("is_dir"), F.sha2("raw_bytes", 256))
     last_seen = latest_sightings(sightings.select("source_path", "seen_at", digest.alias("seen_sha256")))
     disposal = (

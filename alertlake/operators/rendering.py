@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from alertlake.functions import syslog
-from alertlake.functions.fields import level_or_unknown, parse_fields, string_members
+from alertlake.functions.fields import level_or_unknown, own_labels
 from alertlake.functions.flatten import flat_json
 from alertlake.functions.paths import filename
 from alertlake.functions.times import rfc3339
@@ -64,7 +64,7 @@ def with_free_labels(events: DataFrame, fixed_labels: Mapping[str, str | None])
     inherited = F.map_filter(F.create_map(*pairs).cast("map<string, string>"), lambda key, _: own[key].isNull())
     overlaid = syslog.label_block_from_map(F.map_concat(inherited, own))
     return (
-        events.withColumn("own_labels", string_members(parse_fields("event_json", ["labels"])["labels"]))
+        events.withColumn("own_labels", own_labels(F.col("event_json")))
         .withColumn("label_block", F.when(F.size(own) > 0, overlaid).otherwise(syslog.label_block(fixed_labels)))
         .drop("own_labels")
     )

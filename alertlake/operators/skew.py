@@ -29,9 +29,9 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how:
     return rows.withColumn("join_key", key).join(keyed_summary, "join_key", how).drop("join_key")
 
 
-def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
+def broadcast_if_few(rows: DataFrame, count: int, limit: int = MAX_BROADCAST_KEYS) -> DataFrame:
     """Mark narrow rows for a broadcast join if their count allows it; more than that are joined by a shuffle."""
-    return F.broadcast(rows) if count <= MAX_BROADCAST_KEYS else rows
+    return F.broadcast(rows) if count <= limit else rows
 
 
 def narrowed(rows: DataFrame, wanted: DataFrame, wanted_count: int | None, keys: Sequence[str]) -> DataFrame:
@@ -42,18 +42,22 @@ def narrowed(rows: DataFrame, wanted: DataFrame, wanted_count: int | None, keys:
     return rows.join(hashes, F.xxhash64(*keys) == F.col("wanted_hash"), "left_semi")
 
 
+def as_blocks(rows: DataFrame) -> DataFrame:
+    """Add each row's partition as `block` and, from 0 in each, its `block_row`. Materialize the result."""
+    row_in_partition = F.monotonically_increasing_id().bitwiseAND((1 << _ROW_BITS) - 1)
+    return rows.withColumns({"block": F.spark_partition_id(), "block_row": row_in_partition})
+
+
 def in_blocks(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Cut sorted rows into ranges of similar size: adds `block` and, from 0 in each, `block_row`.
 
     The ranges come from a sample, so materialize the result before anything reads it twice.
     """
-    ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    row_in_partition = F.monotonically_increasing_id().bitwiseAND((1 << _ROW_BITS) - 1)
-    return ranges.withColumns({"block": F.spark_partition_id(), "block_row": row_in_partition})
+    return as_blocks(rows.repartitionByRange(*order).sortWithinPartitions(*order))
 
 
 def with_row_number(blocks: DataFrame, name: str) -> DataFrame:
-    """Number materialized rows from `in_blocks` from 1 without gaps."""
+    """Number materialized rows from `as_blocks` or `in_blocks` from 1 without gaps."""
     # One row for each partition, however many rows there are.
     sizes = dict(blocks.groupBy("block").count().collect())
     starts = accumulate((sizes.get(block, 0) for block in range(max(sizes, default=0))), initial=1)

@@ -1,16 +1,16 @@
 """Notify once per quiet time for each alert, and count the repeats held back.
 
 Whether an event notifies depends on the last one that did, which makes a chain through time. The
-chain starts afresh after every pause as long as the quiet time, so the stretches between such pauses
-are independent. A short stretch is folded within one row. A long one, such as that of an alert
-which never stops, is followed by pointer doubling, without gathering its events anywhere.
+chain starts afresh after every pause as long as the quiet time. Each instant is linked to the one that
+would notify next, and the chains are followed by pointer doubling, so the events of an alert that
+never stops are not gathered anywhere.
 """
 
 from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from alertlake.functions.times import shifted, slot_start
@@ -19,68 +19,40 @@ from alertlake.operators.graph import reachable
 from alertlake.operators.skew import join_summary, with_last_before
 from alertlake.session import materialize
 
-SHORT_STRETCH_EVENTS = 50_000
-
 _KEY = "content_hash"
-_COLUMNS = ["event_id", _KEY, "archived_at"]
-
-
-def throttle(alerts: DataFrame, quiet: timedelta, short_stretch_events: int = SHORT_STRETCH_EVENTS) -> DataFrame:
-    """The event_id, content_hash and archived_at of the events that notify, with their suppressed_events."""
-    alerts = alerts.select(*_COLUMNS)
-    spans = with_episode_start(slot_spans(alerts, _KEY, "archived_at", quiet), _KEY, quiet)
-    stretch_events = F.sum("event_count").over(Window.partitionBy(_KEY, "episode_start"))
-    slots = materialize(
-        spans.select(_KEY, "slot", "episode_start", (stretch_events > short_stretch_events).alias("long"))
-    )
-    placed = join_summary(alerts.withColumn("slot", slot_start("archived_at", quiet)), slots, [_KEY, "slot"])
-    notices = _fold_stretches(placed.where("not long"), quiet)
-    if slots.where("long").isEmpty():
-        return notices
-    return notices.unionByName(_follow_chains(placed.where("long"), quiet))
 
 
-def _fold_stretches(events: DataFrame, quiet: timedelta) -> DataFrame:
-    """Walk through each stretch as an array. Only stretches of a checked size come here."""
+def _instants(alerts: DataFrame, quiet: timedelta) -> DataFrame:
+    """For each alert and time: the first event_id, how many `events`, the `slot`, and when its chain starts."""
+    by_time = alerts.groupBy(_KEY, "archived_at")
+    instants = by_time.agg(F.min("event_id").alias("event_id"), F.count("*").alias("events"))
+    slots = with_episode_start(slot_spans(alerts, _KEY, "archived_at", quiet), _KEY, quiet)
+    placed = instants.withColumn("slot", slot_start("archived_at", quiet))
+    return materialize(join_summary(placed, slots.select(_KEY, "slot", "episode_start"), [_KEY, "slot"]))
 
-    def notify_if_due(positions: Column, position: Column) -> Column:
-        last = F.col("events")[F.element_at(positions, -1)]
-        due = F.col("events")[position]["archived_at"] >= shifted(last["archived_at"], quiet)
-        return F.when(due, F.concat(positions, F.array(position))).otherwise(positions)
 
-    def notice(position: Column, index: Column) -> Column:
-        following = F.coalesce(F.get("positions", index + 1), F.size("events"))
-        return F.col("events")[position].withField("suppressed_events", (following - position - 1).cast("bigint"))
-
-    stretches = events.groupBy(_KEY, "episode_start").agg(
-        F.sort_array(F.collect_list(F.struct("archived_at", "event_id"))).alias("events")
-    )
-    positions = F.aggregate(F.sequence(F.lit(0), F.size("events") - 1), F.array(F.lit(0)), notify_if_due)
-    notices = stretches.withColumn("positions", positions).select(_KEY, F.inline(F.transform("positions", notice)))
-    return notices.select(*_COLUMNS, "suppressed_events")
-
-
-def _successors(events: DataFrame, quiet: timedelta) -> DataFrame:
-    """Link the first event of each instant to the one that would notify next after it."""
-    instants = events.groupBy(_KEY, "archived_at").agg(F.min("event_id").alias("event_id"))
+def _successors(instants: DataFrame, quiet: timedelta) -> DataFrame:
+    """Link each instant to the first of its chain that is at least the quiet time later."""
     targets = instants.withColumn("is_target", F.lit(True))
     probes = instants.withColumns({"archived_at": shifted("archived_at", quiet), "is_target": F.lit(False)})
     backwards = [F.desc("archived_at"), F.desc("is_target")]
     target_id = F.when(F.col("is_target"), F.col("event_id"))
-    linked = with_last_before(targets.unionByName(probes), [_KEY], backwards, target_id, "next_id")
-    return linked.where("not is_target and next_id is not null").select("event_id", "next_id").toDF("node", "next")
+    linked = with_last_before(targets.unionByName(probes), [_KEY, "episode_start"], backwards, target_id, "next")
+    return linked.where("not is_target and next is not null").select(F.col("event_id").alias("node"), "next")
 
 
-def _follow_chains(events: DataFrame, quiet: timedelta) -> DataFrame:
-    """Find what notifies by following links from each stretch's first event, then count the events between."""
-    events = materialize(events.select(*_COLUMNS, "episode_start"))
-    firsts = events.where("archived_at = episode_start").groupBy(_KEY, "episode_start")
-    notifying = reachable(firsts.agg(F.min("event_id").alias("node")), _successors(events, quiet)).toDF("event_id")
-    marked = events.join(notifying.withColumn("notifies", F.lit(True)), "event_id", "left")
-    itself = F.when(F.col("notifies"), F.struct("event_id", "archived_at"))
-    covered = with_last_before(marked, [_KEY], ["archived_at", "event_id"], itself, "notice")
+def throttle(alerts: DataFrame, quiet: timedelta) -> DataFrame:
+    """The event_id, content_hash and archived_at of the events that notify, with their suppressed_events."""
+    instants = _instants(alerts, quiet)
+    starts = instants.where("archived_at = episode_start").select(F.col("event_id").alias("node"))
+    notices = instants.join(reachable(starts, _successors(instants, quiet)).toDF("event_id"), "event_id")
+    # A notice's quiet time lies within its own slot and the next, so each slot meets at most two notices.
+    both_slots = F.explode(F.array("slot", shifted("slot", quiet))).alias("slot")
+    quiet_times = notices.select("event_id", _KEY, F.col("archived_at").alias("since"), both_slots)
     return (
-        covered.groupBy(_KEY, F.coalesce(itself, "notice").alias("notice"))
-        .agg((F.count("*") - 1).alias("suppressed_events"))
-        .select("notice.event_id", _KEY, "notice.archived_at", "suppressed_events")
+        instants.drop("event_id")
+        .join(quiet_times, [_KEY, "slot"])
+        .where((F.col("since") <= F.col("archived_at")) & (F.col("archived_at") < shifted("since", quiet)))
+        .groupBy("event_id", _KEY, F.col("since").alias("archived_at"))
+        .agg((F.sum("events") - 1).alias("suppressed_events"))
     )

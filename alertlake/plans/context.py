@@ -3,14 +3,11 @@
 from __future__ import annotations
 
 import logging
-import threading
 import time
 from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass, field
 from datetime import datetime, timedelta, timezone
-from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -19,38 +16,47 @@ from alertlake.functions.times import lag_ms
 from alertlake.operators import delivery
 from alertlake.operators.events import with_event_time
 from alertlake.operators.rendering import HEARTBEAT_COUNTERS, with_heartbeat_lines, with_line, with_line_parts
+from alertlake.plans.deadline import Deadline
 from alertlake.settings import Settings
 from alertlake.sinks.senders import Message, Sender, try_send
-from alertlake.sources.catalog import ATTEMPTS, HEARTBEATS, RELEASES
+from alertlake.sources.catalog import ATTEMPTS, HEARTBEATS
+from alertlake.sources.inbox import Inbox
 from alertlake.sources.store import Store, Transaction
 
 log = logging.getLogger(__name__)
 
-DEADLINE_ERROR = "timeout exceeded"
 
-
-@dataclass
 class Run:
-    """One run. `at` is the time that it writes everywhere; without a sender it only archives."""
-
-    spark: SparkSession
-    settings: Settings
-    sender: Sender | None = None
-    at: datetime = field(default_factory=lambda: datetime.now(timezone.utc))
-    run_id: int = field(default_factory=lambda: time.time_ns() // 1000)
-    counters: Counter = field(default_factory=Counter)
-    released: list[DataFrame] = field(default_factory=list)
-    heartbeat: DataFrame | None = None
+    """One run. Without a sender it only archives.
+
+    If `at` is given, that is the time the run writes everywhere. Otherwise it starts now, and each
+    line and try carries the time of sending.
+    """
+
+    def __init__(
+        self, spark: SparkSession, settings: Settings, sender: Sender | None = None, at: datetime | None = None
+    ):
+        self.spark, self.settings, self.sender = spark, settings, sender
+        self.fixed_time, self.at = at, at or datetime.now(timezone.utc)
+        self.run_id = time.time_ns() // 1000
+        self.deadline = Deadline(settings)
+        self.counters = Counter()
+        self.passed_over = ""
+        self.heartbeat: DataFrame | None = None
 
     @property
     def store(self) -> Store:
         self.settings.require("archive")
         return Store(self.spark, self.settings.archive)
 
+    def error_root(self, inbox: Inbox) -> str:
+        """Below what the error folders lie."""
+        return inbox.root if self.settings.error_root is None else self.settings.error_root
+
     def send(self, events: DataFrame) -> DataFrame:
         """The events in the delivery state that one try leaves. Evaluating the result sends them."""
         lines = with_line(with_line_parts(events, self.settings), self.settings, self.at)
-        return delivery.with_outcome(delivery.send(lines, self.sender), self.at)
+        return delivery.with_outcome(delivery.send(lines, self.sender, self.fixed_time))
 
     def log_attempts(self, transaction: Transaction, tried_events: DataFrame, kind: str) -> None:
         """Log and count the outcomes in rows from `send`, reading those rows once."""
@@ -59,11 +65,11 @@ class Run:
             totals,
             F.count_if(sent).alias("events_sent_ok"),
             F.count_if(~sent).alias("events_sent_err"),
-            F.max(lag_ms(F.col("event_time"), F.lit(self.at))).alias("max_lag_ms"),
+            F.max(lag_ms(F.col("event_time"), F.col("tried_at"))).alias("max_lag_ms"),
         )
         attempt = {
             "run_id": F.lit(self.run_id),
-            "attempted_at": F.lit(self.at),
+            "attempted_at": F.col("tried_at"),
             "attempt_kind": F.lit(kind),
             "succeeded": sent,
             "send_error": F.when(~sent, F.col("send_error")),
@@ -71,53 +77,19 @@ class Run:
         transaction.append(ATTEMPTS, counted.withColumns(attempt))
         self.count(**totals.get)
 
-    def release(self, transaction: Transaction, files: DataFrame) -> DataFrame:
-        """List files, each with its source_action, as no longer needed in the inbox."""
-        stamped = files.withColumns({"run_id": F.lit(self.run_id), "released_at": F.lit(self.at)})
-        return transaction.append(RELEASES, stamped).rows
-
     def count(self, max_lag_ms: int | None = None, **increments: int) -> None:
         """Add to the counters that the heartbeat reports."""
         self.counters.update(increments)
         self.counters["max_lag_ms"] = max(self.counters["max_lag_ms"], max_lag_ms or 0)
 
 
-@contextmanager
-def _deadline(run: Run) -> Iterator[None]:
-    """Once the run's time is up, keep cancelling its Spark jobs until it gives way."""
-    seconds = run.settings.deadline_seconds
-    if not seconds:
-        yield
-        return
-    context, tag = run.spark.sparkContext, f"alertlake-run-{run.run_id}"
-    finished, expired = threading.Event(), threading.Event()
-
-    def watch() -> None:
-        while not finished.wait(0.05 if expired.is_set() else seconds):
-            expired.set()
-            context.cancelJobsWithTag(tag)
-
-    context.addJobTag(tag)
-    threading.Thread(target=watch, daemon=True).start()
-    try:
-        yield
-    finally:
-        finished.set()
-        context.removeJobTag(tag)
-        if expired.is_set():
-            raise TimeoutError(DEADLINE_ERROR)
-
-
 def _beat(run: Run, duration: timedelta, error: Exception | None) -> None:
-    if run.released:
-        paths = reduce(DataFrame.union, run.released).select("source_path")
-        run.count(files_deleted=paths.distinct().count())
     values = {
         "run_id": run.run_id,
         "host_name": run.settings.host,
         "deadman": run.settings.heartbeat_token,
-        "status": "error" if error else "ok",
-        "error_text": str(error or ""),
+        "status": "error" if error or run.passed_over else "ok",
+        "error_text": str(error or run.passed_over),
         "started_at": run.at,
         "ended_at": run.at + duration,
         "duration_ms": duration // timedelta(milliseconds=1),
@@ -136,13 +108,12 @@ def _beat(run: Run, duration: timedelta, error: Exception | None) -> None:
 
 @contextmanager
 def monitored_run(spark: SparkSession, settings: Settings, sender: Sender, at: datetime | None = None) -> Iterator[Run]:
-    """A run under its deadline that sends and stores a heartbeat however it ends."""
+    """A run that sends and stores a heartbeat however it ends."""
     settings.require("archive", "job", "heartbeat_token")
-    run = Run(spark, settings, sender, at or datetime.now(timezone.utc))
     started, error = time.monotonic(), None
+    run = Run(spark, settings, sender, at)
     try:
-        with _deadline(run):
-            yield run
+        yield run
     except Exception as failure:
         error = failure
         raise

@@ -2,28 +2,34 @@
 
 Each step reads what the one before it wrote, so files are read, decoded and sent only once. All of
 it becomes visible in one commit. A run that stops before that may have sent lines, which the next
-run sends again, but it has stored nothing.
+run sends again, but it has stored nothing. Under a deadline the same holds for each slice of the files.
 """
 
 from __future__ import annotations
 
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from alertlake.functions.paths import monthly_store_name
-from alertlake.operators import intake, ledger, quarantine
+from alertlake.operators import intake, quarantine
 from alertlake.operators.archive import month_of
 from alertlake.operators.intake import FILE_KEY
 from alertlake.operators.routing import route
-from alertlake.operators.skew import narrowed
+from alertlake.operators.skew import broadcast_if_few, narrowed
+from alertlake.plans import backlog
 from alertlake.plans.context import Run
+from alertlake.session import materialize, materialize_and_count
 from alertlake.settings import Settings
-from alertlake.sources.catalog import ARCHIVE, LEDGER, QUARANTINE, RAW_FILES, RELEASES
-from alertlake.sources.inbox import Inbox
+from alertlake.sources.catalog import ARCHIVE, LEDGER, OPEN_FILES, QUARANTINE, RAW_FILES, UNSENT_EVENTS
+from alertlake.sources.inbox import Inbox, Scan
 from alertlake.sources.store import Transaction, Written
 
+# Paths and digests of this many known files, some 30 MB, are broadcast.
+MAX_BROADCAST_FILES = 200_000
+
 
 class Intake(NamedTuple):
     """The rows that one intake added, read back from the store."""
@@ -31,12 +37,21 @@ class Intake(NamedTuple):
     events: DataFrame
     ledger: DataFrame
     quarantine: DataFrame
-    releases: DataFrame
 
 
-def archive_rows(files: DataFrame, settings: Settings) -> DataFrame:
-    """The unsent archive rows for rows of the raw_files table."""
-    events = intake.decode(files.where("raw_bytes is not null"), with_flat=True)
+def _nothing(run: Run) -> Intake:
+    return Intake(*(table.empty(run.spark) for table in (ARCHIVE, LEDGER, QUARANTINE)))
+
+
+def filed(run: Run, rows: DataFrame) -> DataFrame:
+    """Add the archived_at, archive_month and store_name that the run gives."""
+    month = F.lit(month_of(run.at))
+    store_name = monthly_store_name(month, run.settings.store_prefix)
+    return rows.withColumns({"archived_at": F.lit(run.at), "archive_month": month, "store_name": store_name})
+
+
+def as_unsent(events: DataFrame, settings: Settings) -> DataFrame:
+    """The archive rows for decoded events, enriched and not yet sent."""
     return intake.enrich(events, settings.station_codes, settings.hash_digits).withColumns(
         {
             "raw_content": F.make_valid_utf8(F.col("raw_bytes").cast("string")),
@@ -47,23 +62,25 @@ def archive_rows(files: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
-def write_new_files(run: Run, transaction: Transaction, inbox: Inbox) -> Written:
-    """Keep the routed files that the store doesn't know, and the unreadable ones due for quarantine."""
-    scan = inbox.scan(run.settings.inputs)
-    routed = route(intake.file_versions(scan.sightings, keep_unreadable=True), run.settings.inputs)
-    wanted = routed.where((F.col("file_sha256") != "") | F.col("error_dir").isNotNull())
+def archive_rows(files: DataFrame, settings: Settings) -> DataFrame:
+    """The unsent archive rows for rows of the raw_files table."""
+    return as_unsent(intake.decode(files.where("raw_bytes is not null"), with_flat=True), settings)
+
+
+def new_files(run: Run, transaction: Transaction, scan: Scan) -> DataFrame:
+    """The routed files that the store doesn't know, with the unreadable ones that are due for quarantine."""
     known = transaction.read(LEDGER).select(*FILE_KEY).union(transaction.read(QUARANTINE).select(*FILE_KEY))
-    # A usual poll finds few files next to all those ever seen, and then only scans the ledger.
-    known = narrowed(known, scan.paths, scan.path_count, ["source_path"])
-    month = F.lit(month_of(run.at))
-    store_name = monthly_store_name(month, run.settings.store_prefix)
-    filing = {"archived_at": F.lit(run.at), "archive_month": month, "store_name": store_name}
-    return transaction.append(RAW_FILES, intake.not_among(wanted, known).withColumns(filing))
+    # A usual poll finds few files next to all those ever seen. It then only scans the ledger's
+    # keys, and drops the known files in the task that has read them.
+    known = materialize_and_count(narrowed(known, scan.paths, scan.path_count, ["source_path"]).distinct())
+    sightings = intake.with_digest(scan.sightings, keep_unreadable=True)
+    unknown = sightings.join(broadcast_if_few(*known, MAX_BROADCAST_FILES), FILE_KEY, "left_anti")
+    routed = route(unknown if scan.once_per_path else intake.once_each(unknown), run.settings.inputs)
+    return filed(run, routed.where((F.col("file_sha256") != "") | F.col("error_dir").isNotNull()))
 
 
-def write_events(run: Run, transaction: Transaction, files: DataFrame) -> Written:
-    """Decode, enrich, send and archive in one pass without a shuffle."""
-    events = archive_rows(files, run.settings)
+def write_events(run: Run, transaction: Transaction, events: DataFrame) -> Written:
+    """Send and archive unsent rows without a shuffle."""
     if run.sender is None:
         return transaction.append(ARCHIVE, events)
     written = transaction.append(ARCHIVE, run.send(events))
@@ -72,53 +89,76 @@ def write_events(run: Run, transaction: Transaction, files: DataFrame) -> Writte
     return written
 
 
-def _write_quarantine(run: Run, transaction: Transaction, files: DataFrame, events: DataFrame) -> DataFrame:
+def _write_quarantine(
+    run: Run, transaction: Transaction, files: DataFrame, events: DataFrame, error_root: str
+) -> DataFrame:
     """Set aside the unreadable files and those that became a dead letter, where their input has an error folder."""
+    if not any(spec.error_dir for spec in run.settings.inputs):
+        return QUARANTINE.empty(run.spark)
     columns = [*FILE_KEY, "raw_bytes", "error_dir"]
-    unreadable = files.where("raw_bytes is null").select(*columns, F.lit("unreadable").alias("reason"))
+    unreadable = files.where("file_sha256 = ''").select(*columns, F.lit("unreadable").alias("reason"))
     invalid = events.where("raw_bytes is not null").select(*columns, F.lit("invalid_json").alias("reason"))
     bad = unreadable.union(invalid).where("error_dir is not null").withColumn("quarantined_at", F.lit(run.at))
     named = quarantine.with_stored_name(bad, transaction.read(QUARANTINE))
-    return transaction.append(QUARANTINE, quarantine.copy_to_error_folders(named, run.settings.error_root)).rows
+    return transaction.append(QUARANTINE, quarantine.copy_to_error_folders(named, error_root)).rows
 
 
-def _ledger_rows(run: Run, files: DataFrame, events: DataFrame, quarantined: DataFrame) -> DataFrame:
-    """A row for each readable file. It is closed at once if the file was quarantined or fully sent."""
-    outcomes = events.groupBy(*FILE_KEY).agg(F.bool_and("sent_syslog").alias("all_sent"))
-    moves = quarantined.select(*FILE_KEY, "stored_as", "move_error")
+def _ledger_rows(run: Run, files: DataFrame, unsent_events: DataFrame) -> DataFrame:
+    """An open row for each readable file."""
+    held = unsent_events.select(*FILE_KEY).distinct().withColumn("all_sent", F.lit(False))
     entries = files.where(F.col("file_sha256") != "").withColumn("size_bytes", F.octet_length("raw_bytes"))
-    all_sent = F.coalesce("all_sent", F.lit(True))
-    releasable = all_sent & F.lit(run.settings.release_after_send)
-    closed = F.when(F.col("stored_as").isNull(), releasable).otherwise(F.col("move_error").isNull())
-    notes = F.concat(F.lit(ledger.MOVE_FAILED), "move_error"), F.concat(F.lit(ledger.MOVED), "stored_as")
-    return (
-        entries.join(outcomes, FILE_KEY, "left")
-        .join(moves, FILE_KEY, "left")
-        .withColumns(
-            {
-                "mod_unix_nano": F.zeroifnull(F.try_multiply(F.unix_micros("modified_at"), F.lit(1000))),
-                "processed_at": F.lit(run.at),
-                "all_sent": all_sent,
-                "deleted": closed,
-                "deleted_at": F.when(closed, F.lit(run.at)),
-                "last_error": F.coalesce(*notes, F.lit("")),
-            }
-        )
+    return entries.join(held, FILE_KEY, "left").withColumns(
+        {
+            "mod_unix_nano": F.zeroifnull(F.try_multiply(F.unix_micros("modified_at"), F.lit(1000))),
+            "processed_at": F.lit(run.at),
+            "all_sent": F.col("all_sent").isNull(),
+            "deleted": F.lit(False),
+            "last_error": F.lit(""),
+        }
     )
 
 
+def _finish(run: Run, transaction: Transaction, inbox: Inbox, files: DataFrame, events: DataFrame) -> Intake:
+    """Write all that follows from stored raw files and their unsent archive rows, and commit."""
+    lists = [table for table in (UNSENT_EVENTS, OPEN_FILES) if backlog.is_current(transaction, table)]
+    events, event_count = write_events(run, transaction, events)
+    unsent = events.where(~F.col("sent_syslog"))
+    quarantined = _write_quarantine(run, transaction, files, events, run.error_root(inbox))
+    entries, entry_count = transaction.append(LEDGER, _ledger_rows(run, files, unsent))
+    for table in lists:
+        transaction.append(table, unsent if table is UNSENT_EVENTS else backlog.as_open_files(entries, quarantined))
+        transaction.touch(table)
+    transaction.commit()
+    run.count(files_ingested=entry_count, events_new=event_count)
+    run.deadline.finished_rows += entry_count
+    return Intake(events, entries, quarantined)
+
+
+def _take_in_scan(run: Run, inbox: Inbox, scan: Scan) -> Intake:
+    if scan.path_count == 0:
+        return _nothing(run)
+    transaction = run.store.transaction()
+    with run.deadline.enforced(run.spark):
+        files, file_count = transaction.append(RAW_FILES, new_files(run, transaction, scan))
+        if not file_count:
+            return _nothing(run)
+        return _finish(run, transaction, inbox, files, archive_rows(files, run.settings))
+
+
 def take_in(run: Run, inbox: Inbox) -> Intake:
     """Take in the inbox's new files. A bad file becomes a dead letter and stops no other."""
     run.settings.require("inputs")
-    with run.store.transaction() as transaction:
-        files, file_count = write_new_files(run, transaction, inbox)
-        if not file_count:
-            return Intake(*(table.empty(run.spark) for table in (ARCHIVE, LEDGER, QUARANTINE, RELEASES)))
-        events = write_events(run, transaction, files)
-        quarantined = _write_quarantine(run, transaction, files, events.rows)
-        entries = transaction.append(LEDGER, _ledger_rows(run, files, events.rows, quarantined))
-        action = F.when(F.col("last_error").startswith(ledger.MOVED), "quarantine").otherwise("delete")
-        releases = run.release(transaction, entries.rows.where("deleted").withColumn("source_action", action))
-    run.count(files_ingested=entries.row_count, events_new=events.row_count)
-    run.released.append(releases)
-    return Intake(events.rows, entries.rows, quarantined, releases)
+    scan = inbox.scan(run.settings.inputs)
+    run.passed_over = scan.passed_over
+    if not run.deadline:
+        return _take_in_scan(run, inbox, scan)
+    parts = [_take_in_scan(run, inbox, inbox.look_at(*own)) for own in run.deadline.slices(scan.paths, "source_path")]
+    return Intake(*(reduce(DataFrame.union, tables) for tables in zip(_nothing(run), *parts)))
+
+
+def take_in_bad_files(run: Run, inbox: Inbox) -> Intake:
+    """Like `take_in` for only the unreadable and invalid files. The others stay for a later run."""
+    transaction = run.store.transaction()
+    bad = materialize(quarantine.bad_files(new_files(run, transaction, inbox.scan(run.settings.inputs))))
+    dead_letters = as_unsent(intake.dead_letters(bad.where("raw_bytes is not null")), run.settings)
+    return _finish(run, transaction, inbox, transaction.append(RAW_FILES, bad).rows, dead_letters)

@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from alertlake.functions.decode import intact_events
 from alertlake.functions.text import HASH_DIGITS
-from alertlake.operators import archive, delivery, intake, ledger, legacy
+from alertlake.operators import archive, delivery, intake, ledger, legacy, retention
+from alertlake.operators.events import is_dead_letter
 from alertlake.plans.context import Run
-from alertlake.plans.ingest import archive_rows
-from alertlake.sources.catalog import ARCHIVE, LEDGER
+from alertlake.plans.ingest import archive_rows, as_unsent, filed
+from alertlake.session import stored
+from alertlake.sources.catalog import ARCHIVE, LEDGER, RAW_FILES
 from alertlake.sources.store import Store
 from alertlake.sources.tables import SCHEMAS
 
@@ -76,3 +80,39 @@ def rehash_archive(store: Store, digits: int = HASH_DIGITS) -> DataFrame:
     """Bring all content hashes to one length, and return the rows that changed."""
     with store.transaction() as transaction:
         return transaction.upsert(ARCHIVE, archive.rehashed(transaction.read(ARCHIVE), digits)).rows
+
+
+def salvage_dead_letters(run: Run) -> DataFrame:
+    """Archive the intact alerts inside dead letters as unsent events of the same file, and return those added.
+
+    They are numbered from 1, since the dead letter, which stays as it is, has index 0.
+    """
+    with run.store.transaction() as transaction:
+        events = transaction.read(ARCHIVE)
+        salvaged = events.select("dead_letter_id").dropna()
+        dead_letters = events.where(is_dead_letter()).select(
+            F.col("event_id").alias("dead_letter_id"), *intake.FILE_KEY, "alert_type", "raw_content"
+        )
+        found = (
+            dead_letters.join(salvaged, "dead_letter_id", "left_anti")
+            .withColumn("events", intact_events("raw_content"))
+            .select(*dead_letters.drop("raw_content").columns, F.posexplode("events").alias("place", "event"))
+            .selectExpr("*", "event.*", "place + 1 as event_index", "cast(null as binary) as raw_bytes")
+        )
+        return transaction.append(ARCHIVE, filed(run, as_unsent(found, run.settings))).rows
+
+
+def expire_months(store: Store, sightings: DataFrame, at: datetime, retained_months: int) -> DataFrame:
+    """Drop the events, raw files and ledger rows from before the retained months that no file holds any more.
+
+    `sightings` show the inbox. Only the months that lose rows are rewritten. Returns the held files.
+    """
+    since = retention.retained_since(at, retained_months)
+    with store.transaction() as transaction:
+        held = stored(retention.holds(transaction.read(ARCHIVE), transaction.read(LEDGER), sightings), "held-files")
+        for table in (ARCHIVE, RAW_FILES, LEDGER):
+            old = transaction.read(table).where(table.part() < archive.month_of(since))
+            if months := table.parts_of(retention.with_reason(old, held, since).where("kept_for is null")):
+                rows = retention.with_reason(transaction.read(table, months), held, since)
+                transaction.replace(table, rows.where("kept_for is not null"), months)
+    return held

@@ -32,10 +32,10 @@ def parse_start(spark: SparkSession, text: str) -> datetime:
 
 def _send_and_count(run: Run, lines: DataFrame) -> None:
     position = F.format_string(f"{run.run_id}-%019d", "replay_no")
-    outcomes = delivery.send(lines, run.sender, position).agg(
+    outcomes = delivery.send(lines, run.sender, run.fixed_time, position).agg(
         F.count_if(F.col("refusal").isNull()).alias("events_replay_ok"),
         F.count("refusal").alias("events_replay_err"),
-        F.max(lag_ms(F.col("event_time"), F.lit(run.at))).alias("max_lag_ms"),
+        F.max(lag_ms(F.col("event_time"), F.col("tried_at"))).alias("max_lag_ms"),
     )
     run.count(**outcomes.first().asDict())
 
@@ -68,7 +68,7 @@ def replay_since(
         The replayed events with their replay_no, label_block, payload and syslog_line.
     """
     since = parse_start(spark, start)
-    with monitored_run(spark, settings, sender, at) as run:
+    with monitored_run(spark, settings, sender, at) as run, run.deadline.enforced(spark):
         events = archived_since(run.store.read(ARCHIVE), since, run.at, settings.store_prefix)
         blocks = in_blocks(events, ["store_name", "event_id"])
         parts = with_line_parts(with_event_time(blocks), settings, replay=True).select(*_LINE_PARTS)

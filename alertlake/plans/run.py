@@ -3,31 +3,51 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from alertlake.operators import ledger
-from alertlake.operators.intake import FILE_KEY
-from alertlake.operators.skew import narrowed
+from alertlake.plans import backlog
+from alertlake.plans.closing import finalize_files
 from alertlake.plans.context import Run, monitored_run
 from alertlake.plans.ingest import take_in
-from alertlake.session import materialize
 from alertlake.settings import Settings
 from alertlake.sinks.senders import Sender
-from alertlake.sources.catalog import ARCHIVE, LEDGER
+from alertlake.sources.catalog import ARCHIVE, OPEN_FILES, UNSENT_EVENTS
 from alertlake.sources.inbox import FolderInbox, Inbox
 
 
+def _resend(run: Run, events: DataFrame, is_whole_backlog: bool) -> DataFrame:
+    with run.deadline.enforced(run.spark), run.store.transaction() as transaction:
+        pending, files_current = backlog.unsent_events(transaction), backlog.is_current(transaction, OPEN_FILES)
+        tried, tried_count = transaction.upsert(ARCHIVE, run.send(events))
+        run.log_attempts(transaction, tried, "resend")
+        left = tried.where(~F.col("sent_syslog"))
+        if not is_whole_backlog:
+            left = left.unionByName(pending.join(tried, "event_id", "left_anti"))
+        transaction.replace(UNSENT_EVENTS, left)
+        if files_current:
+            transaction.touch(OPEN_FILES)
+    run.deadline.finished_rows += tried_count
+    return tried
+
+
 def resend_pending(run: Run) -> DataFrame:
-    """Try every unsent event once more, whatever its month. Returns those events in their new state."""
+    """Try every unsent event once more, whatever its month. Returns those events in their new state.
+
+    Under a deadline, the events whose last try is longest ago come first.
+    """
     with run.store.transaction() as transaction:
-        pending = transaction.read(ARCHIVE).where(~F.col("sent_syslog"))
+        pending = backlog.unsent_events(transaction)
         if pending.isEmpty():
+            if not backlog.is_current(transaction, UNSENT_EVENTS):
+                transaction.replace(UNSENT_EVENTS, UNSENT_EVENTS.empty(run.spark))
             return pending
-        tried = transaction.upsert(ARCHIVE, run.send(pending)).rows
-        run.log_attempts(transaction, tried, "resend")
-    return tried
+    if not run.deadline:
+        return _resend(run, pending, is_whole_backlog=True)
+    cores, slices = run.spark.sparkContext.defaultParallelism, run.deadline.slices(pending, "tried_at", "event_id")
+    return reduce(DataFrame.union, [_resend(run, own.repartition(cores), is_whole_backlog=False) for own, _ in slices])
 
 
 def forward(run: Run, events: DataFrame) -> None:
@@ -36,22 +56,15 @@ def forward(run: Run, events: DataFrame) -> None:
         run.log_attempts(transaction, run.send(events), "forward")
 
 
-def finalize_files(run: Run, inbox: Inbox) -> None:
-    """Mark the files whose events are all sent, and release their sources or note that they are gone."""
-    with run.store.transaction() as transaction:
-        unfinished = ledger.unfinished(transaction.read(LEDGER))
-        if not (file_count := unfinished.count()):
-            return
-        finished = ledger.complete(unfinished, narrowed(transaction.read(ARCHIVE), unfinished, file_count, FILE_KEY))
-        if not run.settings.release_after_send:
-            transaction.upsert(LEDGER, ledger.mark_sent(finished.where(~F.col("all_sent"))))
-            return
-        closed = materialize(ledger.close(inbox.with_presence(ledger.mark_sent(finished)), run.at))
-        if closed.isEmpty():
-            return
-        transaction.upsert(LEDGER, closed)
-        releases = run.release(transaction, closed.where("released").withColumn("source_action", F.lit("delete")))
-    run.released.append(releases)
+def _steps(run: Run, inbox: Inbox) -> None:
+    """What is finished when time runs out is still closed, so that the inbox drains from run to run."""
+    try:
+        take_in(run, inbox)
+        resend_pending(run)
+    except TimeoutError:
+        finalize_files(run, inbox)
+        raise
+    finalize_files(run, inbox)
 
 
 def run_once(
@@ -60,13 +73,26 @@ def run_once(
     """Do one run and return its heartbeat. A failed run sends its heartbeat too, and then raises.
 
     Args:
-        inbox: Where the files are; by default the folders that the inputs name.
-        at: The run's time; by default now.
+        inbox: Where the files are; by default the folders that the inputs name, without a disposer.
+        at: A fixed time for everything that the run writes; by default the clock.
     """
     settings.require("inputs")
-    inbox = inbox or FolderInbox(spark)
     with monitored_run(spark, settings, sender, at) as run:
-        take_in(run, inbox)
-        resend_pending(run)
-        finalize_files(run, inbox)
+        _steps(run, inbox or FolderInbox(spark))
     return run.heartbeat
+
+
+def catch_up(spark: SparkSession, settings: Settings, sender: Sender, inbox: Inbox) -> None:
+    """Do one run after another, each under the settings' deadline, until one gets through all its work.
+
+    Raises TimeoutError if a run finishes nothing at all, because its slice hangs or is too large.
+    """
+    settings.require("inputs")
+    while True:
+        try:
+            with monitored_run(spark, settings, sender) as run:
+                _steps(run, inbox)
+            return
+        except TimeoutError:
+            if not run.deadline.finished_rows:
+                raise

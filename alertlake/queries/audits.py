@@ -7,9 +7,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from alertlake.operators import delivery, ledger
-from alertlake.queries.defaults import HEARTBEAT_CHECK_TIME
-from alertlake.reports import deliveries, files, inbox, runs
-from alertlake.sources.tables import read_table, read_tables
+from alertlake.queries.defaults import HEARTBEAT_CHECK_TIME, RECEIVED_LINES_START
+from alertlake.reports import deliveries, files, inbox, receiver, runs
+from alertlake.sources.tables import read_spread, read_table, read_tables
 
 
 def latest_send_outcome(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -84,3 +84,14 @@ def files_closed_too_early(spark: SparkSession, tables_dir: str) -> DataFrame:
 def send_failure_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Why sends fail, and which of the reasons resending does not cure."""
     return deliveries.failure_reasons(read_table(spark, tables_dir, "send_attempts"))
+
+
+def parse_received_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The receiver's lines as labels and events, with heartbeats, foreign and damaged lines told apart."""
+    return receiver.parse_lines(read_spread(spark, tables_dir, "received_lines"))
+
+
+def reconcile_receiver(spark: SparkSession, tables_dir: str, lines_since: datetime = RECEIVED_LINES_START) -> DataFrame:
+    """Which events the receiver lacks although they count as sent, and which it has twice, unrecorded or unarchived."""
+    events, attempts = read_tables(spark, tables_dir, "archived_events", "send_attempts")
+    return receiver.reconcile(read_spread(spark, tables_dir, "received_lines"), events, attempts, lines_since)

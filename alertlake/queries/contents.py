@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from alertlake.functions.flatten import flat_json
+from alertlake.functions.flatten import packed_leaves
 from alertlake.operators import events
 from alertlake.reports import payloads, volumes
 from alertlake.sources.tables import read_spread
@@ -28,10 +27,8 @@ def flatten_with_limits(spark: SparkSession, tables_dir: str, max_depth: int = 2
 
 def pack_flat_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each event as a one-level JSON object, as log queries downstream expect."""
-    packed = _archive(spark, tables_dir).select(
-        "event_id", F.coalesce(flat_json("event_json"), F.lit("{}")).alias("flat_json")
-    )
-    return packed.withColumn("key_count", F.size(F.json_object_keys("flat_json")))
+    packed = _archive(spark, tables_dir).withColumn("packed", packed_leaves("event_json"))
+    return packed.select("event_id", "packed.*").fillna({"flat_json": "{}"})
 
 
 def search_flat_fields(spark: SparkSession, tables_dir: str, term: str = "queue") -> DataFrame:

@@ -17,6 +17,7 @@ from alertlake.sources.tables import read_fixed_labels, read_inputs, read_statio
 RUN_TIME = datetime(2025, 3, 15, tzinfo=timezone.utc)
 HEARTBEAT_CHECK_TIME = datetime(2025, 3, 10, tzinfo=timezone.utc)
 SEND_LOG_START = datetime(2025, 1, 15, tzinfo=timezone.utc)
+RECEIVED_LINES_START = datetime(2025, 2, 13, tzinfo=timezone.utc)
 TRAINING_END = datetime(2025, 2, 1, tzinfo=timezone.utc)
 FORECAST_START = datetime(2025, 3, 1, tzinfo=timezone.utc)
 REPLAY_START = "2025-01-20 08:00:00"
@@ -38,10 +39,10 @@ def forwarding_settings(spark: SparkSession, tables_dir: str, **others: Any) ->
 
 
 def collector_settings(store: Store, tables_dir: str) -> Settings:
-    """Settings for whole runs, with the configured inputs, station codes and labels."""
-    spark = store.spark
+    """Settings for whole runs, with the configured inputs, codes and labels. Error folders lie in the store."""
+    spark, places = store.spark, {"archive": store.root, "error_root": f"{store.root}/error_folders"}
     inputs, codes = read_inputs(spark, tables_dir), read_station_codes(spark, tables_dir)
-    return forwarding_settings(spark, tables_dir, archive=store.root, inputs=inputs, station_codes=codes)
+    return forwarding_settings(spark, tables_dir, inputs=inputs, station_codes=codes, **places)
 
 
 def outbox(store: Store) -> FolderSender:

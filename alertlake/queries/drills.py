@@ -15,7 +15,7 @@ from alertlake.queries.defaults import RUN_TIME, forwarding_settings, new_store,
 from alertlake.reports.files import with_event_counts
 from alertlake.settings import InputSpec, Settings
 from alertlake.sinks.senders import Unavailable
-from alertlake.sources.catalog import ARCHIVE, ATTEMPTS, LEDGER
+from alertlake.sources.catalog import ARCHIVE, ATTEMPTS, LEDGER, RAW_FILES
 from alertlake.sources.inbox import TableInbox
 from alertlake.sources.store import Store
 from alertlake.sources.tables import read_station_codes, read_table
@@ -31,10 +31,9 @@ def ingest_restart(spark: SparkSession, tables_dir: str, crash_time: datetime =
     settings = Settings(archive=store.root, inputs=_ANY_PATH)
 
     stopped, never_committed = Run(spark, settings, at=crash_time), store.transaction()
-    early_files = ingest.write_new_files(
-        stopped, never_committed, TableInbox(sightings.where(F.col("seen_at") < crash_time))
-    )
-    ingest.write_events(stopped, never_committed, early_files.rows)
+    early = TableInbox(sightings.where(F.col("seen_at") < crash_time)).scan(_ANY_PATH)
+    files = never_committed.append(RAW_FILES, ingest.new_files(stopped, never_committed, early)).rows
+    ingest.write_events(stopped, never_committed, ingest.archive_rows(files, settings))
 
     for _ in range(2):
         ingest.take_in(Run(spark, settings, at=RUN_TIME), TableInbox(sightings))

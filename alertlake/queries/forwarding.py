@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from alertlake.operators import archive, rendering
+from alertlake.operators import archive, ledger, rendering
 from alertlake.operators.intake import FILE_KEY, latest_sightings
 from alertlake.plans import replay
 from alertlake.plans import run as steps
@@ -16,8 +16,8 @@ from alertlake.plans.ingest import take_in
 from alertlake.queries import defaults
 from alertlake.queries.defaults import REPLAY_START, RUN_TIME, forwarding_settings, new_store
 from alertlake.reports import files, runs
-from alertlake.session import materialize, scratch_path
-from alertlake.sinks.senders import TcpSender, Unavailable
+from alertlake.session import scratch_path, stored
+from alertlake.sinks.senders import TcpSender
 from alertlake.sources.catalog import ATTEMPTS
 from alertlake.sources.inbox import TableInbox
 from alertlake.sources.tables import read_fixed_labels, read_spread, read_table
@@ -44,7 +44,7 @@ def delivery_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _exported(lines: DataFrame, output_dir: str | None) -> DataFrame:
-    lines = materialize(lines)
+    lines = stored(lines, "rendered-lines")
     lines.select("syslog_line").write.text(output_dir or scratch_path(lines.sparkSession, "lines"))
     return lines
 
@@ -79,15 +79,16 @@ def deliver_new_events(spark: SparkSession, tables_dir: str, at: datetime = RUN_
     store = new_store(spark, tables_dir, "processed_files")
     run = Run(spark, defaults.collector_settings(store, tables_dir), defaults.limited_outbox(store), at)
     added = take_in(run, TableInbox(latest_sightings(read_table(spark, tables_dir, "alert_files"))))
+    may_go = F.col("all_sent") | F.col("stored_as").isNotNull()
     return (
         files.with_event_counts(added.ledger, added.events)
-        .join(added.releases, FILE_KEY, "left")
+        .join(added.quarantine, FILE_KEY, "left")
         .select(
             *FILE_KEY,
             F.col("sent_events").alias("sent_ok"),
             F.col("unsent_events").alias("sent_err"),
             "all_sent",
-            F.coalesce("source_action", F.lit("keep")).alias("source_action"),
+            F.when(may_go, ledger.source_action()).otherwise("keep").alias("source_action"),
         )
     )
 
@@ -102,14 +103,16 @@ def resend_pending(spark: SparkSession, tables_dir: str, at: datetime = RUN_TIME
     )
 
 
-def forward_to_live_receiver(spark: SparkSession, tables_dir: str, address: str | None = None) -> DataFrame:
-    """Forward the whole archive over TCP, and return the logged outcome of each line.
+def forward_to_live_receiver(
+    spark: SparkSession, tables_dir: str, receiver: str | TcpSender | None = None
+) -> DataFrame:
+    """Forward the whole archive over TCP, and return the logged outcome and time of each line.
 
-    The receiver's host:port is `address` or the session's spark.alertlake.receiver. With neither,
-    nothing leaves the cluster and every line is logged as failed.
+    The `receiver` is a sender or host:port, by default the session's spark.alertlake.receiver.
     """
-    address = address or spark.conf.get(RECEIVER_SETTING, None)
-    sender = TcpSender.to_address(address) if address else Unavailable(f"{RECEIVER_SETTING} is not set")
+    if not (receiver := receiver or spark.conf.get(RECEIVER_SETTING, None)):
+        raise ValueError(f"name a receiver, or set {RECEIVER_SETTING} to its host:port")
+    sender = TcpSender.to_address(receiver) if isinstance(receiver, str) else receiver
     store = new_store(spark)
     run = Run(spark, forwarding_settings(spark, tables_dir, archive=store.root), sender)
     steps.forward(run, read_spread(spark, tables_dir, "archived_events"))

@@ -54,7 +54,7 @@ def decode_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dead_letter_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One error event for each undecodable file, with its unchanged bytes and the reason."""
-    dead_letters = intake.decode(routing.classify(_versions(spark, tables_dir))).where("decode_error is not null")
+    dead_letters = routing.classify(intake.dead_letters(intake.validate(_versions(spark, tables_dir))))
     return intake.enrich(dead_letters).select(
         *EVENT_KEY,
         "source_type",

@@ -7,19 +7,18 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from alertlake.operators import legacy, quarantine
+from alertlake.operators import legacy, quarantine, retention
 from alertlake.operators.events import is_dead_letter, with_event_time
 from alertlake.operators.intake import EVENT_KEY
-from alertlake.plans import maintenance
-from alertlake.plans import run as steps
+from alertlake.plans import closing, maintenance
 from alertlake.plans.context import Run
-from alertlake.plans.ingest import take_in
-from alertlake.queries.defaults import RUN_TIME, new_store
+from alertlake.plans.ingest import take_in_bad_files
+from alertlake.queries.defaults import RUN_TIME, collector_settings, new_store
 from alertlake.reports.files import monthly_contents
 from alertlake.settings import Settings
 from alertlake.sources.catalog import ARCHIVE, LEDGER, QUARANTINE
 from alertlake.sources.inbox import TableInbox
-from alertlake.sources.tables import read_inputs, read_spread, read_station_codes, read_table
+from alertlake.sources.tables import read_spread, read_station_codes, read_table
 
 
 def archive_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -93,18 +92,17 @@ def finalize_files(spark: SparkSession, tables_dir: str, at: datetime = RUN_TIME
     """The ledger after marking fully sent files, releasing their sources and closing the vanished ones."""
     store = new_store(spark, tables_dir, "archived_events", "processed_files")
     sightings = read_table(spark, tables_dir, "alert_files")
-    steps.finalize_files(Run(spark, Settings(archive=store.root), at=at), TableInbox(sightings, listing=sightings))
+    closing.finalize_files(Run(spark, Settings(archive=store.root), at=at), TableInbox(sightings, listing=sightings))
     return store.read(LEDGER).select("file_id", "all_sent", "deleted", "deleted_at", "last_error")
 
 
 def quarantine_bad_files(spark: SparkSession, tables_dir: str, at: datetime = RUN_TIME) -> DataFrame:
     """Set undecodable and unreadable files aside under their input's error folder, and list the quarantine."""
-    store, inputs = new_store(spark), read_inputs(spark, tables_dir)
-    settings = Settings(archive=store.root, inputs=inputs, error_root=f"{store.root}/error_folders")
-    take_in(
-        Run(spark, settings, at=at),
-        TableInbox(quarantine.bad_sightings(read_spread(spark, tables_dir, "alert_files"), inputs)),
-    )
+    store, sightings = new_store(spark), read_table(spark, tables_dir, "alert_files")
+    run = Run(spark, collector_settings(store, tables_dir), at=at)
+    inbox = TableInbox(quarantine.guarded(sightings, run.settings.inputs), listing=sightings)
+    take_in_bad_files(run, inbox)
+    closing.finalize_files(run, inbox)
     return store.read(QUARANTINE).select(
         "source_path",
         F.coalesce(F.sha2("raw_bytes", 256), F.lit("")).alias("file_sha256"),
@@ -113,3 +111,30 @@ def quarantine_bad_files(spark: SparkSession, tables_dir: str, at: datetime = RU
         "error_dir",
         "stored_as",
     )
+
+
+def salvage_dead_letters(spark: SparkSession, tables_dir: str, at: datetime = RUN_TIME) -> DataFrame:
+    """Recover the intact alerts in undecodable files, queue them for sending, and list them from the archive."""
+    store = new_store(spark, tables_dir, "archived_events")
+    settings = Settings(archive=store.root, station_codes=read_station_codes(spark, tables_dir))
+    added = maintenance.salvage_dead_letters(Run(spark, settings, at=at))
+    return added.select("dead_letter_id", "event_index", "event_json", "alert_level", "cccc", "content_hash")
+
+
+def expire_archive_months(
+    spark: SparkSession, tables_dir: str, at: datetime = RUN_TIME, retained_months: int = 3
+) -> DataFrame:
+    """Drop what is older than the retained months and no longer needed, and list the rows that stay with the reason."""
+    store = new_store(spark, tables_dir, "archived_events", "processed_files")
+    sightings = read_table(spark, tables_dir, "alert_files")
+    held = maintenance.expire_months(store, sightings, at, retained_months)
+    events, entries = (
+        retention.with_reason(store.read(table), held, retention.retained_since(at, retained_months)).select(
+            F.lit(kind).alias("record_kind"),
+            F.col(table.id_column).alias("record_id"),
+            table.part().alias("record_month"),
+            "kept_for",
+        )
+        for kind, table in (("event", ARCHIVE), ("ledger", LEDGER))
+    )
+    return events.union(entries)

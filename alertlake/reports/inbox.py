@@ -6,26 +6,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from alertlake.functions.times import millis_between
-from alertlake.operators.intake import file_versions
-from alertlake.operators.skew import join_summary, with_last_before
+from alertlake.operators.intake import FILE_KEY, with_digest
+from alertlake.operators.skew import narrowed, with_last_before
+from alertlake.session import materialize_and_count
 
 
 def half_written(sightings: DataFrame) -> DataFrame:
     """The versions that a poll caught while they were being written: the path's next version continues them."""
-    versions = file_versions(sightings).withColumn("size_bytes", F.octet_length("raw_bytes").cast("bigint"))
-    sizes = sightings.groupBy("source_path").agg(
-        F.min(F.octet_length("raw_bytes")).alias("least"), F.max(F.octet_length("raw_bytes")).alias("greatest")
+    files = with_digest(sightings)
+    versions = files.groupBy(*FILE_KEY).agg(
+        F.min("seen_at").alias("first_seen_at"), F.max(F.octet_length("raw_bytes")).cast("bigint").alias("size_bytes")
     )
-    resized = join_summary(versions, sizes.where("least < greatest").select("source_path"), ["source_path"])
-    # Size and digest stand in for the earlier version's bytes.
+    # Only sizes and digests are ordered. The bytes are fetched once, for the versions that have grown.
     earlier = F.struct("file_sha256", "size_bytes", "first_seen_at")
-    pairs = with_last_before(resized, ["source_path"], ["first_seen_at"], earlier, "earlier")
+    pairs = with_last_before(versions, ["source_path"], ["first_seen_at"], earlier, "earlier")
+    grown, grown_count = materialize_and_count(pairs.where("earlier.size_bytes < size_bytes"))
     beginning = F.substring("raw_bytes", F.lit(1), F.col("earlier.size_bytes").cast("int"))
-    return pairs.where(F.sha2(beginning, 256) == F.col("earlier.file_sha256")).select(
-        "source_path",
-        "earlier.file_sha256",
-        "earlier.size_bytes",
-        F.col("file_sha256").alias("next_sha256"),
-        F.col("size_bytes").alias("next_size_bytes"),
-        millis_between("earlier.first_seen_at", "first_seen_at").alias("wait_ms"),
+    return (
+        narrowed(files, grown, grown_count, ["source_path"])
+        .join(grown, FILE_KEY)
+        .where(F.sha2(beginning, 256) == F.col("earlier.file_sha256"))
+        .select(
+            "source_path",
+            "earlier.file_sha256",
+            "earlier.size_bytes",
+            F.col("file_sha256").alias("next_sha256"),
+            F.col("size_bytes").alias("next_size_bytes"),
+            millis_between("earlier.first_seen_at", "first_seen_at").alias("wait_ms"),
+        )
+        .distinct()
     )

@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from alertlake.functions.fields import as_string, parse_fields
+from alertlake.functions.fields import as_string, with_fields
 from alertlake.functions.text import is_station
 from alertlake.functions.times import HOUR, MINUTE, millis_between, shifted, slot_start
 from alertlake.operators import graph
@@ -49,21 +49,26 @@ def escalations(events: DataFrame, within: timedelta = 30 * MINUTE) -> DataFrame
 def cooccurrence(events: DataFrame) -> DataFrame:
     """For pairs of alert codes: in how many station-hours (baskets) both fire, and the lift of that.
 
-    Events are first reduced to one row per basket and code. The pairs, which are the result, then
-    depend on the number of different codes and not on how many events a busy station has.
+    Events are first reduced to one row per basket and code, and baskets with the same codes to one
+    with a weight. The pairs, which are the result, then depend on the different sets of codes and
+    not on how many events or hours have them.
     """
-    coded = events.where(is_station(F.col("cccc"))).withColumn("fields", parse_fields("event_json", ["code"]))
+    coded = with_fields(events.where(is_station(F.col("cccc"))), ["code"])
     basket = F.struct("cccc", slot_start("archived_at", HOUR))
     members = materialize(
         coded.select(basket.alias("basket"), as_string(F.col("fields.code")).alias("code")).distinct()
     )
     members = members.where("code is not null")
+    digest = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "code")) for half in range(2)))
+    contents = members.groupBy("basket").agg(digest.alias("digest"))
+    kinds = contents.groupBy("digest").agg(F.min("basket").alias("basket"), F.count("*").alias("weight"))
+    weighted = materialize(members.join(kinds, "basket").select("basket", "code", "weight"))
     pairs = (
-        members.toDF("basket", "code_a")
-        .join(members.toDF("basket", "code_b"), "basket")
+        weighted.toDF("basket", "code_a", "weight")
+        .join(weighted.drop("weight").toDF("basket", "code_b"), "basket")
         .where("code_a < code_b")
         .groupBy("code_a", "code_b")
-        .agg(F.count("*").alias("baskets_both"))
+        .agg(F.sum("weight").alias("baskets_both"))
     )
     support = members.groupBy("code").count()
     all_baskets = members.agg(F.count_distinct("basket").cast("double")).scalar()

@@ -36,13 +36,15 @@ class Settings:
         job, service: Labels of every forwarded line.
         fixed_labels: Constant labels; env, site and cluster go into every forwarded line.
         station_codes: Codes to look for in alert texts, most important first.
-        hash_digits: Length of the content hash in hex digits.
+        hash_digits: Length of the content hash in hex digits; the default unless it is positive.
         heartbeat_token: Name under which monitoring expects this collector's heartbeat.
         host, application: Header fields of the syslog lines.
         release_after_send: Whether fully sent source files are released for removal.
-        error_root: If set, bad files are also copied to their error folder below this root.
-        deadline_seconds: If set, a run that takes longer is cancelled and reported as failed. Its
-            unfinished step stores nothing, so leave this unset to work off a large backlog.
+        error_root: Folder or URI below which the inputs' error folders lie; by default the inbox's root.
+        deadline_seconds: If set, a run works in slices, begins none after this time and is then reported
+            as failed. It keeps what it has finished, which is at least one slice with work in it.
+        slice_rows: How many files, or events to resend, the first slice has. Later ones grow while time allows.
+        grace_seconds: A slice that is still at work so long after the deadline is cancelled and stores nothing.
     """
 
     archive: str = ""
@@ -59,6 +61,14 @@ class Settings:
     release_after_send: bool = True
     error_root: str | None = None
     deadline_seconds: float | None = None
+    slice_rows: int = 10_000
+    grace_seconds: float = 300
+
+    def __post_init__(self) -> None:
+        if self.slice_rows < 1:
+            raise ValueError("slice_rows must be positive")
+        if self.hash_digits <= 0:
+            object.__setattr__(self, "hash_digits", HASH_DIGITS)
 
     @classmethod
     def from_mapping(cls, options: Mapping[str, Any]) -> Settings:

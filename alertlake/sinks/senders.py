@@ -9,13 +9,16 @@ from __future__ import annotations
 import socket
 import time
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from contextlib import suppress
 from dataclasses import dataclass
 from typing import NamedTuple, Protocol
 
 from alertlake.sources.files import open_root, write_new
 
+# The least time for which a closing connection is watched for a reset.
+_MIN_RESET_WAIT_SECONDS = 0.02
+
 
 class Message(NamedTuple):
     """One line for a receiver.
@@ -39,11 +42,14 @@ class Sender(Protocol):
 
 
 def try_send(sender: Sender, messages: Sequence[Message]) -> list[str | None]:
-    """Send a batch; if the sender raises, that is the reason why none of it counts as accepted."""
+    """Send a batch. If the sender raises, its halves are sent again, until only the lines that cause it are refused."""
     try:
         return sender.send(messages)
     except Exception as error:
-        return [f"{type(error).__name__}: {error}"] * len(messages)
+        if len(messages) <= 1:
+            return [f"{type(error).__name__}: {error}"] * len(messages)
+    middle = len(messages) // 2
+    return try_send(sender, messages[:middle]) + try_send(sender, messages[middle:])
 
 
 @dataclass(frozen=True)
@@ -53,11 +59,13 @@ class TcpSender:
     Syslog has no acknowledgements. If a connection breaks, any of its lines may be lost, so they are
     sent again with a connection each, which also singles out a line that the receiver chokes on. If
     no connection can be made, the batch fails at once instead of waiting out the limit line by line.
+    `connect` replaces socket.create_connection, for example to add TLS.
     """
 
     host: str
     port: int
     timeout_seconds: float = 3.0
+    connect: Callable[[tuple[str, int], float], socket.socket] | None = None
 
     @classmethod
     def to_address(cls, address: str) -> TcpSender:
@@ -71,13 +79,16 @@ class TcpSender:
         outcomes: list[str | None] = []
         doubtful_until = 0
         while (start := len(outcomes)) < len(messages):
+            dialled_at = time.monotonic()
             try:
-                connection = socket.create_connection((self.host, self.port), self.timeout_seconds)
+                connection = (self.connect or socket.create_connection)((self.host, self.port), self.timeout_seconds)
             except OSError as error:
                 return outcomes + [f"connect to {self.host}:{self.port}: {error}"] * (len(messages) - start)
             end = start + 1 if start < doubtful_until else len(messages)
+            # Connecting took one round trip, and a reset takes no longer than that to come back.
+            reset_wait = min(_MIN_RESET_WAIT_SECONDS + 2 * (time.monotonic() - dialled_at), self.timeout_seconds)
             with connection:
-                tried, failure = _write_lines(connection, messages[start:end])
+                tried, failure = _write_lines(connection, messages[start:end], reset_wait)
             if failure and tried > 1:
                 doubtful_until = start + tried
             else:
@@ -85,7 +96,7 @@ class TcpSender:
         return outcomes
 
 
-def _write_lines(connection: socket.socket, messages: Sequence[Message]) -> tuple[int, str | None]:
+def _write_lines(connection: socket.socket, messages: Sequence[Message], reset_wait: float) -> tuple[int, str | None]:
     """Write until something fails. Returns how many lines were begun, and the failure."""
     tried = 0
     try:
@@ -94,6 +105,7 @@ def _write_lines(connection: socket.socket, messages: Sequence[Message]) -> tupl
             connection.sendall(f"{message.line}\n".encode())
         connection.shutdown(socket.SHUT_WR)
         # A receiver that has dropped lines answers the end of the stream with a reset.
+        connection.settimeout(reset_wait)
         with suppress(TimeoutError):
             connection.recv(1)
     except OSError as error:

@@ -5,14 +5,15 @@ from alertlake.sources.store import Table
 from alertlake.sources.tables import SCHEMAS
 
 # One row per event. The columns after the exported ones are null in imported rows. Only the dead
-# letter of a whole file has raw_content and raw_bytes, and `copies` is set by compaction.
+# letter of a whole file has raw_content and raw_bytes, `copies` is set by compaction, and an event
+# that was salvaged from a dead letter has its dead_letter_id.
 ARCHIVE = Table(
     "archive",
     SCHEMAS["archived_events"]
     + """, source_type string, flat_json string, normalized string, decode_error string, raw_bytes binary,
-    error_dir string, copies bigint, archive_month string""",
+    error_dir string, copies bigint, dead_letter_id bigint, tried_at timestamp, archive_month string""",
     key=("event_id",),
-    split_by=("archive_month",),
+    split_by="archive_month",
     id_column="event_id",
     defaults={"archive_month": lambda: utc_month("archived_at")},
 )
@@ -22,11 +23,22 @@ RAW_FILES = Table(
     "raw_files",
     """source_path string, file_sha256 string, modified_at timestamp, alert_type string, error_dir string,
     raw_bytes binary, store_name string, archived_at timestamp, archive_month string""",
-    split_by=("archive_month",),
+    split_by="archive_month",
 )
 
-# One row per file taken in. `deleted` means that the source is no longer needed.
-LEDGER = Table("ledger", SCHEMAS["processed_files"], key=("file_id",), id_column="file_id")
+# One row per file taken in. `deleted` means that the source has left the inbox.
+LEDGER = Table(
+    "ledger",
+    SCHEMAS["processed_files"],
+    key=("file_id",),
+    split_by=lambda: utc_month("processed_at"),
+    id_column="file_id",
+)
+
+# The archive rows that await delivery, and the files that await that or their disposal; see plans/backlog.py.
+# An unreadable file in quarantine has no ledger row, and so no file_id.
+UNSENT_EVENTS = Table("unsent_events", ARCHIVE.ddl)
+OPEN_FILES = Table("open_files", f"{LEDGER.ddl}, stored_as string, move_error string, last_outcome string")
 
 # One row per try to send an event.
 ATTEMPTS = Table("attempts", SCHEMAS["send_attempts"])
@@ -36,14 +48,14 @@ QUARANTINE = Table(
     "quarantine",
     """source_path string, file_sha256 string, reason string, raw_bytes binary, stored_as string,
     quarantined_at timestamp, move_error string, error_dir string""",
-    split_by=("error_dir",),
+    split_by="error_dir",
 )
 
-# Source files that may go, for the owner of the inbox to act on. The digest lets the owner leave
-# alone a file that was rewritten in the meantime.
+# One row each time something became of a source file that may go; see operators/disposal.py for the outcomes.
 RELEASES = Table(
     "releases",
-    "source_path string, file_sha256 string, run_id bigint, released_at timestamp, source_action string",
+    """source_path string, file_sha256 string, run_id bigint, released_at timestamp, source_action string,
+    outcome string, action_error string""",
 )
 
 # One row per run.

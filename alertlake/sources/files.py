@@ -2,24 +2,27 @@
 
 from __future__ import annotations
 
-import logging
 import os
 import posixpath
 import re
 import uuid
 from collections.abc import Iterator
+from contextlib import suppress
 
 from pyarrow import fs
 
-log = logging.getLogger(__name__)
+FILE, FOLDER, LINKED_FOLDER, SPECIAL = "file", "folder", "linked folder", "pipe or device"
+
+
+def _without_local_scheme(root: str) -> str:
+    return re.sub(r"\Afile:(//)?", "", root)
 
 
 def open_root(root: str) -> tuple[fs.FileSystem, str]:
     """The file system of a folder or URI, and the folder's path in it without a final slash."""
-    location = re.sub(r"\Afile:(//)?", "", root)
-    if "://" not in location:
-        return fs.LocalFileSystem(), location.rstrip("/")
-    system, path = fs.FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", location))
+    if "://" not in (plain := _without_local_scheme(root)):
+        return fs.LocalFileSystem(), plain.rstrip("/")
+    system, path = fs.FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", root))
     return system, path.rstrip("/")
 
 
@@ -28,27 +31,29 @@ def below(root_path: str, path: str) -> str:
     return f"{root_path}/{path.lstrip('/')}" if root_path else path
 
 
-def _is_listed(entry: os.DirEntry) -> bool:
-    """Leave out links to folders, which may loop, pipes, which block, and names that a string cannot hold."""
-    if not entry.name.isascii() and os.fsencode(entry.name).decode(errors="replace") != entry.name:
-        log.warning("passing over %r, whose name is not UTF-8", entry.path)
-        return False
-    return entry.is_file() or entry.is_dir(follow_symlinks=False) or not os.path.exists(entry.path)
+def location(root: str, path: str) -> str:
+    """The plain path, or else the URI, of a file below `root`."""
+    return below(_without_local_scheme(root).rstrip("/"), path)
+
+
+def _kind(entry: os.DirEntry) -> str:
+    """A broken link is a file, which will turn out to be unreadable."""
+    if entry.is_symlink() and not os.path.exists(entry.path):
+        return FILE
+    if entry.is_dir():
+        return LINKED_FOLDER if entry.is_symlink() else FOLDER
+    return FILE if entry.is_file() else SPECIAL
 
 
-def list_folder(system: fs.FileSystem, folder: str) -> Iterator[tuple[str, bool]]:
-    """The (name, is folder) of each entry; nothing if the folder is gone or closed to us."""
-    try:
+def list_folder(system: fs.FileSystem, folder: str) -> Iterator[tuple[str, str]]:
+    """The name and kind of each entry; nothing if the folder is gone. Raises OSError if it cannot be listed."""
+    with suppress(FileNotFoundError, NotADirectoryError):
         if isinstance(system, fs.LocalFileSystem):
             with os.scandir(folder or ".") as entries:
-                yield from ((entry.name, entry.is_dir()) for entry in entries if _is_listed(entry))
+                yield from ((entry.name, _kind(entry)) for entry in entries)
         else:
             for info in system.get_file_info(fs.FileSelector(folder.rstrip("/"))):
-                yield info.base_name, info.type == fs.FileType.Directory
-    except (FileNotFoundError, NotADirectoryError):
-        return
-    except PermissionError as error:
-        log.warning("passing over a folder: %s", error)
+                yield info.base_name, FOLDER if info.type == fs.FileType.Directory else FILE
 
 
 def exists(system: fs.FileSystem, path: str) -> bool:
@@ -58,6 +63,13 @@ def exists(system: fs.FileSystem, path: str) -> bool:
     return system.get_file_info(path).type != fs.FileType.NotFound
 
 
+def is_folder(system: fs.FileSystem, path: str) -> bool:
+    """Whether a folder, or a link to one, stands at the path."""
+    if isinstance(system, fs.LocalFileSystem):
+        return os.path.isdir(path)
+    return system.get_file_info(path).type == fs.FileType.Directory
+
+
 def read_bytes(system: fs.FileSystem, path: str) -> bytes:
     """A file's bytes as they are, whatever its extension suggests."""
     with system.open_input_stream(path, compression=None) as stream:

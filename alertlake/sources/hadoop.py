@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
-    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
@@ -26,13 +26,22 @@ def files_and_bytes(spark: SparkSession, path: str) -> tuple[int, int]:
     return summary.getFileCount(), summary.getLength()
 
 
-def read_last_match(spark: SparkSession, pattern: str) -> str | None:
-    """The text of the file whose name sorts last among those that match; None if none does."""
-    system, located = _locate(spark, pattern)
-    matches = system.globStatus(located)
-    if not matches:
-        return None
-    with closing(system.open(matches[len(matches) - 1].getPath())) as stream:
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder stands at the path."""
+    system, located = _locate(spark, path)
+    return system.exists(located)
+
+
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of a small folder's entries."""
+    system, located = _locate(spark, folder)
+    return [entry.getPath().getName() for entry in system.listStatus(located)]
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The text of a small file."""
+    system, located = _locate(spark, path)
+    with closing(system.open(located)) as stream:
         return bytes(stream.readAllBytes()).decode()
 
 

@@ -6,6 +6,8 @@ a file that cannot be read.
 
 from __future__ import annotations
 
+import os
+import re
 from collections import deque
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -17,64 +19,85 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from alertlake.functions.literals import constant_array
-from alertlake.functions.paths import glob_folder, glob_regex
+from alertlake.functions.paths import folders_regex, glob_folder, glob_regex
+from alertlake.operators import disposal
 from alertlake.operators.skew import join_summary
 from alertlake.session import materialize
 from alertlake.settings import InputSpec
-from alertlake.sources.files import below, exists, list_folder, open_root, read_bytes
+from alertlake.sources.files import FILE, FOLDER, LINKED_FOLDER, below, exists, list_folder, open_root, read_bytes
 
 EVERY_FILE = (InputSpec(1, "/**", is_typed=False),)
 
 _PATHS_PER_TASK = 10_000
 _BATCH_ROWS = 10_000
 _BATCH_BYTES = 32 << 20
-_LISTING = pa.schema({"source_path": pa.string(), "unlisted": pa.bool_()})
+_LISTING = pa.schema({"source_path": pa.string(), "problem": pa.string()})
 _CONTENTS = pa.schema({"source_path": pa.string(), "modified_at": pa.timestamp("us", "UTC"), "raw_bytes": pa.binary()})
 
 
 class Scan(NamedTuple):
-    """The sightings of one look at an inbox; their `paths`, which are cheap to read; and at most how many, if known."""
+    """One look at an inbox. Nothing is read until the sightings are used.
+
+    Attributes:
+        paths: The sightings' distinct paths, which are cheap to read.
+        path_count: At most how many there are, if known.
+        once_per_path: Whether no path is sighted twice.
+        passed_over: What could not be looked at; '' if nothing.
+    """
 
     sightings: DataFrame
     paths: DataFrame
     path_count: int | None
+    once_per_path: bool = False
+    passed_over: str = ""
 
 
 class Inbox(Protocol):
-    """What a run needs to know about its source files."""
+    """What a run needs to know about its source files, whose paths are below `root`."""
+
+    root: str
 
     def scan(self, inputs: Sequence[InputSpec]) -> Scan:
         """Look at no less than the files that the inputs match."""
 
-    def with_presence(self, files: DataFrame) -> DataFrame:
-        """Add `present`: whether something still stands at the row's source_path."""
+    def look_at(self, paths: DataFrame, path_count: int) -> Scan:
+        """Look at some of the paths of a scan."""
+
+    def dispose(self, released: DataFrame, error_root: str) -> DataFrame:
+        """Add the `outcome` and `refusal` of releasing each file; see operators/disposal.py."""
 
 
 @dataclass(frozen=True)
 class TableInbox:
-    """Sightings that are already rows.
+    """Sightings that are already rows, so that no file can be reached.
 
-    `listing` has the source_path of everything in the inbox. Without it, as for one batch of a
-    stream, no file is taken to have vanished.
+    `listing` has the source_path of everything in an inbox whose owner removes whatever a run
+    releases; such a file then counts as removed, or as missing if it is not listed. Without a
+    listing, as for one batch of a stream, files are handed over and their ledger rows stay open.
     """
 
     rows: DataFrame
     listing: DataFrame | None = None
     row_count: int | None = None
+    root: str = ""
 
     def scan(self, inputs: Sequence[InputSpec]) -> Scan:
-        return Scan(self.rows, self.rows.select("source_path"), self.row_count)
+        return Scan(self.rows, self.rows.select("source_path").distinct(), self.row_count)
 
-    def with_presence(self, files: DataFrame) -> DataFrame:
+    def look_at(self, paths: DataFrame, path_count: int) -> Scan:
+        return Scan(self.rows.join(paths, "source_path", "left_semi"), paths, path_count)
+
+    def dispose(self, released: DataFrame, error_root: str) -> DataFrame:
         if self.listing is None:
-            return files.withColumn("present", F.lit(True))
-        listed = self.listing.select("source_path").distinct().withColumn("present", F.lit(True))
-        return join_summary(files, listed, ["source_path"], "left").fillna({"present": False})
+            return disposal.without_disposer(released, F.lit(disposal.HANDED_OVER))
+        listed = self.listing.select("source_path").distinct().withColumn("outcome", F.lit(disposal.DONE))
+        outcome = F.coalesce("outcome", F.lit(disposal.MISSING))
+        return disposal.without_disposer(join_summary(released, listed, ["source_path"], "left"), outcome)
 
 
 @dataclass(frozen=True)
 class FolderInbox:
-    """Real files, whose source_path is their path below `root`.
+    """Real files, whose source_path is their path below `root`. Only a `disposer` takes any of them away.
 
     Spark's binaryFile source would silently skip names that begin with '.' or '_', cannot report
     an unreadable file, and keeps its whole listing in one process. Here tasks do the listing and
@@ -84,17 +107,45 @@ class FolderInbox:
     spark: SparkSession
     root: str = ""
     entries_per_task: int = 50_000
+    disposer: disposal.Disposer | None = None
 
     def scan(self, inputs: Sequence[InputSpec] = EVERY_FILE) -> Scan:
+        """List only the folders that can hold a match. A large tree fans out from pass to pass."""
         patterns = sorted({spec.glob_pattern for spec in inputs if glob_regex(spec.glob_pattern)})
-        folders = {glob_folder(pattern) for pattern in patterns}
-        listing, file_count = self._list([f for f in folders if not any(_lies_below(f, other) for other in folders)])
-        wanted = listing.where(F.col("source_path").rlike("|".join(map(glob_regex, patterns))))
-        contents = self._deal_out(wanted, file_count).mapInArrow(_file_reader(self.root), from_arrow_schema(_CONTENTS))
+        starts = sorted(set(map(glob_folder, patterns)))
+        folders = self.spark.range(1, numPartitions=1).select(F.explode(constant_array(starts)).alias("source_path"))
+        walk, fine = _folder_walk(self.root, patterns, self.entries_per_task), F.col("problem").isNull()
+        is_folder = F.col("source_path").endswith("/")
+        paths, path_count, folder_count, problem_count, example = folders.limit(0), 0, len(starts), 0, None
+        while folder_count:
+            found = Observation()
+            entries = self._deal_out(folders, folder_count).mapInArrow(walk, from_arrow_schema(_LISTING)).observe(
+                found,
+                F.count_if(fine & ~is_folder).alias("files"),
+                F.count_if(fine & is_folder).alias("folders"),
+                F.count("problem").alias("problems"),
+                F.min(F.concat("source_path", F.lit(": "), "problem")).alias("example"),
+            )
+            entries = materialize(entries).where(fine).select("source_path")
+            paths, path_count = paths.union(entries.where(~is_folder)), path_count + found.get["files"]
+            folders, folder_count = entries.where(is_folder), found.get["folders"]
+            problem_count, example = problem_count + found.get["problems"], example or found.get["example"]
+        passed_over = f"entries passed over: {problem_count}, such as {example}" if problem_count else ""
+        return self.look_at(paths, path_count)._replace(passed_over=passed_over)
+
+    def look_at(self, paths: DataFrame, path_count: int) -> Scan:
+        contents = self._deal_out(paths, path_count).mapInArrow(_file_reader(self.root), from_arrow_schema(_CONTENTS))
         sightings = contents.withColumns({"seen_at": F.current_timestamp(), "is_dir": F.lit(False)})
-        return Scan(sightings, wanted, file_count)
+        return Scan(sightings, paths, path_count, once_per_path=True)
+
+    def dispose(self, released: DataFrame, error_root: str) -> DataFrame:
+        inspected = disposal.inspect(released, self.root)
+        if self.disposer is None:
+            return disposal.without_disposer(inspected, F.col("outcome"))
+        return disposal.dispose(materialize(inspected), self.disposer, self.root, error_root)
 
     def with_presence(self, files: DataFrame) -> DataFrame:
+        """Add `present`: whether something stands at the row's source_path."""
         root = self.root
 
         @F.arrow_udf("boolean")
@@ -104,72 +155,62 @@ class FolderInbox:
 
         return files.withColumn("present", path_exists.asNondeterministic()("source_path"))
 
-    def _list(self, folders: Sequence[str]) -> tuple[DataFrame, int]:
-        """The paths of all files below the folders, and their number. A large tree fans out from pass to pass."""
-        unlisted = self.spark.range(1, numPartitions=1).select(F.explode(constant_array(folders)).alias("source_path"))
-        files, file_count, folder_count = unlisted.limit(0), 0, len(folders)
-        walk = _folder_walk(self.root, self.entries_per_task)
-        while folder_count:
-            found = Observation()
-            entries = self._deal_out(unlisted, folder_count).mapInArrow(walk, from_arrow_schema(_LISTING))
-            entries = materialize(
-                entries.observe(found, F.count("*").alias("all"), F.count_if("unlisted").alias("left"))
-            )
-            files = files.union(entries.where("not unlisted").select("source_path"))
-            unlisted, folder_count = entries.where("unlisted"), found.get["left"]
-            file_count += found.get["all"] - folder_count
-        return files, file_count
-
     def _deal_out(self, paths: DataFrame, path_count: int) -> DataFrame:
         """Paths are tiny next to the work they stand for, so the task count must not follow their size."""
         tasks = max(self.spark.sparkContext.defaultParallelism, path_count // _PATHS_PER_TASK)
         return paths.select("source_path").repartition(min(tasks, path_count) or 1)
 
 
-def stream_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Sightings of the files that appear below a folder, from Spark's own file source.
-
-    It reads each path once and skips names that begin with '.' or '_', so it suits producers
-    that never rewrite a file. Otherwise poll a FolderInbox.
-    """
-    schema = "path string, modificationTime timestamp, length bigint, content binary"
-    files = spark.readStream.format("binaryFile").schema(schema).option("recursiveFileLookup", True).load(folder)
-    return files.select(
-        F.regexp_replace("path", r"\A\w+:(//[^/]*)?", "").alias("source_path"),
-        F.current_timestamp().alias("seen_at"),
-        F.col("modificationTime").alias("modified_at"),
-        F.lit(False).alias("is_dir"),
-        F.col("content").alias("raw_bytes"),
-    )
+def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
+    return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(schema)))
 
 
-def _lies_below(folder: str, other: str) -> bool:
-    return folder != other and folder.startswith(other) and folder.startswith("/") == other.startswith("/")
+def _folder_lister(root: str, patterns: Sequence[str]):
+    """Gives a folder's matching files and the folders that may hold more, each with the problem that it has.
 
+    Plain patterns follow linked folders. `**` does not, because links may loop, and reports them instead.
+    """
+    system, base = open_root(root)
+    matchers = [re.compile(glob_regex(pattern).removesuffix(r"\z")).fullmatch for pattern in patterns]
+    on_plain_way = re.compile("|".join(folders_regex(own) for own in patterns if "**" not in own), re.DOTALL).fullmatch
+    starts, trees = set(map(glob_folder, patterns)), tuple(glob_folder(own) for own in patterns if "**" in own)
+
+    def entries(folder: str) -> Iterator[tuple[str, str | None]]:
+        try:
+            for name, kind in list_folder(system, below(base, folder)):
+                if kind in (FOLDER, LINKED_FOLDER):
+                    path = f"{folder}{name}/"
+                    usable = kind == FOLDER or on_plain_way(path)
+                    wanted = path not in starts and (path.startswith(trees) or on_plain_way(path))
+                else:
+                    path, usable = folder + name, kind == FILE
+                    wanted = any(matches(path) for matches in matchers)
+                if wanted:
+                    shown = os.fsencode(path).decode(errors="replace")
+                    yield shown, "name is not UTF-8" if shown != path else None if usable else kind
+        except OSError as error:
+            yield folder, error.strerror or str(error)
 
-def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
-    return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(schema)))
+    return entries
 
 
-def _folder_walk(root: str, budget: int):
-    """A task lists folders until it has seen `budget` entries and hands the rest back as unlisted."""
+def _folder_walk(root: str, patterns: Sequence[str], budget: int):
+    """A task lists folders until it has seen `budget` entries, and hands the rest back with their final slash."""
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, base = open_root(root)
-        folders = deque(folder for batch in batches for folder in batch["source_path"].to_pylist())
-        rows, seen = [], 0
+        entries, rows, seen = _folder_lister(root, patterns), [], 0
+        folders = deque(sorted(folder for batch in batches for folder in batch["source_path"].to_pylist()))
         while folders and seen < budget:
-            folder = folders.popleft()
-            for name, is_folder in list_folder(system, below(base, folder)):
+            for path, problem in entries(folders.popleft()):
                 seen += 1
-                if is_folder and seen < budget:
-                    folders.append(f"{folder}{name}/")
+                if path.endswith("/") and not problem and seen < budget:
+                    folders.append(path)
                 else:
-                    rows.append((f"{folder}{name}/" if is_folder else folder + name, is_folder))
+                    rows.append((path, problem))
                 if len(rows) == _BATCH_ROWS:
                     yield _batch(rows, _LISTING)
                     rows = []
-        yield _batch(rows + [(folder, True) for folder in folders], _LISTING)
+        yield _batch(rows + [(folder, None) for folder in folders], _LISTING)
 
     return walk
 

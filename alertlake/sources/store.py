@@ -2,7 +2,8 @@
 
 Every write goes to a new segment folder, and a small manifest that is published last says which
 segments count. So a job that stops halfway leaves no trace in the tables, and nothing is ever
-overwritten or deleted. An update writes only the changed rows; reading lays them over the rest.
+overwritten or deleted. An update writes only the changed rows; reading lays them over the rest, until
+there are so many that the parts they touch, such as months, are rewritten.
 
     <root>/_commits/0000000007.json
     <root>/archive/segment=0000000007-00-3fa9c2d1/archive_month=202503/part-*.parquet
@@ -14,15 +15,19 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, field
 from functools import cached_property
+from itertools import product, takewhile
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from alertlake.operators.skew import as_blocks, with_row_number
+from alertlake.session import materialize
 from alertlake.sources import hadoop
 
 # Ids that the store hands out begin far above those of imported rows.
@@ -32,6 +37,10 @@ FIRST_OWN_ID = 1 << 48
 MAX_SMALL_SEGMENTS = 32
 SMALL_SEGMENT_ROWS = 1_000_000
 
+# Changed rows are folded in once they are no longer few and number this share of the rows they lie over.
+FOLD_SHARE = 0.1
+
+_LAYOUT = 2
 _REMOVED = "is_removed"
 
 
@@ -39,13 +48,16 @@ _REMOVED = "is_removed"
 class Table:
     """A stored table. Only one with a `key` can be updated.
 
+    Its parts are the values of `split_by`, a column or an expression, which must be few and must never
+    change for a key. A `clustered` table shuffles its rows by part before writing, to get fewer files.
     Rows that come without the `id_column` get new ids, and `defaults` computes other missing columns.
     """
 
     name: str
     ddl: str
     key: tuple[str, ...] = ()
-    split_by: tuple[str, ...] = ()
+    split_by: str | Callable[[], Column] | None = None
+    clustered: bool = False
     id_column: str | None = None
     defaults: Mapping[str, Callable[[], Column]] = field(default_factory=dict)
 
@@ -53,6 +65,14 @@ class Table:
     def schema(self) -> StructType:
         return StructType.fromDDL(self.ddl)
 
+    def part(self) -> Column:
+        """The name of a row's part."""
+        return F.col(self.split_by) if isinstance(self.split_by, str) else self.split_by().cast("string")
+
+    def parts_of(self, rows: DataFrame) -> list[str]:
+        """The parts that these rows fall into."""
+        return [part for (part,) in rows.select(self.part()).distinct().collect()]
+
     def empty(self, spark: SparkSession) -> DataFrame:
         """No rows, in a way that the optimizer can see."""
         return spark.range(1).select(F.inline(F.array().cast(ArrayType(self.schema)))).limit(0)
@@ -97,12 +117,14 @@ class Transaction:
 
     def __init__(self, store: Store):
         self._spark, self._root = store.spark, store.root.rstrip("/")
-        manifest = json.loads(hadoop.read_last_match(self._spark, f"{self._root}/_commits/*.json") or "{}")
-        self._version = manifest.get("version", 0) + 1
+        latest = self._latest_version()
+        manifest = json.loads(hadoop.read_text(self._spark, self._manifest_path(latest))) if latest else {}
+        if latest and manifest.get("layout") != _LAYOUT:
+            raise ValueError(f"{self._root} has another layout; export its tables and attach them to a new store")
+        self._version = latest + 1
         self._tables = manifest.get("tables", {})
         self._batches = manifest.get("batches", {})
         self._writes = 0
-        self._changed = False
 
     def __enter__(self) -> Transaction:
         return self
@@ -113,9 +135,9 @@ class Transaction:
 
     def commit(self) -> None:
         """Publish all writes at once."""
-        if self._changed:
-            manifest = {"version": self._version, "tables": self._tables, "batches": self._batches}
-            hadoop.publish(self._spark, f"{self._root}/_commits/{self._version:010d}.json", json.dumps(manifest))
+        if any(entry["version"] == self._version for entry in self._tables.values()):
+            manifest = {"layout": _LAYOUT, "tables": self._tables, "batches": self._batches}
+            hadoop.publish(self._spark, self._manifest_path(self._version), json.dumps(manifest))
 
     def claim_batch(self, stream: str, batch_id: int) -> bool:
         """Note that this transaction applies a stream's batch; False if an earlier one already did."""
@@ -124,15 +146,26 @@ class Transaction:
         self._batches[stream] = batch_id
         return True
 
-    def read(self, table: Table) -> DataFrame:
-        """The table's current rows. Filters on the result reach the Parquet scan and its partitions."""
+    def version_of(self, table: Table) -> int:
+        """The number of the commit that last changed or touched the table; 0 if none has."""
+        return self._entry(table)["version"]
+
+    def touch(self, table: Table) -> None:
+        """Count the table as changed by this transaction."""
+        self._entry(table)["version"] = self._version
+
+    def read(self, table: Table, parts: Collection[str] | None = None) -> DataFrame:
+        """The current rows of the table, or of only these parts. Filters on the result reach the Parquet scan."""
         entry = self._entry(table)
-        rows = table.conform(self._scan(table, entry["appended"]))
+        rows = table.conform(self._scan(table, entry["appended"], parts))
         for path, ddl in entry["attached"].items():
-            rows = rows.union(table.conform(self._spark.read.schema(ddl).parquet(path)))
+            attached = table.conform(self._spark.read.schema(ddl).parquet(path))
+            if replaced := entry["replaced_parts"].get(path):
+                attached = attached.where(~table.part().isin(replaced))
+            rows = rows.union(attached if parts is None else attached.where(table.part().isin(*parts)))
         if entry["changed"]:
-            changed_keys = self._scan(table, entry["changed"]).select(*table.key)
-            current = self._latest_changes(table).where(~F.col(_REMOVED))
+            changed_keys = self._scan(table, entry["changed"], parts).select(*table.key)
+            current = self._latest_changes(table, entry["changed"], parts).where(~F.col(_REMOVED))
             rows = table.conform(current).unionByName(rows.join(changed_keys, list(table.key), "left_anti"))
         return rows
 
@@ -143,50 +176,100 @@ class Transaction:
         if path not in entry["ever_attached"]:
             entry["ever_attached"].append(path)
             entry["attached"][path] = ddl
-            self._changed = True
+            self.touch(table)
 
     def append(self, table: Table, rows: DataFrame) -> Written:
-        """Add rows. New ids rise from write to write, with gaps, so tasks need no coordination."""
+        """Add rows. New ids continue from the greatest so far, without gaps."""
         entry = self._entry(table)
         small = [name for name, count in entry["appended"].items() if count < SMALL_SEGMENT_ROWS]
         if len(small) >= MAX_SMALL_SEGMENTS:
-            entry["appended"] = {name: count for name, count in entry["appended"].items() if name not in small}
             self._write(table, "appended", self._scan(table, small))
+            self._forget(table, small)
         if table.id_column and table.id_column not in rows.columns:
-            rows = rows.withColumn(table.id_column, F.monotonically_increasing_id() + entry["next_id"])
+            numbered = with_row_number(materialize(as_blocks(table.conform(rows))), table.id_column)
+            rows = numbered.withColumn(table.id_column, F.col(table.id_column) + (entry["next_id"] - 1))
         return self._write(table, "appended", rows)
 
     def upsert(self, table: Table, rows: DataFrame, remove_if: Column | None = None) -> Written:
         """Insert or replace whole rows, at most one per key; delete those for which `remove_if` holds."""
+        changed = self._entry(table)["changed"]
+        small = list(takewhile(lambda name: changed[name] < SMALL_SEGMENT_ROWS, reversed(changed)))
+        if len(small) >= MAX_SMALL_SEGMENTS:
+            self._write(table, "changed", self._latest_changes(table, small), F.col(_REMOVED))
+            self._forget(table, small)
+        written = self._write(table, "changed", rows, remove_if)
+        self._fold_many_changes(table)
+        return written
+
+    def replace(self, table: Table, rows: DataFrame, parts: Collection[str] | None = None) -> Written:
+        """Make `rows` the whole table, or all of these parts. They may be derived from the table itself."""
         entry = self._entry(table)
-        if len(entry["changed"]) >= MAX_SMALL_SEGMENTS:
-            merged, entry["changed"] = self._latest_changes(table), {}
-            self._write(table, "changed", merged, F.col(_REMOVED))
-        return self._write(table, "changed", rows, remove_if)
-
-    def replace(self, table: Table, rows: DataFrame) -> Written:
-        """Make `rows` the whole table. They may be derived from the table itself."""
-        self._entry(table).update(attached={}, appended={}, changed={})
-        self._changed = True
+        if parts is None:
+            entry.update(attached={}, appended={}, changed={}, parts={}, replaced_parts={})
+        else:
+            for path in entry["attached"]:
+                entry["replaced_parts"][path] = sorted({*entry["replaced_parts"].get(path, []), *parts})
+            entry["parts"] = {name: sorted(set(own) - set(parts)) for name, own in entry["parts"].items()}
+            self._forget(table, [name for name, own in entry["parts"].items() if not own])
+        self.touch(table)
         return self._write(table, "appended", rows)
 
+    def _manifest_path(self, version: int) -> str:
+        return f"{self._root}/_commits/{version:010d}.json"
+
+    def _latest_version(self) -> int:
+        """Versions have no gaps, so a few probes find the last one without listing the others."""
+
+        def is_missing(version: int) -> bool:
+            return not hadoop.exists(self._spark, self._manifest_path(version))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
+
     def _entry(self, table: Table) -> dict:
-        """The table's part of the manifest. Segments are listed with their number of rows."""
-        empty = {"attached": {}, "ever_attached": [], "appended": {}, "changed": {}, "next_id": FIRST_OWN_ID}
-        return self._tables.setdefault(table.name, empty)
+        """The table's share of the manifest. Segments are listed with their number of rows, and with their parts."""
+        entry = self._tables.setdefault(table.name, {"version": 0, "next_id": FIRST_OWN_ID, "ever_attached": []})
+        for listing in ("attached", "replaced_parts", "appended", "changed", "parts"):
+            entry.setdefault(listing, {})
+        if table.split_by:
+            for segment in {*entry["appended"], *entry["changed"]} - {*entry["parts"]}:
+                names = hadoop.names_in(self._spark, f"{self._root}/{table.name}/segment={segment}")
+                entry["parts"][segment] = sorted(name.partition("=")[2] for name in names if "=" in name)
+        return entry
+
+    def _forget(self, table: Table, segments: Collection[str]) -> None:
+        entry = self._entry(table)
+        for listing, name in product(("appended", "changed", "parts"), segments):
+            entry[listing].pop(name, None)
 
-    def _scan(self, table: Table, segments: Collection[str]) -> DataFrame:
-        ddl = f"{table.ddl}, {_REMOVED} boolean, segment string"
-        if not segments:
+    def _fold_many_changes(self, table: Table) -> None:
+        entry = self._entry(table)
+        parts = {part for name in entry["changed"] for part in entry["parts"][name]} if table.split_by else None
+        below = (rows for name, rows in entry["appended"].items() if not parts or parts & {*entry["parts"][name]})
+        if sum(entry["changed"].values()) >= max(SMALL_SEGMENT_ROWS, FOLD_SHARE * sum(below)):
+            self.replace(table, self.read(table, parts), parts)
+
+    def _scan(self, table: Table, segments: Collection[str], parts: Collection[str] | None = None) -> DataFrame:
+        ddl, folder = f"{table.ddl}, {_REMOVED} boolean, segment string", f"{self._root}/{table.name}"
+        paths = [f"{folder}/segment={name}" for name in segments]
+        if table.split_by:
+            paths = [
+                f"{path}/{_part_column(table)}={part}"
+                for path, name in zip(paths, segments)
+                for part in self._entry(table)["parts"][name]
+                if parts is None or part in parts
+            ]
+        if not paths:
             return Table(table.name, ddl).empty(self._spark)
-        folder = f"{self._root}/{table.name}"
-        reader = self._spark.read.schema(ddl).option("basePath", folder)
-        return reader.parquet(*(f"{folder}/segment={name}" for name in segments))
+        return self._spark.read.schema(ddl).option("basePath", folder).parquet(*paths)
 
-    def _latest_changes(self, table: Table) -> DataFrame:
+    def _latest_changes(
+        self, table: Table, segments: Collection[str], parts: Collection[str] | None = None
+    ) -> DataFrame:
         """The last change of each key. A key has at most one row in each of the few segments."""
-        segments = self._entry(table)["changed"]
-        changes = self._scan(table, segments)
+        changes = self._scan(table, segments, parts)
         if len(segments) == 1:
             return changes
         newest_first = Window.partitionBy(*table.key).orderBy(F.desc("segment"))
@@ -194,20 +277,25 @@ class Transaction:
 
     def _write(self, table: Table, kind: str, rows: DataFrame, removed: Column | None = None) -> Written:
         segment = f"{self._version:010d}-{self._writes:02d}-{uuid.uuid4().hex[:8]}"
+        folder = f"{self._root}/{table.name}/segment={segment}"
         self._writes += 1
-        totals = Observation()
-        last_id = F.max(table.id_column or F.lit(0))
-        (
-            table.conform(rows.withColumn(_REMOVED, F.lit(False) if removed is None else removed), _REMOVED)
-            .observe(totals, F.count("*").alias("row_count"), last_id.alias("last_id"))
-            .write.partitionBy(*table.split_by)
-            .parquet(f"{self._root}/{table.name}/segment={segment}")
-        )
+        rows = table.conform(rows.withColumn(_REMOVED, F.lit(False) if removed is None else removed), _REMOVED)
+        split = [_part_column(table)] if table.split_by else []
+        if split:
+            rows = rows.withColumn(*split, table.part())
+        if table.clustered:
+            rows = rows.hint("rebalance", *split)
+        totals, last_id = Observation(), F.max(table.id_column or F.lit(0)).alias("last_id")
+        rows.observe(totals, F.count("*").alias("row_count"), last_id).write.partitionBy(*split).parquet(folder)
         row_count = totals.get["row_count"]
         if row_count:
             entry = self._entry(table)
             entry[kind][segment] = row_count
             entry["next_id"] = max(entry["next_id"], totals.get["last_id"] + 1)
-            self._changed = True
+            self.touch(table)
         written = self._scan(table, [segment] if row_count else [])
         return Written(table.conform(written), row_count)
+
+
+def _part_column(table: Table) -> str:
+    return table.split_by if isinstance(table.split_by, str) else "part"

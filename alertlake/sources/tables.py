@@ -29,6 +29,7 @@ SCHEMAS = {
         run_id bigint, host_name string, deadman_token string, started_at timestamp, ended_at timestamp,
         replay_from string, run_error string""",
     "legacy_alerts": "legacy_id bigint, store_name string, origin_table string, raw_content string",
+    "received_lines": "line_id bigint, received_at timestamp, line_text string",
 }
 
 # Configuration is compiled into expressions, so it has to be small.

@@ -1,13 +1,32 @@
-"""Start streams whose batches change a store."""
+"""Start streams whose batches change a store, and split their tables so that a batch reads only what it touches."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from alertlake.sources.store import Store, Transaction
+from alertlake.sources.store import Store, Table, Transaction
+
+_ID_RANGE_BITS = 16
+_ID_PARTS = 4096
+_HASH_PARTS = 32
+
+
+def by_id_range(name: str, ddl: str, id_column: str, key: tuple[str, ...] = ()) -> Table:
+    """A table split by ranges of an id. Ids rise with time, so the rows of one batch lie in few ranges."""
+
+    def part() -> Column:
+        return F.pmod(F.shiftright(id_column, _ID_RANGE_BITS), F.lit(_ID_PARTS))
+
+    return Table(name, ddl, key, split_by=part, clustered=True)
+
+
+def by_hash(name: str, ddl: str, key: tuple[str, ...]) -> Table:
+    """A table split by the hash of its key."""
+    return Table(name, ddl, key, split_by=lambda: F.pmod(F.xxhash64(*key), F.lit(_HASH_PARTS)), clustered=True)
 
 
 def start_stream(

@@ -1,7 +1,8 @@
 """Tables that follow the log of sends.
 
 No row is ever too late, so nothing about an event may be forgotten. Instead of holding every event
-in the stream's state, each batch is merged with the stored rows of just the events that it touches.
+in the stream's state, each batch is merged with the stored rows of the events that it touches, for
+which it reads only their ranges of ids.
 """
 
 from __future__ import annotations
@@ -16,13 +17,15 @@ from alertlake.functions.times import MINUTE, shifted
 from alertlake.operators.delivery import delivery_tries, first_deliveries, success_time
 from alertlake.operators.intake import FILE_KEY
 from alertlake.operators.skew import join_summary
+from alertlake.session import materialize
 from alertlake.sources.store import Store, Table, Transaction
 from alertlake.sources.tables import SCHEMAS
-from alertlake.streaming.batches import keep_current
+from alertlake.streaming.batches import by_id_range, keep_current
 
-DELIVERY_STATE = Table(
+DELIVERY_STATE = by_id_range(
     "delivery_state",
     "event_id bigint, sent_syslog boolean, sent_at timestamp, last_attempted_at timestamp, send_error string",
+    "event_id",
     key=("event_id",),
 )
 COMPLETED_FILES = Table(
@@ -30,13 +33,20 @@ COMPLETED_FILES = Table(
     "source_path string, file_sha256 string, event_count bigint, completed_at timestamp",
     key=tuple(FILE_KEY),
 )
-OVERDUE_EVENTS = Table(
-    "overdue_events", "event_id bigint, alert_type string, due_at timestamp, failed_tries bigint", key=("event_id",)
+OVERDUE_EVENTS = by_id_range(
+    "overdue_events",
+    "event_id bigint, alert_type string, due_at timestamp, failed_tries bigint",
+    "event_id",
+    key=("event_id",),
 )
 
-_DELIVERIES = Table("first_deliveries", "event_id bigint, delivered_at timestamp")
-_WATCHED_EVENTS = Table("watched_events", "event_id bigint, alert_type string, archived_at timestamp")
-_WATCHED_TRIES = Table("watched_tries", SCHEMAS["send_attempts"])
+# Each event with its file, which is known by its lowest event_id; and the deliveries so far, by file.
+_FILE_MEMBER = "event_id bigint, first_id bigint, source_path string, file_sha256 string, event_count bigint"
+_FILE_MEMBERS = by_id_range("file_members", _FILE_MEMBER, "event_id")
+_DELIVERIES = by_id_range("file_deliveries", f"{_FILE_MEMBER}, delivered_at timestamp", "first_id")
+
+_WATCHED_EVENTS = by_id_range("watched_events", "event_id bigint, alert_type string, archived_at timestamp", "event_id")
+_WATCHED_TRIES = by_id_range("watched_tries", SCHEMAS["send_attempts"], "event_id")
 
 
 def track_delivery_state(attempts: DataFrame, store: Store, poll_seconds: float | None = None) -> StreamingQuery:
@@ -49,7 +59,8 @@ def track_delivery_state(attempts: DataFrame, store: Store, poll_seconds: float
     )
 
     def merge(transaction: Transaction, batch: DataFrame) -> None:
-        stored = transaction.read(DELIVERY_STATE).join(batch.select("event_id").distinct(), "event_id", "left_semi")
+        nearby = transaction.read(DELIVERY_STATE, DELIVERY_STATE.parts_of(batch))
+        stored = nearby.join(batch.select("event_id").distinct(), "event_id", "left_semi")
         sent = F.min("sent_at").isNotNull()
         last_error = F.max(F.struct("last_attempted_at", "send_error"))["send_error"]
         merged = (
@@ -71,22 +82,26 @@ def track_delivery_state(attempts: DataFrame, store: Store, poll_seconds: float
 def track_file_completion(
     attempts: DataFrame, events: DataFrame, store: Store, poll_seconds: float | None = None
 ) -> StreamingQuery:
-    """Keep COMPLETED_FILES: the files of the fixed table `events` whose events have all been delivered."""
+    """Keep COMPLETED_FILES: the files of the fixed table `events` whose events have all been delivered.
+
+    That table is read only for the first batch.
+    """
     events = events.select("event_id", *FILE_KEY)
+    sizes = events.groupBy(*FILE_KEY).agg(F.min("event_id").alias("first_id"), F.count("*").alias("event_count"))
 
     def announce(transaction: Transaction, batch: DataFrame) -> None:
-        news = transaction.append(_DELIVERIES, first_deliveries(batch)).rows
-        touched_files = events.join(news, "event_id", "left_semi").select(*FILE_KEY).distinct()
-        deliveries = (
-            join_summary(events, touched_files, FILE_KEY)
-            .join(transaction.read(_DELIVERIES), "event_id", "left")
-            .groupBy("event_id", *FILE_KEY)
+        if not transaction.version_of(_FILE_MEMBERS):
+            transaction.replace(_FILE_MEMBERS, join_summary(events, sizes, FILE_KEY))
+        delivered = materialize(first_deliveries(batch))
+        members = transaction.read(_FILE_MEMBERS, _FILE_MEMBERS.parts_of(delivered))
+        news = transaction.append(_DELIVERIES, members.join(delivered, "event_id")).rows
+        nearby = transaction.read(_DELIVERIES, _DELIVERIES.parts_of(news))
+        files = (
+            join_summary(nearby, news.select("first_id").distinct(), ["first_id"])
+            .groupBy("event_id", *FILE_KEY, "event_count")
             .agg(F.min("delivered_at").alias("delivered_at"))
-        )
-        files = deliveries.groupBy(*FILE_KEY).agg(
-            F.count("*").alias("event_count"),
-            F.count("delivered_at").alias("delivered_events"),
-            F.max("delivered_at").alias("completed_at"),
+            .groupBy(*FILE_KEY, "event_count")
+            .agg(F.count("*").alias("delivered_events"), F.max("delivered_at").alias("completed_at"))
         )
         transaction.upsert(COMPLETED_FILES, files.where("delivered_events = event_count"))
 
@@ -122,12 +137,13 @@ def track_overdue_events(
         new_events = transaction.append(_WATCHED_EVENTS, batch.where("archived_at is not null")).rows
         new_tries = transaction.append(_WATCHED_TRIES, batch.where("attempted_at is not null")).rows
         touched = new_events.select("event_id").union(new_tries.select("event_id")).distinct()
+        parts = OVERDUE_EVENTS.parts_of(touched)
         assessed = _timeliness(
-            transaction.read(_WATCHED_EVENTS).join(touched, "event_id"),
-            join_summary(transaction.read(_WATCHED_TRIES), touched, ["event_id"]),
+            transaction.read(_WATCHED_EVENTS, parts).join(touched, "event_id"),
+            join_summary(transaction.read(_WATCHED_TRIES, parts), touched, ["event_id"]),
             allowance,
         )
-        listed = transaction.read(OVERDUE_EVENTS).select("event_id", F.lit(True).alias("listed"))
+        listed = transaction.read(OVERDUE_EVENTS, parts).select("event_id", F.lit(True).alias("listed"))
         changes = assessed.join(listed, "event_id", "left").where("listed or not on_time")
         transaction.upsert(OVERDUE_EVENTS, changes, remove_if=F.col("on_time"))
 

@@ -18,7 +18,7 @@ from alertlake.operators.intake import FILE_KEY
 from alertlake.reports.runs import beats, run_status
 from alertlake.session import materialize
 from alertlake.sources.store import Store, Table, Transaction
-from alertlake.streaming.batches import keep_current
+from alertlake.streaming.batches import by_hash, keep_current
 
 ALERT_COUNTS = Table(
     "alert_counts",
@@ -36,13 +36,14 @@ STATION_EPISODES = Table(
     "cccc string, started_at timestamp, ended_at timestamp, event_count bigint, critical_events bigint",
     key=("cccc", "started_at"),
 )
-NEW_ALERTS = Table(
+NEW_ALERTS = by_hash(
     "new_alerts",
     "content_hash string, normalized string, event_count bigint, first_seen_at timestamp",
     key=("content_hash",),
 )
 
-_SEEN_VERSIONS = Table(
+_KNOWN_ALERTS = by_hash("known_alerts", "content_hash string", key=("content_hash",))
+_SEEN_VERSIONS = by_hash(
     "seen_versions", "source_path string, file_sha256 string, first_seen_at timestamp", key=tuple(FILE_KEY)
 )
 
@@ -104,11 +105,16 @@ def track_station_episodes(
 def track_new_alerts(
     sightings: DataFrame, archive: DataFrame, store: Store, poll_seconds: float | None = None
 ) -> StreamingQuery:
-    """Keep NEW_ALERTS: the content hashes in incoming files that the fixed table `archive` doesn't have."""
-    known_hashes = archive.select("content_hash").distinct()
+    """Keep NEW_ALERTS: the content hashes in incoming files that the fixed table `archive` doesn't have.
+
+    That table is read only for the first batch.
+    """
 
     def spot(transaction: Transaction, batch: DataFrame) -> None:
-        seen = transaction.read(_SEEN_VERSIONS).withColumnRenamed("first_seen_at", "known_since")
+        if not transaction.version_of(_KNOWN_ALERTS):
+            transaction.replace(_KNOWN_ALERTS, archive.select("content_hash").distinct())
+        seen = transaction.read(_SEEN_VERSIONS, _SEEN_VERSIONS.parts_of(intake.with_digest(batch)))
+        seen = seen.withColumnRenamed("first_seen_at", "known_since")
         # A late sighting of a known version adds no events, but may move first_seen_at back.
         news = materialize(
             intake.file_versions(batch)
@@ -116,13 +122,14 @@ def track_new_alerts(
             .where("known_since is null or first_seen_at < known_since")
         )
         transaction.upsert(_SEEN_VERSIONS, news)
-        found = (
+        found = materialize(
             intake.enrich(intake.valid_events(news))
             .groupBy("content_hash", "normalized")
             .agg(F.count_if(F.col("known_since").isNull()).alias("added"), F.min("first_seen_at").alias("seen_at"))
-            .join(known_hashes, "content_hash", "left_anti")
         )
-        merged = found.join(transaction.read(NEW_ALERTS).drop("normalized"), "content_hash", "left").withColumns(
+        parts = NEW_ALERTS.parts_of(found)
+        new = found.join(transaction.read(_KNOWN_ALERTS, parts), "content_hash", "left_anti")
+        merged = new.join(transaction.read(NEW_ALERTS, parts).drop("normalized"), "content_hash", "left").withColumns(
             {
                 "event_count": F.zeroifnull("event_count") + F.col("added"),
                 "first_seen_at": F.least("first_seen_at", "seen_at"),

@@ -75,6 +75,27 @@ BROKEN_EVENTS = [
     "",
     "plain",
 ]
+DAMAGED_CONTENTS = [
+    None,
+    '\ufeff{"detail":"bare s","status":2},\r\n[{"a":1.0},[],7]\t[]\ufeff{"a":1}{"cut":',
+    '[{"a":1},{"b":',
+    '"scalar" {"a":1}',
+    '{"a":"\\ud800"} x {"b":2}',
+    '{} {"a":NaN} {}',
+]
+_HEADER = "<134>1 2025-03-01T01:02:03.123456789+08:00 host app - -"
+_EVENT = '{"source":"/in/é","event":{"b":1.0,"a":null},"event_index":%s}'
+RECEIVED_LINES = [
+    None,
+    "<0>1 - - - - - -\r\n\r",
+    *(_HEADER.replace(*change) + " -" for change in [("134", "192"), ("134", "01"), (">1", ">2"), ("03-01", "02-30")]),
+    *(f"{_HEADER} {rest}" for rest in ["", "-x", "[]", "[a", "[a]x", '[a b="c]"]', "[a b=c]"]),
+    *(f"{_HEADER} {rest}" for rest in ["- [a] two\nlines", "[cndp] "]),
+    _HEADER + r' [x y="[cndp z=\"1\"\]"][cndp a="\\\"\]\n" a="" 键="值 =\""][cndp2 b="1"][cndp Deadman="x"]  spaced',
+    *(f'{_HEADER} [cndp replay="true"] {_EVENT % index}' for index in ["1", "1e0", "-0", "1.5", "true", "2147483648"]),
+    *(f"{_HEADER} {data} {_EVENT % 1}" for data in ["-", '[cndp deadman=""]', '[cndp a="b"]', '[cndp replay="True"]']),
+    _HEADER + ' [cndp a="' + "\\x" * 30_000 + f'"] {_EVENT % 1} glued',
+]
 LEGACY_CONTENTS = [
     ("alerts_202413.db", "other.warn", '[{"time": 5}, {"time": 5}]'),
     ("alerts_202407.db", "iec_alert_events", " "),
@@ -211,10 +232,14 @@ def tables():
         }
         for number in range(80)
     ]
+    dead_letters = [event(900_000 + i, content_hash="", raw_content=text) for i, text in enumerate(DAMAGED_CONTENTS)]
     patterns = ["/odd/[", "/odd/*/*/?/[^a][\\-].*", "/odd/**/[a-c].json", "/odd/**/b/*/*/*", " /odd/**"]
     return {
         "alert_files": _sightings(),
-        "archived_events": events,
+        "archived_events": events + dead_letters,
+        "received_lines": [
+            {"line_id": -1 - i, "received_at": utc(), "line_text": text} for i, text in enumerate(RECEIVED_LINES)
+        ],
         "processed_files": ledger,
         "send_attempts": attempts + attempts[:100],
         "file_actions": actions + actions[:50],

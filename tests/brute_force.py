@@ -180,6 +180,38 @@ def payload(row):
     return f'{{"event":{compact},"event_index":{row.event_index},"flat":{flat},"source":{source}}}'
 
 
+def syslog_parts(text):
+    """The time, host, application, labels and message of an RFC 5424 line, read character by character."""
+    priority, stamp, host, application, process, message_id, rest = text.rstrip("\r\n").split(" ", 6)
+    header = [stamp, host, application, process, message_id]
+    if priority not in [f"<{number}>1" for number in range(192)] or not all(header) or min("".join(header)) < " ":
+        raise ValueError(text)
+    time = event_time({"time": stamp})
+    if not time and stamp != "-":
+        raise ValueError(text)
+    labels, rest = [], rest + "\0"
+    if rest[0] not in "-[":
+        raise ValueError(text)
+    blocks, rest = rest[0] == "[", rest.removeprefix("-")
+    while blocks and (opening := re.match(r'\[([^\0- ="\]]+)', rest)):
+        rest = rest[opening.end() :]
+        while name := re.match(r' ([^\0- ="\]]+)="', rest):
+            value, place = "", name.end()
+            while rest[place] not in '"]\0':
+                place += rest[place] == "\\" and rest[place + 1] in '\\"]'
+                value, place = value + rest[place], place + 1
+            if rest[place] != '"':
+                raise ValueError(text)
+            labels += [{"label_key": name[1], "label_value": value}] if opening[1] == "cndp" else []
+            rest = rest[place + 1 :]
+        if rest[0] != "]":
+            raise ValueError(text)
+        rest = rest[1:]
+    if rest[0] not in " \0":
+        raise ValueError(text)
+    return time, *(None if name == "-" else name for name in (host, application)), labels, rest[1:-1]
+
+
 def components(nodes, links):
     """Map each node to the set of all nodes connected with it."""
     groups = {node: {node} for node in nodes}
@@ -217,7 +249,7 @@ class Model:
             return [SimpleNamespace(**row) for row in pq.read_table(f"{tables_dir}/{name}.parquet").to_pylist()]
 
         self.sightings, self.archive, self.ledger = map(read, ["alert_files", "archived_events", "processed_files"])
-        self.legacy = read("legacy_alerts")
+        self.legacy, self.lines, self.attempts = map(read, ["legacy_alerts", "received_lines", "send_attempts"])
         self.specs = sorted(read("input_specs"), key=lambda spec: (spec.is_typed, spec.spec_no))
         self.codes = [trimmed(row.code_text).upper() for row in sorted(read("tag_codes"), key=lambda row: row.code_no)]
         self.fixed_labels = {row.label_key: row.label_value for row in read("fixed_labels")}
@@ -411,3 +443,46 @@ class Model:
             if a.cccc == b.cccc and a.content_hash != b.content_hash and close:
                 targets[b.content_hash].append(a.content_hash)
         return page_rank(targets).items()
+
+    def parse_received_lines(self):
+        for row in self.lines:
+            try:
+                parts = syslog_parts(row.line_text or "")
+            except ValueError:
+                yield row.line_id, "malformed", *[None] * 8
+                continue
+            keys, body = [label["label_key"] for label in parts[3]], members(parse(parts[4]))
+            index, source = body.get("event_index"), body.get("source")
+            fits = isinstance(index, float) and index.is_integer() and -(2**31) <= index < 2**31
+            if keys and "deadman" not in keys and "event" in body and isinstance(source, str) and fits:
+                yield row.line_id, "event", *parts, source, int(index), canonical(body["event"])
+            else:
+                yield row.line_id, "heartbeat" if "deadman" in keys else "other", *parts, None, None, None
+
+    def reconcile_receiver(self):
+        archived, replays = defaultdict(list), defaultdict(list)
+        for row in self.archive:
+            archived[row.source_path, row.event_index, row.event_json].append(row)
+        for line in self.parse_received_lines():
+            if line[1] == "event":
+                replays[line[-3:]].append({"label_key": "replay", "label_value": "true"} in line[5])
+        succeeded = {row.event_id for row in self.attempts if row.succeeded}
+        for path, index, text in {*archived, *replays}:
+            rows, lines = archived[path, index, text], replays[path, index, text]
+            confirmed = any(row.sent_syslog or row.event_id in succeeded for row in rows)
+            findings = {"unarchived": not rows, "lost": confirmed and not lines, "pending": not lines}
+            findings |= {"unconfirmed": not confirmed, "repeated": lines.count(False) > 1, "ok": True}
+            if lines or any(row.archived_at >= utc("2025-02-13") for row in rows):
+                first_id, finding = min((row.event_id for row in rows), default=None), max(findings, key=findings.get)
+                yield path, index, sha256(text.encode()), first_id, len(rows), len(lines), sum(lines), finding
+
+    def salvage_dead_letters(self):
+        for row in filter(lambda row: row.content_hash == "", self.archive):
+            rest, events = row.raw_content or "", []
+            while (rest := rest.lstrip("\ufeff, \t\r\n")).startswith(("[", "{")):
+                ends = (end + 1 for end, character in enumerate(rest) if character in "]}")
+                if not (end := next((end for end in ends if parse(rest[:end]) is not INVALID), 0)):
+                    break
+                events, rest = events + self.events_of(row.source_path, rest[:end].encode()), rest[end:]
+            for index, event in enumerate(events, start=1):
+                yield row.event_id, index, event.json, event.level, event.cccc, event.hash

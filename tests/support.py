@@ -1,6 +1,7 @@
 """Helpers for building small tables and comparing results."""
 
 import math
+import os
 from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
@@ -133,3 +134,32 @@ def write_files(root, contents):
         target = Path(root, path.lstrip("/"))
         target.parent.mkdir(parents=True, exist_ok=True)
         target.write_bytes(content.encode() if isinstance(content, str) else content)
+
+
+def disposer(log, refused=()):
+    """Removes and moves a test's own files, except those with a `refused` text in their path, and logs each call."""
+
+    def called(source):
+        with open(log, "a") as calls:
+            print(source, file=calls)
+        if any(text in source for text in refused):
+            raise PermissionError("permission denied")
+
+    class Disposer:
+        def remove(self, source):
+            called(source)
+            os.remove(source)
+
+        def move(self, source, target):
+            called(source)
+            os.rename(source, target)
+
+    return Disposer()
+
+
+def corrupt(folder, pattern):
+    """Overwrite matching files of a test's store on purpose, so that opening one of them fails."""
+    paths = list(Path(folder).glob(pattern))
+    assert paths
+    for path in paths:
+        path.write_bytes(b"corrupted")

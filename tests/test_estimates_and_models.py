@@ -12,6 +12,7 @@ from pyspark.ml import PipelineModel
 from alertlake.learning import classifier, forecast, near_duplicates, templates
 from alertlake.queries import analytics, models
 from alertlake.queries.defaults import FORECAST_START, TRAINING_END
+from alertlake.session import materialize_and_count
 from alertlake.sources.tables import read_table
 from tests import brute_force
 from tests.support import event, frame, rows_of, utc
@@ -162,6 +163,25 @@ def test_a_large_family_of_long_near_copies_is_settled_without_pairing_its_membe
     assert all(a != b and 0.8 <= found == brute_force.similarity(texts[a], texts[b]) for a, b, found in rows)
 
 
+def test_candidates_among_unrelated_texts_of_few_words_grow_linearly_and_partners_are_found(spark, monkeypatch):
+    verify, candidate_counts = near_duplicates._best_true_partners, Counter()
+
+    def counting(candidates, *arguments):
+        candidates, count = materialize_and_count(candidates)
+        candidate_counts[size] += count
+        return verify(candidates, *arguments)
+
+    monkeypatch.setattr(near_duplicates, "_best_true_partners", counting)
+    for size in (500, 2000):
+        rng = random.Random(size)
+        drawn = [rng.sample(range(10, 70), 23) for _ in range(size)]
+        words = [own[:20] for own in drawn] + [own[3:] for own in drawn[: size // 10]]
+        texts = [(str(number), " ".join(map(str, [*range(10), *own]))) for number, own in enumerate(words)]
+        found = near_duplicates.find_partners(spark.createDataFrame(texts, ["content_hash", "normalized"]))
+        assert found.count() >= 0.97 * 2 * (size // 10)
+    assert candidate_counts[2000] <= min(6 * candidate_counts[500], 2000)
+
+
 def test_templates_recover_the_messages_that_texts_were_made_from(spark):
     rng = random.Random(4)
     messages = {

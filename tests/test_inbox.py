@@ -34,7 +34,9 @@ def root(tmp_path):
 
 @pytest.mark.parametrize("entries_per_task", [1, 1000])
 def test_every_file_is_read_whole_whatever_its_name(spark, root, entries_per_task):
-    sightings = FolderInbox(spark, root, entries_per_task).scan().sightings.select("source_path", "raw_bytes")
+    scan = FolderInbox(spark, root, entries_per_task).scan()
+    sightings = scan.sightings.select("source_path", "raw_bytes")
+    assert scan.passed_over == "entries passed over: 3, such as /in/loop/: linked folder"
     assert sorted(rows_of(sightings)) == sorted({**FILES, "/in/broken.warn": None}.items())
 
 
@@ -46,6 +48,18 @@ def test_patterns_select_each_file_once_and_never_a_folder(spark, root):
     assert sorted(path for (path,) in rows_of(paths)) == expected
 
 
+def test_a_plain_pattern_follows_links_and_looks_no_further_than_it_can_match(spark, root):
+    scan = FolderInbox(spark, root).scan([InputSpec(1, "/in/*/inner/*.warn"), InputSpec(2, "/*/a.warn")])
+    assert sorted(rows_of(scan.paths)) == [("/in/a.warn",), ("/in/loop/inner/c.warn",)]
+    assert (scan.path_count, scan.passed_over) == (2, "")
+
+
+def test_a_folder_that_cannot_be_listed_is_reported(spark, tmp_path):
+    (tmp_path / "itself").symlink_to("itself")
+    scan = FolderInbox(spark, str(tmp_path)).scan([InputSpec(1, "/itself/*")])
+    assert scan.passed_over.startswith("entries passed over: 1, such as /itself/: Too many levels")
+
+
 def test_without_a_usable_pattern_the_inbox_is_empty(spark, root):
     assert FolderInbox(spark, root).scan([InputSpec(1, " ")]).sightings.isEmpty()
 
@@ -64,4 +78,4 @@ def test_files_on_a_file_system_that_is_not_mounted(tmp_path):
         files.write_new(system, "bucket/in/.a.gz", b"other bytes")
     assert files.read_bytes(system, "bucket/in/.a.gz") == b"bytes"
     listings = [list(files.list_folder(system, folder)) for folder in ("bucket/", "bucket/in/", "bucket/gone/")]
-    assert listings == [[("in", True)], [(".a.gz", False)], []]
+    assert listings == [[("in", files.FOLDER)], [(".a.gz", files.FILE)], []]

@@ -3,14 +3,15 @@
 import json
 
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from alertlake.functions import decode, fields, flatten
 from alertlake.functions.canonical import canonical_json, json_reader, utf8_text
+from alertlake.queries import contents, forwarding, inbox, upkeep
 from tests import brute_force
 from tests.awkward_rows import INVALID_CONTENTS, VALID_CONTENTS
-from tests.support import evaluate
+from tests.support import evaluate, event, rows_of, sighting, utc, write_tables
 
 TRICKY_TEXT = st.text(st.sampled_from('ab.[]0e-\\"\b\f<🔁') | st.characters(), max_size=6)
 JSON_VALUES = st.recursive(
@@ -49,10 +50,10 @@ def test_spelling_and_flattening_equal_the_brute_force_version_and_are_stable(va
 
 
 def test_checking_and_splitting_agree_on_every_file(spark):
-    contents = VALID_CONTENTS + INVALID_CONTENTS
-    verdicts = evaluate(spark, decode.check_json, contents, "binary")
-    events = evaluate(spark, decode.split_events, contents, "binary")
-    assert [v["json_shape"] == "invalid" for v in verdicts] == [content in INVALID_CONTENTS for content in contents]
+    files = VALID_CONTENTS + INVALID_CONTENTS
+    verdicts = evaluate(spark, decode.check_json, files, "binary")
+    events = evaluate(spark, decode.split_events, files, "binary")
+    assert [v["json_shape"] == "invalid" for v in verdicts] == [content in INVALID_CONTENTS for content in files]
     assert [v["event_count"] for v in verdicts] == [sum(not e["decode_error"] for e in found) for found in events]
 
 
@@ -92,9 +93,47 @@ def test_an_event_ends_with_its_last_allowed_key(spark):
 def test_no_field_is_read_from_a_cut_or_extended_event(spark):
     whole = '{"detail":"d","x":[1,{"y":"]}"}],"description":{"a":[2]}}'
     damaged = [whole[:end] for end in range(len(whole))] + [whole + tail for tail in ("x", "}", "]", ",", " {}", ",{}")]
+    damaged += [whole + tail for tail in (',"z":1', ",{}] x", "}] x", ',{"detail":"d"}')]
     damaged += ["{'detail':'d'}", '{"detail":"d","x":NaN}', '{"detail":"d",}', '[{"detail":"d"}]']
 
     def key_text(text):
         return fields.key_text(fields.parse_fields(text, fields.TEXT_KEYS), text)
 
     assert evaluate(spark, key_text, [whole, *damaged]) == ["d", *damaged]
+
+
+@settings(deadline=None, max_examples=25)
+@given(JSON_VALUES, st.sampled_from([None, 1]))
+def test_values_beyond_the_recursion_limit_are_read_and_spelled_like_any_other(value, indent):
+    opening, closing, written = '[{"k":' * 10_000, "}]" * 10_000, json.dumps(value, indent=indent)
+    expected = opening + canonical_json(json_reader()(written)) + closing
+    assert canonical_json(json_reader()(opening + written + closing)) == expected
+
+
+@pytest.mark.parametrize("inner", ["1,", ",1", "1 2", '{"a"}', '{"a":1,}', "{1:2}", '{"a":1]', "NaN", "01", "]"])
+def test_faults_beyond_the_recursion_limit_are_found(inner):
+    with pytest.raises(ValueError):
+        json_reader()("[" * 20_000 + inner + "]" * 20_000)
+
+
+def test_no_unrelated_member_hides_an_events_fields(spark, tmp_path):
+    extras = ['"x":' + "[" * depth + "]" * depth for depth in (1100, 20_000)]
+    extras += [f'"{"x" * 60_000}":1', f'"x":1.{"0" * 2000}']
+    texts = [f'{{"detail":"d","labels":{{"a":"b"}},"status":"critical","time":60,{extra}}}' for extra in extras]
+    archive = [event(number, event_json=text, content_hash="old") for number, text in enumerate(texts)]
+    archive.append(event(9, event_json='{"detail":"d","time":60},"z":1'))
+    files = [sighting(f"/in/{number}.warn", text) for number, text in enumerate(texts)]
+    tables = write_tables(tmp_path, {"archived_events": archive, "alert_files": files, "fixed_labels": []})
+
+    def values(query, column):
+        result = query(spark, tables)
+        return [value for _, value in sorted(rows_of(result.select(result.columns[0], column)))]
+
+    digest = brute_force.sha256(b"d")[:24]
+    assert values(inbox.validate_alert_files, "json_shape") == ["object"] * 4
+    assert values(inbox.alert_levels, "alert_level") == ["critical"] * 4
+    assert values(inbox.key_texts, "key_text") == ["d"] * 4
+    assert values(inbox.content_hashes, "content_hash") == values(upkeep.rehash_archive, "new_hash") == [digest] * 4
+    assert values(contents.event_times, "event_time") == [utc("1970-01-01", minutes=1)] * 4 + [None]
+    assert values(contents.pack_flat_json, "key_count") == [5] * 4 + [0]
+    assert values(forwarding.label_blocks_with_extras, "label_block") == ['[cndp a="b"]'] * 4 + ["[cndp]"]

@@ -4,8 +4,8 @@ import pytest
 
 from alertlake import Settings
 from alertlake.plans import maintenance
+from alertlake.plans.closing import finalize_files
 from alertlake.plans.context import Run
-from alertlake.plans.run import finalize_files
 from alertlake.sources.catalog import ARCHIVE, LEDGER, RELEASES
 from alertlake.sources.inbox import TableInbox
 from alertlake.sources.tables import read_station_codes, read_table
@@ -77,3 +77,25 @@ def test_finalizing_releases_each_present_source_once(spark, tables_dir, store):
     expected = rows_of(released.select("source_path", "file_sha256", "deleted_at"))
     assert {row[2] for row in expected} == {utc("2025-03-15")}
     assert_same_rows(rows_of(store.read(RELEASES).select("source_path", "file_sha256", "released_at")), expected)
+
+
+def test_salvaging_queues_events_under_their_dead_letters_file_once(spark, tables_dir, store):
+    maintenance.attach_exports(store, tables_dir)
+    before, run = store.read(ARCHIVE), Run(spark, Settings(archive=store.root))
+    added = maintenance.salvage_dead_letters(run)
+    assert maintenance.salvage_dead_letters(run).isEmpty()
+    assert_same_rows(rows_of(store.read(ARCHIVE)), rows_of(before) + rows_of(added))
+    dead_letters = before.where("content_hash = ''").selectExpr("event_id", "source_path", "file_sha256", "false")
+    origins = set(rows_of(added.select("dead_letter_id", "source_path", "file_sha256", "sent_syslog")))
+    assert origins and origins <= set(rows_of(dead_letters))
+
+
+def test_expiry_rewrites_only_old_months_and_only_once(spark, tables_dir, store):
+    maintenance.load_events(store, read_table(spark, tables_dir, "archived_events"))
+    maintenance.attach_exports(store, tables_dir, ["processed_files"])
+    files, sightings = [set(store.read(ARCHIVE).inputFiles())], read_table(spark, tables_dir, "alert_files")
+    for _ in range(2):
+        maintenance.expire_months(store, sightings, utc("2025-03-15"), retained_months=3)
+        files.append(set(store.read(ARCHIVE).inputFiles()))
+    retained = {name for name in files[0] if name.partition("archive_month=")[2] >= "202501"}
+    assert retained <= files[1] == files[2] != files[0]

@@ -4,11 +4,14 @@ import re
 
 import pytest
 
-from alertlake.plans import maintenance
+from alertlake import InputSpec, Settings
+from alertlake.plans import ingest, maintenance
+from alertlake.plans.context import Run
 from alertlake.queries import analytics, contents, forwarding, inbox
 from alertlake.sources import tables
 from alertlake.sources.catalog import ARCHIVE
-from tests.support import event, frame
+from alertlake.sources.inbox import FolderInbox
+from tests.support import event, frame, write_files
 
 
 @pytest.fixture
@@ -35,7 +38,7 @@ def plan_of(capsys):
 )
 def test_no_filter_makes_a_query_parse_its_json_again(spark, tables_dir, plan_of, query):
     plan = plan_of(query(spark, tables_dir))
-    passes = [plan.count("from_json("), plan.count(") ArrowEvalPython")]
+    passes = [plan.count(step) for step in ("from_json(ArrayType", "from_json(StructField", ") ArrowEvalPython")]
     assert max(passes) == 1
     assert "BatchEvalPython" not in plan
 
@@ -60,3 +63,12 @@ def test_filters_and_projections_reach_the_archive_through_its_updates(spark, st
     assert len(re.findall(r"PushedFilters: .*EqualTo\(sent_syslog", plan)) == 2
     assert len(re.findall(r"PartitionFilters: .*= 202502", plan)) == 2
     assert "event_json" not in plan
+
+
+def test_a_folders_contents_reach_the_ledger_check_without_a_shuffle(spark, tables_dir, store, tmp_path, plan_of):
+    maintenance.attach_exports(store, tables_dir)
+    write_files(tmp_path, {"in/a.warn": "1"})
+    run = Run(spark, Settings(archive=store.root, inputs=[InputSpec(1, f"{tmp_path}/in/*")]))
+    plan = plan_of(ingest.new_files(run, store.transaction(), FolderInbox(spark).scan(run.settings.inputs)))
+    exchanged = re.findall(r"Exchange\nInput .*", plan)
+    assert "LeftAnti" in plan and exchanged and not any("raw_bytes" in columns for columns in exchanged)

@@ -1,16 +1,21 @@
 """Every ready-made query with a fixed result equals its SQL or its brute-force version."""
 
 import inspect
+import json
 import re
+import uuid
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
+from datetime import datetime, timezone
 from importlib import resources
 
 import pytest
 
 from alertlake.queries import analytics, audits, contents, drills, forwarding, inbox, streams, upkeep
+from alertlake.sinks.senders import TcpSender
 from alertlake.sources.tables import read_table
 from tests import brute_force
-from tests.support import assert_same_rows, received_lines, rows_of, run_sql
+from tests.support import assert_same_rows, event, received_lines, rows_of, run_sql, write_tables
 
 QUERIES = {
     name: function
@@ -118,7 +123,41 @@ def test_heartbeat_lines_carry_the_counters_of_their_runs(spark, tables_dir, mod
     assert sorted(received_lines(tmp_path / "out")) == sorted(line for _, line in expected)
 
 
-def test_forwarding_without_a_receiver_logs_every_event_as_failed(spark, tables_dir, model):
-    outcomes = forwarding.forward_to_live_receiver(spark, tables_dir).drop("attempted_at")
-    reason = "spark.alertlake.receiver is not set"
-    assert_same_rows(rows_of(outcomes), [(row.event_id, False, reason) for row in model.archive])
+def test_forwarding_needs_a_receiver(spark, tables_dir):
+    with pytest.raises(ValueError, match="spark.alertlake.receiver"):
+        forwarding.forward_to_live_receiver(spark, tables_dir)
+
+
+def test_tasks_forward_each_line_with_its_own_time_and_single_out_a_bad_one(spark, tmp_path):
+    class FakeConnection(nullcontext):
+        """Stands in for a socket. What arrives goes to a file, and a line about a 'poison' event times out."""
+
+        def __init__(self, address, timeout):
+            assert (address, timeout) == (("sink.invalid", 1514), 3.0)
+            super().__init__(self)
+            self.lines = []
+
+        def sendall(self, line):
+            if b"poison" in line:
+                raise TimeoutError("timed out")
+            self.lines.append(line)
+
+        def shutdown(self, how):
+            (tmp_path / "received" / uuid.uuid4().hex).write_bytes(b"".join(self.lines))
+
+        def settimeout(self, seconds):
+            assert seconds < 1
+
+        def recv(self, size):
+            raise TimeoutError
+
+    events = [event(number, event_json='"poison"' if number == 7 else str(number)) for number in range(60)]
+    tables = write_tables(tmp_path, {"archived_events": events, "fixed_labels": []})
+    (tmp_path / "received").mkdir()
+    started, sender = datetime.now(timezone.utc), TcpSender("sink.invalid", 1514, connect=FakeConnection)
+    outcomes = sorted(rows_of(forwarding.forward_to_live_receiver(spark, tables, sender)))
+
+    assert outcomes.pop(7)[2:] == (False, "write: timed out")
+    assert all(started < row[1] < datetime.now(timezone.utc) and row[2] for row in outcomes)
+    lines = map(brute_force.syslog_parts, received_lines(tmp_path / "received"))
+    assert sorted((json.loads(line[4])["event"], line[0]) for line in lines) == [row[:2] for row in outcomes]

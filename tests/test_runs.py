@@ -3,6 +3,7 @@
 import json
 import os
 import time
+from collections import Counter
 from dataclasses import replace
 
 import pytest
@@ -10,14 +11,15 @@ from pyspark import TaskContext
 
 from alertlake import InputSpec, Settings, cli
 from alertlake.plans import maintenance
+from alertlake.plans.closing import dispose_files, finalize_files
 from alertlake.plans.context import Run
 from alertlake.plans.ingest import take_in
 from alertlake.plans.replay import replay_since
-from alertlake.plans.run import resend_pending, run_once
+from alertlake.plans.run import catch_up, resend_pending, run_once
 from alertlake.sinks.senders import FolderSender, SizeLimit, Unavailable
 from alertlake.sources.catalog import ARCHIVE, ATTEMPTS, HEARTBEATS, LEDGER, QUARANTINE, RAW_FILES, RELEASES
 from alertlake.sources.inbox import FolderInbox
-from tests.support import event, frame, received_lines, rows_of, utc, write_files
+from tests.support import corrupt, disposer, event, frame, received_lines, rows_of, utc, write_files
 
 NOW = utc("2025-03-15")
 
@@ -39,6 +41,7 @@ def settings(tmp_path, store):
         heartbeat_token="beat",
         fixed_labels={"env": "prod", "site": "cn", "cluster": "c1", "team": "not forwarded"},
         station_codes=["ZBBB", "ZGGG"],
+        error_root=str(tmp_path),
     )
 
 
@@ -47,6 +50,11 @@ def outbox(tmp_path):
     return FolderSender(str(tmp_path / "out"))
 
 
+@pytest.fixture
+def inbox(spark, tmp_path):
+    return FolderInbox(spark, disposer=disposer(tmp_path / "calls", refused=["locked"]))
+
+
 def test_repeats_share_a_hash_are_all_sent_and_are_not_taken_twice(spark, tmp_path, store, settings, outbox):
     files = {
         "in/a.warn": alert("2026-02-07 12:00:00 beat missing ZBBB", status="2", time="2025-03-15 07:59:58"),
@@ -60,7 +68,7 @@ def test_repeats_share_a_hash_are_all_sent_and_are_not_taken_twice(spark, tmp_pa
     second = run_once(spark, settings, outbox, at=NOW).first()
 
     assert (first.status, first.files_ingested, first.events_new, first.events_sent_ok) == ("ok", 4, 3, 3)
-    assert (first.files_deleted, first.max_lag_ms) == (4, 2000)
+    assert (first.files_deleted, first.max_lag_ms) == (0, 2000)
     assert (second.files_ingested, second.events_sent_ok, second.files_deleted) == (0, 0, 0)
     a, b, c = store.read(ARCHIVE).orderBy("source_path").collect()
     assert a.content_hash == b.content_hash != c.content_hash
@@ -75,19 +83,78 @@ def test_repeats_share_a_hash_are_all_sent_and_are_not_taken_twice(spark, tmp_pa
     assert not any("replay=" in line for line in lines)
     assert store.read(HEARTBEATS).count() == 2
     assert all((tmp_path / name).exists() for name in files)
+    assert rows_of(store.read(LEDGER).select("all_sent", "deleted")) == [(True, False)] * 4
+    assert rows_of(store.read(RELEASES).select("outcome")) == [("kept",)] * 4
+
+
+def test_a_disposer_gets_only_the_finished_files_that_are_unchanged(spark, tmp_path, store, settings, outbox, inbox):
+    files = {"sent": "1", "rewritten": "2", "vanished": "3", "locked": "4", "unsent": alert("far too long")}
+    write_files(tmp_path / "in", files)
+    run_once(spark, settings, SizeLimit(outbox, 9))
+    write_files(tmp_path / "in", {"rewritten": "", "bad": "not json", "bad-locked": "nor this"})
+    (tmp_path / "in/vanished").unlink()
+    (tmp_path / "in/unreadable").symlink_to("nowhere")
+    deleted = [run_once(spark, settings, SizeLimit(outbox, 9), inbox).first().files_deleted for _ in range(2)]
+
+    assert deleted == [3, 0]
+    assert sorted(os.listdir(tmp_path / "in")) == ["bad-locked", "locked", "rewritten", "unsent"]
+    assert (tmp_path / "rejects/bad").read_text() == "not json" and (tmp_path / "rejects/unreadable").is_symlink()
+    calls = Counter(map(os.path.basename, (tmp_path / "calls").read_text().split()))
+    assert calls == {"sent": 1, "bad": 1, "unreadable": 1, "locked": 2, "bad-locked": 2}
+    entries = rows_of(store.read(LEDGER).select("source_path", "deleted", "last_error"))
+    assert {os.path.basename(path): tuple(state) for path, *state in entries} == {
+        "sent": (True, ""),
+        "rewritten": (False, ""),
+        "vanished": (True, "file missing"),
+        "locked": (False, "delete failed: permission denied"),
+        "unsent": (False, ""),
+        "bad": (True, "moved to error_dir: /rejects/bad"),
+        "bad-locked": (False, "move to error_dir failed: permission denied"),
+    }
+
+
+def test_nothing_outside_the_inbox_is_disposed_of(spark, tmp_path, settings, inbox):
+    write_files(tmp_path, {"in/a": "1", "outside": "1"})
+    released = spark.sql("SELECT '/../outside' source_path, sha2('1', 256) file_sha256, string(NULL) stored_as")
+    outcomes = dispose_files(Run(spark, settings), replace(inbox, root=f"{tmp_path}/in"), released)
+    assert rows_of(outcomes.select("action_error")) == [("delete failed: the path leaves the inbox",)]
+    assert (tmp_path / "outside").exists()
+
+
+def test_an_idle_run_opens_neither_archive_nor_ledger(spark, tmp_path, store, settings, outbox, inbox):
+    maintenance.load_events(store, frame(spark, "archived_events", [event(1), event(2, sent_syslog=False)]))
+    write_files(tmp_path, {"in/a.warn": alert("drained")})
+    assert run_once(spark, settings, outbox, inbox).first().events_sent_ok == 2
+    corrupt(store.root, "[al]*/**/*.parquet")
+    os.mkfifo(tmp_path / "in/pipe")
+    heartbeat = run_once(spark, settings, outbox, inbox).first()
+    assert (heartbeat.status, heartbeat.events_sent_ok) == ("error", 0)
+    assert heartbeat.error_text == f"entries passed over: 1, such as {tmp_path}/in/pipe: pipe or device"
+
+
+def test_a_backlog_beyond_one_deadline_drains_over_several_runs(spark, tmp_path, store, settings, outbox, inbox):
+    old = [event(number, sent_syslog=False, event_json=str(number)) for number in range(3, 6)]
+    maintenance.load_events(store, frame(spark, "archived_events", old))
+    write_files(tmp_path, {f"in/{number}": str(number) for number in range(3)})
+    catch_up(spark, replace(settings, deadline_seconds=0.001, slice_rows=2), outbox, inbox)
+
+    beats = rows_of(store.read(HEARTBEATS).orderBy("run_id").select("error_text", "files_deleted", "events_sent_ok"))
+    assert beats == [("timeout exceeded", 2, 2), ("timeout exceeded", 1, 1), ("timeout exceeded", 0, 2), ("", 0, 1)]
+    assert sorted(rows_of(store.read(ARCHIVE).select("event_json", "sent_syslog"))) == [(n, True) for n in "012345"]
+    assert len(received_lines(outbox.folder)) == 6 + len(beats) and not os.listdir(tmp_path / "in")
 
 
-def test_a_source_is_released_only_after_its_events_got_through(spark, tmp_path, store, settings, outbox):
+def test_a_source_is_released_only_after_its_events_got_through(spark, tmp_path, store, settings, outbox, inbox):
     write_files(tmp_path, {"in/a.warn": alert("down")})
     state = ["sent_syslog", "send_error", "sent_at"]
 
-    assert run_once(spark, settings, Unavailable("refused"), at=NOW).first().events_sent_err == 2
+    assert run_once(spark, settings, Unavailable("refused"), inbox, NOW).first().events_sent_err == 2
     assert rows_of(store.read(ARCHIVE).select(*state)) == [(False, "refused", None)]
     assert rows_of(store.read(LEDGER).select("all_sent", "deleted")) == [(False, False)]
     assert store.read(RELEASES).isEmpty()
 
     next_month = utc("2025-04-01")
-    run_once(spark, settings, outbox, at=next_month)
+    run_once(spark, settings, outbox, inbox, next_month)
     assert rows_of(store.read(ARCHIVE).select(*state)) == [(True, "", next_month)]
     assert rows_of(store.read(LEDGER).select("all_sent", "deleted", "last_error")) == [(True, True, "")]
     assert rows_of(store.read(RELEASES).select("source_path", "source_action")) == [(f"{tmp_path}/in/a.warn", "delete")]
@@ -96,7 +163,7 @@ def test_a_source_is_released_only_after_its_events_got_through(spark, tmp_path,
 
 
 def test_a_task_that_dies_after_sending_is_retried_and_archives_its_events_once(
-    spark, tmp_path, store, settings, outbox
+    spark, tmp_path, store, settings, outbox, inbox
 ):
     class DiesOnFirstAttempt:
         def send(self, messages):
@@ -106,34 +173,38 @@ def test_a_task_that_dies_after_sending_is_retried_and_archives_its_events_once(
             return outcomes
 
     write_files(tmp_path, {"in/a.warn": "[1, 2, 3]"})
-    heartbeat = run_once(spark, settings, DiesOnFirstAttempt()).first()
+    heartbeat = run_once(spark, settings, DiesOnFirstAttempt(), inbox).first()
     assert (heartbeat.events_new, heartbeat.events_sent_ok, heartbeat.files_deleted) == (3, 3, 1)
     assert sorted(rows_of(store.read(ARCHIVE).select("event_json"))) == [("1",), ("2",), ("3",)]
     assert len(received_lines(outbox.folder)) == 2 * 3 + 1
 
 
-def test_releasing_can_be_switched_off(spark, tmp_path, store, settings, outbox):
+def test_releasing_can_be_switched_off(spark, tmp_path, store, settings, outbox, inbox):
     settings = replace(settings, release_after_send=False, station_codes=[])
     write_files(tmp_path, {"in/a.warn": alert("ZBBB"), "in/b.warn": alert("ZBBB, at greater length")})
-    run_once(spark, settings, SizeLimit(outbox, 20))
-    run_once(spark, settings, outbox)
+    run_once(spark, settings, SizeLimit(outbox, 20), inbox)
+    run_once(spark, settings, outbox, inbox)
+    assert len(os.listdir(tmp_path / "in")) == 2
+    assert len(set(rows_of(store.read(ATTEMPTS).where("not succeeded").select("attempted_at")))) == 2
     assert rows_of(store.read(LEDGER).select("all_sent", "deleted")) == [(True, False)] * 2
     assert rows_of(store.read(ARCHIVE).select("cccc")) == [("none",)] * 2
     assert store.read(RELEASES).isEmpty()
 
 
-def test_bad_files_are_quarantined_once_and_overwrite_nothing(spark, tmp_path, store, settings):
-    settings = replace(settings, error_root=str(tmp_path))
+def test_bad_files_are_quarantined_once_and_overwrite_nothing(spark, tmp_path, store, settings, inbox):
+    settings = replace(settings, inputs=[InputSpec(1, "/in/**", "general", "/rejects")], error_root=None)
+    inbox = replace(inbox, root=str(tmp_path))
     write_files(
         tmp_path, {"in/a/bad.warn": b"not json \xff", "in/taken.warn": "{", "rejects/taken.warn": "older", "in/ok": "1"}
     )
     (tmp_path / "in/unreadable").symlink_to("nowhere")
-    take_in(Run(spark, settings, Unavailable()), FolderInbox(spark))
+    take_in(Run(spark, settings, Unavailable()), inbox)
     write_files(tmp_path, {"in/b/bad.warn": "also bad"})
-    assert take_in(Run(spark, settings, Unavailable()), FolderInbox(spark)).quarantine.count() == 1
+    assert take_in(Run(spark, settings, Unavailable()), inbox).quarantine.count() == 1
+    finalize_files(Run(spark, settings), inbox)
 
     [numbered] = tmp_path.glob("rejects/bad-*.warn")
-    copies = {path.name: path.read_bytes() for path in tmp_path.glob("rejects/*")}
+    copies = {path.name: path.read_bytes() for path in tmp_path.glob("rejects/*") if not path.is_symlink()}
     assert copies == {"bad.warn": b"not json \xff", numbered.name: b"also bad", "taken.warn": b"older"}
     assert sorted(rows_of(store.read(QUARANTINE).select("reason"))) == [("invalid_json",)] * 3 + [("unreadable",)]
     first, second, good, taken = rows_of(store.read(LEDGER).orderBy("source_path").select("deleted", "last_error"))
@@ -173,7 +244,7 @@ def test_a_failed_run_still_sends_its_heartbeat(spark, store, settings, outbox):
     assert store.read(HEARTBEATS).first().status == "error"
 
 
-def test_a_run_past_its_deadline_is_cancelled_and_stores_nothing(spark, tmp_path, store, settings, outbox):
+def test_a_slice_that_hangs_beyond_its_grace_is_cancelled_and_stores_nothing(spark, tmp_path, store, settings, outbox):
     class StuckOnEvents:
         def send(self, messages):
             time.sleep(120 if messages[0].event_bytes else 0)
@@ -181,7 +252,7 @@ def test_a_run_past_its_deadline_is_cancelled_and_stores_nothing(spark, tmp_path
 
     write_files(tmp_path, {"in/a.warn": alert("slow")})
     with pytest.raises(TimeoutError):
-        run_once(spark, replace(settings, deadline_seconds=4), StuckOnEvents())
+        run_once(spark, replace(settings, deadline_seconds=2, grace_seconds=2), StuckOnEvents())
     [heartbeat] = map(message, received_lines(outbox.folder))
     assert heartbeat["error"] == "timeout exceeded" and heartbeat["duration_ms"] < 60_000
     assert store.read(ARCHIVE).isEmpty() and store.read(LEDGER).isEmpty()
@@ -238,6 +309,8 @@ def test_command_line_runs_maintains_and_replays(spark, tmp_path, store, capsys)
     call("retag", station_codes=["ZBBB"])
     call("rehash", hash_digits=8)
     call("compact")
+    call("salvage")
+    call("expire", "1")
     call("replay", "2020-01-01 00:00:00", fixed_labels={"site": 7, "env": None})
     stored = store.read(ARCHIVE).selectExpr("alert_type", "cccc", "length(content_hash)")
     assert sorted(rows_of(stored)) == [("dev", "none", 8), ("iec", "ZBBB", 8)]

@@ -41,8 +41,7 @@ def test_ordered_scans_carry_a_hot_key_from_block_to_block(spark, many_partition
     assert_same_rows(rows_of(result.select("id", "total", "last", "number")), expected)
 
 
-@pytest.mark.parametrize("short_stretch_events", [3, 10_000])
-def test_throttle_follows_an_alert_that_never_stops(spark, many_partitions, short_stretch_events):
+def test_throttle_follows_an_alert_that_never_stops(spark, many_partitions):
     rng, rows = random.Random(1), []
     for content_hash, steps in {"hot": [0, 1, 1, 2, 7, 14], "bursty": [0, 5, 14, 15, 16]}.items():
         minutes = accumulate(rng.choices(steps, k=150))
@@ -56,11 +55,10 @@ def test_throttle_follows_an_alert_that_never_stops(spark, many_partitions, shor
             expected.append([event_id, content_hash, archived_at, 0])
 
     events = frame(spark, "archived_events", [event(i, content_hash=h, archived_at=time) for h, time, i in numbered])
-    assert_same_rows(rows_of(throttle(events, 15 * MINUTE, short_stretch_events)), expected)
+    assert_same_rows(rows_of(throttle(events, 15 * MINUTE)), expected)
 
 
-@pytest.mark.parametrize("small_graph_edges", [0, 150, 10_000])
-def test_long_chains_are_followed_to_their_end(spark, small_graph_edges):
+def test_long_chains_are_followed_to_their_end(spark):
     rng = random.Random(6)
     successor = {node: node + rng.randrange(1, 9) for node in range(300)}
     expected = {1000}
@@ -70,7 +68,7 @@ def test_long_chains_are_followed_to_their_end(spark, small_graph_edges):
             node = successor.get(node)
     starts = spark.createDataFrame([(0,), (200,), (1000,)], "node bigint")
     links = spark.createDataFrame(list(successor.items()), "node bigint, next bigint")
-    assert sorted(node for (node,) in rows_of(graph.reachable(starts, links, small_graph_edges))) == sorted(expected)
+    assert sorted(node for (node,) in rows_of(graph.reachable(starts, links))) == sorted(expected)
 
 
 @pytest.mark.parametrize("edges_per_batch", [1, 40, 10_000])

@@ -1,5 +1,6 @@
 """Commits, updates and month pruning in the store, and the shared folder."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -11,7 +12,7 @@ from alertlake.plans import maintenance
 from alertlake.sources import store as store_module
 from alertlake.sources.catalog import ARCHIVE
 from alertlake.sources.store import Table
-from tests.support import event, frame, rows_of, utc
+from tests.support import corrupt, event, frame, rows_of, utc
 
 NOTES = Table("notes", "note_id bigint, text string", key=("note_id",), id_column="note_id")
 OTHERS = Table("others", "note_id bigint, text string")
@@ -48,12 +49,12 @@ def test_updates_and_removals_overlay_rows_and_leave_earlier_readers_alone(spark
     assert sorted(rows_of(before)) == [(1, "a"), (2, "b"), (3, "c")]
 
 
-def test_ids_are_unique_and_rise_from_write_to_write(spark, store):
+def test_ids_are_dense_and_rise_from_write_to_write(spark, store):
     for text in "ab":
         with store.transaction() as transaction:
             assert transaction.append(NOTES, spark.range(50).select(F.lit(text).alias("text"))).row_count == 50
     rows = sorted(rows_of(store.read(NOTES)))
-    assert len(dict(rows)) == 100
+    assert [note_id - store_module.FIRST_OWN_ID for note_id, _ in rows] == list(range(100))
     assert "".join(text for _, text in rows) == "a" * 50 + "b" * 50
 
 
@@ -77,20 +78,43 @@ def test_the_second_of_two_writers_fails(spark, store):
     assert rows_of(store.read(NOTES)) == [(1, "a")]
 
 
-def test_a_replay_opens_only_the_months_in_range(spark, store, tmp_path):
+def test_a_replay_opens_only_the_months_in_range(spark, store):
     months = [
         event(month, archived_at=utc(f"2025-0{month}-15"), store_name=f"alerts_20250{month}.db") for month in (1, 2)
     ]
     maintenance.load_events(store, frame(spark, "archived_events", months))
-    january = list(tmp_path.glob("store/archive/*/archive_month=202501/*.parquet"))
-    for path in january:
-        # Corrupted on purpose, so that opening the month fails.
-        path.write_bytes(b"not parquet")
-    assert january
+    corrupt(store.root, "archive/*/archive_month=202501/*.parquet")
     replayed = archived_since(store.read(ARCHIVE), utc("2025-02-01"), utc("2025-03-01"))
     assert rows_of(replayed.select("event_id")) == [(2,)]
 
 
+def test_many_changes_are_folded_into_only_the_months_they_touch(spark, store, monkeypatch):
+    events = [event(1, archived_at=utc("2025-01-15")), event(2, content_hash="short"), event(3)]
+    maintenance.load_events(store, frame(spark, "archived_events", events))
+    before = set(store.read(ARCHIVE).inputFiles())
+    monkeypatch.setattr(store_module, "SMALL_SEGMENT_ROWS", 1)
+    maintenance.rehash_archive(store)
+
+    archive = store.read(ARCHIVE)
+    assert sorted(rows_of(archive.selectExpr("event_id", "length(content_hash)"))) == [(1, 24), (2, 24), (3, 24)]
+    assert before & set(archive.inputFiles()) == {name for name in before if "=202501" in name}
+    assert "Join" not in archive._jdf.queryExecution().optimizedPlan().toString()
+
+
+@pytest.mark.parametrize("commits", [1, 2, 1024, 3001])
+def test_the_latest_commit_is_found_with_a_few_probes(store, monkeypatch, commits):
+    with store.transaction() as transaction:
+        transaction.touch(NOTES)
+    [first] = Path(store.root).glob("_commits/*.json")
+    for version in range(2, commits + 1):
+        first.with_stem(f"{version:010d}").write_text(first.read_text())
+    probes, exists = [], store_module.hadoop.exists
+    monkeypatch.setattr(store_module.hadoop, "exists", lambda *path: probes.append(path) or exists(*path))
+    transaction = store.transaction()
+    transaction.touch(NOTES)
+    assert transaction.version_of(NOTES) == commits + 1 and len(probes) < 30
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert session.materialize(spark.range(3)).count() == 3

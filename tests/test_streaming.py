@@ -14,12 +14,24 @@ from alertlake import InputSpec, Settings
 from alertlake.operators.intake import EVENT_KEY
 from alertlake.queries import defaults, streams
 from alertlake.sinks.senders import FolderSender
-from alertlake.sources.catalog import ARCHIVE, HEARTBEATS
-from alertlake.sources.inbox import FolderInbox, stream_folder
+from alertlake.sources.catalog import ARCHIVE, HEARTBEATS, LEDGER, OPEN_FILES, RELEASES
+from alertlake.sources.inbox import FolderInbox
 from alertlake.sources.store import Transaction
 from alertlake.sources.tables import read_table, stream_table
 from alertlake.streaming import deliveries, ingest, monitoring
-from tests.support import assert_same_rows, received_lines, rows_of, run_sql, write_files
+from tests.support import (
+    arrow_table,
+    assert_same_rows,
+    corrupt,
+    event,
+    received_lines,
+    rows_of,
+    run_sql,
+    sighting,
+    utc,
+    write_files,
+    write_tables,
+)
 
 PARTS = 3
 
@@ -34,9 +46,13 @@ class Arrivals:
     def add_part(self, part):
         for name, table in self.tables.items():
             order = random.Random(name).sample(range(len(table)), len(table))
-            target = Path(self.folder, f"{name}.parquet")
-            target.mkdir(exist_ok=True)
-            pq.write_table(table.take(order[part::PARTS]), target / f"{part}.parquet")
+            self.add(name, table.take(order[part::PARTS]), part)
+
+    def add(self, name, table, part):
+        target = Path(self.folder, f"{name}.parquet")
+        target.mkdir(exist_ok=True)
+        pq.write_table(table, target / ".draft")
+        (target / ".draft").rename(target / f"{part}.parquet")
 
     def stream(self, name):
         return stream_table(self.spark, str(self.folder), name, files_per_batch=1)
@@ -156,8 +172,7 @@ def wait_until(condition, query):
         time.sleep(0.5)
 
 
-@pytest.mark.parametrize("source", ["file source", "polled folders"])
-def test_polling_takes_files_as_they_appear_and_beats_while_idle(spark, store, tmp_path, source):
+def test_polling_takes_files_as_they_appear_and_beats_while_idle(spark, store, tmp_path):
     folder, outbox = tmp_path / "in", FolderSender(str(tmp_path / "out"))
     folder.mkdir()
     settings = Settings(archive=store.root, inputs=[InputSpec(1, f"{folder}/*")], job="ops", heartbeat_token="beat")
@@ -168,14 +183,58 @@ def test_polling_takes_files_as_they_appear_and_beats_while_idle(spark, store, t
         archived = f"normalized = '{detail}' and source_path = '{folder / name}'"
         wait_until(lambda: not store.read(ARCHIVE).where(archived).isEmpty(), query)
 
-    if source == "file source":
-        query = ingest.ingest_stream(stream_folder(spark, str(folder)), settings, outbox, poll_seconds=0.2)
-    else:
-        query = ingest.poll_folders(FolderInbox(spark), settings, outbox, poll_seconds=0.2)
+    query = ingest.poll_folders(FolderInbox(spark), settings, outbox, poll_seconds=0.2)
     try:
         wait_until(lambda: len(received_lines(outbox.folder)) >= 2, query)
         drop("a 50%+.warn", "first")
-        drop("b.warn" if source == "file source" else "a 50%+.warn", "second")
+        drop("a 50%+.warn", "second")
     finally:
         query.stop()
     assert store.read(ARCHIVE).count() == 2
+
+
+def test_a_polled_stream_of_sightings_hands_its_files_over_and_beats_while_idle(spark, store, tmp_path):
+    source, outbox = Arrivals(spark, None, tmp_path, []), FolderSender(str(tmp_path / "out"))
+    source.add("alert_files", arrow_table("alert_files", [sighting("/in/a.warn", "1")]), 0)
+    settings = Settings(archive=store.root, inputs=[InputSpec(1, "/in/*")], job="ops", heartbeat_token="beat")
+    query = ingest.ingest_stream(source.stream("alert_files"), settings, outbox, poll_seconds=0.2)
+    try:
+        wait_until(lambda: len(received_lines(outbox.folder)) >= 3, query)
+    finally:
+        query.stop()
+    assert rows_of(store.read(LEDGER).select("all_sent", "deleted")) == [(True, False)]
+    assert rows_of(store.read(RELEASES).select("outcome")) == [("handed over",)] and store.read(OPEN_FILES).isEmpty()
+
+
+@pytest.mark.parametrize("name", ["stream_delivery_state", "stream_file_completion", "stream_overdue_deliveries"])
+def test_a_small_batch_opens_neither_the_archive_nor_other_id_ranges(spark, store, tmp_path, name):
+    def tries(ids, succeeded):
+        common = {"run_id": 1, "attempted_at": utc(), "attempt_kind": "first", "succeeded": succeeded}
+        return arrow_table("send_attempts", [{"event_id": event_id, **common} for event_id in ids])
+
+    events, (_, start, read) = [event(number << 16) for number in range(4)], STREAMS[name]
+    (fixed := tmp_path / "fixed").mkdir()
+    source = Arrivals(spark, write_tables(fixed, {"archived_events": events}), tmp_path, [])
+    source.add("archived_events", arrow_table("archived_events", events), 0)
+    source.add("send_attempts", tries([0, 3 << 16], succeeded=False), 0)
+    start(source, store).awaitTermination()
+
+    untouched = {path: path.read_bytes() for path in Path(store.root).glob("*/*/part=[012]/*.parquet")}
+    corrupt(store.root, "*/*/part=[012]/*.parquet")
+    corrupt(fixed, "*.parquet")
+    source.add("send_attempts", tries([3 << 16], succeeded=True), 1)
+    start(source, store).awaitTermination()
+    for path, content in untouched.items():
+        path.write_bytes(content)
+    assert_same_rows(rows_of(read(store)), run_sql(name, tmp_path)[1])
+
+
+def test_new_alerts_are_spotted_without_reading_the_archive_again(spark, store, tmp_path):
+    source = Arrivals(spark, write_tables(tmp_path, {"archived_events": [event(1)]}), tmp_path, [])
+    _, start, read = STREAMS["stream_new_alerts"]
+    for part in range(2):
+        source.add("alert_files", arrow_table("alert_files", [sighting(f"/in/{part}", '{"detail":"new"}')]), part)
+        start(source, store).awaitTermination()
+        corrupt(tmp_path, "archived_events.parquet")
+        corrupt(store.root, "known_alerts/*/*/*.parquet")
+    assert rows_of(read(store).select("normalized", "event_count")) == [("new", 2)]

@@ -61,6 +61,9 @@ class FakeNetwork:
     def shutdown(self, how):
         pass
 
+    def settimeout(self, seconds):
+        assert seconds < 1
+
     def recv(self, size):
         if b"choke\n" in self.buffered:
             raise ConnectionResetError("reset")
@@ -101,3 +104,12 @@ def test_a_sender_that_raises_has_refused_its_batch(tmp_path):
     (tmp_path / "file").touch()
     first, second = try_send(FolderSender(str(tmp_path / "file" / "folder")), [Message("a"), Message("b")])
     assert first == second and "Error" in first
+
+
+def test_a_line_that_makes_the_sender_raise_holds_up_no_other():
+    class Picky:
+        def send(self, messages):
+            return [{"good": None}[message.line] for message in messages]
+
+    outcomes = try_send(Picky(), [Message("bad" if place == 5 else "good") for place in range(9)])
+    assert outcomes == [None] * 5 + ["KeyError: 'bad'"] + [None] * 3

@@ -14,9 +14,13 @@ from alertlake.llm import arrays
 # Examples as the numbers of the features they have, end to end, and their bounds.
 Examples = tuple[np.ndarray, np.ndarray]
 
-_STEPS = 400
-_RATE = 0.3
+_STEPS = 200
 _MOMENTUM = 0.9
+_BIAS_RATE = 0.3
+
+# The sigmoid loss keeps rewarding larger margins; these limits keep scores graded.
+_MIN_BIAS = -5
+_MAX_WEIGHT = 16
 
 
 def sigmoid(margins: np.ndarray) -> np.ndarray:
@@ -28,8 +32,7 @@ def risk_slopes(positive: np.ndarray, unlabelled: np.ndarray, prior: float) -> t
     """The slope of the non-negative risk under the sigmoid loss at each example's margin, given their scores."""
     on_positive = prior * positive * (1 - positive) / len(positive)
     on_unlabelled = unlabelled * (1 - unlabelled) / len(unlabelled)
-    # The estimate is a difference of sample means, so a dip within its standard error is no sign of overfitting.
-    if unlabelled.mean() - prior * positive.mean() < -prior / np.sqrt(len(positive)):
+    if unlabelled.mean() - prior * positive.mean() < 0:
         return on_positive, -on_unlabelled
     return -2 * on_positive, on_unlabelled
 
@@ -38,17 +41,18 @@ def train(positive: Examples, unlabelled: Examples, prior: float, feature_count:
     """The weight of each feature, followed by the bias.
 
     Features only ever speak for the positive class, so a long harmless text cannot outweigh a short
-    offence. Weights grow in proportion to their size and pay an L1 `penalty`, which leaves the
-    weight with the few features that explain many positives.
+    offence. An L1 `penalty` leaves the weight with the few features that explain many positives.
     """
-    sets = [(features, arrays.owners(bounds), len(bounds) - 1) for features, bounds in (positive, unlabelled)]
-    weights, velocity, bias = np.full(feature_count, 1e-3), np.zeros(feature_count), np.log(prior / (1 - prior))
+    sets = (positive, unlabelled)
+    weights, velocity, bias = np.zeros(feature_count), np.zeros(feature_count), np.log(prior / (1 - prior))
     for _ in range(_STEPS):
-        scores = [sigmoid(bias + np.bincount(rows, weights[features], count)) for features, rows, count in sets]
+        scores = (sigmoid(bias + arrays.group_sums(weights.take(features), bounds)) for features, bounds in sets)
         slopes = risk_slopes(*scores, prior)
-        gradient = sum(np.bincount(features, own[rows], feature_count) for (features, rows, _), own in zip(sets, slopes))
+        # Slopes fade as scores saturate, so steps are taken relative to their total.
         scale = sum(np.abs(own).sum() for own in slopes) + 1e-12
-        velocity = _MOMENTUM * velocity + (gradient / scale + penalty)
-        weights = np.minimum(weights * np.exp(-np.clip(_RATE * 10 * velocity, -0.3, 0.3)), 16)
-        bias = max(bias - _RATE * sum(own.sum() for own in slopes) / scale, -5)
+        velocity = _MOMENTUM * velocity + penalty
+        for (features, bounds), own in zip(sets, slopes):
+            velocity += np.bincount(features, np.repeat(own / scale, np.diff(bounds)), feature_count)
+        weights = np.clip(weights - velocity, 0, _MAX_WEIGHT)
+        bias = max(bias - _BIAS_RATE * sum(own.sum() for own in slopes) / scale, _MIN_BIAS)
     return np.append(weights, bias)

@@ -1,9 +1,10 @@
 """A toxicity classifier that needs confirmed toxic examples, but no examples confirmed harmless.
 
-Its features, or cues, are words and their beginnings, which carry over to unseen inflections. Counts
-over the whole corpus single out the cues that are clearly more frequent in the toxic examples. The
-corpus, as unlabelled text, is then dealt into random shards. A task trains one classifier per shard by
-non-negative positive-unlabelled learning, and their weights are averaged.
+Its cues are words and their stems, which carry over to unseen inflections, and its features say that a
+cue occurs or recurs in a text. Counts over the whole corpus single out the features that are clearly
+more frequent in the toxic examples. The corpus, as unlabelled text, is then dealt into random shards. A
+task trains one classifier per shard by non-negative positive-unlabelled learning, and their weights are
+averaged.
 """
 
 from __future__ import annotations
@@ -26,41 +27,55 @@ from alertlake.llm.vectors import sum_over_partitions
 from alertlake.session import stored_and_counted
 
 _WORD_BYTES = arrays.byte_set([*(string.ascii_letters + string.digits).encode(), *range(0x80, 0x100)])
-_STEM_BYTES = (4, 5, 6, 7)
 
-# A cue must be in this many toxic examples, and this many standard deviations more often than by chance.
+# A stem is what is left of a word without an ending.
+_MIN_STEM_BYTES = 3
+_MAX_ENDING_BYTES = 6
+
+# A cue recurs in a text that has it twice, and once more for every so many words.
+_WORDS_PER_RECURRENCE = 1000
+
+# A feature must be in this many toxic examples, and this many standard deviations more often than by chance.
 _MIN_EXAMPLES = 2
 _MIN_SURPRISE = 3.0
 
-# Corpus counts are taken for this many times more cues than the model may use.
-_CANDIDATES_PER_CUE = 16
+# Corpus counts are taken for this many times more cues than the model may have features.
+_CANDIDATES_PER_FEATURE = 16
 
 
-def _word_cues(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The hashed cues of each distinct word; and for each word of the texts, its row there and its text."""
+def _word_cues(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The hashed cues of the distinct words with their bounds; and each word's number among those, and its text."""
     words = arrays.split_words(pc.utf8_lower(texts), _WORD_BYTES)
     numbers, hashes = pd.factorize(words.hashes())
     sample = np.zeros(len(hashes), np.int64)
     sample[numbers] = np.arange(len(numbers))
-    starts, lengths = words.starts[sample], words.lengths[sample]
-    stems = [np.where(lengths >= size, arrays.leading_bytes(words.data, starts, size), hashes) for size in _STEM_BYTES]
-    return arrays.mix(np.column_stack([hashes, *stems])).view(np.int64), numbers, arrays.owners(words.bounds)
+    lengths = words.lengths[sample]
+    stem_counts = np.clip(lengths - _MIN_STEM_BYTES, 0, _MAX_ENDING_BYTES)
+    stem_starts, stem_bounds = np.repeat(words.starts[sample], stem_counts), arrays.bounds_of(stem_counts)
+    # A stem's hash is inverted to tell it from the whole word of the same letters.
+    stems = ~arrays.span_hashes(words.data, stem_starts, arrays.ranges(lengths - stem_counts, stem_counts))
+    cues = np.insert(stems, stem_bounds[1:], hashes).view(np.int64)
+    return cues, arrays.bounds_of(stem_counts + 1), numbers, arrays.owners(words.bounds)
 
 
 def _present(texts: pa.Array, cues: pd.Index) -> positive_unlabelled.Examples:
-    """The positions in `cues` of those that each text has."""
-    word_cues, numbers, docs = _word_cues(texts)
-    entries = cues.get_indexer(word_cues.ravel()).reshape(word_cues.shape)
-    telling = np.flatnonzero((entries >= 0).any(axis=1)[numbers])
-    entries = entries[numbers[telling]]
-    pairs = np.sort((docs[telling, None] << 32 | entries)[entries >= 0])
-    pairs = pairs[arrays.run_bounds(pairs)[:-1]]
-    return pairs.astype(np.int32), np.searchsorted(pairs >> 32, np.arange(len(texts) + 1))
+    """Each text's features: 2i if it has the cue at position i, and also 2i + 1 if that cue recurs in it."""
+    word_cues, cue_bounds, numbers, docs = _word_cues(texts)
+    entries = cues.get_indexer(word_cues)
+    found = np.flatnonzero(entries >= 0)
+    bounds = np.searchsorted(found, cue_bounds)
+    counts = np.diff(bounds)[numbers]
+    pairs = np.sort(np.repeat(docs, counts) << 32 | entries[found][arrays.ranges(bounds[numbers], counts)])
+    runs = arrays.run_bounds(pairs)
+    rows, positions = np.divmod(pairs[runs[:-1]], 1 << 32)
+    levels = 1 + (np.diff(runs) >= 2 + np.bincount(docs)[rows] // _WORDS_PER_RECURRENCE)
+    text_bounds = arrays.bounds_of(levels)[np.searchsorted(rows, np.arange(len(texts) + 1))]
+    return arrays.ranges(2 * positions, levels).astype(np.int32), text_bounds
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The hashes of the cues, their weights and the bias."""
+    """The hashes of the cues, the weights of their two features each, and the bias."""
 
     cues: np.ndarray
     weights: np.ndarray
@@ -81,81 +96,95 @@ class ToxicityModel:
 
 def _count_all_cues(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in arrays.chunks(batches, 4 * arrays.CHUNK_BYTES):
-        cues = pd.unique(_word_cues(chunk["text"])[0].ravel())
-        yield pa.record_batch({"cue": cues, "texts": np.bincount(_present(chunk["text"], pd.Index(cues))[0])})
+        cues = pd.unique(_word_cues(chunk["text"])[0])
+        counts = np.bincount(_present(chunk["text"], pd.Index(cues))[0], minlength=2 * len(cues))
+        yield pa.record_batch({"cue": cues, "occurs": counts[::2], "recurs": counts[1::2]})
+
 
+def _surprise(hits: np.ndarray, trials: np.ndarray, chance: float) -> np.ndarray:
+    """By how many standard deviations hits exceed chance: the signed root of the likelihood-ratio statistic."""
+    share = np.clip(hits / np.maximum(trials, 1), 1e-12, 1 - 1e-12)
+    gain = hits * np.log(share / chance) + (trials - hits) * np.log((1 - share) / (1 - chance))
+    return np.sign(share - chance) * np.sqrt(2 * np.abs(gain))
 
-def _telling_cues(texts: DataFrame, toxic: DataFrame, toxic_share: float, max_cues: int) -> np.ndarray:
-    """The cues whose texts are among the `toxic` ones most clearly more often than the share of all texts is."""
-    partial = toxic.mapInArrow(_count_all_cues, "cue bigint, texts bigint")
-    counts = partial.groupBy("cue").agg(F.sum("texts").alias("texts"))
-    common = counts.where(F.col("texts") >= _MIN_EXAMPLES).orderBy(F.desc("texts"), "cue")
-    candidates, in_toxic = (own.to_numpy() for own in common.limit(_CANDIDATES_PER_CUE * max_cues).toArrow().columns)
-    if not len(candidates) or toxic_share >= 1:
-        return candidates[:0]
+
+def _screen(texts: DataFrame, toxic: DataFrame, toxic_share: float, max_features: int) -> tuple[np.ndarray, np.ndarray]:
+    """The cues of the features that lean most clearly to the `toxic` texts, and which of their features those are."""
+    partial = toxic.mapInArrow(_count_all_cues, "cue bigint, occurs bigint, recurs bigint")
+    counts = partial.groupBy("cue").sum("occurs", "recurs").toDF(*partial.columns)
+    common = counts.where(F.col("occurs") >= _MIN_EXAMPLES).orderBy(F.desc("occurs"), "cue")
+    cues, *in_toxic = (own.to_numpy() for own in common.limit(_CANDIDATES_PER_FEATURE * max_features).toArrow().columns)
+    if not len(cues) or toxic_share >= 1:
+        return cues[:0], np.zeros(0, bool)
 
     def count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        cues = pd.Index(candidates)
-        return sum(np.bincount(_present(own["text"], cues)[0], minlength=len(cues)) for own in arrays.chunks(batches))
+        index, totals = pd.Index(cues), np.zeros(2 * len(cues), np.int64)
+        for chunk in arrays.chunks(batches):
+            np.add.at(totals, _present(chunk["text"], index)[0], 1)
+        return totals
 
-    in_all = sum_over_partitions(texts, count, len(candidates), np.int32)
-    # The signed root of the binomial likelihood-ratio statistic.
-    share, in_others = in_toxic / in_all, in_all - in_toxic
-    gain = in_toxic * np.log(share / toxic_share) + in_others * np.log((1 - share + 1e-12) / (1 - toxic_share))
-    surprise = np.sign(share - toxic_share) * np.sqrt(2 * np.abs(gain))
-    best = np.argsort(-surprise, kind="stable")[:max_cues]
-    return candidates[best[surprise[best] >= _MIN_SURPRISE]]
+    hits = np.column_stack(in_toxic).ravel()
+    surprise = _surprise(hits, sum_over_partitions(texts, count, len(hits), np.int32), toxic_share)
+    telling = (surprise >= _MIN_SURPRISE) & (hits >= _MIN_EXAMPLES)
+    telling[np.argsort(-surprise * telling, kind="stable")[max_features:]] = False
+    by_cue = telling.reshape(-1, 2)
+    return cues[by_cue.any(axis=1)], by_cue[by_cue.any(axis=1)].ravel()
 
 
-def _with_cues(texts: DataFrame, cues: np.ndarray) -> DataFrame:
-    """Each text's random `draw` and the positions of the `cues` that it has."""
+def _described(texts: DataFrame, cues: np.ndarray, telling: np.ndarray) -> DataFrame:
+    """Each text's random `draw` and the `features` that it has among the telling ones."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = pd.Index(cues)
         for chunk in arrays.chunks(batches):
-            yield pa.record_batch({"draw": chunk["draw"], "cues": arrays.list_column(*_present(chunk["text"], index))})
+            features, bounds = _present(chunk["text"], index)
+            kept = np.flatnonzero(telling[features])
+            lists = arrays.list_column(features[kept], np.searchsorted(kept, bounds))
+            yield pa.record_batch({"draw": chunk["draw"], "features": lists})
 
-    return texts.withColumn("draw", F.xxhash64("doc_id", "text")).mapInArrow(describe, "draw bigint, cues array<int>")
+    drawn = texts.select(F.xxhash64("doc_id", "text").alias("draw"), "text")
+    return drawn.mapInArrow(describe, "draw bigint, features array<int>")
 
 
 def _as_examples(described: pa.Table) -> positive_unlabelled.Examples:
-    cues = described.sort_by("draw")["cues"].combine_chunks()
-    return cues.flatten().to_numpy().astype(np.int64), arrays.bounds_of(cues.value_lengths().to_numpy())
+    lists = described.sort_by("draw")["features"].combine_chunks()
+    return lists.flatten().to_numpy(), arrays.bounds_of(lists.value_lengths().to_numpy())
 
 
 def fit_toxicity(
     docs: DataFrame,
     confirmed: DataFrame,
     prior: float,
-    max_cues: int = 1 << 14,
+    max_features: int = 1 << 13,
     max_examples: int = 20_000,
     shard_rows: int = 20_000,
-    penalty: float = 1e-3,
+    penalty: float = 3e-4,
 ) -> ToxicityModel:
     """Learn from the documents whose doc_id is in `confirmed`, and from all documents as unlabelled text.
 
-    `prior` is the share of toxic documents in the corpus. The model has at most `max_cues` weights.
+    `prior` is the share of toxic documents in the corpus. The model uses at most `max_features`.
     Every shard, of about `shard_rows` documents, is trained against the same random sample of at most
     `max_examples` confirmed ones. Null ids confirm nothing. Without confirmed examples, or without a
-    cue that sets them apart, every text scores the prior.
+    feature that sets them apart, every text scores the prior.
     """
     texts, prior = corpus.ids_and_texts(docs), min(max(prior, 1e-6), 1 - 1e-6)
     likely, _ = split_by_ids(texts, confirmed)
     toxic, toxic_count = stored_and_counted(likely.join(confirmed, "doc_id", "left_semi"), "toxic-examples")
     text_count = docs.count()
-    cues = _telling_cues(texts, toxic, toxic_count / max(text_count, 1), max_cues)
+    cues, telling = _screen(texts, toxic, toxic_count / max(text_count, 1), max_features)
     if not len(cues):
         return ToxicityModel(cues, np.zeros(0), math.log(prior / (1 - prior)))
-    sample = _with_cues(toxic, cues).orderBy("draw").limit(max_examples)
+    sample = _described(toxic, cues, telling).orderBy("draw").limit(max_examples)
     positive = docs.sparkSession.sparkContext.broadcast(_as_examples(sample.toArrow()))
 
     def train(shard: pa.Table) -> pa.Table:
-        weights = positive_unlabelled.train(positive.value, _as_examples(shard), prior, len(cues), penalty)
+        weights = positive_unlabelled.train(positive.value, _as_examples(shard), prior, len(telling), penalty)
         return pa.table({"position": np.arange(len(weights)), "weight": weights})
 
     # Repeated rows count once, so that they cannot crowd a shard.
-    unlabelled = _with_cues(texts, cues).distinct()
-    shards = unlabelled.groupBy(F.pmod("draw", F.lit(math.ceil(text_count / shard_rows))))
-    means = shards.applyInArrow(train, "position bigint, weight double").groupBy("position").avg("weight")
-    *weights, bias = (weight for _, weight in sorted(means.collect()))
+    unlabelled = _described(texts, cues, telling).distinct()
+    shard_count = math.ceil(text_count / shard_rows)
+    shards = unlabelled.withColumn("shard", F.pmod("draw", F.lit(shard_count))).repartition(shard_count, "shard")
+    trained = shards.groupBy("shard").applyInArrow(train, "position bigint, weight double")
+    *weights, bias = (weight for _, weight in sorted(trained.groupBy("position").avg("weight").collect()))
     return ToxicityModel(cues, np.array(weights), bias)

@@ -41,7 +41,8 @@ def check_mix(rows, texts, sources):
 def test_a_hot_source_capped_sources_and_odd_rows(spark):
     rng = random.Random(3)
     texts = [*ODD_TEXTS, None, "w " * 3000, *("w " * rng.randrange(12) for _ in range(6000))]
-    sources = [*[None] * len(ODD_TEXTS), "wordless", "hot", *rng.choices(["hot", "", "Z", "é", "😀"], [50, 1, 9, 4, 2], k=6000)]
+    sources = [*[None] * len(ODD_TEXTS), "wordless", "hot"]
+    sources += rng.choices(["hot", "", "Z", "é", "😀"], [50, 1, 9, 4, 2], k=6000)
     docs, weight = documents(spark, texts, sources=sources), mixing.repeating_weights(5, 2, 1)
     rows = by_id(mixing.mix_counts(docs, weight))
     check_mix(rows, dict(enumerate(texts)), dict(enumerate(sources)))
@@ -52,7 +53,8 @@ def test_a_hot_source_capped_sources_and_odd_rows(spark):
 
 def test_a_smaller_budget_takes_a_subset_and_repeated_rows_go_together(spark):
     docs = documents(spark, ["one two"] * 400, [None, None, *(number // 2 for number in range(398))])
-    small, large = (Counter(row.doc_id for row in mixing.mix(docs, F.lit(1.0), share).collect()) for share in (0.25, 0.5))
+    mixes = (mixing.mix(docs, F.lit(1.0), share).collect() for share in (0.25, 0.5))
+    small, large = (Counter(row.doc_id for row in rows) for rows in mixes)
     assert small <= large and (small.total(), large.total(), set(large.values())) == (100, 200, {2})
 
 

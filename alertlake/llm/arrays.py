@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Tasks work through this many bytes of text at a time, which keeps their temporary arrays in the cache.
-CHUNK_BYTES = 1 << 19
+CHUNK_BYTES = 1 << 18
 
 # 2^64 divided by the golden ratio.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)

@@ -31,8 +31,13 @@ from alertlake.session import stored, stored_and_counted
 # A run of windows is one number: its first window's position in the document, then its length in these bits.
 _LENGTH_BITS = 16
 
+# How much text a task takes at a time in each step, and how much text's anchors make one shard.
 _ANCHORING_BYTES = 1 << 17
-_SORTING_BYTES = 1 << 19
+_COUNTING_BYTES = 1 << 22
+_SORTING_BYTES = 1 << 18
+_SHARD_BYTES = 1 << 21
+
+_BLOCKS = "shard int, records binary"
 _SEGMENTS = "anchor bigint, doc_id bigint, start bigint, text binary"
 _CLEANED = "doc_id bigint, n_bytes bigint, removed array<struct<start: bigint, end: bigint>>, kept binary"
 
@@ -62,16 +67,57 @@ def _marked_windows(lists: pa.Array, bounds: np.ndarray) -> np.ndarray:
     return np.cumsum(changes, dtype=np.int32) > 0
 
 
+def _records(blocks: pa.RecordBatch | pa.Table, fields: int) -> np.ndarray:
+    """The BIGINT records that `_blocks` packed, one per row."""
+    return np.frombuffer(b"".join(blocks["records"].to_pylist()), np.int64).reshape(-1, fields)
+
+
+def _blocks(records: np.ndarray, shard_count: int) -> pa.RecordBatch:
+    """Pack records into one row per shard of their first field. Spark's cost is per row, and records are tiny."""
+    shards = (arrays.mix(records[:, 0].view(np.uint64)) % shard_count).astype(np.int32)
+    order = np.argsort(shards)
+    bounds = arrays.run_bounds(shards[order])
+    packed = arrays.binary_column(records.take(order, axis=0).ravel(), bounds * records.shape[1])
+    return pa.record_batch({"shard": shards[order[bounds[:-1]]], "records": packed})
+
+
+def _once_each(records: np.ndarray) -> np.ndarray:
+    """One (anchor, doc_id, run) record for each anchor. That of a repeated anchor has zeros for its place."""
+    order = np.argsort(records[:, 0])
+    bounds = arrays.run_bounds(records[order, 0])
+    distinct = records.take(order[bounds[:-1]], axis=0)
+    distinct[np.diff(bounds) > 1, 1:] = 0
+    return distinct
+
+
 def _lone_runs(texts: DataFrame, depth: int, anchor_length: int) -> DataFrame:
-    """For each doc_id, the `lone` runs, whose anchor occurs nowhere else."""
+    """For each doc_id, the `lone` runs, whose anchor occurs nowhere else.
 
-    def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in arrays.chunks(batches, _ANCHORING_BYTES):
-            yield _runs(chunk, depth, anchor_length)[0].select(["anchor", "doc_id", "run"])
+    Shards grow in number with the corpus, not in size: a hot anchor adds only one record per batch.
+    """
+    shard_count = 1 + texts.agg(F.zeroifnull(F.sum(F.length("text")))).first()[0] // _SHARD_BYTES
+
+    def by_anchor(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in arrays.chunks(batches, _COUNTING_BYTES):
+            runs = (_runs(chunk, depth, anchor_length)[0] for chunk in arrays.chunks([batch], _ANCHORING_BYTES))
+            yield _blocks(_once_each(np.vstack([np.column_stack(own.columns[:3]) for own in runs])), shard_count)
+
+    def keep_lone(shard: pa.Table) -> pa.Table:
+        places = _once_each(_records(shard, 3))[:, 1:]
+        return pa.table({"records": [places[places[:, 1] > 0].tobytes()]})
+
+    def by_document(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_blocks(_records(batch, 2), shard_count) for batch in batches)
+
+    def list_runs(shard: pa.Table) -> pa.Table:
+        places = _records(shard, 2)
+        doc_ids, runs = places[np.lexsort(places.T[::-1])].T
+        bounds = arrays.run_bounds(doc_ids)
+        return pa.table({"doc_id": doc_ids[bounds[:-1]], "lone": arrays.list_column(runs, bounds)})
 
-    runs = texts.mapInArrow(anchors, "anchor bigint, doc_id bigint, run bigint")
-    counted = runs.groupBy("anchor").agg(F.min("doc_id"), F.min("run"), F.count("*")).toDF(*runs.columns, "count")
-    return counted.where("count = 1").groupBy("doc_id").agg(F.collect_list("run").alias("lone"))
+    lone = texts.mapInArrow(by_anchor, _BLOCKS).groupBy("shard").applyInArrow(keep_lone, "records binary")
+    shards = lone.mapInArrow(by_document, _BLOCKS).groupBy("shard")
+    return shards.applyInArrow(list_runs, "doc_id bigint, lone array<bigint>")
 
 
 def _segments(texts: DataFrame, depth: int, anchor_length: int) -> DataFrame:
@@ -165,7 +211,7 @@ def _without_repeats(chunk: pa.RecordBatch, depth: int) -> pa.RecordBatch:
     return pa.record_batch({"doc_id": chunk["doc_id"], "n_bytes": sizes, "removed": removed, "kept": kept})
 
 
-def remove_repeated_passages(docs: DataFrame, min_bytes: int = 100, bucket_bytes: int = 4 << 20) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, min_bytes: int = 100, bucket_bytes: int = _SORTING_BYTES) -> DataFrame:
     """For each row: doc_id, n_bytes, the maximal `removed` spans (start, end) of its UTF-8 and the `kept` bytes.
 
     A byte goes if it lies in `min_bytes` consecutive bytes that also start earlier in the input. Matches

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
@@ -19,26 +21,38 @@ _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 # The tokenizer gets about this many bytes per call.
 _CALL_BYTES = 1 << 12
 
+# How byte-level tokenizers split a text before merging, and the bytes that their vocabularies write as themselves.
+_PRETOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
+
+# Beyond Latin, Greek, Cyrillic and punctuation, libraries may go by different versions of Unicode.
+_UNSETTLED_CHARACTER = r"[^\x00-\u052f\u2000-\u206f]"
+
 
 def default_tokenizer_file() -> str:
     """The 50k byte-level vocabulary in the folder that the environment variable TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
-def _read_tokenizer(path: str) -> str:
-    """The tokenizer's definition, provided that none of its tokens reaches from a word into the space after it."""
-    text = Path(path).read_text(encoding="utf-8")
-    parts = json.loads(text)
-    splitter = parts["pre_tokenizer"] or {}
+def read_tokenizer(path: str) -> tuple[str, dict[bytes, int], dict[str, int]]:
+    """A tokenizer's definition, the id of each ordinary token's bytes, and that of each added token.
+
+    Raises ValueError unless it is a plain byte-level BPE, whose ids follow the order of its merges
+    and whose tokens never reach from a word into the space after it.
+    """
+    definition = Path(path).read_text(encoding="utf-8")
+    parts = json.loads(definition)
+    splitter, model, added = parts["pre_tokenizer"] or {}, parts["model"] or {}, parts["added_tokens"]
     by_words = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
     alters_text = parts["normalizer"] or splitter.get("add_prefix_space") or parts["truncation"] or parts["padding"]
-    odd_tokens = any(
-        token["lstrip"] or token["rstrip"] or not all("!" <= letter <= "~" for letter in token["content"])
-        for token in parts["added_tokens"]
-    )
-    if not by_words or alters_text or odd_tokens:
+    odd_tokens = any(own["lstrip"] or own["rstrip"] or not re.fullmatch("[!-~]+", own["content"]) for own in added)
+    merged_ids = [model["vocab"]["".join(pair).replace(" ", "")] for pair in model.get("merges", []) if by_words]
+    if not merged_ids or merged_ids != sorted(set(merged_ids)) or alters_text or odd_tokens:
         raise ValueError(f"{path} is no plain byte-level tokenizer")
-    return text
+    byte_of = dict(enumerate(sorted({*range(256)} - {*_PRINTABLE_BYTES}), 256))
+    ordinary = {*merged_ids, *(token_id for token, token_id in model["vocab"].items() if len(token) == 1)}
+    ranks = {text.translate(byte_of).encode("latin-1"): own for text, own in model["vocab"].items() if own in ordinary}
+    return definition, ranks, {token["content"]: token["id"] for token in added}
 
 
 def _ends_a_word(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -60,13 +74,25 @@ def _word_bounds(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 class WordwiseEncoder:
-    """Gives the ids that the tokenizer gives for whole texts, but has it encode each distinct word only once."""
+    """Gives the ids that `tokenizers` gives for whole texts, several times faster.
 
-    def __init__(self, definition: str):
-        self.tokenizer = Tokenizer.from_str(definition)
-        vocabulary = self.tokenizer.get_vocab()
+    Each distinct word is encoded only once, and by tiktoken wherever that surely comes to the same ids.
+    """
+
+    def __init__(self, definition: str, ranks: dict[bytes, int], added: dict[str, int]):
+        self.definition, self.tokenizer = definition, None
+        self.quick = tiktoken.Encoding("words", pat_str=_PRETOKEN, mergeable_ranks=ranks, special_tokens={})
+        self.needs_tokenizer = re.compile("|".join([_UNSETTLED_CHARACTER, *map(re.escape, added)])).search
+        vocabulary = {**ranks, **added}
         self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        self.token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
+        self.token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+
+    def _encode_text(self, text: str) -> np.ndarray:
+        # tiktoken's time can grow with the square of a word's length.
+        if len(text) < 2 * _CALL_BYTES and not self.needs_tokenizer(text):
+            return self.quick.encode_to_numpy(text, disallowed_special=())
+        self.tokenizer = self.tokenizer or Tokenizer.from_str(self.definition)
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
 
     def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words and their bounds. Words share a call wherever they would be cut apart again."""
@@ -74,11 +100,8 @@ class WordwiseEncoder:
         apart = ~_ends_a_word(data, bounds) | arrays.NOT_BLANK[data[bounds]]
         apart |= np.diff(bounds // _CALL_BYTES, prepend=-1) > 0
         calls, content = bounds[apart].tolist(), data.tobytes()
-        parts = [np.zeros(0, "<u4")]
-        for start, end in zip(calls, calls[1:]):
-            (encoded,) = self.tokenizer.encode_batch_fast([content[start:end].decode()], add_special_tokens=False)
-            parts.append(np.array(encoded.ids, "<u4"))
-        ids = np.concatenate(parts)
+        parts = (self._encode_text(content[start:end].decode()) for start, end in zip(calls, calls[1:]))
+        ids = np.concatenate([np.zeros(0, "<u4"), *parts])
         return ids, np.searchsorted(arrays.bounds_of(self.token_bytes[ids]), bounds)
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
@@ -110,14 +133,12 @@ def token_pieces(docs: DataFrame, max_length: int, end_id: int, tokenizer_file:
     little-endian unsigned 32-bit numbers. An empty text gives one piece that holds `end_id`. The
     tokenizer file is read here and sent to the executors.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(_read_tokenizer(tokenizer_file or default_tokenizer_file()))
+    tokenizer = docs.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer_file or default_tokenizer_file()))
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Spark already runs one task per core.
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         encoder = None
         for batch in batches:
-            encoder = encoder or WordwiseEncoder(definition.value)
+            encoder = encoder or WordwiseEncoder(*tokenizer.value)
             for part, ids, bounds in encoder.encode(batch["text"]):
                 yield _cut(batch["doc_id"][part], np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1, max_length)
 

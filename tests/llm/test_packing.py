@@ -22,7 +22,7 @@ SIZES = st.lists(st.integers(1, 20), max_size=9)
 
 @cache
 def encoder():
-    return tokens.WordwiseEncoder(Path(tokens.default_tokenizer_file()).read_text(encoding="utf-8"))
+    return tokens.WordwiseEncoder(*tokens.read_tokenizer(tokens.default_tokenizer_file()))
 
 
 @cache
@@ -68,6 +68,14 @@ def test_encoding_word_by_word_gives_the_ids_of_whole_texts(texts):
     assert [own.tolist() for own in np.split(ids, bounds[1:-1])] == [plain_ids(text) for text in texts]
 
 
+def test_the_quick_encoder_agrees_on_every_character_and_token_it_is_given():
+    characters = [character for character in map(chr, range(0x2100)) if not encoder().needs_tokenizer(character)]
+    texts = [f"a{own}b 1{own}2 .{own}. {own}{own}  {own}'s" for own in characters]
+    words = [word for own in range(50_256) if not encoder().needs_tokenizer(word := plain_tokenizer().decode([own]))]
+    texts += ["".join(words[start::997]) for start in range(997)]
+    assert [encoder().quick.encode_ordinary(text) for text in texts] == list(map(plain_ids, texts))
+
+
 @settings(deadline=None, max_examples=300)
 @given(SIZES)
 def test_dominance_never_costs_a_bin(sizes):

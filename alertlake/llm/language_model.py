@@ -6,7 +6,7 @@ others share units by their last letters. Within a shared unit a token has its a
 exact corpus counts, with one share left for unknown tokens. So every token of the corpus has its own
 probability, and the vocabulary is a table that grows with the corpus and stays distributed.
 
-Training takes one pass in several rounds. In each, every partition runs mini-batch gradient descent
+Training takes one pass in several phases. In each, every partition runs mini-batch gradient descent
 on its share of the texts, and the changes are averaged (McDonald et al., 2010).
 """
 
@@ -105,7 +105,7 @@ def _encoded(batches: Iterator[pa.RecordBatch], frequent: Broadcast) -> Iterator
         yield chunk, tokens, counts[entries], np.where(entries < 0, shared, units[entries]), bounds
 
 
-def _train_round(texts: DataFrame, vocabulary: Vocabulary, weights: np.ndarray, rate: float) -> np.ndarray:
+def _train_phase(texts: DataFrame, vocabulary: Vocabulary, weights: np.ndarray, rate: float) -> np.ndarray:
     """Let each partition descend from the weights, and move them by the mean change per token."""
     start = texts.sparkSession.sparkContext.broadcast(weights)
     frequent, unit_mass = vocabulary.frequent, vocabulary.unit_mass
@@ -123,18 +123,18 @@ def _train_round(texts: DataFrame, vocabulary: Vocabulary, weights: np.ndarray,
 
 
 def fit_language_model(
-    docs: DataFrame, rounds: int = 2, hash_bits: int = 15, rate: float = 2.0, max_frequent: int = 1 << 21
+    docs: DataFrame, phases: int = 2, hash_bits: int = 15, rate: float = 2.0, max_frequent: int = 1 << 21
 ) -> LanguageModel:
-    """Count and train on every token of every row; the rows are divided among the `rounds`.
+    """Count and train on every token of every row; the rows are divided among the `phases`.
 
     Tasks receive the weights, 384 bytes times 2^hash_bits, and the counts of at most `max_frequent`
     tokens. Without any rows the model finds every token equally likely.
     """
     texts = corpus.ids_and_texts(docs)
     vocabulary, weights = _build_vocabulary(texts, max_frequent), maxent.initial_weights(hash_bits)
-    for number in range(rounds):
-        share = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(rounds)) == number)
-        weights = _train_round(share, vocabulary, weights, rate)
+    for number in range(phases):
+        share = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(phases)) == number)
+        weights = _train_phase(share, vocabulary, weights, rate)
     return LanguageModel(vocabulary, weights)
 
 

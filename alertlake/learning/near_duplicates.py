@@ -4,7 +4,7 @@ Partners share one of their rarest words (prefix filtering, Xiao et al., WWW 200
 first buckets. Every text is tried against the shortest one in each of its buckets, which settles a
 family of near copies, however large, without pairing its members. Where few texts of a bucket are then
 still open, they are compared with all its texts. A bucket with more is split by MinHash bands, and its
-parts go into the next round, so the comparisons per text and bucket stay bounded.
+parts are treated alike, so the comparisons per text and bucket stay bounded.
 """
 
 from __future__ import annotations

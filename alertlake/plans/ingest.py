@@ -134,11 +134,21 @@ def _finish(run: Run, transaction: Transaction, inbox: Inbox, files: DataFrame,
     return Intake(events, entries, quarantined)
 
 
-def _take_in_scan(run: Run, inbox: Inbox, scan: Scan) -> Intake:
+def _has_nothing_new(transaction: Transaction, scan: Scan) -> bool:
+    """Whether it is plain without the ledger: an idle inbox holds only files that are still open."""
     if scan.path_count == 0:
-        return _nothing(run)
+        return True
+    if not (scan.once_per_path and transaction.version_of(LEDGER) and backlog.is_current(transaction, OPEN_FILES)):
+        return False
+    sighted = intake.with_digest(scan.sightings, keep_unreadable=True).select(*FILE_KEY)
+    return intake.not_among(sighted, transaction.read(OPEN_FILES)).isEmpty()
+
+
+def _take_in_scan(run: Run, inbox: Inbox, scan: Scan) -> Intake:
     transaction = run.store.transaction()
     with run.deadline.enforced(run.spark):
+        if _has_nothing_new(transaction, scan):
+            return _nothing(run)
         files, file_count = transaction.append(RAW_FILES, new_files(run, transaction, scan))
         if not file_count:
             return _nothing(run)

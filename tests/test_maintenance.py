@@ -73,10 +73,12 @@ def test_finalizing_releases_each_present_source_once(spark, tables_dir, store):
     for day in ("2025-03-15", "2025-03-16"):
         finalize_files(Run(spark, Settings(archive=store.root), at=utc(day)), TableInbox(sightings, listing=sightings))
     ledger = store.read(LEDGER)
-    released = ledger.where((ledger.deleted_at >= utc("2025-03-15")) & (ledger.last_error == ""))
-    expected = rows_of(released.select("source_path", "file_sha256", "deleted_at"))
-    assert {row[2] for row in expected} == {utc("2025-03-15")}
-    assert_same_rows(rows_of(store.read(RELEASES).select("source_path", "file_sha256", "released_at")), expected)
+    closed = ledger.where(ledger.deleted_at >= utc("2025-03-15"))
+    outcome = "map('', 'done', 'file missing', 'missing')[last_error]"
+    expected = rows_of(closed.selectExpr("source_path", "file_sha256", "deleted_at", outcome))
+    assert {row[2:] for row in expected} == {(utc("2025-03-15"), "done"), (utc("2025-03-15"), "missing")}
+    releases = store.read(RELEASES).select("source_path", "file_sha256", "released_at", "outcome")
+    assert_same_rows(rows_of(releases), expected)
 
 
 def test_salvaging_queues_events_under_their_dead_letters_file_once(spark, tables_dir, store):

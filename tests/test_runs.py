@@ -123,8 +123,8 @@ def test_nothing_outside_the_inbox_is_disposed_of(spark, tmp_path, settings, inb
 
 def test_an_idle_run_opens_neither_archive_nor_ledger(spark, tmp_path, store, settings, outbox, inbox):
     maintenance.load_events(store, frame(spark, "archived_events", [event(1), event(2, sent_syslog=False)]))
-    write_files(tmp_path, {"in/a.warn": alert("drained")})
-    assert run_once(spark, settings, outbox, inbox).first().events_sent_ok == 2
+    write_files(tmp_path, {"in/a.warn": alert("drained"), "in/locked.warn": alert("stays"), "in/empty.warn": ""})
+    assert run_once(spark, settings, outbox, inbox).first().events_sent_ok == 3
     corrupt(store.root, "[al]*/**/*.parquet")
     os.mkfifo(tmp_path / "in/pipe")
     heartbeat = run_once(spark, settings, outbox, inbox).first()

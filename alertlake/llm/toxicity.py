@@ -39,6 +39,9 @@ _WORDS_PER_RECURRENCE = 1000
 _MIN_EXAMPLES = 2
 _MIN_SURPRISE = 3.0
 
+# It must also multiply the odds of toxicity by this much. In a large corpus, everyday words pass the other tests.
+_MIN_ODDS_RATIO = 3
+
 # Corpus counts are taken for this many times more cues than the model may have features.
 _CANDIDATES_PER_FEATURE = 16
 
@@ -108,13 +111,15 @@ def _surprise(hits: np.ndarray, trials: np.ndarray, chance: float) -> np.ndarray
     return np.sign(share - chance) * np.sqrt(2 * np.abs(gain))
 
 
-def _screen(texts: DataFrame, toxic: DataFrame, toxic_share: float, max_features: int) -> tuple[np.ndarray, np.ndarray]:
+def _screen(
+    texts: DataFrame, toxic: DataFrame, confirmed_share: float, prior: float, max_features: int
+) -> tuple[np.ndarray, np.ndarray]:
     """The cues of the features that lean most clearly to the `toxic` texts, and which of their features those are."""
     partial = toxic.mapInArrow(_count_all_cues, "cue bigint, occurs bigint, recurs bigint")
     counts = partial.groupBy("cue").sum("occurs", "recurs").toDF(*partial.columns)
     common = counts.where(F.col("occurs") >= _MIN_EXAMPLES).orderBy(F.desc("occurs"), "cue")
     cues, *in_toxic = (own.to_numpy() for own in common.limit(_CANDIDATES_PER_FEATURE * max_features).toArrow().columns)
-    if not len(cues) or toxic_share >= 1:
+    if not len(cues) or confirmed_share >= 1:
         return cues[:0], np.zeros(0, bool)
 
     def count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
@@ -124,8 +129,10 @@ def _screen(texts: DataFrame, toxic: DataFrame, toxic_share: float, max_features
         return totals
 
     hits = np.column_stack(in_toxic).ravel()
-    surprise = _surprise(hits, sum_over_partitions(texts, count, len(hits), np.int32), toxic_share)
-    telling = (surprise >= _MIN_SURPRISE) & (hits >= _MIN_EXAMPLES)
+    in_all = sum_over_partitions(texts, count, len(hits), np.int32)
+    surprise = _surprise(hits, in_all, confirmed_share)
+    min_lift = _MIN_ODDS_RATIO / (1 - prior + _MIN_ODDS_RATIO * prior)
+    telling = (surprise >= _MIN_SURPRISE) & (hits >= np.maximum(_MIN_EXAMPLES, min_lift * confirmed_share * in_all))
     telling[np.argsort(-surprise * telling, kind="stable")[max_features:]] = False
     by_cue = telling.reshape(-1, 2)
     return cues[by_cue.any(axis=1)], by_cue[by_cue.any(axis=1)].ravel()
@@ -171,7 +178,7 @@ def fit_toxicity(
     likely, _ = split_by_ids(texts, confirmed)
     toxic, toxic_count = stored_and_counted(likely.join(confirmed, "doc_id", "left_semi"), "toxic-examples")
     text_count = docs.count()
-    cues, telling = _screen(texts, toxic, toxic_count / max(text_count, 1), max_features)
+    cues, telling = _screen(texts, toxic, toxic_count / max(text_count, 1), prior, max_features)
     if not len(cues):
         return ToxicityModel(cues, np.zeros(0), math.log(prior / (1 - prior)))
     sample = _described(toxic, cues, telling).orderBy("draw").limit(max_examples)
@@ -184,7 +191,8 @@ def fit_toxicity(
     # Repeated rows count once, so that they cannot crowd a shard.
     unlabelled = _described(texts, cues, telling).distinct()
     shard_count = math.ceil(text_count / shard_rows)
-    shards = unlabelled.withColumn("shard", F.pmod("draw", F.lit(shard_count))).repartition(shard_count, "shard")
-    trained = shards.groupBy("shard").applyInArrow(train, "position bigint, weight double")
+    dealt = unlabelled.withColumn("shard", F.pmod("draw", F.lit(shard_count)).cast("int"))
+    shards = dealt.repartitionById(shard_count, "shard").groupBy("shard")
+    trained = shards.applyInArrow(train, "position bigint, weight double")
     *weights, bias = (weight for _, weight in sorted(trained.groupBy("position").avg("weight").collect()))
     return ToxicityModel(cues, np.array(weights), bias)

@@ -106,15 +106,14 @@ def _grade_limits(scanned: DataFrame, false_discovery_rate: float) -> Column:
 def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.05) -> DataFrame:
     """For each row its doc_id and `spans`, a possibly empty list of (kind, start, end) in code points.
 
-    Spans are ordered by start, then by kind as in KINDS; ends are exclusive. Those of one pattern do
-    not overlap. A random-looking run is reported unless it lies within a pattern's span.
+    Spans are ordered by start, then by kind as in KINDS; ends are exclusive. Those of one kind do not
+    overlap. A random span within a pattern's span confirms that the value is no placeholder.
     """
     scanned = stored(corpus.ids_and_texts(docs).mapInArrow(_scan, _SCANNED), "secret-candidates")
     limits = _grade_limits(scanned, false_discovery_rate)
 
-    def is_new_secret(run: Column) -> Column:
-        covered = F.exists("known", lambda span: (span["start"] <= run["start"]) & (run["end"] <= span["end"]))
-        return (run["grade"] <= limits[run["stratum"]]) & ~covered
+    def is_random(run: Column) -> Column:
+        return run["grade"] <= limits[run["stratum"]]
 
     def as_span(run: Column) -> Column:
         return F.struct(F.lit(RANDOM).alias("kind"), run["start"].alias("start"), run["end"].alias("end"))
@@ -122,6 +121,6 @@ def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.05) -> DataFra
     def place(span: Column) -> Column:
         return span["start"] * len(KINDS) + F.array_position(constant_array(KINDS), span["kind"])
 
-    spans = F.concat("known", F.transform(F.filter("candidates", is_new_secret), as_span))
+    spans = F.concat("known", F.transform(F.filter("candidates", is_random), as_span))
     in_order = F.array_sort(spans, lambda one, other: F.sign(place(one) - place(other)).cast("int"))
     return scanned.select("doc_id", in_order.alias("spans"))

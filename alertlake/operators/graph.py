@@ -22,7 +22,7 @@ def _simplified(edges: DataFrame) -> tuple[DataFrame, int]:
     return stored_and_counted(ordered.distinct(), "edges")
 
 
-def _relabelled(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
+def relabelled(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     """Replace the nodes in `column` by their label, where they have one."""
     replacements = labels.select(F.col("node").alias(column), F.col("component").alias("replacement"))
     joined = rows.join(replacements, column, "left")
@@ -59,10 +59,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
         offers = ranked.mapInArrow(_lowest_in_reach, "node bigint, component bigint, rank bigint")
         merge = stored(offers.groupBy("node").agg(F.min_by("component", "rank").alias("component")), "merges")
         merges.append(merge)
-        edges, edge_count = _simplified(_relabelled(_relabelled(edges, "a", merge), "b", merge))
+        edges, edge_count = _simplified(relabelled(relabelled(edges, "a", merge), "b", merge))
     labels = merges.pop() if merges else edges.toDF("node", "component")
     for merge in reversed(merges):
-        labels = _relabelled(merge, "component", labels)
+        labels = relabelled(merge, "component", labels)
     return stored(labels.select("node", "component"), "components") if merges else labels
 
 

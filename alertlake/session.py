@@ -16,7 +16,12 @@ from alertlake.sources import hadoop
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_LEAN_OPTIONS = {
+    # Shuffle files go when their action ends, instead of at some later garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch for Python exists in several copies, all outside the executor's heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "12m",
+}
 
 _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -81,22 +86,23 @@ def materialize_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
 
 
 @contextmanager
-def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free the shuffle files of each action as it ends, instead of at some later garbage collection."""
-    was_off = spark.conf.get(_SHUFFLE_CLEANUP_SETTING) == "false"
-    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+def lean_execution(spark: SparkSession) -> Iterator[None]:
+    """Keep the disk and memory use of the actions within low, and restore the session's options afterwards."""
+    changed = {name: before for name, value in _LEAN_OPTIONS.items() if (before := spark.conf.get(name)) != value}
+    for name in changed:
+        spark.conf.set(name, _LEAN_OPTIONS[name])
     try:
         yield
     finally:
-        if was_off:
-            spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "false")
+        for name, before in changed.items():
+            spark.conf.set(name, before)
 
 
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
     """Like `materialize`, as a compressed table in the shared folder whose readers can skip columns and rows."""
     spark = rows.sparkSession
     path = scratch_path(spark, purpose)
-    with short_lived_shuffles(spark):
+    with lean_execution(spark):
         rows.write.parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
 

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from alertlake.llm.arrays import binary_column
-from alertlake.session import short_lived_shuffles
+from alertlake.session import lean_execution
 
 # Vectors travel in blocks of this many values, so that many tasks share the adding.
 _BLOCK_VALUES = 1024
@@ -45,7 +45,7 @@ def sum_over_partitions(
         if sums:
             yield pa.record_batch({"block": list(sums), "values": [values.tobytes() for values in sums.values()]})
 
-    with short_lived_shuffles(rows.sparkSession):
+    with lean_execution(rows.sparkSession):
         blocks = rows.mapInArrow(scatter, _BLOCKS).repartition("block").mapInArrow(add, _BLOCKS).collect()
     content = bytearray().join(values for _, values in sorted(blocks))
     return np.frombuffer(content).reshape(shape) if blocks else np.zeros(shape)

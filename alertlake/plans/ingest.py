@@ -120,7 +120,9 @@ def _ledger_rows(run: Run, files: DataFrame, unsent_events: DataFrame) -> DataFr
 
 def _finish(run: Run, transaction: Transaction, inbox: Inbox, files: DataFrame, events: DataFrame) -> Intake:
     """Write all that follows from stored raw files and their unsent archive rows, and commit."""
-    lists = [table for table in (UNSENT_EVENTS, OPEN_FILES) if backlog.is_current(transaction, table)]
+    # Without a sender the list of unsent events would only be a second copy of the archive.
+    lists = [OPEN_FILES] if run.sender is None else [UNSENT_EVENTS, OPEN_FILES]
+    lists = [table for table in lists if backlog.is_current(transaction, table)]
     events, event_count = write_events(run, transaction, events)
     unsent = events.where(~F.col("sent_syslog"))
     quarantined = _write_quarantine(run, transaction, files, events, run.error_root(inbox))
@@ -158,7 +160,8 @@ def _take_in_scan(run: Run, inbox: Inbox, scan: Scan) -> Intake:
 def take_in(run: Run, inbox: Inbox) -> Intake:
     """Take in the inbox's new files. A bad file becomes a dead letter and stops no other."""
     run.settings.require("inputs")
-    scan = inbox.scan(run.settings.inputs)
+    with run.deadline.enforced(run.spark):
+        scan = inbox.scan(run.settings.inputs)
     run.passed_over = scan.passed_over
     if not run.deadline:
         return _take_in_scan(run, inbox, scan)

@@ -58,13 +58,16 @@ def forward(run: Run, events: DataFrame) -> None:
 
 def _steps(run: Run, inbox: Inbox) -> None:
     """What is finished when time runs out is still closed, so that the inbox drains from run to run."""
+    timeout = None
     try:
         take_in(run, inbox)
         resend_pending(run)
-    except TimeoutError:
+    except TimeoutError as error:
+        timeout = error
+    with run.deadline.enforced(run.spark):
         finalize_files(run, inbox)
-        raise
-    finalize_files(run, inbox)
+    if timeout:
+        raise timeout
 
 
 def run_once(

@@ -4,6 +4,9 @@ I-Match (Chowdhury et al., 2002) hashes the sorted distinct terms of a text that
 nor very rare in the corpus. One changed term changes that hash, so the fingerprint adds hashes over
 random subsets of the lexicon (Kolcz et al., 2004), each of which survives an edit that misses it. The
 subsets range from large to tiny, so that the share of equal hashes falls gradually as texts differ more.
+
+A null text has the fingerprint of the empty one, long texts are read whole, and a null key is a key like
+any other. Other columns are ignored, and an empty table gives an empty lexicon and no rows.
 """
 
 from __future__ import annotations
@@ -18,9 +21,10 @@ from alertlake.llm import corpus
 from alertlake.operators.skew import broadcast_if_few
 from alertlake.session import stored_and_counted
 
-# The lexicon is cut at random into so many parts, once for each number; the first few parts of each cut are used.
+# The lexicon is cut into so many parts, each time by other bits of the terms' hashes. The first few parts are used.
 _LEXICON_CUTS = (4, 16, 64, 128, 256, 1024)
 _SUBSETS_PER_CUT = 8
+_BITS_PER_CUT = 10
 
 # Fewer lexicon terms than this say too little about a text, so its main hash is that of the whole text.
 _MIN_TERMS = 5
@@ -45,18 +49,20 @@ def _hex(value: Column, digits: int) -> Column:
     return F.right(F.lpad(F.hex(F.xxhash64(value)), 16, "0"), F.lit(digits))
 
 
-def _subset_hashes(parts: int) -> Column:
+def _subset_hashes(cut_no: int, parts: int) -> Column:
     """The hash of the text's `terms` in each used part of one cut; '' where it has none."""
-    used_parts = F.sequence(F.lit(0), F.lit(min(parts, _SUBSETS_PER_CUT) - 1))
+    used = min(parts, _SUBSETS_PER_CUT)
 
-    def part_of(term: Column) -> Column:
-        return F.pmod(F.hash(F.lit(parts), term), F.lit(parts))
+    def bits(value: int) -> Column:
+        return F.lit(value << cut_no * _BITS_PER_CUT).cast("bigint")
 
     def subsets(terms: Column) -> Column:
-        return F.transform(used_parts, lambda part: F.filter(terms, lambda term: part_of(term) == part))
+        used_parts, mask = F.sequence(bits(0), bits(used - 1), bits(1)), bits(parts - 1)
+        return F.transform(used_parts, lambda part: F.filter(terms, lambda term: term.bitwiseAND(mask) == part))
 
     # As a lambda's argument, the terms in used parts are selected once instead of once per part.
-    by_part = F.transform(F.array(F.filter("terms", lambda term: part_of(term) < _SUBSETS_PER_CUT)), subsets)[0]
+    used_terms = F.filter("terms", lambda term: term.bitwiseAND(bits(parts - used)) == 0)
+    by_part = F.transform(F.array(used_terms), subsets)[0]
     return F.transform(by_part, lambda terms: F.when(F.size(terms) > 0, _hex(terms, 8)).otherwise(""))
 
 
@@ -72,7 +78,7 @@ def fingerprints(docs: DataFrame, lexicon: DataFrame, keys: Sequence[str] = ("do
     known = known.where("term is not null or coalesce(place, 0) = 0")
     texts = known.groupBy(*keys, "text_hash").agg(F.sort_array(F.collect_set("term")).alias("terms"))
     main = F.when(F.size("terms") >= _MIN_TERMS, F.col("terms")).otherwise(F.array("text_hash"))
-    fingerprint = F.concat_ws("-", _hex(main, 16), *map(_subset_hashes, _LEXICON_CUTS))
+    fingerprint = F.concat_ws("-", _hex(main, 16), *(_subset_hashes(*cut) for cut in enumerate(_LEXICON_CUTS)))
     return texts.select(*keys, fingerprint.alias("fingerprint"))
 
 

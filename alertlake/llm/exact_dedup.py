@@ -4,6 +4,9 @@ Texts are equal if they are identical once each run of ASCII white space is one
 over their digests builds a Bloom filter of those that occur twice. In the second, only rows that hit
 the filter are shuffled and grouped; the rest are unique and pass straight through. Groups are reduced
 by partial aggregation, so a text may have any number of copies.
+
+A null text equals the empty one, and long texts are compared whole. Other columns play no part, whatever
+their names, and an empty table gives no rows.
 """
 
 from __future__ import annotations

@@ -8,6 +8,9 @@ probability, and the vocabulary is a table that grows with the corpus and stays
 
 Training takes one pass in several phases. In each, every partition runs mini-batch gradient descent
 on its share of the texts, and the changes are averaged (McDonald et al., 2010).
+
+A null text counts as empty. Every row is counted and scored whole, whatever its doc_id and however often it
+is repeated. Other columns are ignored, and scoring an empty table gives no rows.
 """
 
 from __future__ import annotations

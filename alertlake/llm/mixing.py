@@ -6,7 +6,8 @@ which bucket the budget runs out, and only that bucket is refined, until it hold
 documents are sorted, and a smaller target always selects a subset of what a larger one does.
 
 The null source is a source of its own. Rows equal in doc_id and text are taken or left together.
-Documents without words weigh nothing, and a source without words is left out.
+Null and empty texts weigh nothing, and a source without words is left out. No document is cut, however
+long. Other columns play no part, whatever their names, and an empty table gives no rows.
 """
 
 from __future__ import annotations

@@ -3,6 +3,8 @@
 Spark counts the pieces of each length. That histogram, of at most `capacity` rows, is all that the
 dominance reduction and best fit in `bin_plan` need, so the corpus is packed as one instance and not
 shard by shard. Spark then numbers the pieces by length and deals them into the plan's slots.
+
+No pieces give no sequences.
 """
 
 from __future__ import annotations

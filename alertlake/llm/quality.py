@@ -3,6 +3,9 @@
 Random Fourier features (Rahimi and Recht, 2007) stand in for a Gaussian kernel, so fitting needs only
 the normal equations, which partitions sum over all labelled rows. Isotonic regression on a histogram
 of leave-one-out scores then turns the ridge score into a probability. A score depends on the text alone.
+
+A null text scores like the empty one, and long texts are measured whole. Equal texts get equal scores.
+Other columns play no part, whatever their names, and scoring an empty table gives no rows.
 """
 
 from __future__ import annotations

@@ -12,6 +12,9 @@ buckets that are sorted independently, and neighbouring windows travel together
 4. Tasks radix-sort the suffixes of whole buckets. The first of each equal group is fresh.
 
 Hashes only decide where a suffix is sorted. Whether windows are equal is always decided on their bytes.
+
+A null text counts as empty, and like any text shorter than a window it stays as it is. A task's memory
+follows its longest text. Other columns are ignored, and an empty table gives no rows.
 """
 
 from __future__ import annotations

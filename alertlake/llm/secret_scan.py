@@ -3,6 +3,9 @@
 Every long run of key characters is put through the battery in `randomness`. How random it must look to
 be reported is decided for each encoding and band of lengths from the whole corpus, so that long words,
 names and paths stay below a chosen share of the findings.
+
+Null and empty texts have no spans, and long ones are scanned whole. Every row gets a result, whatever its
+doc_id. Other columns are ignored, and an empty table gives no rows.
 """
 
 from __future__ import annotations

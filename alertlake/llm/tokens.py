@@ -1,4 +1,8 @@
-"""Turn documents into pieces of token ids with a byte-level BPE tokenizer."""
+"""Turn documents into pieces of token ids with a byte-level BPE tokenizer.
+
+A null text counts as empty. Every row gets its pieces, whatever its doc_id and however long its text.
+Other columns are ignored, and an empty table gives no pieces.
+"""
 
 from __future__ import annotations
 

@@ -5,6 +5,9 @@ cue occurs or recurs in a text. Counts over the whole corpus single out the feat
 more frequent in the toxic examples. The corpus, as unlabelled text, is then dealt into random shards. A
 task trains one classifier per shard by non-negative positive-unlabelled learning, and their weights are
 averaged.
+
+A null text scores like the empty one, and long texts are read whole. Equal texts get equal scores. Other
+columns are ignored, and scoring an empty table gives no rows.
 """
 
 from __future__ import annotations

@@ -5,7 +5,7 @@ from collections import Counter
 import corpus_pipeline
 from alertlake.llm.corpus import read_documents
 from alertlake.session import stored
-from tests.llm.support import documents, supplied
+from tests.llm.support import ODD_TEXTS, documents, prose, supplied
 
 
 def test_stages_on_the_supplied_corpus(spark, data_dir):
@@ -26,7 +26,17 @@ def test_stages_on_the_supplied_corpus(spark, data_dir):
     assert Counter(row.doc_id for row in packed if row.piece == 0) == copies
 
 
+def run_without_labels(spark, docs, folder):
+    docs.write.parquet(str(folder / "documents.parquet"))
+    spark.createDataFrame([], "doc_id bigint, quality int").write.parquet(str(folder / "labels.parquet"))
+    return corpus_pipeline.run(spark, str(folder)).collect()
+
+
+def test_odd_and_repeated_rows_come_out_once_per_class(spark, tmp_path):
+    texts, ids = [*ODD_TEXTS, prose(1, 50_000)], [*range(len(ODD_TEXTS)), None]
+    pieces = run_without_labels(spark, documents(spark, texts * 2, ids * 2), tmp_path)
+    assert Counter(row.doc_id for row in pieces if row.piece == 0) == Counter([0, 4, 5, 6, 7, None])
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
-    documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
-    spark.createDataFrame([], "doc_id bigint, quality int").write.parquet(str(tmp_path / "labels.parquet"))
-    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+    assert run_without_labels(spark, documents(spark, []), tmp_path) == []

@@ -2,6 +2,10 @@
 
 Each stage takes (spark, docs, sf_dir), where sf_dir is the corpus folder, and works on all that the one
 before it kept. All but the last return rows of the documents table.
+
+A null text counts as empty and a null source as a source of its own. Repeated rows leave with the exact
+copies; the rows that mixing repeats keep their doc_id and are each packed. Further columns pass through
+unchanged until packing, and an empty table stays empty.
 """
 
 from __future__ import annotations

@@ -87,6 +87,16 @@ def isotonic(totals: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.repeat(totals / counts, widths.astype(int))
 
 
+def ridge_inverse(gram: np.ndarray, penalty: float) -> np.ndarray:
+    """The inverse of a symmetric matrix with `penalty` added to its diagonal.
+
+    It goes by eigenvalues, since the threaded LU factorisation of some OpenBLAS releases never returns
+    in a process that has forked, as PySpark does to start its JVM.
+    """
+    values, vectors = np.linalg.eigh(gram)
+    return vectors / (values + penalty) @ vectors.T
+
+
 def _examples(docs: DataFrame, labels: DataFrame) -> tuple[DataFrame, int]:
     """The statistics and label of each labelled document. Only those numbers are shuffled, not the texts."""
 
@@ -128,7 +138,7 @@ def fit_quality(
         return waves.T @ np.column_stack([waves, targets - mean_label])
 
     equations = _total(examples, normal_equations, (feature_count, feature_count + 1))
-    inverse = np.linalg.inv(equations[:, :-1] + penalty * np.eye(feature_count))
+    inverse = ridge_inverse(equations[:, :-1], penalty)
     weights = inverse @ equations[:, -1]
 
     def score_histogram(statistics: np.ndarray, targets: np.ndarray) -> np.ndarray:

@@ -1,6 +1,8 @@
 """The quality and toxicity classifiers do well on held-out texts. Junk and insults are made up for the tests."""
 
 import random
+import subprocess
+import sys
 import zlib
 
 import numpy as np
@@ -61,6 +63,19 @@ def test_a_texts_statistics_do_not_depend_on_its_neighbours():
     assert np.isfinite(alone).all() and (text_statistics(pa.array(texts)) == alone).all()
 
 
+def test_the_ridge_inverse_is_found_as_the_first_linear_algebra_after_a_fork(pytestconfig):
+    script = """
+import os
+import numpy as np
+from alertlake.llm.quality import ridge_inverse
+if not os.fork():
+    os._exit(0)
+gram = np.ones((256, 256))
+assert np.allclose(ridge_inverse(gram, 0.1) @ (gram + 0.1 * np.eye(256)), np.eye(256))
+"""
+    subprocess.run([sys.executable, "-c", script], cwd=pytestconfig.rootpath, check=True, timeout=60)
+
+
 def test_summed_normal_equations_give_the_ridge_solution_and_junk_goes(spark):
     texts = [prose(seed, 5 + 3 * seed) if seed % 5 else junk(seed) for seed in range(100)] + [None]
     targets = np.array([seed % 5 > 0 for seed in range(100)] + [1], int)

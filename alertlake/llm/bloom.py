@@ -29,16 +29,17 @@ def _address(key: Column) -> Column:
     return F.shiftrightunsigned(key, 64 - _ADDRESS_BITS)
 
 
-def _bits(key: Column) -> list[Column]:
+def _mask(key: Column) -> Column:
     places = (F.shiftright(key, 6 * number).bitwiseAND(63).cast("int") for number in range(_BITS_PER_KEY))
-    return [F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places]
+    bits = (F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places)
+    return reduce(lambda mask, bit: mask.bitwiseOR(bit), bits)
 
 
-def _cells(rows: DataFrame, key: Column) -> DataFrame:
-    """One (address, bit) row for each cell that each row's key sets in a vast, sparse filter."""
+def _entries(rows: DataFrame, key: Column) -> DataFrame:
+    """For each row, the `address` of its key's word in a vast, sparse filter and the `bits` that it sets there."""
     hashed = F.col("hashed")
-    bit = F.explode(F.array_distinct(F.array(*_bits(hashed))))
-    return rows.select(F.xxhash64(key).alias("hashed")).select(_address(hashed).alias("address"), bit.alias("bit"))
+    hashes = rows.select(F.xxhash64(key).alias("hashed"))
+    return hashes.select(_address(hashed).alias("address"), _mask(hashed).alias("bits"))
 
 
 @dataclass(frozen=True)
@@ -51,28 +52,30 @@ class BloomFilter:
     @classmethod
     def of(cls, rows: DataFrame, key: Column, max_words: int = MAX_WORDS) -> BloomFilter:
         """A filter that holds the key of every row. Null is a key like any other."""
-        return cls._folded(_cells(rows, key), _BITS_PER_KEY * rows.count(), max_words)
+        return cls._folded(_entries(rows, key), rows.count(), max_words)
 
     @classmethod
     def of_repeats(cls, rows: DataFrame, key: Column, max_words: int = MAX_WORDS) -> BloomFilter:
         """A filter that holds every key found in two or more rows.
 
-        The counting filter behind it is spread over the cluster and is never full. Only its cells
-        that were set twice are folded into the small filter.
+        The filter of all keys behind it is spread over the cluster and is never full. Only those of its
+        words in which a bit was set twice are folded into the small filter.
         """
-        set_twice = _cells(rows, key).groupBy("address", "bit").count().where("count > 1").drop("count")
-        return cls._folded(*stored_and_counted(set_twice, "repeated-cells"), max_words)
+        settings = F.sum(F.bit_count("bits")).alias("settings")
+        words = _entries(rows, key).groupBy("address").agg(F.bit_or("bits").alias("bits"), settings)
+        set_twice = words.where(F.col("settings") > F.bit_count("bits")).drop("settings")
+        return cls._folded(*stored_and_counted(set_twice, "repeated-words"), max_words)
 
     @classmethod
-    def _folded(cls, cells: DataFrame, cell_count: int, max_words: int) -> BloomFilter:
-        size = min(max_words, 1 + cell_count // _SET_BITS_PER_WORD)
-        words = cells.groupBy((F.col("address") % size).alias("word")).agg(F.bit_or("bit").alias("bits"))
+    def _folded(cls, entries: DataFrame, entry_count: int, max_words: int) -> BloomFilter:
+        size = min(max_words, 1 + entry_count * _BITS_PER_KEY // _SET_BITS_PER_WORD)
+        words = entries.groupBy((F.col("address") % size).alias("word")).agg(F.bit_or("bits").alias("bits"))
         return cls(stored(words, "bloom-filter"), size)
 
     def split(self, rows: DataFrame, key: Column) -> tuple[DataFrame, DataFrame]:
         """The rows whose key may be in the filter, and those whose key is not. Neither is shuffled."""
         hashed = F.col("hashed")
-        mask = reduce(lambda bits, bit: bits.bitwiseOR(bit), _bits(hashed))
+        mask = _mask(hashed)
         in_its_word = _address(hashed) % self.size == F.col("word")
         probed = boxed(rows, hashed=F.xxhash64(key)).join(F.broadcast(self.words), in_its_word, "left")
         hit = F.zeroifnull("bits").bitwiseAND(mask) == mask

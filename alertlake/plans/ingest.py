@@ -21,7 +21,7 @@ from alertlake.operators.routing import route
 from alertlake.operators.skew import broadcast_if_few, narrowed
 from alertlake.plans import backlog
 from alertlake.plans.context import Run
-from alertlake.session import materialize, materialize_and_count
+from alertlake.session import materialize, materialize_and_count, side_by_side
 from alertlake.settings import Settings
 from alertlake.sources.catalog import ARCHIVE, LEDGER, OPEN_FILES, QUARANTINE, RAW_FILES, UNSENT_EVENTS
 from alertlake.sources.inbox import Inbox, Scan
@@ -81,12 +81,7 @@ def new_files(run: Run, transaction: Transaction, scan: Scan) -> DataFrame:
 
 def write_events(run: Run, transaction: Transaction, events: DataFrame) -> Written:
     """Send and archive unsent rows without a shuffle."""
-    if run.sender is None:
-        return transaction.append(ARCHIVE, events)
-    written = transaction.append(ARCHIVE, run.send(events))
-    if written.row_count:
-        run.log_attempts(transaction, written.rows, "first")
-    return written
+    return transaction.append(ARCHIVE, events if run.sender is None else run.send(events))
 
 
 def _write_quarantine(
@@ -125,10 +120,18 @@ def _finish(run: Run, transaction: Transaction, inbox: Inbox, files: DataFrame,
     lists = [table for table in lists if backlog.is_current(transaction, table)]
     events, event_count = write_events(run, transaction, events)
     unsent = events.where(~F.col("sent_syslog"))
-    quarantined = _write_quarantine(run, transaction, files, events, run.error_root(inbox))
-    entries, entry_count = transaction.append(LEDGER, _ledger_rows(run, files, unsent))
+    writes = [
+        lambda: _write_quarantine(run, transaction, files, events, run.error_root(inbox)),
+        lambda: transaction.append(LEDGER, _ledger_rows(run, files, unsent)),
+    ]
+    if run.sender is not None and event_count:
+        writes.append(lambda: run.log_attempts(transaction, events, "first"))
+    if UNSENT_EVENTS in lists:
+        writes.append(lambda: transaction.append(UNSENT_EVENTS, unsent))
+    quarantined, (entries, entry_count), *_ = side_by_side(run.spark, *writes)
+    if OPEN_FILES in lists:
+        transaction.append(OPEN_FILES, backlog.as_open_files(entries, quarantined))
     for table in lists:
-        transaction.append(table, unsent if table is UNSENT_EVENTS else backlog.as_open_files(entries, quarantined))
         transaction.touch(table)
     transaction.commit()
     run.count(files_ingested=entry_count, events_new=event_count)

@@ -12,6 +12,7 @@ from alertlake.plans import backlog
 from alertlake.plans.closing import finalize_files
 from alertlake.plans.context import Run, monitored_run
 from alertlake.plans.ingest import take_in
+from alertlake.session import side_by_side
 from alertlake.settings import Settings
 from alertlake.sinks.senders import Sender
 from alertlake.sources.catalog import ARCHIVE, OPEN_FILES, UNSENT_EVENTS
@@ -22,11 +23,14 @@ def _resend(run: Run, events: DataFrame, is_whole_backlog: bool) -> DataFrame:
     with run.deadline.enforced(run.spark), run.store.transaction() as transaction:
         pending, files_current = backlog.unsent_events(transaction), backlog.is_current(transaction, OPEN_FILES)
         tried, tried_count = transaction.upsert(ARCHIVE, run.send(events))
-        run.log_attempts(transaction, tried, "resend")
         left = tried.where(~F.col("sent_syslog"))
         if not is_whole_backlog:
             left = left.unionByName(pending.join(tried, "event_id", "left_anti"))
-        transaction.replace(UNSENT_EVENTS, left)
+        side_by_side(
+            run.spark,
+            lambda: run.log_attempts(transaction, tried, "resend"),
+            lambda: transaction.replace(UNSENT_EVENTS, left),
+        )
         if files_current:
             transaction.touch(OPEN_FILES)
     run.deadline.finished_rows += tried_count

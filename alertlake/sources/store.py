@@ -19,7 +19,7 @@ from bisect import bisect_left
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, field
 from functools import cached_property
-from itertools import product, takewhile
+from itertools import count, product, takewhile
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
@@ -113,7 +113,10 @@ class Store:
 
 
 class Transaction:
-    """Writes that others see only after `commit`. Its own reads see them at once."""
+    """Writes that others see only after `commit`. Its own reads see them at once.
+
+    Several threads may use it at the same time, as long as no other one uses a table that one is writing.
+    """
 
     def __init__(self, store: Store):
         self._spark, self._root = store.spark, store.root.rstrip("/")
@@ -124,7 +127,7 @@ class Transaction:
         self._version = latest + 1
         self._tables = manifest.get("tables", {})
         self._batches = manifest.get("batches", {})
-        self._writes = 0
+        self._write_numbers = count()
 
     def __enter__(self) -> Transaction:
         return self
@@ -181,7 +184,7 @@ class Transaction:
     def append(self, table: Table, rows: DataFrame) -> Written:
         """Add rows. New ids continue from the greatest so far, without gaps."""
         entry = self._entry(table)
-        small = [name for name, count in entry["appended"].items() if count < SMALL_SEGMENT_ROWS]
+        small = [name for name, size in entry["appended"].items() if size < SMALL_SEGMENT_ROWS]
         if len(small) >= MAX_SMALL_SEGMENTS:
             self._write(table, "appended", self._scan(table, small))
             self._forget(table, small)
@@ -276,9 +279,8 @@ class Transaction:
         return changes.withColumn("age", F.row_number().over(newest_first)).where("age = 1").drop("age")
 
     def _write(self, table: Table, kind: str, rows: DataFrame, removed: Column | None = None) -> Written:
-        segment = f"{self._version:010d}-{self._writes:02d}-{uuid.uuid4().hex[:8]}"
+        segment = f"{self._version:010d}-{next(self._write_numbers):02d}-{uuid.uuid4().hex[:8]}"
         folder = f"{self._root}/{table.name}/segment={segment}"
-        self._writes += 1
         rows = table.conform(rows.withColumn(_REMOVED, F.lit(False) if removed is None else removed), _REMOVED)
         split = [_part_column(table)] if table.split_by else []
         if split:

@@ -1,6 +1,7 @@
 """Commits, updates and month pruning in the store, and the shared folder."""
 
 from pathlib import Path
+from threading import Barrier
 from types import SimpleNamespace
 
 import pytest
@@ -126,3 +127,27 @@ def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         session.shared_folder(cluster)
+
+
+def test_steps_side_by_side_overlap_carry_job_tags_and_commit_together(spark, store):
+    context, both_running = spark.sparkContext, Barrier(2, timeout=30)
+
+    def write(table):
+        both_running.wait()
+        transaction.append(table, notes(spark, **{table.name: 1}))
+        return table.name, "intake" in context.getJobTags()
+
+    context.addJobTag("intake")
+    try:
+        with store.transaction() as transaction:
+            results = session.side_by_side(spark, lambda: write(NOTES), lambda: write(OTHERS))
+    finally:
+        context.removeJobTag("intake")
+    assert results == [("notes", True), ("others", True)]
+    assert [rows_of(store.read(table)) for table in (NOTES, OTHERS)] == [[(1, "notes")], [(1, "others")]]
+
+
+def test_a_failing_step_waits_for_the_others_and_nothing_is_committed(spark, store):
+    with pytest.raises(ZeroDivisionError), store.transaction() as transaction:
+        session.side_by_side(spark, lambda: 1 / 0, lambda: transaction.append(NOTES, notes(spark, lost=1)))
+    assert transaction.read(NOTES).count() == 1 and store.read(NOTES).isEmpty()

@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from alertlake.llm import arrays, corpus, suffix_sort
+from alertlake.llm.record_shuffle import by_shard, records_in
 from alertlake.session import stored, stored_and_counted
 
 # A run of windows is one number: its first window's position in the document, then its length in these bits.
@@ -40,7 +41,6 @@ _COUNTING_BYTES = 1 << 22
 _SORTING_BYTES = 1 << 18
 _SHARD_BYTES = 1 << 21
 
-_BLOCKS = "shard int, records binary"
 _SEGMENTS = "anchor bigint, doc_id bigint, start bigint, text binary"
 _CLEANED = "doc_id bigint, n_bytes bigint, removed array<struct<start: bigint, end: bigint>>, kept binary"
 
@@ -70,20 +70,6 @@ def _marked_windows(lists: pa.Array, bounds: np.ndarray) -> np.ndarray:
     return np.cumsum(changes, dtype=np.int32) > 0
 
 
-def _records(blocks: pa.RecordBatch | pa.Table, fields: int) -> np.ndarray:
-    """The BIGINT records that `_blocks` packed, one per row."""
-    return np.frombuffer(b"".join(blocks["records"].to_pylist()), np.int64).reshape(-1, fields)
-
-
-def _blocks(records: np.ndarray, shard_count: int) -> pa.RecordBatch:
-    """Pack records into one row per shard of their first field. Spark's cost is per row, and records are tiny."""
-    shards = (arrays.mix(records[:, 0].view(np.uint64)) % shard_count).astype(np.int32)
-    order = np.argsort(shards)
-    bounds = arrays.run_bounds(shards[order])
-    packed = arrays.binary_column(records.take(order, axis=0).ravel(), bounds * records.shape[1])
-    return pa.record_batch({"shard": shards[order[bounds[:-1]]], "records": packed})
-
-
 def _once_each(records: np.ndarray) -> np.ndarray:
     """One (anchor, doc_id, run) record for each anchor. That of a repeated anchor has zeros for its place."""
     order = np.argsort(records[:, 0])
@@ -100,26 +86,26 @@ def _lone_runs(texts: DataFrame, depth: int, anchor_length: int) -> DataFrame:
     """
     shard_count = 1 + texts.agg(F.zeroifnull(F.sum(F.length("text")))).first()[0] // _SHARD_BYTES
 
-    def by_anchor(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def anchors_of(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for batch in arrays.chunks(batches, _COUNTING_BYTES):
             runs = (_runs(chunk, depth, anchor_length)[0] for chunk in arrays.chunks([batch], _ANCHORING_BYTES))
-            yield _blocks(_once_each(np.vstack([np.column_stack(own.columns[:3]) for own in runs])), shard_count)
+            yield np.vstack([np.column_stack(own.columns[:3]) for own in runs])
 
     def keep_lone(shard: pa.Table) -> pa.Table:
-        places = _once_each(_records(shard, 3))[:, 1:]
+        places = _once_each(records_in(shard, 3))[:, 1:]
         return pa.table({"records": [places[places[:, 1] > 0].tobytes()]})
 
-    def by_document(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_blocks(_records(batch, 2), shard_count) for batch in batches)
+    def places_of(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        return (records_in(batch, 2) for batch in batches)
 
     def list_runs(shard: pa.Table) -> pa.Table:
-        places = _records(shard, 2)
+        places = records_in(shard, 2)
         doc_ids, runs = places[np.lexsort(places.T[::-1])].T
         bounds = arrays.run_bounds(doc_ids)
         return pa.table({"doc_id": doc_ids[bounds[:-1]], "lone": arrays.list_column(runs, bounds)})
 
-    lone = texts.mapInArrow(by_anchor, _BLOCKS).groupBy("shard").applyInArrow(keep_lone, "records binary")
-    shards = lone.mapInArrow(by_document, _BLOCKS).groupBy("shard")
+    lone = by_shard(texts, anchors_of, 3, shard_count, _once_each).applyInArrow(keep_lone, "records binary")
+    shards = by_shard(lone, places_of, 2, shard_count)
     return shards.applyInArrow(list_runs, "doc_id bigint, lone array<bigint>")
 
 

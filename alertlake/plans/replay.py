@@ -40,15 +40,18 @@ def _send_and_count(run: Run, lines: DataFrame) -> None:
     run.count(**outcomes.first().asDict())
 
 
+def _stored_by_block(parts: DataFrame) -> DataFrame:
+    """Keep each block in a folder of its own, so that its turn reads no other."""
+    path = scratch_path(parts.sparkSession, "replay")
+    parts.write.partitionBy("block").parquet(path, compression="zstd")
+    return parts.sparkSession.read.schema(parts.schema).parquet(path).select(parts.columns)
+
+
 def _send_block_after_block(run: Run, lines: DataFrame) -> None:
-    """Let one block of lines at a time use the receiver. Each is stored apart, so a turn reads only its own."""
-    path = scratch_path(run.spark, "replay")
-    rendered = lines.select("replay_no", "syslog_line", "event_bytes", "event_time", "block")
-    rendered.write.partitionBy("block").parquet(path)
-    stored = run.spark.read.schema(rendered.schema).parquet(path)
-    block_count = stored.agg(F.zeroifnull(F.max("block") + 1)).first()[0]
+    """Let one block of lines at a time use the receiver."""
+    block_count = lines.agg(F.zeroifnull(F.max("block") + 1)).first()[0]
     for block in range(block_count):
-        _send_and_count(run, stored.where(F.col("block") == block).coalesce(1).sortWithinPartitions("replay_no"))
+        _send_and_count(run, lines.where(F.col("block") == block).coalesce(1).sortWithinPartitions("replay_no"))
 
 
 def replay_since(
@@ -72,8 +75,10 @@ def replay_since(
         events = archived_since(run.store.read(ARCHIVE), since, run.at, settings.store_prefix)
         blocks = in_blocks(events, ["store_name", "event_id"])
         parts = with_line_parts(with_event_time(blocks), settings, replay=True).select(*_LINE_PARTS)
-        lines = with_line(with_row_number(materialize(parts), "replay_no"), settings, run.at)
-        if strict_order and not getattr(sender, "orders_by_position", False):
+        takes_turns = strict_order and not getattr(sender, "orders_by_position", False)
+        parts = _stored_by_block(parts) if takes_turns else materialize(parts)
+        lines = with_line(with_row_number(parts, "replay_no"), settings, run.at)
+        if takes_turns:
             _send_block_after_block(run, lines)
         else:
             _send_and_count(run, lines)

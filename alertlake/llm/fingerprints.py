@@ -26,7 +26,8 @@ _LEXICON_CUTS = (4, 16, 64, 128, 256, 1024)
 _SUBSETS_PER_CUT = 8
 _BITS_PER_CUT = 10
 
-# Fewer lexicon terms than this say too little about a text, so its main hash is that of the whole text.
+# Fewer lexicon terms than this say too little about a text, so its main hash is that of the whole text,
+# and its subsets are drawn from all its terms. Near copies that make up most of a corpus stay alike that way.
 _MIN_TERMS = 5
 
 
@@ -34,14 +35,17 @@ def _distinct_terms() -> Column:
     return F.array_remove(F.array_distinct(F.split(F.lower(corpus.text()), r"[^\p{L}\p{N}]+")), "")
 
 
-def build_lexicon(docs: DataFrame, min_idf: float = math.log(5), max_idf: float = math.log(10_000)) -> DataFrame:
-    """The hashed `term`s of two or more rows whose ln(rows / rows with the term) lies within the band.
+def build_lexicon(docs: DataFrame, min_idf: float = math.log(2), max_idf: float = math.log(10_000)) -> DataFrame:
+    """The hashed `term`s of two or more distinct texts whose ln(texts / texts with the term) lies within the band.
 
-    Terms are the lower-cased runs of letters and digits. The upper end of the band keeps the
-    lexicon from growing with the corpus. It is counted, and broadcast only if it is small.
+    Terms are the lower-cased runs of letters and digits. Exact copies count once, and a term may be in half of
+    the texts, so that a large family of copies does not make its own terms too common. The upper end of the
+    band keeps the lexicon from growing with the corpus. It is counted, and broadcast only if it is small.
     """
-    counts = docs.select(F.explode(_distinct_terms())).groupBy(F.xxhash64("col").alias("term")).count()
-    in_band = F.log(F.lit(docs.count()) / F.col("count")).between(min_idf, max_idf)
+    texts = docs.select(corpus.text().alias("text"))
+    text_count = texts.select(F.xxhash64("text")).distinct().count()
+    counts = texts.distinct().select(F.explode(_distinct_terms())).groupBy(F.xxhash64("col").alias("term")).count()
+    in_band = F.log(F.lit(text_count) / F.col("count")).between(min_idf, max_idf)
     return broadcast_if_few(*stored_and_counted(counts.where(in_band).where("count > 1").select("term"), "lexicon"))
 
 
@@ -72,13 +76,19 @@ def fingerprints(docs: DataFrame, lexicon: DataFrame, keys: Sequence[str] = ("do
     Equal texts have equal fingerprints. Rows that are equal in keys and text give a single row.
     """
     terms = docs.select(*keys, F.xxhash64(corpus.text()).alias("text_hash"), _distinct_terms().alias("words"))
-    terms = terms.select(*keys, "text_hash", F.posexplode_outer("words").alias("place", "word"))
+    terms = terms.select(*keys, "text_hash", "words", F.posexplode_outer("words").alias("place", "word"))
+    terms = terms.withColumn("words", F.when(F.col("place") == 0, F.col("words")))
     known = terms.join(lexicon, F.xxhash64("word") == F.col("term"), "left")
     # A text's first row stays in any case, so that a text without lexicon terms is not lost.
     known = known.where("term is not null or coalesce(place, 0) = 0")
-    texts = known.groupBy(*keys, "text_hash").agg(F.sort_array(F.collect_set("term")).alias("terms"))
-    main = F.when(F.size("terms") >= _MIN_TERMS, F.col("terms")).otherwise(F.array("text_hash"))
-    fingerprint = F.concat_ws("-", _hex(main, 16), *(_subset_hashes(*cut) for cut in enumerate(_LEXICON_CUTS)))
+    texts = known.groupBy(*keys, "text_hash").agg(
+        F.sort_array(F.collect_set("term")).alias("terms"), F.first("words", ignorenulls=True).alias("words")
+    )
+    if_enough = F.when(F.size("terms") >= _MIN_TERMS, F.col("terms"))
+    all_terms = F.sort_array(F.transform("words", lambda word: F.xxhash64(word)))
+    main = _hex(if_enough.otherwise(F.array("text_hash")), 16)
+    texts = texts.select(*keys, main.alias("main_hash"), if_enough.otherwise(all_terms).alias("terms"))
+    fingerprint = F.concat_ws("-", "main_hash", *(_subset_hashes(*cut) for cut in enumerate(_LEXICON_CUTS)))
     return texts.select(*keys, fingerprint.alias("fingerprint"))
 
 

@@ -5,6 +5,7 @@ import re
 from collections import Counter
 from statistics import mean
 
+import pytest
 from pyspark.sql import functions as F
 
 from alertlake.llm.fingerprints import build_lexicon, fingerprints, likeness
@@ -21,8 +22,9 @@ def terms(text):
 def test_main_hashes_are_equal_exactly_for_equal_lexicon_terms(spark):
     variants = [TEXTS[0].upper(), " ".join(reversed(TEXTS[0].split())), TEXTS[0] + " an unheardof", TEXTS[0] * 300]
     texts = [*TEXTS, *variants, *ODD_TEXTS]
-    counts = Counter(term for text in texts for term in terms(text))
-    band = {term for term, count in counts.items() if count > 1 and math.log(len(texts) / count) >= math.log(5)}
+    distinct = {text or "" for text in texts}
+    counts = Counter(term for text in distinct for term in terms(text))
+    band = {term for term, count in counts.items() if count > 1 and math.log(len(distinct) / count) >= math.log(2)}
     docs = documents(spark, texts)
     lexicon = build_lexicon(docs)
     result = fingerprints(docs, lexicon)
@@ -46,6 +48,24 @@ def test_likeness_falls_with_the_share_of_replaced_words(spark):
     assert same == 1 > slight > 0.7 > some > half > 0.04 > whole
 
 
+@pytest.mark.parametrize(("exact_copies", "near_copies"), [(85, 20), (1500, 20), (1, 75), (1, 400)])
+def test_one_word_edits_of_a_text_that_fills_the_corpus_stay_alike(spark, exact_copies, near_copies):
+    words = prose("hot", 400, vocabulary=5000).split()
+    # The edits are made up for the test.
+    edits = [" ".join([*words[:place], f"edit{place}", *words[place + 1 :]]) for place in range(near_copies)]
+    docs = documents(spark, [*TEXTS, *edits, *[" ".join(words)] * exact_copies])
+    result = fingerprints(docs, build_lexicon(docs))
+    hot = by_id(result)[len(TEXTS) + near_copies].fingerprint
+    rows = by_id(result.select("doc_id", likeness(F.col("fingerprint"), F.lit(hot)).alias("likeness")))
+    assert mean(rows[len(TEXTS) + number].likeness for number in range(near_copies)) > 0.85
+    assert mean(rows[doc_id].likeness for doc_id in range(len(TEXTS))) < 0.04
+
+
+def test_exact_copies_leave_the_lexicon_as_it_is(spark):
+    plain, crowded = (build_lexicon(documents(spark, [*TEXTS, *[TEXTS[0]] * copies])) for copies in (0, 75))
+    assert set(plain.collect()) == set(crowded.collect())
+
+
 def test_null_ids_and_repeated_rows(spark):
     docs = documents(spark, ["a", "a", "b", None], [1, 1, None, None])
     assert Counter(row.doc_id for row in fingerprints(docs, build_lexicon(docs)).collect()) == {1: 1, None: 2}

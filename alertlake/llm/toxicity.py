@@ -21,13 +21,13 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from alertlake.llm import arrays, corpus, positive_unlabelled
 from alertlake.llm.bloom import split_by_ids
-from alertlake.llm.vectors import sum_over_partitions
-from alertlake.session import stored_and_counted
+from alertlake.session import stored, stored_and_counted
 
 _WORD_BYTES = arrays.byte_set([*(string.ascii_letters + string.digits).encode(), *range(0x80, 0x100)])
 
@@ -45,8 +45,8 @@ _MIN_SURPRISE = 3.0
 # It must also multiply the odds of toxicity by this much. In a large corpus, everyday words pass the other tests.
 _MIN_ODDS_RATIO = 3
 
-# Corpus counts are taken for this many times more cues than the model may have features.
-_CANDIDATES_PER_FEATURE = 16
+# A sieve of so many cells spares the shuffle most cues that are no candidates. Every candidate passes it.
+_SIEVE_CELLS = 1 << 23
 
 
 def _word_cues(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -66,8 +66,14 @@ def _word_cues(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.
 
 def _present(texts: pa.Array, cues: pd.Index) -> positive_unlabelled.Examples:
     """Each text's features: 2i if it has the cue at position i, and also 2i + 1 if that cue recurs in it."""
-    word_cues, cue_bounds, numbers, docs = _word_cues(texts)
-    entries = cues.get_indexer(word_cues)
+    word_cues, *words = _word_cues(texts)
+    return _features(cues.get_indexer(word_cues), *words, len(texts))
+
+
+def _features(
+    entries: np.ndarray, cue_bounds: np.ndarray, numbers: np.ndarray, docs: np.ndarray, text_count: int
+) -> positive_unlabelled.Examples:
+    """Each text's features, from `_word_cues` with each cue replaced by its position, or by -1 to leave it out."""
     found = np.flatnonzero(entries >= 0)
     bounds = np.searchsorted(found, cue_bounds)
     counts = np.diff(bounds)[numbers]
@@ -75,7 +81,7 @@ def _present(texts: pa.Array, cues: pd.Index) -> positive_unlabelled.Examples:
     runs = arrays.run_bounds(pairs)
     rows, positions = np.divmod(pairs[runs[:-1]], 1 << 32)
     levels = 1 + (np.diff(runs) >= 2 + np.bincount(docs)[rows] // _WORDS_PER_RECURRENCE)
-    text_bounds = arrays.bounds_of(levels)[np.searchsorted(rows, np.arange(len(texts) + 1))]
+    text_bounds = arrays.bounds_of(levels)[np.searchsorted(rows, np.arange(text_count + 1))]
     return arrays.ranges(2 * positions, levels).astype(np.int32), text_bounds
 
 
@@ -100,45 +106,59 @@ class ToxicityModel:
         return F.arrow_udf(score_texts, "double")(corpus.text())
 
 
-def _count_all_cues(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in arrays.chunks(batches, 4 * arrays.CHUNK_BYTES):
-        cues = pd.unique(_word_cues(chunk["text"])[0])
-        counts = np.bincount(_present(chunk["text"], pd.Index(cues))[0], minlength=2 * len(cues))
-        yield pa.record_batch({"cue": cues, "occurs": counts[::2], "recurs": counts[1::2]})
+def _cue_counts(texts: DataFrame, sieve: Broadcast | None = None) -> DataFrame:
+    """In how many texts each `cue` `occurs` and `recurs`; with a sieve, only for the cues in its open cells."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in arrays.chunks(batches, 4 * arrays.CHUNK_BYTES):
+            word_cues, *words = _word_cues(chunk["text"])
+            wanted = slice(None) if sieve is None else sieve.value[word_cues % _SIEVE_CELLS]
+            entries = np.full(len(word_cues), -1)
+            entries[wanted], cues = pd.factorize(word_cues[wanted])
+            counts = np.bincount(_features(entries, *words, len(chunk))[0], minlength=2 * len(cues))
+            yield pa.record_batch({"cue": cues, "occurs": counts[::2], "recurs": counts[1::2]})
+
+    partial = texts.mapInArrow(count, "cue bigint, occurs bigint, recurs bigint")
+    return partial.groupBy("cue").sum("occurs", "recurs").toDF(*partial.columns)
 
 
-def _surprise(hits: np.ndarray, trials: np.ndarray, chance: float) -> np.ndarray:
+def _sieve(candidates: DataFrame) -> Broadcast:
+    """For each cell, whether the cue of a candidate falls into it."""
+    cells = candidates.select(F.pmod("cue", F.lit(_SIEVE_CELLS)).cast("int")).distinct()
+    is_open = np.zeros(_SIEVE_CELLS, bool)
+    is_open[cells.toArrow()[0].to_numpy()] = True
+    return candidates.sparkSession.sparkContext.broadcast(is_open)
+
+
+def _surprise(hits: Column, trials: Column, chance: float) -> Column:
     """By how many standard deviations hits exceed chance: the signed root of the likelihood-ratio statistic."""
-    share = np.clip(hits / np.maximum(trials, 1), 1e-12, 1 - 1e-12)
-    gain = hits * np.log(share / chance) + (trials - hits) * np.log((1 - share) / (1 - chance))
-    return np.sign(share - chance) * np.sqrt(2 * np.abs(gain))
+    share = F.least(F.greatest(hits / F.greatest(trials, F.lit(1)), F.lit(1e-12)), F.lit(1 - 1e-12))
+    gain = hits * F.log(share / chance) + (trials - hits) * F.log((1 - share) / (1 - chance))
+    return F.signum(share - chance) * F.sqrt(2 * F.abs(gain))
 
 
 def _screen(
     texts: DataFrame, toxic: DataFrame, confirmed_share: float, prior: float, max_features: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """The cues of the features that lean most clearly to the `toxic` texts, and which of their features those are."""
-    partial = toxic.mapInArrow(_count_all_cues, "cue bigint, occurs bigint, recurs bigint")
-    counts = partial.groupBy("cue").sum("occurs", "recurs").toDF(*partial.columns)
-    common = counts.where(F.col("occurs") >= _MIN_EXAMPLES).orderBy(F.desc("occurs"), "cue")
-    cues, *in_toxic = (own.to_numpy() for own in common.limit(_CANDIDATES_PER_FEATURE * max_features).toArrow().columns)
-    if not len(cues) or confirmed_share >= 1:
-        return cues[:0], np.zeros(0, bool)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        index, totals = pd.Index(cues), np.zeros(2 * len(cues), np.int64)
-        for chunk in arrays.chunks(batches):
-            np.add.at(totals, _present(chunk["text"], index)[0], 1)
-        return totals
-
-    hits = np.column_stack(in_toxic).ravel()
-    in_all = sum_over_partitions(texts, count, len(hits), np.int32)
-    surprise = _surprise(hits, in_all, confirmed_share)
+    if not 0 < confirmed_share < 1:
+        return np.zeros(0, np.int64), np.zeros(0, bool)
+    candidates = stored(_cue_counts(toxic).where(F.col("occurs") >= _MIN_EXAMPLES), "toxic-cues")
+    in_corpus = _cue_counts(texts, _sieve(candidates)).select("cue", F.array("occurs", "recurs").alias("in_all"))
+    features = candidates.join(in_corpus, "cue").select(
+        "cue", "occurs", "in_all", F.posexplode(F.array("occurs", "recurs")).alias("level", "hits")
+    )
+    hits, in_all = F.col("hits"), F.col("in_all")[F.col("level")]
     min_lift = _MIN_ODDS_RATIO / (1 - prior + _MIN_ODDS_RATIO * prior)
-    telling = (surprise >= _MIN_SURPRISE) & (hits >= np.maximum(_MIN_EXAMPLES, min_lift * confirmed_share * in_all))
-    telling[np.argsort(-surprise * telling, kind="stable")[max_features:]] = False
-    by_cue = telling.reshape(-1, 2)
-    return cues[by_cue.any(axis=1)], by_cue[by_cue.any(axis=1)].ravel()
+    telling = features.withColumn("surprise", _surprise(hits, in_all, confirmed_share)).where(
+        (F.col("surprise") >= _MIN_SURPRISE) & (hits >= _MIN_EXAMPLES) & (hits >= min_lift * confirmed_share * in_all)
+    )
+    best = telling.orderBy(F.desc("surprise"), F.desc("occurs"), "cue", "level").limit(max_features)
+    chosen = stored(best, "telling-cues").toArrow().sort_by([("occurs", "descending"), ("cue", "ascending")])
+    positions, cues = pd.factorize(chosen["cue"].to_numpy())
+    is_telling = np.zeros(2 * len(cues), bool)
+    is_telling[2 * positions + chosen["level"].to_numpy()] = True
+    return cues, is_telling
 
 
 def _described(texts: DataFrame, cues: np.ndarray, telling: np.ndarray) -> DataFrame:

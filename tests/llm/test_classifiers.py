@@ -114,6 +114,15 @@ def test_toxicity_is_learned_in_shards_from_a_few_confirmed_examples(spark):
     assert scores(spark, model, [*ODD_TEXTS, *(prose(-seed, 40 * seed**2) for seed in range(30))]).max() < 0.3
 
 
+def test_a_rare_insult_is_learned_however_many_everyday_words_are_more_frequent(spark):
+    everyday = " ".join(f"word{number}" for number in range(300))
+    texts = [f"{everyday} zorp" if doc_id % 10 == 0 else everyday for doc_id in range(400)]
+    confirmed = labels(spark, [(doc_id, 1) for doc_id in [1, *range(0, 400, 20)]])
+    model = toxicity.fit_toxicity(documents(spark, texts), confirmed, prior=0.1, max_features=4)
+    toxic, harmless = scores(spark, model, texts[:2])
+    assert toxic > 0.7 and harmless < 0.3
+
+
 @pytest.mark.parametrize(
     ("query", "label", "fold", "folds", "min_recall"),
     [(queries.quality_scores, "quality", 2, 4, 0.98), (queries.toxicity_scores, "toxic", 1, 3, 0.9)],

@@ -58,10 +58,18 @@ def secret_spans(spark: SparkSession, corpus_dir: str) -> DataFrame:
     )
 
 
+def _checksummed_pieces(docs: DataFrame) -> DataFrame:
+    return tokens.token_pieces(docs, SEQUENCE_TOKENS, END_OF_DOCUMENT).withColumn("ids_crc32", F.crc32("ids"))
+
+
+def packed_tokens(docs: DataFrame) -> DataFrame:
+    """Each piece of the given documents with its token `ids`, their checksum and its place in a training sequence."""
+    return packing.pack(_checksummed_pieces(docs), SEQUENCE_TOKENS)
+
+
 def packing_layout(docs: DataFrame) -> DataFrame:
     """Where each piece of the given documents goes in the training sequences, with a checksum of its ids."""
-    pieces = tokens.token_pieces(docs, SEQUENCE_TOKENS, END_OF_DOCUMENT)
-    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return packing.pack(_checksummed_pieces(docs).drop("ids"), SEQUENCE_TOKENS)
 
 
 def packed_pieces(spark: SparkSession, corpus_dir: str) -> DataFrame:

@@ -38,8 +38,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize each row, repeats included, and give each of its pieces a place in a sequence."""
-    return queries.packing_layout(docs)
+    """Tokenize each row, repeats included, and give each of its pieces, with its token ids, a place in a sequence."""
+    return queries.packed_tokens(docs)
 
 
 STAGES = [

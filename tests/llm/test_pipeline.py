@@ -3,6 +3,7 @@
 from collections import Counter
 
 import corpus_pipeline
+from alertlake.llm import packing, queries, tokens
 from alertlake.llm.corpus import read_documents
 from alertlake.session import stored
 from tests.llm.support import ODD_TEXTS, documents, prose, supplied
@@ -26,6 +27,16 @@ def test_stages_on_the_supplied_corpus(spark, data_dir):
     assert Counter(row.doc_id for row in packed if row.piece == 0) == copies
 
 
+def test_the_last_stage_keeps_every_token_id_at_its_place(spark, tmp_path):
+    docs = documents(spark, [*ODD_TEXTS, *(prose(seed, 150 * seed) for seed in range(8))])
+    packed = stored(corpus_pipeline.pack_sequences(spark, docs, str(tmp_path)), "packing")
+    pieces = tokens.token_pieces(docs, queries.SEQUENCE_TOKENS, queries.END_OF_DOCUMENT)
+    assert sorted(packed.select(pieces.columns).collect()) == sorted(pieces.collect())
+    sequences = {row.sequence_id: row.ids for row in packing.sequences(packed).collect()}
+    for row in packed.collect():
+        assert sequences[row.sequence_id].startswith(row.ids, row.offset * len(row.ids) // row.length)
+
+
 def run_without_labels(spark, docs, folder):
     docs.write.parquet(str(folder / "documents.parquet"))
     spark.createDataFrame([], "doc_id bigint, quality int").write.parquet(str(folder / "labels.parquet"))

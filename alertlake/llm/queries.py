@@ -1,7 +1,8 @@
 """The corpus operators with their production settings. Each query takes (spark, corpus_dir).
 
-The folder holds documents.parquet (doc_id, text, source) and, for the classifiers, labels.parquet
-(doc_id, quality, toxic). Queries report on every document, with digests in place of bulky outputs.
+The folder holds documents.parquet (doc_id, text, source), labels.parquet (doc_id, quality, toxic) for the
+classifiers, and embeddings.parquet (vec_id, embedding, label) for mining. Queries report on every document,
+with digests in place of bulky outputs.
 """
 
 from __future__ import annotations
@@ -14,15 +15,18 @@ from pyspark.sql import functions as F
 from alertlake.llm import (
     exact_dedup,
     language_model,
+    line_dedup,
     mixing,
     near_dedup,
     packing,
     quality,
     secret_scan,
+    token_alignment,
     tokens,
     toxicity,
 )
 from alertlake.llm.corpus import in_fold, read_documents, read_labels
+from alertlake.llm.hard_negatives import mine_hard_negatives
 from alertlake.llm.repeated_passages import remove_repeated_passages
 
 SEQUENCE_TOKENS = 1024
@@ -35,8 +39,11 @@ QUALITY_TEST_FOLD = (2, 4)
 LANGUAGE_TEST_FOLD = (2, 7)
 TOXICITY_TEST_FOLD = (1, 3)
 
-# What `exact_duplicates` returns, in DuckDB's dialect.
-EXACT_DUPLICATES_SQL = resources.files(__package__).joinpath("sql", "exact_duplicates.sql").read_text(encoding="utf-8")
+# What the queries of these names return, in DuckDB's dialect.
+EXACT_DUPLICATES_SQL, REPEATED_LINES_SQL, HARD_NEGATIVES_SQL = (
+    resources.files(__package__).joinpath("sql", f"{name}.sql").read_text(encoding="utf-8")
+    for name in ("exact_duplicates", "repeated_lines", "hard_negatives")
+)
 
 
 def _listed(spans: Column) -> Column:
@@ -136,3 +143,29 @@ def repeated_passages(spark: SparkSession, corpus_dir: str) -> DataFrame:
         F.size("removed").cast("bigint").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def aligned_tokens(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """How a byte-level and a SentencePiece tokenizer line up on each document, by the tokens that end together."""
+    aligned = token_alignment.align_tokens(read_documents(spark, corpus_dir), "same_end", ["groups", "id_pairs"])
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    supported = token_alignment.with_link_support(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    return supported.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def repeated_lines(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """What each document loses when long lines of three or more documents stay only in the last of them."""
+    return line_dedup.remove_repeated_lines(read_documents(spark, corpus_dir), keep="last").select(
+        "doc_id",
+        "n_lines",
+        F.size("dropped").cast("bigint").alias("n_dropped"),
+        F.sha2("text", 256).alias("kept_sha256"),
+    )
+
+
+def hard_negatives(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Hard negatives for every hundredth embedding, under noisy labels: every seventh row has the next of ten."""
+    label = F.col("label").cast("bigint")
+    noisy = F.when(F.col("vec_id") % 7 == 0, (label + 1) % 10).otherwise(label)
+    embeddings = spark.read.parquet(f"{corpus_dir}/embeddings.parquet").withColumn("label", noisy)
+    return mine_hard_negatives(embeddings, F.col("vec_id") % 100 == 0)

@@ -8,13 +8,15 @@ import logging
 import pkgutil
 import socket
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import datetime, timezone
+from functools import partial
 from pathlib import Path
 
 from alertlake.plans import maintenance
 from alertlake.plans.context import Run
 from alertlake.plans.replay import replay_since
-from alertlake.plans.run import catch_up, run_once
+from alertlake.plans.run import catch_up, resend_once, run_once
 from alertlake.session import build_session
 from alertlake.settings import Settings
 from alertlake.sinks.senders import FolderSender, TcpSender
@@ -28,15 +30,18 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("settings", type=Path, help="JSON or YAML file with the fields of alertlake.Settings")
     parser.add_argument("--inbox-root", default="", help="folder or URI below which the inputs' paths lie")
     parser.add_argument("--disposer", type=pkgutil.resolve_name, metavar="MODULE:NAME", help="drains the inbox")
+    parser.add_argument("--discard", type=pkgutil.resolve_name, metavar="MODULE:NAME", help="frees the store's space")
     target = parser.add_mutually_exclusive_group()
     target.add_argument("--receiver", dest="sender", type=TcpSender.to_address, metavar="HOST:PORT", help="send by TCP")
     target.add_argument("--outbox", dest="sender", type=FolderSender, metavar="FOLDER", help="write lines to a folder")
 
     jobs = parser.add_subparsers(dest="job", required=True)
     jobs.add_parser("run", help="take in, send, resend and close once")
+    jobs.add_parser("resend", help="only try the unsent events again")
     jobs.add_parser("catch-up", help="run under the deadline until the backlog is gone")
     jobs.add_parser("poll", help="run again and again").add_argument("--seconds", type=float, default=POLL_SECONDS)
     jobs.add_parser("replay", help="send archived events again").add_argument("start", help="as 2025-01-20 08:00:00")
+    jobs.add_parser("load", help="continue from exported tables").add_argument("folder", help="where they lie")
     jobs.add_parser("compact", help="rewrite archive and ledger with all updates folded in")
     jobs.add_parser("retag", help="apply the station codes to the archive")
     jobs.add_parser("rehash", help="bring all content hashes to the configured length")
@@ -57,29 +62,37 @@ def _read_settings(path: Path) -> Settings:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job. A run prints its heartbeat as JSON."""
+    """Run one job, and then sweep the store if there is a --discard. A run prints its heartbeat as JSON."""
     parser = _parser()
     options = parser.parse_args(arguments)
-    if options.job in ("run", "catch-up", "poll", "replay") and options.sender is None:
+    if options.job in ("run", "resend", "catch-up", "poll", "replay") and options.sender is None:
         parser.error(f"{options.job} needs --receiver or --outbox")
     logging.basicConfig()
     settings = _read_settings(options.settings)
     settings.require("archive")
     spark = build_session()
+    if isinstance(settings.station_codes, str):
+        settings = replace(settings, station_codes=spark.read.parquet(settings.station_codes))
     store, inbox = Store(spark, settings.archive), FolderInbox(spark, options.inbox_root, disposer=options.disposer)
 
     match options.job:
         case "run":
             print(run_once(spark, settings, options.sender, inbox).selectExpr("to_json(struct(*))").first()[0])
+        case "resend":
+            print(resend_once(spark, settings, options.sender).selectExpr("to_json(struct(*))").first()[0])
         case "catch-up":
             catch_up(spark, settings, options.sender, inbox)
         case "poll":
-            keep_running(lambda: poll_folders(inbox, settings, options.sender, options.seconds), options.seconds)
+            start = partial(poll_folders, inbox, settings, options.sender, options.seconds, options.discard)
+            keep_running(start, options.seconds)
         case "replay":
             replay_since(spark, settings, options.sender, options.start)
+        case "load":
+            maintenance.load_exports(store, options.folder)
         case "compact":
             maintenance.compact_archive(store)
             maintenance.compact_ledger(store)
+            maintenance.merge_small_writes(store, maintenance.LOG_TABLES)
         case "retag":
             maintenance.retag_archive(store, settings.station_codes)
         case "rehash":
@@ -90,3 +103,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
             settings.require("inputs")
             sightings = inbox.scan(settings.inputs).sightings
             maintenance.expire_months(store, sightings, datetime.now(timezone.utc), options.months)
+    if options.discard:
+        store.sweep(options.discard)

@@ -116,6 +116,20 @@ def json_reader() -> Callable[[str], Any]:
     return lambda text: decoder.decode(_without_lone_surrogates(text))
 
 
+def array_items(text: str) -> Iterator[Any]:
+    """The elements of a text that is one JSON array, one at a time. Raises ValueError where it turns out not to be."""
+    decoder, text = _Decoder(), _without_lone_surrogates(text)
+    index = _skip("[", text, 0)
+    has_more = not text.startswith("]", index)
+    while has_more:
+        value, index = decoder.raw_decode(text, index)
+        yield value
+        if has_more := text.startswith(",", _SPACE.match(text, index).end()):
+            index = _skip(",", text, index)
+    if (index := _skip("]", text, index)) < len(text):
+        raise json.JSONDecodeError("Extra data", text, index)
+
+
 def object_reader() -> Callable[[str], dict]:
     """A function that gives the members of a JSON object, and none for any other text."""
     read = json_reader()

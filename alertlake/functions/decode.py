@@ -1,25 +1,46 @@
-"""From the bytes of an alert file to its events.
+"""From the bytes of alert files to their events.
 
-The functions are marked nondeterministic only to keep Spark from calling them twice per row.
+Events leave in batches of bounded size, and a large array is read one element at a time. So a task holds a file's
+text, but never all its events, and no row has more than one.
 """
 
 from __future__ import annotations
 
+import re
+from collections.abc import Callable, Iterable, Iterator
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
+from pyspark.sql.types import StructType
 
-from alertlake.functions.canonical import canonical_json, json_reader, leading_containers, utf8_text
+from alertlake.functions.canonical import array_items, canonical_json, json_reader, leading_containers, utf8_text
 from alertlake.functions.fields import LABELLING_KEYS, excerpt
 from alertlake.functions.flatten import pack_leaves
 
 DECODE_ERROR_PREFIX = "decode/build error: "
 
+# A longer array is read twice, first to check it and then for its events, instead of being held as objects.
+LARGE_ARRAY_CHARS = 1 << 20
+BATCH_EVENTS = 10_000
+BATCH_CHARS = 8 << 20
+
+_ARRAY_START = re.compile(r"[ \t\r\n]*\[")
 _VERDICT = pa.struct({"json_shape": pa.string(), "event_count": pa.int64(), "decode_error": pa.string()})
-_EVENT = pa.struct(dict.fromkeys(["event_json", "excerpt", "flat_json", "decode_error"], pa.string()))
+_TEXTS = dict.fromkeys(["event_json", "excerpt", "flat_json", "decode_error"], pa.string())
+_EVENT = pa.schema({"event_index": pa.int32(), **_TEXTS, "raw_bytes": pa.binary()})
+
+
+def _read_file(read: Callable[[str], Any], raw: bytes | None) -> tuple[str, int, Iterable[Any]]:
+    """A file's shape, its number of events and their values. Raises ValueError unless it is exactly one JSON value."""
+    text = utf8_text(raw or b"")
+    if len(text) > LARGE_ARRAY_CHARS and _ARRAY_START.match(text):
+        return "array", sum(1 for _ in array_items(text)), array_items(text)
+    if isinstance(value := read(text), list):
+        return "array", len(value), value
+    return "object" if isinstance(value, dict) else "scalar", 1, [value]
 
 
 def check_json(raw_bytes: Column | str) -> Column:
@@ -29,66 +50,88 @@ def check_json(raw_bytes: Column | str) -> Column:
     def check_files(contents: pa.Array) -> pa.Array:
         read = json_reader()
 
-        def verdict(raw: bytes) -> tuple[str, int, str | None]:
+        def verdict(raw: bytes | None) -> tuple[str, int, str | None]:
             try:
-                value = read(utf8_text(raw))
+                return *_read_file(read, raw)[:2], None
             except ValueError as error:
                 return "invalid", 0, f"{DECODE_ERROR_PREFIX}{error}"
-            if isinstance(value, list):
-                return "array", len(value), None
-            return "object" if isinstance(value, dict) else "scalar", 1, None
 
-        return pa.array([verdict(raw or b"") for raw in contents.to_pylist()], _VERDICT)
+        return pa.array(list(map(verdict, contents.to_pylist())), _VERDICT)
 
+    # This only keeps Spark from calling it twice per row.
     return check_files.asNondeterministic()(raw_bytes)
 
 
-def _dead_letter(error: Exception) -> tuple:
-    return "{}", "{}", "{}", f"{DECODE_ERROR_PREFIX}{error}"
+def _dead_letter(error: Exception, raw: bytes | None = None) -> tuple:
+    return "{}", "{}", "{}", f"{DECODE_ERROR_PREFIX}{error}", raw
 
 
 def _event(value: Any, with_flat: bool) -> tuple:
     try:
-        return canonical_json(value), excerpt(value, LABELLING_KEYS), pack_leaves(value) if with_flat else None, None
+        flat = pack_leaves(value) if with_flat else None
+        return canonical_json(value), excerpt(value, LABELLING_KEYS), flat, None, None
     except ValueError as error:
         return _dead_letter(error)
 
 
-def _events(value: Any, with_flat: bool) -> list[tuple]:
-    return [_event(item, with_flat) for item in (value if isinstance(value, list) else [value])]
+def _bounded_parts(contents: pa.Array, events_of: Callable[[Any], Iterable[tuple]]) -> Iterator[list[tuple]]:
+    """The events of all contents, each after the number of its row and its index there."""
+    part, size = [], 0
+    for row, content in enumerate(contents):
+        for index, event in enumerate(events_of(content.as_py())):
+            part.append((row, index, *event))
+            size += len(event[0]) + len(event[2] or "")
+            if len(part) == BATCH_EVENTS or size >= BATCH_CHARS:
+                yield part
+                part, size = [], 0
+    if part:
+        yield part
+
 
+def _per_event(rows: DataFrame, column: str, new_splitter: Callable[[], Callable[[Any], Iterable[tuple]]]) -> DataFrame:
+    """A table function: replace `column` by the columns of the events that a splitter finds in it."""
 
-def split_events(raw_bytes: Column | str, with_flat: bool = False) -> Column:
-    """An array of (event_json, excerpt, flat_json, decode_error): a top-level array's elements, else the value.
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        events_of = new_splitter()
+        for batch in batches:
+            others = batch.drop_columns(column)
+            for part in _bounded_parts(batch[column], events_of):
+                places, *values = zip(*part)
+                columns = [*others.take(pa.array(places)).columns, *map(pa.array, values, _EVENT.types)]
+                yield pa.record_batch(columns, names=others.column_names + _EVENT.names)
 
-    The excerpt holds the fields that label the event. An invalid file gives a single dead letter,
-    which has `{}` as its JSON and a decode_error. An element that cannot be written gives one in
-    its own place, and the file's other events stay.
+    return rows.mapInArrow(split, StructType([*rows.drop(column).schema, *from_arrow_schema(_EVENT)]))
+
+
+def split_events(files: DataFrame, with_flat: bool = False) -> DataFrame:
+    """One row per event of each file's raw_bytes: a top-level array's elements, else the value.
+
+    It has the file's columns, event_index, event_json, flat_json, decode_error and an `excerpt` of the fields that
+    label the event. An invalid file gives a single *dead letter*, which has `{}` as its JSON and a decode_error.
+    Only that keeps raw_bytes, since copying a file to each of its events would grow with the square of its size.
+    An element that cannot be written gives a dead letter in its own place, and the file's other events stay.
     """
 
-    @F.arrow_udf(from_arrow_type(pa.list_(_EVENT)))
-    def decode_files(contents: pa.Array) -> pa.Array:
+    def new_splitter() -> Callable[[bytes | None], Iterable[tuple]]:
         read = json_reader()
 
-        def events(raw: bytes) -> list[tuple]:
+        def events_of(raw: bytes | None) -> Iterable[tuple]:
             try:
-                return _events(read(utf8_text(raw)), with_flat)
+                *_, values = _read_file(read, raw)
             except ValueError as error:
-                return [_dead_letter(error)]
+                return [_dead_letter(error, raw)]
+            return (_event(value, with_flat) for value in values)
 
-        return pa.array([events(raw or b"") for raw in contents.to_pylist()], pa.list_(_EVENT))
+        return events_of
 
-    return decode_files.asNondeterministic()(raw_bytes)
+    return _per_event(files, "raw_bytes", new_splitter)
 
 
-def intact_events(damaged_text: Column | str) -> Column:
+def intact_events(rows: DataFrame, damaged_text: str) -> DataFrame:
     """Like `split_events`, for the complete objects and arrays with which a text begins. Nothing is repaired."""
 
-    @F.arrow_udf(from_arrow_type(pa.list_(_EVENT)))
-    def salvage_texts(texts: pa.Array) -> pa.Array:
-        def events(text: str) -> list[tuple]:
-            return [event for value in leading_containers(text) for event in _events(value, with_flat=True)]
-
-        return pa.array([events(text or "") for text in texts.to_pylist()], pa.list_(_EVENT))
+    def events_of(text: str | None) -> Iterator[tuple]:
+        for value in leading_containers(text or ""):
+            yield from (_event(item, with_flat=True) for item in (value if isinstance(value, list) else [value]))
 
-    return salvage_texts.asNondeterministic()(damaged_text)
+    return _per_event(rows, damaged_text, lambda: events_of)

@@ -27,6 +27,11 @@ def filename(path: Column | str) -> Column:
     return F.substring_index(path, "/", -1)
 
 
+def folder_of(path: Column | str) -> Column:
+    """The text before the last slash, with repeated slashes read as one."""
+    return F.regexp_replace(F.regexp_replace(path, "/+", "/"), r"/?[^/]*\z", "")
+
+
 def source_type(path: Column | str) -> Column:
     """The lower-cased extension without its dot; '' if there is none."""
     return F.lower(F.regexp_extract(path, r"\.([^./]*)\z", 1))

@@ -107,3 +107,8 @@ def syslog_line(sent_at: Column, host: Column, application: Column, block: Colum
     """A complete line without its line end. Process id and message id are left out."""
     header = [F.lit(PRIORITY_AND_VERSION), rfc3339(sent_at), header_field(host), header_field(application)]
     return F.concat_ws(" ", *header, F.lit("- -"), block, message)
+
+
+def restamped(line: Column | str, sent_at: Column | str) -> Column:
+    """A line from `syslog_line` with another time in its header."""
+    return F.concat_ws(" ", F.lit(PRIORITY_AND_VERSION), rfc3339(sent_at), F.split(line, " ", 3)[2])

@@ -70,14 +70,18 @@ def content_hash(normalized: Column, digits: int = HASH_DIGITS) -> Column:
     return F.substring(digest, 1, digits) if digits > 0 else digest
 
 
+def ranked_codes(codes: Iterable[str | None]) -> list[str]:
+    """The codes trimmed and in upper case, without blank and repeated ones."""
+    return list(dict.fromkeys(strip(code).upper() for code in codes if strip(code)))
+
+
 def station_tag(text: Column, codes: Iterable[str | None]) -> Column:
     """The first of `codes` that the text contains, whatever the case; 'none' without a match.
 
     One pass over the text finds the best code starting at each position, instead of one pass
     for each code.
     """
-    ranked = list(dict.fromkeys(strip(code).upper() for code in codes if strip(code)))
-    if not ranked:
+    if not (ranked := ranked_codes(codes)):
         return F.lit(NO_STATION)
     initials = "".join(sorted({re.escape(code[0]) for code in ranked}))
     overlapping_codes = f"(?=[{initials}])(?=({'|'.join(map(re.escape, ranked))}))"

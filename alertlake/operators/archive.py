@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from alertlake.functions.paths import STORE_PREFIX, monthly_store_name, store_month
-from alertlake.functions.text import HASH_DIGITS, content_hash, normalize, station_tag
-from alertlake.operators.events import alerts, with_key_text
+from alertlake.functions.text import HASH_DIGITS, content_hash, normalize
+from alertlake.operators.events import is_dead_letter, with_key_text
 from alertlake.operators.intake import EVENT_KEY
+from alertlake.operators.tagging import Codes, with_station_tag
 
 
 def month_of(time: datetime) -> str:
@@ -33,6 +33,12 @@ def archived_since(events: DataFrame, start: datetime, until: datetime, prefix:
     return events.where(_in_replayed_store(start, until, prefix) & (F.col("archived_at") >= start))
 
 
+def archived_between(events: DataFrame, start: datetime, end: datetime) -> DataFrame:
+    """The stored events archived from `start` until before `end`. Only the row groups of that span are read."""
+    in_months = events.where(F.col("archive_month").between(month_of(start), month_of(end)))
+    return in_months.where((F.col("archived_at") >= start) & (F.col("archived_at") < end))
+
+
 def store_plan(events: DataFrame, start: datetime, until: datetime, prefix: str = STORE_PREFIX) -> DataFrame:
     """Per store: whether and in which order `archived_since` reads it, and how many events it holds."""
     stores = events.groupBy("store_name").agg(
@@ -66,16 +72,23 @@ def without_copies(archive: DataFrame) -> DataFrame:
     return kept.select(*archive.columns)
 
 
-def retagged(events: DataFrame, station_codes: Sequence[str | None]) -> DataFrame:
-    """The events to which these codes give another cccc, with the new one. Dead letters have none."""
-    new_tag = station_tag(F.col("key_text"), station_codes)
-    # A filter on the new tag would be pushed down, and would parse and search each event once more.
-    if_changed = F.filter(F.array(new_tag), lambda tag: ~tag.eqNullSafe(F.col("cccc")))
-    return with_key_text(alerts(events)).withColumn("cccc", F.explode(if_changed)).drop("key_text")
+def with_new_tag(events: DataFrame, station_codes: Codes) -> DataFrame:
+    """Add the cccc that these codes give as `new_value`. Dead letters keep theirs."""
+    tagged = with_station_tag(with_key_text(events), "key_text", station_codes, "new_value").drop("key_text")
+    return tagged.withColumn("new_value", F.when(is_dead_letter(), F.col("cccc")).otherwise(F.col("new_value")))
 
 
-def rehashed(events: DataFrame, digits: int = HASH_DIGITS) -> DataFrame:
-    """The events whose content_hash has another length, with the hash computed again from their text."""
-    stale = alerts(events).where(F.length("content_hash") != F.length(content_hash(F.lit(""), digits)))
+def with_new_hash(events: DataFrame, digits: int = HASH_DIGITS) -> DataFrame:
+    """Add a content_hash of this length as `new_value`. Only one of another length is computed again from the text."""
+    is_stale = ~is_dead_letter() & (F.length("content_hash") != F.length(content_hash(F.lit(""), digits)))
     new_hash = content_hash(normalize(F.col("key_text")), digits)
-    return with_key_text(stale).withColumn("content_hash", new_hash).drop("key_text")
+    renewed = with_key_text(events.where(is_stale)).withColumn("new_value", new_hash).drop("key_text")
+    return renewed.union(events.where(~is_stale).withColumn("new_value", F.col("content_hash")))
+
+
+def changes(events: DataFrame, column: str) -> DataFrame:
+    """The event_id, archive_month, old_value and new_value of the events whose `new_value` differs from the column."""
+    # A filter on the new value would be pushed down, and would compute it once more.
+    if_changed = F.filter(F.array("new_value"), lambda value: ~value.eqNullSafe(F.col(column)))
+    values = F.col(column).alias("old_value"), F.explode(if_changed).alias("new_value")
+    return events.select("event_id", "archive_month", *values)

@@ -2,61 +2,76 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+import logging
+from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from alertlake.sinks.senders import Message, Sender, try_send
+from alertlake.functions.syslog import restamped
+from alertlake.session import materialize
+from alertlake.sinks import outbox
+from alertlake.sinks.senders import Message, Sender, Timing, try_send, without_outbox
 
-# When lines carry the time of sending, so many share one reading of the clock.
-_LINES_PER_STAMP = 1000
+log = logging.getLogger(__name__)
 
-_OUTCOME = pa.struct({"refusal": pa.string(), "tried_at": pa.timestamp("us", "UTC")})
+_TRY = pa.struct({"refusal": pa.string(), "tried_at": pa.timestamp("us", "UTC")})
+_OPTIONAL_PARTS = {"position": "string", "event_id": "bigint"}
 
 
-def _send_now(sender: Sender, messages: list[Message]) -> list[tuple[str | None, datetime]]:
-    now = datetime.now(timezone.utc)
-    stamp = f"{now:%Y-%m-%dT%H:%M:%S.%f}".rstrip("0").rstrip(".")
+def accepted() -> Column:
+    """Whether a row from `send` got through."""
+    return F.col("tried_at").isNotNull() & F.col("refusal").isNull()
 
-    def stamped(message: Message) -> Message:
-        priority, _, rest = message.line.split(" ", 2)
-        return message._replace(line=f"{priority} {stamp}Z {rest}")
 
-    return [(refusal, now) for refusal in try_send(sender, list(map(stamped, messages)))]
+def _tried(lines: DataFrame, sender: Sender, timing: Timing) -> DataFrame:
+    @F.arrow_udf(from_arrow_type(_TRY))
+    def send_lines(texts: pa.Array, event_sizes: pa.Array, positions: pa.Array, event_ids: pa.Array) -> pa.Array:
+        messages = map(Message, *(column.to_pylist() for column in (texts, event_sizes, positions, event_ids)))
+        return pa.array(try_send(sender, list(messages), timing), _TRY)
 
+    optional = (name if name in lines.columns else F.lit(None).cast(kind) for name, kind in _OPTIONAL_PARTS.items())
+    made = send_lines.asNondeterministic()("syslog_line", "event_bytes", *optional)
+    return lines.withColumn("made", made).withColumns({name: F.col("made")[name] for name in _TRY.names})
 
-def send(lines: DataFrame, sender: Sender, at: datetime | None, position: Column | None = None) -> DataFrame:
-    """Hand each row's syslog_line to the sender, adding tried_at and `refusal`: the reason, or null if accepted.
-
-    Unless the time is fixed by `at`, the sender gets each line with the time of sending in its header.
-    Every evaluation of the result sends. Write it once, and read the outcomes from what was written.
-    """
-
-    @F.arrow_udf(from_arrow_type(_OUTCOME))
-    def send_lines(texts: pa.Array, event_sizes: pa.Array, positions: pa.Array) -> pa.Array:
-        messages = list(map(Message, texts.to_pylist(), event_sizes.to_pylist(), positions.to_pylist()))
-        if at:
-            return pa.array([(refusal, None) for refusal in try_send(sender, messages)], _OUTCOME)
-        groups = (messages[start : start + _LINES_PER_STAMP] for start in range(0, len(messages), _LINES_PER_STAMP))
-        return pa.array([outcome for group in groups for outcome in _send_now(sender, group)], _OUTCOME)
-
-    outcome = send_lines.asNondeterministic()("syslog_line", "event_bytes", F.lit(position).cast("string"))
-    columns = {"refusal": F.col("outcome.refusal"), "tried_at": F.lit(at) if at else F.col("outcome.tried_at")}
-    return lines.withColumn("outcome", outcome).withColumns(columns).drop("outcome")
 
+def send(lines: DataFrame, sender: Sender, timing: Timing, kept: Sequence[str]) -> DataFrame:
+    """Send each row's syslog_line now, and give its `kept` columns with the outcome. Reading those sends nothing.
 
-def with_outcome(sent: DataFrame) -> DataFrame:
-    """Set sent_syslog, send_error and sent_at from the result of `send`. A refusal keeps the old sent_at."""
-    accepted = F.col("refusal").isNull()
-    return sent.withColumns(
-        {
-            "sent_syslog": accepted,
-            "send_error": F.coalesce("refusal", F.lit("")),
-            "sent_at": F.when(accepted, F.col("tried_at")).otherwise(F.col("sent_at")),
-        }
+    The outcome is tried_at, which is null if time ran out first, and `refusal`: the reason, if there was one.
+    """
+    sender, folder = without_outbox(sender)
+    tried = _tried(lines, sender, timing)
+    if folder is None:
+        return materialize(tried.select(*kept, *_TRY.names))
+    ordering = ["position"] if "position" in lines.columns else []
+    line = F.when(accepted(), F.col("syslog_line") if timing.at else restamped("syslog_line", "tried_at"))
+    tried = materialize(tried.select(*kept, *_TRY.names, *ordering, line.alias("syslog_line")))
+    try:
+        outbox.write_lines(tried.where(accepted()), folder)
+    except Exception:
+        log.exception("the outbox %s took no lines", folder)
+        tried = tried.withColumn("refusal", F.when(accepted(), f"cannot write to {folder}").otherwise(F.col("refusal")))
+    return tried.select(*kept, *_TRY.names)
+
+
+def with_first_outcome(tried: DataFrame) -> DataFrame:
+    """Set sent_syslog, send_error and sent_at of new events from the result of `send`."""
+    error, sent_at = F.coalesce("refusal", F.lit("")), F.when(accepted(), F.col("tried_at"))
+    return tried.withColumns({"sent_syslog": accepted(), "send_error": error, "sent_at": sent_at})
+
+
+def as_attempts(tried: DataFrame, run_id: int, kind: str) -> DataFrame:
+    """The log rows for the result of `send`. An untried event has none."""
+    return tried.where("tried_at is not null").select(
+        "event_id",
+        F.lit(run_id).alias("run_id"),
+        F.col("tried_at").alias("attempted_at"),
+        F.lit(kind).alias("attempt_kind"),
+        accepted().alias("succeeded"),
+        F.col("refusal").alias("send_error"),
     )
 
 
@@ -106,7 +121,7 @@ def with_delivery_time(events: DataFrame, attempts: DataFrame) -> DataFrame:
 
 
 def after_resends(events: DataFrame, attempts: DataFrame) -> DataFrame:
-    """The events that have logged resends, in the state that applying those in order leaves.
+    """The events in the state that applying their logged resends in order leaves.
 
     Only the last try and the last success matter, so the log is aggregated rather than replayed.
     """
@@ -116,11 +131,12 @@ def after_resends(events: DataFrame, attempts: DataFrame) -> DataFrame:
         .groupBy("event_id")
         .agg(_last_try().alias("last"), F.max(success_time()).alias("resent_at"))
     )
-    merged = events.join(resends, "event_id").withColumns(
+    merged = events.join(resends, "event_id", "left").withColumns(
         {
             "sent_syslog": F.col("sent_syslog") | F.col("resent_at").isNotNull(),
-            "send_error": F.col("last.error"),
+            "send_error": F.coalesce("last.error", "send_error"),
             "sent_at": F.coalesce("resent_at", "sent_at"),
+            "tried_at": F.coalesce("last.attempted_at", "tried_at"),
         }
     )
     return merged.select(*events.columns)

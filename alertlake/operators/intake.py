@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from alertlake.functions import fields
 from alertlake.functions.decode import check_json, split_events
 from alertlake.functions.paths import source_type
-from alertlake.functions.text import HASH_DIGITS, content_hash, normalize, station_tag
+from alertlake.functions.text import HASH_DIGITS, content_hash, normalize
 from alertlake.operators.skew import join_summary
+from alertlake.operators.tagging import Codes, with_station_tag
 
 FILE_KEY = ["source_path", "file_sha256"]
 EVENT_KEY = [*FILE_KEY, "event_index"]
@@ -66,41 +65,26 @@ def validate(files: DataFrame) -> DataFrame:
     return files.withColumn("verdict", check_json("raw_bytes")).select(*files.columns, "verdict.*")
 
 
-def decode(files: DataFrame, with_flat: bool = False) -> DataFrame:
-    """One row per event, with its file's columns, event_index, event_json, excerpt, flat_json and decode_error.
-
-    Dead letters have a decode_error. Only one that stands for a whole file keeps raw_bytes, since
-    copying a file to each of its events would grow with the square of its size.
-    """
-    undecodable = (F.size("events") == 1) & F.get("events", 0)["decode_error"].isNotNull()
-    return (
-        files.withColumn("events", split_events("raw_bytes", with_flat))
-        .withColumn("raw_bytes", F.when(undecodable, F.col("raw_bytes")))
-        .select(*files.columns, F.posexplode("events").alias("event_index", "event"))
-        .select(*files.columns, "event_index", "event.*")
-    )
-
-
 def dead_letters(validated_files: DataFrame) -> DataFrame:
-    """The rows that `decode` gives for the invalid files among those from `validate`, without parsing them again."""
+    """What `split_events` gives for the invalid files among those from `validate`, without parsing them again."""
     nothing = dict.fromkeys(["event_json", "excerpt", "flat_json"], F.lit("{}"))
     return validated_files.where("decode_error is not null").withColumns({"event_index": F.lit(0), **nothing})
 
 
 def valid_events(files: DataFrame) -> DataFrame:
-    """Like `decode`, without the dead letters."""
-    return decode(files).where("decode_error is null")
+    """Like `split_events`, without the dead letters."""
+    return split_events(files).where("decode_error is null")
 
 
-def enrich(events: DataFrame, station_codes: Sequence[str | None] = (), hash_digits: int = HASH_DIGITS) -> DataFrame:
-    """Add what labels and groups an event to rows from `decode`.
+def enrich(events: DataFrame, station_codes: Codes = (), hash_digits: int = HASH_DIGITS) -> DataFrame:
+    """Add what labels and groups an event to rows from `split_events`.
 
     That is source_type, key_text with text_source, normalized, content_hash, cccc, and
     alert_level with level_source. A dead letter's level is 'unknown', and its normalized text,
     hash and tag are empty.
     """
     parsed, alive = F.col("fields"), F.col("decode_error").isNull()
-    return (
+    labelled = (
         events.withColumn("fields", fields.parse_excerpt("excerpt", fields.LABELLING_KEYS))
         .withColumns(
             {
@@ -112,11 +96,8 @@ def enrich(events: DataFrame, station_codes: Sequence[str | None] = (), hash_dig
             }
         )
         .withColumn("normalized", F.when(alive, normalize(F.col("key_text"))).otherwise(""))
-        .withColumns(
-            {
-                "content_hash": F.when(alive, content_hash(F.col("normalized"), hash_digits)).otherwise(""),
-                "cccc": F.when(alive, station_tag(F.col("key_text"), station_codes)).otherwise(""),
-            }
-        )
+        .withColumn("content_hash", F.when(alive, content_hash(F.col("normalized"), hash_digits)).otherwise(""))
         .drop("fields", "excerpt")
     )
+    tagged = with_station_tag(labelled, "key_text", station_codes, "cccc")
+    return tagged.withColumn("cccc", F.when(alive, F.col("cccc")).otherwise(""))

@@ -17,6 +17,17 @@ MOVE_FAILED = "move to error_dir failed: "
 DELETE_FAILED = "delete failed: "
 FILE_MISSING = "file missing"
 
+# The columns of a ledger row that change during its file's life.
+STATE = ("all_sent", "deleted", "deleted_at", "last_error")
+
+
+def in_latest_state(entries: DataFrame, states: DataFrame) -> DataFrame:
+    """The ledger rows with the STATE of the greatest state_no that is logged for their file_id, if any is."""
+    logged = states.where("file_id is not null").groupBy("file_id")
+    latest = logged.agg(F.max_by(F.struct(*STATE), "state_no").alias("latest"))
+    current = {name: F.when(F.col("latest").isNull(), F.col(name)).otherwise(F.col("latest")[name]) for name in STATE}
+    return entries.join(latest, "file_id", "left").withColumns(current).select(*entries.columns)
+
 
 def unfinished(ledger: DataFrame) -> DataFrame:
     """The ledger rows that are not yet both fully sent and closed."""

@@ -20,10 +20,10 @@ def retained_since(at: datetime, months: int) -> datetime:
     return datetime(year, month + 1, 1, tzinfo=timezone.utc)
 
 
-def holds(events: DataFrame, ledger: DataFrame, sightings: DataFrame) -> DataFrame:
+def holds(unsent_events: DataFrame, ledger: DataFrame, sightings: DataFrame) -> DataFrame:
     """The files that are still needed, with the first `hold` that applies: unsent, open or in_inbox."""
     reasons = {
-        "unsent": events.where(~F.col("sent_syslog")),
+        "unsent": unsent_events,
         "open": ledger.where(~F.col("deleted")),
         "in_inbox": with_digest(sightings),
     }

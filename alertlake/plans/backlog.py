@@ -1,7 +1,6 @@
-"""The work that runs still have to do, in two small tables, so that a run need not search the history.
+"""The work that runs still have to do, in two narrow tables, so that a run need not search the history.
 
-Runs keep the tables current. Any other change to archive or ledger leaves them behind, and the next
-run then derives them afresh.
+Every job that adds events or changes a state goes through these functions, and so keeps the tables current.
 """
 
 from __future__ import annotations
@@ -11,21 +10,38 @@ from pyspark.sql import functions as F
 
 from alertlake.operators import disposal, ledger
 from alertlake.operators.intake import FILE_KEY
-from alertlake.operators.skew import join_summary, narrowed
-from alertlake.sources.catalog import ARCHIVE, LEDGER, OPEN_FILES, QUARANTINE, RAW_FILES, RELEASES, UNSENT_EVENTS
-from alertlake.sources.store import Table, Transaction
+from alertlake.operators.skew import broadcast_if_few, with_row_number
+from alertlake.sources.catalog import EVENTS, FILE_STATES, OPEN_FILES, UNSENT_EVENTS
+from alertlake.sources.store import Table, Transaction, Written
 
 
-def is_current(transaction: Transaction, table: Table) -> bool:
-    """Whether UNSENT_EVENTS or OPEN_FILES has kept up with all writes so far."""
-    return transaction.version_of(table) >= max(map(transaction.version_of, (ARCHIVE, LEDGER, QUARANTINE)))
+def with_new_ids(transaction: Transaction, table: Table, blocks: DataFrame) -> DataFrame:
+    """Give materialized rows from `as_blocks` the table's next ids, without gaps."""
+    numbered = with_row_number(blocks, table.id_column)
+    return numbered.withColumn(table.id_column, F.col(table.id_column) + (transaction.next_id(table) - 1))
 
 
-def unsent_events(transaction: Transaction) -> DataFrame:
-    """The archive rows, of any month, that have not been delivered."""
-    if is_current(transaction, UNSENT_EVENTS):
-        return transaction.read(UNSENT_EVENTS)
-    return transaction.read(ARCHIVE).where(~F.col("sent_syslog"))
+def add_events(transaction: Transaction, events: DataFrame) -> Written:
+    """Archive events that have their ids, and list those that are unsent."""
+    written = transaction.append(EVENTS, events, unsent=F.count_if(~F.col("sent_syslog")))
+    if written.totals["unsent"]:
+        transaction.append(UNSENT_EVENTS, written.rows.where("not sent_syslog"))
+    return written
+
+
+def events_of(transaction: Transaction, unsent: DataFrame) -> DataFrame:
+    """The archive rows for these rows of UNSENT_EVENTS. Only the unsent row groups of their months are read."""
+    months = unsent.groupBy("archive_month").agg(F.count("*"), F.min("event_id"), F.max("event_id")).collect()
+    names, counts, first_ids, last_ids = zip(*months)
+    nearby = transaction.read(EVENTS, names).where(F.col("event_id").between(min(first_ids), max(last_ids)))
+    wanted = broadcast_if_few(unsent.select("event_id"), sum(counts))
+    return nearby.where("not sent_syslog").join(wanted, "event_id", "left_semi")
+
+
+def strike_delivered(transaction: Transaction, resends: DataFrame) -> None:
+    """Take the events that these log rows show as delivered off the list."""
+    left = transaction.read(UNSENT_EVENTS).join(resends.where("succeeded"), "event_id", "left_anti")
+    transaction.overwrite(UNSENT_EVENTS, left)
 
 
 def as_open_files(entries: DataFrame, quarantined: DataFrame) -> DataFrame:
@@ -43,12 +59,14 @@ def still_open(files: DataFrame) -> DataFrame:
     return ledger.unfinished(files).where(~unreadable_left & ~left_to_owner)
 
 
-def open_files(transaction: Transaction) -> DataFrame:
-    """The files that await delivery or disposal. An imported ledger row without events can never be finished."""
-    if is_current(transaction, OPEN_FILES):
-        return transaction.read(OPEN_FILES)
-    unfinished = ledger.unfinished(transaction.read(LEDGER))
-    held = transaction.read(ARCHIVE).select(*FILE_KEY).union(transaction.read(RAW_FILES).select(*FILE_KEY))
-    entries = join_summary(unfinished, narrowed(held, unfinished, unfinished.count(), FILE_KEY).distinct(), FILE_KEY)
-    outcomes = transaction.read(RELEASES).groupBy(*FILE_KEY).agg(F.max_by("outcome", "run_id").alias("last_outcome"))
-    return still_open(join_summary(as_open_files(entries, transaction.read(QUARANTINE)), outcomes, FILE_KEY, "left"))
+def log_states(transaction: Transaction, states: DataFrame) -> Written:
+    """Log new states of files, at most one for each ledger row."""
+    return transaction.append(FILE_STATES, states.withColumn("state_no", F.lit(transaction.number)))
+
+
+def change_states(transaction: Transaction, states: DataFrame) -> DataFrame:
+    """Like `log_states`, also applying them to the open files. Returns the logged rows."""
+    logged = log_states(transaction, states)
+    if logged.row_count and transaction.folders(OPEN_FILES):
+        transaction.overwrite(OPEN_FILES, still_open(ledger.in_latest_state(transaction.read(OPEN_FILES), logged.rows)))
+    return logged.rows

@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 import time
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
 
@@ -18,10 +18,10 @@ from alertlake.operators.events import with_event_time
 from alertlake.operators.rendering import HEARTBEAT_COUNTERS, with_heartbeat_lines, with_line, with_line_parts
 from alertlake.plans.deadline import Deadline
 from alertlake.settings import Settings
-from alertlake.sinks.senders import Message, Sender, try_send
-from alertlake.sources.catalog import ATTEMPTS, HEARTBEATS
+from alertlake.sinks.senders import Message, Sender, Timing, try_send
+from alertlake.sources.catalog import HEARTBEATS
 from alertlake.sources.inbox import Inbox
-from alertlake.sources.store import Store, Transaction
+from alertlake.sources.store import Store, Table, Transaction, Written
 
 log = logging.getLogger(__name__)
 
@@ -53,29 +53,28 @@ class Run:
         """Below what the error folders lie."""
         return inbox.root if self.settings.error_root is None else self.settings.error_root
 
-    def send(self, events: DataFrame) -> DataFrame:
-        """The events in the delivery state that one try leaves. Evaluating the result sends them."""
-        lines = with_line(with_line_parts(events, self.settings), self.settings, self.at)
-        return delivery.with_outcome(delivery.send(lines, self.sender, self.fixed_time))
-
-    def log_attempts(self, transaction: Transaction, tried_events: DataFrame, kind: str) -> None:
-        """Log and count the outcomes in rows from `send`, reading those rows once."""
-        sent, totals = F.col("sent_syslog"), Observation()
-        counted = with_event_time(tried_events).observe(
-            totals,
-            F.count_if(sent).alias("events_sent_ok"),
-            F.count_if(~sent).alias("events_sent_err"),
-            F.max(lag_ms(F.col("event_time"), F.col("tried_at"))).alias("max_lag_ms"),
-        )
-        attempt = {
-            "run_id": F.lit(self.run_id),
-            "attempted_at": F.col("tried_at"),
-            "attempt_kind": F.lit(kind),
-            "succeeded": sent,
-            "send_error": F.when(~sent, F.col("send_error")),
-        }
-        transaction.append(ATTEMPTS, counted.withColumns(attempt))
-        self.count(**totals.get)
+    @property
+    def send_limit_ms(self) -> int:
+        return max(1, round(1000 * self.settings.send_limit_seconds))
+
+    def timing(self) -> Timing:
+        """The times and limits for lines that go out now."""
+        return Timing(self.fixed_time, self.deadline.begin_sending(), self.send_limit_ms)
+
+    def send(self, events: DataFrame, kept: Sequence[str]) -> DataFrame:
+        """Try each event once, as far as time allows. Gives the `kept` columns, event_time and the outcome."""
+        lines = with_line(with_line_parts(with_event_time(events), self.settings), self.settings, self.at)
+        return delivery.send(lines, self.sender, self.timing(), [*kept, "event_time"])
+
+    def log_attempts(self, transaction: Transaction, table: Table, tried: DataFrame, kind: str) -> Written:
+        """Log and count the outcomes in rows from `send`. The totals tell how many were `delivered`."""
+        lag = Observation()
+        tried = tried.observe(lag, F.max(lag_ms(F.col("event_time"), F.col("tried_at"))).alias("max_lag_ms"))
+        attempts = delivery.as_attempts(tried, self.run_id, kind)
+        logged = transaction.append(table, attempts, delivered=F.count_if("succeeded"))
+        delivered = logged.totals["delivered"]
+        self.count(events_sent_ok=delivered, events_sent_err=logged.row_count - delivered, **lag.get)
+        return logged
 
     def count(self, max_lag_ms: int | None = None, **increments: int) -> None:
         """Add to the counters that the heartbeat reports."""
@@ -92,6 +91,7 @@ def _beat(run: Run, duration: timedelta, error: Exception | None) -> None:
         "error_text": str(error or run.passed_over),
         "started_at": run.at,
         "ended_at": run.at + duration,
+        "deadline_at": run.deadline.cutoff,
         "duration_ms": duration // timedelta(milliseconds=1),
         **{name: run.counters[name] for name in HEARTBEAT_COUNTERS},
     }
@@ -99,7 +99,7 @@ def _beat(run: Run, duration: timedelta, error: Exception | None) -> None:
         run.spark.range(1, numPartitions=1).withColumns({k: F.lit(v) for k, v in values.items()})
     )
     line = with_heartbeat_lines(run.heartbeat, run.settings).select("syslog_line").first()[0]
-    [refusal] = try_send(run.sender, [Message(line)])
+    [(refusal, _)] = try_send(run.sender, [Message(line)], Timing(run.at + duration, limit_ms=run.send_limit_ms))
     if refusal:
         log.warning("the heartbeat of run %s was refused: %s", run.run_id, refusal)
     with run.store.transaction() as transaction:

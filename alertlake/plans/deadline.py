@@ -8,6 +8,7 @@ import time
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,21 +21,35 @@ DEADLINE_ERROR = "timeout exceeded"
 
 
 class Deadline:
-    """The time limit of a run that starts now. Steps add the rows that they have committed to `finished_rows`."""
+    """The time limit of a run that starts now. Steps add the rows that they have committed to `finished_rows`.
+
+    Tasks stop sending at the `cutoff`, by their own clocks. It is the deadline, unless the run has been given overtime.
+    """
 
     def __init__(self, settings: Settings):
-        self._settings = settings
+        self._settings, self._overtime = settings, timedelta(seconds=settings.overtime_seconds)
         self._due = time.monotonic() + (settings.deadline_seconds or math.inf)
+        self.cutoff = datetime.now(timezone.utc) + timedelta(seconds=settings.deadline_seconds) if self else None
         self.finished_rows = 0
 
     def __bool__(self) -> bool:
         return self._due < math.inf
 
+    def is_cut_off(self) -> bool:
+        """Whether it is too late to send."""
+        return bool(self) and datetime.now(timezone.utc) > self.cutoff
+
+    def begin_sending(self) -> datetime | None:
+        """The cutoff for lines that go out now. While nothing is finished, a passed one is put off ever further."""
+        if self.is_cut_off() and not self.finished_rows:
+            self.cutoff, self._overtime = datetime.now(timezone.utc) + self._overtime, 2 * self._overtime
+        return self.cutoff
+
     def slices(self, rows: DataFrame, *order: str) -> Iterator[tuple[DataFrame, int]]:
         """Consecutive slices of the ordered rows with their sizes; TimeoutError in place of one that is too late.
 
-        No slice is too late while the run has finished nothing. A slice that was mostly real work
-        is followed by one of twice its size if the time left allows that.
+        That error also follows a slice that ends after the cutoff. No slice is too late while the run has finished
+        nothing. A slice that was mostly real work is followed by one of twice its size if the time left allows that.
         """
         blocks, total = materialize_and_count(in_blocks(rows, order))
         numbered, done, size = with_row_number(blocks, "slice_row"), 0, self._settings.slice_rows
@@ -44,6 +59,8 @@ class Deadline:
                 raise TimeoutError(DEADLINE_ERROR)
             size = min(size, total - done)
             yield numbered.where(F.col("slice_row").between(done + 1, done + size)).select(*rows.columns), size
+            if self.is_cut_off() and self.finished_rows:
+                raise TimeoutError(DEADLINE_ERROR)
             done, now = done + size, time.monotonic()
             if 2 * (self.finished_rows - finished_before) >= size and now + 2 * (now - began) < self._due:
                 size *= 2

@@ -2,7 +2,8 @@
 
 Each step reads what the one before it wrote, so files are read, decoded and sent only once. All of
 it becomes visible in one commit. A run that stops before that may have sent lines, which the next
-run sends again, but it has stored nothing. Under a deadline the same holds for each slice of the files.
+run sends again, but it has stored nothing. Under a deadline the same holds for each slice of the files,
+and events whose turn comes too late are archived as unsent.
 """
 
 from __future__ import annotations
@@ -13,17 +14,19 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from alertlake.functions.decode import split_events
 from alertlake.functions.paths import monthly_store_name
-from alertlake.operators import intake, quarantine
+from alertlake.operators import delivery, intake, quarantine
 from alertlake.operators.archive import month_of
 from alertlake.operators.intake import FILE_KEY
 from alertlake.operators.routing import route
-from alertlake.operators.skew import broadcast_if_few, narrowed
+from alertlake.operators.skew import as_blocks, broadcast_if_few
 from alertlake.plans import backlog
 from alertlake.plans.context import Run
 from alertlake.session import materialize, materialize_and_count, side_by_side
 from alertlake.settings import Settings
-from alertlake.sources.catalog import ARCHIVE, LEDGER, OPEN_FILES, QUARANTINE, RAW_FILES, UNSENT_EVENTS
+from alertlake.sources.buckets import in_buckets, look_up
+from alertlake.sources.catalog import EVENTS, FILES, OPEN_FILES, QUARANTINE, RAW_FILES, SETTLED_TRIES
 from alertlake.sources.inbox import Inbox, Scan
 from alertlake.sources.store import Transaction, Written
 
@@ -40,7 +43,7 @@ class Intake(NamedTuple):
 
 
 def _nothing(run: Run) -> Intake:
-    return Intake(*(table.empty(run.spark) for table in (ARCHIVE, LEDGER, QUARANTINE)))
+    return Intake(*(table.empty(run.spark) for table in (EVENTS, FILES, QUARANTINE)))
 
 
 def filed(run: Run, rows: DataFrame) -> DataFrame:
@@ -64,28 +67,36 @@ def as_unsent(events: DataFrame, settings: Settings) -> DataFrame:
 
 def archive_rows(files: DataFrame, settings: Settings) -> DataFrame:
     """The unsent archive rows for rows of the raw_files table."""
-    return as_unsent(intake.decode(files.where("raw_bytes is not null"), with_flat=True), settings)
+    return as_unsent(split_events(files.where("raw_bytes is not null"), with_flat=True), settings)
+
+
+def _set_aside(transaction: Transaction, scan: Scan) -> DataFrame:
+    """The known unreadable files. In real folders one is known only until it is moved, for another may follow."""
+    return transaction.read(OPEN_FILES if scan.is_live else QUARANTINE).where("file_sha256 = ''")
 
 
 def new_files(run: Run, transaction: Transaction, scan: Scan) -> DataFrame:
     """The routed files that the store doesn't know, with the unreadable ones that are due for quarantine."""
-    known = transaction.read(LEDGER).select(*FILE_KEY).union(transaction.read(QUARANTINE).select(*FILE_KEY))
-    # A usual poll finds few files next to all those ever seen. It then only scans the ledger's
-    # keys, and drops the known files in the task that has read them.
-    known = materialize_and_count(narrowed(known, scan.paths, scan.path_count, ["source_path"]).distinct())
+    taken = look_up(transaction, FILES, scan.paths, scan.path_count).select(*FILE_KEY)
+    # A usual poll finds few known files, which are then dropped in the task that has read them.
+    known = materialize_and_count(taken.union(_set_aside(transaction, scan).select(*FILE_KEY)).distinct())
     sightings = intake.with_digest(scan.sightings, keep_unreadable=True)
     unknown = sightings.join(broadcast_if_few(*known, MAX_BROADCAST_FILES), FILE_KEY, "left_anti")
-    routed = route(unknown if scan.once_per_path else intake.once_each(unknown), run.settings.inputs)
-    return filed(run, routed.where((F.col("file_sha256") != "") | F.col("error_dir").isNotNull()))
+    routed = route(unknown if scan.is_live else intake.once_each(unknown), run.settings.inputs)
+    wanted = routed.where((F.col("file_sha256") != "") | F.col("error_dir").isNotNull())
+    return filed(run, wanted.withColumn("size_bytes", F.octet_length("raw_bytes")))
 
 
-def write_events(run: Run, transaction: Transaction, events: DataFrame) -> Written:
-    """Send and archive unsent rows without a shuffle."""
-    return transaction.append(ARCHIVE, events if run.sender is None else run.send(events))
+def tried_once(run: Run, transaction: Transaction, events: DataFrame) -> DataFrame:
+    """Send unsent archive rows, if the run has a sender, and give them their ids; all without a shuffle."""
+    blocks = as_blocks(EVENTS.conform(events).drop("event_id", "tried_at"))
+    if run.sender is None:
+        return backlog.with_new_ids(transaction, EVENTS, materialize(blocks))
+    return backlog.with_new_ids(transaction, EVENTS, delivery.with_first_outcome(run.send(blocks, blocks.columns)))
 
 
 def _write_quarantine(
-    run: Run, transaction: Transaction, files: DataFrame, events: DataFrame, error_root: str
+    run: Run, transaction: Transaction, scan: Scan, files: DataFrame, events: DataFrame, error_root: str
 ) -> DataFrame:
     """Set aside the unreadable files and those that became a dead letter, where their input has an error folder."""
     if not any(spec.error_dir for spec in run.settings.inputs):
@@ -93,71 +104,65 @@ def _write_quarantine(
     columns = [*FILE_KEY, "raw_bytes", "error_dir"]
     unreadable = files.where("file_sha256 = ''").select(*columns, F.lit("unreadable").alias("reason"))
     invalid = events.where("raw_bytes is not null").select(*columns, F.lit("invalid_json").alias("reason"))
-    bad = unreadable.union(invalid).where("error_dir is not null").withColumn("quarantined_at", F.lit(run.at))
-    named = quarantine.with_stored_name(bad, transaction.read(QUARANTINE))
-    return transaction.append(QUARANTINE, quarantine.copy_to_error_folders(named, error_root)).rows
+    bad, bad_count = materialize_and_count(unreadable.union(invalid).where("error_dir is not null"))
+    if not bad_count:
+        return QUARANTINE.empty(run.spark)
+    named = quarantine.with_stored_name(bad, _set_aside(transaction, scan), error_root)
+    copied = quarantine.copy_to_error_folders(named, error_root)
+    return transaction.append(QUARANTINE, copied.withColumn("quarantined_at", F.lit(run.at))).rows
 
 
-def _ledger_rows(run: Run, files: DataFrame, unsent_events: DataFrame) -> DataFrame:
+def _write_ledger(run: Run, transaction: Transaction, files: Written, events: DataFrame) -> Written:
     """An open row for each readable file."""
-    held = unsent_events.select(*FILE_KEY).distinct().withColumn("all_sent", F.lit(False))
-    entries = files.where(F.col("file_sha256") != "").withColumn("size_bytes", F.octet_length("raw_bytes"))
-    return entries.join(held, FILE_KEY, "left").withColumns(
-        {
-            "mod_unix_nano": F.zeroifnull(F.try_multiply(F.unix_micros("modified_at"), F.lit(1000))),
-            "processed_at": F.lit(run.at),
-            "all_sent": F.col("all_sent").isNull(),
-            "deleted": F.lit(False),
-            "last_error": F.lit(""),
-        }
-    )
-
-
-def _finish(run: Run, transaction: Transaction, inbox: Inbox, files: DataFrame, events: DataFrame) -> Intake:
+    held = events.where("not sent_syslog").select(*FILE_KEY).distinct().withColumn("all_sent", F.lit(False))
+    entries = files.rows.where("file_sha256 != ''").join(held, FILE_KEY, "left")
+    state = {
+        "mod_unix_nano": F.zeroifnull(F.try_multiply(F.unix_micros("modified_at"), F.lit(1000))),
+        "processed_at": F.lit(run.at),
+        "all_sent": F.col("all_sent").isNull(),
+        "deleted": F.lit(False),
+        "last_error": F.lit(""),
+    }
+    blocks = materialize(as_blocks(in_buckets(FILES, FILES.conform(entries.withColumns(state)), files.row_count)))
+    return transaction.append(FILES, backlog.with_new_ids(transaction, FILES, blocks))
+
+
+def _finish(run: Run, transaction: Transaction, inbox: Inbox, scan: Scan, files: Written, events: DataFrame) -> Intake:
     """Write all that follows from stored raw files and their unsent archive rows, and commit."""
-    # Without a sender the list of unsent events would only be a second copy of the archive.
-    lists = [OPEN_FILES] if run.sender is None else [UNSENT_EVENTS, OPEN_FILES]
-    lists = [table for table in lists if backlog.is_current(transaction, table)]
-    events, event_count = write_events(run, transaction, events)
-    unsent = events.where(~F.col("sent_syslog"))
+    events = tried_once(run, transaction, events)
     writes = [
-        lambda: _write_quarantine(run, transaction, files, events, run.error_root(inbox)),
-        lambda: transaction.append(LEDGER, _ledger_rows(run, files, unsent)),
+        lambda: backlog.add_events(transaction, events),
+        lambda: _write_ledger(run, transaction, files, events),
+        lambda: _write_quarantine(run, transaction, scan, files.rows, events, run.error_root(inbox)),
     ]
-    if run.sender is not None and event_count:
-        writes.append(lambda: run.log_attempts(transaction, events, "first"))
-    if UNSENT_EVENTS in lists:
-        writes.append(lambda: transaction.append(UNSENT_EVENTS, unsent))
-    quarantined, (entries, entry_count), *_ = side_by_side(run.spark, *writes)
-    if OPEN_FILES in lists:
-        transaction.append(OPEN_FILES, backlog.as_open_files(entries, quarantined))
-    for table in lists:
-        transaction.touch(table)
+    if run.sender is not None:
+        writes.append(lambda: run.log_attempts(transaction, SETTLED_TRIES, events, "first"))
+    archived, entries, quarantined, *_ = side_by_side(run.spark, *writes)
+    transaction.append(OPEN_FILES, backlog.as_open_files(entries.rows, quarantined))
     transaction.commit()
-    run.count(files_ingested=entry_count, events_new=event_count)
-    run.deadline.finished_rows += entry_count
-    return Intake(events, entries, quarantined)
+    run.count(files_ingested=entries.row_count, events_new=archived.row_count)
+    run.deadline.finished_rows += entries.row_count
+    return Intake(archived.rows, entries.rows, quarantined)
 
 
 def _has_nothing_new(transaction: Transaction, scan: Scan) -> bool:
     """Whether it is plain without the ledger: an idle inbox holds only files that are still open."""
     if scan.path_count == 0:
         return True
-    if not (scan.once_per_path and transaction.version_of(LEDGER) and backlog.is_current(transaction, OPEN_FILES)):
+    if not (scan.is_live and transaction.folders(OPEN_FILES)):
         return False
     sighted = intake.with_digest(scan.sightings, keep_unreadable=True).select(*FILE_KEY)
     return intake.not_among(sighted, transaction.read(OPEN_FILES)).isEmpty()
 
 
 def _take_in_scan(run: Run, inbox: Inbox, scan: Scan) -> Intake:
-    transaction = run.store.transaction()
-    with run.deadline.enforced(run.spark):
+    with run.deadline.enforced(run.spark), run.store.transaction() as transaction:
         if _has_nothing_new(transaction, scan):
             return _nothing(run)
-        files, file_count = transaction.append(RAW_FILES, new_files(run, transaction, scan))
-        if not file_count:
+        files = transaction.append(RAW_FILES, new_files(run, transaction, scan))
+        if not files.row_count:
             return _nothing(run)
-        return _finish(run, transaction, inbox, files, archive_rows(files, run.settings))
+        return _finish(run, transaction, inbox, scan, files, archive_rows(files.rows, run.settings))
 
 
 def take_in(run: Run, inbox: Inbox) -> Intake:
@@ -174,7 +179,7 @@ def take_in(run: Run, inbox: Inbox) -> Intake:
 
 def take_in_bad_files(run: Run, inbox: Inbox) -> Intake:
     """Like `take_in` for only the unreadable and invalid files. The others stay for a later run."""
-    transaction = run.store.transaction()
-    bad = materialize(quarantine.bad_files(new_files(run, transaction, inbox.scan(run.settings.inputs))))
+    transaction, scan = run.store.transaction(), inbox.scan(run.settings.inputs)
+    bad = materialize(quarantine.bad_files(new_files(run, transaction, scan)))
     dead_letters = as_unsent(intake.dead_letters(bad.where("raw_bytes is not null")), run.settings)
-    return _finish(run, transaction, inbox, transaction.append(RAW_FILES, bad).rows, dead_letters)
+    return _finish(run, transaction, inbox, scan, transaction.append(RAW_FILES, bad), dead_letters)

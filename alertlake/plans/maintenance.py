@@ -1,9 +1,14 @@
-"""Jobs that load old data into the store or bring it up to date. Each is one commit and can be run again."""
+"""Jobs that load old data into the store or bring it up to date. Each is one commit and can be run again.
+
+A job that changes events overwrites the months that it changes. `Store.sweep` frees the space of their old folders.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Callable, Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,27 +17,77 @@ from alertlake.functions.decode import intact_events
 from alertlake.functions.text import HASH_DIGITS
 from alertlake.operators import archive, delivery, intake, ledger, legacy, retention
 from alertlake.operators.events import is_dead_letter
+from alertlake.operators.intake import FILE_KEY
+from alertlake.operators.skew import as_blocks, join_summary
+from alertlake.operators.tagging import Codes
+from alertlake.plans import backlog
 from alertlake.plans.context import Run
 from alertlake.plans.ingest import archive_rows, as_unsent, filed
-from alertlake.session import stored
-from alertlake.sources.catalog import ARCHIVE, LEDGER, RAW_FILES
-from alertlake.sources.store import Store
-from alertlake.sources.tables import SCHEMAS
-
-_EXPORTED_TABLES = {"archived_events": ARCHIVE, "processed_files": LEDGER}
-
-
-def attach_exports(store: Store, folder: str, names: Sequence[str] = tuple(_EXPORTED_TABLES)) -> None:
-    """Continue from a collector's exported archive and ledger without copying them."""
+from alertlake.session import materialize, side_by_side, stored
+from alertlake.sources.buckets import SMALL_WRITES, in_buckets
+from alertlake.sources.catalog import (
+    ARCHIVE,
+    EVENTS,
+    FILE_STATES,
+    FILES,
+    HEARTBEATS,
+    LEDGER,
+    OPEN_FILES,
+    RAW_FILES,
+    RESENDS,
+    SETTLED_TRIES,
+    UNSENT_EVENTS,
+)
+from alertlake.sources.store import Store, Table, Transaction
+from alertlake.sources.tables import read_table
+
+EXPORTS = ("archived_events", "processed_files")
+
+# The tables that every run reads, and those that runs only add to.
+WORK_TABLES = (FILES, UNSENT_EVENTS, OPEN_FILES)
+LOG_TABLES = (RAW_FILES, SETTLED_TRIES, HEARTBEATS)
+
+
+def _in_time_ranges(events: DataFrame) -> DataFrame:
+    """Deal events out so that each file of a month holds one delivery state and one span of time."""
+    return EVENTS.conform(events).repartitionByRange(EVENTS.split_by, *EVENTS.sort_by)
+
+
+def _load(transaction: Transaction, events: DataFrame | None, entries: DataFrame | None) -> None:
+    """Add the rows whose ids are new. A ledger row without events can never be finished, and is not listed."""
+    held, files, writes = transaction.read(EVENTS), transaction.read(LEDGER), []
+    if entries is not None:
+        entries = entries.join(files, "file_id", "left_anti")
+        files = files.unionByName(entries)
+        writes.append(lambda: transaction.append(FILES, in_buckets(FILES, entries, entries.count())))
+    if events is not None:
+        events = events.join(held, "event_id", "left_anti")
+        held = held.unionByName(events, allowMissingColumns=True)
+        writes.append(lambda: backlog.add_events(transaction, _in_time_ranges(events)))
+    if all(rows is not None or transaction.folders(table) for rows, table in ((events, EVENTS), (entries, FILES))):
+        unlisted = ledger.unfinished(files).join(transaction.read(OPEN_FILES), "file_id", "left_anti")
+        opened = join_summary(unlisted, held.select(*FILE_KEY).distinct(), FILE_KEY)
+        writes.append(lambda: transaction.append(OPEN_FILES, opened))
+    side_by_side(transaction.spark, *writes)
+
+
+def load_exports(store: Store, folder: str, names: Sequence[str] = EXPORTS) -> None:
+    """Copy a collector's exported archive and ledger into the store, each only once, to continue from them."""
     with store.transaction() as transaction:
-        for name in names:
-            transaction.attach(_EXPORTED_TABLES[name], f"{folder}/{name}.parquet", SCHEMAS[name])
+        new = [name for name in names if transaction.claim_batch(f"{folder}/{name}", 0)]
+        if new:
+            _load(transaction, *(read_table(store.spark, folder, name) if name in new else None for name in EXPORTS))
 
 
 def load_events(store: Store, events: DataFrame) -> None:
     """Copy exported events into the archive, each to the month of its archived_at, unless it is there."""
     with store.transaction() as transaction:
-        transaction.append(ARCHIVE, events.join(transaction.read(ARCHIVE), "event_id", "left_anti"))
+        _load(transaction, events, None)
+
+
+def _add_new_events(transaction: Transaction, events: DataFrame) -> DataFrame:
+    blocks = materialize(as_blocks(EVENTS.conform(events)))
+    return backlog.add_events(transaction, backlog.with_new_ids(transaction, EVENTS, blocks)).rows
 
 
 def backfill_legacy(run: Run, legacy_alerts: DataFrame) -> DataFrame:
@@ -41,78 +96,134 @@ def backfill_legacy(run: Run, legacy_alerts: DataFrame) -> DataFrame:
     That system has dealt with them, so they count as sent, without a sent_at, and no run sends them.
     """
     with run.store.transaction() as transaction:
-        files = intake.not_among(legacy.as_files(legacy_alerts, run.at), transaction.read(ARCHIVE))
-        events = archive_rows(files, run.settings).withColumn("sent_syslog", F.lit(True))
-        return transaction.append(ARCHIVE, events).rows
+        files = intake.not_among(legacy.as_files(legacy_alerts, run.at), transaction.read(EVENTS))
+        return _add_new_events(transaction, archive_rows(files, run.settings).withColumn("sent_syslog", F.lit(True)))
+
+
+def salvage_dead_letters(run: Run) -> DataFrame:
+    """Archive the intact alerts inside dead letters as unsent events of the same file, and return those added.
+
+    They are numbered from 1, since the dead letter, which stays as it is, has index 0.
+    """
+    with run.store.transaction() as transaction:
+        events = transaction.read(EVENTS)
+        dead_letters = events.where(is_dead_letter()).select(
+            F.col("event_id").alias("dead_letter_id"), *FILE_KEY, "alert_type", "raw_content"
+        )
+        untouched = dead_letters.join(events.select("dead_letter_id").dropna(), "dead_letter_id", "left_anti")
+        found = intact_events(untouched, "raw_content").withColumn("event_index", F.col("event_index") + 1)
+        return _add_new_events(transaction, filed(run, as_unsent(found, run.settings)))
 
 
 def merge_send_outcomes(store: Store, attempts: DataFrame) -> None:
-    """Apply a log of resends to the archive's delivery state."""
+    """Apply a log of resends to the archive's delivery state. No event is written again."""
     with store.transaction() as transaction:
-        transaction.upsert(ARCHIVE, delivery.after_resends(transaction.read(ARCHIVE), attempts))
+        resends = RESENDS.conform(delivery.delivery_tries(attempts).where("attempt_kind = 'resend'"))
+        unlogged = resends.subtract(transaction.read(RESENDS))
+        logged = transaction.append(RESENDS, unlogged, delivered=F.count_if("succeeded"))
+        if logged.totals["delivered"]:
+            backlog.strike_delivered(transaction, logged.rows)
 
 
 def merge_file_actions(store: Store, actions: DataFrame) -> None:
     """Apply a log of deletions and moves, such as the inbox's owner reports for released files, to the ledger."""
     with store.transaction() as transaction:
-        transaction.upsert(LEDGER, ledger.after_actions(transaction.read(LEDGER), actions))
+        backlog.change_states(transaction, ledger.after_actions(transaction.read(LEDGER), actions))
 
 
-def compact_archive(store: Store) -> None:
-    """Rewrite the archive with each event once and all updates folded in."""
+def _update_events(store: Store, column: str, with_new_value: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Find the changes, then overwrite their months. Computing the value again there spares shuffling the events."""
     with store.transaction() as transaction:
-        transaction.replace(ARCHIVE, archive.without_copies(transaction.read(ARCHIVE)))
+        changes = stored(archive.changes(with_new_value(transaction.read(EVENTS)), column), "changes")
+        if months := EVENTS.parts_of(changes):
+            updated = with_new_value(transaction.read(EVENTS, months)).withColumn(column, F.col("new_value"))
+            transaction.overwrite(EVENTS, updated, months)
+    return changes
 
 
-def compact_ledger(store: Store) -> None:
-    """Rewrite the ledger with all updates folded in, so that reading it is a plain scan again."""
-    with store.transaction() as transaction:
-        transaction.replace(LEDGER, transaction.read(LEDGER))
+def retag_archive(store: Store, station_codes: Codes) -> DataFrame:
+    """Apply new station codes, and return the event_id, old_value and new_value of each tag that changed."""
+    return _update_events(store, "cccc", lambda events: archive.with_new_tag(events, station_codes))
 
 
-def retag_archive(store: Store, station_codes: Sequence[str | None]) -> DataFrame:
-    """Apply a new list of station codes, and return the rows that changed."""
-    with store.transaction() as transaction:
-        return transaction.upsert(ARCHIVE, archive.retagged(transaction.read(ARCHIVE), station_codes)).rows
+def rehash_archive(store: Store, digits: int = HASH_DIGITS) -> DataFrame:
+    """Bring all content hashes to one length, and return the event_id, old_value and new_value of each that changed."""
+    return _update_events(store, "content_hash", lambda events: archive.with_new_hash(events, digits))
 
 
-def rehash_archive(store: Store, digits: int = HASH_DIGITS) -> DataFrame:
-    """Bring all content hashes to one length, and return the rows that changed."""
+def compact_archive(store: Store) -> None:
+    """Overwrite the archive with each event once, in order of time, and with its resends folded into its row."""
     with store.transaction() as transaction:
-        return transaction.upsert(ARCHIVE, archive.rehashed(transaction.read(ARCHIVE), digits)).rows
+        events = transaction.overwrite(EVENTS, _in_time_ranges(archive.without_copies(transaction.read(ARCHIVE))))
+        transaction.overwrite(UNSENT_EVENTS, events.rows.where("not sent_syslog"))
+        if transaction.folders(RESENDS):
+            transaction.append(SETTLED_TRIES, transaction.read(RESENDS))
+            transaction.clear(RESENDS)
 
 
-def salvage_dead_letters(run: Run) -> DataFrame:
-    """Archive the intact alerts inside dead letters as unsent events of the same file, and return those added.
+def _overwrite_ledger(transaction: Transaction, entries: DataFrame, entry_count: int) -> None:
+    """Store rows of LEDGER as they are now. The log keeps only what it has on open and on unreadable files."""
+    entries = transaction.overwrite(FILES, in_buckets(FILES, entries, entry_count)).rows
+    if transaction.folders(FILE_STATES):
+        states = transaction.read(FILE_STATES)
+        of_open_files = states.join(entries.where("not deleted"), "file_id", "left_semi")
+        transaction.overwrite(FILE_STATES, of_open_files.union(states.where("file_id is null")))
 
-    They are numbered from 1, since the dead letter, which stays as it is, has index 0.
-    """
-    with run.store.transaction() as transaction:
-        events = transaction.read(ARCHIVE)
-        salvaged = events.select("dead_letter_id").dropna()
-        dead_letters = events.where(is_dead_letter()).select(
-            F.col("event_id").alias("dead_letter_id"), *intake.FILE_KEY, "alert_type", "raw_content"
-        )
-        found = (
-            dead_letters.join(salvaged, "dead_letter_id", "left_anti")
-            .withColumn("events", intact_events("raw_content"))
-            .select(*dead_letters.drop("raw_content").columns, F.posexplode("events").alias("place", "event"))
-            .selectExpr("*", "event.*", "place + 1 as event_index", "cast(null as binary) as raw_bytes")
-        )
-        return transaction.append(ARCHIVE, filed(run, as_unsent(found, run.settings))).rows
+
+def compact_ledger(store: Store) -> None:
+    """Overwrite the ledger with all states folded in and all rows in buckets of one size."""
+    with store.transaction() as transaction:
+        _overwrite_ledger(transaction, transaction.read(LEDGER), transaction.read(FILES).count())
+
+
+def merge_small_writes(store: Store, tables: Sequence[Table] = WORK_TABLES, min_writes: int = 16) -> None:
+    """Frequent runs leave many small folders. Overwrite each table, or part of one, that has `min_writes` or more."""
+    with store.transaction() as transaction:
+        for table in tables:
+            writes = Counter(table.split_by and folder.rpartition("=")[2] for folder in transaction.folders(table))
+            crowded = [part for part, count in writes.items() if count >= min_writes]
+            if table is FILES and SMALL_WRITES in crowded:
+                rows = transaction.read(FILES, [SMALL_WRITES])
+                transaction.overwrite(FILES, in_buckets(FILES, rows, rows.count()), [SMALL_WRITES])
+            elif table is not FILES and crowded:
+                parts, split = (crowded, [table.split_by]) if table.split_by else (None, [])
+                transaction.overwrite(table, transaction.read(table, parts).hint("rebalance", *split), parts)
+
+
+def _expire_parts(transaction: Transaction, table: Table, held: DataFrame, since: datetime) -> DataFrame:
+    """Overwrite the months that lose rows, and give those rows."""
+    old = transaction.read(table).where(F.col(table.split_by) < archive.month_of(since))
+    expired = retention.with_reason(old, held, since).where("kept_for is null")
+    if months := table.parts_of(expired):
+        rows = retention.with_reason(transaction.read(table, months), held, since)
+        transaction.overwrite(table, rows.where("kept_for is not null"), months)
+    return expired
+
+
+def _expire_events(transaction: Transaction, held: DataFrame, since: datetime) -> None:
+    expired, resends = _expire_parts(transaction, EVENTS, held, since), transaction.read(RESENDS)
+    if not resends.join(expired, "event_id", "left_semi").isEmpty():
+        transaction.overwrite(RESENDS, resends.join(expired, "event_id", "left_anti"))
+    old_tries = transaction.read(SETTLED_TRIES).where(F.col("month") < archive.month_of(since))
+    if months := SETTLED_TRIES.parts_of(old_tries):
+        transaction.clear(SETTLED_TRIES, months)
+
+
+def _expire_files(transaction: Transaction, held: DataFrame, since: datetime) -> None:
+    _expire_parts(transaction, RAW_FILES, held, since)
+    entries = retention.with_reason(transaction.read(LEDGER), held, since)
+    entry_count, kept_count = entries.agg(F.count("*"), F.count("kept_for")).first()
+    if kept_count < entry_count:
+        _overwrite_ledger(transaction, entries.where("kept_for is not null"), kept_count)
 
 
 def expire_months(store: Store, sightings: DataFrame, at: datetime, retained_months: int) -> DataFrame:
     """Drop the events, raw files and ledger rows from before the retained months that no file holds any more.
 
-    `sightings` show the inbox. Only the months that lose rows are rewritten. Returns the held files.
+    Their logged states and the old tries go with them. `sightings` show the inbox. Returns the held files.
     """
     since = retention.retained_since(at, retained_months)
     with store.transaction() as transaction:
-        held = stored(retention.holds(transaction.read(ARCHIVE), transaction.read(LEDGER), sightings), "held-files")
-        for table in (ARCHIVE, RAW_FILES, LEDGER):
-            old = transaction.read(table).where(table.part() < archive.month_of(since))
-            if months := table.parts_of(retention.with_reason(old, held, since).where("kept_for is null")):
-                rows = retention.with_reason(transaction.read(table, months), held, since)
-                transaction.replace(table, rows.where("kept_for is not null"), months)
+        held = stored(retention.holds(transaction.read(UNSENT_EVENTS), transaction.read(LEDGER), sightings), "held")
+        side_by_side(store.spark, *(partial(job, transaction, held, since) for job in (_expire_events, _expire_files)))
     return held

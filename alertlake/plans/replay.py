@@ -14,10 +14,11 @@ from alertlake.operators.events import with_event_time
 from alertlake.operators.rendering import with_line, with_line_parts
 from alertlake.operators.skew import in_blocks, with_row_number
 from alertlake.plans.context import Run, monitored_run
+from alertlake.plans.deadline import DEADLINE_ERROR
 from alertlake.session import materialize, scratch_path
 from alertlake.settings import Settings
 from alertlake.sinks.senders import Sender
-from alertlake.sources.catalog import ARCHIVE
+from alertlake.sources.catalog import EVENTS
 
 _LINE_PARTS = ["event_id", "block", "block_row", "label_block", "payload", "event_bytes", "event_time"]
 
@@ -31,13 +32,16 @@ def parse_start(spark: SparkSession, text: str) -> datetime:
 
 
 def _send_and_count(run: Run, lines: DataFrame) -> None:
-    position = F.format_string(f"{run.run_id}-%019d", "replay_no")
-    outcomes = delivery.send(lines, run.sender, run.fixed_time, position).agg(
-        F.count_if(F.col("refusal").isNull()).alias("events_replay_ok"),
+    placed = lines.withColumn("position", F.format_string(f"{run.run_id}-%019d", "replay_no"))
+    outcomes = delivery.send(placed, run.sender, run.timing(), ["event_time"]).agg(
+        F.count_if(delivery.accepted()).alias("events_replay_ok"),
         F.count("refusal").alias("events_replay_err"),
         F.max(lag_ms(F.col("event_time"), F.col("tried_at"))).alias("max_lag_ms"),
     )
     run.count(**outcomes.first().asDict())
+    run.deadline.finished_rows = run.counters["events_replay_ok"] + run.counters["events_replay_err"]
+    if run.deadline.is_cut_off():
+        raise TimeoutError(DEADLINE_ERROR)
 
 
 def _stored_by_block(parts: DataFrame) -> DataFrame:
@@ -72,7 +76,7 @@ def replay_since(
     """
     since = parse_start(spark, start)
     with monitored_run(spark, settings, sender, at) as run, run.deadline.enforced(spark):
-        events = archived_since(run.store.read(ARCHIVE), since, run.at, settings.store_prefix)
+        events = archived_since(run.store.read(EVENTS), since, run.at, settings.store_prefix)
         blocks = in_blocks(events, ["store_name", "event_id"])
         parts = with_line_parts(with_event_time(blocks), settings, replay=True).select(*_LINE_PARTS)
         takes_turns = strict_order and not getattr(sender, "orders_by_position", False)

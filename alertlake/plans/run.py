@@ -8,56 +8,52 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from alertlake.operators import delivery
 from alertlake.plans import backlog
 from alertlake.plans.closing import finalize_files
 from alertlake.plans.context import Run, monitored_run
 from alertlake.plans.ingest import take_in
-from alertlake.session import side_by_side
 from alertlake.settings import Settings
 from alertlake.sinks.senders import Sender
-from alertlake.sources.catalog import ARCHIVE, OPEN_FILES, UNSENT_EVENTS
+from alertlake.sources.catalog import EVENTS, RESENDS, SETTLED_TRIES, UNSENT_EVENTS
 from alertlake.sources.inbox import FolderInbox, Inbox
 
 
-def _resend(run: Run, events: DataFrame, is_whole_backlog: bool) -> DataFrame:
+def _resend(run: Run, unsent: DataFrame) -> DataFrame:
+    """Only the tries are written, and the list of unsent events again if any got through."""
     with run.deadline.enforced(run.spark), run.store.transaction() as transaction:
-        pending, files_current = backlog.unsent_events(transaction), backlog.is_current(transaction, OPEN_FILES)
-        tried, tried_count = transaction.upsert(ARCHIVE, run.send(events))
-        left = tried.where(~F.col("sent_syslog"))
-        if not is_whole_backlog:
-            left = left.unionByName(pending.join(tried, "event_id", "left_anti"))
-        side_by_side(
-            run.spark,
-            lambda: run.log_attempts(transaction, tried, "resend"),
-            lambda: transaction.replace(UNSENT_EVENTS, left),
-        )
-        if files_current:
-            transaction.touch(OPEN_FILES)
-    run.deadline.finished_rows += tried_count
-    return tried
+        events = backlog.events_of(transaction, unsent)
+        spread = events.repartition(run.spark.sparkContext.defaultParallelism) if run.deadline else events
+        logged = run.log_attempts(transaction, RESENDS, run.send(spread, ["event_id"]), "resend")
+        if logged.totals["delivered"]:
+            backlog.strike_delivered(transaction, logged.rows)
+    run.deadline.finished_rows += logged.row_count
+    if run.deadline.is_cut_off() and not run.deadline.finished_rows:
+        return _resend(run, unsent)
+    return delivery.after_resends(events, logged.rows)
 
 
 def resend_pending(run: Run) -> DataFrame:
     """Try every unsent event once more, whatever its month. Returns those events in their new state.
 
-    Under a deadline, the events whose last try is longest ago come first.
+    Under a deadline, the events whose last resend is longest ago come first. When time runs out, the outcomes
+    so far are stored and TimeoutError is raised.
     """
-    with run.store.transaction() as transaction:
-        pending = backlog.unsent_events(transaction)
-        if pending.isEmpty():
-            if not backlog.is_current(transaction, UNSENT_EVENTS):
-                transaction.replace(UNSENT_EVENTS, UNSENT_EVENTS.empty(run.spark))
-            return pending
+    tables = run.store.transaction()
+    if not tables.folders(UNSENT_EVENTS):
+        return EVENTS.empty(run.spark)
     if not run.deadline:
-        return _resend(run, pending, is_whole_backlog=True)
-    cores, slices = run.spark.sparkContext.defaultParallelism, run.deadline.slices(pending, "tried_at", "event_id")
-    return reduce(DataFrame.union, [_resend(run, own.repartition(cores), is_whole_backlog=False) for own, _ in slices])
+        return _resend(run, tables.read(UNSENT_EVENTS))
+    last_tries = tables.read(RESENDS).groupBy("event_id").agg(F.max("attempted_at").alias("tried_at"))
+    unsent = tables.read(UNSENT_EVENTS).join(last_tries, "event_id", "left")
+    slices = run.deadline.slices(unsent, "tried_at", "event_id")
+    return reduce(DataFrame.union, [_resend(run, own) for own, _ in slices])
 
 
 def forward(run: Run, events: DataFrame) -> None:
     """Send any events once, such as to fill a new receiver. The tries are logged; delivery state stays."""
     with run.store.transaction() as transaction:
-        run.log_attempts(transaction, run.send(events), "forward")
+        run.log_attempts(transaction, SETTLED_TRIES, run.send(events, ["event_id"]), "forward")
 
 
 def _steps(run: Run, inbox: Inbox) -> None:
@@ -89,10 +85,17 @@ def run_once(
     return run.heartbeat
 
 
+def resend_once(spark: SparkSession, settings: Settings, sender: Sender) -> DataFrame:
+    """Like `run_once` for the unsent events alone. It needs no inbox, and leaves their files to a later run."""
+    with monitored_run(spark, settings, sender) as run:
+        resend_pending(run)
+    return run.heartbeat
+
+
 def catch_up(spark: SparkSession, settings: Settings, sender: Sender, inbox: Inbox) -> None:
     """Do one run after another, each under the settings' deadline, until one gets through all its work.
 
-    Raises TimeoutError if a run finishes nothing at all, because its slice hangs or is too large.
+    Raises TimeoutError if a run neither takes in a file nor delivers an event, as when the receiver hangs.
     """
     settings.require("inputs")
     while True:
@@ -101,5 +104,5 @@ def catch_up(spark: SparkSession, settings: Settings, sender: Sender, inbox: Inb
                 _steps(run, inbox)
             return
         except TimeoutError:
-            if not run.deadline.finished_rows:
+            if not run.counters["files_ingested"] + run.counters["events_sent_ok"]:
                 raise

@@ -87,7 +87,7 @@ def approx_distinct_hashes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store one small sketch per day, and estimate from them the different alerts per day, month and overall."""
     store = new_store(spark)
     with store.transaction() as transaction:
-        transaction.upsert(estimates.DAILY_SKETCHES, estimates.daily_sketches(_archive(spark, tables_dir)))
+        transaction.overwrite(estimates.DAILY_SKETCHES, estimates.daily_sketches(_archive(spark, tables_dir)))
     return estimates.distinct_hashes(store.read(estimates.DAILY_SKETCHES))
 
 

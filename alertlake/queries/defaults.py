@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime, timezone
 from typing import Any
 
 from pyspark.sql import SparkSession
 
-from alertlake.plans.maintenance import attach_exports
+from alertlake.plans.maintenance import load_exports
 from alertlake.session import scratch_path
 from alertlake.settings import Settings
 from alertlake.sinks.senders import FolderSender, SizeLimit
+from alertlake.sources import hadoop
 from alertlake.sources.store import Store
 from alertlake.sources.tables import read_fixed_labels, read_inputs, read_station_codes
 
@@ -28,10 +30,22 @@ MAX_EVENT_BYTES = 1024
 def new_store(spark: SparkSession, tables_dir: str = "", *exports: str) -> Store:
     """A new store in the shared folder, which starts from the named exported tables."""
     store = Store(spark, scratch_path(spark, "store"))
-    attach_exports(store, tables_dir, exports)
+    load_exports(store, tables_dir, exports)
     return store
 
 
+def new_store_to_sweep(spark: SparkSession, tables_dir: str, *exports: str) -> tuple[Store, Callable[[str], None]]:
+    """Like `new_store`, with a `discard` for its sweep, which deletes nothing but what lies in that new folder."""
+    store = new_store(spark, tables_dir, *exports)
+
+    def discard(path: str) -> None:
+        if not path.startswith(f"{store.root}/") or ".." in path.split("/"):
+            raise ValueError(f"{path} lies outside the new store")
+        hadoop.remove_own(spark, path)
+
+    return store, discard
+
+
 def forwarding_settings(spark: SparkSession, tables_dir: str, **others: Any) -> Settings:
     """Settings for rendering and sending lines, with the configured labels."""
     labels = read_fixed_labels(spark, tables_dir)

@@ -2,20 +2,25 @@
 
 from __future__ import annotations
 
+import json
+import time
+from collections.abc import Iterable
+from contextlib import suppress
+from dataclasses import dataclass, replace
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from alertlake.operators.intake import FILE_KEY
-from alertlake.plans import ingest
+from alertlake.plans import backlog, ingest
 from alertlake.plans.context import Run
-from alertlake.plans.run import run_once
-from alertlake.queries.defaults import RUN_TIME, forwarding_settings, new_store, outbox
+from alertlake.plans.run import resend_once, run_once
+from alertlake.queries.defaults import MAX_EVENT_BYTES, RUN_TIME, forwarding_settings, new_store, outbox
 from alertlake.reports.files import with_event_counts
 from alertlake.settings import InputSpec, Settings
-from alertlake.sinks.senders import Unavailable
-from alertlake.sources.catalog import ARCHIVE, ATTEMPTS, LEDGER, RAW_FILES
+from alertlake.sinks.senders import FolderSender, Message, Unavailable
+from alertlake.sources.catalog import ARCHIVE, ATTEMPTS, EVENTS, HEARTBEATS, LEDGER, RAW_FILES, UNSENT_EVENTS
 from alertlake.sources.inbox import TableInbox
 from alertlake.sources.store import Store
 from alertlake.sources.tables import read_station_codes, read_table
@@ -33,7 +38,8 @@ def ingest_restart(spark: SparkSession, tables_dir: str, crash_time: datetime =
     stopped, never_committed = Run(spark, settings, at=crash_time), store.transaction()
     early = TableInbox(sightings.where(F.col("seen_at") < crash_time)).scan(_ANY_PATH)
     files = never_committed.append(RAW_FILES, ingest.new_files(stopped, never_committed, early)).rows
-    ingest.write_events(stopped, never_committed, ingest.archive_rows(files, settings))
+    events = ingest.tried_once(stopped, never_committed, ingest.archive_rows(files, settings))
+    backlog.add_events(never_committed, events)
 
     for _ in range(2):
         ingest.take_in(Run(spark, settings, at=RUN_TIME), TableInbox(sightings))
@@ -70,3 +76,65 @@ def outage_recovery(spark: SparkSession, tables_dir: str) -> DataFrame:
     during_outage = _delivery_progress(store, run_no=1)
     run_once(spark, settings, outbox(store), inbox, RUN_TIME)
     return during_outage.union(_delivery_progress(store, run_no=2))
+
+
+def ride_out_long_outage(spark: SparkSession, tables_dir: str, refused_runs: int = 3) -> DataFrame:
+    """Resend the backlog in several refused runs and one more, and count what each event has left on disk."""
+    store = new_store(spark, tables_dir, "archived_events")
+    settings, pending = forwarding_settings(spark, tables_dir, archive=store.root), store.read(UNSENT_EVENTS)
+    for sender in [Unavailable()] * refused_runs + [outbox(store)]:
+        resend_once(spark, settings, sender)
+    tries = store.read(ATTEMPTS).groupBy("event_id").agg(
+        F.count_if(~F.col("succeeded")).alias("refused_tries"), F.count_if("succeeded").alias("accepted_tries")
+    )
+    on_disk = spark.read.parquet(f"{store.root}/{EVENTS.name}") if store.transaction().folders(EVENTS) else pending
+    copies = on_disk.join(pending, "event_id", "left_semi").groupBy("event_id").agg(F.count("*").alias("stored_copies"))
+    return tries.join(store.read(ARCHIVE).select("event_id", "sent_syslog"), "event_id").join(copies, "event_id")
+
+
+@dataclass(frozen=True)
+class _StandIn:
+    """A receiver that notes in a folder what it got. On an event above `hangs_above` bytes it waits out the limit."""
+
+    folder: str
+    hangs_above: float = float("inf")
+
+    def send(self, messages: Iterable[Message]) -> list[str | None]:
+        notes = []
+        for message in messages:
+            hangs = message.event_bytes > self.hangs_above
+            time.sleep(message.limit_ms / 1000 if hangs else 0)
+            notes.append({"event_id": message.event_id, "limit_ms": message.limit_ms, "accepted": not hangs})
+        FolderSender(self.folder).send(Message(json.dumps(note)) for note in notes)
+        return [None if note["accepted"] else "timeout" for note in notes]
+
+
+def survive_hanging_receiver(spark: SparkSession, tables_dir: str, deadline_seconds: float = 3) -> DataFrame:
+    """Resend under a deadline to a receiver that hangs on large events, then without one to a receiver that doesn't.
+
+    Tells for each pending event what the first run stored, which limit its try had, and where it stands in the end.
+    """
+    store = new_store(spark, tables_dir, "archived_events")
+    settings, pending = forwarding_settings(spark, tables_dir, archive=store.root), store.read(UNSENT_EVENTS)
+    with suppress(TimeoutError):
+        hurried = replace(settings, deadline_seconds=deadline_seconds, overtime_seconds=deadline_seconds)
+        resend_once(spark, hurried, _StandIn(f"{store.root}/receiver/run_no=1", MAX_EVENT_BYTES))
+    (deadline,) = store.read(HEARTBEATS).select(F.unix_micros("deadline_at")).first()
+    outcome = F.when(F.col("tried_at").isNull(), "untried").when(F.col("sent_syslog"), "sent")
+    after_first_run = store.read(ARCHIVE).join(pending, "event_id", "left_semi").select(
+        "event_id",
+        (F.octet_length("event_json") > MAX_EVENT_BYTES).alias("hangs"),
+        F.timestamp_micros(F.lit(deadline)).alias("deadline_at"),
+        outcome.otherwise(F.col("send_error")).alias("first_outcome"),
+        "tried_at",
+    )
+    resend_once(spark, settings, _StandIn(f"{store.root}/receiver/run_no=2"))
+
+    notes = spark.read.json(f"{store.root}/receiver", "event_id bigint, limit_ms bigint, accepted boolean, run_no int")
+    got = notes.groupBy("event_id").agg(
+        F.min(F.when(F.col("run_no") == 1, F.col("limit_ms"))).alias("limit_ms"),
+        F.count_if("accepted").alias("lines_accepted"),
+    )
+    final = after_first_run.join(store.read(ARCHIVE).select("event_id", "sent_syslog"), "event_id")
+    counted = final.join(got, "event_id", "left").fillna({"lines_accepted": 0})
+    return counted.select(*after_first_run.columns, "limit_ms", "sent_syslog", "lines_accepted")

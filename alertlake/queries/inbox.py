@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from alertlake.functions.text import NO_STATION, normalize
 from alertlake.operators import intake, routing
+from alertlake.operators.events import alerts, with_key_text
 from alertlake.operators.intake import EVENT_KEY, FILE_KEY
-from alertlake.sources.tables import read_inputs, read_station_codes, read_table
+from alertlake.operators.tagging import with_station_tag
+from alertlake.sources.tables import read_inputs, read_spread, read_station_codes, read_table
 
 
 def _paths(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -87,3 +91,15 @@ def content_hashes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def tag_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The most important configured station code in each event's text."""
     return intake.enrich(_events(spark, tables_dir), read_station_codes(spark, tables_dir)).select(*EVENT_KEY, "cccc")
+
+
+def quoted_known_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The longest archived alert text within each incoming event's text, in upper case; null if it holds none.
+
+    It finds known alerts that a relay has wrapped or extended, and that therefore have a new hash.
+    """
+    archived = with_key_text(alerts(read_spread(spark, tables_dir, "archived_events")))
+    known = archived.select(normalize(F.col("key_text")).alias("code_text"))
+    known = known.withColumn("code_no", -F.length("code_text"))
+    tagged = with_station_tag(intake.enrich(_events(spark, tables_dir)), "normalized", known, "quoted")
+    return tagged.select(*EVENT_KEY, F.nullif("quoted", F.lit(NO_STATION)).alias("known_text"))

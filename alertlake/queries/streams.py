@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from alertlake.operators.events import is_dead_letter
 from alertlake.operators.intake import EVENT_KEY
-from alertlake.plans.maintenance import attach_exports
+from alertlake.plans.maintenance import load_exports
 from alertlake.queries import defaults
 from alertlake.queries.defaults import HEARTBEAT_CHECK_TIME, RUN_TIME, SEND_LOG_START, new_store
 from alertlake.sources.catalog import ARCHIVE
@@ -31,7 +31,7 @@ def stream_poll_ingest(
 ) -> DataFrame:
     """Take in and forward every new file version in a stream of sightings, and list the archived events."""
     store = _store(spark, store_dir)
-    attach_exports(store, tables_dir, ["processed_files"])
+    load_exports(store, tables_dir, ["processed_files"])
     sightings, settings = stream_table(spark, tables_dir, "alert_files"), defaults.collector_settings(store, tables_dir)
     ingest_stream(sightings, settings, defaults.outbox(store), poll_seconds=None, at=at).awaitTermination()
     return store.read(ARCHIVE).select(

@@ -2,21 +2,24 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from alertlake.operators import legacy, quarantine, retention
+from alertlake.functions.times import HOUR, MINUTE, micros, slot_start, utc_month
+from alertlake.operators import archive, legacy, quarantine, retention
 from alertlake.operators.events import is_dead_letter, with_event_time
 from alertlake.operators.intake import EVENT_KEY
 from alertlake.plans import closing, maintenance
 from alertlake.plans.context import Run
 from alertlake.plans.ingest import take_in_bad_files
-from alertlake.queries.defaults import RUN_TIME, collector_settings, new_store
-from alertlake.reports.files import monthly_contents
+from alertlake.queries.defaults import RUN_TIME, collector_settings, new_store, new_store_to_sweep
+from alertlake.reports.files import monthly_contents, path_history
+from alertlake.session import materialize_and_count
 from alertlake.settings import Settings
-from alertlake.sources.catalog import ARCHIVE, LEDGER, QUARANTINE
+from alertlake.sources.buckets import look_up
+from alertlake.sources.catalog import ARCHIVE, EVENTS, FILES, LEDGER, QUARANTINE
 from alertlake.sources.inbox import TableInbox
 from alertlake.sources.tables import read_spread, read_station_codes, read_table
 
@@ -28,6 +31,26 @@ def archive_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monthly_contents(store.read(ARCHIVE))
 
 
+def busiest_hour_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The events of the hour in which most were archived, the earliest if several tie, read without the rest."""
+    events = new_store(spark, tables_dir, "archived_events").read(EVENTS)
+    hours = events.groupBy(F.unix_seconds(slot_start("archived_at", HOUR)).alias("hour")).count()
+    seconds, _ = hours.orderBy(F.desc("count"), "hour").first() or (0, 0)
+    start = datetime.fromtimestamp(seconds, timezone.utc)
+    columns = ["event_id", "archived_at", "alert_type", "alert_level", "cccc", "event_json"]
+    return archive.archived_between(events, start, start + HOUR).select(*columns)
+
+
+def last_poll_history(spark: SparkSession, tables_dir: str, poll_interval: timedelta = 5 * MINUTE) -> DataFrame:
+    """What the ledger has on each path that the latest polls saw, looked up without reading the rest of it."""
+    store, sightings = new_store(spark, tables_dir, "processed_files"), read_table(spark, tables_dir, "alert_files")
+    (last_seen,) = sightings.agg(F.zeroifnull(F.max(F.unix_micros("seen_at")))).first()
+    recent = sightings.where(F.col("seen_at") > F.timestamp_micros(F.lit(last_seen - micros(poll_interval))))
+    polled = recent.where("not is_dir").select("source_path", F.sha2("raw_bytes", 256).alias("file_sha256"))
+    polled, polled_count = materialize_and_count(polled.distinct())
+    return path_history(polled, look_up(store.transaction(), FILES, polled, polled_count))
+
+
 def legacy_backfill(spark: SparkSession, tables_dir: str, at: datetime = RUN_TIME) -> DataFrame:
     """Archive the earlier system's raw alerts, enriched like new ones and without sending them."""
     settings = Settings(archive=new_store(spark).root, station_codes=read_station_codes(spark, tables_dir))
@@ -60,18 +83,15 @@ def compact_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
 def retag_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply the current station codes to the archive, and list the events whose tag changed."""
     store = new_store(spark, tables_dir, "archived_events")
-    before = store.read(ARCHIVE).select("event_id", F.col("cccc").alias("old_cccc"))
-    changed = maintenance.retag_archive(store, read_station_codes(spark, tables_dir))
-    return before.join(changed.select("event_id", F.col("cccc").alias("new_cccc")), "event_id")
+    changes = maintenance.retag_archive(store, read_station_codes(spark, tables_dir))
+    return changes.selectExpr("event_id", "old_value as old_cccc", "new_value as new_cccc")
 
 
 def rehash_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bring hashes of another length to 24 digits, and tell whether old and new agree as far as both go."""
     store = new_store(spark, tables_dir, "archived_events")
-    before = store.read(ARCHIVE).select("event_id", F.col("content_hash").alias("old_hash"))
-    changed = maintenance.rehash_archive(store).select("event_id", F.col("content_hash").alias("new_hash"))
-    consistent = F.startswith("old_hash", "new_hash") | F.startswith("new_hash", "old_hash")
-    return before.join(changed, "event_id").withColumn("consistent", consistent)
+    changes = maintenance.rehash_archive(store).selectExpr("event_id", "old_value as old_hash", "new_value as new_hash")
+    return changes.withColumn("consistent", F.startswith("old_hash", "new_hash") | F.startswith("new_hash", "old_hash"))
 
 
 def merge_send_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -125,16 +145,16 @@ def expire_archive_months(
     spark: SparkSession, tables_dir: str, at: datetime = RUN_TIME, retained_months: int = 3
 ) -> DataFrame:
     """Drop what is older than the retained months and no longer needed, and list the rows that stay with the reason."""
-    store = new_store(spark, tables_dir, "archived_events", "processed_files")
-    sightings = read_table(spark, tables_dir, "alert_files")
-    held = maintenance.expire_months(store, sightings, at, retained_months)
+    store, discard = new_store_to_sweep(spark, tables_dir, "archived_events", "processed_files")
+    held = maintenance.expire_months(store, read_table(spark, tables_dir, "alert_files"), at, retained_months)
+    store.sweep(discard)
     events, entries = (
         retention.with_reason(store.read(table), held, retention.retained_since(at, retained_months)).select(
             F.lit(kind).alias("record_kind"),
             F.col(table.id_column).alias("record_id"),
-            table.part().alias("record_month"),
+            utc_month(time).alias("record_month"),
             "kept_for",
         )
-        for kind, table in (("event", ARCHIVE), ("ledger", LEDGER))
+        for kind, table, time in (("event", EVENTS, "archived_at"), ("ledger", FILES, "processed_at"))
     )
     return events.union(entries)

@@ -11,7 +11,7 @@ from alertlake.functions.times import lag_ms, utc_day, utc_month
 from alertlake.operators.events import alerts, with_event_time
 from alertlake.sources.store import Table
 
-DAILY_SKETCHES = Table("daily_sketches", "archive_day date, event_count bigint, sketch binary", key=("archive_day",))
+DAILY_SKETCHES = Table("daily_sketches", "archive_day date, event_count bigint, sketch binary")
 
 # 2^14 registers: at most 16 kB a day, for a standard error of 0.8%.
 _SKETCH_BITS = 14

@@ -108,3 +108,19 @@ def closed_too_early(ledger: DataFrame, events: DataFrame) -> DataFrame:
     return join_summary(ledger.where(F.col("all_sent") | removed), unsent, FILE_KEY).select(
         "file_id", *FILE_KEY, removed.alias("source_deleted"), "unsent_events", "unsent_since"
     )
+
+
+def path_history(versions: DataFrame, ledger: DataFrame) -> DataFrame:
+    """For each path of the distinct versions: what the ledger has on it, and whether one of the versions is_known."""
+    taken = ledger.groupBy(*FILE_KEY).agg(F.count("*").alias("times"), F.max("processed_at").alias("taken_at"))
+    of_paths = join_summary(taken, versions.select("source_path").distinct(), ["source_path"])
+    return (
+        of_paths.join(versions.withColumn("seen", F.lit(True)), FILE_KEY, "full")
+        .groupBy("source_path")
+        .agg(
+            F.zeroifnull(F.sum("times")).alias("times_taken"),
+            F.count("times").alias("versions_taken"),
+            F.max("taken_at").alias("last_taken_at"),
+            F.bool_or(F.isnotnull("seen") & F.isnotnull("times")).alias("is_known"),
+        )
+    )

@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from functools import cache
 from urllib.parse import urlsplit
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource
 
 from alertlake.sources import hadoop
 
@@ -38,6 +41,10 @@ _DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_formats: WeakKeyDictionary[SparkSession, set[str]] = WeakKeyDictionary()
+_holders_lock = threading.Lock()
+_values_before: dict[tuple[SparkSession, str], list[str | None]] = {}
+
 
 def build_session(master: str | None = None, options: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. The jobs also work in any session that the caller already has."""
@@ -98,16 +105,45 @@ def materialize_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
 
 
 @contextmanager
-def lean_execution(spark: SparkSession) -> Iterator[None]:
-    """Keep the disk and memory use of the actions within low, and restore the session's options afterwards."""
-    changed = {name: before for name, value in _LEAN_OPTIONS.items() if (before := spark.conf.get(name)) != value}
-    for name in changed:
-        spark.conf.set(name, _LEAN_OPTIONS[name])
+def with_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
+    """Hold session options within. Threads may hold the same values at once; the last one restores the old ones."""
+    with _holders_lock:
+        for name, value in options.items():
+            _values_before.setdefault((spark, name), []).append(spark.conf.get(name, None))
+            spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name, before in changed.items():
-            spark.conf.set(name, before)
+        with _holders_lock:
+            for name in options:
+                if (before := _values_before[spark, name].pop()) is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, before)
+                if not _values_before[spark, name]:
+                    del _values_before[spark, name]
+
+
+@contextmanager
+def with_format(spark: SparkSession, source: type[DataSource]) -> Iterator[str]:
+    """Give the name under which readers and writers find a data source within, in whichever thread they run."""
+    if source.name() not in (known := _formats.setdefault(spark, set())):
+        spark.dataSource.register(source)
+        known.add(source.name())
+    # Spark looks formats up in the thread's active session, not in that of the DataFrame.
+    sessions = getattr(spark._jvm, "org.apache.spark.sql.classic.SparkSession")
+    before = sessions.getActiveSession()
+    sessions.setActiveSession(spark._jsparkSession)
+    try:
+        yield source.name()
+    finally:
+        if before.isDefined():
+            sessions.setActiveSession(before.get())
+
+
+def lean_execution(spark: SparkSession) -> AbstractContextManager[None]:
+    """Keep the disk and memory use of the actions within low."""
+    return with_options(spark, _LEAN_OPTIONS)
 
 
 def stored(rows: DataFrame, purpose: str) -> DataFrame:

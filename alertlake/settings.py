@@ -8,6 +8,7 @@ from typing import Any
 
 from alertlake.functions.paths import STORE_PREFIX
 from alertlake.functions.text import HASH_DIGITS, strip
+from alertlake.operators.tagging import Codes
 
 
 @dataclass(frozen=True)
@@ -35,14 +36,17 @@ class Settings:
         inputs: Which files to take in.
         job, service: Labels of every forwarded line.
         fixed_labels: Constant labels; env, site and cluster go into every forwarded line.
-        station_codes: Codes to look for in alert texts, most important first.
+        station_codes: Codes to look for in alert texts, most important first; or a table of any size with
+            code_no and code_text, which a settings file names by the path of its Parquet data.
         hash_digits: Length of the content hash in hex digits; the default unless it is positive.
         heartbeat_token: Name under which monitoring expects this collector's heartbeat.
         host, application: Header fields of the syslog lines.
         release_after_send: Whether fully sent source files are released for removal.
         error_root: Folder or URI below which the inputs' error folders lie; by default the inbox's root.
-        deadline_seconds: If set, a run works in slices, begins none after this time and is then reported
-            as failed. It keeps what it has finished, which is at least one slice with work in it.
+        send_limit_seconds: How long sending one line may take, unless less time than that is left.
+        deadline_seconds: If set, a run works in slices, begins no slice and no line after this time and is
+            then reported as failed. It keeps what it has finished, and the outcome of every try.
+        overtime_seconds: A run that is out of time before it has finished anything sends for so much longer.
         slice_rows: How many files, or events to resend, the first slice has. Later ones grow while time allows.
         grace_seconds: A slice that is still at work so long after the deadline is cancelled and stores nothing.
     """
@@ -53,20 +57,22 @@ class Settings:
     job: str = ""
     service: str = "alerts"
     fixed_labels: Mapping[str, str | None] = field(default_factory=dict)
-    station_codes: Sequence[str | None] = ()
+    station_codes: Codes = ()
     hash_digits: int = HASH_DIGITS
     heartbeat_token: str = ""
     host: str = ""
     application: str = "forwarder"
     release_after_send: bool = True
     error_root: str | None = None
+    send_limit_seconds: float = 3
     deadline_seconds: float | None = None
+    overtime_seconds: float = 120
     slice_rows: int = 10_000
     grace_seconds: float = 300
 
     def __post_init__(self) -> None:
-        if self.slice_rows < 1:
-            raise ValueError("slice_rows must be positive")
+        if min(self.slice_rows, self.send_limit_seconds, self.overtime_seconds) <= 0:
+            raise ValueError("slice_rows, send_limit_seconds and overtime_seconds must be positive")
         if self.hash_digits <= 0:
             object.__setattr__(self, "hash_digits", HASH_DIGITS)
 

@@ -1,7 +1,7 @@
 """Senders hand syslog lines to a receiver. Any picklable object with a `send` method is one.
 
-Tasks call `send` with a batch of lines at a time. A task that is retried sends its lines again,
-so delivery is at least once.
+Tasks call `send` with a batch of lines at a time. A task that is retried sends its lines again, so delivery is at
+least once. Only an outbox folder can take lines back, and so gets them once; see `outbox.py`.
 """
 
 from __future__ import annotations
@@ -9,16 +9,23 @@ from __future__ import annotations
 import socket
 import time
 import uuid
-from collections.abc import Callable, Sequence
+from collections import deque
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import suppress
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from datetime import datetime, timedelta, timezone
+from itertools import chain
 from typing import NamedTuple, Protocol
 
 from alertlake.sources.files import open_root, write_new
 
+SEND_LIMIT_MS = 3000
+
 # The least time for which a closing connection is watched for a reset.
 _MIN_RESET_WAIT_SECONDS = 0.02
 
+_MILLISECOND = timedelta(milliseconds=1)
+
 
 class Message(NamedTuple):
     """One line for a receiver.
@@ -27,44 +34,116 @@ class Message(NamedTuple):
         line: The text, without its line end.
         event_bytes: The size of the event's JSON; 0 for a heartbeat.
         position: Where the order of lines matters, a text that sorts in that order.
+        event_id: The event's id, if it is in the archive already.
+        limit_ms: How long sending it may take.
     """
 
     line: str
     event_bytes: int = 0
     position: str | None = None
+    event_id: int | None = None
+    limit_ms: int = SEND_LIMIT_MS
 
 
 class Sender(Protocol):
     """A sender that sets `orders_by_position` may be given ordered lines by many tasks at once."""
 
-    def send(self, messages: Sequence[Message]) -> list[str | None]:
-        """Send in order. Return None for each accepted message and the reason for each refused one."""
+    def send(self, messages: Iterable[Message]) -> Iterable[str | None]:
+        """Send in order, and return or yield None for each accepted message and the reason for each refused one.
+
+        Take each message only when its turn has come, since that is when it gets its time and its limit.
+        """
+
+
+class Refusal(Exception):
+    """Raised by a sender to give its reason in its own words."""
+
+
+class Try(NamedTuple):
+    """What came of a message: why it was refused, if so, and when its try began. An untried one has neither."""
+
+    refusal: str | None = None
+    tried_at: datetime | None = None
 
 
-def try_send(sender: Sender, messages: Sequence[Message]) -> list[str | None]:
-    """Send a batch. If the sender raises, its halves are sent again, until only the lines that cause it are refused."""
+@dataclass(frozen=True)
+class Timing:
+    """When lines may go out, and which time they carry.
+
+    Attributes:
+        at: The time to record for every try, whose line stays as it is. By default both get the time of sending.
+        cutoff: No try begins after this instant, and none gets a limit that reaches beyond it.
+        limit_ms: The greatest limit of a try.
+    """
+
+    at: datetime | None = None
+    cutoff: datetime | None = None
+    limit_ms: int = SEND_LIMIT_MS
+
+    def begin(self, message: Message) -> tuple[Message, datetime] | None:
+        """The message as it goes out now, and the time of its try; None if it is too late."""
+        now, line, limit_ms = datetime.now(timezone.utc), message.line, self.limit_ms
+        if self.cutoff:
+            if now > self.cutoff:
+                return None
+            limit_ms = max(1, min(limit_ms, (self.cutoff - now) // _MILLISECOND))
+        if not self.at:
+            priority, _, rest = line.split(" ", 2)
+            stamp = f"{now:%Y-%m-%dT%H:%M:%S.%f}".rstrip("0").rstrip(".")
+            line = f"{priority} {stamp}Z {rest}"
+        return Message(line, *message[1:-1], limit_ms), self.at or now
+
+
+def _offer(sender: Sender, messages: Iterable[Message], timing: Timing) -> tuple[list[Try], int]:
+    """One call of the sender: a try for each message that it took, and how many of those it left without an answer."""
+    times, answers, failure = [], [], "the sender gave no outcome"
+
+    def in_turn() -> Iterator[Message]:
+        for message in messages:
+            if not (begun := timing.begin(message)):
+                return
+            times.append(begun[1])
+            yield begun[0]
+
+    offered = in_turn()
     try:
-        return sender.send(messages)
+        answers.extend(sender.send(offered))
     except Exception as error:
-        if len(messages) <= 1:
-            return [f"{type(error).__name__}: {error}"] * len(messages)
-    middle = len(messages) // 2
-    return try_send(sender, messages[:middle]) + try_send(sender, messages[middle:])
+        failure = str(error) if isinstance(error, Refusal) else f"{type(error).__name__}: {error}"
+    if not times:
+        next(offered, None)
+    unanswered = max(len(times) - len(answers), 0)
+    return list(map(Try, answers + [failure] * unanswered, times)), unanswered
+
+
+def try_send(sender: Sender, messages: Sequence[Message], timing: Timing) -> list[Try]:
+    """Send a batch, as far as time allows.
+
+    If the sender raises with several lines unanswered, those go once more, each alone, which singles out a line that
+    the receiver chokes on. The lines that it had not taken yet go on as a batch. So no line goes out more than twice.
+    """
+    tries: list[Try] = []
+    while (done := len(tries)) < len(messages):
+        made, unanswered = _offer(sender, messages[done:], timing)
+        if not made:
+            break
+        tries += made
+        for place in range(len(tries) - unanswered, len(tries)) if unanswered > 1 else ():
+            [tries[place]] = _offer(sender, [messages[place]], timing)[0] or [tries[place]]
+    return tries + [Try()] * (len(messages) - len(tries))
 
 
 @dataclass(frozen=True)
 class TcpSender:
-    """Sends LF-terminated lines over TCP, with one connection per batch and a time limit per line.
+    """Sends LF-terminated lines over TCP, with one connection per batch and each line within its time limit.
 
-    Syslog has no acknowledgements. If a connection breaks, any of its lines may be lost, so they are
-    sent again with a connection each, which also singles out a line that the receiver chokes on. If
-    no connection can be made, the batch fails at once instead of waiting out the limit line by line.
+    Syslog has no acknowledgements. If a connection breaks, any of its lines may be lost, so none of them is
+    answered. If no connection can be made, the batch fails at once instead of waiting out the limit line by line.
     `connect` replaces socket.create_connection, for example to add TLS.
     """
 
     host: str
     port: int
-    timeout_seconds: float = 3.0
     connect: Callable[[tuple[str, int], float], socket.socket] | None = None
 
     @classmethod
@@ -75,56 +154,55 @@ class TcpSender:
             raise ValueError(f"expected host:port, not {address!r}")
         return cls(host.strip("[]"), int(port))
 
-    def send(self, messages: Sequence[Message]) -> list[str | None]:
-        outcomes: list[str | None] = []
-        doubtful_until = 0
-        while (start := len(outcomes)) < len(messages):
-            dialled_at = time.monotonic()
-            try:
-                connection = (self.connect or socket.create_connection)((self.host, self.port), self.timeout_seconds)
-            except OSError as error:
-                return outcomes + [f"connect to {self.host}:{self.port}: {error}"] * (len(messages) - start)
-            end = start + 1 if start < doubtful_until else len(messages)
-            # Connecting took one round trip, and a reset takes no longer than that to come back.
-            reset_wait = min(_MIN_RESET_WAIT_SECONDS + 2 * (time.monotonic() - dialled_at), self.timeout_seconds)
+    def send(self, messages: Iterable[Message]) -> list[str | None]:
+        if (first := next(rest := iter(messages), None)) is None:
+            return []
+        messages, dialled_at = chain([first], rest), time.monotonic()
+        try:
+            connection = (self.connect or socket.create_connection)((self.host, self.port), first.limit_ms / 1000)
+        except OSError as error:
+            return [f"connect to {self.host}:{self.port}: {error}" for _ in messages]
+        # Connecting took one round trip, and a reset takes no longer than that to come back.
+        reset_wait = _MIN_RESET_WAIT_SECONDS + 2 * (time.monotonic() - dialled_at)
+        try:
             with connection:
-                tried, failure = _write_lines(connection, messages[start:end], reset_wait)
-            if failure and tried > 1:
-                doubtful_until = start + tried
-            else:
-                outcomes += [failure] * tried
-        return outcomes
+                return [None] * _write_lines(connection, messages, first.limit_ms, reset_wait)
+        except OSError as error:
+            raise Refusal(f"write: {error}") from error
 
 
-def _write_lines(connection: socket.socket, messages: Sequence[Message], reset_wait: float) -> tuple[int, str | None]:
-    """Write until something fails. Returns how many lines were begun, and the failure."""
-    tried = 0
-    try:
-        for message in messages:
-            tried += 1
-            connection.sendall(f"{message.line}\n".encode())
-        connection.shutdown(socket.SHUT_WR)
-        # A receiver that has dropped lines answers the end of the stream with a reset.
-        connection.settimeout(reset_wait)
-        with suppress(TimeoutError):
-            connection.recv(1)
-    except OSError as error:
-        return tried, f"write: {error}"
-    return tried, None
+def _write_lines(connection: socket.socket, messages: Iterable[Message], limit_ms: int, reset_wait: float) -> int:
+    """Write to a connection that was opened with `limit_ms`, end it, and tell how many lines there were."""
+    count = 0
+    for count, message in enumerate(messages, 1):
+        if message.limit_ms != limit_ms:
+            connection.settimeout((limit_ms := message.limit_ms) / 1000)
+        connection.sendall(f"{message.line}\n".encode())
+    connection.shutdown(socket.SHUT_WR)
+    # A receiver that has dropped lines answers the end of the stream with a reset.
+    connection.settimeout(min(reset_wait, limit_ms / 1000))
+    with suppress(TimeoutError):
+        connection.recv(1)
+    return count
+
+
+def outbox_name(position: str | None) -> str:
+    """A new name for a file of lines. Names sort by the position of their first line, or else by time."""
+    return f"{position or time.time_ns() // 1000}-{uuid.uuid4().hex}.log"
 
 
 @dataclass(frozen=True)
 class FolderSender:
-    """Writes each batch as a UTF-8 text file for a log shipper, which reads them in the order of their names."""
+    """Writes lines to UTF-8 text files for a log shipper, which reads them in the order of their names."""
 
     folder: str
     orders_by_position = True
 
-    def send(self, messages: Sequence[Message]) -> list[str | None]:
-        if messages:
+    def send(self, messages: Iterable[Message]) -> list[str | None]:
+        if messages := list(messages):
             system, folder = open_root(self.folder)
-            name = f"{messages[0].position or time.time_ns() // 1000}-{uuid.uuid4().hex}.log"
-            write_new(system, f"{folder}/{name}", "".join(f"{message.line}\n" for message in messages).encode())
+            content = "".join(f"{message.line}\n" for message in messages).encode()
+            write_new(system, f"{folder}/{outbox_name(messages[0].position)}", content)
         return [None] * len(messages)
 
 
@@ -135,10 +213,21 @@ class SizeLimit:
     sender: Sender
     max_event_bytes: int
 
-    def send(self, messages: Sequence[Message]) -> list[str | None]:
-        fits = [message.event_bytes <= self.max_event_bytes for message in messages]
-        outcomes = iter(self.sender.send([message for message, fit in zip(messages, fits) if fit]))
-        return [next(outcomes) if fit else "too long" for fit in fits]
+    def send(self, messages: Iterable[Message]) -> Iterator[str | None]:
+        fits = deque()
+
+        def fitting() -> Iterator[Message]:
+            for message in messages:
+                fits.append(message.event_bytes <= self.max_event_bytes)
+                if fits[-1]:
+                    yield message
+
+        for outcome in self.sender.send(fitting()):
+            while not fits.popleft():
+                yield "too long"
+            yield outcome
+        while fits and not fits.popleft():
+            yield "too long"
 
 
 @dataclass(frozen=True)
@@ -147,5 +236,20 @@ class Unavailable:
 
     reason: str = "receiver is unavailable"
 
-    def send(self, messages: Sequence[Message]) -> list[str | None]:
-        return [self.reason] * len(messages)
+    def send(self, messages: Iterable[Message]) -> Iterator[str | None]:
+        return (self.reason for _ in messages)
+
+
+class _Accepting:
+    def send(self, messages: Iterable[Message]) -> Iterator[str | None]:
+        return (None for _ in messages)
+
+
+def without_outbox(sender: Sender) -> tuple[Sender, str | None]:
+    """If the sender's lines end in an outbox: a sender that answers alike but writes nothing, and that folder."""
+    if type(sender) is FolderSender:
+        return _Accepting(), sender.folder
+    if type(sender) is SizeLimit:
+        inner, folder = without_outbox(sender.sender)
+        return replace(sender, sender=inner), folder
+    return sender, None

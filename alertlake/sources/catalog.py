@@ -1,47 +1,67 @@
-"""The tables that runs keep in the store."""
+"""The tables that runs keep in the store, and the views that give their current state.
+
+Events and ledger rows are written once. What happens to them later goes to narrow logs, RESENDS and FILE_STATES,
+which ARCHIVE and LEDGER join back on. Runs read neither view: they work from UNSENT_EVENTS and OPEN_FILES.
+"""
+
+from pyspark.sql import DataFrame
 
 from alertlake.functions.times import utc_month
-from alertlake.sources.store import Table
+from alertlake.operators import delivery, ledger
+from alertlake.sources.buckets import bucketed
+from alertlake.sources.store import Table, Transaction, View
 from alertlake.sources.tables import SCHEMAS
 
-# One row per event. The columns after the exported ones are null in imported rows. Only the dead
-# letter of a whole file has raw_content and raw_bytes, `copies` is set by compaction, and an event
-# that was salvaged from a dead letter has its dead_letter_id.
-ARCHIVE = Table(
+# One row per event, with the outcome of its first try. The columns after the exported ones are null in
+# imported rows. Only the dead letter of a whole file has raw_content and raw_bytes, `copies` is set by
+# compaction, and an event that was salvaged from a dead letter has its dead_letter_id. The order and the
+# small row groups let a search for unsent events, or for a span of time, skip most of a month.
+EVENTS = Table(
     "archive",
     SCHEMAS["archived_events"]
     + """, source_type string, flat_json string, normalized string, decode_error string, raw_bytes binary,
     error_dir string, copies bigint, dead_letter_id bigint, tried_at timestamp, archive_month string""",
-    key=("event_id",),
     split_by="archive_month",
+    sort_by=("sent_syslog", "archived_at", "event_id"),
     id_column="event_id",
     defaults={"archive_month": lambda: utc_month("archived_at")},
+    parquet_options={"parquet.block.size": 32 << 20, "parquet.page.row.count.limit": 2000},
 )
 
 # The unchanged bytes of every file taken in, held once and not with each of its events.
 RAW_FILES = Table(
     "raw_files",
     """source_path string, file_sha256 string, modified_at timestamp, alert_type string, error_dir string,
-    raw_bytes binary, store_name string, archived_at timestamp, archive_month string""",
+    size_bytes bigint, raw_bytes binary, store_name string, archived_at timestamp, archive_month string""",
     split_by="archive_month",
 )
 
-# One row per file taken in. `deleted` means that the source has left the inbox.
-LEDGER = Table(
-    "ledger",
-    SCHEMAS["processed_files"],
-    key=("file_id",),
-    split_by=lambda: utc_month("processed_at"),
-    id_column="file_id",
+# One row per file, as it was taken in.
+FILES = bucketed("ledger", SCHEMAS["processed_files"], "source_path", id_column="file_id")
+
+# One row per try to send an event: those whose outcome its row in EVENTS does not show yet, and all others.
+RESENDS = Table("resends", SCHEMAS["send_attempts"])
+SETTLED_TRIES = Table(
+    "settled_tries",
+    f"{SCHEMAS['send_attempts']}, month string",
+    split_by="month",
+    defaults={"month": lambda: utc_month("attempted_at")},
 )
 
-# The archive rows that await delivery, and the files that await that or their disposal; see plans/backlog.py.
-# An unreadable file in quarantine has no ledger row, and so no file_id.
-UNSENT_EVENTS = Table("unsent_events", ARCHIVE.ddl)
-OPEN_FILES = Table("open_files", f"{LEDGER.ddl}, stored_as string, move_error string, last_outcome string")
+# One row each time a file's state changed or something became of its source; operators/disposal.py has the
+# outcomes. state_no rises from commit to commit. An unreadable file has no ledger row, and so no file_id.
+FILE_STATES = Table(
+    "file_states",
+    """file_id bigint, source_path string, file_sha256 string, state_no bigint, all_sent boolean, deleted boolean,
+    deleted_at timestamp, last_error string, run_id bigint, released_at timestamp, source_action string,
+    stored_as string, outcome string, action_error string""",
+)
 
-# One row per try to send an event.
-ATTEMPTS = Table("attempts", SCHEMAS["send_attempts"])
+# The work that is left: events that await delivery, and files that await that or their disposal.
+UNSENT_EVENTS = Table("unsent_events", "event_id bigint, archive_month string, source_path string, file_sha256 string")
+OPEN_FILES = Table(
+    "open_files", f"{SCHEMAS['processed_files']}, stored_as string, move_error string, last_outcome string"
+)
 
 # Bad files with their bytes, the name each has in its error folder and why copying it there failed.
 QUARANTINE = Table(
@@ -51,18 +71,40 @@ QUARANTINE = Table(
     split_by="error_dir",
 )
 
-# One row each time something became of a source file that may go; see operators/disposal.py for the outcomes.
-RELEASES = Table(
-    "releases",
-    """source_path string, file_sha256 string, run_id bigint, released_at timestamp, source_action string,
-    outcome string, action_error string""",
-)
-
-# One row per run.
+# One row per run. deadline_at is when it had to stop sending, overtime included.
 HEARTBEATS = Table(
     "heartbeats",
     """run_id bigint, host_name string, deadman string, status string, error_text string, started_at timestamp,
     ended_at timestamp, duration_ms bigint, events_new bigint, events_sent_ok bigint, events_sent_err bigint,
     events_replay_ok bigint, events_replay_err bigint, files_ingested bigint, files_deleted bigint,
-    max_lag_ms bigint""",
+    max_lag_ms bigint, deadline_at timestamp""",
 )
+
+
+def _archive(tables: Transaction) -> DataFrame:
+    return delivery.after_resends(tables.read(EVENTS), tables.read(RESENDS))
+
+
+def _ledger(tables: Transaction) -> DataFrame:
+    return ledger.in_latest_state(tables.read(FILES).drop("key_hash", "bucket"), tables.read(FILE_STATES))
+
+
+def _attempts(tables: Transaction) -> DataFrame:
+    return tables.read(SETTLED_TRIES).drop("month").union(tables.read(RESENDS))
+
+
+def _releases(tables: Transaction) -> DataFrame:
+    return tables.read(FILE_STATES).where("outcome is not null")
+
+
+# Every event in its present delivery state.
+ARCHIVE: View = _archive
+
+# Every file taken in, in its present state. `deleted` means that the source has left the inbox.
+LEDGER: View = _ledger
+
+# Every try to send an event.
+ATTEMPTS: View = _attempts
+
+# What became of the source files that may go.
+RELEASES: View = _releases

@@ -45,15 +45,31 @@ def _kind(entry: os.DirEntry) -> str:
     return FILE if entry.is_file() else SPECIAL
 
 
-def list_folder(system: fs.FileSystem, folder: str) -> Iterator[tuple[str, str]]:
-    """The name and kind of each entry; nothing if the folder is gone. Raises OSError if it cannot be listed."""
+def _changed_since(entry: os.DirEntry, since_ns: int) -> bool:
+    """The status change time also moves when a file is renamed or its modification time is set back."""
+    try:
+        return any(entry.stat(follow_symlinks=follow).st_ctime_ns >= since_ns for follow in (False, True))
+    except OSError:
+        return not entry.is_symlink()
+
+
+def list_folder(system: fs.FileSystem, folder: str, since_ns: int = 0) -> Iterator[tuple[str, str]]:
+    """The name and kind of each entry; nothing if the folder is gone. Raises OSError if it cannot be listed.
+
+    Files that last changed before `since_ns`, in nanoseconds since 1970, are left out.
+    """
     with suppress(FileNotFoundError, NotADirectoryError):
         if isinstance(system, fs.LocalFileSystem):
             with os.scandir(folder or ".") as entries:
-                yield from ((entry.name, _kind(entry)) for entry in entries)
+                for entry in entries:
+                    if (kind := _kind(entry)) != FILE or not since_ns or _changed_since(entry, since_ns):
+                        yield entry.name, kind
         else:
             for info in system.get_file_info(fs.FileSelector(folder.rstrip("/"))):
-                yield info.base_name, FOLDER if info.type == fs.FileType.Directory else FILE
+                if info.type == fs.FileType.Directory:
+                    yield info.base_name, FOLDER
+                elif (info.mtime_ns or since_ns) >= since_ns:
+                    yield info.base_name, FILE
 
 
 def exists(system: fs.FileSystem, path: str) -> bool:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from contextlib import closing
 
@@ -26,16 +27,20 @@ def files_and_bytes(spark: SparkSession, path: str) -> tuple[int, int]:
     return summary.getFileCount(), summary.getLength()
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder stands at the path."""
-    system, located = _locate(spark, path)
-    return system.exists(located)
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """What a glob pattern matches below a folder, as paths from that folder; nothing if the folder is missing."""
+    system, located = _locate(spark, f"{folder}/{pattern}")
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.globStatus(located))
+    # The paths come over as one text, not in a call each. A new one begins where a scheme follows a comma.
+    listed = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)[1:-1]
+    depth = 1 + pattern.count("/")
+    return ["/".join(path.split("/")[-depth:]) for path in re.split(r",(?=[\w+.-]+:/)", listed) if path]
 
 
-def names_in(spark: SparkSession, folder: str) -> list[str]:
-    """The names of a small folder's entries."""
-    system, located = _locate(spark, folder)
-    return [entry.getPath().getName() for entry in system.listStatus(located)]
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a file or folder that the running job has made itself."""
+    system, located = _locate(spark, path)
+    system.delete(located, True)
 
 
 def read_text(spark: SparkSession, path: str) -> str:

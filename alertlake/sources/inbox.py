@@ -6,11 +6,13 @@ a file that cannot be read.
 
 from __future__ import annotations
 
+import logging
 import os
 import re
 from collections import deque
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cache, reduce
 from typing import NamedTuple, Protocol
 
 import pyarrow as pa
@@ -26,12 +28,16 @@ from alertlake.session import materialize
 from alertlake.settings import InputSpec
 from alertlake.sources.files import FILE, FOLDER, LINKED_FOLDER, below, exists, list_folder, open_root, read_bytes
 
+log = logging.getLogger(__name__)
+
 EVERY_FILE = (InputSpec(1, "/**", is_typed=False),)
 
+# Listed files, folders with a final slash, and entries with the problem that keeps them from being looked at.
+LISTING = pa.schema({"source_path": pa.string(), "problem": pa.string()})
+
 _PATHS_PER_TASK = 10_000
 _BATCH_ROWS = 10_000
 _BATCH_BYTES = 32 << 20
-_LISTING = pa.schema({"source_path": pa.string(), "problem": pa.string()})
 _CONTENTS = pa.schema({"source_path": pa.string(), "modified_at": pa.timestamp("us", "UTC"), "raw_bytes": pa.binary()})
 
 
@@ -41,14 +47,14 @@ class Scan(NamedTuple):
     Attributes:
         paths: The sightings' distinct paths, which are cheap to read.
         path_count: At most how many there are, if known.
-        once_per_path: Whether no path is sighted twice.
+        is_live: Whether it shows real files as they are now, so that no path is sighted twice.
         passed_over: What could not be looked at; '' if nothing.
     """
 
     sightings: DataFrame
     paths: DataFrame
     path_count: int | None
-    once_per_path: bool = False
+    is_live: bool = False
     passed_over: str = ""
 
 
@@ -95,6 +101,39 @@ class TableInbox:
         return disposal.without_disposer(join_summary(released, listed, ["source_path"], "left"), outcome)
 
 
+class _Listed(NamedTuple):
+    files: DataFrame
+    file_count: int
+    folders: DataFrame
+    folder_count: int
+    problem_count: int
+    example: str | None
+
+
+def _sorted_out(entries: DataFrame) -> _Listed:
+    """Materialize rows of a LISTING, and tell their kinds apart."""
+    found, fine, is_folder = Observation(), F.col("problem").isNull(), F.col("source_path").endswith("/")
+    entries = entries.observe(
+        found,
+        F.count_if(fine & ~is_folder).alias("file_count"),
+        F.count_if(fine & is_folder).alias("folder_count"),
+        F.count("problem").alias("problem_count"),
+        F.min(F.concat("source_path", F.lit(": "), "problem")).alias("example"),
+    )
+    paths = materialize(entries).where(fine).select("source_path")
+    return _Listed(files=paths.where(~is_folder), folders=paths.where(is_folder), **found.get)
+
+
+def usable_patterns(inputs: Sequence[InputSpec]) -> list[str]:
+    """The inputs' distinct patterns, without the blank and the malformed ones."""
+    return sorted({spec.glob_pattern for spec in inputs if glob_regex(spec.glob_pattern)})
+
+
+@cache
+def _warn_of_no_disposer(root: str) -> None:
+    log.warning("the inbox %s has no disposer, so finished files stay in it", root or "/")
+
+
 @dataclass(frozen=True)
 class FolderInbox:
     """Real files, whose source_path is their path below `root`. Only a `disposer` takes any of them away.
@@ -102,45 +141,44 @@ class FolderInbox:
     Spark's binaryFile source would silently skip names that begin with '.' or '_', cannot report
     an unreadable file, and keeps its whole listing in one process. Here tasks do the listing and
     the reading, with a shuffle between them so that a crowded folder is read by many tasks.
+    If a LISTING of the `changes` is given, a scan looks at only those files.
     """
 
     spark: SparkSession
     root: str = ""
     entries_per_task: int = 50_000
     disposer: disposal.Disposer | None = None
+    changes: DataFrame | None = None
 
     def scan(self, inputs: Sequence[InputSpec] = EVERY_FILE) -> Scan:
         """List only the folders that can hold a match. A large tree fans out from pass to pass."""
-        patterns = sorted({spec.glob_pattern for spec in inputs if glob_regex(spec.glob_pattern)})
+        passes = [_sorted_out(self.changes)] if self.changes is not None else self._walk(usable_patterns(inputs))
+        paths = reduce(DataFrame.union, (own.files for own in passes))
+        scan = self.look_at(paths, sum(own.file_count for own in passes))
+        if not (example := next(filter(None, (own.example for own in passes)), None)):
+            return scan
+        problem_count = sum(own.problem_count for own in passes)
+        return scan._replace(passed_over=f"entries passed over: {problem_count}, such as {example}")
+
+    def _walk(self, patterns: Sequence[str]) -> list[_Listed]:
         starts = sorted(set(map(glob_folder, patterns)))
         folders = self.spark.range(1, numPartitions=1).select(F.explode(constant_array(starts)).alias("source_path"))
-        walk, fine = _folder_walk(self.root, patterns, self.entries_per_task), F.col("problem").isNull()
-        is_folder = F.col("source_path").endswith("/")
-        paths, path_count, folder_count, problem_count, example = folders.limit(0), 0, len(starts), 0, None
-        while folder_count:
-            found = Observation()
-            entries = self._deal_out(folders, folder_count).mapInArrow(walk, from_arrow_schema(_LISTING)).observe(
-                found,
-                F.count_if(fine & ~is_folder).alias("files"),
-                F.count_if(fine & is_folder).alias("folders"),
-                F.count("problem").alias("problems"),
-                F.min(F.concat("source_path", F.lit(": "), "problem")).alias("example"),
-            )
-            entries = materialize(entries).where(fine).select("source_path")
-            paths, path_count = paths.union(entries.where(~is_folder)), path_count + found.get["files"]
-            folders, folder_count = entries.where(is_folder), found.get["folders"]
-            problem_count, example = problem_count + found.get["problems"], example or found.get["example"]
-        passed_over = f"entries passed over: {problem_count}, such as {example}" if problem_count else ""
-        return self.look_at(paths, path_count)._replace(passed_over=passed_over)
+        walk, folder_count, passes = _folder_walk(self.root, patterns, self.entries_per_task), len(starts), []
+        while folder_count or not passes:
+            entries = self._deal_out(folders, folder_count).mapInArrow(walk, from_arrow_schema(LISTING))
+            passes.append(_sorted_out(entries))
+            folders, folder_count = passes[-1].folders, passes[-1].folder_count
+        return passes
 
     def look_at(self, paths: DataFrame, path_count: int) -> Scan:
         contents = self._deal_out(paths, path_count).mapInArrow(_file_reader(self.root), from_arrow_schema(_CONTENTS))
         sightings = contents.withColumns({"seen_at": F.current_timestamp(), "is_dir": F.lit(False)})
-        return Scan(sightings, paths, path_count, once_per_path=True)
+        return Scan(sightings, paths, path_count, is_live=True)
 
     def dispose(self, released: DataFrame, error_root: str) -> DataFrame:
         inspected = disposal.inspect(released, self.root)
         if self.disposer is None:
+            _warn_of_no_disposer(self.root)
             return disposal.without_disposer(inspected, F.col("outcome"))
         return disposal.dispose(materialize(inspected), self.disposer, self.root, error_root)
 
@@ -165,10 +203,11 @@ def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(schema)))
 
 
-def _folder_lister(root: str, patterns: Sequence[str]):
+def folder_lister(root: str, patterns: Sequence[str], since_ns: int = 0):
     """Gives a folder's matching files and the folders that may hold more, each with the problem that it has.
 
     Plain patterns follow linked folders. `**` does not, because links may loop, and reports them instead.
+    Files that last changed before `since_ns` are left out.
     """
     system, base = open_root(root)
     matchers = [re.compile(glob_regex(pattern).removesuffix(r"\z")).fullmatch for pattern in patterns]
@@ -177,7 +216,7 @@ def _folder_lister(root: str, patterns: Sequence[str]):
 
     def entries(folder: str) -> Iterator[tuple[str, str | None]]:
         try:
-            for name, kind in list_folder(system, below(base, folder)):
+            for name, kind in list_folder(system, below(base, folder), since_ns):
                 if kind in (FOLDER, LINKED_FOLDER):
                     path = f"{folder}{name}/"
                     usable = kind == FOLDER or on_plain_way(path)
@@ -198,7 +237,7 @@ def _folder_walk(root: str, patterns: Sequence[str], budget: int):
     """A task lists folders until it has seen `budget` entries, and hands the rest back with their final slash."""
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        entries, rows, seen = _folder_lister(root, patterns), [], 0
+        entries, rows, seen = folder_lister(root, patterns), [], 0
         folders = deque(sorted(folder for batch in batches for folder in batch["source_path"].to_pylist()))
         while folders and seen < budget:
             for path, problem in entries(folders.popleft()):
@@ -208,9 +247,9 @@ def _folder_walk(root: str, patterns: Sequence[str], budget: int):
                 else:
                     rows.append((path, problem))
                 if len(rows) == _BATCH_ROWS:
-                    yield _batch(rows, _LISTING)
+                    yield _batch(rows, LISTING)
                     rows = []
-        yield _batch(rows + [(folder, None) for folder in folders], _LISTING)
+        yield _batch(rows + [(folder, None) for folder in folders], LISTING)
 
     return walk
 

@@ -1,84 +1,79 @@
-"""A folder of Parquet tables that change together or not at all.
+"""A folder of plain partitioned Parquet tables that change together or not at all.
 
-Every write goes to a new segment folder, and a small manifest that is published last says which
-segments count. So a job that stops halfway leaves no trace in the tables, and nothing is ever
-overwritten or deleted. An update writes only the changed rows; reading lays them over the rest, until
-there are so many that the parts they touch, such as months, are rewritten.
+    <root>/archive/commit_no=7/archive_month=202503/part-*.parquet
+    <root>/_commits/0000000008.json
 
-    <root>/_commits/0000000007.json
-    <root>/archive/segment=0000000007-00-3fa9c2d1/archive_month=202503/part-*.parquet
+A job only ever adds folders, under a commit number of its own. A small marker, which names no file or folder, tells
+which numbers never finished and with which number a table or one of its partitions was last overwritten.
+So a job that stops halfway changes nothing. Overwritten and unfinished folders are not deleted here; `sweep` hands
+them to the store's owner, after which any Parquet reader sees just what `read` does.
 
-A store has one writer at a time. A second one fails when it commits.
+A store has one writer at a time. Of two that overlap, one fails.
 """
 
 from __future__ import annotations
 
 import json
-import uuid
-from bisect import bisect_left
+import threading
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, field
 from functools import cached_property
-from itertools import count, product, takewhile
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from alertlake.operators.skew import as_blocks, with_row_number
-from alertlake.session import materialize
+from alertlake.session import with_options
 from alertlake.sources import hadoop
 
 # Ids that the store hands out begin far above those of imported rows.
 FIRST_OWN_ID = 1 << 48
 
-# Frequent small runs would leave countless tiny segments, so this many are merged into one.
-MAX_SMALL_SEGMENTS = 32
-SMALL_SEGMENT_ROWS = 1_000_000
+_LAYOUT = 3
+_WHOLE_TABLE = "*"
 
-# Changed rows are folded in once they are no longer few and number this share of the rows they lie over.
-FOLD_SHARE = 0.1
+# A writer that lost its turn may still be writing, so a sweep forgets only the older unfinished numbers.
+_UNFINISHED_REMEMBERED = 100
 
-_LAYOUT = 2
-_REMOVED = "is_removed"
+# Spark's default type for instants has no statistics by which a reader could skip rows.
+_WRITE_OPTIONS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table. Only one with a `key` can be updated.
-
-    Its parts are the values of `split_by`, a column or an expression, which must be few and must never
-    change for a key. A `clustered` table shuffles its rows by part before writing, to get fewer files.
-    Rows that come without the `id_column` get new ids, and `defaults` computes other missing columns.
+    """A stored table.
+
+    Attributes:
+        split_by: The STRING column whose values, the table's *parts*, are its partitions.
+        sort_by: The order of the rows within each file.
+        id_column: The column whose greatest value the store remembers, so that new rows can go on from there.
+        defaults: How to compute columns that the written rows lack. Other missing columns are null.
+        parquet_options: Options for the writer, such as Bloom filters.
     """
 
     name: str
     ddl: str
-    key: tuple[str, ...] = ()
-    split_by: str | Callable[[], Column] | None = None
-    clustered: bool = False
+    split_by: str | None = None
+    sort_by: tuple[str, ...] = ()
     id_column: str | None = None
     defaults: Mapping[str, Callable[[], Column]] = field(default_factory=dict)
+    parquet_options: Mapping[str, Any] = field(default_factory=dict)
 
     @cached_property
     def schema(self) -> StructType:
         return StructType.fromDDL(self.ddl)
 
-    def part(self) -> Column:
-        """The name of a row's part."""
-        return F.col(self.split_by) if isinstance(self.split_by, str) else self.split_by().cast("string")
-
     def parts_of(self, rows: DataFrame) -> list[str]:
         """The parts that these rows fall into."""
-        return [part for (part,) in rows.select(self.part()).distinct().collect()]
+        return [part for (part,) in self.conform(rows).select(self.split_by).distinct().collect()]
 
     def empty(self, spark: SparkSession) -> DataFrame:
         """No rows, in a way that the optimizer can see."""
         return spark.range(1).select(F.inline(F.array().cast(ArrayType(self.schema)))).limit(0)
 
-    def conform(self, rows: DataFrame, *extra_columns: str) -> DataFrame:
-        """The table's columns out of `rows`; those that `rows` lacks get their default, else null."""
+    def conform(self, rows: DataFrame) -> DataFrame:
+        """The table's columns out of `rows`."""
         given = {*rows.columns, *self.defaults}
         if defaults := {name: default() for name, default in self.defaults.items() if name not in rows.columns}:
             rows = rows.withColumns(defaults)
@@ -86,14 +81,15 @@ class Table:
             f"CAST({name if name in given else 'NULL'} AS {self.schema[name].dataType.simpleString()}) AS {name}"
             for name in self.schema.names
         ]
-        return rows.selectExpr(*casts, *extra_columns)
+        return rows.selectExpr(*casts)
 
 
 class Written(NamedTuple):
-    """The rows of one write, read back from storage so that using them repeats no work."""
+    """The rows of one write, read back from storage so that using them repeats no work, and aggregates over them."""
 
     rows: DataFrame
     row_count: int
+    totals: Mapping[str, Any]
 
 
 @dataclass(frozen=True)
@@ -103,31 +99,43 @@ class Store:
     spark: SparkSession
     root: str
 
-    def read(self, table: Table) -> DataFrame:
-        """The table as of the last commit; later commits don't change the result."""
-        return self.transaction().read(table)
+    def read(self, source: Table | View) -> DataFrame:
+        """A table or view as of the last commit; later commits don't change the result."""
+        return self.transaction().read(source)
 
     def transaction(self) -> Transaction:
         """Begin a set of writes. As a context manager it commits unless an exception ends it."""
         return Transaction(self)
 
+    def sweep(self, discard: Callable[[str], None]) -> None:
+        """Have the owner's `discard` delete each folder and old marker that no longer counts.
+
+        DataFrames that were read before those folders were overwritten stop working.
+        """
+        with self.transaction() as transaction:
+            transaction.sweep(discard)
+
+
+def _choice(values: Collection[object]) -> str:
+    return f"{{{','.join(map(str, values))}}}"
+
 
 class Transaction:
-    """Writes that others see only after `commit`. Its own reads see them at once.
+    """At most one write per table, which others see only after `commit`. Its own reads see them at once.
 
     Several threads may use it at the same time, as long as no other one uses a table that one is writing.
     """
 
     def __init__(self, store: Store):
-        self._spark, self._root = store.spark, store.root.rstrip("/")
-        latest = self._latest_version()
-        manifest = json.loads(hadoop.read_text(self._spark, self._manifest_path(latest))) if latest else {}
-        if latest and manifest.get("layout") != _LAYOUT:
-            raise ValueError(f"{self._root} has another layout; export its tables and attach them to a new store")
-        self._version = latest + 1
-        self._tables = manifest.get("tables", {})
-        self._batches = manifest.get("batches", {})
-        self._write_numbers = count()
+        self.spark, self._root = store.spark, store.root.rstrip("/")
+        self._marker_no = self._last_marker_no()
+        self._marker = {"layout": _LAYOUT, "unfinished": [], "overwritten": {}, "next_ids": {}, "batches": {}}
+        if self._marker_no:
+            self._marker = json.loads(hadoop.read_text(self.spark, self._marker_path(self._marker_no)))
+        if self._marker.get("layout") != _LAYOUT:
+            raise ValueError(f"{self._root} has another layout; export its tables and load them into a new store")
+        self.number = self._marker_no + 1
+        self._lock = threading.Lock()
 
     def __enter__(self) -> Transaction:
         return self
@@ -138,166 +146,118 @@ class Transaction:
 
     def commit(self) -> None:
         """Publish all writes at once."""
-        if any(entry["version"] == self._version for entry in self._tables.values()):
-            manifest = {"layout": _LAYOUT, "tables": self._tables, "batches": self._batches}
-            hadoop.publish(self._spark, self._manifest_path(self._version), json.dumps(manifest))
+        if self._marker_no == self.number:
+            self._publish(self._marker)
 
-    def claim_batch(self, stream: str, batch_id: int) -> bool:
-        """Note that this transaction applies a stream's batch; False if an earlier one already did."""
-        if batch_id <= self._batches.get(stream, -1):
+    def claim_batch(self, source: str, batch_no: int) -> bool:
+        """Note that this transaction applies a numbered batch, as of a stream; False if an earlier one already did."""
+        if batch_no <= self._marker["batches"].get(source, -1):
             return False
-        self._batches[stream] = batch_id
+        self._begin()
+        self._marker["batches"][source] = batch_no
         return True
 
-    def version_of(self, table: Table) -> int:
-        """The number of the commit that last changed or touched the table; 0 if none has."""
-        return self._entry(table)["version"]
-
-    def touch(self, table: Table) -> None:
-        """Count the table as changed by this transaction."""
-        self._entry(table)["version"] = self._version
-
-    def read(self, table: Table, parts: Collection[str] | None = None) -> DataFrame:
-        """The current rows of the table, or of only these parts. Filters on the result reach the Parquet scan."""
-        entry = self._entry(table)
-        rows = table.conform(self._scan(table, entry["appended"], parts))
-        for path, ddl in entry["attached"].items():
-            attached = table.conform(self._spark.read.schema(ddl).parquet(path))
-            if replaced := entry["replaced_parts"].get(path):
-                attached = attached.where(~table.part().isin(replaced))
-            rows = rows.union(attached if parts is None else attached.where(table.part().isin(*parts)))
-        if entry["changed"]:
-            changed_keys = self._scan(table, entry["changed"], parts).select(*table.key)
-            current = self._latest_changes(table, entry["changed"], parts).where(~F.col(_REMOVED))
-            rows = table.conform(current).unionByName(rows.join(changed_keys, list(table.key), "left_anti"))
-        return rows
-
-    def attach(self, table: Table, path: str, ddl: str) -> None:
-        """Count existing Parquet data among the table's rows. It is read where it lies and never changed."""
-        entry = self._entry(table)
-        # Once a rewrite has absorbed the data, attaching it again would double it.
-        if path not in entry["ever_attached"]:
-            entry["ever_attached"].append(path)
-            entry["attached"][path] = ddl
-            self.touch(table)
-
-    def append(self, table: Table, rows: DataFrame) -> Written:
-        """Add rows. New ids continue from the greatest so far, without gaps."""
-        entry = self._entry(table)
-        small = [name for name, size in entry["appended"].items() if size < SMALL_SEGMENT_ROWS]
-        if len(small) >= MAX_SMALL_SEGMENTS:
-            self._write(table, "appended", self._scan(table, small))
-            self._forget(table, small)
-        if table.id_column and table.id_column not in rows.columns:
-            numbered = with_row_number(materialize(as_blocks(table.conform(rows))), table.id_column)
-            rows = numbered.withColumn(table.id_column, F.col(table.id_column) + (entry["next_id"] - 1))
-        return self._write(table, "appended", rows)
-
-    def upsert(self, table: Table, rows: DataFrame, remove_if: Column | None = None) -> Written:
-        """Insert or replace whole rows, at most one per key; delete those for which `remove_if` holds."""
-        changed = self._entry(table)["changed"]
-        small = list(takewhile(lambda name: changed[name] < SMALL_SEGMENT_ROWS, reversed(changed)))
-        if len(small) >= MAX_SMALL_SEGMENTS:
-            self._write(table, "changed", self._latest_changes(table, small), F.col(_REMOVED))
-            self._forget(table, small)
-        written = self._write(table, "changed", rows, remove_if)
-        self._fold_many_changes(table)
-        return written
-
-    def replace(self, table: Table, rows: DataFrame, parts: Collection[str] | None = None) -> Written:
-        """Make `rows` the whole table, or all of these parts. They may be derived from the table itself."""
-        entry = self._entry(table)
-        if parts is None:
-            entry.update(attached={}, appended={}, changed={}, parts={}, replaced_parts={})
-        else:
-            for path in entry["attached"]:
-                entry["replaced_parts"][path] = sorted({*entry["replaced_parts"].get(path, []), *parts})
-            entry["parts"] = {name: sorted(set(own) - set(parts)) for name, own in entry["parts"].items()}
-            self._forget(table, [name for name, own in entry["parts"].items() if not own])
-        self.touch(table)
-        return self._write(table, "appended", rows)
-
-    def _manifest_path(self, version: int) -> str:
-        return f"{self._root}/_commits/{version:010d}.json"
-
-    def _latest_version(self) -> int:
-        """Versions have no gaps, so a few probes find the last one without listing the others."""
-
-        def is_missing(version: int) -> bool:
-            return not hadoop.exists(self._spark, self._manifest_path(version))
-
-        beyond = 1
-        while not is_missing(beyond):
-            beyond *= 2
-        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
-
-    def _entry(self, table: Table) -> dict:
-        """The table's share of the manifest. Segments are listed with their number of rows, and with their parts."""
-        entry = self._tables.setdefault(table.name, {"version": 0, "next_id": FIRST_OWN_ID, "ever_attached": []})
-        for listing in ("attached", "replaced_parts", "appended", "changed", "parts"):
-            entry.setdefault(listing, {})
-        if table.split_by:
-            for segment in {*entry["appended"], *entry["changed"]} - {*entry["parts"]}:
-                names = hadoop.names_in(self._spark, f"{self._root}/{table.name}/segment={segment}")
-                entry["parts"][segment] = sorted(name.partition("=")[2] for name in names if "=" in name)
-        return entry
-
-    def _forget(self, table: Table, segments: Collection[str]) -> None:
-        entry = self._entry(table)
-        for listing, name in product(("appended", "changed", "parts"), segments):
-            entry[listing].pop(name, None)
-
-    def _fold_many_changes(self, table: Table) -> None:
-        entry = self._entry(table)
-        parts = {part for name in entry["changed"] for part in entry["parts"][name]} if table.split_by else None
-        below = (rows for name, rows in entry["appended"].items() if not parts or parts & {*entry["parts"][name]})
-        if sum(entry["changed"].values()) >= max(SMALL_SEGMENT_ROWS, FOLD_SHARE * sum(below)):
-            self.replace(table, self.read(table, parts), parts)
-
-    def _scan(self, table: Table, segments: Collection[str], parts: Collection[str] | None = None) -> DataFrame:
-        ddl, folder = f"{table.ddl}, {_REMOVED} boolean, segment string", f"{self._root}/{table.name}"
-        paths = [f"{folder}/segment={name}" for name in segments]
-        if table.split_by:
-            paths = [
-                f"{path}/{_part_column(table)}={part}"
-                for path, name in zip(paths, segments)
-                for part in self._entry(table)["parts"][name]
-                if parts is None or part in parts
-            ]
-        if not paths:
-            return Table(table.name, ddl).empty(self._spark)
-        return self._spark.read.schema(ddl).option("basePath", folder).parquet(*paths)
-
-    def _latest_changes(
-        self, table: Table, segments: Collection[str], parts: Collection[str] | None = None
-    ) -> DataFrame:
-        """The last change of each key. A key has at most one row in each of the few segments."""
-        changes = self._scan(table, segments, parts)
-        if len(segments) == 1:
-            return changes
-        newest_first = Window.partitionBy(*table.key).orderBy(F.desc("segment"))
-        return changes.withColumn("age", F.row_number().over(newest_first)).where("age = 1").drop("age")
-
-    def _write(self, table: Table, kind: str, rows: DataFrame, removed: Column | None = None) -> Written:
-        segment = f"{self._version:010d}-{next(self._write_numbers):02d}-{uuid.uuid4().hex[:8]}"
-        folder = f"{self._root}/{table.name}/segment={segment}"
-        rows = table.conform(rows.withColumn(_REMOVED, F.lit(False) if removed is None else removed), _REMOVED)
-        split = [_part_column(table)] if table.split_by else []
-        if split:
-            rows = rows.withColumn(*split, table.part())
-        if table.clustered:
-            rows = rows.hint("rebalance", *split)
-        totals, last_id = Observation(), F.max(table.id_column or F.lit(0)).alias("last_id")
-        rows.observe(totals, F.count("*").alias("row_count"), last_id).write.partitionBy(*split).parquet(folder)
-        row_count = totals.get["row_count"]
-        if row_count:
-            entry = self._entry(table)
-            entry[kind][segment] = row_count
-            entry["next_id"] = max(entry["next_id"], totals.get["last_id"] + 1)
-            self.touch(table)
-        written = self._scan(table, [segment] if row_count else [])
-        return Written(table.conform(written), row_count)
-
-
-def _part_column(table: Table) -> str:
-    return table.split_by if isinstance(table.split_by, str) else "part"
+    def next_id(self, table: Table) -> int:
+        """The first id that is free for new rows."""
+        return self._marker["next_ids"].get(table.name, FIRST_OWN_ID)
+
+    def folders(self, table: Table, parts: Collection[str] | None = None) -> list[str]:
+        """The folders that hold the table's rows, or those of only these parts; none if there are no rows."""
+        found = self._counting(f"{table.name}/commit_no=*")
+        if found and table.split_by:
+            writes = _choice([folder.rpartition("/")[2] for folder in found])
+            found = self._counting(f"{table.name}/{writes}/{table.split_by}={'*' if parts is None else _choice(parts)}")
+        return found
+
+    def read(self, source: Table | View, parts: Collection[str] | None = None) -> DataFrame:
+        """The rows of a view, of a table, or of only these parts of it."""
+        return self._scan(source, self.folders(source, parts)) if isinstance(source, Table) else source(self)
+
+    def append(self, table: Table, rows: DataFrame, **aggregates: Column) -> Written:
+        """Add rows, and compute the named aggregates over them on the way."""
+        self._begin()
+        split, folder = [table.split_by] if table.split_by else [], f"{table.name}/commit_no={self.number}"
+        aggregates |= {"rows": F.count("*"), "last_id": F.zeroifnull(F.max(table.id_column or F.lit(0)))}
+        totals = Observation()
+        rows = table.conform(rows).observe(totals, *(value.alias(name) for name, value in aggregates.items()))
+        rows = rows.sortWithinPartitions(*split, *table.sort_by) if table.sort_by else rows
+        with with_options(rows.sparkSession, _WRITE_OPTIONS):
+            rows.write.options(**table.parquet_options).partitionBy(*split).parquet(f"{self._root}/{folder}")
+        if not (row_count := totals.get["rows"]):
+            # The write has just made this folder, or it would have failed.
+            hadoop.remove_own(self.spark, f"{self._root}/{folder}")
+        elif table.id_column:
+            self._marker["next_ids"][table.name] = max(self.next_id(table), totals.get["last_id"] + 1)
+        return Written(self._scan(table, [folder] if row_count else []), row_count, totals.get)
+
+    def clear(self, table: Table, parts: Collection[str] | None = None) -> None:
+        """Give up all earlier rows of the table, or of these parts."""
+        self._begin()
+        kept = {} if parts is None else self._marker["overwritten"].get(table.name, {})
+        cleared = [_WHOLE_TABLE] if parts is None else parts
+        self._marker["overwritten"][table.name] = kept | dict.fromkeys(cleared, self.number)
+
+    def overwrite(self, table: Table, rows: DataFrame, parts: Collection[str] | None = None) -> Written:
+        """Put `rows` in the place of the whole table, or of these parts. They may be derived from the table itself."""
+        self.clear(table, parts)
+        return self.append(table, rows)
+
+    def sweep(self, discard: Callable[[str], None]) -> None:
+        """See `Store.sweep`. It takes the writer's turn first, so that no unfinished folder can still be committed."""
+        self._begin()
+        old_markers = hadoop.matching(self.spark, self._root, "_commits/*.json")
+        for path in [*self._superseded(), *sorted(old_markers)[:-1]]:
+            discard(f"{self._root}/{path}")
+        if not self._superseded():
+            self._marker.update(unfinished=self._marker["unfinished"][-_UNFINISHED_REMEMBERED:], overwritten={})
+
+    def _marker_path(self, marker_no: int) -> str:
+        return f"{self._root}/_commits/{marker_no:010d}.json"
+
+    def _last_marker_no(self) -> int:
+        names = hadoop.matching(self.spark, f"{self._root}/_commits", "*.json")
+        return int(max(names, default="0").removesuffix(".json"))
+
+    def _publish(self, marker: dict) -> None:
+        if self._last_marker_no() != self._marker_no:
+            raise FileExistsError(f"{self._root} has another writer")
+        hadoop.publish(self.spark, self._marker_path(self._marker_no + 1), json.dumps(marker))
+        self._marker_no += 1
+
+    def _begin(self) -> None:
+        """Before the first change, announce this transaction's number as unfinished."""
+        with self._lock:
+            if self._marker_no < self.number:
+                self._publish({**self._marker, "unfinished": [*self._marker["unfinished"], self.number]})
+
+    def _is_superseded(self, folder: str) -> bool:
+        name, *values = (segment.rpartition("=")[2] for segment in folder.split("/"))
+        number, overwritten = int(values[0]), self._marker["overwritten"].get(name, {})
+        first_valid = max(overwritten.get(part, 0) for part in (_WHOLE_TABLE, *values[1:]))
+        return number < first_valid or number in self._marker["unfinished"]
+
+    def _so_far(self, pattern: str) -> list[str]:
+        """The matching folders, without those of later transactions."""
+        found = hadoop.matching(self.spark, self._root, pattern)
+        return [folder for folder in found if int(folder.split("/")[1].partition("=")[2]) <= self.number]
+
+    def _counting(self, pattern: str) -> list[str]:
+        return [folder for folder in self._so_far(pattern) if not self._is_superseded(folder)]
+
+    def _superseded(self) -> list[str]:
+        """The superseded partition folders; a write's whole folder if none of it counts."""
+        parts = {write: [] for write in self._so_far("*/commit_no=[0-9]*")}
+        for folder in self._so_far("*/commit_no=[0-9]*/*=*"):
+            parts[folder.rpartition("/")[0]].append(folder)
+        whole = {write for write, own in parts.items() if all(map(self._is_superseded, own or [write]))}
+        return sorted(whole.union(*(filter(self._is_superseded, parts[write]) for write in parts.keys() - whole)))
+
+    def _scan(self, table: Table, folders: Collection[str]) -> DataFrame:
+        if not folders:
+            return table.empty(self.spark)
+        reader = self.spark.read.schema(table.ddl).option("basePath", f"{self._root}/{table.name}")
+        return reader.parquet(*(f"{self._root}/{folder}" for folder in folders)).selectExpr(*table.schema.names)
+
+
+# Current state, as a query over tables that are only appended to.
+View = Callable[[Transaction], DataFrame]

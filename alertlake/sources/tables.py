@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
+from alertlake.operators.tagging import MAX_PATTERN_CODES, Codes
 from alertlake.settings import InputSpec
 from alertlake.sources import hadoop
 
@@ -84,9 +85,11 @@ def read_inputs(spark: SparkSession, folder: str) -> list[InputSpec]:
     return [InputSpec(**row.asDict()) for row in _configuration(spark, folder, "input_specs")]
 
 
-def read_station_codes(spark: SparkSession, folder: str) -> list[str | None]:
-    """The configured station codes, most important first."""
-    return [row.code_text for row in _configuration(spark, folder, "tag_codes")]
+def read_station_codes(spark: SparkSession, folder: str) -> Codes:
+    """The configured station codes: a short list, most important first, or else their table."""
+    table = read_table(spark, folder, "tag_codes")
+    first = table.orderBy("code_no").take(MAX_PATTERN_CODES + 1)
+    return [row.code_text for row in first] if len(first) <= MAX_PATTERN_CODES else table
 
 
 def read_fixed_labels(spark: SparkSession, folder: str) -> dict[str, str | None]:

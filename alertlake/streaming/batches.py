@@ -1,32 +1,93 @@
-"""Start streams whose batches change a store, and split their tables so that a batch reads only what it touches."""
+"""Start streams whose batches change a store, and keep their tables so that a batch costs only what it touches."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from alertlake.session import with_options
 from alertlake.sources.store import Store, Table, Transaction
 
 _ID_RANGE_BITS = 16
 _ID_PARTS = 4096
-_HASH_PARTS = 32
 
+# For state with a key per file or event: it lies on disk, and a batch saves only the keys that it changed.
+LARGE_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
-def by_id_range(name: str, ddl: str, id_column: str, key: tuple[str, ...] = ()) -> Table:
+
+def by_id_range(name: str, ddl: str, id_column: str) -> Table:
     """A table split by ranges of an id. Ids rise with time, so the rows of one batch lie in few ranges."""
 
-    def part() -> Column:
+    def id_range() -> Column:
         return F.pmod(F.shiftright(id_column, _ID_RANGE_BITS), F.lit(_ID_PARTS))
 
-    return Table(name, ddl, key, split_by=part, clustered=True)
+    return Table(name, f"{ddl}, id_range string", split_by="id_range", defaults={"id_range": id_range})
+
+
+def by_part(table: Table, rows: DataFrame) -> DataFrame:
+    """The table's columns, dealt out so that each part gets few files."""
+    return table.conform(rows).hint("rebalance", *filter(None, [table.split_by]))
+
+
+@dataclass(frozen=True)
+class LatestRows:
+    """A view with one row per `key`: the one with the greatest state_no in a `log` that batches append to.
+
+    The log's columns from state_no on are not part of the view.
+    """
+
+    log: Table
+    key: Sequence[str]
+
+    def of(self, logged: DataFrame) -> DataFrame:
+        """The latest of these rows of the log."""
+        columns = self.log.schema.names[: self.log.schema.names.index("state_no")]
+        latest = logged.groupBy(*self.key).agg(F.max_by(F.struct(*columns), "state_no").alias("latest"))
+        return latest.select("latest.*")
+
+    def __call__(self, tables: Transaction, parts: Collection[str] | None = None) -> DataFrame:
+        return self.of(tables.read(self.log, parts))
+
+    def upsert(self, transaction: Transaction, rows: DataFrame) -> DataFrame:
+        """Log a new row for each of some keys, and return those rows."""
+        numbered = rows.withColumn("state_no", F.lit(transaction.number))
+        return transaction.append(self.log, by_part(self.log, numbered)).rows
+
+    def compact(self, store: Store) -> None:
+        """Overwrite the log with its latest rows. The stream must not be running."""
+        with store.transaction() as transaction:
+            logged = transaction.read(self.log)
+            latest = logged.groupBy(*self.key).agg(F.max_by(F.struct("*"), "state_no").alias("latest"))
+            transaction.overwrite(self.log, by_part(self.log, latest.select("latest.*")))
+
+
+@dataclass(frozen=True)
+class StreamChain:
+    """Streams of which each feeds the next. They end together."""
+
+    queries: Sequence[StreamingQuery]
 
+    def awaitTermination(self) -> None:
+        """Wait for the last one to end, and raise the failure of any."""
+        try:
+            while not self.queries[-1].awaitTermination(1):
+                for failure in filter(None, (query.exception() for query in self.queries)):
+                    raise failure
+        finally:
+            self.stop()
 
-def by_hash(name: str, ddl: str, key: tuple[str, ...]) -> Table:
-    """A table split by the hash of its key."""
-    return Table(name, ddl, key, split_by=lambda: F.pmod(F.xxhash64(*key), F.lit(_HASH_PARTS)), clustered=True)
+    def stop(self) -> None:
+        for query in self.queries:
+            query.stop()
 
 
 def start_stream(
@@ -51,6 +112,7 @@ def keep_current(
     rows: DataFrame,
     apply_batch: Callable[[Transaction, DataFrame], object],
     poll_seconds: float | None = None,
+    has_large_state: bool = False,
 ) -> StreamingQuery:
     """Apply each batch exactly once: its number is committed with its changes, so a repeat is passed over."""
 
@@ -62,4 +124,5 @@ def keep_current(
                 # A streaming aggregation saves its own state only if the batch is consumed.
                 batch.write.format("noop").mode("append").save()
 
-    return start_stream(store, name, rows, handle_batch, poll_seconds)
+    with with_options(rows.sparkSession, LARGE_STATE if has_large_state else {}):
+        return start_stream(store, name, rows, handle_batch, poll_seconds)

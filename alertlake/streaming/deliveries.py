@@ -1,15 +1,14 @@
 """Tables that follow the log of sends.
 
-No row is ever too late, so nothing about an event may be forgotten. Instead of holding every event
-in the stream's state, each batch is merged with the stored rows of the events that it touches, for
-which it reads only their ranges of ids.
+No row is ever too late, so nothing about an event may be forgotten. What is known about events lies in tables
+of which a batch reads only its own ranges of ids, and what is known about files in the stream's keyed state.
 """
 
 from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -18,35 +17,37 @@ from alertlake.operators.delivery import delivery_tries, first_deliveries, succe
 from alertlake.operators.intake import FILE_KEY
 from alertlake.operators.skew import join_summary
 from alertlake.session import materialize
-from alertlake.sources.store import Store, Table, Transaction
+from alertlake.sources.store import Store, Table, Transaction, View
 from alertlake.sources.tables import SCHEMAS
-from alertlake.streaming.batches import by_id_range, keep_current
+from alertlake.streaming.batches import LatestRows, StreamChain, by_id_range, by_part, keep_current, start_stream
 
-DELIVERY_STATE = by_id_range(
-    "delivery_state",
-    "event_id bigint, sent_syslog boolean, sent_at timestamp, last_attempted_at timestamp, send_error string",
-    "event_id",
-    key=("event_id",),
-)
-COMPLETED_FILES = Table(
-    "completed_files",
-    "source_path string, file_sha256 string, event_count bigint, completed_at timestamp",
-    key=tuple(FILE_KEY),
-)
-OVERDUE_EVENTS = by_id_range(
-    "overdue_events",
-    "event_id bigint, alert_type string, due_at timestamp, failed_tries bigint",
-    "event_id",
-    key=("event_id",),
-)
+# The state of a file is cut into shares of about this many events.
+EVENTS_PER_SHARE = 1024
 
-# Each event with its file, which is known by its lowest event_id; and the deliveries so far, by file.
-_FILE_MEMBER = "event_id bigint, first_id bigint, source_path string, file_sha256 string, event_count bigint"
-_FILE_MEMBERS = by_id_range("file_members", _FILE_MEMBER, "event_id")
-_DELIVERIES = by_id_range("file_deliveries", f"{_FILE_MEMBER}, delivered_at timestamp", "first_id")
+_FILE = "source_path string, file_sha256 string, event_count bigint"
+_DELIVERY = "event_id bigint, sent_syslog boolean, sent_at timestamp, last_attempted_at timestamp, send_error string"
+_TIMELINESS = "event_id bigint, alert_type string, due_at timestamp, failed_tries bigint, on_time boolean"
+
+DELIVERY_STATE = LatestRows(by_id_range("delivery_state", f"{_DELIVERY}, state_no bigint", "event_id"), ["event_id"])
+COMPLETED_FILES = LatestRows(Table("completed_files", f"{_FILE}, completed_at timestamp, state_no bigint"), FILE_KEY)
+
+# Each event with its file and its share there; and how far each share of the files that have several has come.
+_FILE_MEMBERS = by_id_range("file_members", f"event_id bigint, {_FILE}, share bigint", "event_id")
+_SHARES = LatestRows(
+    Table("file_shares", f"{_FILE}, share bigint, delivered_events bigint, completed_at timestamp, state_no bigint"),
+    [*FILE_KEY, "share"],
+)
 
 _WATCHED_EVENTS = by_id_range("watched_events", "event_id bigint, alert_type string, archived_at timestamp", "event_id")
 _WATCHED_TRIES = by_id_range("watched_tries", SCHEMAS["send_attempts"], "event_id")
+_ONCE_OVERDUE = LatestRows(by_id_range("overdue_events", f"{_TIMELINESS}, state_no bigint", "event_id"), ["event_id"])
+
+
+def _overdue_events(tables: Transaction) -> DataFrame:
+    return tables.read(_ONCE_OVERDUE).where("not on_time").drop("on_time")
+
+
+OVERDUE_EVENTS: View = _overdue_events
 
 
 def track_delivery_state(attempts: DataFrame, store: Store, poll_seconds: float | None = None) -> StreamingQuery:
@@ -59,7 +60,7 @@ def track_delivery_state(attempts: DataFrame, store: Store, poll_seconds: float
     )
 
     def merge(transaction: Transaction, batch: DataFrame) -> None:
-        nearby = transaction.read(DELIVERY_STATE, DELIVERY_STATE.parts_of(batch))
+        nearby = transaction.read(DELIVERY_STATE.log, DELIVERY_STATE.log.parts_of(batch))
         stored = nearby.join(batch.select("event_id").distinct(), "event_id", "left_semi")
         sent = F.min("sent_at").isNotNull()
         last_error = F.max(F.struct("last_attempted_at", "send_error"))["send_error"]
@@ -74,38 +75,65 @@ def track_delivery_state(attempts: DataFrame, store: Store, poll_seconds: float
                 F.when(sent, "").otherwise(last_error).alias("send_error"),
             )
         )
-        transaction.upsert(DELIVERY_STATE, merged)
+        DELIVERY_STATE.upsert(transaction, merged)
+
+    return keep_current(store, DELIVERY_STATE.log.name, states, merge, poll_seconds)
 
-    return keep_current(store, DELIVERY_STATE.name, states, merge, poll_seconds)
+
+def _store_members(store: Store, events: DataFrame) -> None:
+    if (transaction := store.transaction()).claim_batch(_FILE_MEMBERS.name, 0):
+        sizes = events.groupBy(*FILE_KEY).agg(F.count("*").alias("event_count"))
+        share = F.pmod(F.xxhash64("event_id"), F.ceil(F.col("event_count") / EVENTS_PER_SHARE))
+        members = join_summary(events.select("event_id", *FILE_KEY), sizes, FILE_KEY).withColumn("share", share)
+        transaction.append(_FILE_MEMBERS, by_part(_FILE_MEMBERS, members))
+        transaction.commit()
+
+
+def _share_progress(deliveries: DataFrame) -> DataFrame:
+    """Keyed state: for each share of a file, its delivered_events and the latest of their first deliveries."""
+
+    def is_first(delivery: Column, place: Column) -> Column:
+        return ~delivery["event_id"].eqNullSafe(F.get("seen", place - 1)["event_id"])
+
+    seen = F.sort_array(F.collect_set(F.struct("event_id", "delivered_at"))).alias("seen")
+    progress = {"delivered_events": F.size("firsts"), "completed_at": F.array_max("firsts.delivered_at")}
+    shares = deliveries.groupBy(*FILE_KEY, "event_count", "share").agg(seen)
+    return shares.withColumn("firsts", F.filter("seen", is_first)).withColumns(progress).drop("seen", "firsts")
+
+
+def _announce(transaction: Transaction, progress: DataFrame) -> None:
+    progress, has_shares = materialize(progress), F.col("event_count") > EVENTS_PER_SHARE
+    files = progress.where(~has_shares).drop("share")
+    if not progress.where(has_shares).isEmpty():
+        touched = _SHARES.upsert(transaction, progress.where(has_shares)).select(*FILE_KEY).distinct()
+        shares = _SHARES.of(join_summary(transaction.read(_SHARES.log), touched, FILE_KEY))
+        totals = F.sum("delivered_events").alias("delivered_events"), F.max("completed_at").alias("completed_at")
+        files = files.unionByName(shares.groupBy(*FILE_KEY, "event_count").agg(*totals))
+    COMPLETED_FILES.upsert(transaction, files.where("delivered_events = event_count"))
 
 
 def track_file_completion(
     attempts: DataFrame, events: DataFrame, store: Store, poll_seconds: float | None = None
-) -> StreamingQuery:
+) -> StreamChain:
     """Keep COMPLETED_FILES: the files of the fixed table `events` whose events have all been delivered.
 
-    That table is read only for the first batch.
+    That table is read only at the first start. One stream names the file of each delivered event, and a second
+    keeps each file's deliveries as keyed state. A batch that the first passes on twice does no harm.
     """
-    events = events.select("event_id", *FILE_KEY)
-    sizes = events.groupBy(*FILE_KEY).agg(F.min("event_id").alias("first_id"), F.count("*").alias("event_count"))
+    _store_members(store, events)
+    name, columns = COMPLETED_FILES.log.name, f"event_id bigint, {_FILE}, share bigint, delivered_at timestamp"
 
-    def announce(transaction: Transaction, batch: DataFrame) -> None:
-        if not transaction.version_of(_FILE_MEMBERS):
-            transaction.replace(_FILE_MEMBERS, join_summary(events, sizes, FILE_KEY))
+    def name_files(batch: DataFrame, _batch_id: int) -> None:
         delivered = materialize(first_deliveries(batch))
-        members = transaction.read(_FILE_MEMBERS, _FILE_MEMBERS.parts_of(delivered))
-        news = transaction.append(_DELIVERIES, members.join(delivered, "event_id")).rows
-        nearby = transaction.read(_DELIVERIES, _DELIVERIES.parts_of(news))
-        files = (
-            join_summary(nearby, news.select("first_id").distinct(), ["first_id"])
-            .groupBy("event_id", *FILE_KEY, "event_count")
-            .agg(F.min("delivered_at").alias("delivered_at"))
-            .groupBy(*FILE_KEY, "event_count")
-            .agg(F.count("*").alias("delivered_events"), F.max("delivered_at").alias("completed_at"))
-        )
-        transaction.upsert(COMPLETED_FILES, files.where("delivered_events = event_count"))
+        members = store.transaction().read(_FILE_MEMBERS, _FILE_MEMBERS.parts_of(delivered))
+        members.drop("id_range").join(delivered, "event_id").write.parquet(f"{store.root}/file_deliveries", "append")
 
-    return keep_current(store, COMPLETED_FILES.name, attempts, announce, poll_seconds)
+    naming = start_stream(store, f"{name}-naming", attempts, name_files, poll_seconds)
+    if not poll_seconds:
+        naming.awaitTermination()
+    # As a pattern, the folder need not exist yet.
+    progress = _share_progress(store.spark.readStream.schema(columns).parquet(f"{store.root}/{{file_deliveries}}"))
+    return StreamChain([naming, keep_current(store, name, progress, _announce, poll_seconds, has_large_state=True)])
 
 
 def _timeliness(events: DataFrame, tries: DataFrame, allowance: timedelta) -> DataFrame:
@@ -129,22 +157,23 @@ def track_overdue_events(
 
     An event is listed from its arrival until a timely success shows up, whichever stream is ahead.
     """
-    arrivals = events.select(*_WATCHED_EVENTS.schema.names).unionByName(
+    arrivals = events.select("event_id", "alert_type", "archived_at").unionByName(
         delivery_tries(attempts), allowMissingColumns=True
     )
 
     def reassess(transaction: Transaction, batch: DataFrame) -> None:
-        new_events = transaction.append(_WATCHED_EVENTS, batch.where("archived_at is not null")).rows
-        new_tries = transaction.append(_WATCHED_TRIES, batch.where("attempted_at is not null")).rows
+        new_events, new_tries = (
+            transaction.append(table, by_part(table, batch.where(F.isnotnull(time)))).rows
+            for table, time in ((_WATCHED_EVENTS, "archived_at"), (_WATCHED_TRIES, "attempted_at"))
+        )
         touched = new_events.select("event_id").union(new_tries.select("event_id")).distinct()
-        parts = OVERDUE_EVENTS.parts_of(touched)
+        parts = _WATCHED_EVENTS.parts_of(touched)
         assessed = _timeliness(
             transaction.read(_WATCHED_EVENTS, parts).join(touched, "event_id"),
-            join_summary(transaction.read(_WATCHED_TRIES, parts), touched, ["event_id"]),
+            join_summary(transaction.read(_WATCHED_TRIES, parts).drop("id_range"), touched, ["event_id"]),
             allowance,
         )
-        listed = transaction.read(OVERDUE_EVENTS, parts).select("event_id", F.lit(True).alias("listed"))
-        changes = assessed.join(listed, "event_id", "left").where("listed or not on_time")
-        transaction.upsert(OVERDUE_EVENTS, changes, remove_if=F.col("on_time"))
+        listed = _ONCE_OVERDUE(transaction, parts).select("event_id", (~F.col("on_time")).alias("listed"))
+        _ONCE_OVERDUE.upsert(transaction, assessed.join(listed, "event_id", "left").where("listed or not on_time"))
 
-    return keep_current(store, OVERDUE_EVENTS.name, arrivals, reassess, poll_seconds)
+    return keep_current(store, _ONCE_OVERDUE.log.name, arrivals, reassess, poll_seconds)

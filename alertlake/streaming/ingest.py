@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 import time
 from collections.abc import Callable
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.errors import StreamingQueryException
@@ -12,9 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from alertlake.plans.maintenance import merge_small_writes
 from alertlake.plans.run import run_once
 from alertlake.settings import Settings
 from alertlake.sinks.senders import Sender
+from alertlake.sources.changes import stream_changes
 from alertlake.sources.inbox import FolderInbox, TableInbox
 from alertlake.sources.store import Store
 from alertlake.streaming.batches import start_stream
@@ -22,6 +25,7 @@ from alertlake.streaming.batches import start_stream
 log = logging.getLogger(__name__)
 
 POLL_SECONDS = 5
+CYCLES_PER_TIDYING = 100
 
 _REQUIRED = ("inputs", "archive", "job", "heartbeat_token")
 
@@ -57,15 +61,30 @@ def ingest_stream(
 
 
 def poll_folders(
-    inbox: FolderInbox, settings: Settings, sender: Sender, poll_seconds: float = POLL_SECONDS
+    inbox: FolderInbox,
+    settings: Settings,
+    sender: Sender,
+    poll_seconds: float | None = POLL_SECONDS,
+    discard: Callable[[str], None] | None = None,
+    **listing_options: float,
 ) -> StreamingQuery:
-    """Look through the input folders again and again, which also finds files that were rewritten."""
+    """Take in the files of the input folders as they appear or are rewritten; with `poll_seconds` None, only once.
+
+    A cycle reads only the files that changed since the one before, also across a restart; `stream_changes` has the
+    `listing_options`. Now and then the store's small writes are merged, and it is swept if there is a `discard`.
+    """
     settings.require(*_REQUIRED)
+    store = Store(inbox.spark, settings.archive)
 
-    def cycle(_tick: DataFrame, _batch_id: int) -> None:
-        run_once(inbox.spark, settings, sender, inbox)
+    def cycle(changes: DataFrame, batch_id: int) -> None:
+        run_once(inbox.spark, settings, sender, replace(inbox, changes=changes))
+        if (batch_id + 1) % CYCLES_PER_TIDYING == 0:
+            merge_small_writes(store)
+            if discard:
+                store.sweep(discard)
 
-    return start_stream(Store(inbox.spark, settings.archive), "poll", _ticks(inbox.spark), cycle, poll_seconds)
+    listings = stream_changes(inbox, settings.inputs, **listing_options)
+    return start_stream(store, "changes", listings, cycle, poll_seconds)
 
 
 def keep_running(start: Callable[[], StreamingQuery], pause_seconds: float = POLL_SECONDS) -> None:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -16,36 +16,46 @@ from alertlake.operators.episodes import merge_spans, slot_spans
 from alertlake.operators.events import with_event_time
 from alertlake.operators.intake import FILE_KEY
 from alertlake.reports.runs import beats, run_status
-from alertlake.session import materialize
-from alertlake.sources.store import Store, Table, Transaction
-from alertlake.streaming.batches import by_hash, keep_current
-
-ALERT_COUNTS = Table(
-    "alert_counts",
-    "window_start timestamp, alert_type string, alert_level string, event_count bigint",
-    key=("window_start", "alert_type", "alert_level"),
+from alertlake.session import materialize, materialize_and_count
+from alertlake.sources.buckets import bucketed, in_buckets, look_up
+from alertlake.sources.store import Store, Table, Transaction, View
+from alertlake.streaming.batches import LatestRows, keep_current
+
+_COUNT = "window_start timestamp, alert_type string, alert_level string, event_count bigint"
+_COLLECTOR = """deadman_token string, beats bigint, failed_beats bigint, last_beat_at timestamp, last_status string,
+    last_ok_at timestamp"""
+_NEW_ALERT = "content_hash string, normalized string, event_count bigint, first_seen_at timestamp"
+_VERSION = "source_path string, file_sha256 string, first_seen_at timestamp"
+
+ALERT_COUNTS = LatestRows(
+    Table("alert_counts", f"{_COUNT}, state_no bigint"), ["window_start", "alert_type", "alert_level"]
 )
-COLLECTORS = Table(
-    "collectors",
-    """deadman_token string, beats bigint, failed_beats bigint, last_beat_at timestamp, last_status string,
-    last_ok_at timestamp""",
-    key=("deadman_token",),
-)
-STATION_EPISODES = Table(
+COLLECTORS = LatestRows(Table("collectors", f"{_COLLECTOR}, state_no bigint"), ["deadman_token"])
+NEW_ALERTS = LatestRows(bucketed("new_alerts", f"{_NEW_ALERT}, state_no bigint", "content_hash"), ["content_hash"])
+
+_KNOWN_ALERTS = bucketed("known_alerts", "content_hash string", "content_hash")
+_SIGHTED_VERSIONS = bucketed("seen_versions", _VERSION, *FILE_KEY)
+
+# Each episode as it was after each batch that changed it.
+_EPISODE_STAGES = Table(
     "station_episodes",
     "cccc string, started_at timestamp, ended_at timestamp, event_count bigint, critical_events bigint",
-    key=("cccc", "started_at"),
-)
-NEW_ALERTS = by_hash(
-    "new_alerts",
-    "content_hash string, normalized string, event_count bigint, first_seen_at timestamp",
-    key=("content_hash",),
+    sort_by=("ended_at",),
 )
 
-_KNOWN_ALERTS = by_hash("known_alerts", "content_hash string", key=("content_hash",))
-_SEEN_VERSIONS = by_hash(
-    "seen_versions", "source_path string, file_sha256 string, first_seen_at timestamp", key=tuple(FILE_KEY)
-)
+
+def _outermost(stages: DataFrame) -> DataFrame:
+    """Episodes only grow, so one that was extended or joined lies within its successor."""
+    order = Window.partitionBy("cccc").orderBy("started_at", F.desc("ended_at"), F.desc("event_count"))
+    reached = F.max("ended_at").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    return stages.withColumn("reached", reached).where("reached is null or reached < ended_at").drop("reached")
+
+
+def _station_episodes(tables: Transaction) -> DataFrame:
+    return _outermost(tables.read(_EPISODE_STAGES))
+
+
+STATION_EPISODES: View = _station_episodes
 
 
 def track_alert_counts(
@@ -59,7 +69,7 @@ def track_alert_counts(
         level_or_unknown(F.col("alert_level")).alias("alert_level"),
     )
     rows = counts.agg(F.count("*").alias("event_count"))
-    return keep_current(store, ALERT_COUNTS.name, rows, lambda tx, batch: tx.upsert(ALERT_COUNTS, batch), poll_seconds)
+    return keep_current(store, ALERT_COUNTS.log.name, rows, ALERT_COUNTS.upsert, poll_seconds)
 
 
 def track_collectors(runs: DataFrame, store: Store, poll_seconds: float | None = None) -> StreamingQuery:
@@ -76,7 +86,7 @@ def track_collectors(runs: DataFrame, store: Store, poll_seconds: float | None =
             F.max(F.when(went_well, F.col("ended_at"))).alias("last_ok_at"),
         )
     )
-    return keep_current(store, COLLECTORS.name, rows, lambda tx, batch: tx.upsert(COLLECTORS, batch), poll_seconds)
+    return keep_current(store, COLLECTORS.log.name, rows, COLLECTORS.upsert, poll_seconds)
 
 
 def collector_health(store: Store, checked_at: datetime, patience: timedelta = 10 * MINUTE) -> DataFrame:
@@ -91,15 +101,15 @@ def track_station_episodes(
 
     def extend(transaction: Transaction, batch: DataFrame) -> None:
         critical = F.count_if(F.col("alert_level") == "critical")
-        spans = slot_spans(batch, "cccc", "archived_at", gap, critical_events=critical).drop("slot")
+        spans = materialize(slot_spans(batch, "cccc", "archived_at", gap, critical_events=critical).drop("slot"))
         reach = spans.groupBy("cccc").agg(shifted(F.min("started_at"), -gap).alias("reach"))
-        nearby = transaction.read(STATION_EPISODES).join(reach, "cccc").where("ended_at >= reach").drop("reach")
-        merged = merge_spans(nearby.unionByName(spans), "cccc", gap)
-        changes = merged.join(nearby.select(*STATION_EPISODES.key), list(STATION_EPISODES.key), "full")
-        transaction.upsert(STATION_EPISODES, changes, remove_if=F.col("ended_at").isNull())
+        (earliest,) = reach.agg(F.min(F.unix_micros("reach"))).first()
+        recent = transaction.read(_EPISODE_STAGES).where(F.col("ended_at") >= F.timestamp_micros(F.lit(earliest or 0)))
+        nearby = _outermost(recent.join(reach, "cccc").where("ended_at >= reach").drop("reach"))
+        transaction.append(_EPISODE_STAGES, merge_spans(nearby.unionByName(spans), "cccc", gap).subtract(nearby))
 
     rows = events.where(is_station(F.col("cccc"))).select("cccc", "archived_at", "alert_level")
-    return keep_current(store, STATION_EPISODES.name, rows, extend, poll_seconds)
+    return keep_current(store, _EPISODE_STAGES.name, rows, extend, poll_seconds)
 
 
 def track_new_alerts(
@@ -111,30 +121,29 @@ def track_new_alerts(
     """
 
     def spot(transaction: Transaction, batch: DataFrame) -> None:
-        if not transaction.version_of(_KNOWN_ALERTS):
-            transaction.replace(_KNOWN_ALERTS, archive.select("content_hash").distinct())
-        seen = transaction.read(_SEEN_VERSIONS, _SEEN_VERSIONS.parts_of(intake.with_digest(batch)))
-        seen = seen.withColumnRenamed("first_seen_at", "known_since")
+        if transaction.claim_batch(_KNOWN_ALERTS.name, 0):
+            known = materialize_and_count(archive.select("content_hash").distinct())
+            transaction.append(_KNOWN_ALERTS, in_buckets(_KNOWN_ALERTS, *known))
+        versions, version_count = materialize_and_count(intake.file_versions(batch))
+        seen = look_up(transaction, _SIGHTED_VERSIONS, versions, version_count)
+        seen = seen.groupBy(*FILE_KEY).agg(F.min("first_seen_at").alias("known_since"))
         # A late sighting of a known version adds no events, but may move first_seen_at back.
-        news = materialize(
-            intake.file_versions(batch)
-            .join(seen, FILE_KEY, "left")
-            .where("known_since is null or first_seen_at < known_since")
-        )
-        transaction.upsert(_SEEN_VERSIONS, news)
-        found = materialize(
+        versions = versions.join(seen, FILE_KEY, "left")
+        news = materialize(versions.where("known_since is null or first_seen_at < known_since"))
+        transaction.append(_SIGHTED_VERSIONS, in_buckets(_SIGHTED_VERSIONS, news, version_count))
+        found, found_count = materialize_and_count(
             intake.enrich(intake.valid_events(news))
             .groupBy("content_hash", "normalized")
             .agg(F.count_if(F.col("known_since").isNull()).alias("added"), F.min("first_seen_at").alias("seen_at"))
         )
-        parts = NEW_ALERTS.parts_of(found)
-        new = found.join(transaction.read(_KNOWN_ALERTS, parts), "content_hash", "left_anti")
-        merged = new.join(transaction.read(NEW_ALERTS, parts).drop("normalized"), "content_hash", "left").withColumns(
+        known, listed = (look_up(transaction, table, found, found_count) for table in (_KNOWN_ALERTS, NEW_ALERTS.log))
+        new = found.join(known, "content_hash", "left_anti")
+        merged = new.join(NEW_ALERTS.of(listed).drop("normalized"), "content_hash", "left").withColumns(
             {
                 "event_count": F.zeroifnull("event_count") + F.col("added"),
                 "first_seen_at": F.least("first_seen_at", "seen_at"),
             }
         )
-        transaction.upsert(NEW_ALERTS, merged)
+        NEW_ALERTS.upsert(transaction, in_buckets(NEW_ALERTS.log, merged, found_count))
 
-    return keep_current(store, NEW_ALERTS.name, sightings, spot, poll_seconds)
+    return keep_current(store, NEW_ALERTS.log.name, sightings, spot, poll_seconds)

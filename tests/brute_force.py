@@ -325,6 +325,15 @@ class Model:
     def alert_levels(self):
         return [(*event.key, event.level, event.level_source) for event in self.good_events]
 
+    def quoted_known_alerts(self):
+        def text_of(row):
+            text, source = key_text({} if parse(row.event_json) is INVALID else parse(row.event_json))
+            return row.event_json if source == "event" else text
+
+        known = {normalize(text_of(row)) for row in self.archive if row.content_hash} - {""}
+        ranked = [text for _, text in sorted((-len(text), text.upper()) for text in known)]
+        return [(*own.key, next(filter(own.normalized.upper().__contains__, ranked), None)) for own in self.good_events]
+
     def key_texts(self):
         return [(*event.key, event.text, event.text_source) for event in self.good_events]
 

@@ -2,6 +2,7 @@
 
 import math
 import os
+import shutil
 from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
@@ -163,3 +164,21 @@ def corrupt(folder, pattern):
     assert paths
     for path in paths:
         path.write_bytes(b"corrupted")
+
+
+def discard(path):
+    """Delete what the sweep of a test's own store hands over."""
+    shutil.rmtree(path) if os.path.isdir(path) else os.remove(path)
+
+
+def stored_files(store):
+    """The data files in a store's folder, whether they count or not, by their path from there."""
+    return {str(path.relative_to(store.root)) for path in Path(store.root).rglob("*.parquet")}
+
+
+def rows_scanned(result):
+    """How many rows the Parquet readers give while the result is computed, after what they can skip."""
+    with session_options(result.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        (fresh := result.select("*")).collect()
+    scans = fresh._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(scans.apply(place).metrics().apply("numOutputRows").value() for place in range(scans.size()))

@@ -1,17 +1,19 @@
 """Strict decoding, canonical spelling, flattening and field lookup. The broken JSON is made up for the tests."""
 
 import json
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from alertlake.functions import decode, fields, flatten
-from alertlake.functions.canonical import canonical_json, json_reader, utf8_text
+from alertlake.functions.canonical import array_items, canonical_json, json_reader, utf8_text
 from alertlake.queries import contents, forwarding, inbox, upkeep
 from tests import brute_force
 from tests.awkward_rows import INVALID_CONTENTS, VALID_CONTENTS
-from tests.support import evaluate, event, rows_of, sighting, utc, write_tables
+from tests.support import evaluate, event, frame, rows_of, sighting, utc, write_tables
 
 TRICKY_TEXT = st.text(st.sampled_from('ab.[]0e-\\"\b\f<🔁') | st.characters(), max_size=6)
 JSON_VALUES = st.recursive(
@@ -49,12 +51,56 @@ def test_spelling_and_flattening_equal_the_brute_force_version_and_are_stable(va
     assert flatten.pack_leaves(parsed) == brute_force.canonical(brute_force.flatten(expected))
 
 
-def test_checking_and_splitting_agree_on_every_file(spark):
+def split(spark, contents):
+    """Each content's events as (event_index, event_json, decode_error, raw_bytes)."""
+    files = frame(spark, "alert_files", [sighting(str(number), content) for number, content in enumerate(contents)])
+    events = decode.split_events(files, with_flat=True)
+    rows = sorted(rows_of(events.select("source_path", "event_index", "event_json", "decode_error", "raw_bytes")))
+    return [[row[1:] for row in rows if row[0] == str(number)] for number in range(len(contents))]
+
+
+def test_checking_and_splitting_agree_on_every_file_read_whole_or_by_elements(spark, monkeypatch):
     files = VALID_CONTENTS + INVALID_CONTENTS
-    verdicts = evaluate(spark, decode.check_json, files, "binary")
-    events = evaluate(spark, decode.split_events, files, "binary")
+    verdicts, events = evaluate(spark, decode.check_json, files, "binary"), split(spark, files)
     assert [v["json_shape"] == "invalid" for v in verdicts] == [content in INVALID_CONTENTS for content in files]
-    assert [v["event_count"] for v in verdicts] == [sum(not e["decode_error"] for e in found) for found in events]
+    assert [v["event_count"] for v in verdicts] == [sum(not error for *_, error, _ in found) for found in events]
+    monkeypatch.setattr(decode, "LARGE_ARRAY_CHARS", 0)
+    monkeypatch.setattr(decode, "BATCH_EVENTS", 2)
+    for whole, by_elements in zip(events, split(spark, files)):
+        assert [(*event[:2], event[3]) for event in by_elements] == [(*event[:2], event[3]) for event in whole]
+
+
+@settings(max_examples=2000)
+@given(st.lists(st.sampled_from([*"[], \n1", "{}", '"a"', '"\\ud800"', "x"]), max_size=7))
+def test_reading_by_elements_accepts_exactly_the_arrays(pieces):
+    def outcome(read):
+        try:
+            return list(read("[" + "".join(pieces)))
+        except ValueError:
+            return None
+
+    assert outcome(array_items) == outcome(json_reader())
+
+
+def test_a_large_array_is_never_held_as_events():
+    content = json.dumps([{"detail": "down", "n": number} for number in range(100_000)]).encode()
+
+    def events_of(raw):
+        return (decode._event(value, with_flat=False) for value in decode._read_file(json_reader(), raw)[2])
+
+    contents = pa.array([content])
+    tracemalloc.start()
+    sizes = list(map(len, decode._bounded_parts(contents, events_of)))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert sizes == [decode.BATCH_EVENTS] * 10 and peak < 4 * len(content)
+
+
+def test_a_file_of_a_million_events_gives_them_all_unless_it_is_cut_off(spark):
+    content = json.dumps(list(range(1_000_000)))
+    files = frame(spark, "alert_files", [sighting("whole", content), sighting("cut", content[:-1])])
+    events = decode.split_events(files).selectExpr("source_path", "event_json = string(event_index) as in_place")
+    assert sorted(rows_of(events.groupBy(*events.columns).count())) == [("cut", False, 1), ("whole", True, 1_000_000)]
 
 
 def test_a_failing_element_becomes_a_dead_letter_in_its_own_place(spark, monkeypatch):
@@ -64,9 +110,8 @@ def test_a_failing_element_becomes_a_dead_letter_in_its_own_place(spark, monkeyp
         return "{}"
 
     monkeypatch.setattr(decode, "pack_leaves", fail_on_two)
-    [events] = evaluate(spark, lambda raw: decode.split_events(raw, with_flat=True), [b"[1, 2, 3]"], "binary")
-    outcomes = [(event["event_json"], event["decode_error"]) for event in events]
-    assert outcomes == [("1", None), ("{}", "decode/build error: cannot flatten"), ("3", None)]
+    failed = (1, "{}", "decode/build error: cannot flatten", None)
+    assert split(spark, [b"[1, 2, 3]"]) == [[(0, "1", None, None), failed, (2, "3", None, None)]]
 
 
 def test_flat_json_names_leaves_by_their_path(spark):

@@ -6,16 +6,19 @@ from alertlake import Settings
 from alertlake.plans import maintenance
 from alertlake.plans.closing import finalize_files
 from alertlake.plans.context import Run
-from alertlake.sources.catalog import ARCHIVE, LEDGER, RELEASES
+from alertlake.sources.catalog import ARCHIVE, ATTEMPTS, LEDGER, OPEN_FILES, RELEASES, RESENDS, UNSENT_EVENTS
 from alertlake.sources.inbox import TableInbox
+from alertlake.sources.store import Transaction
 from alertlake.sources.tables import read_station_codes, read_table
-from tests.support import assert_same_rows, rows_of, utc
+from tests.support import assert_same_rows, discard, rows_of, run_sql, utc
+
+DELIVERY_STATE = ["sent_syslog", "send_error", "sent_at", "tried_at"]
 
 
 @pytest.mark.parametrize(
     ("job", "argument", "table", "changed_columns"),
     [
-        (maintenance.merge_send_outcomes, "send_attempts", ARCHIVE, ["sent_syslog", "send_error", "sent_at"]),
+        (maintenance.merge_send_outcomes, "send_attempts", ARCHIVE, DELIVERY_STATE),
         (maintenance.merge_file_actions, "file_actions", LEDGER, ["deleted", "deleted_at", "last_error"]),
         (maintenance.retag_archive, "codes", ARCHIVE, ["cccc"]),
         (maintenance.rehash_archive, "digits", ARCHIVE, ["content_hash"]),
@@ -24,7 +27,7 @@ from tests.support import assert_same_rows, rows_of, utc
 def test_update_touches_only_its_columns_and_only_once(spark, tables_dir, store, job, argument, table, changed_columns):
     settings = {"codes": read_station_codes(spark, tables_dir), "digits": 24}
     value = settings[argument] if argument in settings else read_table(spark, tables_dir, argument)
-    maintenance.attach_exports(store, tables_dir)
+    maintenance.load_exports(store, tables_dir)
     before = store.read(table)
     job(store, value)
     after = store.read(table)
@@ -43,12 +46,12 @@ def test_loading_twice_gives_back_exactly_the_exported_events(spark, tables_dir,
 
 
 def test_compaction_keeps_whole_rows_and_remembers_the_number_of_copies(spark, tables_dir, store):
-    maintenance.attach_exports(store, tables_dir)
+    maintenance.load_exports(store, tables_dir)
     merged_columns = ["copies", "sent_syslog", "send_error", "sent_at"]
     before = rows_of(store.read(ARCHIVE).drop(*merged_columns))
     maintenance.compact_archive(store)
     once = store.read(ARCHIVE)
-    maintenance.attach_exports(store, tables_dir)
+    maintenance.load_exports(store, tables_dir)
     maintenance.compact_archive(store)
 
     assert set(rows_of(once.drop(*merged_columns))) < set(before)
@@ -68,7 +71,7 @@ def test_backfill_adds_nothing_twice_and_nothing_that_would_be_sent(spark, table
 
 
 def test_finalizing_releases_each_present_source_once(spark, tables_dir, store):
-    maintenance.attach_exports(store, tables_dir)
+    maintenance.load_exports(store, tables_dir)
     sightings = read_table(spark, tables_dir, "alert_files")
     for day in ("2025-03-15", "2025-03-16"):
         finalize_files(Run(spark, Settings(archive=store.root), at=utc(day)), TableInbox(sightings, listing=sightings))
@@ -82,7 +85,7 @@ def test_finalizing_releases_each_present_source_once(spark, tables_dir, store):
 
 
 def test_salvaging_queues_events_under_their_dead_letters_file_once(spark, tables_dir, store):
-    maintenance.attach_exports(store, tables_dir)
+    maintenance.load_exports(store, tables_dir)
     before, run = store.read(ARCHIVE), Run(spark, Settings(archive=store.root))
     added = maintenance.salvage_dead_letters(run)
     assert maintenance.salvage_dead_letters(run).isEmpty()
@@ -94,10 +97,64 @@ def test_salvaging_queues_events_under_their_dead_letters_file_once(spark, table
 
 def test_expiry_rewrites_only_old_months_and_only_once(spark, tables_dir, store):
     maintenance.load_events(store, read_table(spark, tables_dir, "archived_events"))
-    maintenance.attach_exports(store, tables_dir, ["processed_files"])
+    maintenance.load_exports(store, tables_dir, ["processed_files"])
     files, sightings = [set(store.read(ARCHIVE).inputFiles())], read_table(spark, tables_dir, "alert_files")
     for _ in range(2):
         maintenance.expire_months(store, sightings, utc("2025-03-15"), retained_months=3)
         files.append(set(store.read(ARCHIVE).inputFiles()))
     retained = {name for name in files[0] if name.partition("archive_month=")[2] >= "202501"}
     assert retained <= files[1] == files[2] != files[0]
+
+
+def test_expired_rows_leave_the_disk_and_a_stop_halfway_loses_none(spark, tables_dir, store, monkeypatch):
+    def record_ids(read):
+        kinds = (("event", "archive", ARCHIVE, "event_id"), ("ledger", "ledger", LEDGER, "file_id"))
+        return [(kind, own) for kind, *source, column in kinds for (own,) in rows_of(read(*source).select(column))]
+
+    def in_store(_folder, view):
+        return store.read(view)
+
+    def on_disk(folder, _view):
+        return spark.read.parquet(f"{store.root}/{folder}")
+
+    def expire():
+        maintenance.expire_months(store, read_table(spark, tables_dir, "alert_files"), utc("2025-03-15"), 3)
+
+    maintenance.load_exports(store, tables_dir)
+    before = record_ids(in_store)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Transaction, "commit", lambda _: 1 / 0)
+        expire()
+    store.sweep(discard)
+    assert_same_rows(record_ids(on_disk), before)
+
+    expire()
+    store.sweep(discard)
+    expected = [row[:2] for row in run_sql("expire_archive_months", tables_dir)[1]]
+    assert len(expected) < len(before)
+    assert_same_rows(record_ids(on_disk), expected)
+    assert_same_rows(record_ids(in_store), expected)
+
+
+def test_the_lists_of_open_work_follow_every_job_and_compaction_folds_the_logs_in(spark, tables_dir, store):
+    def check_lists():
+        unsent = store.read(ARCHIVE).where("not sent_syslog").select(*UNSENT_EVENTS.schema.names)
+        assert_same_rows(rows_of(store.read(UNSENT_EVENTS)), rows_of(unsent))
+        unfinished = store.read(LEDGER).where("not all_sent or not deleted")
+        with_events = unfinished.join(store.read(ARCHIVE), ["source_path", "file_sha256"], "left_semi")
+        assert_same_rows(rows_of(store.read(OPEN_FILES).select(*with_events.columns)), rows_of(with_events))
+
+    for name in reversed(maintenance.EXPORTS):
+        maintenance.load_exports(store, tables_dir, [name])
+    maintenance.merge_send_outcomes(store, read_table(spark, tables_dir, "send_attempts"))
+    maintenance.merge_file_actions(store, read_table(spark, tables_dir, "file_actions"))
+    maintenance.salvage_dead_letters(Run(spark, Settings(archive=store.root)))
+    check_lists()
+    before = [rows_of(store.read(view)) for view in (LEDGER, ATTEMPTS)]
+    maintenance.compact_archive(store)
+    maintenance.compact_ledger(store)
+    store.sweep(discard)
+    check_lists()
+    for view, rows in zip((LEDGER, ATTEMPTS), before):
+        assert_same_rows(rows_of(store.read(view)), rows)
+    assert store.read(RESENDS).isEmpty()

@@ -38,7 +38,7 @@ def plan_of(capsys):
 )
 def test_no_filter_makes_a_query_parse_its_json_again(spark, tables_dir, plan_of, query):
     plan = plan_of(query(spark, tables_dir))
-    passes = [plan.count(step) for step in ("from_json(ArrayType", "from_json(StructField", ") ArrowEvalPython")]
+    passes = map(plan.count, ["from_json(ArrayType", "from_json(StructField", ") ArrowEvalPython", ") MapInArrow"])
     assert max(passes) == 1
     assert "BatchEvalPython" not in plan
 
@@ -56,17 +56,17 @@ def test_only_a_small_table_is_dealt_out(spark, tables_dir, plan_of, monkeypatch
     assert "Exchange" not in plan_of(contents.flatten_events(spark, tables_dir))
 
 
-def test_filters_and_projections_reach_the_archive_through_its_updates(spark, store, plan_of):
+def test_filters_and_projections_reach_the_archive_through_its_resends(spark, tables_dir, store, plan_of):
     maintenance.load_events(store, frame(spark, "archived_events", [event(1), event(2, content_hash="short")]))
     maintenance.rehash_archive(store)
-    plan = plan_of(store.read(ARCHIVE).where("not sent_syslog and archive_month = '202502'").select("event_id"))
-    assert len(re.findall(r"PushedFilters: .*EqualTo\(sent_syslog", plan)) == 2
-    assert len(re.findall(r"PartitionFilters: .*= 202502", plan)) == 2
-    assert "event_json" not in plan
+    maintenance.merge_send_outcomes(store, tables.read_table(spark, tables_dir, "send_attempts"))
+    plan = plan_of(store.read(ARCHIVE).where("cccc = 'XAAA' and archive_month = '202502'").select("sent_syslog"))
+    assert re.search(r"PushedFilters: .*EqualTo\(cccc", plan) and re.search(r"PartitionFilters: .*= 202502", plan)
+    assert "event_json" not in plan and "BroadcastHashJoin" in plan
 
 
 def test_a_folders_contents_reach_the_ledger_check_without_a_shuffle(spark, tables_dir, store, tmp_path, plan_of):
-    maintenance.attach_exports(store, tables_dir)
+    maintenance.load_exports(store, tables_dir)
     write_files(tmp_path, {"in/a.warn": "1"})
     run = Run(spark, Settings(archive=store.root, inputs=[InputSpec(1, f"{tmp_path}/in/*")]))
     plan = plan_of(ingest.new_files(run, store.transaction(), FolderInbox(spark).scan(run.settings.inputs)))

@@ -6,7 +6,7 @@ import re
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import nullcontext
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 from importlib import resources
 
 import pytest
@@ -123,6 +123,22 @@ def test_heartbeat_lines_carry_the_counters_of_their_runs(spark, tables_dir, mod
     assert sorted(received_lines(tmp_path / "out")) == sorted(line for _, line in expected)
 
 
+def test_a_hanging_receiver_costs_no_outcome_and_no_line_twice(spark, tmp_path):
+    large = json.dumps("x" * 1023)
+    events = [event(n, sent_syslog=n >= 600, event_json=large if n % 4 == 0 else large[:-2] + '"') for n in range(610)]
+    tables = write_tables(tmp_path, {"archived_events": events, "fixed_labels": []})
+    rows = sorted(rows_of(drills.survive_hanging_receiver(spark, tables)))
+
+    assert [(row[0], row[1], *row[-2:]) for row in rows] == [(n, n % 4 == 0, True, 1) for n in range(600)]
+    assert {row[3] for row in rows} == {"sent", "timeout", "untried"}
+    for _, hangs, deadline_at, outcome, tried_at, limit_ms, *_ in rows:
+        if outcome == "untried":
+            assert tried_at is limit_ms is None
+        else:
+            assert outcome == ("timeout" if hangs else "sent") and tried_at <= deadline_at
+            assert limit_ms == max(1, min(3000, (deadline_at - tried_at) // timedelta(milliseconds=1)))
+
+
 def test_forwarding_needs_a_receiver(spark, tables_dir):
     with pytest.raises(ValueError, match="spark.alertlake.receiver"):
         forwarding.forward_to_live_receiver(spark, tables_dir)

@@ -15,11 +15,11 @@ from alertlake.plans.closing import dispose_files, finalize_files
 from alertlake.plans.context import Run
 from alertlake.plans.ingest import take_in
 from alertlake.plans.replay import replay_since
-from alertlake.plans.run import catch_up, resend_pending, run_once
+from alertlake.plans.run import catch_up, resend_once, resend_pending, run_once
 from alertlake.sinks.senders import FolderSender, SizeLimit, Unavailable
 from alertlake.sources.catalog import ARCHIVE, ATTEMPTS, HEARTBEATS, LEDGER, QUARANTINE, RAW_FILES, RELEASES
 from alertlake.sources.inbox import FolderInbox
-from tests.support import corrupt, disposer, event, frame, received_lines, rows_of, utc, write_files
+from tests.support import corrupt, disposer, event, frame, received_lines, rows_of, stored_files, utc, write_files
 
 NOW = utc("2025-03-15")
 
@@ -203,19 +203,72 @@ def test_bad_files_are_quarantined_once_and_overwrite_nothing(spark, tmp_path, s
     assert take_in(Run(spark, settings, Unavailable()), inbox).quarantine.count() == 1
     finalize_files(Run(spark, settings), inbox)
 
-    [numbered] = tmp_path.glob("rejects/bad-*.warn")
+    [numbered], [evading] = tmp_path.glob("rejects/bad-*.warn"), tmp_path.glob("rejects/taken-*.warn")
     copies = {path.name: path.read_bytes() for path in tmp_path.glob("rejects/*") if not path.is_symlink()}
+    assert copies.pop(evading.name) == b"{"
     assert copies == {"bad.warn": b"not json \xff", numbered.name: b"also bad", "taken.warn": b"older"}
     assert sorted(rows_of(store.read(QUARANTINE).select("reason"))) == [("invalid_json",)] * 3 + [("unreadable",)]
     first, second, good, taken = rows_of(store.read(LEDGER).orderBy("source_path").select("deleted", "last_error"))
     assert first == (True, "moved to error_dir: /rejects/bad.warn")
     assert second == (True, f"moved to error_dir: /rejects/{numbered.name}")
     assert good == (False, "")
-    assert not taken[0] and taken[1].startswith("move to error_dir failed: ")
+    assert taken == (True, f"moved to error_dir: /rejects/{evading.name}")
     [dead_letter] = store.read(ARCHIVE).where("raw_content = 'also bad'").collect()
     assert dead_letter.decode_error.startswith("decode/build error: ")
 
 
+def test_every_unreadable_file_is_moved_however_often_its_path_recurs(spark, tmp_path, store, settings, outbox, inbox):
+    (tmp_path / "in").mkdir()
+    for number in range(3):
+        (tmp_path / "in/broken.warn").symlink_to(f"nowhere-{number}")
+        run_once(spark, settings, outbox, inbox)
+        assert not os.listdir(tmp_path / "in")
+    assert sorted(map(os.readlink, tmp_path.glob("rejects/broken*.warn"))) == ["nowhere-0", "nowhere-1", "nowhere-2"]
+    assert store.read(QUARANTINE).select("stored_as").distinct().count() == 3
+
+
+def test_a_name_that_is_taken_before_the_move_is_replaced(spark, tmp_path, store, settings, outbox, inbox):
+    write_files(tmp_path, {"in/bad.warn": "{", "rejects": "a file where the folder should be"})
+    run_once(spark, settings, outbox, inbox)
+    assert store.read(LEDGER).first().last_error.startswith("move to error_dir failed: ")
+    (tmp_path / "rejects").unlink()
+    write_files(tmp_path, {"rejects/bad.warn": "foreign"})
+    run_once(spark, settings, outbox, inbox)
+
+    [moved] = tmp_path.glob("rejects/bad-*.warn")
+    assert (moved.read_text(), (tmp_path / "rejects/bad.warn").read_text()) == ("{", "foreign")
+    assert rows_of(store.read(LEDGER).select("last_error")) == [(f"moved to error_dir: /rejects/{moved.name}",)]
+
+
+def test_ten_refused_runs_add_nothing_but_their_tries_and_heartbeats(spark, tmp_path, store, settings, outbox, inbox):
+    write_files(tmp_path, {"in/a.warn": json.dumps([{"detail": f"down {number}"} for number in range(50)])})
+    run_once(spark, settings, Unavailable(), inbox)
+    before = stored_files(store)
+    for _ in range(10):
+        run_once(spark, settings, Unavailable(), inbox)
+    assert {name.partition("/")[0] for name in stored_files(store) - before} == {"resends", "heartbeats"}
+    assert store.read(ATTEMPTS).count() == 12 * 50
+    heartbeat = run_once(spark, settings, outbox, inbox).first()
+    assert (heartbeat.events_sent_ok, heartbeat.files_deleted) == (50, 1)
+    assert spark.read.parquet(f"{store.root}/archive").count() == store.read(ARCHIVE).where("sent_syslog").count() == 50
+
+
+def test_new_events_whose_turn_comes_too_late_are_archived_untried(spark, tmp_path, store, settings, outbox, inbox):
+    class Slow:
+        def send(self, messages):
+            for message in messages:
+                time.sleep(min(message.limit_ms, 500) / 1000)
+                yield None
+
+    write_files(tmp_path, {"in/a.warn": json.dumps(list(range(100)))})
+    with pytest.raises(TimeoutError):
+        run_once(spark, replace(settings, deadline_seconds=0.001, overtime_seconds=6), Slow(), inbox)
+    sent = store.read(ARCHIVE).where("sent_syslog").count()
+    assert 0 < sent == store.read(ATTEMPTS).count() == 100 - store.read(ARCHIVE).where("tried_at is null").count() < 100
+    assert store.read(HEARTBEATS).first().error_text == "timeout exceeded" and os.listdir(tmp_path / "in")
+    assert resend_once(spark, settings, outbox).first().events_sent_ok == 100 - sent
+
+
 def test_a_second_resend_tries_only_what_was_refused(spark, store, settings, outbox):
     rows = [event(1), event(2, sent_syslog=False), event(3, sent_syslog=False, event_json=alert("long"), sent_at=utc())]
     maintenance.load_events(store, frame(spark, "archived_events", rows))
@@ -247,12 +300,13 @@ def test_a_failed_run_still_sends_its_heartbeat(spark, store, settings, outbox):
 def test_a_slice_that_hangs_beyond_its_grace_is_cancelled_and_stores_nothing(spark, tmp_path, store, settings, outbox):
     class StuckOnEvents:
         def send(self, messages):
+            messages = list(messages)
             time.sleep(120 if messages[0].event_bytes else 0)
             return outbox.send(messages)
 
     write_files(tmp_path, {"in/a.warn": alert("slow")})
     with pytest.raises(TimeoutError):
-        run_once(spark, replace(settings, deadline_seconds=2, grace_seconds=2), StuckOnEvents())
+        run_once(spark, replace(settings, deadline_seconds=0.001, grace_seconds=6), StuckOnEvents())
     [heartbeat] = map(message, received_lines(outbox.folder))
     assert heartbeat["error"] == "timeout exceeded" and heartbeat["duration_ms"] < 60_000
     assert store.read(ARCHIVE).isEmpty() and store.read(LEDGER).isEmpty()
@@ -306,11 +360,14 @@ def test_command_line_runs_maintains_and_replays(spark, tmp_path, store, capsys)
 
     call("run")
     assert json.loads(capsys.readouterr().out)["events_sent_ok"] == 2
-    call("retag", station_codes=["ZBBB"])
+    call("resend")
+    frame(spark, "tag_codes", [{"code_no": 1, "code_text": "zbbb"}]).write.parquet(str(tmp_path / "codes"))
+    call("retag", station_codes=str(tmp_path / "codes"))
     call("rehash", hash_digits=8)
     call("compact")
     call("salvage")
-    call("expire", "1")
+    call("--discard=tests.support:discard", "expire", "1")
+    assert spark.read.parquet(f"{store.root}/archive").count() == 2
     call("replay", "2020-01-01 00:00:00", fixed_labels={"site": 7, "env": None})
     stored = store.read(ARCHIVE).selectExpr("alert_type", "cccc", "length(content_hash)")
     assert sorted(rows_of(stored)) == [("dev", "none", 8), ("iec", "ZBBB", 8)]

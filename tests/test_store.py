@@ -1,6 +1,6 @@
-"""Commits, updates and month pruning in the store, and the shared folder."""
+"""Commits, overwrites, sweeps and month pruning in the store, and the shared folder."""
 
-from pathlib import Path
+import os
 from threading import Barrier
 from types import SimpleNamespace
 
@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 
 from alertlake import session
 from alertlake.operators.archive import archived_since
-from alertlake.plans import maintenance
-from alertlake.sources import store as store_module
+from alertlake.operators.skew import as_blocks
+from alertlake.plans import backlog, maintenance
 from alertlake.sources.catalog import ARCHIVE
-from alertlake.sources.store import Table
-from tests.support import corrupt, event, frame, rows_of, utc
+from alertlake.sources.store import FIRST_OWN_ID, Table
+from tests.support import corrupt, discard, event, frame, rows_of, stored_files, utc
 
-NOTES = Table("notes", "note_id bigint, text string", key=("note_id",), id_column="note_id")
-OTHERS = Table("others", "note_id bigint, text string")
+NOTES = Table("notes", "note_id bigint, text string", id_column="note_id")
+OTHERS = Table("others", "note_id bigint, text string", split_by="text")
 
 
 def notes(spark, **texts):
@@ -36,47 +36,81 @@ def test_writes_become_visible_together_or_not_at_all(spark, store):
     assert rows_of(store.read(NOTES)) + rows_of(store.read(OTHERS)) == [(1, "a"), (2, "b")]
 
 
-def test_updates_and_removals_overlay_rows_and_leave_earlier_readers_alone(spark, store):
+def test_overwriting_parts_changes_no_others_and_leaves_earlier_readers_alone(spark, store):
     with store.transaction() as transaction:
-        transaction.append(NOTES, notes(spark, a=1, b=2, c=3))
-    before = store.read(NOTES)
-    for changes in ({"x": 1, "gone": 2, "new": 4}, {"y": 1}):
+        transaction.append(OTHERS, notes(spark, a=1, b=2, c=3))
+    before = store.read(OTHERS)
+    for rows, parts in (({"a": 5, "new": 4}, ["a", "b"]), ({"a": 6}, ["a"])):
         with store.transaction() as transaction:
-            transaction.upsert(NOTES, notes(spark, **changes), remove_if=F.col("text") == "gone")
-    assert sorted(rows_of(store.read(NOTES))) == [(1, "y"), (3, "c"), (4, "new")]
+            transaction.overwrite(OTHERS, notes(spark, **rows), parts)
+    assert sorted(rows_of(store.read(OTHERS))) == [(3, "c"), (4, "new"), (6, "a")]
     with store.transaction() as transaction:
-        transaction.replace(NOTES, transaction.read(NOTES).where("note_id > 1"))
-    assert sorted(rows_of(store.read(NOTES))) == [(3, "c"), (4, "new")]
+        transaction.overwrite(OTHERS, transaction.read(OTHERS).where("note_id < 5"))
+    assert sorted(rows_of(store.read(OTHERS))) == [(3, "c"), (4, "new")]
     assert sorted(rows_of(before)) == [(1, "a"), (2, "b"), (3, "c")]
 
 
+def test_after_a_sweep_any_parquet_reader_sees_the_tables(spark, store):
+    for rows in ({"a": 1, "b": 2}, {"a": 3}):
+        with store.transaction() as transaction:
+            transaction.overwrite(OTHERS, notes(spark, **rows), ["a"])
+            transaction.overwrite(NOTES, notes(spark, **rows))
+    store.transaction().overwrite(OTHERS, notes(spark, unfinished=4))
+    before, handed = stored_files(store), []
+    store.sweep(handed.append)
+    assert stored_files(store) == before and sorted(rows_of(store.read(OTHERS))) == [(2, "b"), (3, "a")]
+
+    store.sweep(discard)
+    for table, expected in ((OTHERS, [(2, "b"), (3, "a")]), (NOTES, [(3, "a")])):
+        plain = spark.read.parquet(f"{store.root}/{table.name}").drop("commit_no")
+        assert sorted(rows_of(plain)) == sorted(rows_of(store.read(table))) == expected
+    assert not any(map(os.path.exists, handed)) and len(os.listdir(f"{store.root}/others")) == 2
+
+
+def test_a_sweep_that_stops_halfway_loses_nothing(spark, store):
+    def discard_and_stop(path):
+        discard(path)
+        raise RuntimeError("stopped")
+
+    for number in range(3):
+        with store.transaction() as transaction:
+            transaction.overwrite(NOTES, notes(spark, a=number))
+    with pytest.raises(RuntimeError):
+        store.sweep(discard_and_stop)
+    assert rows_of(store.read(NOTES)) == [(2, "a")]
+
+
 def test_ids_are_dense_and_rise_from_write_to_write(spark, store):
     for text in "ab":
         with store.transaction() as transaction:
-            assert transaction.append(NOTES, spark.range(50).select(F.lit(text).alias("text"))).row_count == 50
+            blocks = session.materialize(as_blocks(spark.range(50).select(F.lit(text).alias("text"))))
+            assert transaction.append(NOTES, backlog.with_new_ids(transaction, NOTES, blocks)).row_count == 50
     rows = sorted(rows_of(store.read(NOTES)))
-    assert [note_id - store_module.FIRST_OWN_ID for note_id, _ in rows] == list(range(100))
+    assert [note_id - FIRST_OWN_ID for note_id, _ in rows] == list(range(100))
     assert "".join(text for _, text in rows) == "a" * 50 + "b" * 50
 
 
-def test_many_small_writes_are_merged_without_changing_the_table(spark, store, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_SMALL_SEGMENTS", 2)
-    for number in range(5):
+def test_many_small_writes_are_merged_without_changing_the_table(spark, store):
+    for number in range(4):
         with store.transaction() as transaction:
-            transaction.append(NOTES, notes(spark, old=number))
-            transaction.upsert(NOTES, notes(spark, new=number), remove_if=F.col("note_id") == 1)
-    assert sorted(rows_of(store.read(NOTES))) == [(number, "new") for number in (0, 2, 3, 4)]
-    assert len({name.rpartition("/")[0] for name in store.read(NOTES).inputFiles()}) <= 4
+            for table in (NOTES, OTHERS):
+                transaction.append(table, notes(spark, often=number, **{f"once{number}": number}))
+    before = sorted(rows_of(store.read(NOTES)))
+    maintenance.merge_small_writes(store, [NOTES, OTHERS], min_writes=2)
+    assert sorted(rows_of(store.read(NOTES))) == sorted(rows_of(store.read(OTHERS))) == before
+    assert [len(store.transaction().folders(table)) for table in (NOTES, OTHERS)] == [1, 5]
 
 
-def test_the_second_of_two_writers_fails(spark, store):
+def test_of_two_writers_that_overlap_one_fails(spark, store):
     first, second = store.transaction(), store.transaction()
     first.append(NOTES, notes(spark, a=1))
-    second.append(NOTES, notes(spark, b=2))
-    first.commit()
     with pytest.raises(FileExistsError):
-        second.commit()
-    assert rows_of(store.read(NOTES)) == [(1, "a")]
+        second.append(NOTES, notes(spark, b=2))
+    with store.transaction() as third:
+        third.append(NOTES, notes(spark, c=3))
+    with pytest.raises(FileExistsError):
+        first.commit()
+    assert rows_of(store.read(NOTES)) == [(3, "c")]
 
 
 def test_a_replay_opens_only_the_months_in_range(spark, store):
@@ -89,11 +123,10 @@ def test_a_replay_opens_only_the_months_in_range(spark, store):
     assert rows_of(replayed.select("event_id")) == [(2,)]
 
 
-def test_many_changes_are_folded_into_only_the_months_they_touch(spark, store, monkeypatch):
+def test_an_update_overwrites_only_the_months_it_touches(spark, store):
     events = [event(1, archived_at=utc("2025-01-15")), event(2, content_hash="short"), event(3)]
     maintenance.load_events(store, frame(spark, "archived_events", events))
     before = set(store.read(ARCHIVE).inputFiles())
-    monkeypatch.setattr(store_module, "SMALL_SEGMENT_ROWS", 1)
     maintenance.rehash_archive(store)
 
     archive = store.read(ARCHIVE)
@@ -102,18 +135,14 @@ def test_many_changes_are_folded_into_only_the_months_they_touch(spark, store, m
     assert "Join" not in archive._jdf.queryExecution().optimizedPlan().toString()
 
 
-@pytest.mark.parametrize("commits", [1, 2, 1024, 3001])
-def test_the_latest_commit_is_found_with_a_few_probes(store, monkeypatch, commits):
-    with store.transaction() as transaction:
-        transaction.touch(NOTES)
-    [first] = Path(store.root).glob("_commits/*.json")
-    for version in range(2, commits + 1):
-        first.with_stem(f"{version:010d}").write_text(first.read_text())
-    probes, exists = [], store_module.hadoop.exists
-    monkeypatch.setattr(store_module.hadoop, "exists", lambda *path: probes.append(path) or exists(*path))
-    transaction = store.transaction()
-    transaction.touch(NOTES)
-    assert transaction.version_of(NOTES) == commits + 1 and len(probes) < 30
+def test_options_are_restored_when_their_last_holder_leaves(spark):
+    name = "spark.sql.parquet.outputTimestampType"
+    first, second = (session.with_options(spark, {name: "TIMESTAMP_MICROS"}) for _ in range(2))
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert spark.conf.get(name) == "TIMESTAMP_MICROS"
+    assert spark.conf.get(name) == "INT96"
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):

@@ -1,6 +1,7 @@
 """Streams give the batch result whatever the order of arrival, across stops and repeated batches."""
 
 import json
+import os
 import random
 import time
 from pathlib import Path
@@ -14,6 +15,7 @@ from alertlake import InputSpec, Settings
 from alertlake.operators.intake import EVENT_KEY
 from alertlake.queries import defaults, streams
 from alertlake.sinks.senders import FolderSender
+from alertlake.sources import buckets
 from alertlake.sources.catalog import ARCHIVE, HEARTBEATS, LEDGER, OPEN_FILES, RELEASES
 from alertlake.sources.inbox import FolderInbox
 from alertlake.sources.store import Transaction
@@ -144,7 +146,9 @@ def test_a_ready_made_stream_resumes_in_its_store(spark, tables_dir, store, tmp_
         source.add_part(part)
         result = streams.stream_heartbeat_watch(spark, str(tmp_path), store.root)
     assert_same_rows(rows_of(result), run_sql("stream_heartbeat_watch", tables_dir)[1])
-    assert len(list(Path(store.root).glob("_commits/*.json"))) == PARTS
+    assert len(list(Path(store.root).glob("collectors/commit_no=*"))) == PARTS
+    monitoring.COLLECTORS.compact(store)
+    assert_same_rows(rows_of(store.read(monitoring.COLLECTORS.log).drop("state_no")), rows_of(result.drop("is_silent")))
 
 
 def test_a_failed_cycle_is_reported_and_its_files_are_taken_later(
@@ -193,6 +197,29 @@ def test_polling_takes_files_as_they_appear_and_beats_while_idle(spark, store, t
     assert store.read(ARCHIVE).count() == 2
 
 
+def test_a_resumed_poll_lists_only_what_changed_and_finds_rewritten_files(spark, store, tmp_path):
+    folder, outbox = tmp_path / "in", FolderSender(str(tmp_path / "out"))
+    settings = Settings(archive=store.root, inputs=[InputSpec(1, f"{folder}/**")], job="ops", heartbeat_token="beat")
+
+    def listed_by_next_poll(relist_seconds=10**9):
+        time.sleep(0.2)
+        options = {"overlap_seconds": 0.1, "relist_seconds": relist_seconds}
+        (query := ingest.poll_folders(FolderInbox(spark), settings, outbox, None, **options)).awaitTermination()
+        return sum(progress.numInputRows for progress in query.recentProgress)
+
+    write_files(tmp_path, {"old/moved-in": "1", "old-folder/inner": "2"})
+    write_files(folder, {f"{number % 3}/{number}": '"first"' for number in range(30)})
+    assert [listed_by_next_poll(), listed_by_next_poll()] == [30, 0]
+
+    times = (folder / "1/7").stat()
+    write_files(folder, {"1/7": '"again"'})
+    os.utime(folder / "1/7", ns=(times.st_atime_ns, times.st_mtime_ns))
+    (tmp_path / "old/moved-in").rename(folder / "moved-in")
+    (tmp_path / "old-folder").rename(folder / "moved-folder")
+    assert listed_by_next_poll() == 2 and store.read(ARCHIVE).count() == 32
+    assert listed_by_next_poll(relist_seconds=0.001) == 32 and store.read(ARCHIVE).count() == 33
+
+
 def test_a_polled_stream_of_sightings_hands_its_files_over_and_beats_while_idle(spark, store, tmp_path):
     source, outbox = Arrivals(spark, None, tmp_path, []), FolderSender(str(tmp_path / "out"))
     source.add("alert_files", arrow_table("alert_files", [sighting("/in/a.warn", "1")]), 0)
@@ -219,8 +246,8 @@ def test_a_small_batch_opens_neither_the_archive_nor_other_id_ranges(spark, stor
     source.add("send_attempts", tries([0, 3 << 16], succeeded=False), 0)
     start(source, store).awaitTermination()
 
-    untouched = {path: path.read_bytes() for path in Path(store.root).glob("*/*/part=[012]/*.parquet")}
-    corrupt(store.root, "*/*/part=[012]/*.parquet")
+    untouched = {path: path.read_bytes() for path in Path(store.root).glob("*/*/id_range=[012]/*.parquet")}
+    corrupt(store.root, "*/*/id_range=[012]/*.parquet")
     corrupt(fixed, "*.parquet")
     source.add("send_attempts", tries([3 << 16], succeeded=True), 1)
     start(source, store).awaitTermination()
@@ -229,8 +256,10 @@ def test_a_small_batch_opens_neither_the_archive_nor_other_id_ranges(spark, stor
     assert_same_rows(rows_of(read(store)), run_sql(name, tmp_path)[1])
 
 
-def test_new_alerts_are_spotted_without_reading_the_archive_again(spark, store, tmp_path):
-    source = Arrivals(spark, write_tables(tmp_path, {"archived_events": [event(1)]}), tmp_path, [])
+def test_new_alerts_are_spotted_without_reading_the_archive_again(spark, store, tmp_path, monkeypatch):
+    monkeypatch.setattr(buckets, "BUCKET_ROWS", 1)
+    known = write_tables(tmp_path, {"archived_events": [event(1), event(2, content_hash="b" * 24)]})
+    source = Arrivals(spark, known, tmp_path, [])
     _, start, read = STREAMS["stream_new_alerts"]
     for part in range(2):
         source.add("alert_files", arrow_table("alert_files", [sighting(f"/in/{part}", '{"detail":"new"}')]), part)
@@ -238,3 +267,39 @@ def test_new_alerts_are_spotted_without_reading_the_archive_again(spark, store,
         corrupt(tmp_path, "archived_events.parquet")
         corrupt(store.root, "known_alerts/*/*/*.parquet")
     assert rows_of(read(store).select("normalized", "event_count")) == [("new", 2)]
+
+
+def successes(ids, at):
+    common = {"run_id": 1, "attempted_at": at, "attempt_kind": "resend", "succeeded": True}
+    return arrow_table("send_attempts", [{"event_id": event_id, **common} for event_id in ids])
+
+
+def test_a_batch_touches_only_the_state_of_its_own_files_even_of_a_huge_one(spark, store, tmp_path):
+    events = [event(number) for number in range(6000)]
+    events += [event(number, source_path="/huge", file_sha256="huge") for number in range(6000, 9000)]
+    source = Arrivals(spark, write_tables(tmp_path, {"archived_events": events}), tmp_path, [])
+
+    def after(part, ids, at):
+        """The state's rows and those that the batch changed, and when the huge file was complete."""
+        source.add("send_attempts", successes(ids, at), part)
+        chain = deliveries.track_file_completion(source.stream("send_attempts"), source.archive(), store)
+        chain.awaitTermination()
+        [state] = chain.queries[-1].lastProgress.stateOperators
+        huge = store.read(deliveries.COMPLETED_FILES).where("source_path = '/huge'")
+        return state.numRowsTotal, state.numRowsUpdated, rows_of(huge.select("completed_at"))
+
+    assert after(0, range(8999), utc()) == (6003, 6003, [])
+    assert after(1, [5, 8999], utc(hours=2)) == (6003, 2, [(utc(hours=2),)])
+    assert after(2, [8999], utc(hours=1)) == (6003, 1, [(utc(hours=1),)])
+
+
+def test_file_completion_can_be_polled(spark, store, tmp_path):
+    source = Arrivals(spark, write_tables(tmp_path, {"archived_events": [event(1), event(2)]}), tmp_path, [])
+    source.add("send_attempts", successes([1], utc()), 1)
+    chain = deliveries.track_file_completion(source.stream("send_attempts"), source.archive(), store, poll_seconds=0.2)
+    try:
+        wait_until(lambda: store.read(deliveries.COMPLETED_FILES).count() == 1, chain.queries[-1])
+        source.add("send_attempts", successes([2], utc()), 2)
+        wait_until(lambda: store.read(deliveries.COMPLETED_FILES).count() == 2, chain.queries[-1])
+    finally:
+        chain.stop()

@@ -1,12 +1,15 @@
 """Label blocks, lines and senders. No test opens a socket."""
 
 import socket
+import time
+from collections import Counter
+from datetime import datetime, timedelta, timezone
 
 import pytest
 from pyspark.sql import functions as F
 
 from alertlake.functions import syslog
-from alertlake.sinks.senders import FolderSender, Message, SizeLimit, TcpSender, try_send
+from alertlake.sinks.senders import FolderSender, Message, SizeLimit, TcpSender, Timing, try_send
 from tests import brute_force
 from tests.support import evaluate, received_lines, utc
 
@@ -34,6 +37,10 @@ def test_header_fields_hold_no_spaces(spark):
     ]
 
 
+def refusals(sender, messages):
+    return [made.refusal for made in try_send(sender, messages, Timing(at=utc()))]
+
+
 class FakeNetwork:
     """Stands in for socket.create_connection. The line 'slow' times out, and 'choke' loses its whole connection."""
 
@@ -81,7 +88,7 @@ def test_tcp_sender_uses_one_connection_for_a_batch(monkeypatch):
 @pytest.mark.parametrize(("line", "reason"), [("slow", "write: timed out"), ("choke", "write: reset")])
 def test_a_line_that_breaks_the_connection_loses_no_other(monkeypatch, line, reason):
     monkeypatch.setattr(socket, "create_connection", network := FakeNetwork())
-    outcomes = TcpSender("sink.invalid", 1514).send([Message(text) for text in ("a", "b", line, "c")])
+    outcomes = refusals(TcpSender("sink.invalid", 1514), [Message(text) for text in ("a", "b", line, "c")])
     assert outcomes == [None, None, reason, None]
     assert network.received == [b"a\n", b"b\n", b"c\n"]
 
@@ -96,13 +103,14 @@ def test_tcp_sender_gives_up_on_the_batch_when_it_cannot_connect(monkeypatch):
 
 def test_size_limit_refuses_only_large_events(tmp_path):
     sender = SizeLimit(FolderSender(f"file://{tmp_path}"), max_event_bytes=10)
-    assert sender.send([Message("a", 10), Message("b", 11), Message("c")]) == [None, "too long", None]
+    messages = [Message("a", 10), Message("b", 11), Message("c"), Message("d", 12)]
+    assert refusals(sender, messages) == [None, "too long"] * 2
     assert received_lines(tmp_path) == ["a", "c"]
 
 
 def test_a_sender_that_raises_has_refused_its_batch(tmp_path):
     (tmp_path / "file").touch()
-    first, second = try_send(FolderSender(str(tmp_path / "file" / "folder")), [Message("a"), Message("b")])
+    first, second = refusals(FolderSender(str(tmp_path / "file" / "folder")), [Message("a"), Message("b")])
     assert first == second and "Error" in first
 
 
@@ -111,5 +119,51 @@ def test_a_line_that_makes_the_sender_raise_holds_up_no_other():
         def send(self, messages):
             return [{"good": None}[message.line] for message in messages]
 
-    outcomes = try_send(Picky(), [Message("bad" if place == 5 else "good") for place in range(9)])
+    outcomes = refusals(Picky(), [Message("bad" if place == 5 else "good") for place in range(9)])
     assert outcomes == [None] * 5 + ["KeyError: 'bad'"] + [None] * 3
+
+
+@pytest.mark.parametrize(("collect", "most_sends"), [(list, 2), (iter, 1)])
+def test_bad_lines_make_no_other_go_out_more_than_twice_nor_twice_if_the_sender_yields(collect, most_sends):
+    sends = Counter()
+
+    class Picky:
+        def send(self, messages):
+            return collect(map(self.send_one, messages))
+
+        def send_one(self, message):
+            sends[message.line] += 1
+            int(message.line)
+
+    lines = ["bad" if place in (500, 999) else str(place) for place in range(1000)]
+    assert list(map(bool, refusals(Picky(), list(map(Message, lines))))) == [line == "bad" for line in lines]
+    assert sends.pop("bad") == 2 * most_sends and set(sends.values()) == {most_sends}
+
+
+def test_a_sender_that_takes_or_answers_nothing_has_refused():
+    class Idle:
+        def send(self, messages):
+            return []
+
+    assert refusals(Idle(), [Message("a"), Message("b")]) == ["the sender gave no outcome"] * 2
+
+
+def test_limits_shrink_to_the_cutoff_and_reach_the_connection():
+    class Sluggish(FakeNetwork):
+        limits = []
+
+        def settimeout(self, seconds):
+            self.limits.append(seconds)
+
+        def sendall(self, data):
+            time.sleep(0.1)
+            super().sendall(data)
+
+    network, cutoff = Sluggish(), datetime.now(timezone.utc) + timedelta(seconds=0.95)
+    sender = SizeLimit(TcpSender("sink.invalid", 1, network), 1)
+    tries = try_send(sender, [Message("<134>1 - rest")] * 20, Timing(cutoff=cutoff, limit_ms=700))
+    times = [made.tried_at for made in tries if made.tried_at]
+    assert 3 <= len(times) == len(network.received) <= 10 and times[-1] <= cutoff and tries[-1] == (None, None)
+    assert [datetime.fromisoformat(line.split()[1].decode()) for line in network.received] == times
+    limits = [min(700, (cutoff - tried_at) // timedelta(milliseconds=1)) / 1000 for tried_at in times]
+    assert network.dialled[0][1] == 0.7 and network.limits[:-1] == [max(own, 0.001) for own in limits if own < 0.7]

@@ -117,6 +117,8 @@ def remove_repeated_lines(
 
     nothing = F.array().cast("array<int>")
     touched, untouched = split_by_ids(corpus.ids_and_texts(docs), verdicts)
-    judged = join_summary(touched.withColumn("text_hash", F.xxhash64("text")), verdicts, ["doc_id", "text_hash"], "left")
+    # Lists of line numbers compress so well that their size on disk is no reason to broadcast them.
+    touched, verdicts = touched.withColumn("text_hash", F.xxhash64("text")), verdicts.hint("merge")
+    judged = join_summary(touched, verdicts, ["doc_id", "text_hash"], "left")
     rewritten = _without_dropped_lines(judged.withColumn("dropped", F.coalesce("dropped", nothing)))
     return rewritten.unionByName(untouched.withColumns({"n_lines": _line_count(), "dropped": nothing}))

@@ -82,7 +82,9 @@ class PieceSpeller:
 
         def spelling(token_id: int) -> bytes:
             piece = processor.id_to_piece(token_id)
-            return bytes.fromhex(piece[3:5]) if processor.is_byte(token_id) else piece.replace(_SPACE_MARK, " ").encode()
+            if processor.is_byte(token_id):
+                return bytes.fromhex(piece[3:5])
+            return piece.replace(_SPACE_MARK, " ").encode()
 
         return pa.array(map(spelling, range(processor.get_piece_size())), pa.binary())
 

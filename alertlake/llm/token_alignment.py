@@ -6,15 +6,17 @@ incidence matrices of tokens by groups links all tokens that share a group. No t
 
 Both tokenizers see the text after one added space. A text that is null or empty, or that one of them does not
 spell byte for byte, has no tokens, groups or links. Every row gets one result, whatever its doc_id and however
-often it is repeated. Long texts are aligned whole, the product in blocks of rows; the tokens and results of one
-text take some 40 times its size. Other columns are ignored, and an empty table gives no rows.
+often it is repeated. A long text is aligned in passages, cut between words, so that only its results are ever
+held whole. Other columns are ignored, and an empty table gives no rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import re
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import pairwise
 from typing import Literal, NamedTuple
 
 import numpy as np
@@ -26,7 +28,7 @@ from pyspark.sql import functions as F
 
 from alertlake.llm import arrays, corpus
 from alertlake.llm.sparse import Csr
-from alertlake.llm.spellers import default_piece_file, read_speller
+from alertlake.llm.spellers import Speller, default_piece_file, read_speller
 from alertlake.llm.tokens import default_tokenizer_file
 from alertlake.session import stored, stored_and_counted
 
@@ -45,9 +47,17 @@ OUTPUTS = {
 # of the usual size allow fewer than a million such pairs, however large the corpus is.
 MAX_BROADCAST_PAIRS = 4_000_000
 
+LONG_TEXT_BYTES = 1 << 20
+
 _COUNTS = "doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, n_links bigint"
 _PRODUCT_ROWS = 1 << 14
 
+# The distinct words of so much text are encoded together.
+_ENCODING_BYTES = 4 << 20
+
+# A character that is surely no white space, before a space that is not the last byte. No token reaches across.
+_WORD_END = re.compile(rb"(?:[!-~]|[\xc3-\xdf].|[\xe4-\xef]..)(?= .)", re.DOTALL)
+
 # What follows an id in the `groups` text: more of its side, the other side, the next group, or nothing.
 _MARKS = (",", "|", ";", "")
 
@@ -66,7 +76,7 @@ def _joined(parts: pa.Array, bounds: np.ndarray) -> pa.Array:
 
 
 def _faithful_tokens(texts: pa.Array, sides: Sequence[tuple[pa.Array, np.ndarray, np.ndarray]]) -> Iterator[_Tokens]:
-    """Of each side's (spellings, ids, bounds), the tokens of the texts that hold more than a space and that all spell."""
+    """Of each side's (spellings, ids, bounds), the tokens of the texts that are not empty and that both spell."""
     usable = pc.binary_length(texts).to_numpy() > 1
     for spellings, ids, bounds in sides:
         usable &= pc.equal(_joined(spellings.take(ids), bounds), texts).to_numpy(zero_copy_only=False)
@@ -153,6 +163,59 @@ class _Alignment:
         }
 
 
+def _passages(text: bytes) -> pa.Array:
+    cuts = [0]
+    while word := _WORD_END.search(text, cuts[-1] + LONG_TEXT_BYTES // 4):
+        cuts.append(word.end())
+    return arrays.binary_column(np.frombuffer(text, np.uint8), np.array([*cuts, len(text)]))
+
+
+def _as_one_row(passages: pa.Table) -> pa.RecordBatch:
+    """Join the results of a text's passages. If one of them has no tokens, the text has none."""
+    if (unspelled := passages.filter(pc.field("n_a") == 0)).num_rows:
+        return unspelled.combine_chunks().to_batches()[0][:1]
+
+    def whole(name: str, values: pa.ChunkedArray) -> pa.Array:
+        if name == "links":
+            links, counts = pc.list_flatten(values).combine_chunks(), passages["n_links"].to_numpy()
+            skipped = (np.repeat(arrays.bounds_of(passages[own].to_numpy())[:-1], counts) for own in ("n_a", "n_b"))
+            places = [pc.add(own, before.astype(np.int32)) for own, before in zip(links.flatten(), skipped)]
+            links = pa.StructArray.from_arrays([*places, links.field("shared_bytes")], fields=links.type)
+            return arrays.list_column(links, [0, len(links)])
+        if name in ("a_ids", "b_ids"):
+            return arrays.list_column(ids := pc.list_flatten(values).combine_chunks(), [0, len(ids)])
+        if name in ("groups", "id_pairs"):
+            glue = pa.scalar(";" if name == "groups" else "").cast(values.type)
+            return pc.binary_join(arrays.list_column(values.combine_chunks(), [0, len(values)]), glue)
+        return pa.array([pc.sum(values)])
+
+    return pa.record_batch({name: whole(name, passages[name]) for name in passages.column_names})
+
+
+def _aligner(
+    spellers: Sequence[Speller], spellings: Sequence[pa.Array], symbols: pa.Array, kind: str, outputs: Sequence[str]
+) -> Callable[[pa.Array], Iterator[pa.RecordBatch]]:
+    """A function from texts that begin with their added space to their results, in order."""
+    encoders = [speller.encoder() for speller in spellers]
+
+    def align_short(texts: pa.Array) -> Iterator[pa.RecordBatch]:
+        for some in (texts[part] for part in arrays.chunk_slices(texts, _ENCODING_BYTES)):
+            for (part, *of_a), (_, *of_b) in zip(*(encode(some) for encode in encoders)):
+                sides = _faithful_tokens(some[part], [(spellings[0], *of_a), (spellings[1], *of_b)])
+                yield pa.record_batch(_Alignment(*sides).columns(kind, outputs, symbols))
+
+    def align(texts: pa.Array) -> Iterator[pa.RecordBatch]:
+        is_long = pc.binary_length(texts).to_numpy() > LONG_TEXT_BYTES
+        for start, end in pairwise(arrays.run_bounds(is_long)):
+            if not is_long[start]:
+                yield from align_short(texts[start:end])
+                continue
+            for text in texts[start:end]:
+                yield _as_one_row(pa.Table.from_batches(align_short(_passages(text.as_py()))))
+
+    return align
+
+
 def align_tokens(
     docs: DataFrame,
     kind: LinkKind = "overlap",
@@ -178,14 +241,12 @@ def align_tokens(
     vocabularies = docs.sparkSession.sparkContext.broadcast((spellers, spellings, symbols))
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoders = None
+        align_texts = None
         for batch in batches:
-            spellers, spellings, symbols = vocabularies.value
-            encoders = encoders or [speller.encoder() for speller in spellers]
-            texts = pc.binary_join_element_wise(b"", batch["text"].cast(pa.binary()), b" ")
-            for (part, *of_a), (_, *of_b) in zip(*(encode(texts) for encode in encoders)):
-                alignment = _Alignment(*_faithful_tokens(texts[part], [(spellings[0], *of_a), (spellings[1], *of_b)]))
-                yield pa.record_batch({"doc_id": batch["doc_id"][part], **alignment.columns(kind, outputs, symbols)})
+            align_texts, ids = align_texts or _aligner(*vocabularies.value, kind, outputs), batch["doc_id"]
+            for results in align_texts(pc.binary_join_element_wise(b"", batch["text"].cast(pa.binary()), b" ")):
+                yield results.add_column(0, "doc_id", ids[: len(results)])
+                ids = ids[len(results) :]
 
     return corpus.ids_and_texts(docs).mapInArrow(align, schema)
 
@@ -217,17 +278,18 @@ def pair_counts(alignments: DataFrame) -> DataFrame:
 def _support_by_lookup(alignments: DataFrame, counts: DataFrame) -> DataFrame:
     table = alignments.sparkSession.sparkContext.broadcast([own.to_numpy() for own in counts.toArrow().columns])
 
-    @F.arrow_udf("n_best bigint, count_sum bigint")
-    def support(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, links, is_best = table.value
         index = pd.Index(known)
-        for id_pairs in batches:
-            pairs, bounds = _unpacked(id_pairs)
-            entries = index.get_indexer(pairs)
-            sums = [arrays.group_sums(values[entries], bounds) for values in (is_best, links)]
-            yield pa.StructArray.from_arrays(sums, ["n_best", "count_sum"])
+        for batch in batches:
+            pairs, bounds = _unpacked(batch["id_pairs"])
+            batch, entries = batch.drop_columns("id_pairs"), index.get_indexer(pairs)
+            for name, values in (("n_best", is_best), ("count_sum", links)):
+                batch = batch.append_column(name, pa.array(arrays.group_sums(values[entries], bounds)))
+            yield batch
 
-    return alignments.withColumn("support", support("id_pairs")).select(*alignments.columns, "support.*")
+    others = alignments.drop("id_pairs").schema.toDDL()
+    return alignments.mapInArrow(look_up, f"{others}, n_best bigint, count_sum bigint")
 
 
 def _support_by_join(alignments: DataFrame, counts: DataFrame) -> DataFrame:

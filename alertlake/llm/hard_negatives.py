@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from alertlake.llm.segment_search import BLOCK_ROWS, build_index, search
-from alertlake.session import stored
 
 _SCORE_LIMIT = 1 << 62
 
@@ -66,7 +65,7 @@ def mine_hard_negatives(
     index = build_index(_quantised(embeddings, is_anchor, scale))
     anchors = index.rows.where("anchor")
     any_score = F.array(_band(F.lit(0), F.lit(-_SCORE_LIMIT), F.lit(_SCORE_LIMIT)))
-    similar = stored(search(index, anchors.withColumn("bands", any_score), True, positives, block_rows), "positives")
+    similar = search(index, anchors.withColumn("bands", any_score), True, positives, block_rows)
 
     least, greatest = map(_share_of_score, band_percent)
     below_positive = F.collect_list(_band(F.col("vec_id"), F.ceil(least), F.floor(greatest))).alias("bands")

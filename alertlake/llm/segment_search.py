@@ -5,22 +5,24 @@ So the summaries bound a score from both sides, the more tightly the shorter the
 2012). A pair goes from long segments to short ones, and is scored only if its bounds still reach a wanted score.
 
 Queries and rows are cut into blocks by the hash of their ids, and one task searches one block of rows for one block
-of queries. Neither side is broadcast, and no label or vector can crowd a block. Missing components count as 0.
+of queries. The blocks of queries take turns, so that the rows are never on disk in more than one shuffle. Neither
+side is broadcast, and no label or vector can crowd a block. Missing components count as 0.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from alertlake.llm import arrays
-from alertlake.session import shuffle_partitions, stored_and_counted
+from alertlake.session import shuffle_partitions, stored, stored_and_counted
 
 # The components per segment at each level.
 SEGMENT_LENGTHS = (32, 8, 2)
@@ -89,7 +91,8 @@ class Block(NamedTuple):
     def of(cls, rows: pa.Table | pa.RecordBatch) -> Block:
         vectors = _matrix(rows["vector"], np.int64)
         levels = [[_matrix(rows[name], np.float64) for name in names] for names in _SUMMARIES]
-        return cls(rows["vec_id"].to_numpy(), rows["label"].to_numpy(), vectors, np.linalg.norm(vectors, axis=1), levels)
+        ids, labels = rows["vec_id"].to_numpy(), rows["label"].to_numpy()
+        return cls(ids, labels, vectors, np.linalg.norm(vectors, axis=1), levels)
 
 
 def _products(left: np.ndarray, right: np.ndarray, pairs: np.ndarray) -> np.ndarray:
@@ -146,12 +149,8 @@ def _growing_blocks(rows: pa.Table) -> Iterator[Block]:
         start, size = start + size, min(2 * size, _MAX_ROWS_AT_ONCE)
 
 
-def _tiled(rows: DataFrame, own_block: str, own_count: int, other_block: str, other_count: int):
-    placed = rows.withColumn(own_block, F.pmod(F.xxhash64("vec_id"), F.lit(own_count)).cast("int"))
-    copies = placed.withColumn(other_block, F.explode(F.sequence(F.lit(0), F.lit(other_count - 1))))
-    # Blocks are small next to the work on them, so their number of tasks must not follow their size.
-    tasks = max(shuffle_partitions(rows.sparkSession), min(own_count, other_count))
-    return copies.repartition(tasks, "query_block", "row_block").groupBy("query_block", "row_block")
+def _block(block_count: int) -> Column:
+    return F.pmod(F.xxhash64("vec_id"), F.lit(block_count)).cast("int")
 
 
 def search(
@@ -172,10 +171,16 @@ def search(
         nothing = pa.table(dict.fromkeys(["query_id", "band_id", "vec_id", "score"], np.zeros(0, np.int64)))
         return pa.concat_tables([nothing, *(_best_in_bands(part, blocks, same_label, limit) for part in parts)])
 
-    found = (
-        _tiled(queries, "query_block", query_blocks, "row_block", row_blocks)
-        .cogroup(_tiled(index.rows, "row_block", row_blocks, "query_block", query_blocks))
-        .applyInArrow(search_tile, _FOUND)
-    )
-    best_first = Window.partitionBy("query_id", "band_id").orderBy(F.desc("score"), "vec_id")
-    return found.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= limit)
+    def search_block(own_queries: DataFrame) -> DataFrame:
+        # Blocks are small next to the work on them, so their number of tasks must not follow their size.
+        tasks = max(shuffle_partitions(queries.sparkSession), row_blocks)
+        own_queries = own_queries.repartition(min(row_blocks, block_rows))
+        copies = own_queries.withColumn("row_block", F.explode(F.sequence(F.lit(0), F.lit(row_blocks - 1))))
+        sides = copies, index.rows.withColumn("row_block", _block(row_blocks))
+        left, right = (side.repartitionById(tasks, "row_block").groupBy("row_block") for side in sides)
+        best_first = Window.partitionBy("query_id", "band_id").orderBy(F.desc("score"), "vec_id")
+        found = left.cogroup(right).applyInArrow(search_tile, _FOUND)
+        return stored(found.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= limit), "found")
+
+    blocks = (queries.where(_block(query_blocks) == number) for number in range(query_blocks))
+    return reduce(DataFrame.union, map(search_block, blocks))

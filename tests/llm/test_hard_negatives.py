@@ -55,7 +55,8 @@ def rows():
 
 @pytest.mark.parametrize(("block_rows", "limits", "band"), [(10_000, (5, 5), (80, 100)), (60, (2, 7), (-10, 95))])
 def test_triples_equal_brute_force_with_ties_and_odd_rows(spark, rows, block_rows, limits, band):
-    mined = mine_hard_negatives(embeddings(spark, rows), F.col("vec_id") % 10 == 0, *limits, band, block_rows=block_rows)
+    is_anchor = F.col("vec_id") % 10 == 0
+    mined = mine_hard_negatives(embeddings(spark, rows), is_anchor, *limits, band, block_rows=block_rows)
     expected = list(plain_mining(rows, 10, *limits, *band))
     assert len(expected) > 1000
     assert_same_rows(rows_of(mined), expected)

@@ -1,13 +1,14 @@
 """Score texts with a maximum-entropy language model that is trained on the corpus itself.
 
 Tokens are the words between ASCII white space, with A-Z in lower case, and one end token per text. They
-are told apart by 64-bit hashes. The most frequent tokens are each a unit of the model in `maxent`; all
-others share units by their last letters. Within a shared unit a token has its add-one share of the
-exact corpus counts, with one share left for unknown tokens. So every token of the corpus has its own
-probability, and the vocabulary is a table that grows with the corpus and stays distributed.
+are told apart by 64-bit hashes. The features of a context are its last token, the one before, both together,
+and the ending of the last. Every token is a unit of the model in `maxent`, unless it is rarer than one in
+`max_frequent`, two million by default. Those share units by their endings, within which each has its add-one
+share of the exact corpus counts, with one share left for unknown tokens. So every token of the corpus has its
+own probability, and the vocabulary is a table that grows with the corpus and stays distributed.
 
-Training takes one pass in several phases. In each, every partition runs mini-batch gradient descent
-on its share of the texts, and the changes are averaged (McDonald et al., 2010).
+Training takes one pass in several steps. Each sums the gradient over its share of the texts, which is chosen
+by their ids, so the model does not depend on how the corpus is partitioned.
 
 A null text counts as empty. Every row is counted and scored whole, whatever its doc_id and however often it
 is repeated. Other columns are ignored, and scoring an empty table gives no rows.
@@ -18,6 +19,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain, islice
 
 import numpy as np
 import pandas as pd
@@ -32,10 +34,15 @@ from alertlake.llm.vectors import sum_over_partitions
 from alertlake.session import stored
 
 SHARED_UNITS = 256
+FEATURES = ("bigram", "skip", "trigram", "ending")
 
 _ENDING_BYTES = 3
 _END_TOKEN = 0
 _COUNTING_BYTES = 1 << 23
+_TOKENS_PER_GRADIENT = 1 << 26
+
+# Single precision would lose small terms in a sum over more chunks than this.
+_CHUNKS_PER_SUM = 64
 _SCORED = "doc_id bigint, n_tokens bigint, n_known bigint, log_counts double, log_units double, rare array<bigint>"
 
 
@@ -46,9 +53,8 @@ class Vocabulary:
     counts: DataFrame
     token_count: int
     distinct_tokens: int
-    # The hashes, counts and units of the frequent tokens.
-    frequent: Broadcast
-    unit_mass: np.ndarray
+    # The hashes and counts of the frequent tokens, whose units follow the shared ones; all units' masses and classes.
+    units: Broadcast
 
 
 @dataclass(frozen=True)
@@ -82,62 +88,73 @@ def _build_vocabulary(texts: DataFrame, max_frequent: int) -> Vocabulary:
     partial = texts.mapInArrow(_count_tokens, "token bigint, unit bigint, count bigint")
     counts = stored(partial.groupBy("token", "unit").agg(F.sum("count").alias("count")), "vocabulary")
     totals = counts.groupBy("unit").agg(F.sum("count").alias("tokens"), F.count("*").alias("kinds")).collect()
-    token_count, unit_mass = sum(row.tokens for row in totals), (np.arange(maxent.UNITS) < SHARED_UNITS).astype(float)
+    token_count, shared_masses = sum(row.tokens for row in totals), np.ones(SHARED_UNITS, np.int64)
     for unit, tokens, kinds in totals:
-        unit_mass[unit] += tokens + kinds
+        shared_masses[unit] += tokens + kinds
 
     # No more than max_frequent tokens can each have that share of all tokens.
     frequent = counts.where(F.col("count") >= token_count / max_frequent).toArrow()
-    frequent = frequent.sort_by([("count", "descending"), ("token", "ascending")])
-    tokens, units, token_counts = (column.to_numpy().copy() for column in frequent.columns)
-    own = np.arange(min(len(tokens), maxent.UNITS - SHARED_UNITS))
-    np.subtract.at(unit_mass, units[own], token_counts[own] + 1)
-    units[own] = SHARED_UNITS + own
-    unit_mass[units[own]] = token_counts[own] + 1
-    shipped = texts.sparkSession.sparkContext.broadcast((tokens, token_counts, units))
-    return Vocabulary(counts, token_count, sum(row.kinds for row in totals), shipped, unit_mass)
-
-
-def _encoded(batches: Iterator[pa.RecordBatch], frequent: Broadcast) -> Iterator[tuple]:
-    """For each chunk: itself, its tokens, their counts if frequent or else 0, their units, and the texts' bounds."""
-    known, counts, units = frequent.value
-    index, counts, units = pd.Index(known), np.append(counts, 0), np.append(units, 0)
+    frequent = frequent.sort_by([("count", "descending"), ("unit", "ascending"), ("token", "ascending")])
+    tokens, endings, token_counts = (column.to_numpy() for column in frequent.columns)
+    np.subtract.at(shared_masses, endings, token_counts + 1)
+    masses = np.append(shared_masses, token_counts + 1)
+    units = texts.sparkSession.sparkContext.broadcast((tokens, token_counts, masses, maxent.frequency_classes(masses)))
+    return Vocabulary(counts, token_count, sum(row.kinds for row in totals), units)
+
+
+def _features(tokens: np.ndarray, endings: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """One row of hashes for each of the FEATURES. A text begins after two end tokens."""
+    last, before_last, ending = (np.roll(own, back) for own, back in ((tokens, 1), (tokens, 2), (endings, 1)))
+    before_last[bounds[:-1]] = _END_TOKEN
+    return arrays.mix(np.array([last, before_last, last + 3 * before_last, ending]).view(np.uint64))
+
+
+def _encoded(batches: Iterator[pa.RecordBatch], known: np.ndarray, counts: np.ndarray) -> Iterator[tuple]:
+    """For each chunk: itself, its tokens, their counts if frequent or else 0, the texts' bounds, features and units."""
+    index, counts = pd.Index(known), np.append(counts, 0)
     for chunk in arrays.chunks(batches):
-        tokens, shared, bounds = _tokens(chunk["text"])
+        tokens, endings, bounds = _tokens(chunk["text"])
         entries = index.get_indexer(tokens)
-        yield chunk, tokens, counts[entries], np.where(entries < 0, shared, units[entries]), bounds
+        units = np.where(entries < 0, endings, SHARED_UNITS + entries)
+        yield chunk, tokens, counts[entries], bounds, _features(tokens, endings, bounds), units
 
 
-def _train_phase(texts: DataFrame, vocabulary: Vocabulary, weights: np.ndarray, rate: float) -> np.ndarray:
-    """Let each partition descend from the weights, and move them by the mean change per token."""
-    start = texts.sparkSession.sparkContext.broadcast(weights)
-    frequent, unit_mass = vocabulary.frequent, vocabulary.unit_mass
+def _gradient(texts: DataFrame, units: Broadcast, weights: np.ndarray) -> np.ndarray:
+    """Both halves of the gradient, summed over the texts. A task sends one sum for many partitions."""
+    current, shape = texts.sparkSession.sparkContext.broadcast(weights), (2, *weights.shape)
 
-    def weighted_change(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        own, token_count = start.value.copy(), 0
-        for *_, units, bounds in _encoded(batches, frequent):
-            maxent.descend(own, unit_mass, units, bounds, rate)
-            token_count += len(units)
-        return np.append(own - start.value, np.float32(1)) * np.float32(token_count)
+    def of_partition(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        (known, counts, _, classes), total = units.value, np.zeros(shape, np.float32)
+        data = (chunk[-2:] for chunk in _encoded(batches, known, counts))
+        for first in data:
+            total += maxent.gradient_halves(current.value, classes, chain([first], islice(data, _CHUNKS_PER_SUM - 1)))
+        return total
 
-    total = sum_over_partitions(texts, weighted_change, weights.size + 1, np.float32)
-    start.unpersist()
-    return (weights + total[:-1].reshape(weights.shape) / max(total[-1], 1)).astype(np.float32)
+    gradient = sum_over_partitions(texts, of_partition, shape, np.float32, np.float32)
+    current.destroy()
+    return gradient
 
 
 def fit_language_model(
-    docs: DataFrame, phases: int = 2, hash_bits: int = 15, rate: float = 2.0, max_frequent: int = 1 << 21
+    docs: DataFrame,
+    steps: int = 5,
+    hash_bits: int = 16,
+    rate: float = 0.4,
+    smoothing: float = 5.0,
+    max_frequent: int = 1 << 21,
 ) -> LanguageModel:
-    """Count and train on every token of every row; the rows are divided among the `phases`.
+    """Count and train on every token of every row; the rows are divided among the `steps`.
 
-    Tasks receive the weights, 384 bytes times 2^hash_bits, and the counts of at most `max_frequent`
-    tokens. Without any rows the model finds every token equally likely.
+    Tasks receive the weights, 256 bytes times 2^hash_bits, and some 45 bytes for each of at most `max_frequent` tokens.
+    A weight moves as if `smoothing` more tokens had agreed with it. Without rows, every token is equally likely.
     """
     texts = corpus.ids_and_texts(docs)
-    vocabulary, weights = _build_vocabulary(texts, max_frequent), maxent.initial_weights(hash_bits)
-    for number in range(phases):
-        share = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(phases)) == number)
-        weights = _train_phase(share, vocabulary, weights, rate)
+    vocabulary, weights = _build_vocabulary(texts, max_frequent), maxent.initial_weights(len(FEATURES), hash_bits)
+    evidence, cores = np.full_like(weights, smoothing), docs.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, vocabulary.token_count // (steps * _TOKENS_PER_GRADIENT))
+    for step in range(steps):
+        share = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(steps)) == step)
+        maxent.ascend(weights, evidence, _gradient(share.coalesce(tasks), vocabulary.units, weights), rate)
     return LanguageModel(vocabulary, weights)
 
 
@@ -149,11 +166,12 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     only the rare ones, of which none is a hot key of the training texts, are joined with the vocabulary.
     """
     vocabulary, weights = model.vocabulary, docs.sparkSession.sparkContext.broadcast(model.weights)
-    frequent, unit_mass = vocabulary.frequent, vocabulary.unit_mass
+    shipped = vocabulary.units
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk, tokens, counts, units, bounds in _encoded(batches, frequent):
-            log_units = maxent.log10_probabilities(weights.value, unit_mass, units, bounds) - np.log10(unit_mass[units])
+        *frequent, masses, classes = shipped.value
+        for chunk, tokens, counts, bounds, features, units in _encoded(batches, *frequent):
+            log_units = maxent.log10_probabilities(weights.value, classes, features, units) - np.log10(masses[units])
             rare = np.flatnonzero(counts == 0)
             yield pa.record_batch(
                 {

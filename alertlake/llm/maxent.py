@@ -1,78 +1,128 @@
 """The arithmetic of a hashed maximum-entropy model with a class-factored softmax (Mikolov et al., 2011).
 
-It predicts one of UNITS units: first its class, then the unit within the class. Each feature of the
-context is hashed, together with the softmax it feeds, to one row of weights, so a token touches only
-six short rows however large the model is.
+It predicts a unit by one softmax after another: its class, its subclass, and so on. Classes are bins of equal
+frequency, so their number follows the vocabulary, and a frequent unit takes few steps. Each feature of the context
+is hashed, together with the softmax it feeds, to one row of weights.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 
 from alertlake.llm import arrays
 
-WIDTH = 32
-UNITS = WIDTH * WIDTH
-FEATURES = ("bigram", "skip", "trigram")
+WIDTH = 16
 
-_BATCH_TOKENS = 4096
+_CHOICE_BITS = 4
+_BATCH_TOKENS = 1 << 15
 
-# A row moves as if this many more tokens of the batch had agreed with it, which steadies rare features.
-_DAMPING = 20
 
+class Classes(NamedTuple):
+    """A tree of softmaxes, of which number 0 comes first.
 
-def initial_weights(hash_bits: int) -> np.ndarray:
-    """Weights with which the model ignores the context: 2^hash_bits rows for each of the FEATURES."""
-    return np.zeros((len(FEATURES) << hash_bits, WIDTH), np.float32)
+    Attributes:
+        shares: For each softmax and choice, its probability without a context.
+        following: For each softmax and choice, the next softmax; 0 if the choice is a unit.
+        paths: For each unit, its choices, the first in the lowest bits.
+    """
+
+    shares: np.ndarray
+    following: np.ndarray
+    paths: np.ndarray
+
+
+def _cuts(cumulative: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Cut each range of units into WIDTH bins of similar mass; a short range into full softmaxes, or into units."""
+    steps, starts, ends = np.arange(WIDTH + 1), starts[:, None], ends[:, None]
+    even = np.searchsorted(cumulative, cumulative[starts] + (cumulative[ends] - cumulative[starts]) * steps / WIDTH)
+    by_mass = np.maximum.accumulate(even - steps, axis=1) + steps
+    by_count = starts + steps * np.where(ends - starts <= WIDTH, 1, WIDTH)
+    return np.minimum(np.where(ends - starts <= WIDTH**2, by_count, by_mass), ends)
+
+
+def frequency_classes(masses: np.ndarray) -> Classes:
+    """The classes for units with these positive whole masses."""
+    order = np.argsort(-masses, kind="stable")
+    cumulative, paths = arrays.bounds_of(masses[order]), np.zeros(len(masses), np.int64)
+    starts, ends, shares, following = np.array([0]), np.array([len(masses)]), [], []
+    while len(starts):
+        cuts = _cuts(cumulative, starts, ends)
+        sizes, choices = np.diff(cuts), np.tile(np.arange(WIDTH), len(cuts)) << _CHOICE_BITS * len(shares)
+        paths[order[arrays.ranges(starts, ends - starts)]] |= np.repeat(choices, sizes.ravel())
+        shares.append(np.diff(cumulative[cuts]) / (cumulative[ends] - cumulative[starts])[:, None])
+        is_class = sizes > 1
+        following.append((sum(map(len, shares)) - 1 + is_class.cumsum().reshape(sizes.shape)) * is_class)
+        starts, ends = cuts[:, :-1][is_class], cuts[:, 1:][is_class]
+    return Classes(np.vstack(shares).astype(np.float32), np.vstack(following).astype(np.int32), paths)
+
+
+def initial_weights(feature_count: int, hash_bits: int) -> np.ndarray:
+    """Weights with which the model ignores the context: 2^hash_bits rows for each feature."""
+    return np.zeros((feature_count, 1 << hash_bits, WIDTH), np.float32)
+
+
+def rows_of(features: np.ndarray, softmaxes: np.ndarray, row_count: int) -> np.ndarray:
+    """The row of weights through which each hashed feature feeds its softmax."""
+    return ((features + softmaxes.astype(np.uint64)) * arrays.GOLDEN >> 65 - row_count.bit_length()).view(np.int64)
 
 
 def _softmaxes(
-    weights: np.ndarray, unit_mass: np.ndarray, units: np.ndarray, bounds: np.ndarray
-) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
-    """For each batch of tokens and both levels: the batch, the rows used, the probabilities and the true cells."""
-    places, table_rows = arrays.ranges(0, np.diff(bounds)), len(weights) // len(FEATURES)
-    last, before_last = (np.where(places >= back, np.roll(units, back), UNITS) for back in (1, 2))
-    contexts = np.array([last, before_last, before_last * (UNITS + 1) + last], np.uint64)
-    hashes = (contexts * arrays.GOLDEN >> (65 - table_rows.bit_length())).astype(np.int64)
-    tables = table_rows * np.arange(len(FEATURES))[:, None]
-    # Softmax 0 chooses the class, and softmax 1 + c a unit of class c. Their biases are the unigram shares.
-    masses = unit_mass.reshape(WIDTH, WIDTH)
-    priors = np.vstack([masses.sum(axis=1), masses])
-    priors = (priors / np.maximum(priors.sum(axis=1, keepdims=True), 1)).astype(np.float32)
-    for start in range(0, len(units), _BATCH_TOKENS):
-        batch = slice(start, start + _BATCH_TOKENS)
-        classes, members = np.divmod(units[batch], WIDTH)
-        for softmax, truth in ((np.zeros_like(classes), classes), (classes + 1, members)):
-            rows = tables + (hashes[:, batch] + softmax & table_rows - 1)
-            odds = weights.take(rows[0], axis=0)
-            for feature_rows in rows[1:]:
-                odds += weights.take(feature_rows, axis=0)
+    weights: np.ndarray, classes: Classes, features: np.ndarray, units: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """For each level and batch of tokens: which tokens, the rows that they use, their probabilities and choices."""
+    tokens, softmaxes, paths = np.arange(len(units)), np.zeros(len(units), np.int32), classes.paths[units]
+    while len(tokens):
+        rows, choices = rows_of(features, softmaxes, weights.shape[1]), paths & WIDTH - 1
+        for start in range(0, len(tokens), _BATCH_TOKENS):
+            batch = slice(start, start + _BATCH_TOKENS)
+            odds = weights[0].take(rows[0, batch], axis=0)
+            for table, own in zip(weights[1:], rows[1:, batch]):
+                odds += table.take(own, axis=0)
             np.exp(odds, out=odds)
-            odds *= priors.take(softmax, axis=0)
+            odds *= classes.shares.take(softmaxes[batch], axis=0)
             odds /= (odds @ np.ones(WIDTH, np.float32))[:, None]
-            yield batch, rows, odds, np.arange(len(truth)) * WIDTH + truth
+            yield tokens[batch], rows[:, batch], odds, choices[batch]
+        softmaxes = classes.following.take(softmaxes * WIDTH + choices)
+        deeper = np.flatnonzero(softmaxes)
+        tokens, softmaxes, features = tokens[deeper], softmaxes[deeper], features.take(deeper, axis=1)
+        paths = paths[deeper] >> _CHOICE_BITS
 
 
-def log10_probabilities(
-    weights: np.ndarray, unit_mass: np.ndarray, units: np.ndarray, bounds: np.ndarray
-) -> np.ndarray:
-    """The log10 probability of each unit after those before it in its text."""
+def log10_probabilities(weights: np.ndarray, classes: Classes, features: np.ndarray, units: np.ndarray) -> np.ndarray:
+    """The log10 probability of each unit, given one row of hashed `features` per table of weights."""
     scores = np.zeros(len(units))
-    for batch, _, probabilities, truth in _softmaxes(weights, unit_mass, units, bounds):
-        scores[batch] += np.log10(probabilities.take(truth), dtype=np.float64)
+    for tokens, _, probabilities, choices in _softmaxes(weights, classes, features, units):
+        scores[tokens] += np.log10(probabilities.take(np.arange(len(tokens)) * WIDTH + choices), dtype=np.float64)
     return scores
 
 
-def descend(weights: np.ndarray, unit_mass: np.ndarray, units: np.ndarray, bounds: np.ndarray, rate: float) -> None:
-    """Improve the weights in place by one sparse gradient step for each batch of the tokens."""
-    # Seen as complex numbers the weights are updated two at a time, which halves the cost of scattering.
-    pairs, columns = weights.view(np.complex64).ravel(), np.tile(np.arange(WIDTH // 2), _BATCH_TOKENS)
-    for _, rows, gradients, truth in _softmaxes(weights, unit_mass, units, bounds):
-        gradients.ravel()[truth] -= 1
-        steps = (-rate / (np.bincount(rows.ravel())[rows] + _DAMPING)).astype(np.float32)
-        for feature_rows, step in zip(rows, steps):
-            cells = np.repeat(feature_rows * (WIDTH // 2), WIDTH // 2)
-            cells += columns[: len(cells)]
-            np.add.at(pairs, cells, (gradients * step[:, None]).view(np.complex64).ravel())
+def gradient_halves(weights: np.ndarray, classes: Classes, data: Iterable[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """How often each weight's choice was made in the (features, units), and how often it was expected.
+
+    Their difference is the gradient of the log likelihood.
+    """
+    feature_count, row_count, _ = weights.shape
+    # Scattering is quickest column by column, with two columns as the parts of complex numbers.
+    sums = np.zeros((2, feature_count, WIDTH // 2, row_count), np.complex64)
+    for features, units in data:
+        for _, rows, probabilities, choices in _softmaxes(weights, classes, features, units):
+            columns = np.ascontiguousarray(probabilities.view(np.complex64).T)
+            chosen_cells = (choices >> 1) * 2 * row_count + (choices & 1)
+            for observed, expected, own in zip(*sums, rows):
+                np.add.at(observed.view(np.float32).ravel(), chosen_cells + 2 * own, np.float32(1))
+                for total, column in zip(expected, columns):
+                    np.add.at(total, own, column)
+    return np.ascontiguousarray(sums.swapaxes(2, 3)).view(np.float32)
+
+
+def ascend(weights: np.ndarray, evidence: np.ndarray, gradient: np.ndarray, rate: float) -> None:
+    """Move each weight along its gradient, in place, by the log ratio of the two halves, as iterative scaling does.
+
+    The `evidence` behind a weight damps its step, and grows by what was expected of it.
+    """
+    observed, expected = gradient
+    weights += rate * np.log((observed + evidence) / (expected + evidence))
+    evidence += expected / 4

@@ -23,12 +23,13 @@ def sum_over_partitions(
     vector_of: Callable[[Iterator[pa.RecordBatch]], np.ndarray],
     shape: int | tuple[int, ...],
     sent_as: type = np.float64,
+    returned_as: type = np.float64,
 ) -> np.ndarray:
     """The sum of `vector_of(batches)` over the partitions that have rows; zeros if none has.
 
     Each block of the vector is summed by one task, which holds only its running sums. So the
     caller receives a single vector, however many partitions there are. `sent_as` is the type in
-    which the partitions' vectors are shuffled.
+    which the partitions' vectors are shuffled, and `returned_as` that of the sum.
     """
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -43,9 +44,10 @@ def sum_over_partitions(
             for block, values in zip(batch["block"].to_pylist(), batch["values"].to_pylist()):
                 sums[block] = sums.get(block, 0) + np.frombuffer(values, sent_as).astype(np.float64)
         if sums:
-            yield pa.record_batch({"block": list(sums), "values": [values.tobytes() for values in sums.values()]})
+            contents = [values.astype(returned_as).tobytes() for values in sums.values()]
+            yield pa.record_batch({"block": list(sums), "values": contents})
 
     with lean_execution(rows.sparkSession):
         blocks = rows.mapInArrow(scatter, _BLOCKS).repartition("block").mapInArrow(add, _BLOCKS).collect()
     content = bytearray().join(values for _, values in sorted(blocks))
-    return np.frombuffer(content).reshape(shape) if blocks else np.zeros(shape)
+    return np.frombuffer(content, returned_as).reshape(shape) if blocks else np.zeros(shape, returned_as)

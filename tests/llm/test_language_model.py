@@ -6,9 +6,10 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from alertlake.llm import language_model, maxent, queries
+from alertlake.llm import arrays, language_model, maxent, queries
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, supplied
 from tests.support import assert_same_rows, rows_of
 
@@ -29,25 +30,58 @@ def plain_baseline(training_texts):
     return baseline, counts.total()
 
 
-def test_probabilities_of_all_units_add_up_to_one_in_any_context():
-    rng = np.random.default_rng(0)
-    weights = maxent.initial_weights(8) + rng.normal(size=(3 << 8, maxent.WIDTH)).astype(np.float32)
-    units = np.column_stack([np.full(maxent.UNITS, 7), np.full(maxent.UNITS, 900), np.arange(maxent.UNITS)]).ravel()
-    bounds = 3 * np.arange(maxent.UNITS + 1)
-    scores = maxent.log10_probabilities(weights, rng.integers(1, 99, maxent.UNITS), units, bounds)
-    assert (10 ** scores[2::3]).sum() == pytest.approx(1, abs=1e-5)
-    assert np.ptp(scores[::3]) < 1e-6
+@pytest.mark.parametrize("masses", [np.ones(17, int), 10**9 // np.arange(1, 30_000), 2 ** np.arange(300).clip(max=45)])
+def test_probabilities_are_the_masses_shares_at_first_and_add_up_to_one_in_any_context(masses):
+    classes, weights = maxent.frequency_classes(masses), maxent.initial_weights(2, 8)
+    data = classes, np.full((2, len(masses)), 900, np.uint64), np.arange(len(masses))
+    assert 10 ** maxent.log10_probabilities(weights, *data) == pytest.approx(masses / masses.sum(), rel=1e-5, abs=0)
+    weights += np.random.default_rng(0).normal(size=weights.shape)
+    assert (10 ** maxent.log10_probabilities(weights, *data)).sum() == pytest.approx(1, abs=1e-5)
 
 
-def test_a_step_follows_the_gradient_of_the_log_probability():
-    data = np.arange(1, maxent.UNITS + 1), np.array([77]), np.array([0, 1])
-    start = maxent.initial_weights(6)
-    maxent.descend(moved := start.copy(), *data, rate=1.0)
-    for cell in np.flatnonzero(moved)[::7]:
+def test_the_gradient_is_that_of_the_log_probability():
+    data = maxent.frequency_classes(np.arange(1, 999)), np.array([[5, 5], [6, 7]], np.uint64), np.array([77, 900])
+    start = maxent.initial_weights(2, 6)
+    halves = maxent.gradient_halves(start, data[0], [data[1:]])
+    for cell in np.flatnonzero(gradient := halves[0] - halves[1])[::7]:
         nudge = np.zeros_like(start)
         nudge.flat[cell] = 0.01
-        above, below = (maxent.log10_probabilities(start + own, *data)[0] for own in (nudge, -nudge))
-        assert 21 * moved.flat[cell] == pytest.approx(math.log(10) * (above - below) / 0.02, abs=2e-4)
+        above, below = (maxent.log10_probabilities(start + own, *data).sum() for own in (nudge, -nudge))
+        assert gradient.flat[cell] == pytest.approx(math.log(10) * (above - below) / 0.02, abs=2e-4)
+
+
+def plain_score(model, training_texts, text):
+    """Token by token and softmax by softmax, from the model's weights and classes."""
+    known, _, masses, classes = model.vocabulary.units.value
+    unit_of = {token: unit for unit, token in enumerate(known.tolist(), language_model.SHARED_UNITS)}
+    counts = Counter(token for own in training_texts for token in tokens(own))
+    hashes, endings, _ = (own.tolist() for own in language_model._tokens(pa.array([text])))
+    score, last, before_last, last_ending = 0, 0, 0, 0
+    for word, token, ending in zip(tokens(text), hashes, endings, strict=True):
+        context = [last, before_last, last + 3 * before_last, last_ending]
+        features = arrays.mix(np.array([value % 2**64 for value in context], np.uint64))
+        unit, softmax = unit_of.get(token, ending), 0
+        for choice in (int(digit, 16) for digit in reversed(f"{classes.paths[unit]:016x}")):
+            rows = maxent.rows_of(features, np.array([softmax]), model.weights.shape[1])
+            sums = [sum(table[row, own] for table, row in zip(model.weights, rows)) for own in range(maxent.WIDTH)]
+            odds = [share * math.exp(total) for share, total in zip(classes.shares[softmax], sums)]
+            score += math.log10(odds[choice] / sum(odds))
+            if not (softmax := classes.following[softmax, choice]):
+                break
+        score += math.log10((counts[word] + 1) / masses[unit])
+        last, before_last, last_ending = token, last, ending
+    return score
+
+
+def test_a_rare_words_successor_is_learned_alike_however_the_corpus_is_partitioned(spark):
+    rng, words = random.Random(3), [f"word{number}" for number in range(6000)] * 21
+    rng.shuffle(words)
+    texts = [" ".join(words[start : start + 200]) for start in range(0, len(words), 200)]
+    texts = [text.replace(" ", " rare pair ", number < 20) for number, text in enumerate(texts)]
+    probes = documents(spark, ["word1 rare pair word2", "word1 pair rare word2", texts[-1]])
+    models = (language_model.fit_language_model(documents(spark, texts, partitions=count)) for count in (1, 16))
+    first, second = ([row[-1] for row in sorted(rows_of(language_model.score_texts(probes, own)))] for own in models)
+    assert first[0] > first[1] + 1.5 and first == pytest.approx(second, rel=1e-5)
 
 
 def test_word_order_is_learned_and_odd_rows_are_counted_exactly(spark):
@@ -64,6 +98,8 @@ def test_word_order_is_learned_and_odd_rows_are_counted_exactly(spark):
     assert_same_rows([row[:4] for row in rows], [(doc_id, *baseline(text)) for doc_id, text in zip(ids, texts)])
     gains = {doc_id: (score - base_score) / n_tokens for doc_id, n_tokens, _, base_score, score in rows}
     assert gains[0] > max(gains[1], 0) + 0.5
+    [unusual] = language_model.score_texts(documents(spark, [text := f"{prose(4, 300, 9000)} w3 w4"]), model).collect()
+    assert unusual.score == pytest.approx(plain_score(model, training, text), rel=1e-6)
     assert model.vocabulary.token_count == token_count and all(-math.inf < row[4] < 0 for row in rows)
 
 

@@ -5,6 +5,9 @@ nor very rare in the corpus. One changed term changes that hash, so the fingerpr
 random subsets of the lexicon (Kolcz et al., 2004), each of which survives an edit that misses it. The
 subsets range from large to tiny, so that the share of equal hashes falls gradually as texts differ more.
 
+A few lexicon terms say too little about a text. So every text is known by at least MIN_TERMS of its terms: as
+with the secondary lexicon of Kolcz et al., those that it lacks are made up from its other terms, in hash order.
+
 A null text has the fingerprint of the empty one, long texts are read whole, and a null key is a key like
 any other. Other columns are ignored, and an empty table gives an empty lexicon and no rows.
 """
@@ -18,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from alertlake.llm import corpus
+from alertlake.llm.bloom import BloomFilter
 from alertlake.operators.skew import broadcast_if_few
 from alertlake.session import stored_and_counted
 
@@ -26,13 +30,12 @@ _LEXICON_CUTS = (4, 16, 64, 128, 256, 1024)
 _SUBSETS_PER_CUT = 8
 _BITS_PER_CUT = 10
 
-# Fewer lexicon terms than this say too little about a text, so its main hash is that of the whole text,
-# and its subsets are drawn from all its terms. Near copies that make up most of a corpus stay alike that way.
-_MIN_TERMS = 5
+MIN_TERMS = 16
 
 
 def _distinct_terms() -> Column:
-    return F.array_remove(F.array_distinct(F.split(F.lower(corpus.text()), r"[^\p{L}\p{N}]+")), "")
+    words = F.array_remove(F.split(F.lower(corpus.text()), r"[^\p{L}\p{N}]+"), "")
+    return F.array_distinct(F.transform(words, lambda word: F.xxhash64(word)))
 
 
 def build_lexicon(docs: DataFrame, min_idf: float = math.log(2), max_idf: float = math.log(10_000)) -> DataFrame:
@@ -44,7 +47,8 @@ def build_lexicon(docs: DataFrame, min_idf: float = math.log(2), max_idf: float
     """
     texts = docs.select(corpus.text().alias("text"))
     text_count = texts.select(F.xxhash64("text")).distinct().count()
-    counts = texts.distinct().select(F.explode(_distinct_terms())).groupBy(F.xxhash64("col").alias("term")).count()
+    copies, uniques = BloomFilter.of_repeats(texts, F.col("text")).split(texts, F.col("text"))
+    counts = uniques.union(copies.distinct()).select(F.explode(_distinct_terms()).alias("term")).groupBy("term").count()
     in_band = F.log(F.lit(text_count) / F.col("count")).between(min_idf, max_idf)
     return broadcast_if_few(*stored_and_counted(counts.where(in_band).where("count > 1").select("term"), "lexicon"))
 
@@ -73,23 +77,24 @@ def _subset_hashes(cut_no: int, parts: int) -> Column:
 def fingerprints(docs: DataFrame, lexicon: DataFrame, keys: Sequence[str] = ("doc_id",)) -> DataFrame:
     """The `keys` and the `fingerprint` of each text: its main hash and its subset hashes, joined by '-'.
 
-    Equal texts have equal fingerprints. Rows that are equal in keys and text give a single row.
+    Equal texts have equal fingerprints. Rows that are equal in keys and text give a single row. Nothing is shuffled
+    if the lexicon is small and the rows are partitioned by their first key.
     """
-    terms = docs.select(*keys, F.xxhash64(corpus.text()).alias("text_hash"), _distinct_terms().alias("words"))
-    terms = terms.select(*keys, "text_hash", "words", F.posexplode_outer("words").alias("place", "word"))
-    terms = terms.withColumn("words", F.when(F.col("place") == 0, F.col("words")))
-    known = terms.join(lexicon, F.xxhash64("word") == F.col("term"), "left")
-    # A text's first row stays in any case, so that a text without lexicon terms is not lost.
-    known = known.where("term is not null or coalesce(place, 0) = 0")
-    texts = known.groupBy(*keys, "text_hash").agg(
-        F.sort_array(F.collect_set("term")).alias("terms"), F.first("words", ignorenulls=True).alias("words")
+    lead, row = F.col(keys[0]).alias("lead"), F.xxhash64(F.to_json(F.struct(*keys)), corpus.text()).alias("row")
+    texts = docs.select(lead, row, F.struct(*keys).alias("keys"), _distinct_terms().alias("all"))
+    texts = texts.withColumn("own", F.struct("keys", F.slice(F.sort_array("all"), 1, MIN_TERMS).alias("spare")))
+    # A text's first row stays in any case, and is the only one to carry more than numbers.
+    uses = texts.select("lead", "row", "own", F.posexplode_outer("all").alias("place", "used"))
+    is_first = F.zeroifnull("place") == 0
+    uses = uses.withColumn("own", F.when(is_first, F.col("own")))
+    known = uses.join(lexicon, F.col("used") == F.col("term"), "left").where(F.isnotnull("term") | is_first)
+    texts = known.groupBy("lead", "row").agg(
+        F.collect_list("term").alias("in_band"), F.first("own", ignorenulls=True).alias("own")
     )
-    if_enough = F.when(F.size("terms") >= _MIN_TERMS, F.col("terms"))
-    all_terms = F.sort_array(F.transform("words", lambda word: F.xxhash64(word)))
-    main = _hex(if_enough.otherwise(F.array("text_hash")), 16)
-    texts = texts.select(*keys, main.alias("main_hash"), if_enough.otherwise(all_terms).alias("terms"))
-    fingerprint = F.concat_ws("-", "main_hash", *(_subset_hashes(*cut) for cut in enumerate(_LEXICON_CUTS)))
-    return texts.select(*keys, fingerprint.alias("fingerprint"))
+    enough = F.slice(F.array_union("in_band", "own.spare"), 1, F.greatest(F.size("in_band"), F.lit(MIN_TERMS)))
+    texts = texts.select("own.keys.*", F.sort_array(enough).alias("terms"))
+    subsets = (_subset_hashes(*cut) for cut in enumerate(_LEXICON_CUTS))
+    return texts.select(*keys, F.concat_ws("-", _hex(F.col("terms"), 16), *subsets).alias("fingerprint"))
 
 
 def likeness(one: Column, other: Column) -> Column:

@@ -3,12 +3,14 @@
 import math
 import re
 from collections import Counter
+from functools import reduce
 from statistics import mean
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
-from alertlake.llm.fingerprints import build_lexicon, fingerprints, likeness
+from alertlake.llm.fingerprints import MIN_TERMS, build_lexicon, fingerprints, likeness
 from tests.llm.support import ODD_TEXTS, by_id, documents, physical_plan, prose
 from tests.support import rows_of
 
@@ -19,9 +21,30 @@ def terms(text):
     return set(re.findall(r"[^\W_]+", (text or "").lower()))
 
 
-def test_main_hashes_are_equal_exactly_for_equal_lexicon_terms(spark):
+def plain_fingerprint(text, band):
+    def spark_hash(content, seed=42):
+        return xxhash.xxh64_intdigest(content, seed)
+
+    def ascending(some):
+        return sorted((spark_hash(term.encode()) for term in some), key=lambda value: value ^ 1 << 63)
+
+    def hexed(values):
+        return f"{reduce(lambda seed, value: spark_hash(value.to_bytes(8, 'little'), seed), values, 42):016X}"
+
+    chosen = ascending(terms(text) & band)
+    chosen += ascending(terms(text) - band)[: max(MIN_TERMS - len(chosen), 0)]
+    chosen.sort(key=lambda value: value ^ 1 << 63)
+    subsets = [
+        [value for value in chosen if (value >> 10 * cut) % parts == part]
+        for cut, parts in enumerate((4, 16, 64, 128, 256, 1024))
+        for part in range(min(parts, 8))
+    ]
+    return "-".join([hexed(chosen), *(hexed(subset)[8:] if subset else "" for subset in subsets)])
+
+
+def test_all_hashes_equal_a_plain_version(spark):
     variants = [TEXTS[0].upper(), " ".join(reversed(TEXTS[0].split())), TEXTS[0] + " an unheardof", TEXTS[0] * 300]
-    texts = [*TEXTS, *variants, *ODD_TEXTS]
+    texts = [*TEXTS, *variants, *ODD_TEXTS, *(prose(size, size, vocabulary=5000) for size in range(60))]
     distinct = {text or "" for text in texts}
     counts = Counter(term for text in distinct for term in terms(text))
     band = {term for term, count in counts.items() if count > 1 and math.log(len(distinct) / count) >= math.log(2)}
@@ -29,10 +52,8 @@ def test_main_hashes_are_equal_exactly_for_equal_lexicon_terms(spark):
     lexicon = build_lexicon(docs)
     result = fingerprints(docs, lexicon)
     rows = by_id(result)
-    contents = [frozenset(own) if len(own := terms(text) & band) >= 5 else text or "" for text in texts]
-    mains = [rows[doc_id].fingerprint[:16] for doc_id in range(len(texts))]
     assert lexicon.count() == len(band)
-    assert len(set(zip(contents, mains))) == len(set(contents)) == len(set(mains))
+    assert all(rows[doc_id].fingerprint == plain_fingerprint(text, band) for doc_id, text in enumerate(texts))
     assert rows[0].fingerprint == rows[150].fingerprint == rows[151].fingerprint == rows[152].fingerprint
     assert "Python" not in physical_plan(result) and "Arrow" not in physical_plan(result)
 
@@ -61,6 +82,15 @@ def test_one_word_edits_of_a_text_that_fills_the_corpus_stay_alike(spark, exact_
     assert mean(rows[doc_id].likeness for doc_id in range(len(TEXTS))) < 0.04
 
 
+def test_one_more_lexicon_term_never_makes_a_text_unlike_itself(spark):
+    added = [f"term{number}" for number in range(2 * MIN_TERMS)]
+    lexicon = spark.range(1).select(F.explode(F.lit(added))).select(F.xxhash64("col").alias("term"))
+    texts = [" ".join([TEXTS[0], *added[:count]]) for count in range(len(added))]
+    rows = by_id(fingerprints(documents(spark, texts), lexicon))
+    steps = [(rows[count].fingerprint, rows[count + 1].fingerprint) for count in range(len(texts) - 1)]
+    assert min(rows_of(spark.createDataFrame(steps, ["a", "b"]).select(likeness(F.col("a"), F.col("b"))))) > (0.5,)
+
+
 def test_exact_copies_leave_the_lexicon_as_it_is(spark):
     plain, crowded = (build_lexicon(documents(spark, [*TEXTS, *[TEXTS[0]] * copies])) for copies in (0, 75))
     assert set(plain.collect()) == set(crowded.collect())

@@ -137,12 +137,8 @@ def _surprise(hits: Column, trials: Column, chance: float) -> Column:
     return F.signum(share - chance) * F.sqrt(2 * F.abs(gain))
 
 
-def _screen(
-    texts: DataFrame, toxic: DataFrame, confirmed_share: float, prior: float, max_features: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The cues of the features that lean most clearly to the `toxic` texts, and which of their features those are."""
-    if not 0 < confirmed_share < 1:
-        return np.zeros(0, np.int64), np.zeros(0, bool)
+def _telling(texts: DataFrame, toxic: DataFrame, confirmed_share: float, prior: float) -> DataFrame:
+    """The `cue` and `level` of every feature that clearly leans to the `toxic` texts."""
     candidates = stored(_cue_counts(toxic).where(F.col("occurs") >= _MIN_EXAMPLES), "toxic-cues")
     in_corpus = _cue_counts(texts, _sieve(candidates)).select("cue", F.array("occurs", "recurs").alias("in_all"))
     features = candidates.join(in_corpus, "cue").select(
@@ -150,11 +146,27 @@ def _screen(
     )
     hits, in_all = F.col("hits"), F.col("in_all")[F.col("level")]
     min_lift = _MIN_ODDS_RATIO / (1 - prior + _MIN_ODDS_RATIO * prior)
-    telling = features.withColumn("surprise", _surprise(hits, in_all, confirmed_share)).where(
-        (F.col("surprise") >= _MIN_SURPRISE) & (hits >= _MIN_EXAMPLES) & (hits >= min_lift * confirmed_share * in_all)
-    )
-    best = telling.orderBy(F.desc("surprise"), F.desc("occurs"), "cue", "level").limit(max_features)
-    chosen = stored(best, "telling-cues").toArrow().sort_by([("occurs", "descending"), ("cue", "ascending")])
+    return features.where(
+        (_surprise(hits, in_all, confirmed_share) >= _MIN_SURPRISE)
+        & (hits >= _MIN_EXAMPLES)
+        & (hits >= min_lift * confirmed_share * in_all)
+    ).select("cue", "level", "occurs")
+
+
+def _screen(
+    texts: DataFrame, text_count: int, toxic: DataFrame, prior: float, max_features: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The cues of all telling features, and which of their features those are.
+
+    If there are too many, they are those of a random half of the `toxic` texts, and so on.
+    """
+    if not 0 < (toxic_count := toxic.count()) < text_count:
+        return np.zeros(0, np.int64), np.zeros(0, bool)
+    telling, telling_count = stored_and_counted(_telling(texts, toxic, toxic_count / text_count, prior), "telling-cues")
+    if telling_count > max_features:
+        half = toxic.where(F.xxhash64("doc_id", F.lit(toxic_count)) % 2 == 0)
+        return _screen(texts, text_count, half if half.count() < toxic_count else half.limit(0), prior, max_features)
+    chosen = telling.toArrow().sort_by([("occurs", "descending"), ("cue", "ascending")])
     positions, cues = pd.factorize(chosen["cue"].to_numpy())
     is_telling = np.zeros(2 * len(cues), bool)
     is_telling[2 * positions + chosen["level"].to_numpy()] = True
@@ -185,23 +197,23 @@ def fit_toxicity(
     docs: DataFrame,
     confirmed: DataFrame,
     prior: float,
-    max_features: int = 1 << 13,
+    max_features: int = 1 << 18,
     max_examples: int = 20_000,
     shard_rows: int = 20_000,
     penalty: float = 3e-4,
 ) -> ToxicityModel:
     """Learn from the documents whose doc_id is in `confirmed`, and from all documents as unlabelled text.
 
-    `prior` is the share of toxic documents in the corpus. The model uses at most `max_features`.
+    `prior` is the share of toxic documents in the corpus. The model uses every telling feature; should there
+    be more than `max_features`, it learns them from a sample of the confirmed documents that has no more.
     Every shard, of about `shard_rows` documents, is trained against the same random sample of at most
     `max_examples` confirmed ones. Null ids confirm nothing. Without confirmed examples, or without a
     feature that sets them apart, every text scores the prior.
     """
     texts, prior = corpus.ids_and_texts(docs), min(max(prior, 1e-6), 1 - 1e-6)
     likely, _ = split_by_ids(texts, confirmed)
-    toxic, toxic_count = stored_and_counted(likely.join(confirmed, "doc_id", "left_semi"), "toxic-examples")
-    text_count = docs.count()
-    cues, telling = _screen(texts, toxic, toxic_count / max(text_count, 1), prior, max_features)
+    toxic, text_count = stored(likely.join(confirmed, "doc_id", "left_semi"), "toxic-examples"), docs.count()
+    cues, telling = _screen(texts, text_count, toxic, prior, max_features)
     if not len(cues):
         return ToxicityModel(cues, np.zeros(0), math.log(prior / (1 - prior)))
     sample = _described(toxic, cues, telling).orderBy("draw").limit(max_examples)

@@ -104,6 +104,28 @@ def test_a_negative_risk_estimate_is_pushed_back_up():
     assert usual.max() < 0 < overfitted.min() and on_unlabelled.max() < 0
 
 
+@pytest.mark.parametrize("unlabelled_mean", [-4, 0])
+def test_slopes_are_those_of_the_plainly_written_risk(unlabelled_mean):
+    def objective(margins):
+        positive, unlabelled = np.split(1 / (1 + np.exp(-margins)), [5])
+        on_negatives = unlabelled.mean() - 0.3 * positive.mean()
+        return -on_negatives if on_negatives < 0 else 0.3 * (1 - positive).mean() + on_negatives
+
+    margins = np.random.default_rng(0).normal([2] * 5 + [unlabelled_mean] * 9)
+    slopes = positive_unlabelled.risk_slopes(*np.split(positive_unlabelled.sigmoid(margins), [5]), prior=0.3)
+    plain = [(objective(margins + nudge) - objective(margins - nudge)) / 2e-5 for nudge in 1e-5 * np.eye(14)]
+    assert np.concatenate(slopes) == pytest.approx(plain, abs=1e-8)
+
+
+def test_every_one_of_many_insults_is_a_feature_unless_a_sample_must_do(spark):
+    texts = [" ".join(f"{word}x{doc_id // 30}" for word in range(200)) * (doc_id % 10 == 0) for doc_id in range(1500)]
+    docs, confirmed = documents(spark, texts), labels(spark, [(doc_id, 1) for doc_id in range(0, 1500, 10)])
+    model = toxicity.fit_toxicity(docs, confirmed, prior=0.1)
+    assert set(model.cues) >= set(toxicity._word_cues(pa.array(texts))[0]) and len(model.cues) > 10_000
+    assert 0 < len(toxicity.fit_toxicity(docs, confirmed, prior=0.1, max_features=9000).cues) <= 9000
+    assert documents(spark, []).select(model.score()).isEmpty()
+
+
 def test_toxicity_is_learned_in_shards_from_a_few_confirmed_examples(spark):
     texts = [prose(seed, 80) if seed % 8 else insulting(seed, ["a", "el", "ing", "o", "us"]) for seed in range(1600)]
     docs = documents(spark, [*texts, *ODD_TEXTS, *["hot"] * 300], [*range(1600), *[None] * len(ODD_TEXTS), *[-1] * 300])

@@ -13,11 +13,13 @@ from datetime import datetime, timezone
 from functools import partial
 from pathlib import Path
 
+from pyspark.sql import SparkSession
+
 from alertlake.plans import maintenance
 from alertlake.plans.context import Run
 from alertlake.plans.replay import replay_since
 from alertlake.plans.run import catch_up, resend_once, run_once
-from alertlake.session import build_session
+from alertlake.session import build_session, job_folder
 from alertlake.settings import Settings
 from alertlake.sinks.senders import FolderSender, TcpSender
 from alertlake.sources.inbox import FolderInbox
@@ -61,20 +63,8 @@ def _read_settings(path: Path) -> Settings:
     return Settings.from_mapping({"host": socket.gethostname(), **parse(path.read_bytes())})
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job, and then sweep the store if there is a --discard. A run prints its heartbeat as JSON."""
-    parser = _parser()
-    options = parser.parse_args(arguments)
-    if options.job in ("run", "resend", "catch-up", "poll", "replay") and options.sender is None:
-        parser.error(f"{options.job} needs --receiver or --outbox")
-    logging.basicConfig()
-    settings = _read_settings(options.settings)
-    settings.require("archive")
-    spark = build_session()
-    if isinstance(settings.station_codes, str):
-        settings = replace(settings, station_codes=spark.read.parquet(settings.station_codes))
+def _do_job(spark: SparkSession, settings: Settings, options: argparse.Namespace) -> None:
     store, inbox = Store(spark, settings.archive), FolderInbox(spark, options.inbox_root, disposer=options.disposer)
-
     match options.job:
         case "run":
             print(run_once(spark, settings, options.sender, inbox).selectExpr("to_json(struct(*))").first()[0])
@@ -103,5 +93,21 @@ def main(arguments: Sequence[str] | None = None) -> None:
             settings.require("inputs")
             sightings = inbox.scan(settings.inputs).sightings
             maintenance.expire_months(store, sightings, datetime.now(timezone.utc), options.months)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one job, and then sweep the store if there is a --discard. A run prints its heartbeat as JSON."""
+    parser = _parser()
+    options = parser.parse_args(arguments)
+    if options.job in ("run", "resend", "catch-up", "poll", "replay") and options.sender is None:
+        parser.error(f"{options.job} needs --receiver or --outbox")
+    logging.basicConfig()
+    settings = _read_settings(options.settings)
+    settings.require("archive")
+    spark = build_session()
+    if isinstance(settings.station_codes, str):
+        settings = replace(settings, station_codes=spark.read.parquet(settings.station_codes))
+    with job_folder(spark):
+        _do_job(spark, settings, options)
     if options.discard:
-        store.sweep(options.discard)
+        Store(spark, settings.archive).sweep(options.discard)

@@ -128,8 +128,11 @@ def _open(members: DataFrame, settled: list[DataFrame]) -> DataFrame:
     return members.join(hashes, F.col("text.content_hash") == F.col("settled_hash"), "left_anti")
 
 
-def find_partners(texts: DataFrame, min_similarity: float = 0.8) -> DataFrame:
-    """One (content_hash, partner_hash, similarity) for each hash whose `normalized` text has a partner."""
+def find_partners(texts: DataFrame, min_similarity: float = 0.8, exact: bool = False) -> DataFrame:
+    """One (content_hash, partner_hash, similarity) for each hash whose `normalized` text has a partner.
+
+    If `exact`, no bucket is split, so that no partner is missed and a crowded bucket costs the square of its size.
+    """
     threshold = Fraction(min_similarity).limit_denominator(10_000)
     distinct = materialize(texts.select("content_hash", "normalized").distinct()).where(F.col("normalized") != "")
     words = distinct.select("content_hash", F.array_distinct(F.split("normalized", " ")).alias("words"))
@@ -143,7 +146,7 @@ def find_partners(texts: DataFrame, min_similarity: float = 0.8) -> DataFrame:
         members = materialize(_with_shortest(members, threshold))
         settle(_open(members, settled), "shortest")
         seekers = _open(members, settled)
-        is_crowded = (F.count("*") > MAX_OPEN_TEXTS) & F.lit(split_no < _MAX_SPLITS)
+        is_crowded = (F.count("*") > MAX_OPEN_TEXTS) & F.lit(split_no < _MAX_SPLITS and not exact)
         buckets = materialize(seekers.groupBy("bucket").agg(is_crowded.alias("is_crowded")))
         others = members.select("bucket", F.col("text").alias("other")).hint(_NO_BROADCAST)
         settle(join_summary(seekers, buckets.where("not is_crowded"), ["bucket"]).join(others, "bucket"), "other")

@@ -21,6 +21,8 @@ from alertlake.sources import hadoop
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_JOB_FOLDER_SETTING = "spark.alertlake.jobFolder"
+
 _LEAN_OPTIONS = {
     # Shuffle files go when their action ends, instead of at some later garbage collection.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -61,7 +63,8 @@ def _own_folder() -> tempfile.TemporaryDirectory:
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
     context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    named = spark.conf.get(_JOB_FOLDER_SETTING, None) or spark.conf.get(SHARED_FOLDER_SETTING, None)
+    folder = named or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
     if not context.master.startswith("local"):
@@ -74,6 +77,22 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return hadoop.qualified(spark, f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}")
 
 
+@contextmanager
+def job_folder(spark: SparkSession) -> Iterator[None]:
+    """Keep all of the session's intermediate results within in one new folder, which is deleted at the end.
+
+    DataFrames may read from them until they are written, so write the results within.
+    """
+    shared, folder = shared_folder(spark), scratch_path(spark, "job")
+    try:
+        with with_options(spark, {_JOB_FOLDER_SETTING: folder}):
+            yield
+    finally:
+        if urlsplit(folder).path in (spark.sparkContext.getCheckpointDir() or ""):
+            spark.sparkContext.setCheckpointDir(shared)
+        hadoop.remove_own(spark, folder)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """Into how many parts the session cuts large data."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

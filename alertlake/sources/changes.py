@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import json
 import time
-import zlib
 from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame
@@ -24,6 +23,7 @@ from pyspark.sql.types import StructType
 from alertlake.functions.paths import glob_folder
 from alertlake.session import with_format
 from alertlake.settings import InputSpec
+from alertlake.sources.files import SHARES
 from alertlake.sources.inbox import LISTING, FolderInbox, folder_lister, usable_patterns
 
 OVERLAP_SECONDS = 2
@@ -33,11 +33,10 @@ _NANOSECONDS = 10**9
 
 
 class ChangeReader(DataSourceStreamReader):
-    """Every task lists the folders at which the patterns begin, and goes on with its share of their entries."""
+    """Each task lists one share of the folders at which the patterns begin, and all that lies below it."""
 
-    def __init__(self, root: str, patterns: Sequence[str], tasks: int, overlap_ns: int, relist_ns: int):
-        self._root, self._patterns, self._tasks = root, patterns, tasks
-        self._overlap_ns, self._relist_ns = overlap_ns, relist_ns
+    def __init__(self, root: str, patterns: Sequence[str], overlap_ns: int, relist_ns: int):
+        self._root, self._patterns, self._overlap_ns, self._relist_ns = root, patterns, overlap_ns, relist_ns
 
     def initialOffset(self) -> dict:
         return {"time_ns": 0}
@@ -48,20 +47,18 @@ class ChangeReader(DataSourceStreamReader):
     def partitions(self, start: dict, end: dict) -> list[InputPartition]:
         is_complete = start["time_ns"] // self._relist_ns != end["time_ns"] // self._relist_ns
         since_ns = 0 if is_complete else max(start["time_ns"] - self._overlap_ns, 0)
-        return [InputPartition((task, since_ns)) for task in range(self._tasks)]
+        return [InputPartition((share, since_ns)) for share in range(SHARES)]
 
-    def read(self, partition: InputPartition) -> Iterator[tuple[str, str | None]]:
-        task, since_ns = partition.value
-        entries, starts = folder_lister(self._root, self._patterns, since_ns), set(map(glob_folder, self._patterns))
-        folders = list(starts)
+    def read(self, partition: InputPartition) -> Iterator[tuple[str, str | None, None]]:
+        share, since_ns = partition.value
+        entries = folder_lister(self._root, self._patterns, since_ns)
+        folders = [(start, share) for start in set(map(glob_folder, self._patterns))]
         while folders:
-            for path, problem in entries(folder := folders.pop()):
-                if folder in starts and zlib.crc32(path.encode()) % self._tasks != task:
-                    continue
+            for path, problem in entries(*folders.pop()):
                 if path.endswith("/") and not problem:
-                    folders.append(path)
+                    folders.append((path, None))
                 else:
-                    yield path, problem
+                    yield path, problem, None
 
 
 class Changes(DataSource):
@@ -83,19 +80,16 @@ def stream_changes(
     inputs: Sequence[InputSpec],
     overlap_seconds: float = OVERLAP_SECONDS,
     relist_seconds: float = RELIST_SECONDS,
-    tasks: int = 8,
 ) -> DataFrame:
     """A stream with the LISTING of the inputs' changed files. Every trigger gives a batch, be it empty.
 
     Args:
         overlap_seconds: How far each batch reaches back into the one before, for clocks that differ or tick slowly.
         relist_seconds: How often a batch has all files.
-        tasks: How many tasks share the listing.
     """
     reader = {
         "root": inbox.root,
         "patterns": usable_patterns(inputs),
-        "tasks": tasks,
         "overlap_ns": round(overlap_seconds * _NANOSECONDS),
         "relist_ns": max(round(relist_seconds * _NANOSECONDS), 1),
     }

@@ -6,13 +6,18 @@ import os
 import posixpath
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
 from contextlib import suppress
+from itertools import islice
 
 from pyarrow import fs
 
 FILE, FOLDER, LINKED_FOLDER, SPECIAL = "file", "folder", "linked folder", "pipe or device"
 
+# Several tasks can list one folder, each the entries whose names hash to one of so many shares.
+SHARES = 8
+
 
 def _without_local_scheme(root: str) -> str:
     return re.sub(r"\Afile:(//)?", "", root)
@@ -53,23 +58,36 @@ def _changed_since(entry: os.DirEntry, since_ns: int) -> bool:
         return not entry.is_symlink()
 
 
-def list_folder(system: fs.FileSystem, folder: str, since_ns: int = 0) -> Iterator[tuple[str, str]]:
+def list_folder(
+    system: fs.FileSystem, folder: str, since_ns: int = 0, share: int | None = None
+) -> Iterator[tuple[str, str]]:
     """The name and kind of each entry; nothing if the folder is gone. Raises OSError if it cannot be listed.
 
-    Files that last changed before `since_ns`, in nanoseconds since 1970, are left out.
+    Left out are the files that last changed before `since_ns`, in nanoseconds since 1970, and the other shares.
     """
+
+    def is_own(name: str) -> bool:
+        return share is None or zlib.crc32(name.encode(errors="replace")) % SHARES == share
+
     with suppress(FileNotFoundError, NotADirectoryError):
         if isinstance(system, fs.LocalFileSystem):
             with os.scandir(folder or ".") as entries:
-                for entry in entries:
+                for entry in (entry for entry in entries if is_own(entry.name)):
                     if (kind := _kind(entry)) != FILE or not since_ns or _changed_since(entry, since_ns):
                         yield entry.name, kind
         else:
             for info in system.get_file_info(fs.FileSelector(folder.rstrip("/"))):
-                if info.type == fs.FileType.Directory:
-                    yield info.base_name, FOLDER
-                elif (info.mtime_ns or since_ns) >= since_ns:
-                    yield info.base_name, FILE
+                kind = FOLDER if info.type == fs.FileType.Directory else FILE
+                if is_own(info.base_name) and (kind != FILE or (info.mtime_ns or since_ns) >= since_ns):
+                    yield info.base_name, kind
+
+
+def is_crowded(system: fs.FileSystem, folder: str, limit: int) -> bool:
+    """Whether a mounted folder has more than `limit` entries. Elsewhere, sharing a listing would only repeat it."""
+    if isinstance(system, fs.LocalFileSystem):
+        with suppress(OSError), os.scandir(folder or ".") as entries:
+            return any(islice(entries, limit, None))
+    return False
 
 
 def exists(system: fs.FileSystem, path: str) -> bool:

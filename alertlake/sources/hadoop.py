@@ -53,6 +53,9 @@ def read_text(spark: SparkSession, path: str) -> str:
 def publish(spark: SparkSession, path: str, text: str) -> None:
     """Make a small file appear whole. Raises FileExistsError rather than replace one."""
     system, target = _locate(spark, path)
+    if system.getScheme() == "file":
+        # The usual local file system would put a checksum file beside it.
+        system = system.getRawFileSystem()
     draft = target.suffix(f".{uuid.uuid4().hex}.draft")
     with closing(system.create(draft, False)) as stream:
         stream.write(text.encode())

@@ -26,14 +26,16 @@ from alertlake.operators import disposal
 from alertlake.operators.skew import join_summary
 from alertlake.session import materialize
 from alertlake.settings import InputSpec
-from alertlake.sources.files import FILE, FOLDER, LINKED_FOLDER, below, exists, list_folder, open_root, read_bytes
+from alertlake.sources import files
+from alertlake.sources.files import FILE, FOLDER, LINKED_FOLDER, SHARES, below, exists, open_root
 
 log = logging.getLogger(__name__)
 
 EVERY_FILE = (InputSpec(1, "/**", is_typed=False),)
 
-# Listed files, folders with a final slash, and entries with the problem that keeps them from being looked at.
-LISTING = pa.schema({"source_path": pa.string(), "problem": pa.string()})
+# Listed files; folders with a final slash, of which all or one share is still to be listed; and entries with the
+# problem that keeps them from being looked at.
+LISTING = pa.schema({"source_path": pa.string(), "problem": pa.string(), "share": pa.int32()})
 
 _PATHS_PER_TASK = 10_000
 _BATCH_ROWS = 10_000
@@ -120,8 +122,8 @@ def _sorted_out(entries: DataFrame) -> _Listed:
         F.count("problem").alias("problem_count"),
         F.min(F.concat("source_path", F.lit(": "), "problem")).alias("example"),
     )
-    paths = materialize(entries).where(fine).select("source_path")
-    return _Listed(files=paths.where(~is_folder), folders=paths.where(is_folder), **found.get)
+    paths = materialize(entries).where(fine)
+    return _Listed(files=paths.where(~is_folder).select("source_path"), folders=paths.where(is_folder), **found.get)
 
 
 def usable_patterns(inputs: Sequence[InputSpec]) -> list[str]:
@@ -141,7 +143,7 @@ class FolderInbox:
     Spark's binaryFile source would silently skip names that begin with '.' or '_', cannot report
     an unreadable file, and keeps its whole listing in one process. Here tasks do the listing and
     the reading, with a shuffle between them so that a crowded folder is read by many tasks.
-    If a LISTING of the `changes` is given, a scan looks at only those files.
+    If a materialized LISTING of the `changes` is given, no other file is read.
     """
 
     spark: SparkSession
@@ -163,6 +165,7 @@ class FolderInbox:
     def _walk(self, patterns: Sequence[str]) -> list[_Listed]:
         starts = sorted(set(map(glob_folder, patterns)))
         folders = self.spark.range(1, numPartitions=1).select(F.explode(constant_array(starts)).alias("source_path"))
+        folders = folders.withColumn("share", F.lit(None).cast("int"))
         walk, folder_count, passes = _folder_walk(self.root, patterns, self.entries_per_task), len(starts), []
         while folder_count or not passes:
             entries = self._deal_out(folders, folder_count).mapInArrow(walk, from_arrow_schema(LISTING))
@@ -171,18 +174,24 @@ class FolderInbox:
         return passes
 
     def look_at(self, paths: DataFrame, path_count: int) -> Scan:
-        contents = self._deal_out(paths, path_count).mapInArrow(_file_reader(self.root), from_arrow_schema(_CONTENTS))
+        dealt = self._deal_out(paths.select("source_path"), path_count)
+        contents = dealt.mapInArrow(_file_reader(self.root), from_arrow_schema(_CONTENTS))
         sightings = contents.withColumns({"seen_at": F.current_timestamp(), "is_dir": F.lit(False)})
         return Scan(sightings, paths, path_count, is_live=True)
 
     def dispose(self, released: DataFrame, error_root: str) -> DataFrame:
-        inspected = disposal.inspect(released, self.root)
+        settled = F.lit(None).cast("string")
+        if self.changes is not None and "last_outcome" in released.columns:
+            changed = self.changes.select("source_path", F.lit(True).alias("changed"))
+            released, last = released.join(changed, "source_path", "left"), F.col("last_outcome")
+            settled = F.when(F.isnull("changed") & last.isin(disposal.KEPT, disposal.CHANGED), last)
+        inspected = disposal.inspect(released, self.root, settled)
         if self.disposer is None:
             _warn_of_no_disposer(self.root)
             return disposal.without_disposer(inspected, F.col("outcome"))
         return disposal.dispose(materialize(inspected), self.disposer, self.root, error_root)
 
-    def with_presence(self, files: DataFrame) -> DataFrame:
+    def with_presence(self, rows: DataFrame) -> DataFrame:
         """Add `present`: whether something stands at the row's source_path."""
         root = self.root
 
@@ -191,12 +200,12 @@ class FolderInbox:
             system, base = open_root(root)
             return pa.array([exists(system, below(base, path)) for path in batch.to_pylist()], pa.bool_())
 
-        return files.withColumn("present", path_exists.asNondeterministic()("source_path"))
+        return rows.withColumn("present", path_exists.asNondeterministic()("source_path"))
 
     def _deal_out(self, paths: DataFrame, path_count: int) -> DataFrame:
         """Paths are tiny next to the work they stand for, so the task count must not follow their size."""
         tasks = max(self.spark.sparkContext.defaultParallelism, path_count // _PATHS_PER_TASK)
-        return paths.select("source_path").repartition(min(tasks, path_count) or 1)
+        return paths.repartition(min(tasks, path_count) or 1)
 
 
 def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
@@ -214,9 +223,9 @@ def folder_lister(root: str, patterns: Sequence[str], since_ns: int = 0):
     on_plain_way = re.compile("|".join(folders_regex(own) for own in patterns if "**" not in own), re.DOTALL).fullmatch
     starts, trees = set(map(glob_folder, patterns)), tuple(glob_folder(own) for own in patterns if "**" in own)
 
-    def entries(folder: str) -> Iterator[tuple[str, str | None]]:
+    def entries(folder: str, share: int | None) -> Iterator[tuple[str, str | None]]:
         try:
-            for name, kind in list_folder(system, below(base, folder), since_ns):
+            for name, kind in files.list_folder(system, below(base, folder), since_ns, share):
                 if kind in (FOLDER, LINKED_FOLDER):
                     path = f"{folder}{name}/"
                     usable = kind == FOLDER or on_plain_way(path)
@@ -228,28 +237,33 @@ def folder_lister(root: str, patterns: Sequence[str], since_ns: int = 0):
                     shown = os.fsencode(path).decode(errors="replace")
                     yield shown, "name is not UTF-8" if shown != path else None if usable else kind
         except OSError as error:
-            yield folder, error.strerror or str(error)
+            if not share:
+                yield folder, error.strerror or str(error)
 
     return entries
 
 
 def _folder_walk(root: str, patterns: Sequence[str], budget: int):
-    """A task lists folders until it has seen `budget` entries, and hands the rest back with their final slash."""
+    """A task lists folders until it has seen `budget` entries, and hands the rest back; a crowded one in shares."""
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        entries, rows, seen = folder_lister(root, patterns), [], 0
-        folders = deque(sorted(folder for batch in batches for folder in batch["source_path"].to_pylist()))
+        (system, base), entries, rows, seen = open_root(root), folder_lister(root, patterns), [], 0
+        folders = deque((own["source_path"], own["share"]) for batch in batches for own in batch.to_pylist())
         while folders and seen < budget:
-            for path, problem in entries(folders.popleft()):
+            folder, share = folders.popleft()
+            if share is None and files.is_crowded(system, below(base, folder), budget):
+                rows += [(folder, None, number) for number in range(SHARES)]
+                continue
+            for path, problem in entries(folder, share):
                 seen += 1
                 if path.endswith("/") and not problem and seen < budget:
-                    folders.append(path)
+                    folders.append((path, None))
                 else:
-                    rows.append((path, problem))
-                if len(rows) == _BATCH_ROWS:
+                    rows.append((path, problem, None))
+                if len(rows) >= _BATCH_ROWS:
                     yield _batch(rows, LISTING)
                     rows = []
-        yield _batch(rows + [(folder, None) for folder in folders], LISTING)
+        yield _batch(rows + [(folder, None, share) for folder, share in folders], LISTING)
 
     return walk
 
@@ -263,7 +277,7 @@ def _file_reader(root: str):
             rows, size = [], 0
             for path in batch["source_path"].to_pylist():
                 try:
-                    content = read_bytes(system, below(base, path))
+                    content = files.read_bytes(system, below(base, path))
                     rows.append((path, system.get_file_info(below(base, path)).mtime, content))
                     size += len(content)
                 except OSError:

@@ -110,7 +110,7 @@ class Store:
     def sweep(self, discard: Callable[[str], None]) -> None:
         """Have the owner's `discard` delete each folder and old marker that no longer counts.
 
-        DataFrames that were read before those folders were overwritten stop working.
+        It gets paths that begin with `root`. DataFrames from before a folder was overwritten then stop working.
         """
         with self.transaction() as transaction:
             transaction.sweep(discard)
@@ -239,7 +239,7 @@ class Transaction:
     def _so_far(self, pattern: str) -> list[str]:
         """The matching folders, without those of later transactions."""
         found = hadoop.matching(self.spark, self._root, pattern)
-        return [folder for folder in found if int(folder.split("/")[1].partition("=")[2]) <= self.number]
+        return [folder for folder in found if int(folder.split("/")[1].partition("=")[2]) <= self._marker_no]
 
     def _counting(self, pattern: str) -> list[str]:
         return [folder for folder in self._so_far(pattern) if not self._is_superseded(folder)]

@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from alertlake.plans.maintenance import merge_small_writes
 from alertlake.plans.run import run_once
+from alertlake.session import materialize
 from alertlake.settings import Settings
 from alertlake.sinks.senders import Sender
 from alertlake.sources.changes import stream_changes
@@ -77,7 +78,7 @@ def poll_folders(
     store = Store(inbox.spark, settings.archive)
 
     def cycle(changes: DataFrame, batch_id: int) -> None:
-        run_once(inbox.spark, settings, sender, replace(inbox, changes=changes))
+        run_once(inbox.spark, settings, sender, replace(inbox, changes=materialize(changes)))
         if (batch_id + 1) % CYCLES_PER_TIDYING == 0:
             merge_small_writes(store)
             if discard:

@@ -139,7 +139,7 @@ def test_near_duplicates_in_the_inbox(spark, tables_dir, model):
     assert_exactly_the_texts_with_partners(rows_of(models.near_duplicate_alerts(spark, tables_dir)), texts)
 
 
-def test_near_duplicates_of_short_and_long_texts_at_the_threshold(spark):
+def test_near_duplicates_of_short_and_long_texts_at_the_threshold(spark, monkeypatch):
     rng, texts = random.Random(3), {"order": "a b a", "other order": "b a", "alone": "a"}
     for family in range(150):
         words = rng.sample(range(300), rng.choice([4, 5, 9, 10, 14, 15, 18, 40, 120]))
@@ -152,6 +152,9 @@ def test_near_duplicates_of_short_and_long_texts_at_the_threshold(spark):
         [*texts.items(), ("empty", ""), ("empty too", "")] * 2, "content_hash string, normalized string"
     )
     assert_exactly_the_texts_with_partners(rows_of(near_duplicates.find_partners(rows)), texts)
+    monkeypatch.setattr(near_duplicates, "MAX_OPEN_TEXTS", 0)
+    monkeypatch.delattr(near_duplicates, "_split")
+    assert_exactly_the_texts_with_partners(rows_of(near_duplicates.find_partners(rows, exact=True)), texts)
 
 
 def test_a_large_family_of_long_near_copies_is_settled_without_pairing_its_members(spark):

@@ -40,6 +40,24 @@ def test_every_file_is_read_whole_whatever_its_name(spark, root, entries_per_tas
     assert sorted(rows_of(sightings)) == sorted({**FILES, "/in/broken.warn": None}.items())
 
 
+def test_a_crowded_folder_is_listed_by_several_tasks(spark, tmp_path):
+    write_files(tmp_path, {f"/in/{number}.warn": "" for number in range(2000)})
+    paths = FolderInbox(spark, str(tmp_path), entries_per_task=1000).scan([InputSpec(1, "/in/*")]).paths
+    assert paths.distinct().count() == paths.count() == 2000
+    assert paths.selectExpr("spark_partition_id()").distinct().count() >= min(2, spark.sparkContext.defaultParallelism)
+
+
+def test_files_that_a_listing_of_changes_leaves_out_are_looked_for_but_not_read(spark, root):
+    def rows(paths, *columns):
+        return frame(spark, "alert_files", [sighting(path, None) for path in paths]).selectExpr("source_path", *columns)
+
+    changes = rows(["/in/a.warn"], "string(null) as problem")
+    known = ["'another digest' as file_sha256", "'kept' as last_outcome", "string(null) as move_error"]
+    expected = {"/in/a.warn": "changed", "/inner/c.warn": "kept", "/in/gone.warn": "missing"}
+    outcomes = FolderInbox(spark, root, changes=changes).dispose(rows(expected, *known), root)
+    assert dict(rows_of(outcomes.select("source_path", "outcome"))) == expected
+
+
 def test_patterns_select_each_file_once_and_never_a_folder(spark, root):
     patterns = ["/in/[a-f]*.warn", "/in/a.*", "/in/**/*.alarm", "/inner/c.warn", "/missing/*", " ", None]
     inputs = [InputSpec(*entry) for entry in enumerate(patterns)]

@@ -152,6 +152,21 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert session.scratch_path(spark, "x").startswith(f"file:{shared}/x-")
 
 
+def test_a_jobs_folder_goes_with_it_and_takes_nothing_else_along(spark):
+    shared, earlier = spark.conf.get("spark.checkpoint.dir"), session.stored(spark.range(2), "earlier")
+    with session.job_folder(spark):
+        assert session.materialize(session.stored(spark.range(3), "own")).count() == 3
+        [folder] = [name for name in os.listdir(shared) if name.startswith("job-")]
+        assert len(os.listdir(f"{shared}/{folder}")) == 2
+    assert session.materialize(earlier).count() == 2 and folder not in os.listdir(shared)
+
+
+def test_a_reader_sees_nothing_of_a_writer_that_began_after_it(spark, store):
+    reader = store.transaction()
+    store.transaction().append(NOTES, notes(spark, a=1))
+    assert reader.read(NOTES).isEmpty()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

@@ -98,7 +98,8 @@ def _build_vocabulary(texts: DataFrame, max_frequent: int) -> Vocabulary:
     tokens, endings, token_counts = (column.to_numpy() for column in frequent.columns)
     np.subtract.at(shared_masses, endings, token_counts + 1)
     masses = np.append(shared_masses, token_counts + 1)
-    units = texts.sparkSession.sparkContext.broadcast((tokens, token_counts, masses, maxent.frequency_classes(masses)))
+    classes = tuple(maxent.frequency_classes(masses))
+    units = texts.sparkSession.sparkContext.broadcast((tokens, token_counts, masses, classes))
     return Vocabulary(counts, token_count, sum(row.kinds for row in totals), units)
 
 
@@ -127,7 +128,8 @@ def _gradient(texts: DataFrame, units: Broadcast, weights: np.ndarray) -> np.nda
         (known, counts, _, classes), total = units.value, np.zeros(shape, np.float32)
         data = (chunk[-2:] for chunk in _encoded(batches, known, counts))
         for first in data:
-            total += maxent.gradient_halves(current.value, classes, chain([first], islice(data, _CHUNKS_PER_SUM - 1)))
+            some = chain([first], islice(data, _CHUNKS_PER_SUM - 1))
+            total += maxent.gradient_halves(current.value, maxent.Classes(*classes), some)
         return total
 
     gradient = sum_over_partitions(texts, of_partition, shape, np.float32, np.float32)
@@ -169,7 +171,8 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     shipped = vocabulary.units
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        *frequent, masses, classes = shipped.value
+        *frequent, masses, tree = shipped.value
+        classes = maxent.Classes(*tree)
         for chunk, tokens, counts, bounds, features, units in _encoded(batches, *frequent):
             log_units = maxent.log10_probabilities(weights.value, classes, features, units) - np.log10(masses[units])
             rare = np.flatnonzero(counts == 0)

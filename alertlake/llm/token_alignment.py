@@ -238,12 +238,11 @@ def align_tokens(
     spellers = [read_speller(a_file or default_tokenizer_file()), read_speller(b_file or default_piece_file())]
     spellings = [speller.spellings() for speller in spellers]
     symbols = pa.array([f"{token_id}{mark}" for token_id in range(max(map(len, spellings))) for mark in _MARKS])
-    vocabularies = docs.sparkSession.sparkContext.broadcast((spellers, spellings, symbols))
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         align_texts = None
         for batch in batches:
-            align_texts, ids = align_texts or _aligner(*vocabularies.value, kind, outputs), batch["doc_id"]
+            align_texts, ids = align_texts or _aligner(spellers, spellings, symbols, kind, outputs), batch["doc_id"]
             for results in align_texts(pc.binary_join_element_wise(b"", batch["text"].cast(pa.binary()), b" ")):
                 yield results.add_column(0, "doc_id", ids[: len(results)])
                 ids = ids[len(results) :]

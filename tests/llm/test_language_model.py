@@ -52,7 +52,8 @@ def test_the_gradient_is_that_of_the_log_probability():
 
 def plain_score(model, training_texts, text):
     """Token by token and softmax by softmax, from the model's weights and classes."""
-    known, _, masses, classes = model.vocabulary.units.value
+    known, _, masses, tree = model.vocabulary.units.value
+    classes = maxent.Classes(*tree)
     unit_of = {token: unit for unit, token in enumerate(known.tolist(), language_model.SHARED_UNITS)}
     counts = Counter(token for own in training_texts for token in tokens(own))
     hashes, endings, _ = (own.tolist() for own in language_model._tokens(pa.array([text])))

@@ -1,78 +1,40 @@
 """Bring tiny records of BIGINT fields together by their first field, in blocks, since Spark's cost is per row.
 
-The hash of the first field names a record's *shard*. A task that wrote one block for every shard would,
-in a large corpus, put a single record into each. So records approach their shard in hops, most
-significant digit first, and each hop cuts a batch into at most FAN_OUT blocks.
-
-Between hops a record lies in a *lane*: its shard's leading digits followed by the last digits of the
-partition it came from. Lanes are as many as shards, so no hop narrows the job, and they don't depend on
-how rows fall into batches, so a task that is run again sends every record the same way.
+The hash of the first field names a record's *shard*, and one exchange takes each batch's blocks to their shards.
+The more shards there are, the fewer records a block has, until the cost is that of shuffling them as rows.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterator
-from functools import reduce
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, GroupedData
 
 from alertlake.llm import arrays
 
-FAN_OUT = 1 << 12
-
-_BLOCKS = "lane int, records binary"
-
-
-def lane_widths(shard_count: int) -> list[int]:
-    """For each hop, among how many shards a lane's records are then still mixed. The last is 1."""
-    hops = next(hops for hops in count(1) if FAN_OUT**hops >= shard_count)
-    base = min(math.ceil(shard_count ** (1 / hops)), FAN_OUT)
-    return [base**left for left in reversed(range(hops))]
-
 
 def records_in(blocks: pa.RecordBatch | pa.Table, fields: int) -> np.ndarray:
     """The records of some blocks, one per row."""
     return np.frombuffer(b"".join(blocks["records"].to_pylist()), np.int64).reshape(-1, fields)
 
 
-def next_blocks(records: np.ndarray, lane: int, width: int, shard_count: int) -> pa.RecordBatch:
-    """Pack the records of one lane into one row for each lane of the given width that they move on to."""
+def as_blocks(records: np.ndarray, shard_count: int) -> pa.RecordBatch:
+    """Pack records into one row for each shard."""
     shards = (arrays.mix(records[:, 0].view(np.uint64)) % shard_count).astype(np.int32)
-    lanes = shards // width * width + lane % width
-    order = np.argsort(lanes)
-    bounds = arrays.run_bounds(lanes[order])
+    order = np.argsort(shards)
+    bounds = arrays.run_bounds(shards[order])
     packed = arrays.binary_column(records.take(order, axis=0).ravel(), bounds * records.shape[1])
-    return pa.record_batch({"lane": lanes[order[bounds[:-1]]], "records": packed})
+    return pa.record_batch({"shard": shards[order[bounds[:-1]]], "records": packed})
 
 
 def by_shard(
-    rows: DataFrame,
-    records_of: Callable[[Iterator[pa.RecordBatch]], Iterator[np.ndarray]],
-    fields: int,
-    shard_count: int,
-    combine: Callable[[np.ndarray], np.ndarray] = np.asarray,
+    rows: DataFrame, records_of: Callable[[Iterator[pa.RecordBatch]], Iterator[np.ndarray]], shard_count: int
 ) -> GroupedData:
-    """The blocks of the records that `records_of` makes of each partition's batches, grouped by shard.
-
-    `combine` may merge records with the same first field. It is applied ahead of every hop, which thins
-    out a hot key on its way.
-    """
-    first_width, *widths = lane_widths(shard_count)
-
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for records in records_of(batches):
-            yield next_blocks(combine(records), TaskContext.get().partitionId(), first_width, shard_count)
-
-    def hop(blocks: DataFrame, width: int) -> DataFrame:
-        def relay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield next_blocks(combine(records_in(batch, fields)), batch["lane"][0].as_py(), width, shard_count)
+    """The blocks of the records that `records_of` makes of each partition's batches, grouped by shard."""
 
-        return blocks.groupBy("lane").applyInArrow(relay, _BLOCKS)
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (as_blocks(records, shard_count) for records in records_of(batches))
 
-    return reduce(hop, widths, rows.mapInArrow(send, _BLOCKS)).groupBy("lane")
+    return rows.mapInArrow(pack, "shard int, records binary").groupBy("shard")

@@ -89,7 +89,7 @@ def _lone_runs(texts: DataFrame, depth: int, anchor_length: int) -> DataFrame:
     def anchors_of(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for batch in arrays.chunks(batches, _COUNTING_BYTES):
             runs = (_runs(chunk, depth, anchor_length)[0] for chunk in arrays.chunks([batch], _ANCHORING_BYTES))
-            yield np.vstack([np.column_stack(own.columns[:3]) for own in runs])
+            yield _once_each(np.vstack([np.column_stack(own.columns[:3]) for own in runs]))
 
     def keep_lone(shard: pa.Table) -> pa.Table:
         places = _once_each(records_in(shard, 3))[:, 1:]
@@ -104,8 +104,8 @@ def _lone_runs(texts: DataFrame, depth: int, anchor_length: int) -> DataFrame:
         bounds = arrays.run_bounds(doc_ids)
         return pa.table({"doc_id": doc_ids[bounds[:-1]], "lone": arrays.list_column(runs, bounds)})
 
-    lone = by_shard(texts, anchors_of, 3, shard_count, _once_each).applyInArrow(keep_lone, "records binary")
-    shards = by_shard(lone, places_of, 2, shard_count)
+    lone = by_shard(texts, anchors_of, shard_count).applyInArrow(keep_lone, "records binary")
+    shards = by_shard(lone, places_of, shard_count)
     return shards.applyInArrow(list_runs, "doc_id bigint, lone array<bigint>")
 
 

@@ -1,34 +1,24 @@
-"""Records reach their shard whole, in blocks that stay large however many shards there are."""
+"""Records reach their shard whole, in one block per batch."""
 
 import numpy as np
 import pytest
 
 from alertlake.llm import arrays
-from alertlake.llm.record_shuffle import FAN_OUT, lane_widths, next_blocks, records_in
-
-SHARD_COUNTS = [1, 250, FAN_OUT, FAN_OUT + 1, FAN_OUT**2, 50_000_000]
+from alertlake.llm.record_shuffle import as_blocks, records_in
 
 
 def random_records(count):
     return np.random.default_rng(0).integers(-(1 << 63), 1 << 63, (count, 3))
 
 
-@pytest.mark.parametrize("shard_count", SHARD_COUNTS)
-def test_a_batch_is_cut_into_few_blocks_that_hold_all_its_records(shard_count):
-    records = random_records(100_000)
-    blocks = next_blocks(records, 12_345, lane_widths(shard_count)[0], shard_count)
-    assert len(blocks) <= FAN_OUT
+@pytest.mark.parametrize("shard_count", [1, 250, 50_000_000])
+def test_each_shard_gets_one_block_with_all_its_records(shard_count):
+    blocks = as_blocks(records := random_records(10_000), shard_count)
+    assert len(blocks["shard"].unique()) == len(blocks)
     assert sorted(records_in(blocks, 3).tolist()) == sorted(records.tolist())
-
-
-@pytest.mark.parametrize("shard_count", SHARD_COUNTS)
-def test_a_record_ends_in_its_shard_from_any_partition(shard_count):
-    for record in random_records(20):
-        for lane in (0, 7, 800_001):
-            for width in lane_widths(shard_count):
-                (lane,) = next_blocks(record[None], lane, width, shard_count)["lane"].to_pylist()
-            assert lane == arrays.mix(record[:1].view(np.uint64))[0] % shard_count
+    for place, shard in enumerate(blocks["shard"].to_pylist()):
+        assert set(arrays.mix(records_in(blocks[place : place + 1], 3)[:, 0].view(np.uint64)) % shard_count) == {shard}
 
 
 def test_no_records_give_no_blocks():
-    assert len(next_blocks(random_records(0), 0, 1, 5)) == 0
+    assert len(as_blocks(random_records(0), 5)) == 0

@@ -11,7 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from alertlake.llm import arrays, queries, record_shuffle, repeated_passages, suffix_sort
+from alertlake.llm import arrays, queries, repeated_passages, suffix_sort
 from alertlake.llm.repeated_passages import remove_repeated_passages
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, supplied
 
@@ -71,11 +71,9 @@ def test_odd_overlapping_and_crowded_texts(spark, many_partitions, depth, bucket
     assert {doc_id: outcome(row) for doc_id, row in result.items()} == brute_force(dict(zip(ids, texts)), depth)
 
 
-def test_anchors_that_travel_in_several_hops_give_the_same_result(spark, monkeypatch):
-    monkeypatch.setattr(record_shuffle, "FAN_OUT", 4)
+def test_anchors_in_very_many_shards_give_the_same_result(spark, monkeypatch):
     monkeypatch.setattr(repeated_passages, "_SHARD_BYTES", 1000)
     texts = [*ODD_TEXTS, *(f"{prose(n, 40)} {prose(f'shared{n % 7}', 30)} {prose(-n, 20)}" for n in range(60))]
-    assert len(record_shuffle.lane_widths(sum(len(text or "") for text in texts) // 1000)) == 3
     result = by_id(remove_repeated_passages(documents(spark, texts)))
     assert {doc_id: outcome(row) for doc_id, row in result.items()} == brute_force(dict(enumerate(texts)), 100)
 

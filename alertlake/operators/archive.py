@@ -11,6 +11,7 @@ from alertlake.functions.paths import STORE_PREFIX, monthly_store_name, store_mo
 from alertlake.functions.text import HASH_DIGITS, content_hash, normalize
 from alertlake.operators.events import is_dead_letter, with_key_text
 from alertlake.operators.intake import EVENT_KEY
+from alertlake.operators.legacy import UNKNOWN_MONTH
 from alertlake.operators.tagging import Codes, with_station_tag
 
 
@@ -35,7 +36,8 @@ def archived_since(events: DataFrame, start: datetime, until: datetime, prefix:
 
 def archived_between(events: DataFrame, start: datetime, end: datetime) -> DataFrame:
     """The stored events archived from `start` until before `end`. Only the row groups of that span are read."""
-    in_months = events.where(F.col("archive_month").between(month_of(start), month_of(end)))
+    month = F.col("archive_month")
+    in_months = events.where(month.between(month_of(start), month_of(end)) | (month == UNKNOWN_MONTH))
     return in_months.where((F.col("archived_at") >= start) & (F.col("archived_at") < end))
 
 

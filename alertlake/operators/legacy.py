@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from alertlake.functions.paths import ALERT_TYPES, filename, store_month
 
 TABLE_SUFFIX = "_alert_events"
+UNKNOWN_MONTH = "unknown"
 
 
 def as_files(legacy_alerts: DataFrame, loaded_at: datetime) -> DataFrame:
@@ -23,7 +24,7 @@ def as_files(legacy_alerts: DataFrame, loaded_at: datetime) -> DataFrame:
         F.col("raw_content").cast("binary").alias("raw_bytes"),
         "store_name",
         F.coalesce(month_start, F.lit(loaded_at)).alias("archived_at"),
-        F.coalesce(month, F.lit("unknown")).alias("archive_month"),
+        F.coalesce(month, F.lit(UNKNOWN_MONTH)).alias("archive_month"),
     )
 
 

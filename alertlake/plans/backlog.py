@@ -21,20 +21,28 @@ def with_new_ids(transaction: Transaction, table: Table, blocks: DataFrame) -> D
     return numbered.withColumn(table.id_column, F.col(table.id_column) + (transaction.next_id(table) - 1))
 
 
+def as_unsent_events(transaction: Transaction, written: Written) -> DataFrame:
+    """The rows of UNSENT_EVENTS for events that this transaction has written."""
+    return written.rows.where("not sent_syslog").withColumn("archived_no", F.lit(transaction.number))
+
+
 def add_events(transaction: Transaction, events: DataFrame) -> Written:
     """Archive events that have their ids, and list those that are unsent."""
     written = transaction.append(EVENTS, events, unsent=F.count_if(~F.col("sent_syslog")))
     if written.totals["unsent"]:
-        transaction.append(UNSENT_EVENTS, written.rows.where("not sent_syslog"))
+        transaction.append(UNSENT_EVENTS, as_unsent_events(transaction, written))
     return written
 
 
 def events_of(transaction: Transaction, unsent: DataFrame) -> DataFrame:
-    """The archive rows for these rows of UNSENT_EVENTS. Only the unsent row groups of their months are read."""
-    months = unsent.groupBy("archive_month").agg(F.count("*"), F.min("event_id"), F.max("event_id")).collect()
-    names, counts, first_ids, last_ids = zip(*months)
-    nearby = transaction.read(EVENTS, names).where(F.col("event_id").between(min(first_ids), max(last_ids)))
-    wanted = broadcast_if_few(unsent.select("event_id"), sum(counts))
+    """The archive rows for one or more rows of UNSENT_EVENTS.
+
+    Only what their months got since the oldest of them is opened, and only its unsent row groups are read.
+    """
+    totals = F.collect_set("archive_month"), F.min("archived_no"), F.min("event_id"), F.max("event_id"), F.count("*")
+    months, since, first_id, last_id, count = unsent.agg(*totals).first()
+    nearby = transaction.read(EVENTS, months, since).where(F.col("event_id").between(first_id, last_id))
+    wanted = broadcast_if_few(unsent.select("event_id"), count)
     return nearby.where("not sent_syslog").join(wanted, "event_id", "left_semi")
 
 

@@ -155,7 +155,7 @@ def compact_archive(store: Store) -> None:
     """Overwrite the archive with each event once, in order of time, and with its resends folded into its row."""
     with store.transaction() as transaction:
         events = transaction.overwrite(EVENTS, _in_time_ranges(archive.without_copies(transaction.read(ARCHIVE))))
-        transaction.overwrite(UNSENT_EVENTS, events.rows.where("not sent_syslog"))
+        transaction.overwrite(UNSENT_EVENTS, backlog.as_unsent_events(transaction, events))
         if transaction.folders(RESENDS):
             transaction.append(SETTLED_TRIES, transaction.read(RESENDS))
             transaction.clear(RESENDS)

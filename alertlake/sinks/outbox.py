@@ -1,6 +1,6 @@
 """A Spark data source that writes lines to a log shipper's folder, each once however often its task is tried.
 
-Tasks write hidden drafts. When all have succeeded, the drafts of the one attempt per task that Spark accepted are
+Each task writes a hidden draft. When all have succeeded, the drafts of the attempts that Spark accepted are
 published in the order of their names. If the job fails, none is.
 """
 
@@ -10,6 +10,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import suppress
 from dataclasses import dataclass
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -22,8 +23,8 @@ from alertlake.sources.files import open_root
 
 
 @dataclass
-class _Drafts(WriterCommitMessage):
-    names: list[str]
+class _Draft(WriterCommitMessage):
+    name: str | None
 
 
 class OutboxWriter(DataSourceArrowWriter):
@@ -32,22 +33,24 @@ class OutboxWriter(DataSourceArrowWriter):
     def __init__(self, folder: str):
         self._folder, self._drafts = folder, f".drafts-{uuid.uuid4().hex}"
 
-    def write(self, batches: Iterator[pa.RecordBatch]) -> _Drafts:
-        (system, folder), names = open_root(self._folder), []
-        for batch in filter(len, batches):
-            names.append(outbox_name(batch["position"][0].as_py() if "position" in batch.column_names else None))
-            system.create_dir(f"{folder}/{self._drafts}")
-            with system.open_output_stream(f"{folder}/{self._drafts}/{names[-1]}.draft", compression=None) as stream:
+    def write(self, batches: Iterator[pa.RecordBatch]) -> _Draft:
+        if (first := next(filter(len, batches), None)) is None:
+            return _Draft(None)
+        system, folder = open_root(self._folder)
+        name = outbox_name(first["position"][0].as_py() if "position" in first.column_names else None)
+        system.create_dir(f"{folder}/{self._drafts}")
+        with system.open_output_stream(f"{folder}/{self._drafts}/{name}.draft", compression=None) as stream:
+            for batch in chain([first], batches):
                 stream.write("".join(f"{line}\n" for line in batch["syslog_line"].to_pylist()).encode())
-        return _Drafts(names)
+        return _Draft(name)
 
-    def commit(self, messages: list[_Drafts]) -> None:
+    def commit(self, messages: list[_Draft]) -> None:
         system, folder = open_root(self._folder)
-        for name in sorted(name for message in messages for name in message.names):
+        for name in sorted(message.name for message in messages if message.name):
             system.move(f"{folder}/{self._drafts}/{name}.draft", f"{folder}/{name}")
         self.abort([])
 
-    def abort(self, messages: list[_Drafts | None]) -> None:
+    def abort(self, messages: list[_Draft | None]) -> None:
         system, folder = open_root(self._folder)
         with suppress(OSError):
             system.delete_dir(f"{folder}/{self._drafts}")

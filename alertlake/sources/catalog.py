@@ -57,8 +57,11 @@ FILE_STATES = Table(
     stored_as string, outcome string, action_error string""",
 )
 
-# The work that is left: events that await delivery, and files that await that or their disposal.
-UNSENT_EVENTS = Table("unsent_events", "event_id bigint, archive_month string, source_path string, file_sha256 string")
+# The work that is left: events that await delivery, each with the number of the commit that archived it, and files
+# that await that or their disposal.
+UNSENT_EVENTS = Table(
+    "unsent_events", "event_id bigint, archive_month string, source_path string, file_sha256 string, archived_no bigint"
+)
 OPEN_FILES = Table(
     "open_files", f"{SCHEMAS['processed_files']}, stored_as string, move_error string, last_outcome string"
 )

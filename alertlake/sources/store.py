@@ -1,7 +1,7 @@
 """A folder of plain partitioned Parquet tables that change together or not at all.
 
     <root>/archive/commit_no=7/archive_month=202503/part-*.parquet
-    <root>/_commits/0000000008.json
+    <root>/_commits/0000000/008.json
 
 A job only ever adds folders, under a commit number of its own. A small marker, which names no file or folder, tells
 which numbers never finished and with which number a table or one of its partitions was last overwritten.
@@ -30,7 +30,6 @@ from alertlake.sources import hadoop
 # Ids that the store hands out begin far above those of imported rows.
 FIRST_OWN_ID = 1 << 48
 
-_LAYOUT = 3
 _WHOLE_TABLE = "*"
 
 # A writer that lost its turn may still be writing, so a sweep forgets only the older unfinished numbers.
@@ -116,8 +115,13 @@ class Store:
             transaction.sweep(discard)
 
 
-def _choice(values: Collection[object]) -> str:
-    return f"{{{','.join(map(str, values))}}}"
+def _commit_no(folder: str) -> int:
+    return int(folder.split("/")[1].partition("=")[2])
+
+
+def _marker_name(marker_no: int) -> str:
+    """Markers lie in folders of a thousand, so that the last one is found in two short listings."""
+    return f"_commits/{marker_no // 1000:07d}/{marker_no % 1000:03d}.json"
 
 
 class Transaction:
@@ -129,11 +133,9 @@ class Transaction:
     def __init__(self, store: Store):
         self.spark, self._root = store.spark, store.root.rstrip("/")
         self._marker_no = self._last_marker_no()
-        self._marker = {"layout": _LAYOUT, "unfinished": [], "overwritten": {}, "next_ids": {}, "batches": {}}
+        self._marker = {"unfinished": [], "overwritten": {}, "next_ids": {}, "batches": {}}
         if self._marker_no:
-            self._marker = json.loads(hadoop.read_text(self.spark, self._marker_path(self._marker_no)))
-        if self._marker.get("layout") != _LAYOUT:
-            raise ValueError(f"{self._root} has another layout; export its tables and load them into a new store")
+            self._marker = json.loads(hadoop.read_text(self.spark, f"{self._root}/{_marker_name(self._marker_no)}"))
         self.number = self._marker_no + 1
         self._lock = threading.Lock()
 
@@ -161,17 +163,15 @@ class Transaction:
         """The first id that is free for new rows."""
         return self._marker["next_ids"].get(table.name, FIRST_OWN_ID)
 
-    def folders(self, table: Table, parts: Collection[str] | None = None) -> list[str]:
-        """The folders that hold the table's rows, or those of only these parts; none if there are no rows."""
-        found = self._counting(f"{table.name}/commit_no=*")
-        if found and table.split_by:
-            writes = _choice([folder.rpartition("/")[2] for folder in found])
-            found = self._counting(f"{table.name}/{writes}/{table.split_by}={'*' if parts is None else _choice(parts)}")
-        return found
+    def folders(self, table: Table, parts: Collection[str] | None = None, since: int = 0) -> list[str]:
+        """The folders that hold the table's rows, if it has any; or only those of some parts and commit numbers."""
+        chosen = "*" if parts is None else f"{{{','.join(parts)}}}"
+        found = self._so_far(f"{table.name}/commit_no=*" + (f"/{table.split_by}={chosen}" if table.split_by else ""))
+        return [folder for folder in found if _commit_no(folder) >= since and not self._is_superseded(folder)]
 
-    def read(self, source: Table | View, parts: Collection[str] | None = None) -> DataFrame:
-        """The rows of a view, of a table, or of only these parts of it."""
-        return self._scan(source, self.folders(source, parts)) if isinstance(source, Table) else source(self)
+    def read(self, source: Table | View, parts: Collection[str] | None = None, since: int = 0) -> DataFrame:
+        """The rows of a view or a table; or only those in some of a table's `folders`."""
+        return self._scan(source, self.folders(source, parts, since)) if isinstance(source, Table) else source(self)
 
     def append(self, table: Table, rows: DataFrame, **aggregates: Column) -> Written:
         """Add rows, and compute the named aggregates over them on the way."""
@@ -205,23 +205,29 @@ class Transaction:
     def sweep(self, discard: Callable[[str], None]) -> None:
         """See `Store.sweep`. It takes the writer's turn first, so that no unfinished folder can still be committed."""
         self._begin()
-        old_markers = hadoop.matching(self.spark, self._root, "_commits/*.json")
-        for path in [*self._superseded(), *sorted(old_markers)[:-1]]:
+        own_folder = (own_marker := _marker_name(self.number)).rpartition("/")[0]
+        old_folders = [path for path in self._matching("_commits/*") if path < own_folder]
+        old_markers = [path for path in self._matching(f"{own_folder}/*.json") if path < own_marker]
+        for path in [*self._superseded(), *old_folders, *old_markers]:
             discard(f"{self._root}/{path}")
         if not self._superseded():
             self._marker.update(unfinished=self._marker["unfinished"][-_UNFINISHED_REMEMBERED:], overwritten={})
 
-    def _marker_path(self, marker_no: int) -> str:
-        return f"{self._root}/_commits/{marker_no:010d}.json"
+    def _matching(self, pattern: str) -> list[str]:
+        return hadoop.matching(self.spark, self._root, pattern)
 
     def _last_marker_no(self) -> int:
-        names = hadoop.matching(self.spark, f"{self._root}/_commits", "*.json")
-        return int(max(names, default="0").removesuffix(".json"))
+        for folder in sorted(self._matching("_commits/[0-9]*"), reverse=True):
+            if folder.endswith(".json"):
+                raise ValueError(f"{self._root} has an older layout; export its tables and load them into a new store")
+            if names := self._matching(f"{folder}/*.json"):
+                return int("".join(filter(str.isdigit, max(names))))
+        return 0
 
     def _publish(self, marker: dict) -> None:
         if self._last_marker_no() != self._marker_no:
             raise FileExistsError(f"{self._root} has another writer")
-        hadoop.publish(self.spark, self._marker_path(self._marker_no + 1), json.dumps(marker))
+        hadoop.publish(self.spark, f"{self._root}/{_marker_name(self._marker_no + 1)}", json.dumps(marker))
         self._marker_no += 1
 
     def _begin(self) -> None:
@@ -231,18 +237,14 @@ class Transaction:
                 self._publish({**self._marker, "unfinished": [*self._marker["unfinished"], self.number]})
 
     def _is_superseded(self, folder: str) -> bool:
-        name, *values = (segment.rpartition("=")[2] for segment in folder.split("/"))
-        number, overwritten = int(values[0]), self._marker["overwritten"].get(name, {})
-        first_valid = max(overwritten.get(part, 0) for part in (_WHOLE_TABLE, *values[1:]))
-        return number < first_valid or number in self._marker["unfinished"]
+        name, _, *part = (segment.rpartition("=")[2] for segment in folder.split("/"))
+        overwritten = self._marker["overwritten"].get(name, {})
+        first_valid = max(overwritten.get(own, 0) for own in (_WHOLE_TABLE, *part))
+        return _commit_no(folder) < first_valid or _commit_no(folder) in self._marker["unfinished"]
 
     def _so_far(self, pattern: str) -> list[str]:
         """The matching folders, without those of later transactions."""
-        found = hadoop.matching(self.spark, self._root, pattern)
-        return [folder for folder in found if int(folder.split("/")[1].partition("=")[2]) <= self._marker_no]
-
-    def _counting(self, pattern: str) -> list[str]:
-        return [folder for folder in self._so_far(pattern) if not self._is_superseded(folder)]
+        return [folder for folder in self._matching(pattern) if _commit_no(folder) <= self._marker_no]
 
     def _superseded(self) -> list[str]:
         """The superseded partition folders; a write's whole folder if none of it counts."""

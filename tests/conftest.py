@@ -20,8 +20,11 @@ def spark(tmp_path_factory):
         # A zone with a half-hour offset and daylight saving, on which no result may depend.
         "spark.sql.session.timeZone": "America/St_Johns",
     }
+    # Executors need no installation, so they must not find the package in the working folder either.
+    os.environ["PYTHONSAFEPATH"] = "1"
     # A failed task is tried a second time, as on a cluster.
     session = build_session("local[*,2]", options)
+    del os.environ["PYTHONSAFEPATH"]
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -138,8 +138,8 @@ def test_expired_rows_leave_the_disk_and_a_stop_halfway_loses_none(spark, tables
 
 def test_the_lists_of_open_work_follow_every_job_and_compaction_folds_the_logs_in(spark, tables_dir, store):
     def check_lists():
-        unsent = store.read(ARCHIVE).where("not sent_syslog").select(*UNSENT_EVENTS.schema.names)
-        assert_same_rows(rows_of(store.read(UNSENT_EVENTS)), rows_of(unsent))
+        listed = store.read(UNSENT_EVENTS).drop("archived_no")
+        assert_same_rows(rows_of(listed), rows_of(store.read(ARCHIVE).where("not sent_syslog").select(*listed.columns)))
         unfinished = store.read(LEDGER).where("not all_sent or not deleted")
         with_events = unfinished.join(store.read(ARCHIVE), ["source_path", "file_sha256"], "left_semi")
         assert_same_rows(rows_of(store.read(OPEN_FILES).select(*with_events.columns)), rows_of(with_events))

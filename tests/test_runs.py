@@ -16,6 +16,7 @@ from alertlake.plans.context import Run
 from alertlake.plans.ingest import take_in
 from alertlake.plans.replay import replay_since
 from alertlake.plans.run import catch_up, resend_once, resend_pending, run_once
+from alertlake.sinks.outbox import OutboxWriter
 from alertlake.sinks.senders import FolderSender, SizeLimit, Unavailable
 from alertlake.sources.catalog import ARCHIVE, ATTEMPTS, HEARTBEATS, LEDGER, QUARANTINE, RAW_FILES, RELEASES
 from alertlake.sources.inbox import FolderInbox
@@ -179,6 +180,21 @@ def test_a_task_that_dies_after_sending_is_retried_and_archives_its_events_once(
     assert len(received_lines(outbox.folder)) == 2 * 3 + 1
 
 
+def test_a_task_that_dies_after_its_draft_puts_no_line_into_the_outbox_twice(spark, tmp_path, settings, monkeypatch):
+    write, outbox = OutboxWriter.write, FolderSender(str(tmp_path / "out"))
+
+    def dying_on_first_attempt(writer, batches):
+        if (draft := write(writer, batches)).name and TaskContext.get().attemptNumber() == 0:
+            (tmp_path / "died").touch()
+            os._exit(1)
+        return draft
+
+    monkeypatch.setattr(OutboxWriter, "write", dying_on_first_attempt)
+    write_files(tmp_path, {"in/a.warn": "[1, 2, 3]"})
+    assert run_once(spark.newSession(), settings, outbox).first().events_sent_ok == 3
+    assert (tmp_path / "died").exists() and len(received_lines(outbox.folder)) == 3 + 1
+
+
 def test_releasing_can_be_switched_off(spark, tmp_path, store, settings, outbox, inbox):
     settings = replace(settings, release_after_send=False, station_codes=[])
     write_files(tmp_path, {"in/a.warn": alert("ZBBB"), "in/b.warn": alert("ZBBB, at greater length")})
@@ -253,6 +269,13 @@ def test_ten_refused_runs_add_nothing_but_their_tries_and_heartbeats(spark, tmp_
     assert spark.read.parquet(f"{store.root}/archive").count() == store.read(ARCHIVE).where("sent_syslog").count() == 50
 
 
+def test_a_resend_opens_nothing_that_was_archived_before_its_events(spark, store, settings, outbox):
+    maintenance.load_events(store, frame(spark, "archived_events", [event(1)]))
+    maintenance.load_events(store, frame(spark, "archived_events", [event(2, sent_syslog=False)]))
+    corrupt(store.root, "archive/commit_no=1/*/*.parquet")
+    assert resend_once(spark, settings, outbox).first().events_sent_ok == 1
+
+
 def test_new_events_whose_turn_comes_too_late_are_archived_untried(spark, tmp_path, store, settings, outbox, inbox):
     class Slow:
         def send(self, messages):

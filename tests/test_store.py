@@ -1,6 +1,7 @@
 """Commits, overwrites, sweeps and month pruning in the store, and the shared folder."""
 
 import os
+from pathlib import Path
 from threading import Barrier
 from types import SimpleNamespace
 
@@ -135,6 +136,21 @@ def test_an_update_overwrites_only_the_months_it_touches(spark, store):
     assert "Join" not in archive._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_markers_go_on_in_a_new_folder_and_a_sweep_takes_the_old_ones(spark, store):
+    def add_note(text):
+        with store.transaction() as transaction:
+            transaction.append(NOTES, notes(spark, **{text: transaction.number}))
+
+    add_note("a")
+    markers = Path(store.root, "_commits")
+    (markers / "0000000/998.json").write_text((markers / "0000000/002.json").read_text())
+    (markers / "0000001").mkdir()
+    add_note("b")
+    store.sweep(discard)
+    assert sorted(rows_of(store.read(NOTES))) == [(1, "a"), (999, "b")]
+    assert sorted(path.name for path in markers.rglob("*")) == ["0000001", "001.json", "002.json"]
+
+
 def test_options_are_restored_when_their_last_holder_leaves(spark):
     name = "spark.sql.parquet.outputTimestampType"
     first, second = (session.with_options(spark, {name: "TIMESTAMP_MICROS"}) for _ in range(2))

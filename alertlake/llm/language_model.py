@@ -39,10 +39,13 @@ FEATURES = ("bigram", "skip", "trigram", "ending")
 _ENDING_BYTES = 3
 _END_TOKEN = 0
 _COUNTING_BYTES = 1 << 23
-_TOKENS_PER_GRADIENT = 1 << 26
+
+# A task's gradient is as large as the model, so it should stand for many tokens; but a lost task is done again whole.
+_TOKENS_PER_GRADIENT = (1 << 21, 1 << 26)
 
 # Single precision would lose small terms in a sum over more chunks than this.
 _CHUNKS_PER_SUM = 64
+
 _SCORED = "doc_id bigint, n_tokens bigint, n_known bigint, log_counts double, log_units double, rare array<bigint>"
 
 
@@ -59,10 +62,10 @@ class Vocabulary:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A vocabulary and the trained weights."""
+    """A vocabulary and the trained factors."""
 
     vocabulary: Vocabulary
-    weights: np.ndarray
+    factors: np.ndarray
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -120,9 +123,9 @@ def _encoded(batches: Iterator[pa.RecordBatch], known: np.ndarray, counts: np.nd
         yield chunk, tokens, counts[entries], bounds, _features(tokens, endings, bounds), units
 
 
-def _gradient(texts: DataFrame, units: Broadcast, weights: np.ndarray) -> np.ndarray:
+def _gradient(texts: DataFrame, units: Broadcast, factors: np.ndarray) -> np.ndarray:
     """Both halves of the gradient, summed over the texts. A task sends one sum for many partitions."""
-    current, shape = texts.sparkSession.sparkContext.broadcast(weights), (2, *weights.shape)
+    current, shape = texts.sparkSession.sparkContext.broadcast(factors), (2, *factors.shape)
 
     def of_partition(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         (known, counts, _, classes), total = units.value, np.zeros(shape, np.float32)
@@ -147,17 +150,18 @@ def fit_language_model(
 ) -> LanguageModel:
     """Count and train on every token of every row; the rows are divided among the `steps`.
 
-    Tasks receive the weights, 256 bytes times 2^hash_bits, and some 45 bytes for each of at most `max_frequent` tokens.
+    Tasks receive the factors, 256 bytes times 2^hash_bits, and some 45 bytes for each of at most `max_frequent` tokens.
     A weight moves as if `smoothing` more tokens had agreed with it. Without rows, every token is equally likely.
     """
     texts = corpus.ids_and_texts(docs)
-    vocabulary, weights = _build_vocabulary(texts, max_frequent), maxent.initial_weights(len(FEATURES), hash_bits)
-    evidence, cores = np.full_like(weights, smoothing), docs.sparkSession.sparkContext.defaultParallelism
-    tasks = max(cores, vocabulary.token_count // (steps * _TOKENS_PER_GRADIENT))
+    vocabulary, factors = _build_vocabulary(texts, max_frequent), maxent.initial_factors(len(FEATURES), hash_bits)
+    evidence, cores = np.full_like(factors, smoothing), docs.sparkSession.sparkContext.defaultParallelism
+    most, fewest = (1 + vocabulary.token_count // (steps * tokens) for tokens in _TOKENS_PER_GRADIENT)
+    tasks = max(fewest, min(cores, most))
     for step in range(steps):
         share = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(steps)) == step)
-        maxent.ascend(weights, evidence, _gradient(share.coalesce(tasks), vocabulary.units, weights), rate)
-    return LanguageModel(vocabulary, weights)
+        maxent.ascend(factors, evidence, _gradient(share.coalesce(tasks), vocabulary.units, factors), rate)
+    return LanguageModel(vocabulary, factors)
 
 
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -167,14 +171,14 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     unigram model, as a yardstick. An empty text is just its end token. Tasks look frequent tokens up;
     only the rare ones, of which none is a hot key of the training texts, are joined with the vocabulary.
     """
-    vocabulary, weights = model.vocabulary, docs.sparkSession.sparkContext.broadcast(model.weights)
+    vocabulary, factors = model.vocabulary, docs.sparkSession.sparkContext.broadcast(model.factors)
     shipped = vocabulary.units
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         *frequent, masses, tree = shipped.value
         classes = maxent.Classes(*tree)
         for chunk, tokens, counts, bounds, features, units in _encoded(batches, *frequent):
-            log_units = maxent.log10_probabilities(weights.value, classes, features, units) - np.log10(masses[units])
+            log_units = maxent.log10_probabilities(factors.value, classes, features, units) - np.log10(masses[units])
             rare = np.flatnonzero(counts == 0)
             yield pa.record_batch(
                 {

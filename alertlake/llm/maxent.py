@@ -2,7 +2,8 @@
 
 It predicts a unit by one softmax after another: its class, its subclass, and so on. Classes are bins of equal
 frequency, so their number follows the vocabulary, and a frequent unit takes few steps. Each feature of the context
-is hashed, together with the softmax it feeds, to one row of weights.
+is hashed, together with the softmax it feeds, to one row of weights. Weights are kept as *factors*, their
+exponentials, so that a softmax only multiplies.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from alertlake.llm import arrays
 WIDTH = 16
 
 _CHOICE_BITS = 4
-_BATCH_TOKENS = 1 << 15
+_BATCH_TOKENS = 1 << 14
 
 
 class Classes(NamedTuple):
@@ -59,9 +60,9 @@ def frequency_classes(masses: np.ndarray) -> Classes:
     return Classes(np.vstack(shares).astype(np.float32), np.vstack(following).astype(np.int32), paths)
 
 
-def initial_weights(feature_count: int, hash_bits: int) -> np.ndarray:
-    """Weights with which the model ignores the context: 2^hash_bits rows for each feature."""
-    return np.zeros((feature_count, 1 << hash_bits, WIDTH), np.float32)
+def initial_factors(feature_count: int, hash_bits: int) -> np.ndarray:
+    """Factors with which the model ignores the context: 2^hash_bits rows for each feature."""
+    return np.ones((feature_count, 1 << hash_bits, WIDTH), np.float32)
 
 
 def rows_of(features: np.ndarray, softmaxes: np.ndarray, row_count: int) -> np.ndarray:
@@ -70,19 +71,17 @@ def rows_of(features: np.ndarray, softmaxes: np.ndarray, row_count: int) -> np.n
 
 
 def _softmaxes(
-    weights: np.ndarray, classes: Classes, features: np.ndarray, units: np.ndarray
+    factors: np.ndarray, classes: Classes, features: np.ndarray, units: np.ndarray
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """For each level and batch of tokens: which tokens, the rows that they use, their probabilities and choices."""
     tokens, softmaxes, paths = np.arange(len(units)), np.zeros(len(units), np.int32), classes.paths[units]
     while len(tokens):
-        rows, choices = rows_of(features, softmaxes, weights.shape[1]), paths & WIDTH - 1
+        rows, choices = rows_of(features, softmaxes, factors.shape[1]), paths & WIDTH - 1
         for start in range(0, len(tokens), _BATCH_TOKENS):
             batch = slice(start, start + _BATCH_TOKENS)
-            odds = weights[0].take(rows[0, batch], axis=0)
-            for table, own in zip(weights[1:], rows[1:, batch]):
-                odds += table.take(own, axis=0)
-            np.exp(odds, out=odds)
-            odds *= classes.shares.take(softmaxes[batch], axis=0)
+            odds = classes.shares.take(softmaxes[batch], axis=0)
+            for table, own in zip(factors, rows[:, batch]):
+                odds *= table.take(own, axis=0)
             odds /= (odds @ np.ones(WIDTH, np.float32))[:, None]
             yield tokens[batch], rows[:, batch], odds, choices[batch]
         softmaxes = classes.following.take(softmaxes * WIDTH + choices)
@@ -91,24 +90,24 @@ def _softmaxes(
         paths = paths[deeper] >> _CHOICE_BITS
 
 
-def log10_probabilities(weights: np.ndarray, classes: Classes, features: np.ndarray, units: np.ndarray) -> np.ndarray:
-    """The log10 probability of each unit, given one row of hashed `features` per table of weights."""
+def log10_probabilities(factors: np.ndarray, classes: Classes, features: np.ndarray, units: np.ndarray) -> np.ndarray:
+    """The log10 probability of each unit, given one row of hashed `features` per table of factors."""
     scores = np.zeros(len(units))
-    for tokens, _, probabilities, choices in _softmaxes(weights, classes, features, units):
+    for tokens, _, probabilities, choices in _softmaxes(factors, classes, features, units):
         scores[tokens] += np.log10(probabilities.take(np.arange(len(tokens)) * WIDTH + choices), dtype=np.float64)
     return scores
 
 
-def gradient_halves(weights: np.ndarray, classes: Classes, data: Iterable[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+def gradient_halves(factors: np.ndarray, classes: Classes, data: Iterable[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
     """How often each weight's choice was made in the (features, units), and how often it was expected.
 
     Their difference is the gradient of the log likelihood.
     """
-    feature_count, row_count, _ = weights.shape
+    feature_count, row_count, _ = factors.shape
     # Scattering is quickest column by column, with two columns as the parts of complex numbers.
     sums = np.zeros((2, feature_count, WIDTH // 2, row_count), np.complex64)
     for features, units in data:
-        for _, rows, probabilities, choices in _softmaxes(weights, classes, features, units):
+        for _, rows, probabilities, choices in _softmaxes(factors, classes, features, units):
             columns = np.ascontiguousarray(probabilities.view(np.complex64).T)
             chosen_cells = (choices >> 1) * 2 * row_count + (choices & 1)
             for observed, expected, own in zip(*sums, rows):
@@ -118,11 +117,11 @@ def gradient_halves(weights: np.ndarray, classes: Classes, data: Iterable[tuple[
     return np.ascontiguousarray(sums.swapaxes(2, 3)).view(np.float32)
 
 
-def ascend(weights: np.ndarray, evidence: np.ndarray, gradient: np.ndarray, rate: float) -> None:
+def ascend(factors: np.ndarray, evidence: np.ndarray, gradient: np.ndarray, rate: float) -> None:
     """Move each weight along its gradient, in place, by the log ratio of the two halves, as iterative scaling does.
 
     The `evidence` behind a weight damps its step, and grows by what was expected of it.
     """
-    observed, expected = gradient
-    weights += rate * np.log((observed + evidence) / (expected + evidence))
-    evidence += expected / 4
+    for table, known, observed, expected in zip(factors, evidence, *gradient):
+        table *= ((observed + known) / (expected + known)) ** rate
+        known += expected / 4

@@ -48,6 +48,8 @@ def sum_over_partitions(
             yield pa.record_batch({"block": list(sums), "values": contents})
 
     with lean_execution(rows.sparkSession):
-        blocks = rows.mapInArrow(scatter, _BLOCKS).repartition("block").mapInArrow(add, _BLOCKS).collect()
-    content = bytearray().join(values for _, values in sorted(blocks))
-    return np.frombuffer(content, returned_as).reshape(shape) if blocks else np.zeros(shape, returned_as)
+        blocks = rows.mapInArrow(scatter, _BLOCKS).repartition("block").mapInArrow(add, _BLOCKS).toArrow()
+    total = np.zeros(shape, returned_as)
+    for start, values in zip(blocks["block"].to_pylist(), blocks["values"]):
+        total.ravel()[start : start + _BLOCK_VALUES] = np.frombuffer(values.as_buffer(), returned_as)
+    return total

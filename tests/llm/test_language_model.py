@@ -32,21 +32,21 @@ def plain_baseline(training_texts):
 
 @pytest.mark.parametrize("masses", [np.ones(17, int), 10**9 // np.arange(1, 30_000), 2 ** np.arange(300).clip(max=45)])
 def test_probabilities_are_the_masses_shares_at_first_and_add_up_to_one_in_any_context(masses):
-    classes, weights = maxent.frequency_classes(masses), maxent.initial_weights(2, 8)
+    classes, factors = maxent.frequency_classes(masses), maxent.initial_factors(2, 8)
     data = classes, np.full((2, len(masses)), 900, np.uint64), np.arange(len(masses))
-    assert 10 ** maxent.log10_probabilities(weights, *data) == pytest.approx(masses / masses.sum(), rel=1e-5, abs=0)
-    weights += np.random.default_rng(0).normal(size=weights.shape)
-    assert (10 ** maxent.log10_probabilities(weights, *data)).sum() == pytest.approx(1, abs=1e-5)
+    assert 10 ** maxent.log10_probabilities(factors, *data) == pytest.approx(masses / masses.sum(), rel=1e-5, abs=0)
+    factors *= np.random.default_rng(0).lognormal(size=factors.shape)
+    assert (10 ** maxent.log10_probabilities(factors, *data)).sum() == pytest.approx(1, abs=1e-5)
 
 
 def test_the_gradient_is_that_of_the_log_probability():
     data = maxent.frequency_classes(np.arange(1, 999)), np.array([[5, 5], [6, 7]], np.uint64), np.array([77, 900])
-    start = maxent.initial_weights(2, 6)
+    start = maxent.initial_factors(2, 6)
     halves = maxent.gradient_halves(start, data[0], [data[1:]])
     for cell in np.flatnonzero(gradient := halves[0] - halves[1])[::7]:
         nudge = np.zeros_like(start)
         nudge.flat[cell] = 0.01
-        above, below = (maxent.log10_probabilities(start + own, *data).sum() for own in (nudge, -nudge))
+        above, below = (maxent.log10_probabilities(np.exp(own), *data).sum() for own in (nudge, -nudge))
         assert gradient.flat[cell] == pytest.approx(math.log(10) * (above - below) / 0.02, abs=2e-4)
 
 
@@ -63,8 +63,8 @@ def plain_score(model, training_texts, text):
         features = arrays.mix(np.array([value % 2**64 for value in context], np.uint64))
         unit, softmax = unit_of.get(token, ending), 0
         for choice in (int(digit, 16) for digit in reversed(f"{classes.paths[unit]:016x}")):
-            rows = maxent.rows_of(features, np.array([softmax]), model.weights.shape[1])
-            sums = [sum(table[row, own] for table, row in zip(model.weights, rows)) for own in range(maxent.WIDTH)]
+            rows = maxent.rows_of(features, np.array([softmax]), model.factors.shape[1])
+            sums = sum(np.log(table[row].astype(float)) for table, row in zip(model.factors, rows))
             odds = [share * math.exp(total) for share, total in zip(classes.shares[softmax], sums)]
             score += math.log10(odds[choice] / sum(odds))
             if not (softmax := classes.following[softmax, choice]):

@@ -10,7 +10,6 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
 from functools import cache
 from urllib.parse import urlsplit
-from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -43,7 +42,6 @@ _DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-_formats: WeakKeyDictionary[SparkSession, set[str]] = WeakKeyDictionary()
 _holders_lock = threading.Lock()
 _values_before: dict[tuple[SparkSession, str], list[str | None]] = {}
 
@@ -146,14 +144,13 @@ def with_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator[No
 @contextmanager
 def with_format(spark: SparkSession, source: type[DataSource]) -> Iterator[str]:
     """Give the name under which readers and writers find a data source within, in whichever thread they run."""
-    if source.name() not in (known := _formats.setdefault(spark, set())):
-        spark.dataSource.register(source)
-        known.add(source.name())
     # Spark looks formats up in the thread's active session, not in that of the DataFrame.
     sessions = getattr(spark._jvm, "org.apache.spark.sql.classic.SparkSession")
     before = sessions.getActiveSession()
     sessions.setActiveSession(spark._jsparkSession)
     try:
+        if not spark._jsparkSession.sessionState().dataSourceManager().dataSourceExists(source.name()):
+            spark.dataSource.register(source)
         yield source.name()
     finally:
         if before.isDefined():

@@ -18,7 +18,7 @@ from alertlake.llm import arrays
 WIDTH = 16
 
 _CHOICE_BITS = 4
-_BATCH_TOKENS = 1 << 14
+_BATCH_TOKENS = 4096
 
 
 class Classes(NamedTuple):
@@ -104,16 +104,16 @@ def gradient_halves(factors: np.ndarray, classes: Classes, data: Iterable[tuple[
     Their difference is the gradient of the log likelihood.
     """
     feature_count, row_count, _ = factors.shape
-    # Scattering is quickest column by column, with two columns as the parts of complex numbers.
+    # Scattering is quickest for many rows of one column at a time, with two columns as one of complex numbers.
     sums = np.zeros((2, feature_count, WIDTH // 2, row_count), np.complex64)
     for features, units in data:
-        for _, rows, probabilities, choices in _softmaxes(factors, classes, features, units):
-            columns = np.ascontiguousarray(probabilities.view(np.complex64).T)
-            chosen_cells = (choices >> 1) * 2 * row_count + (choices & 1)
-            for observed, expected, own in zip(*sums, rows):
-                np.add.at(observed.view(np.float32).ravel(), chosen_cells + 2 * own, np.float32(1))
-                for total, column in zip(expected, columns):
-                    np.add.at(total, own, column)
+        _, rows, probabilities, choices = zip(*_softmaxes(factors, classes, features, units))
+        columns = np.hstack([own.view(np.complex64).T.copy() for own in probabilities])
+        chosen_cells = np.hstack([(own >> 1) * 2 * row_count + (own & 1) for own in choices])
+        for observed, expected, own in zip(*sums, np.hstack(rows)):
+            np.add.at(observed.view(np.float32).ravel(), chosen_cells + 2 * own, np.float32(1))
+            for total, column in zip(expected, columns):
+                np.add.at(total, own, column)
     return np.ascontiguousarray(sums.swapaxes(2, 3)).view(np.float32)
 
 

@@ -145,19 +145,18 @@ def _finish(run: Run, transaction: Transaction, inbox: Inbox, scan: Scan, files:
     return Intake(archived.rows, entries.rows, quarantined)
 
 
-def _has_nothing_new(transaction: Transaction, scan: Scan) -> bool:
-    """Whether it is plain without the ledger: an idle inbox holds only files that are still open."""
-    if scan.path_count == 0:
-        return True
-    if not (scan.is_live and transaction.folders(OPEN_FILES)):
-        return False
+def _without_open_files(transaction: Transaction, inbox: Inbox, scan: Scan) -> Scan:
+    """Leave out what is plain without the ledger: most of an inbox is files that were taken in and are still open."""
+    if not (scan.path_count and scan.is_live and transaction.folders(OPEN_FILES)):
+        return scan
     sighted = intake.with_digest(scan.sightings, keep_unreadable=True).select(*FILE_KEY)
-    return intake.not_among(sighted, transaction.read(OPEN_FILES)).isEmpty()
+    others = intake.not_among(sighted, transaction.read(OPEN_FILES))
+    return inbox.look_at(*materialize_and_count(others.select("source_path")))
 
 
 def _take_in_scan(run: Run, inbox: Inbox, scan: Scan) -> Intake:
     with run.deadline.enforced(run.spark), run.store.transaction() as transaction:
-        if _has_nothing_new(transaction, scan):
+        if (scan := _without_open_files(transaction, inbox, scan)).path_count == 0:
             return _nothing(run)
         files = transaction.append(RAW_FILES, new_files(run, transaction, scan))
         if not files.row_count:

@@ -65,6 +65,14 @@ def test_a_poll_takes_only_what_neither_large_nor_small_buckets_know(spark, larg
     assert ingest.take_in(run, inbox).ledger.isEmpty()
 
 
+def test_files_that_stay_in_the_inbox_are_not_looked_up_again(spark, store, tmp_path, monkeypatch):
+    run, looked_up = Run(spark, Settings(store.root, inputs=[InputSpec(1, f"{tmp_path}/in/*")])), []
+    monkeypatch.setattr(ingest, "look_up", lambda *given: looked_up.append(given[-1]) or buckets.look_up(*given))
+    for contents in (dict.fromkeys(range(50), "1"), {3: "2", 50: "1"}):
+        write_files(tmp_path / "in", {str(number): content for number, content in contents.items()})
+        assert ingest.take_in(run, FolderInbox(spark)).ledger.count() == looked_up[-1] == len(contents)
+
+
 def test_small_writes_move_on_to_finer_buckets_when_they_are_merged(spark, store, monkeypatch):
     for start in range(0, 60, 20):
         with store.transaction() as transaction:

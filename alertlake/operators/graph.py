@@ -70,7 +70,8 @@ def reachable(starts: DataFrame, links: DataFrame) -> DataFrame:
     """Every `node` on the chains from `starts`, given at most one BIGINT link (node, next) per node.
 
     Pointer doubling: each pass doubles both the length of the links and the known part of each chain.
-    Both are kept in one table, in which a known node is a row without a next.
+    Both are kept in one table, in which a known node is a row without a next. A node that is neither
+    known nor linked to lies on no chain and loses its link, so the table shrinks wherever links converge.
     """
     no_next = F.lit(None).cast("bigint").alias("next")
     state, known_count = starts.select("node", no_next).distinct().unionByName(links), -1
@@ -82,7 +83,9 @@ def reachable(starts: DataFrame, links: DataFrame) -> DataFrame:
         if not sizes.get["links"] or known_count == known_before:
             return known
         known = known.union(links.join(known, "node").select("next")).distinct()
-        doubled = links.join(links.toDF("next", "after_next"), "next").select("node", "after_next")
+        possible = state.select(F.coalesce("next", "node").alias("node")).distinct()
+        live = links.join(possible, "node", "left_semi")
+        doubled = live.join(links.toDF("next", "after_next"), "next").select("node", "after_next")
         state = known.select("node", no_next).union(doubled).hint("rebalance")
 
 

@@ -1,16 +1,17 @@
 """Notify once per quiet time for each alert, and count the repeats held back.
 
 Whether an event notifies depends on the last one that did, which makes a chain through time. The
-chain starts afresh after every pause as long as the quiet time. Each instant is linked to the one that
-would notify next, and the chains are followed by pointer doubling, so the events of an alert that
-never stops are not gathered anywhere.
+chain starts afresh after every pause as long as the quiet time. The instants of each chain are counted
+first. A short chain is walked as one array. In a long one, each instant is linked to the one that would
+notify next and the links are followed by pointer doubling, so the events of an alert that never stops
+are not gathered anywhere.
 """
 
 from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from alertlake.functions.times import shifted, slot_start
@@ -19,16 +20,43 @@ from alertlake.operators.graph import reachable
 from alertlake.operators.skew import join_summary, with_last_before
 from alertlake.session import materialize
 
+# The most instants of one chain that are held in one row.
+MAX_WALKED_INSTANTS = 2048
+
 _KEY = "content_hash"
 
 
 def _instants(alerts: DataFrame, quiet: timedelta) -> DataFrame:
-    """For each alert and time: the first event_id, how many `events`, the `slot`, and when its chain starts."""
+    """For each alert and time: the first event_id, how many `events`, the `slot`, and its chain's start and size."""
     by_time = alerts.groupBy(_KEY, "archived_at")
     instants = by_time.agg(F.min("event_id").alias("event_id"), F.count("*").alias("events"))
-    slots = with_episode_start(slot_spans(alerts, _KEY, "archived_at", quiet), _KEY, quiet)
+    slots = with_episode_start(slot_spans(instants, _KEY, "archived_at", quiet), _KEY, quiet)
+    chain_size = F.sum("event_count").over(Window.partitionBy(_KEY, "episode_start")).alias("chain_size")
     placed = instants.withColumn("slot", slot_start("archived_at", quiet))
-    return materialize(join_summary(placed, slots.select(_KEY, "slot", "episode_start"), [_KEY, "slot"]))
+    return join_summary(placed, slots.select(_KEY, "slot", "episode_start", chain_size), [_KEY, "slot"])
+
+
+def _walked(instants: DataFrame, quiet: timedelta) -> DataFrame:
+    """The notices of short chains."""
+    chain, places = F.col("chain"), F.col("places")
+
+    def visit(notified: Column, place: Column) -> Column:
+        due = shifted(chain[F.element_at(notified, -1)]["archived_at"], quiet)
+        return F.when(chain[place]["archived_at"] >= due, F.array_append(notified, place)).otherwise(notified)
+
+    def notice(place: Column, number: Column) -> Column:
+        covered = F.slice(chain, place + 1, F.coalesce(F.get(places, number + 1), F.size(chain)) - place)
+        others = F.aggregate(covered, F.lit(-1).cast("bigint"), lambda total, instant: total + instant["events"])
+        return F.struct(chain[place].alias("first"), others.alias("suppressed_events"))
+
+    in_order = F.sort_array(F.collect_list(F.struct("archived_at", "event_id", "events")))
+    return (
+        instants.groupBy(_KEY, "episode_start")
+        .agg(in_order.alias("chain"))
+        .withColumn("places", F.aggregate(F.sequence(F.lit(0), F.size(chain) - 1), F.array(F.lit(0)), visit))
+        .select(_KEY, F.inline(F.transform(places, notice)))
+        .select("first.event_id", _KEY, "first.archived_at", "suppressed_events")
+    )
 
 
 def _successors(instants: DataFrame, quiet: timedelta) -> DataFrame:
@@ -41,9 +69,8 @@ def _successors(instants: DataFrame, quiet: timedelta) -> DataFrame:
     return linked.where("not is_target and next is not null").select(F.col("event_id").alias("node"), "next")
 
 
-def throttle(alerts: DataFrame, quiet: timedelta) -> DataFrame:
-    """The event_id, content_hash and archived_at of the events that notify, with their suppressed_events."""
-    instants = _instants(alerts, quiet)
+def _linked(instants: DataFrame, quiet: timedelta) -> DataFrame:
+    """The notices of chains of any length."""
     starts = instants.where("archived_at = episode_start").select(F.col("event_id").alias("node"))
     notices = instants.join(reachable(starts, _successors(instants, quiet)).toDF("event_id"), "event_id")
     # A notice's quiet time lies within its own slot and the next, so each slot meets at most two notices.
@@ -56,3 +83,14 @@ def throttle(alerts: DataFrame, quiet: timedelta) -> DataFrame:
         .groupBy("event_id", _KEY, F.col("since").alias("archived_at"))
         .agg((F.sum("events") - 1).alias("suppressed_events"))
     )
+
+
+def throttle(alerts: DataFrame, quiet: timedelta, max_walked: int = MAX_WALKED_INSTANTS) -> DataFrame:
+    """The event_id, content_hash and archived_at of the events that notify, with their suppressed_events.
+
+    `max_walked` bounds the instants that a row holds, and has no bearing on the result.
+    """
+    sizes, is_long = Observation(), F.col("chain_size") > max_walked
+    instants = materialize(_instants(alerts, quiet).observe(sizes, F.count_if(is_long).alias("in_long_chains")))
+    notices = _walked(instants.where(~is_long), quiet)
+    return notices.unionByName(_linked(instants.where(is_long), quiet)) if sizes.get["in_long_chains"] else notices

@@ -41,7 +41,8 @@ def test_ordered_scans_carry_a_hot_key_from_block_to_block(spark, many_partition
     assert_same_rows(rows_of(result.select("id", "total", "last", "number")), expected)
 
 
-def test_throttle_follows_an_alert_that_never_stops(spark, many_partitions):
+@pytest.mark.parametrize("max_walked", [0, 20, 1000])
+def test_throttle_follows_an_alert_that_never_stops(spark, many_partitions, max_walked):
     rng, rows = random.Random(1), []
     for content_hash, steps in {"hot": [0, 1, 1, 2, 7, 14], "bursty": [0, 5, 14, 15, 16]}.items():
         minutes = accumulate(rng.choices(steps, k=150))
@@ -55,7 +56,11 @@ def test_throttle_follows_an_alert_that_never_stops(spark, many_partitions):
             expected.append([event_id, content_hash, archived_at, 0])
 
     events = frame(spark, "archived_events", [event(i, content_hash=h, archived_at=time) for h, time, i in numbered])
-    assert_same_rows(rows_of(throttle(events, 15 * MINUTE)), expected)
+    assert_same_rows(rows_of(throttle(events, 15 * MINUTE, max_walked)), expected)
+
+
+def test_throttle_without_events(spark):
+    assert throttle(frame(spark, "archived_events", []), 15 * MINUTE).isEmpty()
 
 
 def test_long_chains_are_followed_to_their_end(spark):

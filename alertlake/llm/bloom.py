@@ -4,6 +4,9 @@ A filter tells the rows that may need a join or an aggregation from those that s
 that only the former are shuffled. All bits of a key lie in one 64-bit word, which makes a probe one
 lookup in a broadcast table of at most `max_words` rows. A filter that is too small for its keys lets
 more rows through, and never changes a result.
+
+Repeated keys are found with two bit planes, *seen* and *seen twice*, that have 16 bits or more for each row
+and are cut into shards. A task sends each shard one record, with the places of the bits that its rows set.
 """
 
 from __future__ import annotations
@@ -23,6 +26,23 @@ MAX_WORDS = 1 << 22
 _BITS_PER_KEY = 3
 _SET_BITS_PER_WORD = 8
 _ADDRESS_BITS = 40
+_PLACE_BITS = 6 * _BITS_PER_KEY
+
+# A word's number in its shard and the places of a key's bits in that word fit one INT.
+_SHARD_WORDS = 1 << (31 - _PLACE_BITS)
+_ROWS_PER_WORD = 4
+
+# A key of 5000 rows fails to show twice in such a sample once in ten million times.
+_SAMPLED_SHARE = 1 / 256
+_WORDS_PER_FREQUENT_KEY = 8
+
+
+def _power_of_two(at_least: int) -> int:
+    return 1 << max(at_least - 1, 0).bit_length()
+
+
+def _words_for(key_count: int) -> int:
+    return 1 + key_count * _BITS_PER_KEY // _SET_BITS_PER_WORD
 
 
 def _address(key: Column) -> Column:
@@ -35,13 +55,38 @@ def _mask(key: Column) -> Column:
     return reduce(lambda mask, bit: mask.bitwiseOR(bit), bits)
 
 
-def _entries(rows: DataFrame, key: Column) -> DataFrame:
-    """For each row, the `address` of its key's word in a vast, sparse filter and the `bits` that it sets there."""
+def _hashes(rows: DataFrame, key: Column) -> DataFrame:
+    return rows.select(F.xxhash64(key).alias("hashed"))
+
+
+def _entries(hashes: DataFrame) -> DataFrame:
+    """For each hash, the `address` whose remainder names its word, and the `bits` that it sets there."""
     hashed = F.col("hashed")
-    hashes = rows.select(F.xxhash64(key).alias("hashed"))
     return hashes.select(_address(hashed).alias("address"), _mask(hashed).alias("bits"))
 
 
+def _insert(planes: Column, bits: Column) -> Column:
+    """Set a key's bits in a word of the first plane, and also in the second if the first had them all."""
+    again = F.when(planes["seen"].bitwiseAND(bits) == bits, bits).otherwise(0)
+    return F.struct(planes["seen"].bitwiseOR(bits).alias("seen"), planes["twice"].bitwiseOR(again).alias("twice"))
+
+
+def twice_set_words(hashes: DataFrame, word_count: int) -> DataFrame:
+    """Fill two planes of `word_count` words from the column `hashed`; the second one's non-zero (address, bits)."""
+    hashed, position = F.col("hashed"), F.col("position")
+    word, places = _address(hashed) % word_count, hashed.bitwiseAND((1 << _PLACE_BITS) - 1)
+    in_shard = (F.shiftleft(word % _SHARD_WORDS, _PLACE_BITS) + places).cast("int")
+    shards = hashes.groupBy((word - word % _SHARD_WORDS).alias("shard")).agg(F.collect_list(in_shard).alias("sent"))
+    # Rows are already partitioned by shard, so grouping them by its words moves nothing.
+    words = (
+        shards.select("shard", F.explode("sent").alias("position"))
+        .groupBy("shard", F.shiftright(position, _PLACE_BITS).alias("word"))
+        .agg(F.collect_list(_mask(position)).alias("masks"))
+    )
+    twice = F.aggregate("masks", F.expr("named_struct('seen', 0L, 'twice', 0L)"), _insert)["twice"]
+    return words.select((F.col("shard") + F.col("word")).alias("address"), twice.alias("bits")).where("bits != 0")
+
+
 @dataclass(frozen=True)
 class BloomFilter:
     """The non-zero (word, bits) rows of a filter of `size` words."""
@@ -52,23 +97,32 @@ class BloomFilter:
     @classmethod
     def of(cls, rows: DataFrame, key: Column, max_words: int = MAX_WORDS) -> BloomFilter:
         """A filter that holds the key of every row. Null is a key like any other."""
-        return cls._folded(_entries(rows, key), rows.count(), max_words)
+        return cls._folded(_entries(_hashes(rows, key)), min(max_words, _words_for(rows.count())))
 
     @classmethod
     def of_repeats(cls, rows: DataFrame, key: Column, max_words: int = MAX_WORDS) -> BloomFilter:
         """A filter that holds every key found in two or more rows.
 
-        The filter of all keys behind it is spread over the cluster and is never full. Only those of its
-        words in which a bit was set twice are folded into the small filter.
+        A sample first shows the keys with so many rows that they would crowd a shard. They enter the filter
+        directly, and all other rows go through the two planes. So no repeat is missed, whatever the sample is.
         """
-        settings = F.sum(F.bit_count("bits")).alias("settings")
-        words = _entries(rows, key).groupBy("address").agg(F.bit_or("bits").alias("bits"), settings)
-        set_twice = words.where(F.col("settings") > F.bit_count("bits")).drop("settings")
-        return cls._folded(*stored_and_counted(set_twice, "repeated-words"), max_words)
+        (hashes, row_count), hashed = stored_and_counted(_hashes(rows, key), "hashes"), F.col("hashed")
+        sampled_twice = hashes.sample(_SAMPLED_SHARE, seed=0).groupBy(hashed).count().where("count > 1")
+        crowds, crowd_count = stored_and_counted(_entries(_hashes(sampled_twice, hashed)), "frequent-keys")
+        frequent, others = hashes.limit(0), hashes
+        if crowd_count:
+            sieve = cls._folded(crowds, min(max_words, crowd_count * _WORDS_PER_FREQUENT_KEY))
+            frequent, others = sieve.split(hashes, hashed)
+
+        word_count = _power_of_two(row_count // _ROWS_PER_WORD)
+        repeats = twice_set_words(others, word_count).union(_entries(frequent).distinct())
+        repeats, repeat_count = stored_and_counted(repeats, "repeated-words")
+        # Only a size that divides that of the planes keeps each key in its word.
+        size = min(word_count, _power_of_two(_words_for(repeat_count)), _power_of_two(max_words // 2 + 1))
+        return cls._folded(repeats, size)
 
     @classmethod
-    def _folded(cls, entries: DataFrame, entry_count: int, max_words: int) -> BloomFilter:
-        size = min(max_words, 1 + entry_count * _BITS_PER_KEY // _SET_BITS_PER_WORD)
+    def _folded(cls, entries: DataFrame, size: int) -> BloomFilter:
         words = entries.groupBy((F.col("address") % size).alias("word")).agg(F.bit_or("bits").alias("bits"))
         return cls(stored(words, "bloom-filter"), size)
 

@@ -1,8 +1,14 @@
-"""Statistics of a text's form that tell prose from junk in any language."""
+"""Statistics of a text's form that tell prose from junk in any language.
+
+A long text is read in passages that end at white space, with the same result. Of the whole text only two
+hashes per word are held, which for prose is about three times its size.
+"""
 
 from __future__ import annotations
 
+import re
 import string
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +44,8 @@ _CLASS_OF = sum(number * arrays.byte_set(members) for number, members in enumera
 # Shares are taken as if the text went on for this many plain words, so that a tiny text is never extreme.
 _PLAIN_WORDS = 4
 
+_WHITE_SPACE = re.compile(rb"\s")
+
 
 def _repeats(doc: np.ndarray, hashes: np.ndarray, doc_count: int) -> np.ndarray:
     """How many of each text's hashes occurred before in that text."""
@@ -46,33 +54,82 @@ def _repeats(doc: np.ndarray, hashes: np.ndarray, doc_count: int) -> np.ndarray:
     return np.bincount(doc[1:][keys[1:] == keys[:-1]], minlength=doc_count)
 
 
-def _chunk_statistics(texts: pa.Array) -> np.ndarray:
-    words, count, classes = arrays.split_words(texts), len(texts), len(_BYTE_CLASSES) + 1
+def _triples(hashes: np.ndarray) -> np.ndarray:
+    return arrays.mix((hashes[:-2] * arrays.GOLDEN + hashes[1:-1]) * arrays.GOLDEN + hashes[2:])
+
+
+def _tallies(words: arrays.Words) -> np.ndarray:
+    """For each text, the counts that add up over passages: its words, its bytes by class and its words by form."""
+    count, classes = len(words.bounds) - 1, len(_BYTE_CLASSES) + 1
     kinds = _CLASS_OF.take(words.data[: words.text_starts[-1]])
     cells = kinds + np.repeat(np.arange(count) * classes, np.diff(words.text_starts))
-    byte_counts = np.bincount(cells, minlength=count * classes).reshape(count, classes)
-    byte_counts[:, [NAMES.index("lower_case"), NAMES.index("spaces")]] += [5 * _PLAIN_WORDS, _PLAIN_WORDS]
-
-    doc, hashes = arrays.owners(words.bounds), words.hashes()
     first, last = kinds[words.starts], kinds[words.starts + words.lengths - 1]
     is_letter = np.isin(NAMES, ["lower_case", "upper_case"])
     is_symbol = np.isin(NAMES, ["symbols", "exclamations"])
+    forms = [words.lengths <= 3, ~is_letter[first] & ~is_letter[last], is_symbol[last]]
+    byte_counts = np.bincount(cells, minlength=count * classes).reshape(count, classes)
+    # Splitting has put a line feed after each text.
+    byte_counts[:, NAMES.index("line_ends")] -= 1
+    form_counts = (arrays.group_sums(form, words.bounds) for form in forms)
+    return np.column_stack([np.diff(words.bounds), byte_counts, *form_counts])
+
+
+def _chunk_counts(texts: pa.Array) -> np.ndarray:
+    """Each text's tallies, followed by its numbers of doubled words, repeated words and repeated triples."""
+    words, count = arrays.split_words(texts), len(texts)
+    doc, hashes = arrays.owners(words.bounds), words.hashes()
     whole = doc[2:] == doc[:-2]
-    triples = arrays.mix((hashes[:-2] * arrays.GOLDEN + hashes[1:-1]) * arrays.GOLDEN + hashes[2:])
-    word_counts = [
-        arrays.group_sums(words.lengths <= 3, words.bounds),
-        arrays.group_sums(~is_letter[first] & ~is_letter[last], words.bounds),
-        arrays.group_sums(is_symbol[last], words.bounds),
-        np.bincount(doc[1:][(hashes[1:] == hashes[:-1]) & (doc[1:] == doc[:-1])], minlength=count),
-        _repeats(doc, hashes, count),
-        _repeats(doc[2:][whole], triples[whole], count),
-    ]
-    size, word_count = byte_counts.sum(axis=1, keepdims=True), np.diff(words.bounds)[:, None] + _PLAIN_WORDS
-    shares = [np.sqrt(byte_counts / size), np.column_stack(word_counts) / word_count]
+    doubled = np.bincount(doc[1:][(hashes[1:] == hashes[:-1]) & (doc[1:] == doc[:-1])], minlength=count)
+    repeated = [_repeats(doc, hashes, count), _repeats(doc[2:][whole], _triples(hashes)[whole], count)]
+    return np.column_stack([_tallies(words), doubled, *repeated])
+
+
+def _passages(text: memoryview, passage_bytes: int) -> Iterator[arrays.Words]:
+    start = 0
+    while start < len(text):
+        blank = _WHITE_SPACE.search(text, start + passage_bytes)
+        end = blank.end() if blank else len(text)
+        yield arrays.split_words(pa.array([text[start:end].tobytes()], pa.large_binary()))
+        start = end
+
+
+def _equal_neighbours(values: np.ndarray) -> int:
+    return np.count_nonzero(values[1:] == values[:-1])
+
+
+def _long_text_counts(text: memoryview, passage_bytes: int) -> np.ndarray:
+    """Like `_chunk_counts`, for one text."""
+    tallies, hashes = zip(*((_tallies(words), words.hashes()) for words in _passages(text, passage_bytes)))
+    hashes = np.concatenate(hashes)
+    doubled, triples = _equal_neighbours(hashes), np.empty_like(hashes[2:])
+    for start in range(0, len(triples), passage_bytes):
+        triples[start : start + passage_bytes] = _triples(hashes[start : start + passage_bytes + 2])
+    hashes.sort()
+    triples.sort()
+    return np.hstack([sum(tallies), [[doubled, _equal_neighbours(hashes), _equal_neighbours(triples)]]])
+
+
+def _counts(texts: pa.Array, chunk_bytes: int) -> Iterator[np.ndarray]:
+    for part in arrays.chunk_slices(texts, chunk_bytes):
+        # Only a chunk's last text can be longer than a chunk.
+        chunk, last = texts[part], memoryview(texts[part.stop - 1].as_buffer())
+        if len(last) <= chunk_bytes:
+            yield _chunk_counts(chunk)
+            continue
+        if len(chunk) > 1:
+            yield _chunk_counts(chunk[:-1])
+        yield _long_text_counts(last, chunk_bytes)
+
+
+def _shares(counts: np.ndarray) -> np.ndarray:
+    word_count, byte_counts, word_counts = np.hsplit(counts, [1, len(_BYTE_CLASSES) + 2])
+    padded = [NAMES.index(name) for name in ("lower_case", "spaces", "line_ends")]
+    byte_counts[:, padded] += [5 * _PLAIN_WORDS, _PLAIN_WORDS, 1]
+    size, word_count = byte_counts.sum(axis=1, keepdims=True), word_count + _PLAIN_WORDS
+    shares = [np.sqrt(byte_counts / size), word_counts / word_count]
     return np.hstack([*shares, np.log(size / word_count) / 2, np.log(word_count) / 16])
 
 
-def text_statistics(texts: pa.Array) -> np.ndarray:
+def text_statistics(texts: pa.Array, chunk_bytes: int = arrays.CHUNK_BYTES) -> np.ndarray:
     """One row per text with the statistics in NAMES, all of them roughly between 0 and 1."""
-    parts = (_chunk_statistics(texts[part]) for part in arrays.chunk_slices(texts))
-    return np.vstack([np.zeros((0, len(NAMES))), *parts])
+    return np.vstack([np.zeros((0, len(NAMES))), *map(_shares, _counts(texts, chunk_bytes))])

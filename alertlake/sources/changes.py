@@ -1,12 +1,12 @@
 """A streaming source of the files that have changed in an inbox, so that a poll reads only those.
 
 Its offset is an instant. A batch lists the files whose status changed after the instant at which the batch before
-it began, which includes files that were rewritten or renamed, whatever their modification time says. Nothing is
-remembered per file, and a stream resumes from the offset in its checkpoint. Files may be named again, since the
-ledger tells which are new.
+it began, which includes files that were rewritten or renamed, whatever their modification time says. It also lists
+all that lies below a folder that was moved in, linked or made readable since then. Nothing is remembered per file,
+and a stream resumes from the offset in its checkpoint. Files may be named again, since the ledger tells which are new.
 
-What no change time shows is caught by a complete listing from time to time: the files of a folder that was moved in
-whole or could not be listed for a while, and those on a server whose clock is behind by more than the overlap.
+What no change time shows is caught by a complete listing from time to time: the old files of a folder that got a
+new entry right after it was moved in, and those on a server whose clock is behind by more than the overlap.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 from alertlake.functions.paths import glob_folder
 from alertlake.session import with_format
 from alertlake.settings import InputSpec
-from alertlake.sources.files import SHARES
+from alertlake.sources.files import SHARES, below, has_appeared, open_root
 from alertlake.sources.inbox import LISTING, FolderInbox, folder_lister, usable_patterns
 
 OVERLAP_SECONDS = 2
@@ -50,13 +50,16 @@ class ChangeReader(DataSourceStreamReader):
         return [InputPartition((share, since_ns)) for share in range(SHARES)]
 
     def read(self, partition: InputPartition) -> Iterator[tuple[str, str | None, None]]:
-        share, since_ns = partition.value
-        entries = folder_lister(self._root, self._patterns, since_ns)
-        folders = [(start, share) for start in set(map(glob_folder, self._patterns))]
+        (share, since_ns), (system, base) = partition.value, open_root(self._root)
+        listers = {since: folder_lister(self._root, self._patterns, since) for since in {0, since_ns}}
+        folders = [(start, share, since_ns) for start in set(map(glob_folder, self._patterns))]
         while folders:
-            for path, problem in entries(*folders.pop()):
+            folder, share, since = folders.pop()
+            if since and has_appeared(system, below(base, folder), since):
+                since = 0
+            for path, problem in listers[since](folder, share):
                 if path.endswith("/") and not problem:
-                    folders.append((path, None))
+                    folders.append((path, None, since))
                 else:
                     yield path, problem, None
 

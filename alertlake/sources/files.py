@@ -58,6 +58,19 @@ def _changed_since(entry: os.DirEntry, since_ns: int) -> bool:
         return not entry.is_symlink()
 
 
+def has_appeared(system: fs.FileSystem, folder: str, since_ns: int) -> bool:
+    """Whether a mounted folder was moved or linked here, or had its permissions set, since that instant.
+
+    Its files show no sign of that. But its own status has then changed later than its entries last did.
+    """
+    if isinstance(system, fs.LocalFileSystem):
+        with suppress(OSError):
+            path = posixpath.normpath(folder)
+            is_new_link, status = os.path.islink(path) and os.lstat(path).st_ctime_ns >= since_ns, os.stat(path)
+            return is_new_link or status.st_ctime_ns >= max(since_ns, status.st_mtime_ns + 1)
+    return False
+
+
 def list_folder(
     system: fs.FileSystem, folder: str, since_ns: int = 0, share: int | None = None
 ) -> Iterator[tuple[str, str]]:

@@ -216,7 +216,7 @@ def test_a_resumed_poll_lists_only_what_changed_and_finds_rewritten_files(spark,
     os.utime(folder / "1/7", ns=(times.st_atime_ns, times.st_mtime_ns))
     (tmp_path / "old/moved-in").rename(folder / "moved-in")
     (tmp_path / "old-folder").rename(folder / "moved-folder")
-    assert listed_by_next_poll() == 2 and store.read(ARCHIVE).count() == 32
+    assert listed_by_next_poll() == 3 and store.read(ARCHIVE).count() == 33
     assert listed_by_next_poll(relist_seconds=0.001) == 32 and store.read(ARCHIVE).count() == 33
 
 

@@ -3,6 +3,7 @@
 A bucket is named by the first hex digits of its rows' hashes. Each write takes as many digits as keep its buckets
 small: none for the few rows of a poll, four for a quarter of a trillion. So a key can lie only in the five buckets
 that its hash begins with. Within those, Parquet's statistics and Bloom filters skip the row groups without it.
+Many keys are first compared with the column of hashes alone, since in a burst of new files few of them are there.
 """
 
 from __future__ import annotations
@@ -10,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from alertlake.operators.skew import narrowed
+from alertlake.operators.skew import MAX_BROADCAST_KEYS, narrowed
+from alertlake.session import materialize_and_count
 from alertlake.sources.store import Table, Transaction
 
 BUCKET_ROWS = 4_000_000
@@ -53,10 +55,14 @@ def in_buckets(table: Table, rows: DataFrame, row_count: int) -> DataFrame:
 
 def look_up(transaction: Transaction, table: Table, keys: DataFrame, key_count: int | None) -> DataFrame:
     """At least the table's rows that have one of the keys, of which there are at most `key_count`, if that is known."""
-    hashes = keys.select(_key_hash(table))
+    hashes, folders = keys.select(_key_hash(table)), transaction.folders(table)
+    is_large = not all(folder.endswith(f"={SMALL_WRITES}") for folder in folders)
+    if is_large and MAX_LOOKUP_KEYS < (key_count or 0) <= MAX_BROADCAST_KEYS:
+        present = narrowed(transaction.read(table).select("key_hash"), hashes, key_count, ["key_hash"])
+        hashes, key_count = materialize_and_count(present.distinct())
     if key_count is None or key_count > MAX_LOOKUP_KEYS:
         return narrowed(transaction.read(table), hashes, key_count, ["key_hash"])
-    if not transaction.folders(table) or not (wanted := {value for (value,) in hashes.collect()}):
+    if not folders or not (wanted := {value for (value,) in hashes.collect()}):
         return table.empty(transaction.spark)
     buckets = {SMALL_WRITES + f"{value % 2**64:016X}"[:digits] for value in wanted for digits in range(_MAX_DIGITS + 1)}
     listed = ", ".join(f"{value}L" for value in wanted)

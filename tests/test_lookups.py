@@ -50,6 +50,14 @@ def test_ten_known_paths_read_a_page_each(spark, large_ledger):
     assert found.count() == 10 and rows_scanned(found) < LEDGER_ROWS / 50
 
 
+@pytest.mark.parametrize(("known", "most_scanned"), [(0, 0), (10, LEDGER_ROWS / 50), (3000, LEDGER_ROWS + 3000)])
+def test_a_burst_of_new_paths_reads_whole_rows_only_for_the_known_ones(spark, large_ledger, known, most_scanned):
+    wanted = spark.range(-50_000, known).selectExpr("concat('/in/', id * 3) as source_path")
+    found = buckets.look_up(large_ledger.transaction(), FILES, wanted, 50_000 + known)
+    assert sorted(rows_of(found.select("file_id"))) == [(3 * number,) for number in range(known)]
+    assert rows_scanned(found) <= most_scanned
+
+
 @pytest.mark.parametrize("path_count", [None, 10**5, 10**9])
 def test_more_paths_are_found_by_a_join(spark, large_ledger, path_count):
     wanted = paths(spark, [-1, 3, "hot"])

@@ -134,6 +134,7 @@ def test_toxicity_is_learned_in_shards_from_a_few_confirmed_examples(spark):
     unseen = [insulting(seed, ["ette", "ish"], 40 * seed) for seed in range(1, 30)] + [prose(1, 100_000) + " zorp"]
     assert scores(spark, model, unseen).min() > 0.7
     assert scores(spark, model, [*ODD_TEXTS, *(prose(-seed, 40 * seed**2) for seed in range(30))]).max() < 0.3
+    assert not len(scores(spark, model, []))
 
 
 def test_a_rare_insult_is_learned_however_many_everyday_words_are_more_frequent(spark):

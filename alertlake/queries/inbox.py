@@ -101,5 +101,6 @@ def quoted_known_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     archived = with_key_text(alerts(read_spread(spark, tables_dir, "archived_events")))
     known = archived.select(normalize(F.col("key_text")).alias("code_text"))
     known = known.withColumn("code_no", -F.length("code_text"))
-    tagged = with_station_tag(intake.enrich(_events(spark, tables_dir)), "normalized", known, "quoted")
+    incoming = intake.enrich(_events(spark, tables_dir)).select(*EVENT_KEY, "normalized")
+    tagged = with_station_tag(incoming, "normalized", known, "quoted")
     return tagged.select(*EVENT_KEY, F.nullif("quoted", F.lit(NO_STATION)).alias("known_text"))

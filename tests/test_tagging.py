@@ -1,14 +1,14 @@
-"""Pattern, automaton and join give the tags that trying one code after another gives."""
+"""Pattern, automaton and shards give the tags that trying one code after another gives."""
 
 import random
 
 import pyarrow as pa
 import pytest
 
-from alertlake.operators import tagging
+from alertlake.operators import code_search, tagging
 from alertlake.queries import inbox
 from tests.brute_force import trimmed
-from tests.support import assert_same_rows, rows_of, sighting, write_tables
+from tests.support import assert_same_rows, rows_of, session_options, sighting, write_tables
 
 ODD_CODES = [None, " ", " zbbb\t", "ZGGG", "GGZ", "ZG", "ZBBB", "a.c", "站台", "é😀"]
 ODD_TEXTS = [None, "", "hello ZGGGZHHH", "zggg then ZbBB", "ZGGZ", "zg", "abc", "A.C", "在站台上", "É😀"]
@@ -48,3 +48,33 @@ def test_the_query_takes_a_table_of_200_000_codes(spark, tmp_path, monkeypatch,
     table = [{"code_no": number, "code_text": code} for number, code in enumerate(codes)]
     tagged = inbox.tag_stations(spark, write_tables(tmp_path, {"alert_files": files, "tag_codes": table[::-1]}))
     assert_same_rows(rows_of(tagged.select("source_path", "cccc")), plain_tags(set(texts), codes))
+
+
+def tagged_in_shards(spark, monkeypatch, texts, codes):
+    monkeypatch.setattr(tagging, "MAX_AUTOMATON_BYTES", 0)
+    return tagging.with_station_tag(spark.createDataFrame(pa.table({"text": texts})), "text", codes, "tag")
+
+
+def bytes_shuffled(plan):
+    own = plan.metrics().apply("dataSize").value() if plan.nodeName() == "Exchange" else 0
+    return own + sum(bytes_shuffled(plan.children().apply(place)) for place in range(plan.children().size()))
+
+
+def test_codes_of_many_lengths_do_not_multiply_what_is_shuffled(spark, monkeypatch):
+    rng = random.Random(3)
+    codes = ["".join(rng.choices("abcdefghijklmnop", k=length)) for length in range(300, 20, -1)]
+    texts = [f"{rng.choice(codes)[1:]} {code} {rng.choice(codes)[:-1]}" for code in codes[::14]]
+    with session_options(spark, {"spark.sql.adaptive.enabled": "false"}):
+        tagged = tagged_in_shards(spark, monkeypatch, texts, codes)
+        assert_same_rows(tagged.collect(), plain_tags(texts, codes))
+    assert 0 < bytes_shuffled(tagged._jdf.queryExecution().executedPlan()) < 10 * len("".join(texts + codes))
+
+
+def test_shards_that_are_cut_into_many_searches_lose_no_code(spark, monkeypatch):
+    rng = random.Random(4)
+    texts = ["".join(rng.choices("aé😀", k=rng.randrange(150))) for _ in range(150)] + ["a" * 500]
+    codes = [text[rng.randrange(40) :][: rng.randrange(1, 100)] for text in texts[::2]]
+    codes = sorted(codes + ["a" * length for length in range(64, 90)], key=len, reverse=True)
+    monkeypatch.setattr(code_search, "SEARCH_CODE_BYTES", 600)
+    monkeypatch.setattr(code_search, "SEARCH_PASSAGE_BYTES", 3000)
+    assert_same_rows(rows_of(tagged_in_shards(spark, monkeypatch, texts, codes)), plain_tags(texts, codes))

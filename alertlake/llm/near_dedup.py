@@ -8,7 +8,7 @@ sketches agree in a band share a bucket, which is not expanded into all its pair
 2. Buckets whose other members are then still in different classes stay open. For their nodes an exact
    prefix filter finds the pairs across classes that could reach the threshold.
 3. That filter would pair nearly all texts of a *crowd*, such as the pages of one template, whose rarest shingles
-   are still common. Those are sampled afresh, and banded the more sharply the larger the crowd is.
+   are still common. Those are compared by matrix products in tiles of bounded size, which miss no link either.
 
 Every link is verified on the whole texts. Shingles and nodes are told apart by 64-bit hashes.
 
@@ -17,12 +17,11 @@ A null text counts as empty. Other columns play no part, whatever their names, a
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from alertlake.llm import arrays, corpus, weighted_minhash
@@ -30,7 +29,7 @@ from alertlake.llm.bloom import split_by_ids
 from alertlake.llm.vectors import sum_over_partitions
 from alertlake.operators.graph import connected_components, relabelled
 from alertlake.operators.skew import join_summary
-from alertlake.session import stored
+from alertlake.session import stored, stored_and_counted
 
 Shingler = Callable[[pa.Array], weighted_minhash.Bags]
 
@@ -39,10 +38,12 @@ FREQUENCY_CELLS = 1 << 20
 # A shingle has a crowd if more nodes than this would look for partners by it.
 MAX_SEEKERS = 64
 
-_CROWD_SAMPLES = 256
+# Each side of a tile has about so many texts and bytes at most, and is multiplied by so many shingles at a time.
+TILE_TEXTS = 1024
+_TILE_BYTES = 4 << 20
+_TILE_SHINGLES = 1024
 
-# In so many of a crowd's bands, two texts at the threshold are expected to meet.
-_MEETINGS = 7
+_PAIRS = pa.schema({"a": pa.int64(), "b": pa.int64()})
 
 # Bounds on weights are widened by this factor, so that rounding can never exclude a pair.
 _SLACK = 1 + 1e-9
@@ -176,50 +177,86 @@ def _meetings(members: DataFrame, seekers: DataFrame) -> DataFrame:
     return possible.where("a.component = largest or a.node < b.node").selectExpr("a.node as a", "b.node as b")
 
 
-def _pairs_in_crowds(node_texts: DataFrame, bags_of: Shingler, threshold: float, crowd_size: int) -> DataFrame:
-    """The `_meetings` in one of many long bands whose samples agree about as often as the threshold asks.
+def _overlap_bounds(ones: weighted_minhash.Bags, others: weighted_minhash.Bags) -> np.ndarray:
+    """At most how much each of the `ones` overlaps with each of the `others`, since min(v, w) <= sqrt(v * w)."""
+    common = np.intersect1d(ones.shingles, others.shingles)
 
-    A band is so long that a text meets only about one of `crowd_size` others that have 0.7 of that similarity.
-    """
-    band_size = math.ceil(math.log(crowd_size + 1) / -math.log(0.7 * threshold))
-    bands, random = math.ceil(_MEETINGS / threshold**band_size), np.random.default_rng(0)
-    in_band = random.permuted(np.tile(np.arange(_CROWD_SAMPLES) < band_size, (bands, 1)), axis=1).T
-    mixers = in_band * (random.integers(1 << 64, size=in_band.shape, dtype=np.uint64) | 1)
-    least_agreement = threshold - 3 * math.sqrt(threshold * (1 - threshold) / _CROWD_SAMPLES)
+    def roots(bags: weighted_minhash.Bags) -> Iterator[np.ndarray]:
+        order = np.argsort(bags.shingles)
+        order = order[np.isin(bags.shingles[order], common)]
+        rows, columns = arrays.owners(bags.bounds)[order], np.searchsorted(common, bags.shingles[order])
+        for start in range(0, len(common), _TILE_SHINGLES):
+            own = slice(*np.searchsorted(columns, [start, start + _TILE_SHINGLES]))
+            matrix = np.zeros((len(bags.bounds) - 1, _TILE_SHINGLES))
+            matrix[rows[own], columns[own] - start] = np.sqrt(bags.weights[order[own]], dtype=np.float64)
+            yield matrix
 
-    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sampler = weighted_minhash.ConsistentSampler(_CROWD_SAMPLES, seed=1)
-        for chunk in arrays.chunks(batches):
-            samples, rows = sampler.samples(bags_of(chunk["text"])), np.arange(len(chunk) + 1)
-            keys = arrays.list_column((samples @ mixers).view(np.int64).ravel(), bands * rows)
-            low_bytes = arrays.binary_column(samples.astype(np.uint8).ravel(), _CROWD_SAMPLES * rows)
-            yield chunk.drop_columns("text").append_column("keys", keys).append_column("samples", low_bytes)
+    bounds = np.zeros((len(ones.bounds) - 1, len(others.bounds) - 1))
+    for left, right in zip(roots(ones), roots(others)):
+        bounds += left @ right.T
+    return bounds * _SLACK
+
+
+def _tiles(members: DataFrame) -> DataFrame:
+    """Deal each crowd's members into tiles, so that every block of those that `seek` meets every block of all."""
+
+    def blocks(counted: Column) -> Column:
+        size = F.sum(F.when(counted, F.octet_length("text")))
+        return F.ceil(F.greatest(F.count_if(counted) / TILE_TEXTS, size / _TILE_BYTES))
+
+    def block(count: str) -> Column:
+        return F.pmod(F.xxhash64("node"), F.col(count))
 
-    def agreeing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ones, others = (arrays.text_bytes(batch[name])[0][:-8] for name in ("of_a", "of_b"))
-            agreement = (ones == others).reshape(-1, _CROWD_SAMPLES).mean(axis=1)
-            yield batch.select(["a", "b"]).filter(agreement >= least_agreement)
+    def every(count: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
 
-    nodes = node_texts.drop("text").schema
-    sketches = stored(node_texts.mapInArrow(sketch, f"{nodes.toDDL()}, keys array<bigint>, samples binary"), "crowded")
-    members = sketches.select(F.explode("keys").alias("key"), *nodes.names).hint("merge")
-    pairs, samples = _meetings(members, _seekers(members)).distinct(), sketches.select("node", "samples")
-    with_samples = pairs.join(samples.toDF("b", "of_b"), "b").join(samples.toDF("a", "of_a"), "a")
-    return with_samples.mapInArrow(agreeing, "a bigint, b bigint")
+    sizes = members.groupBy("crowd").agg(blocks(F.col("seeks")).alias("height"), blocks(F.lit(True)).alias("width"))
+    sized, kept = join_summary(members, sizes, ["crowd"]), ["crowd", "node", "component", "text"]
+    seeking = sized.where("seeks").select(*kept, "seeks", block("height").alias("row"), every("width").alias("column"))
+    return seeking.union(sized.select(*kept, F.lit(False), every("height").alias("row"), block("width")))
+
+
+def _pairs_in_crowds(members: DataFrame, bags_of: Shingler, threshold: float) -> DataFrame:
+    """The pairs (a, b) of a crowd's different components whose overlap could reach the threshold. None is missed."""
+
+    def compare(tile: pa.Table) -> pa.Table:
+        seeks = tile["seeks"].to_numpy()
+        sides = tile.filter(seeks), tile.filter(~seeks)
+        if not all(map(len, sides)):
+            return _PAIRS.empty_table()
+        bags = [bags_of(side["text"].combine_chunks()) for side in sides]
+        totals = np.add.outer(*(np.asarray(arrays.group_sums(own.weights, own.bounds)) for own in bags))
+        apart = np.not_equal.outer(*(side["component"].to_numpy() for side in sides))
+        places = np.nonzero(apart & (_overlap_bounds(*bags) * (1 + threshold) >= threshold * totals))
+        nodes = [side["node"].to_numpy()[own] for side, own in zip(sides, places)]
+        return pa.table([np.minimum(*nodes), np.maximum(*nodes)], schema=_PAIRS)
+
+    return _tiles(members).groupBy("crowd", "row", "column").applyInArrow(compare, "a bigint, b bigint")
+
+
+def _crowd_members(node_texts: DataFrame, prefixes: DataFrame, seekers: DataFrame, keys: DataFrame) -> DataFrame:
+    """The nodes that have one of the keys, and whether each `seeks` by one. Keys with a common node are one `crowd`."""
+    holders = prefixes.join(keys, "key").select("key", "node")
+    leaders = holders.groupBy("key").agg(F.min("node").alias("leader"))
+    ties = join_summary(holders, leaders, ["key"]).where("node != leader").selectExpr("leader a", "node b")
+    seeking = seekers.join(keys, "key").select("node").distinct().withColumn("seeks", F.lit(True))
+    members = node_texts.join(holders, "node", "left_semi").join(seeking, "node", "left").fillna({"seeks": False})
+    crowded = relabelled(members.withColumn("crowd", F.col("node")), "crowd", connected_components(ties.distinct()))
+    return stored(crowded, "crowded")
 
 
 def _pairs_across_components(node_texts: DataFrame, bags_of: Shingler, threshold: float, exact: bool) -> DataFrame:
-    """Candidates (a, b) among the nodes of different components."""
+    """Candidates (a, b) among the nodes of different components. They hold every link, in crowds and outside them."""
     prefixes = _prefixes(_entries(node_texts, bags_of), threshold)
     seekers = stored(_seekers(prefixes), "seekers")
-    crowds = seekers.groupBy("key").count().where(F.col("count") > MAX_SEEKERS)
-    if exact or not (crowd_size := crowds.agg(F.max("count")).first()[0]):
+    if exact:
+        return _meetings(prefixes, seekers)
+    crowded = seekers.groupBy("key").count().where(F.col("count") > MAX_SEEKERS)
+    keys, key_count = stored_and_counted(crowded.select("key"), "crowds")
+    if not key_count:
         return _meetings(prefixes, seekers)
-    crowds = stored(crowds.select("key"), "crowds")
-    reaches = prefixes.join(crowds, "key").groupBy("node", "total").agg(F.max("reach").alias("reach"))
-    apart = _meetings(prefixes, seekers.join(crowds, "key", "left_anti"))
-    return apart.union(_pairs_in_crowds(node_texts.join(reaches, "node"), bags_of, threshold, crowd_size))
+    apart = _meetings(prefixes, seekers.join(keys, "key", "left_anti"))
+    return apart.union(_pairs_in_crowds(_crowd_members(node_texts, prefixes, seekers, keys), bags_of, threshold))
 
 
 def _with_components(
@@ -253,8 +290,8 @@ def near_duplicate_classes(
     """For each row: doc_id, class_id (the smallest doc_id in its class), class_size and whether it is `kept`.
 
     With the default bands, a pair at the threshold shares no bucket with probability 0.04%, and one at
-    0.9 with 0.000002%. Within a crowd, a pair at the threshold is missed with probability 1%, unless `exact`
-    asks for the prefix filter there too, at the square of the crowd's size.
+    0.9 with 0.000002%. No link between texts that share one is lost, however large their crowd. `exact` asks for
+    the prefix filter in crowds too, which gives the same classes but shuffles each of a crowd's pairs.
 
     Texts of fewer than `width` words, the empty one too, are linked only with
     texts of the same words. The rows that carry the class_id are kept; a null doc_id counts as largest.

@@ -54,3 +54,14 @@ def test_lines_that_an_outbox_cannot_take_count_as_refused(spark, tmp_path):
     sender = SizeLimit(FolderSender(folder := str(tmp_path / "file" / "out")), 0)
     tried = delivery.send(lines(spark, 2), sender, Timing(utc()), ["event_bytes"])
     assert sorted(rows_of(tried)) == [(0, f"cannot write to {folder}", utc()), (1, "too long", utc())]
+
+
+def test_long_lines_reach_a_sender_in_batches_of_bounded_size(spark):
+    class TellsBatchSize:
+        def send(self, messages):
+            sizes = [len(message.line) for message in messages]
+            return [str(sum(sizes))] * len(sizes)
+
+    long = spark.range(3000, numPartitions=1).selectExpr("rpad(string(id), 10000, 'x') syslog_line", "1 event_bytes")
+    tried = delivery.send(long, TellsBatchSize(), Timing(utc("2025-03-15")), []).collect()
+    assert len(tried) == 3000 and max(int(row.refusal) for row in tried) < 3 << 20

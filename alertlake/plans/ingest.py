@@ -87,12 +87,13 @@ def new_files(run: Run, transaction: Transaction, scan: Scan) -> DataFrame:
     return filed(run, wanted.withColumn("size_bytes", F.octet_length("raw_bytes")))
 
 
-def tried_once(run: Run, transaction: Transaction, events: DataFrame) -> DataFrame:
+def tried_once(run: Run, transaction: Transaction, events: DataFrame, all_flat: bool = False) -> DataFrame:
     """Send unsent archive rows, if the run has a sender, and give them their ids; all without a shuffle."""
     blocks = as_blocks(EVENTS.conform(events).drop("event_id", "tried_at"))
     if run.sender is None:
         return backlog.with_new_ids(transaction, EVENTS, materialize(blocks))
-    return backlog.with_new_ids(transaction, EVENTS, delivery.with_first_outcome(run.send(blocks, blocks.columns)))
+    tried = run.send(blocks, blocks.columns, all_flat)
+    return backlog.with_new_ids(transaction, EVENTS, delivery.with_first_outcome(tried))
 
 
 def _write_quarantine(
@@ -129,7 +130,7 @@ def _write_ledger(run: Run, transaction: Transaction, files: Written, events: Da
 
 def _finish(run: Run, transaction: Transaction, inbox: Inbox, scan: Scan, files: Written, events: DataFrame) -> Intake:
     """Write all that follows from stored raw files and their unsent archive rows, and commit."""
-    events = tried_once(run, transaction, events)
+    events = tried_once(run, transaction, events, all_flat=True)
     writes = [
         lambda: backlog.add_events(transaction, events),
         lambda: _write_ledger(run, transaction, files, events),

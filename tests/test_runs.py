@@ -10,6 +10,7 @@ import pytest
 from pyspark import TaskContext
 
 from alertlake import InputSpec, Settings, cli
+from alertlake.operators import delivery
 from alertlake.plans import maintenance
 from alertlake.plans.closing import dispose_files, finalize_files
 from alertlake.plans.context import Run
@@ -396,3 +397,18 @@ def test_command_line_runs_maintains_and_replays(spark, tmp_path, store, capsys)
     assert sorted(rows_of(stored)) == [("dev", "none", 8), ("iec", "ZBBB", 8)]
     [replayed] = [line for line in received_lines(tmp_path / "out") if 'cccc="ZBBB" replay="true"' in line]
     assert 'service="alerts" site="7" filename="a.warn"' in replayed
+
+
+def test_a_first_send_starts_no_python_worker_for_times_or_leaves(spark, tmp_path, settings, outbox, monkeypatch):
+    send, plans = delivery.send, []
+
+    def noting_the_plan(lines, *arguments):
+        plans.append(lines._jdf.queryExecution().executedPlan().toString())
+        return send(lines, *arguments)
+
+    monkeypatch.setattr(delivery, "send", noting_the_plan)
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in/a.warn").write_text(alert("late", time=int(NOW.timestamp()) - 2))
+    heartbeat = run_once(spark, settings, outbox, at=NOW).first()
+    assert (heartbeat.events_sent_ok, heartbeat.max_lag_ms) == (1, 2000)
+    assert plans and not any("ArrowEvalPython" in plan for plan in plans)

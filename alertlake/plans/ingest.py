@@ -23,7 +23,7 @@ from alertlake.operators.routing import route
 from alertlake.operators.skew import as_blocks, broadcast_if_few
 from alertlake.plans import backlog
 from alertlake.plans.context import Run
-from alertlake.session import materialize, materialize_and_count, side_by_side
+from alertlake.session import materialize, materialize_and_count, side_by_side, small_batches
 from alertlake.settings import Settings
 from alertlake.sources.buckets import in_buckets, look_up
 from alertlake.sources.catalog import EVENTS, FILES, OPEN_FILES, QUARANTINE, RAW_FILES, SETTLED_TRIES
@@ -138,7 +138,8 @@ def _finish(run: Run, transaction: Transaction, inbox: Inbox, scan: Scan, files:
     ]
     if run.sender is not None:
         writes.append(lambda: run.log_attempts(transaction, SETTLED_TRIES, events, "first"))
-    archived, entries, quarantined, *_ = side_by_side(run.spark, *writes)
+    with small_batches(run.spark):
+        archived, entries, quarantined, *_ = side_by_side(run.spark, *writes)
     transaction.append(OPEN_FILES, backlog.as_open_files(entries.rows, quarantined))
     transaction.commit()
     run.count(files_ingested=entries.row_count, events_new=archived.row_count)

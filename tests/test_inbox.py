@@ -2,12 +2,13 @@
 
 import os
 
+import pyarrow as pa
 import pytest
 from pyarrow import fs
 
 from alertlake.settings import InputSpec
 from alertlake.sources import files
-from alertlake.sources.inbox import FolderInbox
+from alertlake.sources.inbox import FolderInbox, _file_reader
 from tests.support import frame, rows_of, sighting, write_files
 
 FILES = {
@@ -40,6 +41,14 @@ def test_every_file_is_read_whole_whatever_its_name(spark, root, entries_per_tas
     assert sorted(rows_of(sightings)) == sorted({**FILES, "/in/broken.warn": None}.items())
 
 
+def test_a_task_holds_few_of_its_files_at_a_time(tmp_path):
+    contents = {f"/in/{number}.warn": bytes([number]) * 100_000 for number in range(200)}
+    write_files(tmp_path, contents)
+    batches = list(_file_reader(str(tmp_path))([pa.record_batch({"source_path": list(contents)})]))
+    assert {row["source_path"]: row["raw_bytes"] for batch in batches for row in batch.to_pylist()} == contents
+    assert max(batch.nbytes for batch in batches) < 2_000_000
+
+
 def test_a_crowded_folder_is_listed_by_several_tasks(spark, tmp_path):
     write_files(tmp_path, {f"/in/{number}.warn": "" for number in range(2000)})
     paths = FolderInbox(spark, str(tmp_path), entries_per_task=1000).scan([InputSpec(1, "/in/*")]).paths

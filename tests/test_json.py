@@ -96,6 +96,13 @@ def test_a_large_array_is_never_held_as_events():
     assert sizes == [decode.BATCH_EVENTS] * 10 and peak < 4 * len(content)
 
 
+def test_wide_events_and_dead_letters_leave_in_small_batches():
+    text = "x" * 50_000
+    for wide in decode._event({"detail": text}, with_flat=True), decode._dead_letter(ValueError(), text.encode()):
+        sizes = list(map(len, decode._bounded_parts(pa.array([b""] * 200), lambda _, wide=wide: [wide])))
+        assert sum(sizes) == 200 and max(sizes) * len(text) < 2_000_000
+
+
 def test_a_file_of_a_million_events_gives_them_all_unless_it_is_cut_off(spark):
     content = json.dumps(list(range(1_000_000)))
     files = frame(spark, "alert_files", [sighting("whole", content), sighting("cut", content[:-1])])

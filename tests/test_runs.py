@@ -6,11 +6,13 @@ import time
 from collections import Counter
 from dataclasses import replace
 
+import pyarrow as pa
 import pytest
 from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from alertlake import InputSpec, Settings, cli
-from alertlake.operators import delivery
+from alertlake.operators import delivery, quarantine
 from alertlake.plans import maintenance
 from alertlake.plans.closing import dispose_files, finalize_files
 from alertlake.plans.context import Run
@@ -412,3 +414,17 @@ def test_a_first_send_starts_no_python_worker_for_times_or_leaves(spark, tmp_pat
     heartbeat = run_once(spark, settings, outbox, at=NOW).first()
     assert (heartbeat.events_sent_ok, heartbeat.max_lag_ms) == (1, 2000)
     assert plans and not any("ArrowEvalPython" in plan for plan in plans)
+
+
+def test_bad_files_are_copied_in_small_batches(spark, tmp_path, settings, inbox, monkeypatch):
+    @F.arrow_udf("string")
+    def batch_bytes(contents: pa.Array) -> pa.Array:
+        return pa.array([str(contents.nbytes)] * len(contents))
+
+    def measure(files, _root):
+        return files.coalesce(1).withColumn("move_error", batch_bytes("raw_bytes"))
+
+    monkeypatch.setattr(quarantine, "copy_to_error_folders", measure)
+    write_files(tmp_path, {f"in/{number}.warn": "{" + " " * 100_000 for number in range(60)})
+    sizes = [int(row.move_error) for row in take_in(Run(spark, settings), inbox).quarantine.collect()]
+    assert len(sizes) == 60 and max(sizes) < 2_000_000

@@ -54,8 +54,8 @@ def filed(run: Run, rows: DataFrame) -> DataFrame:
 
 
 def as_unsent(events: DataFrame, settings: Settings) -> DataFrame:
-    """The archive rows for decoded events, enriched and not yet sent."""
-    return intake.enrich(events, settings.station_codes, settings.hash_digits).withColumns(
+    """The archive rows for decoded events, enriched and not yet sent, with their event_time."""
+    return intake.enrich(events, settings.station_codes, settings.hash_digits, dated=True).withColumns(
         {
             "raw_content": F.make_valid_utf8(F.col("raw_bytes").cast("string")),
             "sent_syslog": F.lit(False),
@@ -87,12 +87,12 @@ def new_files(run: Run, transaction: Transaction, scan: Scan) -> DataFrame:
     return filed(run, wanted.withColumn("size_bytes", F.octet_length("raw_bytes")))
 
 
-def tried_once(run: Run, transaction: Transaction, events: DataFrame, all_flat: bool = False) -> DataFrame:
-    """Send unsent archive rows, if the run has a sender, and give them their ids; all without a shuffle."""
-    blocks = as_blocks(EVENTS.conform(events).drop("event_id", "tried_at"))
+def tried_once(run: Run, transaction: Transaction, events: DataFrame) -> DataFrame:
+    """Send rows from `as_unsent`, if the run has a sender, and give them their ids; all without a shuffle."""
+    blocks = as_blocks(EVENTS.conform(events, "event_time").drop("event_id", "tried_at"))
     if run.sender is None:
-        return backlog.with_new_ids(transaction, EVENTS, materialize(blocks))
-    tried = run.send(blocks, blocks.columns, all_flat)
+        return backlog.with_new_ids(transaction, EVENTS, materialize(blocks.drop("event_time")))
+    tried = run.send(blocks, blocks.columns, decoded=True)
     return backlog.with_new_ids(transaction, EVENTS, delivery.with_first_outcome(tried))
 
 
@@ -130,7 +130,7 @@ def _write_ledger(run: Run, transaction: Transaction, files: Written, events: Da
 
 def _finish(run: Run, transaction: Transaction, inbox: Inbox, scan: Scan, files: Written, events: DataFrame) -> Intake:
     """Write all that follows from stored raw files and their unsent archive rows, and commit."""
-    events = tried_once(run, transaction, events, all_flat=True)
+    events = tried_once(run, transaction, events)
     writes = [
         lambda: backlog.add_events(transaction, events),
         lambda: _write_ledger(run, transaction, files, events),

@@ -12,17 +12,20 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from alertlake import InputSpec, Settings, cli
-from alertlake.operators import delivery, quarantine
-from alertlake.plans import maintenance
+from alertlake.functions import syslog
+from alertlake.operators import delivery, disposal, quarantine
+from alertlake.operators.events import with_event_time
+from alertlake.plans import context, maintenance
 from alertlake.plans.closing import dispose_files, finalize_files
 from alertlake.plans.context import Run
-from alertlake.plans.ingest import take_in
+from alertlake.plans.ingest import archive_rows, take_in
 from alertlake.plans.replay import replay_since
 from alertlake.plans.run import catch_up, resend_once, resend_pending, run_once
 from alertlake.sinks.outbox import OutboxWriter
 from alertlake.sinks.senders import FolderSender, SizeLimit, Unavailable
 from alertlake.sources.catalog import ARCHIVE, ATTEMPTS, HEARTBEATS, LEDGER, QUARANTINE, RAW_FILES, RELEASES
 from alertlake.sources.inbox import FolderInbox
+from tests.awkward_rows import INVALID_CONTENTS, VALID_CONTENTS
 from tests.support import corrupt, disposer, event, frame, received_lines, rows_of, stored_files, utc, write_files
 
 NOW = utc("2025-03-15")
@@ -428,3 +431,42 @@ def test_bad_files_are_copied_in_small_batches(spark, tmp_path, settings, inbox,
     write_files(tmp_path, {f"in/{number}.warn": "{" + " " * 100_000 for number in range(60)})
     sizes = [int(row.move_error) for row in take_in(Run(spark, settings), inbox).quarantine.collect()]
     assert len(sizes) == 60 and max(sizes) < 2_000_000
+
+
+def test_the_json_of_new_events_is_not_read_again_for_sending(spark, tmp_path, settings, outbox, monkeypatch):
+    monkeypatch.setattr(context, "with_event_time", None)
+    monkeypatch.setattr(syslog, "compact_json", None)
+    write_files(tmp_path, {"in/a.warn": alert("down, again", time="soon", ts="2025-03-15 07:59:58")})
+    assert run_once(spark, settings, outbox, at=NOW).first().max_lag_ms == 2000
+    sent = '{"event":{"detail":"down, again","time":"soon","ts":"2025-03-15 07:59:58"},'
+    assert sum(sent in line for line in received_lines(outbox.folder)) == 1
+
+
+def test_new_events_get_the_time_that_their_stored_json_gives(spark, settings):
+    times = [1741996800, 1741996800.5, 1741996800000, 1e21, 1e-5, 0, True, None, [1], {}, "\u30002025/03/01 08:00:00"]
+    contents = [alert("down", time=value, alertTime="2025-01-01T00:00:00+01:00").encode() for value in times]
+    files = spark.createDataFrame(pa.table({"raw_bytes": [*contents, *VALID_CONTENTS, *INVALID_CONTENTS]}))
+    events = archive_rows(files.withColumn("source_path", F.lit("/in/a.warn")), settings)
+    both = with_event_time(events.selectExpr("event_json", "event_time as brought")).collect()
+    assert [row.brought for row in both] == [row.event_time for row in both]
+    assert len({row.brought for row in both}) >= 4
+
+
+def test_a_released_file_is_read_once_and_kept_if_changed(spark, tmp_path, settings, outbox, inbox, monkeypatch):
+    write_files(tmp_path, {f"in/{name}.warn": alert(name) for name in ("same", "changed", "gone")})
+    take_in(run := Run(spark, settings, outbox), inbox)
+    write_files(tmp_path, {"in/changed.warn": alert("other")})
+    (tmp_path / "in/gone.warn").unlink()
+    log, read_bytes = tmp_path / "reads", disposal.read_bytes
+
+    def logged(system, path):
+        with open(log, "a") as reads:
+            print(os.path.basename(path), file=reads)
+        return read_bytes(system, path)
+
+    monkeypatch.setattr(disposal, "read_bytes", logged)
+    finalize_files(run, inbox)
+    outcomes = {os.path.basename(row.source_path): row.outcome for row in run.store.read(RELEASES).collect()}
+    assert outcomes == {"same.warn": "done", "changed.warn": "changed", "gone.warn": "missing"}
+    assert sorted(log.read_text().split()) == ["changed.warn", "same.warn"]
+    assert os.listdir(tmp_path / "in") == ["changed.warn"]
